@@ -43,7 +43,9 @@ def attribute_rows(dbf, encoding):
     for number in range(count):
         flag, *texts = struct.unpack_from("c" + "".join(f"{width}s" for _, width in fields), dbf, start + number * size)
         names = (name.strip(b"\0").decode().lower() for name, _ in fields)
-        yield flag != b"*", {name: text.decode(encoding, "replace").strip(" ") or None for name, text in zip(names, texts)}
+        yield flag != b"*", {
+            name: text.decode(encoding, "replace").strip(" ") or None for name, text in zip(names, texts)
+        }
 
 
 def cloud(archive, sheet):
@@ -90,7 +92,9 @@ class Files(Base):
             with suppress(KeyError, struct.error):
                 encoding = "cp1250" if pages.get(name) == b"1250" else "utf-8"
                 paired = enumerate(zip(list(attribute_rows(tables[name], encoding)), list(shapes(shp))), 1)
-                records += [(f"{folder}/{name}.shp", number, row, shape) for number, ((live, row), shape) in paired if live]
+                records += [
+                    (f"{folder}/{name}.shp", number, row, shape) for number, ((live, row), shape) in paired if live
+                ]
         return records
 
     def tracks(self):
@@ -134,7 +138,9 @@ class Files(Base):
     def archive_tiles(self):
         stored = self.table("dmr_tiles")
         loaded = {tile["sheet_id"] for tile in stored}
-        rows = [dict(zip(("sheet_id", "seq", *"xyz"), row)) for row in self.lidar_archives_read() if row[0] not in loaded]
+        rows = [
+            dict(zip(("sheet_id", "seq", *"xyz"), row)) for row in self.lidar_archives_read() if row[0] not in loaded
+        ]
         return cut_into_tiles(self.having(lidar_points=rows).filled(), 32, max((t["rid"] for t in stored), default=0))
 
     def terrain_archives_append(self):
@@ -159,7 +165,9 @@ class Files(Base):
             if "spatial_dataset_identifier_code" in name:
                 links = [link for entry in children(roots.get(feed), "entry") for link in children(entry, "link")]
                 lines.update((feed, link.getAttribute("href").strip()) for link in links if link.hasAttribute("href"))
-        return [(feed, url, (name := url.split("/")[-1]), name.rsplit(".", 1)[0], n) for (feed, url), n in lines.items()]
+        return [
+            (feed, url, (name := url.split("/")[-1]), name.rsplit(".", 1)[0], n) for (feed, url), n in lines.items()
+        ]
 
     def sheet_download_resume(self):
         present = {row["path"] for row in self.table("source_files")}
@@ -170,7 +178,9 @@ class Files(Base):
         new = self.having(osm_data_index=[], osm_ways=[], all_stations=[], processed_routes_line=[], dmr_tiles=[])
         catalogue = [{"relcislo": key} for key, *_ in new.added_routes()]
         lines = {outcome[2]: line for outcome, line in new.having(osm_data_index=catalogue).route_outcomes() if line}
-        tables = {"osm_ways": new.added_ways(), "all_stations": new.merged_stations([]), "dmr_tiles": new.archive_tiles()}
+        tables = {
+            "osm_ways": new.added_ways(), "all_stations": new.merged_stations([]), "dmr_tiles": new.archive_tiles()
+        }
         built = self.having(processed_routes_line=line_rows(lines), **tables)
         vertices = {
             "map_routes": [row[7] for row in new.track_shapefile_import()],

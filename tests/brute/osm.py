@@ -99,7 +99,9 @@ class Osm(Base):
     @cache
     def elements(self):
         responses = sorted(self.table("osm_responses"), key=lambda row: (row["fetched_at"], row["response_id"]))
-        return [{**BLANK, **found, **row, "pos": pos} for row in responses for pos, found in enumerate(entries(row) or [])]
+        return [
+            {**BLANK, **found, **row, "pos": pos} for row in responses for pos, found in enumerate(entries(row) or [])
+        ]
 
     @cache
     def at_home(self):
@@ -155,7 +157,9 @@ class Osm(Base):
         for key, relation in self.relations().items():
             tags = relation["tags"]
             number, valid = route_number(tags.get("ref"))
-            if key in wanted and tags.get("abandoned") != "yes" and valid and "name" in tags and len(tags["name"]) <= 200:
+            if key in wanted and tags.get("abandoned") != "yes" and valid and "name" in tags and len(
+                tags["name"]
+            ) <= 200:
                 yield key, number, tags["name"]
 
     def osm_routes_import(self):
@@ -164,7 +168,9 @@ class Osm(Base):
 
     def osm_rails_import(self):
         relations = self.relations()
-        lines = ((key, at, line) for key, *_ in self.added_routes() for at, line in member_lines(relations[key]).items())
+        lines = (
+            (key, at, line) for key, *_ in self.added_routes() for at, line in member_lines(relations[key]).items()
+        )
         return [(gid, key, at, len(line), *line[0], *line[-1]) for gid, (key, at, line) in enumerate(lines, 1)]
 
     def osm_route_continuity(self):
@@ -262,18 +268,26 @@ class Osm(Base):
 
     def stream_import_progress(self):
         rows = []
-        for key, group in grouped(self.table("osm_responses"), lambda r: (r["fetched_at"].date(), r["request"])).items():
+        for key, group in grouped(
+            self.table("osm_responses"), lambda r: (r["fetched_at"].date(), r["request"])
+        ).items():
             bodies = [entries(response) for response in group if response["http_status"] == 200]
-            rows.append((*key, len(group), len(group) - len(bodies), bodies.count(None), sum(len(b or []) for b in bodies)))
+            rows.append(
+                (*key, len(group), len(group) - len(bodies), bodies.count(None), sum(len(b or []) for b in bodies))
+            )
         return rows
 
     def duplicate_keys(self):
-        records = [(e["type"], e["id"], e["fetched_at"]) for e in self.elements() if e["type"] in ("node", "way", "relation")]
+        records = [
+            (e["type"], e["id"], e["fetched_at"]) for e in self.elements() if e["type"] in ("node", "way", "relation")
+        ]
         records += [("delivery", row["relcislo"], row["sent_at"]) for row in self.deliveries()]
         groups = grouped((record for record in records if record[1] is not None), lambda record: record[:2])
         return [(*key, len(group), min(group)[2], max(group)[2]) for key, group in groups.items() if len(group) > 1]
 
     def orphan_routes(self):
         known, fetched = {None, *(route["relcislo"] for route in self.table("osm_data_index"))}, self.relations()
-        mentions = [("delivery", row["relcislo"]) for row in self.deliveries()] + [("catalogue", key) for key in self.listed()]
+        mentions = [("delivery", row["relcislo"]) for row in self.deliveries()] + [
+            ("catalogue", key) for key in self.listed()
+        ]
         return [(source, key, n, key in fetched) for (source, key), n in Counter(mentions).items() if key not in known]

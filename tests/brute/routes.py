@@ -69,7 +69,9 @@ class Routes(Base):
         return [(key, idx, x, y, z, y, x) for key, idx, (x, y), z in projected]
 
     def way_vertices_to_krovak(self):
-        return [(key, i, *g.to_krovak(*p)) for key, way in self.ways().items() for i, p in enumerate(points(way["geom"]))]
+        return [
+            (key, i, *g.to_krovak(*p)) for key, way in self.ways().items() for i, p in enumerate(points(way["geom"]))
+        ]
 
     def route_lengths(self):
         lines = self.lines().items()
@@ -153,7 +155,9 @@ class Routes(Base):
         for key, matches in self.matches().items():
             away = [found[3] for found in self.nearest(False)[key]]
             spikes = sum(old != new for old, new in zip(matches, despiked(matches)))
-            rows.append((key, len(away), len(set(matches)), sum(d > 0.001 for d in away), spikes, median(away), max(away)))
+            rows.append(
+                (key, len(away), len(set(matches)), sum(d > 0.001 for d in away), spikes, median(away), max(away))
+            )
         return rows
 
     def network_inventory(self):

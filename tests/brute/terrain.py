@@ -168,7 +168,9 @@ class Terrain(Base):
 
     def route_terrain_gaps(self):
         gaps = self.stretches(lambda _, rid, terrain: terrain is None and ("no_tile" if rid is None else "nodata"))
-        return [(*head, *(pick(p[axis] for p in part) for pick in (min, max) for axis in (0, 1))) for head, part in gaps]
+        return [
+            (*head, *(pick(p[axis] for p in part) for pick in (min, max) for axis in (0, 1))) for head, part in gaps
+        ]
 
     def heights(self):
         return [
@@ -184,7 +186,14 @@ class Terrain(Base):
                 if None not in (z[a], z[b]):
                     gaps[key, f"{a}_{b}"][idx] = abs(z[a] - z[b])
         return [
-            (*pair, len(at), mean(at.values()), sqrt(mean(d * d for d in at.values())), max(at.values()), max(at, key=at.get))
+            (
+                *pair,
+                len(at),
+                mean(at.values()),
+                sqrt(mean(d * d for d in at.values())),
+                max(at.values()),
+                max(at, key=at.get),
+            )
             for pair, at in gaps.items()
         ]
 
@@ -210,7 +219,9 @@ class Terrain(Base):
                 shifts = [(tile[axis] - tiles[0][axis]) / tile["cell"] for tile in tiles for axis in ("x0", "y0")]
                 counts = len(tiles), len({tile["sheet_id"] for tile in tiles}), len(cells), cells.count(None)
                 flags = one_scale, len(sizes) == 1, one_scale and all(abs(s - round(s)) <= 1e-6 for s in shifts)
-                rows.append((name, *counts, min(west), min(south), max(east), max(north), *map(max, zip(*sizes)), *flags))
+                rows.append(
+                    (name, *counts, min(west), min(south), max(east), max(north), *map(max, zip(*sizes)), *flags)
+                )
         return rows
 
     def terrain_overview(self):

@@ -12,6 +12,12 @@ def rows_of(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def sorted_rows(frame, *columns: str) -> list[tuple]:
+    """The rows of a DataFrame, or some expressions of them, in order with nulls first."""
+    rows = (frame.selectExpr(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: pa.Table, expected: list[tuple]) -> None:
     inexact = [pa.types.is_floating(field.type) for field in actual.schema]
     exact_first = sorted(range(len(inexact)), key=inexact.__getitem__)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from trackbed.functions.sql import double
+
 SEGMENT = ("ax", "ay", "bx", "by")
 
 
@@ -18,6 +20,15 @@ def box_distance(x: str, y: str) -> str:
     return norm(f"greatest(west - {x}, {x} - east, 0D)", f"greatest(south - {y}, {y} - north, 0D)")
 
 
+def near_segment_box(x: str, y: str, reach: float) -> str:
+    """A cheap test that holds for every position within ``reach`` of the segment."""
+    return " AND ".join(
+        f"{value} >= least(a{axis}, b{axis}) - {double(reach)}"
+        f" AND {value} <= greatest(a{axis}, b{axis}) + {double(reach)}"
+        for axis, value in (("x", x), ("y", y))
+    )
+
+
 def snap_to_segment(x: str, y: str) -> list[str]:
     """Columns ``along``, ``snap_x``, ``snap_y`` and ``dist`` of the segment's point nearest to x, y.
 

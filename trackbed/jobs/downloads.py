@@ -26,12 +26,16 @@ def build_manifest(database: Database, documents: DataFrame, run: str) -> DataFr
             database["manifest_addresses"].replace(lines, run)
 
         run_together(
-            database.spark, write, lambda: database["quarantined_feeds"].replace(manifest.unusable_documents(parsed), run)
+            database.spark,
+            write,
+            lambda: database["quarantined_feeds"].replace(manifest.unusable_documents(parsed), run),
         )
     return database.read("sheet_manifest")
 
 
-def list_pending(database: Database, addresses: DataFrame, files: DataFrame, run: str, folder: str = lidar.FOLDER) -> DataFrame:
+def list_pending(
+    database: Database, addresses: DataFrame, files: DataFrame, run: str, folder: str = lidar.FOLDER
+) -> DataFrame:
     """Write the addresses whose file is not in ``folder`` of ``files`` as text, and return them in full."""
     pending = stage(manifest.pending_downloads(addresses, files, folder))
     database["pending_addresses"].replace(pending, run)

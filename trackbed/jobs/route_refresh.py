@@ -23,12 +23,16 @@ def refresh_lines(database: Database, deliveries: DataFrame, run: str) -> None:
     def apply() -> None:
         applied = database["applied_deliveries"]
         accepted = judged.where("reason IS NULL").drop("geom").withColumnRenamed("line", "geom")
-        newest = stage(superseding(accepted, applied.read(before=run), "relcislo", ["sent_at", "delivery_id"], earliest=False))
+        newest = stage(
+            superseding(accepted, applied.read(before=run), "relcislo", ["sent_at", "delivery_id"], earliest=False)
+        )
         database[LINES].upsert(newest, run)
         applied.upsert(newest, run)
 
     run_together(
-        database.spark, apply, lambda: database["quarantined_deliveries"].upsert(judged.where("reason IS NOT NULL"), run)
+        database.spark,
+        apply,
+        lambda: database["quarantined_deliveries"].upsert(judged.where("reason IS NOT NULL"), run),
     )
 
 

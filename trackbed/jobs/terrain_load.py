@@ -67,4 +67,6 @@ def check_tiles(tiles: DataFrame, cell: float, tile_size: int) -> None:
     sound = f"cell = {double(cell)} AND {sides} AND size(elevations) = width * height"
     count, first = tiles.where(f"({sound}) IS NOT TRUE").selectExpr("count(1)", "min(rid)").first()
     if count:
-        raise ValueError(f"{count} tiles, from rid {first} on, are not {cell} m tiles of at most {tile_size} cells a side.")
+        raise ValueError(
+            f"{count} tiles, from rid {first} on, are not {cell} m tiles of at most {tile_size} cells a side."
+        )

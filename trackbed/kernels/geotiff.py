@@ -62,7 +62,9 @@ def decode_windows(batches: Iterator[pa.RecordBatch], tile_size: int) -> Iterato
                 heights, intact = np.full((1, 1), np.nan), False
             tiles = cut_tiles(heights, tile_size, window["top"], window["left"])
             shared = {"sheet_id": window["sheet_id"], "intact": intact}
-            yield pa.record_batch({name: pa.repeat(value, len(tiles["width"])) for name, value in shared.items()} | tiles)
+            yield pa.record_batch(
+                {name: pa.repeat(value, len(tiles["width"])) for name, value in shared.items()} | tiles
+            )
 
 
 def _tags(content: bytes) -> dict[int, list]:

@@ -3,35 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import groupby
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
+from trackbed.kernels.arrays import lists_of
+
 
 def path_chooser(change_cost: float, jump_cost: float) -> Callable[[pa.Table], pa.Table]:
-    """A function that keeps, of the candidates ``idx, way_id, cost, gates``, one per ``idx``.
+    """A function from nearby segments ``idx, way_id, cost, gates`` to one way per ``idx``.
 
     Staying on a way is free. Changing costs ``change_cost`` if both ways have a gate in common,
     and ``jump_cost`` if not.
     """
 
-    def choose_path(candidates: pa.Table) -> pa.Table:
-        candidates = candidates.sort_by([("idx", "ascending"), ("way_id", "ascending")])
-        positions, ways, costs, gates = (candidates[name].to_pylist() for name in ("idx", "way_id", "cost", "gates"))
-        came_from = []
-        cheapest, on_way, at_gate = (0.0, -1), {}, {}
-        for _, rows in groupby(range(len(ways)), positions.__getitem__):
+    def choose_path(segments: pa.Table) -> pa.Table:
+        candidates = _per_way(segments)
+        ways, costs, gates = (candidates[name].to_pylist() for name in ("way_id", "cost", "gates"))
+        starts = np.unique(candidates["idx"], return_index=True)[1].tolist()
+        came_from, on_way, cheapest = [], {}, (0.0, -1)
+        for start, end in pairwise([*starts, len(ways)]):
             jump, reached = (cheapest[0] + jump_cost, cheapest[1]), {}
-            for row in rows:
-                total, before = min(on_way.get(ways[row], jump), jump, *(at_gate.get(gate, jump) for gate in gates[row]))
+            dearest_first = sorted(on_way.values(), reverse=True)
+            at_gate = {gate: (total + change_cost, row) for total, row in dearest_first for gate in gates[row]}
+            for row in range(start, end):
+                total, before = min(
+                    on_way.get(ways[row], jump), jump, *[at_gate.get(gate, jump) for gate in gates[row]]
+                )
                 came_from.append(before)
                 reached[ways[row]] = total + costs[row], row
-            dearest_first = sorted(reached.values(), reverse=True)
-            at_gate = {gate: (total + change_cost, row) for total, row in dearest_first for gate in gates[row]}
-            cheapest, on_way = dearest_first[-1], reached
+            on_way, cheapest = reached, min(reached.values())
         path = [cheapest[1]]
         while came_from[path[-1]] >= 0:
             path.append(came_from[path[-1]])
         return candidates.take(path)
 
     return choose_path
+
+
+def _per_way(segments: pa.Table) -> pa.Table:
+    """One row per point and way, in order, with the least cost and all gates of its segments."""
+    segments = segments.sort_by([(name, "ascending") for name in ("idx", "way_id", "cost")]).combine_chunks()
+    points, ways, gates = segments["idx"].to_numpy(), segments["way_id"].to_numpy(), segments["gates"].chunk(0)
+    firsts = np.flatnonzero(np.append(True, (points[1:] != points[:-1]) | (ways[1:] != ways[:-1])))
+    merged = lists_of(gates.flatten(), np.add.reduceat(gates.value_lengths().to_numpy(), firsts))
+    return segments.drop_columns("gates").take(firsts).append_column("gates", merged)

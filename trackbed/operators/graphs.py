@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from trackbed.functions.sql import exprs
 from trackbed.kernels import graphs as kernels
-from trackbed.runtime import TASK_ROWS, stage, stage_measured
+from trackbed.operators.lookups import Lookup
+from trackbed.runtime import TASK_ROWS, broadcast_if_small, stage, stage_measured
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -38,20 +39,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         inherited = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = stage(inherited.selectExpr("node", "coalesce(component, leader) AS component"))
     if merges:
-        lowest = labels.groupBy("component").agg(F.expr("min(node) AS lowest"))
-        labels = labels.join(lowest, "component").selectExpr("node", "lowest AS component")
+        lowest = Lookup.of(labels, ["component"], "min(node) AS lowest")
+        labels = lowest.join(labels, salt="node").selectExpr("node", "lowest AS component")
     labelled = nodes.join(labels, "node", "left")
     return stage(labelled.withColumn("component", F.expr("coalesce(component, node)")))
 
 
 def with_component_sizes(labels: DataFrame) -> DataFrame:
-    return labels.join(labels.groupBy("component").agg(F.expr("count(1) AS size")), "component")
+    return Lookup.of(labels, ["component"]).join(labels, salt="node")
 
 
 def star_edges(members: DataFrame, node: str, *group: str) -> DataFrame:
     """Edges from each member of a group to its lowest one: they connect it without listing all pairs."""
-    hubs = members.groupBy(*group).agg(*exprs(f"min({node}) AS dst", f"max({node}) AS last"))
-    return members.join(hubs.where("dst < last"), list(group)).selectExpr(f"{node} AS src", "dst")
+    hubs = members.groupBy(*group).agg(*exprs("count(1) AS size", f"min({node}) AS dst")).where("size > 1")
+    return Lookup(hubs, group).join(members, salt=node).selectExpr(f"{node} AS src", "dst").where("dst < src")
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -70,13 +71,10 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     best = sources.selectExpr("node", "0D AS total", "true AS fresh")
     while True:
         seeds = best.where("fresh").join(entrances, "node")
-        if n_blocks > 1:
-            active = seeds.selectExpr("entered AS block").distinct()
-            searched = edges.join(active, "block", "semi")
-        else:
-            searched = edges
+        active = broadcast_if_small(seeds.selectExpr("entered AS block").distinct(), n_blocks)
         reached = (
-            searched.groupBy("block")
+            edges.join(active, "block", "semi")
+            .groupBy("block")
             .cogroup(seeds.selectExpr("entered", "node", "total").groupBy("entered"))
             .applyInArrow(kernels.search_block, "node bigint, total double")
         )

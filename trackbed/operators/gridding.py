@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from trackbed.functions.sql import double, exprs
 from trackbed.kernels.filling import block_filler
-from trackbed.operators.keys import join_lookup
+from trackbed.operators.lookups import Lookup
 from trackbed.operators.sequences import assign_ids
-from trackbed.runtime import Limit, stage_measured
+from trackbed.runtime import Limit, spread_by
 
 CELL_M = 5.0
 TILE_CELLS = 32
@@ -37,26 +37,23 @@ class SheetGrids:
     def __init__(self, points: DataFrame, cell: float = CELL_M):
         self.points, self.cell = points, cell
         half = double(cell / 2)
-        extents = points.groupBy("sheet_id").agg(
-            *exprs(f"min(x) - {half} AS x0", f"max(y) + {half} AS y0", "max(x) AS x", "min(y) AS y")
-        )
         self._row, self._col = (f"int(floor(({offset}) / {double(cell)}))" for offset in ("y0 - y", "x - x0"))
-        self.grids, seen = stage_measured(
-            extents.selectExpr("sheet_id", "x0", "y0", f"{self._col} + 1 AS width", f"{self._row} + 1 AS height")
+        extent = exprs(
+            "count(1) AS size", f"min(x) - {half} AS x0", f"max(y) + {half} AS y0", "max(x) AS x", "min(y) AS y"
+        )
+        shape = f"{double(cell)} AS cell", f"{self._col} + 1 AS width", f"{self._row} + 1 AS height"
+        self._grids = Lookup(
+            points.groupBy("sheet_id").agg(*extent).selectExpr("* EXCEPT (x, y)", *shape), ["sheet_id"]
         )
-        self.count = seen.count
 
     def cells(self) -> DataFrame:
-        """``sheet_id, grid_row, grid_col, z`` per cell with points. The last point wins; 0 is nodata."""
-        return (
-            join_lookup(self.points, self.grids, self.count, "sheet_id", salt="floor(x / 100), floor(y / 100)")
+        """``grid_row, grid_col, z`` per cell with points, and its sheet's grid. The last point wins; 0 is nodata."""
+        heights = (
+            self._grids.join(self.points, salt="seq div 4096")
             .groupBy("sheet_id", *exprs(f"{self._row} AS grid_row", f"{self._col} AS grid_col"))
             .agg(F.expr("nullif(max_by(z, seq), 0D) AS z"))
         )
-
-    def placed_cells(self) -> DataFrame:
-        """The cells with ``x0, y0, width, height`` of their sheet's grid."""
-        return join_lookup(self.cells(), self.grids, self.count, "sheet_id", salt="grid_row, grid_col")
+        return self._grids.join(heights, salt="grid_row, grid_col")
 
     def filled_tiles(self, tile_size: int = TILE_CELLS, reach: int = FILL_REACH_CELLS) -> DataFrame:
         """The whole grids as tiles, with holes filled from measured cells up to ``reach`` cells away.
@@ -70,42 +67,40 @@ class SheetGrids:
             return f"explode(sequence({first}, least({index} + {reach}, {extent} - 1), {side}))"
 
         measured = (
-            self.placed_cells()
+            self.cells()
             .where("z IS NOT NULL")
             .selectExpr("*", f"{starts_near('grid_row', 'height')} AS first_row")
             .selectExpr("*", f"{starts_near('grid_col', 'width')} AS first_col")
             .selectExpr(*_BLOCK, "grid_row", "grid_col", "z")
         )
         blocks = (
-            self.grids.selectExpr("*", f"explode(sequence(0, height - 1, {side})) AS first_row")
+            self._grids.groups.selectExpr("*", f"explode(sequence(0, height - 1, {side})) AS first_row")
             .selectExpr("*", f"explode(sequence(0, width - 1, {side})) AS first_col")
             .selectExpr(*_BLOCK, f"least(height - first_row, {side})", f"least(width - first_col, {side})")
             .toDF(*_BLOCK, "n_rows", "n_cols")
         )
-        # Few cells can mean much filling, so these partitions are not merged by their size.
-        tasks = int(self.points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks, measured = (rows.repartition(tasks, *_BLOCK).groupBy(*_BLOCK) for rows in (blocks, measured))
+        blocks, measured = (spread_by(rows, *_BLOCK).groupBy(*_BLOCK) for rows in (blocks, measured))
         return blocks.cogroup(measured).applyInArrow(block_filler(reach, tile_size), _FILLED_TILES)
 
     def tiles(self, tile_size: int = TILE_CELLS, after_rid: int | None = 0) -> DataFrame:
         """The filled tiles with their corners, numbered on from ``after_rid`` unless that is None."""
-        rasters = self.grids.selectExpr("*", f"{double(self.cell)} AS cell")
-        return place_tiles(self.filled_tiles(tile_size).drop("filled"), rasters, self.count, tile_size, after_rid)
+        return place_tiles(self.filled_tiles(tile_size).drop("filled"), self._grids.groups, tile_size, after_rid)
 
 
-def place_tiles(tiles: DataFrame, rasters: DataFrame, count: int, tile_size: int, after_rid: int | None) -> DataFrame:
-    """Give tiles ``x0, y0, cell`` from their ``count`` rasters, and a ``rid`` by sheet, row and column.
+def place_tiles(tiles: DataFrame, rasters: DataFrame, tile_size: int, after_rid: int | None) -> DataFrame:
+    """Give tiles ``x0, y0, cell`` from their rasters, and a ``rid`` by sheet, row and column.
 
     A raster's size says how many tiles it has, so only the rasters are sorted to number them.
     """
     across, down = (f"(({extent} + {tile_size - 1}) div {tile_size})" for extent in ("width", "height"))
-    rasters = rasters.selectExpr("sheet_id", "x0", "y0", "cell", f"{across} AS across", f"{down} AS down")
+    rasters = rasters.selectExpr("sheet_id", "x0", "y0", "cell", f"{across} AS across", f"across * {down} AS size")
     placed = {"x0": f"x0 + tile_col * {tile_size} * cell", "y0": f"y0 - tile_row * {tile_size} * cell"}
     if after_rid is not None:
-        rasters = assign_ids(rasters, ["sheet_id"], "rid", after_rid, span="across * down")
+        rasters = assign_ids(rasters, ["sheet_id"], "rid", after_rid, span="size")
         placed["rid"] = "rid + tile_row * across + tile_col"
     return (
-        join_lookup(tiles, rasters, count, "sheet_id", salt="tile_row, tile_col")
+        Lookup(rasters, ["sheet_id"])
+        .join(tiles, salt="tile_row, tile_col")
         .withColumns({name: F.expr(value) for name, value in placed.items()})
-        .drop("across", "down")
+        .drop("across", "size")
     )

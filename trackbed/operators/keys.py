@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.sql import exprs, first_breach, listed
-from trackbed.runtime import BROADCAST_ROWS
-
-_SALTS = 64
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -59,15 +56,3 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 def greatest_id(rows: DataFrame, name: str) -> int:
     return rows.selectExpr(f"coalesce(max({name}), 0)").first()[0]
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, count: int, key: str, salt: str) -> DataFrame:
-    """Join a table of ``count`` rows, one per ``key``, to rows among which a key may be hot.
-
-    A lookup too large to broadcast is replicated, and each key's rows are spread by ``salt``.
-    """
-    if count <= BROADCAST_ROWS.of(lookup):
-        return rows.join(F.broadcast(lookup), key)
-    salted = rows.selectExpr("*", f"pmod(hash({salt}), {_SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")

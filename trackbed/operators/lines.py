@@ -10,25 +10,20 @@ from pyspark.sql import functions as F
 from trackbed.functions.geometry import distance
 from trackbed.functions.sql import listed
 from trackbed.operators.sequences import in_blocks
+from trackbed.runtime import BLOCK_ROWS
 from trackbed.sources.tables import spread
 
-_STARTS = "slice(geom, 1, greatest(size(geom) - 1, 0)) AS a"
-_ENDS = "slice(geom, 2, greatest(size(geom) - 1, 0)) AS b"
-
 
 def vertices(lines: DataFrame, *kept: str) -> DataFrame:
     """One row per vertex of ``geom``: the ``kept`` columns, ``idx`` from 0, and its coordinates."""
-    exploded = spread(lines).selectExpr(*kept, "posexplode(geom) AS (idx, point)")
-    return exploded.selectExpr("* EXCEPT (point)", "point.*")
+    return _explode(lines, kept, with_next=False).selectExpr("* EXCEPT (item)", "item.*")
 
 
 def vertices_with_steps(lines: DataFrame, *kept: str) -> DataFrame:
     """Vertices ``idx, x, y`` with ``step_m``, the distance to the next one; 0 at the end of the line."""
-    return _pairs(lines, kept, "geom AS a", "posexplode").selectExpr(
-        "* EXCEPT (pair)",
-        "pair.a.x AS x",
-        "pair.a.y AS y",
-        f"coalesce({distance('pair.a.x', 'pair.a.y', 'pair.b.x', 'pair.b.y')}, 0D) AS step_m",
+    step = distance("item.a.x", "item.a.y", "item.b.x", "item.b.y")
+    return _explode(lines, kept, with_next=True).selectExpr(
+        "* EXCEPT (item)", "item.a.x AS x", "item.a.y AS y", f"coalesce({step}, 0D) AS step_m"
     )
 
 
@@ -37,9 +32,8 @@ def segments(lines: DataFrame, *kept: str, axes: str = "xy", keep_empty: bool =
 
     With ``keep_empty``, a null or empty line gives one row of nulls.
     """
-    ends = (f"pair.{end}.{axis} AS {end}{axis}" for end in "ab" for axis in axes)
-    pairs = _pairs(lines, kept, _STARTS, "posexplode_outer" if keep_empty else "posexplode")
-    return pairs.selectExpr("* EXCEPT (pair)", *ends)
+    pairs = _explode(lines, kept, with_next=True, keep_empty=keep_empty).where("idx IS NULL OR item.b IS NOT NULL")
+    return pairs.selectExpr("* EXCEPT (item)", *(f"item.{end}.{axis} AS {end}{axis}" for end in "ab" for axis in axes))
 
 
 def make_lines(points: DataFrame, x: str, y: str, position: str = "idx", also: Sequence[str] = ()) -> DataFrame:
@@ -58,6 +52,19 @@ def make_lines(points: DataFrame, x: str, y: str, position: str = "idx", also: S
     )
 
 
-def _pairs(lines: DataFrame, kept: Sequence[str], starts: str, generator: str) -> DataFrame:
-    shifted = spread(lines).selectExpr(*kept, starts, _ENDS)
-    return shifted.selectExpr("* EXCEPT (a, b)", f"{generator}(arrays_zip(a, b)) AS (idx, pair)")
+def _explode(lines: DataFrame, kept: Sequence[str], with_next: bool, keep_empty: bool = False) -> DataFrame:
+    """Rows ``idx, item``: a vertex, or a pair ``a, b`` of it and the next one.
+
+    Lines are first cut into blocks, so that a trunk line can be dealt out to several tasks.
+    """
+    size = BLOCK_ROWS.of(lines)
+    block = f"struct(head AS _head, slice(geom, head + 1, {size}) AS a, slice(geom, head + 2, {size * with_next}) AS b)"
+    blocks = lines.selectExpr(
+        *kept, f"inline(transform(sequence(0, greatest(size(geom) - 1, 0), {size}), head -> {block}))"
+    )
+    items = f"{'posexplode_outer' if keep_empty else 'posexplode'}({'arrays_zip(a, b)' if with_next else 'a'})"
+    return (
+        spread(blocks)
+        .selectExpr("* EXCEPT (a, b)", f"{items} AS (_step, item)")
+        .selectExpr("* EXCEPT (_head, _step)", "_head + _step AS idx")
+    )

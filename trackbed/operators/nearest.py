@@ -15,14 +15,16 @@ from math import ceil, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.geometry import SEGMENT, box_distance, norm, snap_to_segment
+from trackbed.functions.geometry import SEGMENT, box_distance, near_segment_box, norm, snap_to_segment
 from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.grid import CELL, cells_along, with_cell
-from trackbed.runtime import BLOCK_ROWS, CELL_ROWS, broadcast_if_small, stage, stage_measured, union_all
+from trackbed.runtime import BLOCK_ROWS, CELL_ROWS, broadcast_if_small, spread_by, stage, stage_measured, union_all
 
 # Distances this close to the least count as equal; the lowest line id then wins.
 TIE = 1e-12
 
+# A pyramid starts from about 4 by 4 nodes of 8 by 8 children. A crowded cell splits 4 by 4.
+_ROOT_BITS = 2
 _LEVEL_BITS = 3
 _SPLIT_BITS = 2
 # Parts smaller than this can't tell tied segments apart, so what is left is compared directly.
@@ -40,31 +42,25 @@ class SegmentIndex:
         self.attributes = [name for name in segments.columns if name not in ("line_id", "idx", *SEGMENT)]
         first = f"min(struct({listed(['line_id', 'idx AS seq', *self.attributes])})) AS first"
         distinct = segments.groupBy(*SEGMENT).agg(F.expr(first)).selectExpr(*SEGMENT, "first.*")
-        self.entries, self.filed = stage_measured(cells_along(distinct, cell, reach))
-        self.cells, self.occupied = stage_measured(
-            self.entries.groupBy(*CELL).count(),
-            fullest="max(count)",
-            west="min(cx)",
-            south="min(cy)",
-            east="max(cx)",
-            north="max(cy)",
+        self.entries, self.filed = stage_measured(
+            cells_along(distinct, cell, reach), west="min(cx)", south="min(cy)", east="max(cx)", north="max(cy)"
         )
+        span = max(self.filed.east - self.filed.west, self.filed.north - self.filed.south) if self.filed.count else 0
+        self.levels = max(1, ceil((span.bit_length() - _ROOT_BITS) / _LEVEL_BITS))
+        self.nodes, self.pyramid = stage_measured(self._nodes(), fullest="max(IF(level = 0, entries, 0))")
         self.cell_rows = CELL_ROWS.of(segments)
-        self.has_crowds = (self.occupied.fullest or 0) > self.cell_rows
+        self.has_crowds = (self.pyramid.fullest or 0) > self.cell_rows
 
     def nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``line_id``, its attributes, ``snap_x``, ``snap_y`` and ``dist`` to points ``lon, lat``.
 
         ``keys`` identify a point. The new columns are null only if there are no segments at all.
         """
-        beside = " AND ".join(
-            f"point.c{axis} = entry.c{axis} AND {value} >= least(a{axis}, b{axis}) - {double(self.reach)}"
-            f" AND {value} <= greatest(a{axis}, b{axis}) + {double(self.reach)}"
-            for axis, value in (("x", "lon"), ("y", "lat"))
-        )
+        beside = f"point.cx = entry.cx AND point.cy = entry.cy AND {near_segment_box('lon', 'lat', self.reach)}"
         entries = self.entries
         if self.has_crowds:
-            entries = entries.join(self.cells.where(f"count > {self.cell_rows}"), CELL, "anti")
+            crowded = self.nodes.where(f"level = 0 AND entries > {self.cell_rows}")
+            entries = entries.join(crowded.selectExpr("child_x AS cx", "child_y AS cy"), CELL, "anti")
         located = with_cell(points, self.cell, "lon", "lat").alias("point")
         pairs = located.join(broadcast_if_small(entries, self.filed.count).alias("entry"), F.expr(beside), "left")
 
@@ -90,7 +86,7 @@ class SegmentIndex:
 
     def _search(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         located = with_cell(points, self.cell, "lon", "lat")
-        candidates = self._descend(located.selectExpr(*CELL).distinct())
+        candidates = self._descend(spread_by(located.selectExpr(*CELL), *CELL).distinct())
         if not self.has_crowds:
             return self._pick(located.join(candidates, CELL), keys, points.columns)
         position = ["lon", "lat"]
@@ -99,9 +95,7 @@ class SegmentIndex:
 
     def _descend(self, wanted: DataFrame) -> DataFrame:
         """For each wanted cell, the segments that can be nearest to some position in it."""
-        extent = self.occupied
-        levels = ceil(max(extent.east - extent.west, extent.north - extent.south).bit_length() / _LEVEL_BITS)
-        top = levels * _LEVEL_BITS
+        extent, top = self.filed, self.levels * _LEVEL_BITS
         frontier = wanted.selectExpr(
             "*",
             f"explode(sequence({extent.west >> top}L, {extent.east >> top}L)) AS node_x",
@@ -113,30 +107,29 @@ class SegmentIndex:
         near_y, far_y = (f"double({pick}(abs(south - cy), abs(north - cy)))" for pick in ("least", "greatest"))
         bound = f"min(least({norm(near_x, far_y)}, {norm(far_x, near_y)})) OVER (PARTITION BY cx, cy)"
         slack = double(sqrt(2) * (2.01 + self.reach / self.cell))
-        for level in reversed(range(levels)):
-            most_nodes = min(extent.count, 4 << 2 * _LEVEL_BITS * (levels - level))
+        for level in reversed(range(self.levels)):
+            side = (2**_ROOT_BITS + 1) * 2 ** (_LEVEL_BITS * (self.levels - level))
+            children = broadcast_if_small(self.nodes.where(f"level = {level}"), min(self.pyramid.count, side**2))
             frontier = (
-                frontier.join(broadcast_if_small(self._children(level), most_nodes), ["node_x", "node_y"])
+                frontier.join(children, ["node_x", "node_y"])
                 .selectExpr("*", f"{bound} AS bound")
                 .where(f"{box_distance('cx', 'cy')} <= bound + {slack}")
                 .selectExpr(*CELL, "child_x AS node_x", "child_y AS node_y")
             )
         entries = self.entries.withColumnsRenamed({"cx": "node_x", "cy": "node_y"})
         candidates = frontier.join(broadcast_if_small(entries, self.filed.count), ["node_x", "node_y"])
-        return _possible_winners(candidates.drop("node_x", "node_y"), self.cell, extent.fullest).distinct()
-
-    def _children(self, level: int) -> DataFrame:
-        """The pyramid's nodes at ``level``, with their parents and the box of their occupied cells."""
-        if level:
-            shift = level * _LEVEL_BITS
-            nodes = self.cells.groupBy(*exprs(f"cx >> {shift} AS child_x", f"cy >> {shift} AS child_y")).agg(
-                *exprs("min(cx) AS west", "min(cy) AS south", "max(cx) AS east", "max(cy) AS north")
-            )
-        else:
-            nodes = self.cells.selectExpr(
-                "cx AS child_x", "cy AS child_y", "cx AS west", "cy AS south", "cx AS east", "cy AS north"
-            )
-        return nodes.selectExpr("*", f"child_x >> {_LEVEL_BITS} AS node_x", f"child_y >> {_LEVEL_BITS} AS node_y")
+        return _possible_winners(candidates.drop("node_x", "node_y"), self.cell, self.pyramid.fullest).distinct()
+
+    def _nodes(self) -> DataFrame:
+        """Per level, the occupied squares with their parent and the box of their occupied cells."""
+        squares = exprs(*(f"c{axis} >> (level * {_LEVEL_BITS}) AS child_{axis}" for axis in "xy"))
+        box = exprs("min(cx) AS west", "min(cy) AS south", "max(cx) AS east", "max(cy) AS north")
+        return (
+            self.entries.selectExpr(*CELL, f"explode(sequence(0, {self.levels - 1})) AS level")
+            .groupBy("level", *squares)
+            .agg(F.expr("count(1) AS entries"), *box)
+            .selectExpr("*", *(f"child_{axis} >> {_LEVEL_BITS} AS node_{axis}" for axis in "xy"))
+        )
 
     def _subdivide(self, positions: DataFrame, candidates: DataFrame) -> DataFrame:
         """Pair positions with the candidates of their cells, splitting cells that would give many pairs."""

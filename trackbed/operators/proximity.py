@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trackbed.functions.geometry import box_distance, distance, snap_to_segment
+from trackbed.functions.geometry import box_distance, distance, near_segment_box, snap_to_segment
 from trackbed.functions.raster import BOX
-from trackbed.functions.sql import double, exprs
+from trackbed.functions.sql import computed_once, double, exprs
 from trackbed.operators.grid import CELL, cells_along, cells_around, with_cell
-from trackbed.runtime import CELL_ROWS, broadcast_if_small, stage, stage_measured, union_all
+from trackbed.runtime import BROADCAST_ROWS, CELL_ROWS, broadcast_if_small, stage, stage_measured, union_all
 
+# A crowded cell splits 4 by 4, and a district is 8 by 8 cells.
 _SPLIT = 4
+_DISTRICT_BITS = 3
 
 
 def pairs_within(
@@ -18,26 +21,18 @@ def pairs_within(
 ) -> DataFrame:
     """All pairs of points within ``radius``, with their ``dist``. Only ``few`` is replicated, four times."""
     size = 2 * radius
-    covered, seen = stage_measured(cells_around(few, size, double(radius), *around))
-    return (
-        with_cell(many, size, *at)
-        .join(broadcast_if_small(covered, seen.count), CELL)
-        .selectExpr("* EXCEPT (cx, cy)", f"{distance(*at, *around)} AS dist")
-        .where(f"dist <= {double(radius)}")
-    )
+    pairs = _join_cells(with_cell(many, size, *at), cells_around(few, size, double(radius), *around))
+    return pairs.selectExpr("*", f"{distance(*at, *around)} AS dist").where(f"dist <= {double(radius)}")
 
 
 def segments_within(
     points: DataFrame, at: tuple[str, str], segments: DataFrame, radius: float, cell: float
 ) -> DataFrame:
     """All pairs of a point and a segment within ``radius``, with their ``dist``."""
-    covered, seen = stage_measured(cells_along(segments, cell, radius))
-    return (
-        with_cell(points, cell, *at)
-        .join(broadcast_if_small(covered, seen.count), CELL)
-        .selectExpr("*", *snap_to_segment(*at))
-        .where(f"dist <= {double(radius)}")
-        .drop(*CELL)
+    pairs = _join_cells(with_cell(points, cell, *at), cells_along(segments, cell, radius))
+    beside = pairs.where(near_segment_box(*at, radius))
+    return beside.selectExpr("*", *snap_to_segment(*at)).selectExpr(*pairs.columns, computed_once("dist")).where(
+        f"dist <= {double(radius)}"
     )
 
 
@@ -77,6 +72,17 @@ def lower_neighbours(points: DataFrame, radius: float) -> DataFrame:
     return union_all(pairs.where(linked).selectExpr("id", "near_id") for pairs in links)
 
 
+def _join_cells(many: DataFrame, covered: DataFrame) -> DataFrame:
+    """Join on the cell. If that takes a shuffle, rows in districts with nothing to meet are spared it."""
+    covered, seen = stage_measured(covered)
+    if seen.count > BROADCAST_ROWS.of(many):
+        district = f"xxhash64(cx >> {_DISTRICT_BITS}, cy >> {_DISTRICT_BITS})"
+        districts, found = stage_measured(covered.selectExpr(f"{district} AS district").distinct())
+        if found.count <= BROADCAST_ROWS.of(many):
+            many = many.join(F.broadcast(districts), F.expr(f"{district} = district"), "semi")
+    return many.join(broadcast_if_small(covered, seen.count), CELL).drop(*CELL)
+
+
 def _crowded_cells(members: DataFrame) -> DataFrame:
     summary = exprs(
         "count(1) AS members",

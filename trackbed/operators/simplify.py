@@ -41,7 +41,11 @@ def _thin(spans: DataFrame, tolerance: float) -> DataFrame:
 
 def _split(lines: DataFrame, tolerance: float, most: int, most_spans: int) -> DataFrame:
     """Thin long lines. Each vertex carries its span: positions ``head`` and ``tail``, and their chord."""
-    chord = (f"{point}.{axis} AS {end}{axis}" for end, point in (("a", "geom[0]"), ("b", "element_at(geom, -1)")) for axis in "xy")
+    chord = (
+        f"{point}.{axis} AS {end}{axis}"
+        for end, point in (("a", "geom[0]"), ("b", "element_at(geom, -1)"))
+        for axis in "xy"
+    )
     points = vertices(lines, "relcislo", "0 AS head", "size(geom) - 1 AS tail", *chord)
     points = points.repartition("relcislo", F.expr(f"idx div {most}"))
     too_long = f"tail - head >= {most}"

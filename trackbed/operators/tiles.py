@@ -1,43 +1,108 @@
 """Joins with terrain tiles.
 
 Tiles are matched by their footprints first, and their heights fetched by ``rid`` afterwards. A
-tile's array thus crosses the network once, however many points fall on it.
+tile's array thus crosses the network at most once, however many points fall on it.
 """
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.raster import BOX, FOOTPRINT, height_at
+from trackbed.functions.sql import double, listed
 from trackbed.operators.grid import CELL, cell_index, cells_of_boxes
-from trackbed.runtime import broadcast_if_small, stage_measured
+from trackbed.runtime import CELL_ROWS, Limit, broadcast_if_small, stage, stage_measured
+
+# Sides of the grid cells in which footprints are filed, in metres: a little less than a tile.
+FINE_CELL_M = 128
+COARSE_CELL_M = 2048
 
-# Sides of the grid cells in which footprints are filed, in metres: about one tile.
-FINE_CELL_M = 160
-COARSE_CELL_M = 3840
+# From this many terrain cells on, it pays to find the tiles that are needed before shuffling any.
+SHUFFLED_CELLS = Limit("spark.trackbed.shuffledTerrainCells", 100_000_000)
 
 At = tuple[str, str]
 
+_INWARD = ("greatest", "greatest", "least", "least")
 
-def footprints(tiles: DataFrame) -> DataFrame:
-    return tiles.selectExpr("rid", *FOOTPRINT)
 
+class Footprints:
+    """The closed footprints of tiles, staged by grid cell.
 
-def distinct_footprints(tiles: DataFrame) -> DataFrame:
-    """Each footprint once, under its lowest ``rid``: a later tile in the same place is never seen."""
-    return footprints(tiles).groupBy(*BOX).agg(F.expr("min(rid) AS rid"))
+    With ``visible_only``, footprints are left out of cells in which an earlier tile hides them.
+    """
+
+    def __init__(self, tiles: DataFrame, cell: float = FINE_CELL_M, visible_only: bool = True):
+        self.tiles, self.cell = tiles, cell
+        boxes = tiles.selectExpr("rid", *FOOTPRINT, "width * height AS n_cells")
+        self.filed, self.seen = self._stage(cells_of_boxes(boxes, cell))
+        if visible_only:
+            self._thin_piles()
+
+    def join(self, points: DataFrame, at: At, how: str) -> DataFrame:
+        """Join points to the ``rid`` of the footprints that hold them."""
+        x, y = at
+        holds = (
+            f"{cell_index(x, self.cell)} = cx AND {cell_index(y, self.cell)} = cy"
+            f" AND west <= {x} AND {x} <= east AND south <= {y} AND {y} <= north"
+        )
+        filed = broadcast_if_small(self.filed.drop("n_cells"), self.seen.count)
+        return points.join(filed, F.expr(holds), how).drop(*CELL, *BOX)
+
+    def overlaps(self) -> DataFrame:
+        """Per cell, the pairs ``rid_a < rid_b`` whose footprints share an area, with their common box."""
+        common = (f"{pick}(a.{edge}, b.{edge}) AS {edge}" for pick, edge in zip(_INWARD, BOX))
+        return (
+            self.filed.alias("a")
+            .join(broadcast_if_small(self.filed, self.seen.count).alias("b"), CELL)
+            .selectExpr(*CELL, "a.rid AS rid_a", "b.rid AS rid_b", *common)
+            .where("rid_a < rid_b AND west < east AND south < north")
+        )
 
+    def is_first_cell(self) -> str:
+        """Holds in exactly one of the cells of a box."""
+        return f"cx = {cell_index('west', self.cell)} AND cy = {cell_index('south', self.cell)}"
+
+    def fetch_heights(self, points: DataFrame, at: At) -> DataFrame:
+        """Add ``terrain_z`` from the tile that each point's ``rid`` names."""
+        tiles = self.tiles.drop("sheet_id")
+        if (self.seen.terrain_cells or 0) > SHUFFLED_CELLS.of(points):
+            points = stage(points)
+            tiles = tiles.join(broadcast_if_small(points.selectExpr("rid").distinct(), self.seen.count), "rid", "semi")
+        # Points in no tile get a scattered key, or they would all meet in the partition of null.
+        key = f"coalesce(rid, xxhash64({listed(points.columns)}))"
+        # Stored size says little about decoded arrays, so Spark must not pick a broadcast by it.
+        heights = tiles.withColumnRenamed("rid", "tile").hint("merge")
+        return points.join(heights, F.expr(f"{key} = tile"), "left").selectExpr(
+            *points.columns, f"IF(rid IS NULL, NULL, {height_at(*at)}) AS terrain_z"
+        )
 
-def join_footprints(points: DataFrame, at: At, boxes: DataFrame, cell: float, how: str) -> DataFrame:
-    """Join points to the footprints that hold them, edges included."""
-    x, y = at
-    filed, seen = stage_measured(cells_of_boxes(boxes, cell))
-    holds = (
-        f"{cell_index(x, cell)} = cx AND {cell_index(y, cell)} = cy"
-        f" AND west <= {x} AND {x} <= east AND south <= {y} AND {y} <= north"
-    )
-    return points.join(broadcast_if_small(filed, seen.count), F.expr(holds), how).drop(*CELL, *BOX)
+    def _stage(self, filed: DataFrame) -> tuple[DataFrame, SimpleNamespace]:
+        # A sketch spots piles without a shuffle. It overcounts by less than one row in 4,000.
+        fullest = "coalesce(get(approx_top_k(xxhash64(cx, cy), 1), 0).count - count(1) div 4000, 0)"
+        return stage_measured(filed, fullest=fullest, terrain_cells=f"sum(IF({self.is_first_cell()}, n_cells, 0))")
+
+    def _thin_piles(self) -> None:
+        """Where many tiles lie on top of each other, drop those that an earlier one covers within the cell.
+
+        A pile is compared in small random lots, again and again while that thins it by a tenth.
+        """
+        most, size = CELL_ROWS.of(self.filed), double(self.cell)
+        bounds = (f"cx * {size}", f"cy * {size}", f"(cx + 1) * {size}", f"(cy + 1) * {size}")
+        covers = " AND ".join(
+            f"{pick}(a.{edge}, b.{edge}, b.{bound}) = {pick}(b.{edge}, b.{bound})"
+            for pick, edge, bound in zip(_INWARD, BOX, (f"cell_{edge}" for edge in BOX))
+        )
+        hides = F.expr(f"a.cx = b.cx AND a.cy = b.cy AND a.lot = b.lot AND a.rid < b.rid AND {covers}")
+        cell_box = [f"{bound} AS cell_{edge}" for bound, edge in zip(bounds, BOX)]
+        while (fullest := self.seen.fullest) > most:
+            lots = self.filed.selectExpr("*", *cell_box, f"pmod(hash(rid, {fullest}), {fullest // most}) AS lot")
+            kept = lots.alias("b").join(lots.hint("merge").alias("a"), hides, "anti")
+            self.filed, self.seen = self._stage(kept.selectExpr(*self.filed.columns))
+            if self.seen.fullest > 0.9 * fullest:
+                break
 
 
 def sample_first_tile(
@@ -47,39 +112,14 @@ def sample_first_tile(
 
     That tile counts even where it has no value. An inner join drops the points in no tile.
     """
-    held = join_footprints(points, at, distinct_footprints(tiles), cell, how)
-    return _fetch_heights(held.groupBy(*points.columns).agg(F.expr("min(rid) AS rid")), at, tiles)
+    footprints = Footprints(tiles, cell)
+    first = footprints.join(points, at, how).groupBy(*points.columns).agg(F.expr("min(rid) AS rid"))
+    return footprints.fetch_heights(first, at)
 
 
-def sample_all_tiles(points: DataFrame, tiles: DataFrame, at: At = ("x", "y")) -> DataFrame:
+def sample_all_tiles(
+    points: DataFrame, tiles: DataFrame, at: At = ("x", "y"), cell: float = COARSE_CELL_M
+) -> DataFrame:
     """Add ``rid`` and ``terrain_z`` of every tile under each point; a point in no tile keeps one row."""
-    return _fetch_heights(join_footprints(points, at, footprints(tiles), COARSE_CELL_M, "left"), at, tiles)
-
-
-def overlaps(boxes: DataFrame) -> DataFrame:
-    """Each pair ``rid_a < rid_b`` of footprints that meet, once, with their common box."""
-    filed = cells_of_boxes(boxes, FINE_CELL_M)
-    picks = zip(("greatest", "greatest", "least", "least"), BOX)
-    return (
-        filed.alias("a")
-        .join(filed.alias("b"), CELL)
-        .selectExpr(
-            *CELL,
-            "a.rid AS rid_a",
-            "b.rid AS rid_b",
-            *(f"{pick}(a.{edge}, b.{edge}) AS {edge}" for pick, edge in picks),
-        )
-        .where("rid_a < rid_b AND west < east AND south < north")
-        .where(f"cx = {cell_index('west', FINE_CELL_M)} AND cy = {cell_index('south', FINE_CELL_M)}")
-        .drop(*CELL)
-    )
-
-
-def _fetch_heights(points: DataFrame, at: At, tiles: DataFrame) -> DataFrame:
-    # Points in no tile get a scattered key, or they would all meet in the partition of null.
-    key = f"coalesce(rid, xxhash64({at[0]}, {at[1]}))"
-    # Stored size says little about decoded arrays, so Spark must not pick a broadcast by it.
-    heights = tiles.drop("sheet_id").withColumnRenamed("rid", "tile").hint("merge")
-    return points.join(heights, F.expr(f"{key} = tile"), "left").selectExpr(
-        *points.columns, f"IF(rid IS NULL, NULL, {height_at(*at)}) AS terrain_z"
-    )
+    footprints = Footprints(tiles, cell, visible_only=False)
+    return footprints.fetch_heights(footprints.join(points, at, "left"), at)

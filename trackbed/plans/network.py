@@ -30,15 +30,17 @@ def inventory(ways: DataFrame) -> DataFrame:
         .groupBy(*_LEVELS)
         .agg(*sums)
     )
-    return (
-        finest.rollup(*_LEVELS)
-        .agg(*exprs(f"{len(_LEVELS)} - bit_count(grouping_id()) AS depth"), *sums)
-        .selectExpr("depth", "* EXCEPT (depth)")
+    subtotals = finest.groupingSets([_LEVELS[:depth] for depth in (1, 2, 3)], *_LEVELS).agg(
+        *exprs(f"{len(_LEVELS)} - bit_count(grouping_id()) AS depth"), *sums
     )
+    total = finest.agg(*sums).selectExpr("0 AS depth", "*")
+    return subtotals.selectExpr("depth", "* EXCEPT (depth)").unionByName(total, allowMissingColumns=True)
 
 
 def components(ways: DataFrame) -> DataFrame:
     """Each way's connected piece of the network. Ways connect wherever they share a point."""
     links = star_edges(vertices(ways, "id"), "id", "x", "y")
     labels = connected_components(ways.selectExpr("id AS node"), links)
-    return with_component_sizes(labels).selectExpr("node AS way_id", "component AS component_id", "size AS component_ways")
+    return with_component_sizes(labels).selectExpr(
+        "node AS way_id", "component AS component_id", "size AS component_ways"
+    )

@@ -151,5 +151,10 @@ def route_continuity(elements: DataFrame) -> DataFrame:
         "line": "true",
     }
     return count_connections(lines).selectExpr(
-        "relcislo", "size(geom) AS n_lines", "n_loose_ends", "n_junctions", "n_pieces", f"{first_breach(shapes)} AS status"
+        "relcislo",
+        "size(geom) AS n_lines",
+        "n_loose_ends",
+        "n_junctions",
+        "n_pieces",
+        f"{first_breach(shapes)} AS status",
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackbed.functions.geometry import distance
-from trackbed.functions.sql import double, exprs
+from trackbed.functions.sql import double, exprs, listed
 from trackbed.kernels.paths import path_chooser
 from trackbed.operators.lines import segments
 from trackbed.operators.proximity import segments_within
@@ -60,19 +60,23 @@ def match_paths(even_points: DataFrame, ways: DataFrame) -> DataFrame:
         .groupBy("relcislo", *exprs("int(steps - 1) AS step_no", "int(paths - 1) AS path_no"), "way_id")
         .agg(*steps)
         .join(ways.selectExpr("id AS way_id", "maxspeed"), "way_id")
-        .selectExpr("relcislo", "step_no", "path_no", "way_id", "start_order", "end_order", "maxspeed", "mean_offset_deg")
+        .selectExpr(
+            "relcislo", "step_no", "path_no", "way_id", "start_order", "end_order", "maxspeed", "mean_offset_deg"
+        )
     )
 
 
 def _candidates(points: DataFrame, ways: DataFrame) -> DataFrame:
-    """Per point and way near it, the ``cost`` of its offset, and ``gates``: that way's points close by."""
+    """Per point and way segment near it, the ``cost`` of its offset, and ``gates``: its ends close by."""
     gates = (
-        f"collect_set(IF({distance('lon', 'lat', x, y)} <= {double(SEARCH_DEG)}, xxhash64({x}, {y}), NULL))"
+        f"IF({distance('lon', 'lat', x, y)} <= {double(SEARCH_DEG)}, array(xxhash64({x}, {y})), array())"
         for x, y in (("ax", "ay"), ("bx", "by"))
     )
     track = segments(ways, "id AS way_id").drop("idx")
-    return (
-        segments_within(points.drop("z"), ("lon", "lat"), track, SEARCH_DEG, _CELL_DEG)
-        .groupBy("relcislo", "idx", "way_id")
-        .agg(*exprs(f"min(dist) / {double(OFFSET_UNIT_DEG)} AS cost", f"array_union({', '.join(gates)}) AS gates"))
+    return segments_within(points.drop("z"), ("lon", "lat"), track, SEARCH_DEG, _CELL_DEG).selectExpr(
+        "relcislo",
+        "idx",
+        "way_id",
+        f"dist / {double(OFFSET_UNIT_DEG)} AS cost",
+        f"CAST(concat({listed(gates)}) AS array<bigint>) AS gates",
     )

@@ -10,14 +10,7 @@ from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.lines import make_lines, vertices
 from trackbed.operators.reproject import to_krovak, to_laea, to_wgs84
 from trackbed.operators.sequences import stretches, sum_along, with_neighbours
-from trackbed.operators.tiles import (
-    COARSE_CELL_M,
-    FINE_CELL_M,
-    footprints,
-    join_footprints,
-    sample_all_tiles,
-    sample_first_tile,
-)
+from trackbed.operators.tiles import COARSE_CELL_M, Footprints, sample_all_tiles, sample_first_tile
 
 # How many earlier points the trailing mean of a profile takes in.
 FINE_SMOOTHING = 30
@@ -104,8 +97,8 @@ def profile_vertices(lines: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
 def routes_newly_covered(lines: DataFrame, stored: DataFrame, added: DataFrame) -> DataFrame:
     """Routes with a vertex in an added fine tile but in no stored one; no other profile can change."""
     at = ("x", "y")
-    reached = join_footprints(vertices(lines, "relcislo"), at, footprints(added), FINE_CELL_M, "semi")
-    return join_footprints(reached, at, footprints(stored), FINE_CELL_M, "anti").selectExpr("relcislo").distinct()
+    reached = Footprints(added).join(vertices(lines, "relcislo"), at, "semi")
+    return Footprints(stored).join(reached, at, "anti").selectExpr("relcislo").distinct()
 
 
 def gradients(profile: DataFrame) -> DataFrame:

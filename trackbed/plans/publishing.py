@@ -55,7 +55,9 @@ def catalogue_summary(catalogue: DataFrame, lines: DataFrame, ways: DataFrame, s
     ends = (
         relation.join(stations.selectExpr("id AS station_id", "name"), "station_id")
         .groupBy("relcislo")
-        .agg(*exprs("count(1) AS n_stations", f"min({stop}).name AS first_station", f"max({stop}).name AS last_station"))
+        .agg(
+            *exprs("count(1) AS n_stations", f"min({stop}).name AS first_station", f"max({stop}).name AS last_station")
+        )
     )
     limits = runs.groupBy("relcislo").agg(*exprs("min(maxspeed) AS min_speed", "max(maxspeed) AS max_speed"))
     electrified = (

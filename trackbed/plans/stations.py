@@ -13,6 +13,7 @@ from trackbed.functions.sql import double, exprs
 from trackbed.operators.graphs import connected_components, shortest_paths, star_edges, with_component_sizes
 from trackbed.operators.grid import CELL, cells_around, with_cell
 from trackbed.operators.lines import segments
+from trackbed.operators.lookups import Lookup
 from trackbed.operators.nearest import TIE, SegmentIndex
 from trackbed.operators.proximity import lower_neighbours, pairs_within
 from trackbed.operators.resample import EvenLines
@@ -89,7 +90,7 @@ def rivals(stations: DataFrame) -> DataFrame:
 
     They hold the lowest rival of each kind, but not every pair.
     """
-    named = star_edges(stations.where("name IS NOT NULL"), "id", "name").where("dst < src")
+    named = star_edges(stations.where("name IS NOT NULL"), "id", "name")
     near = lower_neighbours(positions(stations).toDF("id", "x", "y"), RADIUS_DEG)
     return named.selectExpr("*", "true AS by_name").union(near.selectExpr("*", "false"))
 
@@ -100,7 +101,9 @@ def duplicate_ids(stations: DataFrame) -> DataFrame:
 
 
 def duplicates(stations: DataFrame) -> DataFrame:
-    lowest = exprs("min(dst) FILTER (WHERE by_name) AS name_rival_id", "min(dst) FILTER (WHERE NOT by_name) AS near_rival_id")
+    lowest = exprs(
+        "min(dst) FILTER (WHERE by_name) AS name_rival_id", "min(dst) FILTER (WHERE NOT by_name) AS near_rival_id"
+    )
     return stations.drop("geom").join(rivals(stations).groupBy(F.expr("src AS id")).agg(*lowest), "id")
 
 
@@ -123,7 +126,10 @@ def legs(lines: DataFrame, relation: DataFrame, ways: DataFrame) -> DataFrame:
 
     def arrive(vertices: DataFrame, window: str) -> DataFrame:
         return vertices.selectExpr(
-            "relcislo", "idx", "_block", *(f"lag({step}, 1, 0) OVER ({window}) AS last_{name}" for name, step in steps.items())
+            "relcislo",
+            "idx",
+            "_block",
+            *(f"lag({step}, 1, 0) OVER ({window}) AS last_{name}" for name, step in steps.items()),
         )
 
     def pair(stops: DataFrame, window: str) -> DataFrame:
@@ -159,18 +165,16 @@ def travel_times(lines: DataFrame, stations: DataFrame, ways: DataFrame) -> Data
         relation.groupBy(F.expr("station_id AS node")).count(),
         timed.selectExpr("from_station AS src", "to_station AS dst"),
     )
-    hubs = nodes.groupBy("component").agg(F.expr("min(struct(-count, node)).node AS hub_id"))
+    hubs = Lookup.of(nodes, ["component"], "min(struct(-count, node)).node AS hub_id")
     edges = (
         timed.selectExpr("stack(2, from_station, to_station, to_station, from_station) AS (src, dst)", "seconds")
         .groupBy("src", "dst")
         .agg(F.expr("min(seconds) AS cost"))
         .join(stations.selectExpr("id AS src", f"{z_order('geom.x', 'geom.y')} AS place"), "src")
     )
-    return (
-        shortest_paths(edges, hubs.selectExpr("hub_id AS node"))
-        .join(nodes, "node")
-        .join(hubs, "component")
-        .selectExpr("node AS station_id", "hub_id", "total AS seconds")
+    times = shortest_paths(edges, hubs.groups.selectExpr("hub_id AS node"))
+    return hubs.join(nodes, salt="node").join(times, "node").selectExpr(
+        "node AS station_id", "hub_id", "total AS seconds"
     )
 
 

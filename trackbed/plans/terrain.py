@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.raster import FOOTPRINT, HEIGHT_SUMMARY, VALID_CELLS, centre_x, centre_y, height_at
+from trackbed.functions.raster import BOX, FOOTPRINT, HEIGHT_SUMMARY, VALID_CELLS, centre_x, centre_y, height_at
 from trackbed.functions.sql import double, exprs
+from trackbed.operators.grid import CELL, cell_index
 from trackbed.operators.gridding import SheetGrids
-from trackbed.operators.tiles import distinct_footprints, footprints, overlaps, sample_first_tile
-from trackbed.runtime import broadcast_if_small, stage, stage_measured
+from trackbed.operators.lookups import Lookup
+from trackbed.operators.tiles import FINE_CELL_M, Footprints, sample_first_tile
+from trackbed.runtime import broadcast_if_small, stage_measured
 from trackbed.sources.tables import spread
 
 OVERVIEW_CELL_M = 30
@@ -25,23 +27,20 @@ _ROWS_IN_BOX = f"filter(sequence(0, height - 1), r -> {centre_y('r')} BETWEEN so
 
 def tile_summaries(tiles: DataFrame, *leading: str) -> DataFrame:
     """Tiles with statistics in place of their heights."""
-    return tiles.selectExpr(*leading, "sheet_id", "tile_row", "tile_col", "x0", "y0", "width", "height", *HEIGHT_SUMMARY)
+    return tiles.selectExpr(
+        *leading, "sheet_id", "tile_row", "tile_col", "x0", "y0", "width", "height", *HEIGHT_SUMMARY
+    )
 
 
 def stored_tile_summaries(tiles: DataFrame, tile_size: int) -> DataFrame:
     """``tile_summaries`` of a stored table, whose rows and columns follow from each sheet's corner."""
-    corners = tiles.groupBy("sheet_id").agg(*exprs("min(x0) AS west", "max(y0) AS north"))
-    return (
-        tiles.selectExpr("* EXCEPT (elevations)", *HEIGHT_SUMMARY)
-        .join(corners, "sheet_id")
-        .selectExpr(
-            "rid",
-            "sheet_id",
-            f"int(rint((north - y0) / cell / {tile_size})) AS tile_row",
-            f"int(rint((x0 - west) / cell / {tile_size})) AS tile_col",
-            "* EXCEPT (rid, sheet_id, cell, west, north)",
-        )
+    corners = Lookup.of(tiles, ["sheet_id"], "min(x0) AS west", "max(y0) AS north")
+    placed = corners.join(tiles, salt="rid").selectExpr(
+        "*",
+        f"int(rint((north - y0) / cell / {tile_size})) AS tile_row",
+        f"int(rint((x0 - west) / cell / {tile_size})) AS tile_col",
     )
+    return tile_summaries(placed, "rid")
 
 
 def tile_footprints(tiles: DataFrame, table_name: str) -> DataFrame:
@@ -82,19 +81,17 @@ def raster_profile(tile_footprints: DataFrame) -> DataFrame:
 def overview(tiles: DataFrame, cell: float = OVERVIEW_CELL_M) -> DataFrame:
     """One seamless coarser grid over all sheets. Where tiles overlap, only the earliest counts.
 
-    Which cells are hidden follows from footprints alone and travels as a bit mask per tile, so
-    cells are aggregated where their tile lies and never shuffled one by one.
+    Which cells count follows from footprints alone and travels as a bit mask per tile, so cells
+    are aggregated where their tile lies and never shuffled one by one.
     """
-    visible = stage(distinct_footprints(tiles))
-    masks, seen = stage_measured(
-        visible.selectExpr("rid").join(_hidden_cells(visible, tiles), "rid", "left"), words="sum(size(hidden))"
-    )
-    column, row = "pos % width", "pos div width"
+    masks, seen = stage_measured(_visible_cells(tiles), words="coalesce(sum(size(visible)), 0)")
+    column, row = "64 * word + bit", "r"
+    heights = "slice(elevations, r * width + 64 * word + 1, least(width - 64 * word, 64))"
     return (
-        spread(tiles)
-        .join(broadcast_if_small(masks, seen.count + max(seen.words or 0, 0)), "rid")
-        .selectExpr("x0", "y0", "cell", "width", "hidden", "posexplode(elevations) AS (pos, z)")
-        .where("z IS NOT NULL AND bit_get(coalesce(hidden[pos div 64], 0L), pos % 64) = 0")
+        tiles.join(broadcast_if_small(masks, seen.words), "rid")
+        .selectExpr("x0", "y0", "cell", "width", "elevations", "inline(visible)")
+        .selectExpr("*", f"posexplode({heights}) AS (bit, z)")
+        .where("z IS NOT NULL AND bit_get(bits, bit) = 1")
         .groupBy(
             *exprs(
                 f"floor({centre_x(column)} / {double(cell)}) AS grid_x",
@@ -110,11 +107,12 @@ def seams(tiles: DataFrame) -> DataFrame:
 
     Only the overlapping window of the earlier tile is sent to the later one.
     """
-    tiles = tiles.drop("sheet_id")
+    footprints, tiles = Footprints(tiles, visible_only=False), tiles.drop("sheet_id")
     window = "flatten(transform(box_rows, r -> slice(elevations, r * width + box_cols[0] + 1, size(box_cols))))"
     gap = f"abs(z - {height_at('x', 'y')})"
     return (
-        overlaps(footprints(tiles))
+        footprints.overlaps()
+        .where(footprints.is_first_cell())
         .join(tiles.withColumnRenamed("rid", "rid_a").hint("merge"), "rid_a")
         .selectExpr("*", _COLS_IN_BOX, _ROWS_IN_BOX)
         .selectExpr(
@@ -138,7 +136,7 @@ def ground_change(points: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per laser sheet, how much ground lies above and below the stored terrain."""
     sheets = SheetGrids(points)
     cell, half = double(sheets.cell), double(sheets.cell / 2)
-    centres = sheets.placed_cells().selectExpr(
+    centres = sheets.cells().selectExpr(
         "sheet_id", "z", f"x0 + {cell} * grid_col + {half} AS x", f"y0 - {cell} * grid_row - {half} AS y"
     )
     summary = exprs(
@@ -153,19 +151,27 @@ def ground_change(points: DataFrame, tiles: DataFrame) -> DataFrame:
     return compared.groupBy("sheet_id").agg(*summary)
 
 
-def _hidden_cells(boxes: DataFrame, tiles: DataFrame) -> DataFrame:
-    """``rid, hidden``: the cells whose centre an earlier tile holds, as a map of 64-bit words."""
+def _visible_cells(tiles: DataFrame) -> DataFrame:
+    """``rid, visible``: the cells whose centre no earlier tile holds, as ``bits`` per row ``r`` and 64 columns.
+
+    Within each square of the footprint grid, these are the tile's cells less those under an overlap.
+    """
+    footprints = Footprints(tiles)
+    boxes = footprints.filed.selectExpr(*CELL, *BOX, "rid", "false AS hides").union(
+        footprints.overlaps().selectExpr(*CELL, *BOX, "rid_b", "true")
+    )
+    x, y = centre_x("c"), centre_y("r")
+    has_col = f"{x} BETWEEN west AND east AND {cell_index(x, FINE_CELL_M)} = cx"
+    columns = "sequence(64 * word, least(64 * word + 63, width - 1))"
     return (
-        overlaps(boxes)
-        .withColumnRenamed("rid_b", "rid")
-        .join(tiles.drop("elevations"), "rid")
-        .selectExpr("rid", "width", _COLS_IN_BOX, _ROWS_IN_BOX)
-        .selectExpr("*", "explode_outer(box_rows) AS r")
-        .selectExpr("*", "explode_outer(box_cols) AS c")
-        .selectExpr("rid", "r * width + c AS pos")
-        .where("pos IS NOT NULL")
-        .groupBy("rid", F.expr("pos div 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, pos % 64)) AS bits"))
+        boxes.join(tiles.drop("elevations").hint("merge"), "rid")
+        .selectExpr("*", "explode(sequence(0, int((width - 1) div 64))) AS word")
+        .selectExpr("*", f"aggregate({columns}, 0L, (bits, c) -> bits | shiftleft(bigint({has_col}), c % 64)) AS bits")
+        .selectExpr("*", "explode(sequence(0, height - 1)) AS r")
+        .where(f"{y} BETWEEN south AND north AND {cell_index(y, FINE_CELL_M)} = cy")
+        .groupBy("rid", "r", "word")
+        .agg(F.expr("bit_or(bits) & ~bit_or(IF(hides, bits, 0L)) AS bits"))
+        .where("bits <> 0")
         .groupBy("rid")
-        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS hidden"))
+        .agg(F.expr("collect_list(struct(r, word, bits)) AS visible"))
     )

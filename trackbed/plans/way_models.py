@@ -71,7 +71,9 @@ def fit(training: DataFrame, target: Target) -> RandomForestRegressionModel:
     return forest.fit(training.selectExpr("features", f"{target.encode.format('label')} AS encoded"))
 
 
-def predict(model: RandomForestRegressionModel, examples: DataFrame, target: Target, low: float, high: float) -> DataFrame:
+def predict(
+    model: RandomForestRegressionModel, examples: DataFrame, target: Target, low: float, high: float
+) -> DataFrame:
     """Add ``predicted``, kept within the range of the training labels."""
     decoded = F.expr(f"round({target.decode.format('prediction')}, 6)")
     bounded = F.least(F.greatest(decoded, F.lit(low)), F.lit(high))

@@ -69,7 +69,9 @@ def osm_routes_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def osm_rails_import(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered member lines that the import stores for the newly catalogued routes."""
-    ends = (f"element_at(geom, {at}).{axis} AS {end}_{axis}" for end, at in (("start", 1), ("end", -1)) for axis in "xy")
+    ends = (
+        f"element_at(geom, {at}).{axis} AS {end}_{axis}" for end, at in (("start", 1), ("end", -1)) for axis in "xy"
+    )
     return _after_stage(spark, folder, "routes").read("osm_rails").selectExpr("* EXCEPT (geom)", _N_POINTS, *ends)
 
 

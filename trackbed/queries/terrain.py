@@ -60,7 +60,7 @@ def lidar_track_heights(spark: SparkSession, folder: str) -> DataFrame:
 
 def lidar_rasterize(spark: SparkSession, folder: str) -> DataFrame:
     """Each sheet's 5 m cells that hold a point, with the height of the last one."""
-    cells = SheetGrids(*read(spark, folder, "lidar_points")).placed_cells()
+    cells = SheetGrids(*read(spark, folder, "lidar_points")).cells()
     return cells.selectExpr("sheet_id", "grid_row", "grid_col", "x0", "y0", "width", "height", "z")
 
 
@@ -99,7 +99,9 @@ def dtm_geotiff_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def raster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Write all tile footprints, and report each terrain table's extent, sizes and alignment."""
-    footprints = union_all(terrain.tile_footprints(*read(spark, folder, name), name) for name in ("dmr_tiles", "dtm_tiles"))
+    footprints = union_all(
+        terrain.tile_footprints(*read(spark, folder, name), name) for name in ("dmr_tiles", "dtm_tiles")
+    )
     return terrain.raster_profile(scratch(spark, folder).publish("tile_footprints", lambda: footprints, RUN))
 
 

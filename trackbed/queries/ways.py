@@ -21,7 +21,9 @@ def vertex_nearest_way(spark: SparkSession, folder: str) -> DataFrame:
     """Each route vertex's nearest way with a speed limit, at any distance, and the nearest point on it."""
     lines, ways = read(spark, folder, LINES, "osm_ways")
     matched = speeds.nearest_ways(routes.vertices_in_degrees(lines), speeds.way_index(ways))
-    return matched.where("way_id IS NOT NULL").selectExpr("relcislo", "idx", "way_id", "maxspeed", "snap_lon", "snap_lat")
+    return matched.where("way_id IS NOT NULL").selectExpr(
+        "relcislo", "idx", "way_id", "maxspeed", "snap_lon", "snap_lat"
+    )
 
 
 def route_line_ways(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ BLOCK_ROWS = Limit("spark.trackbed.blockRows", 32_768)
 # Narrow rows that one task may hold at once: graph edges, values of a median, a sorted range.
 TASK_ROWS = Limit("spark.trackbed.taskRows", 500_000)
 # Narrow rows that may be broadcast.
-BROADCAST_ROWS = Limit("spark.trackbed.broadcastRows", 500_000)
+BROADCAST_ROWS = Limit("spark.trackbed.broadcastRows", 1_000_000)
 # Entries of a grid cell that are compared one by one; a fuller cell is subdivided.
 CELL_ROWS = Limit("spark.trackbed.cellRows", 256)
 
@@ -82,6 +82,11 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return rows.hint("broadcast" if count <= BROADCAST_ROWS.of(rows) else "merge")
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle few rows that cause much work, which Spark would otherwise merge into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

@@ -91,6 +91,9 @@ _ADDRESSES = Schema({"url": "string"}, ("url",), file_format="text")
 _BAD_FILES = _keyed("path", path="string", reason="string")
 _BAD_RECORDS = _keyed("path", path="string", record_no="int", reason="string")
 
+# The tables from which everything else about routes is derived.
+STORED_TABLES = ("osm_data_index", "processed_routes_line", "osm_ways", "all_stations", "dmr_tiles", "dtm_tiles")
+
 TABLES = {
     # The railway database.
     "map_routes": _keyed(

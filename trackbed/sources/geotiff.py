@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackbed.kernels.geotiff import WINDOWS, cut_windows, decode_windows
 from trackbed.operators.gridding import place_tiles
-from trackbed.runtime import Limit, stage_measured
+from trackbed.runtime import Limit, stage, stage_measured
 from trackbed.sources.files import files_in
 
 FOLDER = "dtm"
@@ -25,7 +25,7 @@ def read_geotiffs(files: DataFrame, tile_size: int = TILE_CELLS) -> tuple[DataFr
     """The numbered tiles of all images, and ``path, reason`` of those that can't be read whole."""
     cut = partial(cut_windows, tile_size=tile_size, side=WINDOW_CELLS.of(files))
     windows = files_in(files, FOLDER, "tif").mapInArrow(cut, from_arrow_schema(WINDOWS))
-    windows, all_windows = stage_measured(windows.repartition("sheet_id", "top", "left"))
+    windows = stage(windows.repartition("sheet_id", "top", "left"))
     decoded = windows.where("reason IS NULL").mapInArrow(partial(decode_windows, tile_size=tile_size), _TILES)
     tiles, seen = stage_measured(decoded, broken="count_if(NOT intact)")
 
@@ -35,4 +35,4 @@ def read_geotiffs(files: DataFrame, tile_size: int = TILE_CELLS) -> tuple[DataFr
         broken = tiles.where("NOT intact").selectExpr("sheet_id")
         unreadable = unreadable.union(images.join(broken, "sheet_id", "semi").selectExpr("path", "'broken_block'"))
         images = images.join(broken, "sheet_id", "anti")
-    return place_tiles(tiles.drop("intact"), images, all_windows.count, tile_size, after_rid=0), unreadable
+    return place_tiles(tiles.drop("intact"), images, tile_size, after_rid=0), unreadable

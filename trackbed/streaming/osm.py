@@ -17,7 +17,9 @@ from trackbed.sources.osm import LOAD_ORDER, parse_responses
 from trackbed.streaming import runner
 
 
-def follow_ways(database: Database, responses: DataFrame, border: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_ways(
+    database: Database, responses: DataFrame, border: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Add new ways. A copy that arrives late but was fetched earlier replaces one that the stream added.
 
     ``way_origins`` remembers where each added way came from; ways without an origin never change.
@@ -34,7 +36,9 @@ def follow_ways(database: Database, responses: DataFrame, border: DataFrame, eve
     return runner.start(database, "ways", responses, apply, every)
 
 
-def follow_stations(database: Database, responses: DataFrame, border: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_stations(
+    database: Database, responses: DataFrame, border: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``all_stations`` free of duplicates, and ``station_relation`` in step with it.
 
     ``seen_stations`` keeps the removed stations too, since they still remove later arrivals.

@@ -15,7 +15,8 @@ from trackbed.schemas import TABLES
 from trackbed.sources.tables import stored_bytes
 
 REPLAY_BATCHES = 3
-_REPLAY_FILE_BYTES = 32 << 20
+# A replay has a file per core and batch, as far as files stay between these sizes.
+_FILE_BYTES = (1 << 20, 128 << 20)
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -26,7 +27,9 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay(source: Tables, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, for a backfill. Rows are sliced by the table's key."""
     rows = source.read(table)
-    files_per_batch = max(1, ceil(stored_bytes(rows) / _REPLAY_FILE_BYTES / batches))
+    batch_bytes = stored_bytes(rows) / batches
+    most, fewest = (ceil(batch_bytes / size) for size in _FILE_BYTES)
+    files_per_batch = max(1, fewest, min(most, source.spark.sparkContext.defaultParallelism))
     folder = f"{shared_folder(source.spark)}/replay-{uuid.uuid4().hex}"
     rows.repartitionByRange(batches * files_per_batch, *TABLES[table].key).write.parquet(folder)
     return watch_folder(source.spark, folder, table, files_per_batch)

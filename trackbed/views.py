@@ -8,15 +8,14 @@ from trackbed.database import Tables
 from trackbed.operators.lines import make_lines
 from trackbed.operators.resample import EvenLines
 from trackbed.plans import profiles, routes, speeds, stations
-
-_STORED = ("osm_data_index", "processed_routes_line", "osm_ways", "all_stations", "dmr_tiles", "dtm_tiles")
+from trackbed.schemas import STORED_TABLES
 
 
 def register_all(tables: Tables) -> None:
     """Offer the stored tables and everything derived from them, as the tables are now."""
-    for name in _STORED:
+    for name in STORED_TABLES:
         tables.read(name).createOrReplaceTempView(name)
-    _, lines, ways, stops, fine, coarse = map(tables.read, _STORED)
+    _, lines, ways, stops, fine, coarse = map(tables.read, STORED_TABLES)
     even, index = routes.even_lines(lines), speeds.way_index(ways)
     offer_even_lines(even)
 
