@@ -27,7 +27,7 @@ def sql(spark, odd):
 def test_one_route_gets_its_own_runs_in_order(sql, odd, expected, name):
     wanted = of_route(getattr(expected, name)())
     assert sql(f"SELECT * FROM get_{name}({ROUTE})") == wanted
-    runs = getattr(speeds, name)(odd.read("processed_routes_line"), speeds.way_index(odd.read("osm_ways")), ROUTE)
+    runs = getattr(speeds, name)(odd.read("processed_routes_line"), odd.read("osm_ways"), ROUTE)
     assert list(map(tuple, runs.collect())) == wanted
 
 

@@ -13,7 +13,7 @@ from trackbed.operators.graphs import connected_components
 from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.proximity import lower_neighbours
 from trackbed.operators.tiles import Footprints
-from trackbed.plans import routes, stations
+from trackbed.plans import lidar, routes, stations
 from trackbed.runtime import broadcast_if_small, shared_folder
 
 
@@ -51,9 +51,10 @@ def test_crowd_is_linked_without_all_pairs(tight):
     assert components(range(1500), links) == components(range(1500), np.argwhere(near).tolist())
 
 
-def test_long_chain_contracts_to_one_component(tight):
+@pytest.mark.parametrize("place", ["id", "hash(id)"])
+def test_long_chain_contracts_to_one_component_however_it_is_cut(tight, place):
     nodes = tight.range(-1, 1001).selectExpr("id AS node")
-    chain = tight.range(1000).selectExpr("id AS src", "id + 1 AS dst")
+    chain = tight.range(1000).selectExpr("id AS src", "id + 1 AS dst", f"{place} AS place")
     assert sorted_rows(connected_components(nodes, chain).groupBy("component").count()) == [(-1, 1), (0, 1001)]
 
 
@@ -63,6 +64,15 @@ def test_pile_of_tiles_is_thinned_before_points_meet_it(table, tight):
     assert Footprints(table("dmr_tiles", pile, tight)).filed.count() < 300
 
 
+def test_coverage_estimate_ignores_order_and_repeats(spark):
+    cloud = spark.range(60_000, numPartitions=1).selectExpr("'S' AS sheet_id", "id * 5D AS x", "0D AS y", "1D AS z")
+    once, again = (
+        sorted_rows(lidar.coverage_estimates(lidar.coverage_sketches(points)), "approx_cells")
+        for points in (cloud, cloud.union(cloud.where("x > 999")).repartition(5))
+    )
+    assert once == again and once[0][0] == pytest.approx(60_000, rel=0.05)
+
+
 def test_only_counted_small_sides_are_broadcast(spark, capsys):
     left, right = spark.range(10), spark.range(10)
     assert "BroadcastHashJoin" in plan_of(left.join(broadcast_if_small(right, 10), "id"), capsys)

@@ -14,7 +14,6 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import takewhile
 from typing import Protocol
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackbed import filesystem
-from trackbed.runtime import run_together, shared_folder, union_all
+from trackbed.runtime import shared_folder, side_by_side, union_all
 from trackbed.schemas import TABLES, Schema
 
 # Upserts that may pile up before a table is written out whole again.
@@ -68,7 +67,8 @@ class Table:
         if not writes:
             return self.spark.range(0).selectExpr(*self._typed("NULL")).limit(0)
         if all(write.kind != "upsert" for write in writes):
-            return self.spark.read.load([write.path for write in writes], self.schema.file_format, self.schema.ddl)
+            rows = self.spark.read.load([write.path for write in writes], self.schema.file_format, self.schema.ddl)
+            return rows.selectExpr(*self.schema.columns)
         rows = union_all(map(self._scan, writes)).where("_deleted IS NULL")
         upserts = [write for write in writes[1:] if write.kind == "upsert"]
         if upserts:
@@ -196,6 +196,7 @@ class Database:
 
     def copy_from(self, source: Tables, *names: str) -> None:
         """Start the named tables from those of ``source``. Tables that exist stay as they are."""
-        missing = [name for name in names if not self[name].exists()]
-        if missing:
-            run_together(self.spark, *(partial(self[name].replace, source.read(name), "copy") for name in missing))
+        with side_by_side(self.spark) as start:
+            for name in names:
+                if not self[name].exists():
+                    start(self[name].replace, source.read(name), "copy")

@@ -63,6 +63,6 @@ def plane_length(line: str) -> str:
 
 def z_order(lon: str, lat: str) -> str:
     """Position on a space-filling curve: sorting by it keeps nearby places together."""
-    column, row = (f"floor(({degrees} + 256) * 8192)" for degrees in (lon, lat))
-    bits = f"2L * bit_get({row}, bit) + bit_get({column}, bit)"
-    return f"aggregate(sequence(0, 21), 0L, (code, bit) -> code + shiftleft({bits}, 2 * bit))"
+    # Binary digits read in base 4 are spaced out to every other bit.
+    column, row = (f"bigint(conv(bin(pmod(floor({degrees} * 8192), 1 << 22)), 4, 10))" for degrees in (lon, lat))
+    return f"2 * {row} + {column}"

@@ -9,7 +9,7 @@ from trackbed.functions.geometry import entry_count
 from trackbed.functions.sql import listed
 from trackbed.jobs import osm_import, shapefile_import, snapshots, terrain_load
 from trackbed.operators.keys import orphans, repeated_keys
-from trackbed.runtime import run_together, union_all
+from trackbed.runtime import side_by_side, union_all
 
 # What a build makes, with the columns that are unique in each.
 RESULTS = {
@@ -34,23 +34,15 @@ class IntegrityError(Exception):
 
 def build_database(database: Database, files: DataFrame, responses: DataFrame, border: DataFrame, run: str) -> None:
     """Run every stage after those it reads from; independent ones run side by side."""
-
-    def routes() -> None:
+    with side_by_side(database.spark) as start:
+        start(shapefile_import.import_tracks, database, files, run)
+        start(terrain_load.append_archives, database, files, run)
         osm_import.import_map(database, responses, border, run)
         shapefile_import.import_routes(database, files, run)
-
-    run_together(
-        database.spark,
-        routes,
-        lambda: shapefile_import.import_tracks(database, files, run),
-        lambda: terrain_load.append_archives(database, files, run),
-    )
-    run_together(
-        database.spark,
-        lambda: snapshots.snapshot_station_places(database, run),
-        lambda: snapshots.snapshot_fine_profiles(database, run),
-        lambda: snapshots.snapshot_fine_profiles(database, run, even=True),
-    )
+    with side_by_side(database.spark) as start:
+        start(snapshots.snapshot_station_places, database, run)
+        start(snapshots.snapshot_fine_profiles, database, run)
+        start(snapshots.snapshot_fine_profiles, database, run, even=True)
     check_integrity(database)
 
 

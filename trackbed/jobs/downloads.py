@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trackbed.database import Database
 from trackbed.plans import manifest
-from trackbed.runtime import run_together, stage
+from trackbed.runtime import side_by_side, stage
 from trackbed.sources import lidar
 from trackbed.sources.feeds import parse_documents
 
@@ -18,18 +18,12 @@ def build_manifest(database: Database, documents: DataFrame, run: str) -> DataFr
     """Write the manifest as a table and as text, and return the table. A finished one is reused."""
     if not database.finished(run, "sheet_manifest", "manifest_addresses", "quarantined_feeds"):
         parsed = stage(parse_documents(documents))
-
-        def write() -> None:
+        with side_by_side(database.spark) as start:
+            start(database["quarantined_feeds"].replace, manifest.unusable_documents(parsed), run)
             archives = database.publish("sheet_manifest", lambda: manifest.archive_manifest(parsed), run)
             lots = archives.selectExpr("url", f"explode(sequence(times_listed, 1, -{_LOT})) AS left_over")
             lines = lots.selectExpr("url", f"explode(sequence(1, least(left_over, {_LOT})))")
             database["manifest_addresses"].replace(lines, run)
-
-        run_together(
-            database.spark,
-            write,
-            lambda: database["quarantined_feeds"].replace(manifest.unusable_documents(parsed), run),
-        )
     return database.read("sheet_manifest")
 
 

@@ -18,13 +18,13 @@ def estimate_way_tag(database: Database, target: way_models.Target, run: str) ->
 
     ``model_scores`` gets the model's folder and its test error beside the baseline's.
     """
-    labels = {pick: f"{pick}(IF(split = 'train', label, NULL))" for pick in ("min", "max", "avg")}
+    labels = {pick: f"{pick}(IF(split = 'train', label, NULL))" for pick in ("count", "min", "max", "avg")}
     examples, training = stage_measured(way_models.examples(database.read("osm_ways"), target), **labels)
-    if training.avg is None:
+    if not training.count:
         folder, predictions = None, examples.selectExpr("* EXCEPT (features)", "double(NULL) AS predicted")
     else:
         folder = f"{database.folder}/models/{target.tag}-{uuid.uuid4().hex}"
-        way_models.fit(examples.where("split = 'train'"), target).save(folder)
+        way_models.fit(examples.where("split = 'train'"), training.count, target).save(folder)
         model = RandomForestRegressionModel.load(folder)
         predictions = way_models.predict(model, examples, target, training.min, training.max)
     about = {"model": target.tag, "folder": folder, "metric": target.metric}

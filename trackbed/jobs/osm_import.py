@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.database import Database
+from trackbed.database import Database, Table
 from trackbed.functions.sql import exprs, listed
 from trackbed.functions.text import utc_monday
-from trackbed.operators.keys import greatest_id, new_rows
+from trackbed.operators.keys import first_per_key, greatest_id, new_rows
 from trackbed.operators.polygons import Area
 from trackbed.plans import osm
 from trackbed.plans.stations import duplicate_ids
-from trackbed.runtime import run_together, stage, union_all
+from trackbed.runtime import broadcast_if_small, side_by_side, stage, stage_measured, union_all
 from trackbed.sources.osm import LOAD_ORDER, elements_of, response_entries, unusable_of
 
 # The tables that each stage writes, its quarantine last.
@@ -26,6 +26,41 @@ STAGES = {
 }
 
 
+class Intake:
+    """One parse of some responses, from which routes, ways and stations are taken.
+
+    What is refused on the way is quarantined in the background, by ``start``.
+    """
+
+    def __init__(self, database: Database, responses: DataFrame, run: str, start: Callable):
+        self._database, self._run, self._start = database, run, start
+        entries = stage(response_entries(responses))
+        start(database["quarantined_responses"].upsert, unusable_of(entries), run)
+        self.elements = elements_of(entries)
+
+    def routes(self, catalogue: DataFrame, parent_id: int | None) -> DataFrame:
+        return self._accept(osm.route_candidates(self.elements, catalogue, parent_id), "routes", key="relcislo")
+
+    def ways(self, country: Area) -> DataFrame:
+        return self._accept(osm.way_candidates(self.elements, country), "ways")
+
+    def stations(self, country: Area) -> DataFrame:
+        return self._accept(osm.station_candidates(self.elements, country), "stations")
+
+    def _accept(self, candidates: DataFrame, kind: str, key: str = "id") -> DataFrame:
+        candidates = stage(candidates)
+        refused = candidates.where("reason IS NOT NULL").withColumnRenamed(key, "element_id")
+        self._start(self._database[f"quarantined_{kind}"].upsert, refused, self._run)
+        return candidates.where("reason IS NULL").drop("reason")
+
+
+@contextmanager
+def take_in(database: Database, responses: DataFrame, run: str) -> Iterator[Intake]:
+    """An ``Intake`` whose quarantine tables are written by the time the block is left."""
+    with side_by_side(database.spark) as start:
+        yield Intake(database, responses, run, start)
+
+
 def import_map(
     database: Database,
     responses: DataFrame,
@@ -35,16 +70,18 @@ def import_map(
     parent_id: int | None = None,
 ) -> None:
     """Run all stages, or the chosen ones. They share one parse of the responses and no table."""
-    pending = [name for name in stages if not database.finished(run, *STAGES[name])]
-    if not pending:
+    pending = {name for name in stages if not database.finished(run, *STAGES[name])}
+    if not pending and database.finished(run, "quarantined_responses"):
         return
-    elements, country = _prepare(database, responses, None if pending == ["routes"] else border, run)
-    steps = {
-        "routes": lambda: import_routes(database, elements, run, parent_id),
-        "ways": lambda: import_ways(database, osm.way_candidates(elements, country), run),
-        "stations": lambda: import_stations(database, osm.station_candidates(elements, country), run),
-    }
-    run_together(database.spark, *(steps[name] for name in pending))
+    with side_by_side(database.spark) as prepare:
+        country = prepare(Area, border) if pending - {"routes"} else None
+        with take_in(database, responses, run) as intake, side_by_side(database.spark) as start:
+            if "routes" in pending:
+                start(import_routes, database, intake, run, parent_id)
+            if "ways" in pending:
+                start(import_ways, database, intake, country.result(), run)
+            if "stations" in pending:
+                merge_stations(database["all_stations"], intake.stations(country.result()), run)
 
 
 def import_report(database: Database, run: str) -> DataFrame:
@@ -65,46 +102,39 @@ def import_report(database: Database, run: str) -> DataFrame:
     return union_all(changes(name) for tables in STAGES.values() for name in tables[:-1])
 
 
-def usable_elements(database: Database, responses: DataFrame, run: str) -> DataFrame:
-    """Parse the responses once, quarantine the unusable ones, and return the elements of the rest."""
-    entries = stage(response_entries(responses))
-    database["quarantined_responses"].upsert(unusable_of(entries), run)
-    return elements_of(entries)
-
-
-def accept(database: Database, quarantine: str, candidates: DataFrame, run: str, key: str = "id") -> DataFrame:
-    """Quarantine the candidates that carry a reason, and return the others."""
-    candidates = stage(candidates)
-    database[quarantine].upsert(candidates.where("reason IS NOT NULL").withColumnRenamed(key, "element_id"), run)
-    return candidates.where("reason IS NULL").drop("reason")
-
-
-def import_routes(database: Database, elements: DataFrame, run: str, parent_id: int | None = None) -> None:
+def import_routes(database: Database, intake: Intake, run: str, parent_id: int | None = None) -> None:
     """Add new routes to the catalogue, then their member ways, so that no line lacks its route."""
     catalogue, rails = database["osm_data_index"], database["osm_rails"]
-    candidates = osm.route_candidates(elements, catalogue.read(before=run), parent_id)
-    added = accept(database, "quarantined_routes", candidates, run, key="relcislo")
+    added = intake.routes(catalogue.read(before=run), parent_id)
     catalogue.append(added, run)
     rails.append(osm.member_lines(added, greatest_id(rails.read(before=run), "gid")), run)
 
 
-def import_ways(database: Database, candidates: DataFrame, run: str) -> None:
+def import_ways(database: Database, intake: Intake, country: Area, run: str) -> None:
     """Add the first copy of every way that isn't stored yet."""
     ways = database["osm_ways"]
-    fetched = accept(database, "quarantined_ways", candidates, run)
-    ways.append(new_rows(fetched, ways.read(before=run), "id", listed(LOAD_ORDER)), run)
+    ways.append(new_rows(intake.ways(country), ways.read(before=run), "id", listed(LOAD_ORDER)), run)
+
 
+def merge_stations(table: Table, fetched: DataFrame, step: str) -> None:
+    """Insert unknown stations and delete all duplicates, stored ones included.
 
-def import_stations(database: Database, candidates: DataFrame, run: str) -> None:
-    _merge_stations(database, "all_stations", accept(database, "quarantined_stations", candidates, run), run)
+    One write does both, so a stop can never leave the inserts without the deletes.
+    """
+    stored = table.read(before=step).selectExpr("*", "true AS is_stored")
+    offered = stored.unionByName(fetched, allowMissingColumns=True)
+    merged = stage(first_per_key(offered, ["id"], listed(["is_stored NULLS LAST", *LOAD_ORDER])))
+    doomed, seen = stage_measured(duplicate_ids(merged))
+    added = merged.where("is_stored IS NULL").join(broadcast_if_small(doomed, seen.count), "id", "anti")
+    table.upsert(added, step, deleting=doomed)
 
 
 def upsert_ways(database: Database, responses: DataFrame, border: DataFrame, run: str) -> None:
     """Replace or add each way whose newest fetched copy differs from the table, in one write."""
-    ways = database["osm_ways"]
-    if not ways.has(run):
-        candidates = osm.way_candidates(*_prepare(database, responses, border, run))
-        ways.upsert(osm.changed_ways(accept(database, "quarantined_ways", candidates, run), ways.read()), run)
+    if not database.finished(run, "quarantined_responses", *STAGES["ways"]):
+        ways = database["osm_ways"]
+        with take_in(database, responses, run) as intake:
+            ways.upsert(osm.changed_ways(intake.ways(Area(border)), ways.read(before=run)), run)
 
 
 def import_stations_weekly(database: Database, responses: DataFrame, border: DataFrame, run: str) -> None:
@@ -112,33 +142,13 @@ def import_stations_weekly(database: Database, responses: DataFrame, border: Dat
 
     A removed station is forgotten, so the result differs from one import of all weeks.
     """
-    week = f"{utc_monday('fetched_at')} AS added_week"
+    table, week = database["weekly_stations"], f"{utc_monday('fetched_at')} AS added_week"
     # One row per calendar week.
     weeks = sorted(row.added_week for row in responses.selectExpr(week).distinct().collect())
-    pending = [monday for monday in weeks if not database["weekly_stations"].has(f"{run}.{monday}")]
-    if not pending:
+    pending = [monday for monday in weeks if not table.has(f"{run}.{monday}")]
+    if not pending and database.finished(run, "quarantined_responses", "quarantined_stations"):
         return
-    candidates = osm.station_candidates(*_prepare(database, responses, border, run)).selectExpr("*", week)
-    fetched = accept(database, "quarantined_stations", candidates, run)
-    for monday in pending:
-        _merge_stations(database, "weekly_stations", fetched.where(F.col("added_week") == monday), f"{run}.{monday}")
-
-
-def _prepare(
-    database: Database, responses: DataFrame, border: DataFrame | None, run: str
-) -> tuple[DataFrame, Area | None]:
-    elements, country = run_together(
-        database.spark,
-        partial(usable_elements, database, responses, run),
-        lambda: None if border is None else Area(border),
-    )
-    return elements, country
-
-
-def _merge_stations(database: Database, name: str, fetched: DataFrame, step: str) -> None:
-    """Insert unknown stations and delete all duplicates. One write does both, so no stop can part them."""
-    table = database[name]
-    stored = table.read(before=step)
-    added = stage(new_rows(fetched, stored, "id", listed(LOAD_ORDER)).selectExpr(*stored.columns))
-    doomed = stage(duplicate_ids(stored.union(added)))
-    table.upsert(added.join(doomed, "id", "anti"), step, deleting=doomed)
+    with take_in(database, responses, run) as intake:
+        fetched = intake.stations(Area(border)).selectExpr("*", week)
+        for monday in pending:
+            merge_stations(table, fetched.where(F.col("added_week") == monday), f"{run}.{monday}")

@@ -8,10 +8,11 @@ from trackbed.database import Database
 from trackbed.operators.keys import superseding
 from trackbed.operators.nearest import SegmentIndex
 from trackbed.plans import quality, speeds, surveys
-from trackbed.runtime import run_together, stage
+from trackbed.runtime import side_by_side, stage
 
 LINES = "processed_routes_line"
 TAGS = "processed_routes_tags"
+DELIVERY_ORDER = ("sent_at", "delivery_id")
 
 
 def refresh_lines(database: Database, deliveries: DataFrame, run: str) -> None:
@@ -19,22 +20,14 @@ def refresh_lines(database: Database, deliveries: DataFrame, run: str) -> None:
     if database.finished(run, LINES, "applied_deliveries", "quarantined_deliveries"):
         return
     judged = stage(surveys.judge_deliveries(deliveries, database.read("osm_data_index")))
-
-    def apply() -> None:
-        applied = database["applied_deliveries"]
-        accepted = judged.where("reason IS NULL").drop("geom").withColumnRenamed("line", "geom")
-        newest = stage(
-            superseding(accepted, applied.read(before=run), "relcislo", ["sent_at", "delivery_id"], earliest=False)
-        )
+    accepted = judged.where("reason IS NULL").drop("geom").withColumnRenamed("line", "geom")
+    applied = database["applied_deliveries"]
+    with side_by_side(database.spark) as start:
+        start(database["quarantined_deliveries"].upsert, judged.where("reason IS NOT NULL"), run)
+        newest = stage(superseding(accepted, applied.read(before=run), "relcislo", DELIVERY_ORDER, earliest=False))
         database[LINES].upsert(newest, run)
         applied.upsert(newest, run)
 
-    run_together(
-        database.spark,
-        apply,
-        lambda: database["quarantined_deliveries"].upsert(judged.where("reason IS NOT NULL"), run),
-    )
-
 
 def rebuild_tags(database: Database, run: str, index: SegmentIndex | None = None) -> None:
     """Compute the shares of all routes."""
@@ -67,11 +60,9 @@ def validate_deliveries(database: Database, deliveries: DataFrame, run: str) ->
     if database.finished(run, "valid_deliveries", "invalid_deliveries"):
         return
     checked = stage(quality.check_deliveries(deliveries, database.read("osm_data_index")))
-    run_together(
-        database.spark,
-        lambda: database["valid_deliveries"].replace(checked.where("size(breaches) = 0"), run),
-        lambda: database["invalid_deliveries"].replace(checked.where("size(breaches) > 0"), run),
-    )
+    with side_by_side(database.spark) as start:
+        start(database["valid_deliveries"].replace, checked.where("size(breaches) = 0"), run)
+        start(database["invalid_deliveries"].replace, checked.where("size(breaches) > 0"), run)
 
 
 def rescue_deliveries(database: Database, deliveries: DataFrame, run: str) -> DataFrame:

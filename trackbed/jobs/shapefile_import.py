@@ -9,7 +9,7 @@ from trackbed.jobs.route_refresh import refresh_tags
 from trackbed.operators.keys import greatest_id
 from trackbed.operators.sequences import assign_ids
 from trackbed.plans import surveys
-from trackbed.runtime import run_together, stage
+from trackbed.runtime import side_by_side, stage
 
 _RECORD = ["path", "record_no"]
 _ROUTE_TABLES = (
@@ -27,16 +27,12 @@ def import_tracks(database: Database, files: DataFrame, run: str) -> None:
         return
     stored = database["map_routes"].read(before=run)
     records = stage(surveys.track_records(files).join(stored.selectExpr("path").distinct(), "path", "anti"))
-
-    def load() -> None:
+    with side_by_side(database.spark) as start:
+        start(database["quarantined_tracks"].upsert, records.where("reason IS NOT NULL"), run)
         tracks = records.where("reason IS NULL")
         ids = assign_ids(tracks.selectExpr(*_RECORD), _RECORD, "gid", greatest_id(stored, "gid"))
         database["map_routes"].append(tracks.join(ids, _RECORD), run)
 
-    run_together(
-        database.spark, load, lambda: database["quarantined_tracks"].upsert(records.where("reason IS NOT NULL"), run)
-    )
-
 
 def import_routes(database: Database, files: DataFrame, run: str) -> None:
     """Append the pieces, merged line and electrification shares of every acceptable route.
@@ -49,15 +45,9 @@ def import_routes(database: Database, files: DataFrame, run: str) -> None:
     records = stage(surveys.route_records(files, database.read("osm_data_index"), lines.read(before=run)))
     loaded = records.where("status = 'loaded'")
     refused = records.where("status <> 'loaded'").withColumnRenamed("status", "reason")
-
-    def derive() -> None:
+    with side_by_side(database.spark) as start:
+        start(database["processed_routes"].append, loaded, run)
+        start(database["route_records"].replace, records.where("record_no IS NOT NULL"), run)
+        start(database["quarantined_route_records"].upsert, refused, run)
         lines.append(loaded.selectExpr("relcislo", "line AS geom"), run)
         refresh_tags(database, run)
-
-    run_together(
-        database.spark,
-        derive,
-        lambda: database["processed_routes"].append(loaded, run),
-        lambda: database["route_records"].replace(records.where("record_no IS NOT NULL"), run),
-        lambda: database["quarantined_route_records"].upsert(refused, run),
-    )

@@ -8,21 +8,19 @@ from trackbed.database import Database
 from trackbed.functions.sql import double
 from trackbed.operators.gridding import CELL_M, TILE_CELLS, SheetGrids
 from trackbed.operators.keys import greatest_id
-from trackbed.runtime import run_together
+from trackbed.runtime import side_by_side
 from trackbed.sources.geotiff import read_geotiffs
 from trackbed.sources.lidar import read_archives
 
 
 def unpack_archives(database: Database, files: DataFrame, run: str) -> None:
-    """Replace ``lidar_points`` with the points of the archives, stored sheet by sheet."""
-    if database.finished(run, "lidar_points", "quarantined_archives"):
+    """Replace ``unpacked_points`` with the points of the archives, in a folder per sheet."""
+    if database.finished(run, "unpacked_points", "quarantined_archives"):
         return
     points, unreadable = read_archives(files)
-    run_together(
-        database.spark,
-        lambda: database["lidar_points"].replace(points, run),
-        lambda: database["quarantined_archives"].replace(unreadable, run),
-    )
+    with side_by_side(database.spark) as start:
+        start(database["quarantined_archives"].replace, unreadable, run)
+        database["unpacked_points"].replace(points, run)
 
 
 def build_terrain(database: Database, points: DataFrame, run: str, tile_size: int = TILE_CELLS) -> None:
@@ -42,11 +40,9 @@ def append_archives(database: Database, files: DataFrame, run: str) -> None:
     if database.finished(run, "dmr_tiles", "quarantined_archives"):
         return
     points, unreadable = read_archives(files, skipping=database["dmr_tiles"].read(before=run))
-    run_together(
-        database.spark,
-        lambda: append_terrain(database, points, run),
-        lambda: database["quarantined_archives"].replace(unreadable, run),
-    )
+    with side_by_side(database.spark) as start:
+        start(database["quarantined_archives"].replace, unreadable, run)
+        append_terrain(database, points, run)
 
 
 def import_geotiffs(database: Database, files: DataFrame, run: str) -> None:
@@ -54,11 +50,9 @@ def import_geotiffs(database: Database, files: DataFrame, run: str) -> None:
     if database.finished(run, "dtm_tiles", "quarantined_rasters"):
         return
     tiles, unreadable = read_geotiffs(files)
-    run_together(
-        database.spark,
-        lambda: database["dtm_tiles"].replace(tiles, run),
-        lambda: database["quarantined_rasters"].replace(unreadable, run),
-    )
+    with side_by_side(database.spark) as start:
+        start(database["quarantined_rasters"].replace, unreadable, run)
+        database["dtm_tiles"].replace(tiles, run)
 
 
 def check_tiles(tiles: DataFrame, cell: float, tile_size: int) -> None:

@@ -22,7 +22,8 @@ def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return root
 
 
-def label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def label_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of the edges ``src, dst`` with the lowest node that they connect it to."""
     ends = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
     if ends:
         nodes, numbers = np.unique(np.concatenate(ends, axis=1), return_inverse=True)

@@ -1,7 +1,8 @@
 """Connected components and shortest paths for graphs with long chains, as railways have.
 
 Passing messages one edge at a time would take as many passes as the longest chain has edges.
-Components are found by contraction instead, and paths block by block.
+Instead, edges are cut into bounded blocks by their ``place``, a key that sorts nearby edges
+together, and each pass works through whole blocks (Yan et al., 2014).
 """
 
 from __future__ import annotations
@@ -18,23 +19,20 @@ from trackbed.runtime import TASK_ROWS, broadcast_if_small, stage, stage_measure
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``component``: the lowest node that edges ``src, dst`` connect it to.
+    """Give each ``node`` its ``component``: the lowest node that edges ``src, dst, place`` connect it to.
 
-    Every node merges into its neighbour of least random rank, which shrinks the graph by a
-    constant factor per pass, until what is left is within the limit of a task (Łącki, Mirrokni
-    and Włodarczyk, 2018). The result is staged.
+    What hangs together within a block first merges into one node. While the edges between blocks
+    are too many for a block of their own, every node then merges into its neighbour of least
+    random rank, which shrinks any graph by a constant factor (Łącki et al., 2018).
     """
-    edges, seen = stage_measured(edges.where("src <> dst"))
+    edges, seen = stage_measured(edges.where("src <> dst").distinct())
     merges = []
     while seen.count > TASK_ROWS.of(edges):
-        leaders = stage(_leaders(edges, seed=len(merges)))
+        leaders = stage(_random_leaders(edges, len(merges)) if merges else _block_leaders(edges, seen.count))
         merges.append(leaders)
-        for end in ("src", "dst"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-        merged = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges, seen = stage_measured(merged.distinct())
+        edges, seen = stage_measured(_between_leaders(edges, leaders))
 
-    labels = edges.coalesce(1).mapInArrow(kernels.label_remainder, "node bigint, component bigint")
+    labels = _label_blocks(edges, seen.count)
     for leaders in reversed(merges):
         inherited = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = stage(inherited.selectExpr("node", "coalesce(component, leader) AS component"))
@@ -52,20 +50,18 @@ def with_component_sizes(labels: DataFrame) -> DataFrame:
 def star_edges(members: DataFrame, node: str, *group: str) -> DataFrame:
     """Edges from each member of a group to its lowest one: they connect it without listing all pairs."""
     hubs = members.groupBy(*group).agg(*exprs("count(1) AS size", f"min({node}) AS dst")).where("size > 1")
-    return Lookup(hubs, group).join(members, salt=node).selectExpr(f"{node} AS src", "dst").where("dst < src")
+    return Lookup(hubs, group).join(members, salt=node).selectExpr(f"{node} AS src", "dst", *group).where("dst < src")
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least ``total`` cost from any source ``node`` to each node that it reaches.
 
-    Directed edges ``src, dst, cost, place`` are cut into bounded blocks by ``place``, a key that
-    sorts nearby edges together. Each pass runs Dijkstra's search in the blocks that were handed
-    a better total, so passes are as many as the blocks that a path crosses (Yan et al., 2014).
+    Edges ``src, dst, cost, place`` are directed. Each pass runs Dijkstra's search in the blocks
+    that were handed a better total, so passes are as many as the blocks that a path crosses.
     """
     edges, seen = stage_measured(edges)
-    n_blocks = max(1, ceil(seen.count / TASK_ROWS.of(edges)))
-    ranged = edges.repartitionByRange(n_blocks, "place", "src", "dst")
-    edges = stage(ranged.selectExpr("spark_partition_id() AS block", "src", "dst", "cost"))
+    n_blocks = _block_count(edges, seen.count)
+    edges = stage(_in_blocks(edges, seen.count).selectExpr("spark_partition_id() AS block", "src", "dst", "cost"))
     entrances = edges.selectExpr("src AS node", "block AS entered").distinct()
 
     best = sources.selectExpr("node", "0D AS total", "true AS fresh")
@@ -85,6 +81,33 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return best.drop("fresh")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _block_count(edges: DataFrame, count: int) -> int:
+    return max(1, ceil(count / TASK_ROWS.of(edges)))
+
+
+def _in_blocks(edges: DataFrame, count: int) -> DataFrame:
+    """One partition per block. The ends are part of the order, so even one node's edges are split."""
+    return edges.repartitionByRange(_block_count(edges, count), "place", "dst", "src")
+
+
+def _label_blocks(edges: DataFrame, count: int) -> DataFrame:
+    return _in_blocks(edges, count).mapInArrow(kernels.label_block, "node bigint, component bigint")
+
+
+def _block_leaders(edges: DataFrame, count: int) -> DataFrame:
+    return _label_blocks(edges, count).groupBy("node").agg(F.expr("min(component) AS leader"))
+
+
+def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:
     choices = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, choice)")
     return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS leader"))
+
+
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    return (
+        edges.join(leaders.toDF("src", "one"), "src")
+        .join(leaders.toDF("dst", "other"), "dst")
+        .where("one <> other")
+        .groupBy(*exprs("greatest(one, other) AS src", "least(one, other) AS dst"))
+        .agg(F.expr("min(place) AS place"))
+    )

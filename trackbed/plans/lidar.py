@@ -9,9 +9,10 @@ from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.grid import CELL, with_cell
 from trackbed.operators.gridding import CELL_M
 from trackbed.operators.lines import vertices
+from trackbed.operators.lookups import Lookup
 from trackbed.operators.medians import exact_medians
 from trackbed.operators.proximity import pairs_within
-from trackbed.runtime import broadcast_if_small, stage, stage_measured
+from trackbed.runtime import stage, stage_join_side
 
 PERCENTILES = (1, 25, 50, 75, 99)
 # A quantile's rank is off by at most one part in this many.
@@ -47,10 +48,12 @@ def sheet_stats(points: DataFrame) -> DataFrame:
 def height_quantiles(points: DataFrame) -> DataFrame:
     """Approximate height percentiles per sheet and, under a null ``sheet_id``, of all sheets."""
     fractions = listed(double(pct / 100) for pct in PERCENTILES)
+    summary = exprs("count(1) AS n", f"approx_percentile(z, array({fractions}), {QUANTILE_ACCURACY}) AS heights")
+    measured = points.where(_HAS_HEIGHT)
     return (
-        points.where(_HAS_HEIGHT)
-        .rollup("sheet_id")
-        .agg(*exprs("count(1) AS n", f"approx_percentile(z, array({fractions}), {QUANTILE_ACCURACY}) AS heights"))
+        measured.groupBy("sheet_id")
+        .agg(*summary)
+        .unionByName(measured.agg(*summary), allowMissingColumns=True)
         .selectExpr("sheet_id", "n", f"inline(arrays_zip(array{PERCENTILES}, heights)) AS (pct, z)")
         .selectExpr("sheet_id", "pct", "n", "z")
     )
@@ -64,8 +67,9 @@ def coverage_sketches(points: DataFrame) -> DataFrame:
 
 def coverage_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct covered cells per sheet and, under a null ``sheet_id``, of all sheets."""
-    estimates = exprs("sum(n_rows) AS n_rows", "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_cells")
-    return sketches.rollup("sheet_id").agg(*estimates)
+    combined = sketches.rollup("sheet_id").agg(*exprs("sum(n_rows) AS n_rows", "hll_union_agg(sketch) AS sketch"))
+    # A union with itself makes a sketch forget the order of its updates, so equal cells give equal estimates.
+    return combined.selectExpr("sheet_id", "n_rows", "hll_sketch_estimate(hll_union(sketch, sketch)) AS approx_cells")
 
 
 def outliers(points: DataFrame) -> DataFrame:
@@ -77,11 +81,12 @@ def outliers(points: DataFrame) -> DataFrame:
     block = ["sheet_id", *CELL]
     placed = with_cell(points.where(_HAS_HEIGHT), OUTLIER_BLOCK_M).selectExpr(*block, "seq", "z")
     uneven = F.expr(f"count(1) >= {OUTLIER_BLOCK_POINTS} AND max(z) - min(z) > {OUTLIER_M} AS uneven")
-    blocks, seen = stage_measured(placed.groupBy(*block).agg(uneven).where("uneven"))
-    suspects = stage(placed.join(broadcast_if_small(blocks, seen.count), block, "semi").distinct())
+    blocks = stage_join_side(placed.groupBy(*block).agg(uneven).where("uneven"))
+    suspects = stage(placed.join(blocks, block, "semi").distinct())
     medians = exact_medians(suspects, block, "z", "median_z").where(f"n >= {OUTLIER_BLOCK_POINTS}")
     return (
-        suspects.join(medians, block)
+        Lookup(medians.withColumnRenamed("n", "size"), block)
+        .join(suspects, salt="seq")
         .where(f"abs(z - median_z) > {OUTLIER_M}")
         .selectExpr("sheet_id", "seq", "z", "median_z")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackbed.functions.crs import ellipsoid_metres
-from trackbed.functions.geometry import SEGMENT
+from trackbed.functions.geometry import SEGMENT, z_order
 from trackbed.functions.sql import exprs
 from trackbed.operators.graphs import connected_components, star_edges, with_component_sizes
 from trackbed.operators.lines import segments, vertices
@@ -39,7 +39,7 @@ def inventory(ways: DataFrame) -> DataFrame:
 
 def components(ways: DataFrame) -> DataFrame:
     """Each way's connected piece of the network. Ways connect wherever they share a point."""
-    links = star_edges(vertices(ways, "id"), "id", "x", "y")
+    links = star_edges(vertices(ways, "id"), "id", "x", "y").selectExpr("src", "dst", f"{z_order('x', 'y')} AS place")
     labels = connected_components(ways.selectExpr("id AS node"), links)
     return with_component_sizes(labels).selectExpr(
         "node AS way_id", "component AS component_id", "size AS component_ways"

@@ -15,6 +15,7 @@ from trackbed.operators.keys import first_per_key, flag_keys, with_reason
 from trackbed.operators.merging import count_connections
 from trackbed.operators.polygons import Area
 from trackbed.operators.sequences import assign_ids
+from trackbed.runtime import stage_join_side
 from trackbed.schemas import ROUTE_NAME_CHARS, ROUTE_NUMBER_CHARS, STATION_NAME_CHARS, WAY_TAG_CHARS
 from trackbed.sources.osm import LOAD_ORDER
 
@@ -55,7 +56,7 @@ def flag_in_country(elements: DataFrame, country: Area) -> DataFrame:
         " WHEN element_type = 'node' AND x IS NOT NULL AND y IS NOT NULL THEN array(struct(x, y)) END"
     )
     within = country.keys_within(elements.selectExpr(*ELEMENT_KEY, f"{shape} AS geom"), ELEMENT_KEY)
-    return flag_keys(elements, within, "in_country")
+    return flag_keys(elements, stage_join_side(within), "in_country")
 
 
 def way_candidates(elements: DataFrame, country: Area) -> DataFrame:

@@ -47,7 +47,7 @@ def catalogue_summary(catalogue: DataFrame, lines: DataFrame, ways: DataFrame, s
     """Per catalogued route: its length, end stations, range of speed limits and electrified share."""
     runs, relation, lengths = run_together(
         lines.sparkSession,
-        lambda: speeds.route_line_ways(lines, speeds.way_index(ways)),
+        lambda: speeds.route_line_ways(lines, ways),
         lambda: station_relation(routes.vertices_in_degrees(lines), stations),
         lambda: routes.route_lengths(lines).selectExpr("relcislo", "length_m"),
     )

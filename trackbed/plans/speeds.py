@@ -16,7 +16,7 @@ from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.reproject import to_wgs84
 from trackbed.operators.sequences import sum_along, with_neighbours
 from trackbed.plans import routes
-from trackbed.runtime import stage
+from trackbed.runtime import run_together, stage
 
 WAY_TAGS = ("electrified", "voltage", "gauge", "maxspeed", "tracks", "usage")
 
@@ -84,15 +84,22 @@ def way_runs(speeds: DataFrame) -> DataFrame:
     )
 
 
-def route_line_ways(lines: DataFrame, index: SegmentIndex, relcislo: int | None = None) -> DataFrame:
+def runs_along(points: DataFrame, index: SegmentIndex) -> DataFrame:
+    return way_runs(speeds_along(points, index))
+
+
+def route_line_ways(lines: DataFrame, ways: DataFrame, relcislo: int | None = None) -> DataFrame:
     """The way runs of all stored lines, or those of one route in order."""
-    runs = way_runs(speeds_along(routes.vertices_in_degrees(routes.only_route(lines, relcislo)), index))
+    runs = runs_along(routes.vertices_in_degrees(routes.only_route(lines, relcislo)), way_index(ways))
     return runs if relcislo is None else runs.orderBy("start_order")
 
 
-def even_route_line_ways(lines: DataFrame, index: SegmentIndex, relcislo: int | None = None) -> DataFrame:
+def even_route_line_ways(lines: DataFrame, ways: DataFrame, relcislo: int | None = None) -> DataFrame:
     """The way runs of all resampled lines, or those of one route in order."""
-    runs = way_runs(speeds_along(routes.even_lines(routes.only_route(lines, relcislo)).points(), index))
+    even, index = run_together(
+        lines.sparkSession, lambda: routes.even_lines(routes.only_route(lines, relcislo)), lambda: way_index(ways)
+    )
+    runs = runs_along(even.points().drop("z"), index)
     return runs if relcislo is None else runs.orderBy("start_order")
 
 
@@ -119,7 +126,7 @@ def electrification_shares(runs: DataFrame, ways: DataFrame) -> DataFrame:
 
 
 def route_tags(lines: DataFrame, ways: DataFrame, index: SegmentIndex | None = None) -> DataFrame:
-    return electrification_shares(route_line_ways(lines, index or way_index(ways)), ways)
+    return electrification_shares(runs_along(routes.vertices_in_degrees(lines), index or way_index(ways)), ways)
 
 
 def changed_shares(old: DataFrame, new: DataFrame) -> DataFrame:

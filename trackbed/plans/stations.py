@@ -19,7 +19,7 @@ from trackbed.operators.proximity import lower_neighbours, pairs_within
 from trackbed.operators.resample import EvenLines
 from trackbed.operators.sequences import sum_along, sum_in_order, with_neighbours
 from trackbed.plans import routes, speeds
-from trackbed.runtime import stage
+from trackbed.runtime import run_together, stage, stage_join_side
 
 # How near a station must be to a route's vertex, or to another station, to belong to it.
 RADIUS_DEG = 0.001
@@ -67,9 +67,14 @@ def even_station_relation(relation: DataFrame, even: EvenLines, stations: DataFr
 
 def nearest_routes(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Each located station's nearest route line; ``missed`` if it is beside a line but near no vertex."""
-    index = SegmentIndex(routes.ends_in_degrees(segments(lines, "relcislo AS line_id")), reach=2**-11)
+    index, counts = run_together(
+        lines.sparkSession,
+        lambda: SegmentIndex(routes.ends_in_degrees(segments(lines, "relcislo AS line_id")), reach=2**-11),
+        lambda: stage_join_side(
+            station_relation(routes.vertices_in_degrees(lines), stations).groupBy("station_id").count()
+        ),
+    )
     points = positions(stations).toDF("station_id", "lon", "lat")
-    counts = station_relation(routes.vertices_in_degrees(lines), stations).groupBy("station_id").count()
     return (
         index.nearest(points, ["station_id"])
         .where("line_id IS NOT NULL")
@@ -92,7 +97,7 @@ def rivals(stations: DataFrame) -> DataFrame:
     """
     named = star_edges(stations.where("name IS NOT NULL"), "id", "name")
     near = lower_neighbours(positions(stations).toDF("id", "x", "y"), RADIUS_DEG)
-    return named.selectExpr("*", "true AS by_name").union(near.selectExpr("*", "false"))
+    return named.selectExpr("src", "dst", "true AS by_name").union(near.selectExpr("*", "false"))
 
 
 def duplicate_ids(stations: DataFrame) -> DataFrame:
@@ -100,6 +105,18 @@ def duplicate_ids(stations: DataFrame) -> DataFrame:
     return rivals(stations).selectExpr("src AS id").distinct()
 
 
+def related(stations: DataFrame, some: DataFrame) -> DataFrame:
+    """The stations that share an id or a name with ``some``, or lie near one of them, and a few more."""
+    size = 2 * RADIUS_DEG
+    cells = cells_around(some, size, double(RADIUS_DEG), "geom.x", "geom.y").selectExpr("xxhash64(cx, cy) AS mark")
+    own = "xxhash64(id), IF(name IS NULL, NULL, xxhash64(name))"
+    marks = stage_join_side(cells.union(some.selectExpr(f"explode(array({own}))")).distinct())
+    marked = with_cell(stations, size, "geom.x", "geom.y").selectExpr(
+        *stations.columns, f"explode(array({own}, xxhash64(cx, cy))) AS mark"
+    )
+    return marked.join(marks, "mark", "semi").drop("mark").dropDuplicates(["id"])
+
+
 def duplicates(stations: DataFrame) -> DataFrame:
     lowest = exprs(
         "min(dst) FILTER (WHERE by_name) AS name_rival_id", "min(dst) FILTER (WHERE NOT by_name) AS near_rival_id"
@@ -108,7 +125,9 @@ def duplicates(stations: DataFrame) -> DataFrame:
 
 
 def clusters(stations: DataFrame) -> DataFrame:
-    labels = connected_components(stations.selectExpr("id AS node"), rivals(stations).drop("by_name"))
+    labels = connected_components(
+        stations.selectExpr("id AS node"), _placed(rivals(stations).drop("by_name"), stations)
+    )
     return with_component_sizes(labels).selectExpr("node AS id", "component AS cluster_id", "size AS cluster_size")
 
 
@@ -160,24 +179,26 @@ def legs(lines: DataFrame, relation: DataFrame, ways: DataFrame) -> DataFrame:
 def travel_times(lines: DataFrame, stations: DataFrame, ways: DataFrame) -> DataFrame:
     """The least running time to each station from the hub of its network: the station on most routes."""
     relation = stage(station_relation(routes.vertices_in_degrees(lines), stations))
-    timed = stage(legs(lines, relation, ways).where("seconds IS NOT NULL"))
-    nodes = connected_components(
-        relation.groupBy(F.expr("station_id AS node")).count(),
-        timed.selectExpr("from_station AS src", "to_station AS dst"),
-    )
-    hubs = Lookup.of(nodes, ["component"], "min(struct(-count, node)).node AS hub_id")
     edges = (
-        timed.selectExpr("stack(2, from_station, to_station, to_station, from_station) AS (src, dst)", "seconds")
+        legs(lines, relation, ways)
+        .where("seconds IS NOT NULL")
+        .selectExpr("stack(2, from_station, to_station, to_station, from_station) AS (src, dst)", "seconds")
         .groupBy("src", "dst")
         .agg(F.expr("min(seconds) AS cost"))
-        .join(stations.selectExpr("id AS src", f"{z_order('geom.x', 'geom.y')} AS place"), "src")
     )
+    edges = stage(_placed(edges, stations))
+    nodes = connected_components(relation.groupBy(F.expr("station_id AS node")).count(), edges.drop("cost"))
+    hubs = Lookup.of(nodes, ["component"], "min(struct(-count, node)).node AS hub_id")
     times = shortest_paths(edges, hubs.groups.selectExpr("hub_id AS node"))
     return hubs.join(nodes, salt="node").join(times, "node").selectExpr(
         "node AS station_id", "hub_id", "total AS seconds"
     )
 
 
+def _placed(edges: DataFrame, stations: DataFrame) -> DataFrame:
+    return edges.join(stations.selectExpr("id AS dst", f"{z_order('geom.x', 'geom.y')} AS place"), "dst")
+
+
 def _closest(pairs: DataFrame, order: str) -> DataFrame:
     best = pairs.groupBy(*_PAIR).agg(F.expr(f"min(struct({order}, lon, lat)) AS best"))
     return best.selectExpr(*_PAIR, "best.idx AS station_order", "best.lon", "best.lat")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from trackbed.functions.geometry import distance, entry_count, plane_length
 from trackbed.functions.sql import named
 from trackbed.plans.speeds import WAY_TAGS
+from trackbed.runtime import TASK_ROWS, stage
 
 # One labelled way in this many is held out for testing, by its id.
 TEST_SHARE = 5
@@ -57,7 +59,12 @@ def examples(ways: DataFrame, target: Target) -> DataFrame:
     return assembled.selectExpr("id", "usage", "split", "label", "features")
 
 
-def fit(training: DataFrame, target: Target) -> RandomForestRegressionModel:
+def fit(training: DataFrame, count: int, target: Target) -> RandomForestRegressionModel:
+    """Fit a forest to ``count`` examples. The same examples give the same forest, however they are stored.
+
+    To that end they are put in a fixed order, and labels are kept to binary fractions that add up exactly.
+    """
+    ordered = training.repartition(ceil(count / TASK_ROWS.of(training)), "id").sortWithinPartitions("id")
     forest = RandomForestRegressor(
         labelCol="encoded",
         numTrees=12,
@@ -68,7 +75,9 @@ def fit(training: DataFrame, target: Target) -> RandomForestRegressionModel:
         bootstrap=False,
         seed=1,
     )
-    return forest.fit(training.selectExpr("features", f"{target.encode.format('label')} AS encoded"))
+    return forest.fit(
+        stage(ordered.selectExpr("features", f"rint({target.encode.format('label')} * 1024) / 1024 AS encoded"))
+    )
 
 
 def predict(

@@ -9,9 +9,9 @@ from trackbed.functions.geometry import entry_count
 from trackbed.jobs import osm_import, route_refresh
 from trackbed.operators.keys import flag_keys
 from trackbed.operators.polygons import Area
-from trackbed.plans import osm, quality
+from trackbed.plans import osm, quality, speeds
 from trackbed.queries import LINES, RUN, SETUP, read, scratch
-from trackbed.runtime import stage
+from trackbed.runtime import side_by_side, stage
 from trackbed.sources.osm import read_elements
 
 _FETCHED = ("osm_responses", "border_rings")
@@ -20,8 +20,8 @@ _N_POINTS = f"{entry_count('geom')} AS n_points"
 
 def osm_elements_read(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per node, way and relation of every usable response; the others are quarantined."""
-    elements = osm_import.usable_elements(scratch(spark, folder), *read(spark, folder, "osm_responses"), RUN)
-    return osm.element_summaries(elements)
+    with osm_import.take_in(scratch(spark, folder), *read(spark, folder, "osm_responses"), RUN) as intake:
+        return osm.element_summaries(intake.elements)
 
 
 def osm_elements_in_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +112,9 @@ def osm_ways_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def route_tags_after_way_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the way updates through to the stored electrification shares, and list those that moved."""
     database = scratch(spark, folder, copy=["osm_ways"], link=[LINES])
-    route_refresh.rebuild_tags(database, SETUP)
-    osm_import.upsert_ways(database, *read(spark, folder, *_FETCHED), RUN)
+    with side_by_side(spark) as start:
+        start(osm_import.upsert_ways, database, *read(spark, folder, *_FETCHED), RUN)
+        database[route_refresh.TAGS].replace(speeds.route_tags(*read(spark, folder, LINES, "osm_ways")), SETUP)
     return route_refresh.follow_way_changes(database, RUN)
 
 

@@ -9,6 +9,7 @@ from trackbed.jobs import build, route_refresh, shapefile_import
 from trackbed.operators.keys import flag_keys
 from trackbed.plans import conflation, speeds, surveys
 from trackbed.queries import LINES, RUN, SETUP, read, scratch
+from trackbed.runtime import side_by_side
 from trackbed.sources.osm import read_elements
 
 
@@ -111,9 +112,11 @@ def route_lines_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def route_tags_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The electrification shares after applying the deliveries; ``refreshed`` marks the routes redone."""
     database = scratch(spark, folder, copy=[LINES], link=["osm_data_index", "osm_ways"])
-    index = speeds.way_index(database.read("osm_ways"))
-    route_refresh.rebuild_tags(database, SETUP, index)
-    route_refresh.refresh_lines(database, *read(spark, folder, "route_deliveries"), RUN)
+    lines, ways, deliveries = read(spark, folder, LINES, "osm_ways", "route_deliveries")
+    with side_by_side(spark) as start:
+        start(route_refresh.refresh_lines, database, deliveries, RUN)
+        index = speeds.way_index(ways)
+        database[route_refresh.TAGS].replace(speeds.route_tags(lines, ways, index), SETUP)
     route_refresh.refresh_tags(database, RUN, index)
     tags = database[route_refresh.TAGS]
     return flag_keys(tags.read(), tags.keys_of(RUN), "refreshed")

@@ -29,13 +29,13 @@ def vertex_nearest_way(spark: SparkSession, folder: str) -> DataFrame:
 def route_line_ways(spark: SparkSession, folder: str) -> DataFrame:
     """The way and speed limit of each stretch of every route; in SQL, ``get_route_line_ways(route)``."""
     lines, ways = read(spark, folder, LINES, "osm_ways")
-    return views.offer_way_runs("route_line_ways", speeds.route_line_ways(lines, speeds.way_index(ways)))
+    return views.offer_way_runs("route_line_ways", speeds.route_line_ways(lines, ways))
 
 
 def even_route_line_ways(spark: SparkSession, folder: str) -> DataFrame:
     """The same along the resampled lines; in SQL, ``get_even_route_line_ways(route)``."""
     lines, ways = read(spark, folder, LINES, "osm_ways")
-    return views.offer_way_runs("even_route_line_ways", speeds.even_route_line_ways(lines, speeds.way_index(ways)))
+    return views.offer_way_runs("even_route_line_ways", speeds.even_route_line_ways(lines, ways))
 
 
 def route_tags(spark: SparkSession, folder: str) -> DataFrame:

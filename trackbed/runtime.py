@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from types import SimpleNamespace
@@ -82,6 +83,12 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return rows.hint("broadcast" if count <= BROADCAST_ROWS.of(rows) else "merge")
 
 
+def stage_join_side(rows: DataFrame) -> DataFrame:
+    """Stage and count the smaller side of a join, so that the other needn't be shuffled to find out."""
+    staged, seen = stage_measured(rows)
+    return broadcast_if_small(staged, seen.count)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle few rows that cause much work, which Spark would otherwise merge into one task."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
@@ -91,8 +98,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts a step in the background. Leaving the block waits for all of them.
+
+    Independent steps are submitted together, so that the tail of one doesn't leave executors idle.
+    """
+    futures: list[Future] = []
+
+    def start(step: Callable, *arguments: Any, **options: Any) -> Future:
+        futures.append(pool.submit(inheritable_thread_target(spark)(step), *arguments, **options))
+        return futures[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+    for future in futures:
+        future.result()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once, so that the tail of one doesn't leave executors idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    """Run independent steps side by side and return their results."""
+    with side_by_side(spark) as start:
+        futures = [start(step) for step in steps]
     return [future.result() for future in futures]

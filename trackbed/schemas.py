@@ -57,6 +57,7 @@ TILES = _keyed(
     height="int",
     elevations="array<double>",
 )
+_POINTS = _keyed("sheet_id", "seq", sheet_id="string", seq="bigint", x="double", y="double", z="double")
 _LINES = _keyed("relcislo", relcislo="bigint", geom=LINE_Z)
 _PROFILES = _LINES.plus(source_idx="array<int>")
 _WAYS = _keyed(
@@ -118,9 +119,8 @@ TABLES = {
     # Incoming data.
     "border_rings": _keyed("ring_id", ring_id="bigint", ring_role="string", geom=LINE),
     "route_deliveries": _DELIVERIES,
-    "lidar_points": _keyed(
-        "sheet_id", "seq", sheet_id="string", seq="bigint", x="double", y="double", z="double"
-    ),
+    "lidar_points": _POINTS,
+    "unpacked_points": _POINTS.partitioned(sheet_id="string"),
     "osm_responses": _RESPONSES,
     "sheet_feeds": _keyed("url", url="string", kind="string", body="string"),
     "source_files": _keyed("path", path="string", modified_at="timestamp", content="binary"),

@@ -23,7 +23,7 @@ def read_archives(files: DataFrame, skipping: DataFrame | None = None) -> tuple[
     if skipping is not None:
         archives = archives.join(skipping.selectExpr("sheet_id AS name").distinct(), "name", "anti")
     decoded = spread(archives).mapInArrow(decode_archives, from_arrow_schema(CHUNKS))
-    chunks = stage(decoded.repartition("sheet_id", "first_seq").sortWithinPartitions("sheet_id", "first_seq"))
+    chunks = stage(decoded.repartition("sheet_id", "first_seq"))
     points = chunks.selectExpr("sheet_id", "first_seq", "posexplode(arrays_zip(x, y, z)) AS (pos, point)")
     return (
         points.selectExpr("sheet_id", "first_seq + pos AS seq", "point.*"),

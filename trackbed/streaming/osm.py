@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from trackbed.database import Database
 from trackbed.functions.sql import exprs
 from trackbed.functions.text import utc_date
-from trackbed.jobs.osm_import import accept, usable_elements
-from trackbed.operators.keys import superseding
+from trackbed.jobs.osm_import import take_in
+from trackbed.operators.keys import flag_keys, superseding
 from trackbed.operators.polygons import Area
-from trackbed.plans import osm, routes, stations
-from trackbed.runtime import run_together, stage
+from trackbed.plans import routes, stations
+from trackbed.runtime import run_together, side_by_side, stage
 from trackbed.sources.osm import LOAD_ORDER, parse_responses
 from trackbed.streaming import runner
 
@@ -27,11 +27,11 @@ def follow_ways(
     country, ways, origins = Area(border), database["osm_ways"], database["way_origins"]
 
     def apply(batch: DataFrame, step: str) -> None:
-        candidates = osm.way_candidates(usable_elements(database, batch, step), country)
-        fetched = accept(database, "quarantined_ways", candidates, step)
-        held = ways.read(before=step).selectExpr("id").join(origins.read(before=step), "id", "left")
-        first = stage(superseding(fetched, held, "id", LOAD_ORDER, earliest=True))
-        run_together(database.spark, lambda: ways.upsert(first, step), lambda: origins.upsert(first, step))
+        with take_in(database, batch, step) as intake, side_by_side(database.spark) as start:
+            held = ways.read(before=step).selectExpr("id").join(origins.read(before=step), "id", "left")
+            first = stage(superseding(intake.ways(country), held, "id", LOAD_ORDER, earliest=True))
+            start(origins.upsert, first, step)
+            ways.upsert(first, step)
 
     return runner.start(database, "ways", responses, apply, every)
 
@@ -41,48 +41,39 @@ def follow_stations(
 ) -> StreamingQuery:
     """Keep ``all_stations`` free of duplicates, and ``station_relation`` in step with it.
 
-    ``seen_stations`` keeps the removed stations too, since they still remove later arrivals.
-    Only stations that appear, change or vanish are written and placed on routes.
+    ``seen_stations`` keeps the removed stations too, since they still remove later arrivals. A
+    batch can only change the fate of stations related to its own, by name or nearness, and that
+    fate depends only on the stations related to those. No others are compared or written.
     """
-    seen = database["seen_stations"]
+    seen, live, places = (database[name] for name in ("seen_stations", "all_stations", "station_relation"))
     country, vertices = run_together(
         database.spark,
         lambda: Area(border),
         lambda: stage(routes.vertices_in_degrees(database.read("processed_routes_line"))),
     )
 
-    def publish(step: str) -> None:
-        live, places = database["all_stations"], database["station_relation"]
-        known = stage(seen.read().drop(*LOAD_ORDER))
-        wanted = known.join(stations.duplicate_ids(known), "id", "anti")
-        changes = stage(_changes(live.read(before=step), wanted))
-        arrived = changes.where("is_live")
-        run_together(
-            database.spark,
-            lambda: live.upsert(arrived, step, deleting=changes),
-            lambda: places.upsert(
-                stations.station_relation(vertices, arrived), step, deleting=changes.selectExpr("id AS station_id")
-            ),
-        )
+    def begin(step: str) -> None:
+        stored = live.read(before=step)
+        doomed = stage(stations.duplicate_ids(stored))
+        with side_by_side(database.spark) as start:
+            start(seen.replace, stored.selectExpr("*", *(f"NULL AS {name}" for name in LOAD_ORDER)), step)
+            start(live.delete, doomed, step)
+            places.replace(stations.station_relation(vertices, stored.join(doomed, "id", "anti")), step)
 
     def apply(batch: DataFrame, step: str) -> None:
-        candidates = osm.station_candidates(usable_elements(database, batch, step), country)
-        fetched = accept(database, "quarantined_stations", candidates, step)
-        seen.upsert(superseding(fetched, seen.read(before=step), "id", LOAD_ORDER, earliest=True), step)
-        publish(step)
-
-    start = "stations-start"
-    if not database["all_stations"].has(start):
-        stored = database.read("all_stations")
-        doomed = stage(stations.duplicate_ids(stored))
-        run_together(
-            database.spark,
-            lambda: seen.replace(stored.selectExpr("*", *(f"NULL AS {name}" for name in LOAD_ORDER)), start),
-            lambda: database["station_relation"].replace(
-                stations.station_relation(vertices, stored.join(doomed, "id", "anti")), start
-            ),
-        )
-        database["all_stations"].delete(doomed, start)
+        with take_in(database, batch, step) as intake, side_by_side(database.spark) as start:
+            before = seen.read(before=step)
+            seen.upsert(superseding(intake.stations(country), before, "id", LOAD_ORDER, earliest=True), step)
+            arrived = seen.rows_of(step)
+            changes = stage(
+                _changed_fates(arrived.union(before.join(arrived, "id", "semi")), seen.read(), live.read(before=step))
+            )
+            start(live.upsert, changes.where("is_live"), step, deleting=changes)
+            placed = stations.station_relation(vertices, changes.where("is_live"))
+            places.upsert(placed, step, deleting=changes.selectExpr("id AS station_id"))
+
+    if not database.finished("stations-start", "seen_stations", "all_stations", "station_relation"):
+        begin("stations-start")
     return runner.start(database, "stations", responses, apply, every)
 
 
@@ -102,11 +93,13 @@ def follow_progress(database: Database, responses: DataFrame, every: str | None
     )
 
 
-def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The stations that differ between two tables, as in the new one; ``is_live`` is false if gone."""
+def _changed_fates(touched: DataFrame, seen: DataFrame, live: DataFrame) -> DataFrame:
+    """The stations that ``touched`` ones add to ``live``, change there, or remove, when ``is_live`` is false."""
+    affected = stage(stations.related(seen, touched))
+    doomed = stations.duplicate_ids(stage(stations.related(seen, affected)))
     return (
-        new.selectExpr("*", "struct(name, geom) AS new")
-        .join(old.selectExpr("id", "struct(name, geom) AS old"), "id", "full")
-        .where("NOT old <=> new")
-        .selectExpr(*new.columns, "new IS NOT NULL AS is_live")
+        flag_keys(affected, doomed, "is_doomed")
+        .join(live.selectExpr("id", "struct(name, geom) AS published"), "id", "left")
+        .where("NOT published <=> IF(is_doomed, NULL, struct(name, geom))")
+        .selectExpr(*live.columns, "NOT is_doomed AS is_live")
     )

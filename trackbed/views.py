@@ -16,15 +16,15 @@ def register_all(tables: Tables) -> None:
     for name in STORED_TABLES:
         tables.read(name).createOrReplaceTempView(name)
     _, lines, ways, stops, fine, coarse = map(tables.read, STORED_TABLES)
-    even, index = routes.even_lines(lines), speeds.way_index(ways)
+    vertices, even, index = routes.vertices_in_degrees(lines), routes.even_lines(lines), speeds.way_index(ways)
     offer_even_lines(even)
 
-    relation = stations.station_relation(routes.vertices_in_degrees(lines), stops)
+    relation = stations.station_relation(vertices, stops)
     offer_station_places("station_relation", relation)
     offer_station_places("even_station_relation", stations.even_station_relation(relation, even, stops))
 
-    runs = offer_way_runs("route_line_ways", speeds.route_line_ways(lines, index))
-    offer_way_runs("even_route_line_ways", speeds.way_runs(speeds.speeds_along(even.points(), index)))
+    runs = offer_way_runs("route_line_ways", speeds.runs_along(vertices, index))
+    offer_way_runs("even_route_line_ways", speeds.runs_along(even.points(), index))
     speeds.electrification_shares(runs, ways).createOrReplaceTempView("processed_routes_tags")
 
     for name, profile in {
