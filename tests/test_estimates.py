@@ -49,7 +49,8 @@ def test_path_ignores_a_nearer_bridge_and_siding(table, tight):
     bridge = way(4, 160, (70, -0.5), (130, 0.5))
     siding = way(5, 20, (204, 2), (220, 0), (330, 0))
     beyond_a_gap = way(6, 60, (700, 2), (800, 2))
-    ways = table("osm_ways", [*main_line, bridge, siding, beyond_a_gap], tight)
+    bridge_in_the_gap = way(7, 160, (650, -40), (650, 40))
+    ways = table("osm_ways", [*main_line, bridge, siding, beyond_a_gap, bridge_in_the_gap], tight)
     points = routes.even_lines(table("processed_routes_line", [(1, [at(0, 0), at(800, 0)])], tight)).points()
     assert {(4,), (5,)} < set(sorted_rows(speeds.nearest_ways(points, speeds.way_index(ways)), "way_id"))
     steps = sorted_rows(paths.match_paths(points, ways), "step_no", "path_no", "way_id")

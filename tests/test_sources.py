@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, sorted_rows
 from tests.formats import save
 from tests.odd_tables import MONDAY
 from trackbed.kernels.lidar import POINTS_PER_CHUNK
-from trackbed.sources.files import read_folder
+from trackbed.sources.files import files_in, read_folder
 from trackbed.sources.geotiff import read_geotiffs
 from trackbed.sources.lidar import read_archives
 from trackbed.sources.osm import read_elements, read_response_folder
@@ -23,6 +23,13 @@ def test_a_folder_reads_like_the_file_table(spark, expected, tmp_path):
     assert_same_rows(found.select("path", "content").toArrow(), list(files.items()))
 
 
+def test_a_reader_opens_only_its_own_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    files = read_folder(session, save(tmp_path, {"tracks/a.shp": b"small", "sheets/b.zip": b"too large to be read"}))
+    assert sorted_rows(files_in(files, "tracks", "shp"), "name", "content") == [("a", b"small")]
+
+
 def test_responses_can_come_from_json_files(spark, tmp_path):
     whole = formats.body(formats.element("node", 5, at=(14.0, 50.0), name="Žďár"), ensure_ascii=False, indent=1)
     folder = save(tmp_path, {"stations/17.json": whole.encode(), "ways/18.json": whole.encode()[:-3]})

@@ -37,13 +37,16 @@ class Jobs:
     """Each public method is a command."""
 
     def __init__(self, spark: SparkSession, options: Namespace):
-        self._spark, self._options, self._run = spark, options, options.run
+        self._spark, self._options = spark, options
+        # Different jobs may be given the same run name without taking each other's writes for their own.
+        self._run = f"{options.command}.{options.run}"
         self._database = Database(spark, options.database)
         self._inputs = InputTables(spark, options.input)
 
     def adopt(self) -> None:
         """Start the database from the stored tables in the input folder."""
         self._database.copy_from(self._inputs, *STORED_TABLES)
+        route_refresh.rebuild_tags(self._database, self._run)
 
     def build(self) -> None:
         """Build the whole database from raw files and map responses."""
@@ -162,6 +165,7 @@ def _parser() -> ArgumentParser:
         added.add_argument("--database", required=True, help="folder of the tables to write")
         added.add_argument(
             "--run",
+            default="once",
             required=method not in (Jobs.adopt, Jobs.check, Jobs.follow),
             help="name of this run; give the same name again to resume it",
         )

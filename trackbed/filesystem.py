@@ -23,9 +23,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(located)]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
     filesystem, located = _locate(spark, path)
-    return filesystem.getFileStatus(located).getLen()
+    return filesystem.getContentSummary(located).getLength()
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
 
 
 def qualified(spark: SparkSession, path: str) -> str:

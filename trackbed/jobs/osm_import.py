@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trackbed.database import Database, Table
 from trackbed.functions.sql import exprs, listed
 from trackbed.functions.text import utc_monday
-from trackbed.operators.keys import first_per_key, greatest_id, new_rows
+from trackbed.operators.keys import first_per_key, greatest_of, new_rows
 from trackbed.operators.polygons import Area
 from trackbed.plans import osm
 from trackbed.plans.stations import duplicate_ids
@@ -107,7 +107,7 @@ def import_routes(database: Database, intake: Intake, run: str, parent_id: int |
     catalogue, rails = database["osm_data_index"], database["osm_rails"]
     added = intake.routes(catalogue.read(before=run), parent_id)
     catalogue.append(added, run)
-    rails.append(osm.member_lines(added, greatest_id(rails.read(before=run), "gid")), run)
+    rails.append(osm.member_lines(added, greatest_of(rails.read(before=run), "gid")), run)
 
 
 def import_ways(database: Database, intake: Intake, country: Area, run: str) -> None:

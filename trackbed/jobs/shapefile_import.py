@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trackbed.database import Database
 from trackbed.jobs.route_refresh import refresh_tags
-from trackbed.operators.keys import greatest_id
+from trackbed.operators.keys import greatest_of
 from trackbed.operators.sequences import assign_ids
 from trackbed.plans import surveys
 from trackbed.runtime import side_by_side, stage
@@ -30,7 +30,7 @@ def import_tracks(database: Database, files: DataFrame, run: str) -> None:
     with side_by_side(database.spark) as start:
         start(database["quarantined_tracks"].upsert, records.where("reason IS NOT NULL"), run)
         tracks = records.where("reason IS NULL")
-        ids = assign_ids(tracks.selectExpr(*_RECORD), _RECORD, "gid", greatest_id(stored, "gid"))
+        ids = assign_ids(tracks.selectExpr(*_RECORD), _RECORD, "gid", greatest_of(stored, "gid"))
         database["map_routes"].append(tracks.join(ids, _RECORD), run)
 
 

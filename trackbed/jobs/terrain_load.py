@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from trackbed.database import Database
 from trackbed.functions.sql import double
 from trackbed.operators.gridding import CELL_M, TILE_CELLS, SheetGrids
-from trackbed.operators.keys import greatest_id
+from trackbed.operators.keys import greatest_of
 from trackbed.runtime import side_by_side
 from trackbed.sources.geotiff import read_geotiffs
 from trackbed.sources.lidar import read_archives
@@ -20,7 +20,8 @@ def unpack_archives(database: Database, files: DataFrame, run: str) -> None:
     points, unreadable = read_archives(files)
     with side_by_side(database.spark) as start:
         start(database["quarantined_archives"].replace, unreadable, run)
-        database["unpacked_points"].replace(points, run)
+        # Folder names must be short and plain, whatever a sheet is called.
+        database["unpacked_points"].replace(points.selectExpr("*", "left(url_encode(sheet_id), 80) AS sheet"), run)
 
 
 def build_terrain(database: Database, points: DataFrame, run: str, tile_size: int = TILE_CELLS) -> None:
@@ -32,7 +33,7 @@ def append_terrain(database: Database, points: DataFrame, run: str, tile_size: i
     """Add the tiles of ``points`` after the stored ones, all sheets in one write."""
     tiles = database["dmr_tiles"]
     if not tiles.has(run):
-        tiles.append(SheetGrids(points).tiles(tile_size, greatest_id(tiles.read(), "rid")), run)
+        tiles.append(SheetGrids(points).tiles(tile_size, greatest_of(tiles.read(), "rid")), run)
 
 
 def append_archives(database: Database, files: DataFrame, run: str) -> None:

@@ -11,33 +11,36 @@ import pyarrow as pa
 from trackbed.kernels.arrays import lists_of
 
 
-def path_chooser(change_cost: float, jump_cost: float) -> Callable[[pa.Table], pa.Table]:
-    """A function from nearby segments ``idx, way_id, cost, gates`` to one way per ``idx``.
+def path_chooser(change_cost: float, break_cost: float, unmapped_cost: float) -> Callable[[pa.Table], pa.Table]:
+    """A function from nearby segments ``idx, way_id, cost, gates`` to at most one way per ``idx``.
 
-    Staying on a way is free. Changing costs ``change_cost`` if both ways have a gate in common,
-    and ``jump_cost`` if not.
+    Staying on a way is free, and changing to one with a gate in common costs ``change_cost``.
+    Leaving the mapped track and joining it again cost ``break_cost`` each, and every point in
+    between ``unmapped_cost``. A state is its total cost and the last row chosen on the way to it.
     """
 
     def choose_path(segments: pa.Table) -> pa.Table:
         candidates = _per_way(segments)
         ways, costs, gates = (candidates[name].to_pylist() for name in ("way_id", "cost", "gates"))
-        starts = np.unique(candidates["idx"], return_index=True)[1].tolist()
-        came_from, on_way, cheapest = [], {}, (0.0, -1)
-        for start, end in pairwise([*starts, len(ways)]):
-            jump, reached = (cheapest[0] + jump_cost, cheapest[1]), {}
-            dearest_first = sorted(on_way.values(), reverse=True)
-            at_gate = {gate: (total + change_cost, row) for total, row in dearest_first for gate in gates[row]}
+        points, starts = (values.tolist() for values in np.unique(candidates["idx"], return_index=True))
+        came_from, on_way, unmapped, last = [], {}, (0.0, -1), -1
+        for idx, (start, end) in zip(points, pairwise([*starts, len(ways)])):
+            unmapped = min([unmapped, *[(total + break_cost, row) for total, row in on_way.values()]])
+            joining = unmapped[0] + (break_cost if idx else 0), unmapped[1]
+            staying = on_way if idx == last + 1 else {}
+            dearest_first = sorted(staying.values(), reverse=True)
+            changing = {gate: (total + change_cost, row) for total, row in dearest_first for gate in gates[row]}
+            on_way, unmapped, last = {}, (unmapped[0] + unmapped_cost, unmapped[1]), idx
             for row in range(start, end):
-                total, before = min(
-                    on_way.get(ways[row], jump), jump, *[at_gate.get(gate, jump) for gate in gates[row]]
-                )
+                through_gates = [changing[gate] for gate in gates[row] if gate in changing]
+                total, before = min(joining, staying.get(ways[row], joining), *through_gates)
                 came_from.append(before)
-                reached[ways[row]] = total + costs[row], row
-            on_way, cheapest = reached, min(reached.values())
-        path = [cheapest[1]]
-        while came_from[path[-1]] >= 0:
-            path.append(came_from[path[-1]])
-        return candidates.take(path)
+                on_way[ways[row]] = total + costs[row], row
+        path, (_, row) = [], min(unmapped, *on_way.values())
+        while row >= 0:
+            path.append(row)
+            row = came_from[row]
+        return candidates.take(pa.array(path, pa.int64()))
 
     return choose_path
 

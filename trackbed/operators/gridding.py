@@ -24,6 +24,7 @@ FILL_REACH_CELLS = 100
 # Side of the square of cells that one task fills; it also reads a margin of the fill's reach.
 FILL_BLOCK_CELLS = Limit("spark.trackbed.fillBlockCells", 512)
 
+_CELLS_PER_TASK = 8_000_000
 _BLOCK = ("sheet_id", "first_row", "first_col")
 _FILLED_TILES = (
     "sheet_id string, tile_row int, tile_col int, width int, height int,"
@@ -42,9 +43,8 @@ class SheetGrids:
             "count(1) AS size", f"min(x) - {half} AS x0", f"max(y) + {half} AS y0", "max(x) AS x", "min(y) AS y"
         )
         shape = f"{double(cell)} AS cell", f"{self._col} + 1 AS width", f"{self._row} + 1 AS height"
-        self._grids = Lookup(
-            points.groupBy("sheet_id").agg(*extent).selectExpr("* EXCEPT (x, y)", *shape), ["sheet_id"]
-        )
+        grids = points.groupBy("sheet_id").agg(*extent).selectExpr("* EXCEPT (x, y)", *shape)
+        self._grids = Lookup(grids, ["sheet_id"], cells="coalesce(sum(bigint(width) * height), 0)")
 
     def cells(self) -> DataFrame:
         """``grid_row, grid_col, z`` per cell with points, and its sheet's grid. The last point wins; 0 is nodata."""
@@ -79,7 +79,8 @@ class SheetGrids:
             .selectExpr(*_BLOCK, f"least(height - first_row, {side})", f"least(width - first_col, {side})")
             .toDF(*_BLOCK, "n_rows", "n_cols")
         )
-        blocks, measured = (spread_by(rows, *_BLOCK).groupBy(*_BLOCK) for rows in (blocks, measured))
+        tasks = self._grids.seen.cells // _CELLS_PER_TASK
+        blocks, measured = (spread_by(rows, _BLOCK, tasks).groupBy(*_BLOCK) for rows in (blocks, measured))
         return blocks.cogroup(measured).applyInArrow(block_filler(reach, tile_size), _FILLED_TILES)
 
     def tiles(self, tile_size: int = TILE_CELLS, after_rid: int | None = 0) -> DataFrame:

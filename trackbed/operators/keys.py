@@ -54,5 +54,6 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return children.where(f"{key} IS NOT NULL").join(parents.selectExpr(key), key, "anti")
 
 
-def greatest_id(rows: DataFrame, name: str) -> int:
+def greatest_of(rows: DataFrame, name: str) -> int:
+    """The greatest value of an integer column, 0 if there are no rows."""
     return rows.selectExpr(f"coalesce(max({name}), 0)").first()[0]

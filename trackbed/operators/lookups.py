@@ -13,9 +13,9 @@ from trackbed.runtime import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, stag
 class Lookup:
     """A staged table of one row per group, whose column ``size`` is the number of rows in the group."""
 
-    def __init__(self, groups: DataFrame, keys: Sequence[str]):
+    def __init__(self, groups: DataFrame, keys: Sequence[str], **metrics: str):
         self.keys, self._most = list(keys), TASK_ROWS.of(groups)
-        self.groups, self._seen = stage_measured(groups, hot=f"count_if(size > {self._most})")
+        self.groups, self.seen = stage_measured(groups, hot=f"count_if(size > {self._most})", **metrics)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *summaries: str) -> Lookup:
@@ -23,10 +23,10 @@ class Lookup:
 
     def join(self, rows: DataFrame, salt: str) -> DataFrame:
         """Add each row's group. A small table is broadcast; otherwise hot groups are split by ``salt``."""
-        if self._seen.count <= BROADCAST_ROWS.of(rows) or not self._seen.hot:
-            return rows.join(broadcast_if_small(self.groups, self._seen.count), self.keys)
+        if self.seen.count <= BROADCAST_ROWS.of(rows) or not self.seen.hot:
+            return rows.join(broadcast_if_small(self.groups, self.seen.count), self.keys)
         groups = self.groups.selectExpr("*", f"ceil(size / {self._most}) AS _shares")
-        hot = broadcast_if_small(groups.where("_shares > 1").selectExpr(*self.keys, "_shares"), self._seen.hot)
+        hot = broadcast_if_small(groups.where("_shares > 1").selectExpr(*self.keys, "_shares"), self.seen.hot)
         salted = rows.join(hot, self.keys, "left").selectExpr(
             "* EXCEPT (_shares)", f"pmod(hash({salt}), coalesce(_shares, 1)) AS _share"
         )

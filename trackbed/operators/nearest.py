@@ -68,7 +68,7 @@ class SegmentIndex:
         matched, seen = stage_measured(self._pick(pairs, keys, points.columns), open=f"count_if({unsettled})")
         if not seen.open or not self.filed.count:
             return matched
-        searched = self._search(matched.where(unsettled).selectExpr(*points.columns), keys)
+        searched = self._search(matched.where(unsettled).selectExpr(*points.columns), keys, seen.open)
         return matched.where(f"NOT ({unsettled})").unionByName(searched)
 
     def _pick(self, pairs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -84,9 +84,11 @@ class SegmentIndex:
             .drop("seq", "along", "_least", "_rank")
         )
 
-    def _search(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _search(self, points: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+        """Match the ``count`` points that have no segment within reach, or that lie in a crowded cell."""
         located = with_cell(points, self.cell, "lon", "lat")
-        candidates = self._descend(spread_by(located.selectExpr(*CELL), *CELL).distinct())
+        wanted = spread_by(located.selectExpr(*CELL), CELL, count // BLOCK_ROWS.of(points)).distinct()
+        candidates = self._descend(wanted)
         if not self.has_crowds:
             return self._pick(located.join(candidates, CELL), keys, points.columns)
         position = ["lon", "lat"]

@@ -6,7 +6,7 @@ tile's array thus crosses the network at most once, however many points fall on
 
 from __future__ import annotations
 
-from types import SimpleNamespace
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trackbed.functions.raster import BOX, FOOTPRINT, height_at
 from trackbed.functions.sql import double, listed
 from trackbed.operators.grid import CELL, cell_index, cells_of_boxes
+from trackbed.operators.keys import greatest_of
 from trackbed.runtime import CELL_ROWS, Limit, broadcast_if_small, stage, stage_measured
 
 # Sides of the grid cells in which footprints are filed, in metres: a little less than a tile.
@@ -37,9 +38,9 @@ class Footprints:
     def __init__(self, tiles: DataFrame, cell: float = FINE_CELL_M, visible_only: bool = True):
         self.tiles, self.cell = tiles, cell
         boxes = tiles.selectExpr("rid", *FOOTPRINT, "width * height AS n_cells")
-        self.filed, self.seen = self._stage(cells_of_boxes(boxes, cell))
-        if visible_only:
-            self._thin_piles()
+        terrain_cells = f"sum(IF({self.is_first_cell()}, n_cells, 0))"
+        filed, self.seen = stage_measured(cells_of_boxes(boxes, cell), terrain_cells=terrain_cells)
+        self.filed = _thin_piles(filed, cell) if visible_only else filed
 
     def join(self, points: DataFrame, at: At, how: str) -> DataFrame:
         """Join points to the ``rid`` of the footprints that hold them."""
@@ -79,30 +80,24 @@ class Footprints:
             *points.columns, f"IF(rid IS NULL, NULL, {height_at(*at)}) AS terrain_z"
         )
 
-    def _stage(self, filed: DataFrame) -> tuple[DataFrame, SimpleNamespace]:
-        # A sketch spots piles without a shuffle. It overcounts by less than one row in 4,000.
-        fullest = "coalesce(get(approx_top_k(xxhash64(cx, cy), 1), 0).count - count(1) div 4000, 0)"
-        return stage_measured(filed, fullest=fullest, terrain_cells=f"sum(IF({self.is_first_cell()}, n_cells, 0))")
-
-    def _thin_piles(self) -> None:
-        """Where many tiles lie on top of each other, drop those that an earlier one covers within the cell.
-
-        A pile is compared in small random lots, again and again while that thins it by a tenth.
-        """
-        most, size = CELL_ROWS.of(self.filed), double(self.cell)
-        bounds = (f"cx * {size}", f"cy * {size}", f"(cx + 1) * {size}", f"(cy + 1) * {size}")
-        covers = " AND ".join(
-            f"{pick}(a.{edge}, b.{edge}, b.{bound}) = {pick}(b.{edge}, b.{bound})"
-            for pick, edge, bound in zip(_INWARD, BOX, (f"cell_{edge}" for edge in BOX))
-        )
-        hides = F.expr(f"a.cx = b.cx AND a.cy = b.cy AND a.lot = b.lot AND a.rid < b.rid AND {covers}")
-        cell_box = [f"{bound} AS cell_{edge}" for bound, edge in zip(bounds, BOX)]
-        while (fullest := self.seen.fullest) > most:
-            lots = self.filed.selectExpr("*", *cell_box, f"pmod(hash(rid, {fullest}), {fullest // most}) AS lot")
-            kept = lots.alias("b").join(lots.hint("merge").alias("a"), hides, "anti")
-            self.filed, self.seen = self._stage(kept.selectExpr(*self.filed.columns))
-            if self.seen.fullest > 0.9 * fullest:
-                break
+
+def _thin_piles(filed: DataFrame, cell: float) -> DataFrame:
+    """Where many tiles lie on top of each other, drop those whose part of the cell an earlier one covers.
+
+    A pile is compared in small random lots, again and again while that thins it by a tenth.
+    """
+    most, size = CELL_ROWS.of(filed), double(cell)
+    hides = F.expr(
+        f"""a.cx = b.cx AND a.cy = b.cy AND a.lot = b.lot AND a.rid < b.rid
+        AND a.west <= greatest(b.west, b.cx * {size}) AND a.east >= least(b.east, (b.cx + 1) * {size})
+        AND a.south <= greatest(b.south, b.cy * {size}) AND a.north >= least(b.north, (b.cy + 1) * {size})"""
+    )
+    before = inf
+    while most < (fullest := greatest_of(filed.groupBy(*CELL).count(), "count")) < 0.9 * before:
+        lots = filed.selectExpr("*", f"pmod(hash(rid, {fullest}), {fullest // most}) AS lot")
+        filed = stage(lots.alias("b").join(lots.hint("merge").alias("a"), hides, "anti").drop("lot"))
+        before = fullest
+    return filed
 
 
 def sample_first_tile(

@@ -19,8 +19,10 @@ from trackbed.operators.sequences import sum_along, with_neighbours
 SEARCH_DEG = 2**-12
 # A point costs 1 for being this far, about 2 m, from its way.
 OFFSET_UNIT_DEG = 2e-5
+# With these costs, a way that connects to nothing must be followed closely for about 100 m to count.
 CHANGE_COST = 1.0
-JUMP_COST = 200.0
+BREAK_COST = 40.0
+UNMAPPED_COST = 8.0
 # Blocks of a long route are searched with this many points of the next ones, to agree at the seams.
 OVERLAP_POINTS = 256
 
@@ -30,13 +32,13 @@ _CELL_DEG = 2**-10
 def match_paths(even_points: DataFrame, ways: DataFrame) -> DataFrame:
     """The ways that each route runs over, in order of ``step_no``, with the even points on each.
 
-    ``path_no`` counts the breaks so far: places where the map has no way near the route or no
-    connection between two. A route that stays at 0 is one connected path.
+    ``path_no`` counts the breaks so far: places where the map lacks the route's track, whose
+    points then get no way at all. A route that stays at 0 is one connected path.
     """
 
     def choose(candidates: DataFrame, _window: str) -> DataFrame:
         blocks = candidates.groupBy("relcislo", "_block")
-        return blocks.applyInArrow(path_chooser(CHANGE_COST, JUMP_COST), candidates.schema)
+        return blocks.applyInArrow(path_chooser(CHANGE_COST, BREAK_COST, UNMAPPED_COST), candidates.schema)
 
     def link(path: DataFrame, window: str) -> DataFrame:
         last = (f"lag({name}) OVER ({window}) AS last_{name}" for name in ("idx", "way_id", "gates"))

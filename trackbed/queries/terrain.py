@@ -29,7 +29,7 @@ def lidar_archives_read(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack the downloaded sheets into a table of points, numbered in file order."""
     database = scratch(spark, folder)
     terrain_load.unpack_archives(database, *read(spark, folder, "source_files"), RUN)
-    return database.read("unpacked_points")
+    return database.read("unpacked_points").drop("sheet")
 
 
 def lidar_sheet_stats(spark: SparkSession, folder: str) -> DataFrame:

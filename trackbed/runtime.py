@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -89,9 +89,9 @@ def stage_join_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(staged, seen.count)
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle few rows that cause much work, which Spark would otherwise merge into one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread_by(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Deal out few rows that cause much work, which Spark would merge by their size, to at least all cores."""
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -120,7 +120,7 @@ TABLES = {
     "border_rings": _keyed("ring_id", ring_id="bigint", ring_role="string", geom=LINE),
     "route_deliveries": _DELIVERIES,
     "lidar_points": _POINTS,
-    "unpacked_points": _POINTS.partitioned(sheet_id="string"),
+    "unpacked_points": _POINTS.partitioned(sheet="string"),
     "osm_responses": _RESPONSES,
     "sheet_feeds": _keyed("url", url="string", kind="string", body="string"),
     "source_files": _keyed("path", path="string", modified_at="timestamp", content="binary"),

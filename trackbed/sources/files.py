@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trackbed import filesystem
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file below ``folder``, relative to it. No file is opened."""
-    root = _without_scheme(filesystem.qualified(spark, folder))
-    names = (_without_scheme(unquote(uri)).removeprefix(f"{root}/") for uri in _scan(spark, folder).inputFiles())
-    return spark.createDataFrame([(name,) for name in names], "path string")
+    """The ``path`` of every file below ``folder``, relative to it, from Spark's own listing. No file is opened."""
+    listing = pa.table({"uri": pa.array(_scan(spark, folder).inputFiles(), pa.string())})
+    return spark.createDataFrame(listing).selectExpr(_relative_path(spark, folder, "uri"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``. Spark's scan skips empty files, so those come from the listing."""
-    files = _scan(spark, folder).selectExpr(
-        f"substring(path, {len(filesystem.qualified(spark, folder)) + 2}) AS path",
-        "modificationTime AS modified_at",
-        "content",
-    )
+    """Every file below ``folder``. A filter on ``path`` is applied before any file is opened.
+
+    Spark's scan passes over empty files, so those come from the listing.
+    """
+    path = _relative_path(spark, folder, "_metadata.file_path")
+    files = _scan(spark, folder).selectExpr(path, "modificationTime AS modified_at", "content")
     empty = list_folder(spark, folder).join(files, "path", "anti")
     return files.unionByName(empty.selectExpr("path", "timestamp_seconds(0) AS modified_at", "X'' AS content"))
 
@@ -42,5 +40,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
-def _without_scheme(uri: str) -> str:
-    return uri.split(":", 1)[1].lstrip("/")
+def _relative_path(spark: SparkSession, folder: str, uri: str) -> str:
+    root = filesystem.qualified(spark, folder).split(":", 1)[1].strip("/")
+    decoded = f"url_decode(replace(regexp_replace({uri}, '^[^:]+:/*', ''), '+', '%2B'))"
+    return f"substring({decoded}, {len(root) + 2}) AS path"

@@ -26,19 +26,16 @@ class InputTables:
         return self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are read from."""
-    return sum(filesystem.file_size(rows.sparkSession, unquote(file)) for file in rows.inputFiles())
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal heavy rows out to idle cores if they come from only a few files.
 
     Spark sizes scan tasks by stored bytes, which says little about a row that holds a whole
     line, tile or document. A table with a file per core or more is left unshuffled.
     """
-    files, cores = len(rows.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    files, cores = filesystem.input_file_count(rows), spark.sparkContext.defaultParallelism
     if not 0 < files < cores:
         return rows
-    tasks = min(cores, stored_bytes(rows) // BYTES_PER_TASK)
+    stored_bytes = sum(filesystem.size_of(spark, unquote(file)) for file in rows.inputFiles())
+    tasks = min(cores, stored_bytes // BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > files else rows

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trackbed.database import Database, Tables
+from trackbed import filesystem
+from trackbed.database import Database
 from trackbed.runtime import shared_folder
 from trackbed.schemas import TABLES
-from trackbed.sources.tables import stored_bytes
+from trackbed.sources.tables import BYTES_PER_TASK, InputTables
 
 REPLAY_BATCHES = 3
-# A replay has a file per core and batch, as far as files stay between these sizes.
-_FILE_BYTES = (1 << 20, 128 << 20)
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -24,15 +22,19 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(TABLES[table].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(source: Tables, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, for a backfill. Rows are sliced by the table's key."""
-    rows = source.read(table)
-    batch_bytes = stored_bytes(rows) / batches
-    most, fewest = (ceil(batch_bytes / size) for size in _FILE_BYTES)
-    files_per_batch = max(1, fewest, min(most, source.spark.sparkContext.defaultParallelism))
-    folder = f"{shared_folder(source.spark)}/replay-{uuid.uuid4().hex}"
-    rows.repartitionByRange(batches * files_per_batch, *TABLES[table].key).write.parquet(folder)
-    return watch_folder(source.spark, folder, table, files_per_batch)
+def replay(source: InputTables, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of several batches, for a backfill.
+
+    Its files are read in place. Only a table of too few files is first sliced by its key.
+    """
+    spark, rows, folder = source.spark, source.read(table), source.path(table)
+    files = filesystem.input_file_count(rows)
+    if files < batches:
+        worthwhile = filesystem.size_of(spark, folder) // BYTES_PER_TASK // batches
+        files = batches * min(max(1, worthwhile), spark.sparkContext.defaultParallelism)
+        folder = f"{shared_folder(spark)}/replay-{uuid.uuid4().hex}"
+        rows.repartitionByRange(files, *TABLES[table].key).write.parquet(folder)
+    return watch_folder(spark, folder, table, files // batches)
 
 
 def start(
