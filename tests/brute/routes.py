@@ -1,11 +1,12 @@
 """Route geometry, and routes matched to ways."""
 
 from bisect import bisect_left
+from cmath import phase
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from itertools import accumulate, combinations, groupby, pairwise
-from math import dist
+from math import dist, sin
 from statistics import median
 
 from tests.brute import geometry as g
@@ -97,6 +98,34 @@ class Routes(Base):
             rows += [(key, idx, *line[idx]) for idx in kept]
         return rows
 
+    def route_curves(self):
+        rows = []
+        for key, even in self.even().items():
+            line = [complex(*g.to_krovak(*point[:2])) for point in even]
+            bends = {
+                i: 2 * sin(phase(line[i + 3] - line[i]) - phase(line[i] - line[i - 3])) / abs(line[i + 3] - line[i - 3])
+                for i in range(3, len(line) - 3)
+            }
+            for side, group in groupby(bends, lambda i: abs(bends[i]) > 1 / 2000 and ("right", "left")[bends[i] > 0]):
+                if side:
+                    span = list(group)
+                    length = sum(abs(line[i] - line[i - 1]) for i in span[1:])
+                    rows.append((key, span[0], span[-1], side, length, round(min(1 / abs(bends[i]) for i in span))))
+        return rows
+
+    def way_loose_ends(self):
+        lines = {key: points(way["geom"]) for key, way in self.ways().items()}
+        track, rows = g.Segments(lines), []
+        for key, line in lines.items():
+            for end in {*line[:1], *line[-1:]}:
+                gaps = [
+                    (round(gap, 10), other, gap) for other, gap in zip(track.keys, track.snap(*end)[1]) if gap <= 5e-5
+                ]
+                others = [gap for gap in gaps if gap[1] != key]
+                if others and not any(end in lines[other] for _, other, _ in others):
+                    rows.append((key, *end, *min(others)[1:]))
+        return rows
+
     def route_shared_track(self):
         used = {
             key: {frozenset((p[:2], q[:2])) for p, q in pairwise(line) if p[:2] != q[:2]}

@@ -1,5 +1,7 @@
 """Comparing results as bags of rows."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from math import isclose
 
 import pyarrow as pa
@@ -12,6 +14,12 @@ def rows_of(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(frame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def sorted_rows(frame, *columns: str) -> list[tuple]:
     """The rows of a DataFrame, or some expressions of them, in order with nulls first."""
     rows = (frame.selectExpr(*columns) if columns else frame).collect()

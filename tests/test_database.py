@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import sorted_rows
-from trackbed import Database
-from trackbed import database as storage
+from trackbed import Database, database as storage
 
 
 @pytest.fixture

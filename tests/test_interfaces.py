@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_same_rows, sorted_rows
+from tests.compare import assert_same_rows, plan_of, sorted_rows
 from tests.formats import save
 from trackbed import InputTables, cli, views
 from trackbed.jobs import snapshots
@@ -52,13 +52,12 @@ def test_line_views_have_one_line_per_route(sql, expected, view, query):
     assert heights == pytest.approx([row[-1] for row in of_route(getattr(expected, query)())], abs=1e-6)
 
 
-def test_exported_route_is_read_from_one_folder_even_without_ways(database, odd, expected, capsys):
+def test_exported_route_is_read_from_one_folder_even_without_ways(database, odd, expected):
     database.copy_from(odd, *(name for name in STORED_TABLES if name != "osm_ways"))
     snapshots.export_route_profiles(database, "one")
     route = snapshots.read_exported_route(database, ROUTE)
     assert_same_rows(route.toArrow(), of_route(expected.having(osm_ways=[]).route_profile_export()))
-    route.explain("formatted")
-    plan = capsys.readouterr().out
+    plan = plan_of(route)
     assert "PartitionFilters: [isnotnull(route_bucket" in plan and f"EqualTo(relcislo,{ROUTE})" in plan
 
 

@@ -1,25 +1,18 @@
 """Hot places and groups give whole results from bounded work."""
 
 from random import Random
-from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.brute.base import components
 from tests.brute.geometry import Segments
-from tests.compare import assert_same_rows, sorted_rows
+from tests.compare import assert_same_rows, plan_of, sorted_rows
 from trackbed.operators.graphs import connected_components
 from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.proximity import lower_neighbours
 from trackbed.operators.tiles import Footprints
 from trackbed.plans import lidar, routes, stations
-from trackbed.runtime import broadcast_if_small, shared_folder
-
-
-def plan_of(frame, capsys):
-    frame.explain("formatted")
-    return capsys.readouterr().out
 
 
 def test_nearest_line_at_every_scale_of_distance(tight):
@@ -73,25 +66,9 @@ def test_coverage_estimate_ignores_order_and_repeats(spark):
     assert once == again and once[0][0] == pytest.approx(60_000, rel=0.05)
 
 
-def test_only_counted_small_sides_are_broadcast(spark, capsys):
-    left, right = spark.range(10), spark.range(10)
-    assert "BroadcastHashJoin" in plan_of(left.join(broadcast_if_small(right, 10), "id"), capsys)
-    assert "Broadcast" not in plan_of(left.join(broadcast_if_small(right, 10**9), "id"), capsys)
-
-
-def test_station_join_is_an_equi_join_on_pruned_scans(odd, capsys):
+def test_station_join_is_an_equi_join_on_pruned_scans(odd):
     lines = routes.only_route(odd.read("processed_routes_line"), 1)
-    plan = plan_of(stations.station_relation(routes.vertices_in_degrees(lines), odd.read("all_stations")), capsys)
+    plan = plan_of(stations.station_relation(routes.vertices_in_degrees(lines), odd.read("all_stations")))
     assert "EqualTo(relcislo,1)" in plan
     assert not any(name in plan for name in ("Cartesian", "NestedLoop", "Python"))
     assert plan.count("ATAN2") == 3, "the reprojection was copied into a filter"
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
-    cluster.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-    cluster.conf.get.return_value = "hdfs:///shared"
-    assert shared_folder(cluster) == "hdfs:///shared"
-    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")

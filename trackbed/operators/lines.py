@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from trackbed.functions.geometry import distance
 from trackbed.functions.sql import listed
 from trackbed.operators.sequences import in_blocks
-from trackbed.runtime import BLOCK_ROWS
-from trackbed.sources.tables import spread
+from trackbed.runtime import BLOCK_ROWS, spread
 
 
 def vertices(lines: DataFrame, *kept: str) -> DataFrame:

@@ -30,9 +30,11 @@ def segments_within(
 ) -> DataFrame:
     """All pairs of a point and a segment within ``radius``, with their ``dist``."""
     pairs = _join_cells(with_cell(points, cell, *at), cells_along(segments, cell, radius))
-    beside = pairs.where(near_segment_box(*at, radius))
-    return beside.selectExpr("*", *snap_to_segment(*at)).selectExpr(*pairs.columns, computed_once("dist")).where(
-        f"dist <= {double(radius)}"
+    return (
+        pairs.where(near_segment_box(*at, radius))
+        .selectExpr("*", *snap_to_segment(*at))
+        .selectExpr(*pairs.columns, computed_once("dist"))
+        .where(f"dist <= {double(radius)}")
     )
 
 

@@ -9,8 +9,7 @@ from trackbed.functions.geometry import snap_to_segment
 from trackbed.functions.sql import double
 from trackbed.kernels.simplify import kept_vertices
 from trackbed.operators.lines import vertices
-from trackbed.runtime import TASK_ROWS, broadcast_if_small, stage, stage_measured, union_all
-from trackbed.sources.tables import spread
+from trackbed.runtime import TASK_ROWS, broadcast_if_small, spread, stage, stage_measured, union_all
 
 # Offsets this close to the greatest count as equal; the first vertex then wins.
 TIE = 1e-7

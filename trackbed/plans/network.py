@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackbed.functions.crs import ellipsoid_metres
 from trackbed.functions.geometry import SEGMENT, z_order
 from trackbed.functions.sql import exprs
 from trackbed.operators.graphs import connected_components, star_edges, with_component_sizes
 from trackbed.operators.lines import segments, vertices
+from trackbed.operators.proximity import segments_within
 
+# A loose end this near to another way, about 4 m, was probably meant to join it.
+NEAR_MISS_DEG = 5e-5
+
+_CELL_DEG = 2**-10
 _LEVELS = ("usage", "electrified", "voltage")
 
 
@@ -44,3 +50,21 @@ def components(ways: DataFrame) -> DataFrame:
     return with_component_sizes(labels).selectExpr(
         "node AS way_id", "component AS component_id", "size AS component_ways"
     )
+
+
+def loose_ends(ways: DataFrame) -> DataFrame:
+    """Way ends that no other way shares although one passes close by, with the nearest such way."""
+    points = vertices(ways, "id", "size(geom) AS n_points")
+    ends = (
+        points.groupBy(*exprs("x AS lon", "y AS lat"))
+        .agg(*exprs("min(id) AS way_id", "min(id) = max(id) AND bool_or(idx IN (0, n_points - 1)) AS is_loose"))
+        .where("is_loose")
+    )
+    # Copies of a segment share its ends, so they are never the loose way, and the lowest stands for all.
+    track = segments(ways, "id").groupBy(*SEGMENT).agg(F.expr("min(id) AS near_way_id"))
+    return (
+        segments_within(ends, ("lon", "lat"), track, NEAR_MISS_DEG, _CELL_DEG)
+        .where("near_way_id <> way_id")
+        .groupBy("way_id", "lon", "lat")
+        .agg(*exprs("min(struct(round(dist, 10), near_way_id)).near_way_id AS near_way_id", "min(dist) AS gap_deg"))
+    )

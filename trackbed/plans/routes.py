@@ -9,13 +9,19 @@ from trackbed.functions.crs import ellipsoid_metres
 from trackbed.functions.geometry import SEGMENT, distance
 from trackbed.functions.sql import exprs, listed
 from trackbed.operators.lines import segments, vertices
-from trackbed.operators.reproject import to_wgs84
+from trackbed.operators.reproject import to_krovak, to_wgs84
 from trackbed.operators.resample import EvenLines
+from trackbed.operators.sequences import stretches, with_neighbours
 from trackbed.runtime import CELL_ROWS, stage
 
 EVEN_STEP_M = 10.0
 DISPLAY_TOLERANCE_M = 2.0
 
+# Curvature is taken from the even points this many steps to either side, which evens out jitter.
+CURVE_STEPS = 3
+# Track with a wider radius counts as straight.
+CURVE_RADIUS_M = 2000
+
 
 def only_route(lines: DataFrame, relcislo: int | None) -> DataFrame:
     """One route's line, by a filter that reaches the scan; all lines for None."""
@@ -44,6 +50,7 @@ def route_lengths(lines: DataFrame) -> DataFrame:
 
 
 def even_lines(lines: DataFrame, step_m: float = EVEN_STEP_M) -> EvenLines:
+    """The lines in degrees, resampled about every ``step_m`` metres."""
     return EvenLines(ends_in_degrees(segments(lines, "relcislo", axes="xyz")), step_m)
 
 
@@ -56,6 +63,38 @@ def too_short(lines: DataFrame, even: EvenLines) -> DataFrame:
     )
 
 
+def curves(even_points: DataFrame) -> DataFrame:
+    """The stretches of each even line that bend 'left' or 'right', with their length and tightest radius.
+
+    The radius at a point is that of the circle through it and its neighbours on both sides.
+    """
+
+    def look_around(points: DataFrame, window: str) -> DataFrame:
+        ends = (("a", "lag"), ("b", "lead"))
+        return points.selectExpr(
+            "*",
+            *(f"{look}({axis}, {CURVE_STEPS}) OVER ({window}) AS {end}{axis}" for end, look in ends for axis in "xy"),
+        )
+
+    sides = " * ".join([distance("ax", "ay", "x", "y"), distance("x", "y", "bx", "by"), distance(*SEGMENT)])
+    bends = (
+        with_neighbours(to_krovak(even_points.drop("z")), look_around, before=CURVE_STEPS, after=CURVE_STEPS)
+        .selectExpr(
+            "relcislo",
+            "idx",
+            "x",
+            "y",
+            f"try_divide(2 * ((x - ax) * (by - y) - (y - ay) * (bx - x)), {sides}) AS curvature",
+            "IF(curvature > 0, 'left', 'right') AS direction",
+        )
+        .where(f"abs(curvature) * {CURVE_RADIUS_M} > 1")
+    )
+    found = stretches(bends, "direction", "sum(step_m) AS length_m", "1 / max(abs(curvature)) AS min_radius_m")
+    return found.selectExpr(
+        "relcislo", "start_order", "end_order", "direction", "length_m", "int(round(min_radius_m)) AS min_radius_m"
+    )
+
+
 def shared_track(lines: DataFrame) -> DataFrame:
     """Pairs of routes with segments in common, whichever way they run, and how many metres these make.
 

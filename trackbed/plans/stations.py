@@ -28,6 +28,7 @@ _PAIR = ("relcislo", "station_id")
 
 
 def positions(stations: DataFrame) -> DataFrame:
+    """``station_id, station_lon, station_lat`` of the stations that have a position."""
     located = stations.where("geom IS NOT NULL")
     return located.selectExpr("id AS station_id", "geom.x AS station_lon", "geom.y AS station_lat")
 
@@ -118,6 +119,7 @@ def related(stations: DataFrame, some: DataFrame) -> DataFrame:
 
 
 def duplicates(stations: DataFrame) -> DataFrame:
+    """Each station that has a rival, with the lowest one by name and the lowest by nearness."""
     lowest = exprs(
         "min(dst) FILTER (WHERE by_name) AS name_rival_id", "min(dst) FILTER (WHERE NOT by_name) AS near_rival_id"
     )
@@ -125,6 +127,7 @@ def duplicates(stations: DataFrame) -> DataFrame:
 
 
 def clusters(stations: DataFrame) -> DataFrame:
+    """Each station's cluster: all that chains of rivals connect it to, known by the lowest id."""
     labels = connected_components(
         stations.selectExpr("id AS node"), _placed(rivals(stations).drop("by_name"), stations)
     )
@@ -190,9 +193,8 @@ def travel_times(lines: DataFrame, stations: DataFrame, ways: DataFrame) -> Data
     nodes = connected_components(relation.groupBy(F.expr("station_id AS node")).count(), edges.drop("cost"))
     hubs = Lookup.of(nodes, ["component"], "min(struct(-count, node)).node AS hub_id")
     times = shortest_paths(edges, hubs.groups.selectExpr("hub_id AS node"))
-    return hubs.join(nodes, salt="node").join(times, "node").selectExpr(
-        "node AS station_id", "hub_id", "total AS seconds"
-    )
+    timed = hubs.join(nodes, salt="node").join(times, "node")
+    return timed.selectExpr("node AS station_id", "hub_id", "total AS seconds")
 
 
 def _placed(edges: DataFrame, stations: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from trackbed.operators.grid import CELL, cell_index
 from trackbed.operators.gridding import SheetGrids
 from trackbed.operators.lookups import Lookup
 from trackbed.operators.tiles import FINE_CELL_M, Footprints, sample_first_tile
-from trackbed.runtime import broadcast_if_small, stage_measured
-from trackbed.sources.tables import spread
+from trackbed.runtime import broadcast_if_small, spread, stage_measured
 
 OVERVIEW_CELL_M = 30
 # Ground that moved by more than this was raised or dug away.

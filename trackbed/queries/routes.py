@@ -47,6 +47,11 @@ def route_simplify(spark: SparkSession, folder: str) -> DataFrame:
     return simplify(*read(spark, folder, LINES), routes.DISPLAY_TOLERANCE_M)
 
 
+def route_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each route's curves with their tightest radius, which limits speed and adds to running resistance."""
+    return routes.curves(routes.even_lines(*read(spark, folder, LINES)).points())
+
+
 def route_shared_track(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of routes that run over the same segments, and how far."""
     return routes.shared_track(*read(spark, folder, LINES))

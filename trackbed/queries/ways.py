@@ -76,6 +76,11 @@ def rail_network_components(spark: SparkSession, folder: str) -> DataFrame:
     return network.components(*read(spark, folder, "osm_ways"))
 
 
+def way_loose_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Way ends that just miss another way: the likely mapping errors behind cut-off track."""
+    return network.loose_ends(*read(spark, folder, "osm_ways"))
+
+
 def way_maxspeed_model(spark: SparkSession, folder: str) -> DataFrame:
     """An estimated speed limit for every way, also for those that matching ignores for lack of one."""
     estimates = models.estimate_way_tag(scratch(spark, folder, link=["osm_ways"]), way_models.MAXSPEED, RUN)

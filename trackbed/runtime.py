@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from functools import reduce
 from types import SimpleNamespace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from trackbed import filesystem
 from trackbed.functions.sql import exprs, named
 
 
@@ -40,6 +42,11 @@ BROADCAST_ROWS = Limit("spark.trackbed.broadcastRows", 1_000_000)
 # Entries of a grid cell that are compared one by one; a fuller cell is subdivided.
 CELL_ROWS = Limit("spark.trackbed.cellRows", 256)
 
+# Compressed bytes that are worth a task of their own once their rows are exploded or decoded.
+BYTES_PER_TASK = 256 * 1024
+
+_OBSERVATION_WAIT_SECONDS = 60
+
 _folder_lock = threading.Lock()
 
 
@@ -72,10 +79,19 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, SimpleNamespace]:
-    """Stage ``rows`` and, in the same pass, take their ``count`` and the given aggregates."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, *exprs(*named({"count": "count(1)", **metrics}))))
-    return staged, SimpleNamespace(**observation.get)
+    """Stage ``rows`` and, in the same pass, take their ``count`` and the given aggregates.
+
+    Spark reports those by an event, which a busy cluster may drop. The checkpoint is then read again.
+    """
+    aggregates = exprs(*named({"count": "count(1)", **metrics}))
+    observation, reported = Observation(), Future()
+    staged = stage(rows.observe(observation, *aggregates))
+    threading.Thread(target=lambda: reported.set_result(observation.get), daemon=True).start()
+    try:
+        values = reported.result(_OBSERVATION_WAIT_SECONDS)
+    except TimeoutError:
+        values = staged.agg(*aggregates).first().asDict()
+    return staged, SimpleNamespace(**values)
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
@@ -89,6 +105,21 @@ def stage_join_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(staged, seen.count)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal heavy rows out to idle cores if they come from only a few files.
+
+    Spark sizes scan tasks by stored bytes, which says little about a row that holds a whole
+    line, tile or document. A table with a file per core or more is left unshuffled.
+    """
+    spark = rows.sparkSession
+    files, cores = filesystem.input_file_count(rows), spark.sparkContext.defaultParallelism
+    if not 0 < files < cores:
+        return rows
+    stored_bytes = sum(filesystem.size_of(spark, unquote(file)) for file in rows.inputFiles())
+    tasks = min(cores, stored_bytes // BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > files else rows
+
+
 def spread_by(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Deal out few rows that cause much work, which Spark would merge by their size, to at least all cores."""
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackbed.functions.python import per_row
 from trackbed.kernels.feeds import addresses_in
-from trackbed.sources.tables import spread
+from trackbed.runtime import spread
 
 _ADDRESSES = pa.struct({"feeds": pa.list_(pa.string()), "archives": pa.list_(pa.string())})
 

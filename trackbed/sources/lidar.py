@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackbed.kernels.lidar import CHUNKS, decode_archives
-from trackbed.runtime import stage
+from trackbed.runtime import spread, stage
 from trackbed.sources.files import files_in
-from trackbed.sources.tables import spread
 
 FOLDER = "sheets"
 

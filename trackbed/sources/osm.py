@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackbed.functions.sql import computed_once, first_breach
+from trackbed.runtime import spread
 from trackbed.sources.files import read_folder
-from trackbed.sources.tables import spread
 
 # The order in which elements count as loaded.
 LOAD_ORDER = ("fetched_at", "response_id", "pos")

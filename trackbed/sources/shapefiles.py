@@ -17,7 +17,7 @@ def read_shapefiles(files: DataFrame, folder: str) -> DataFrame:
     """The records of all sets in ``folder``, under the path of their .shp and numbered from 1.
 
     Deleted records keep their number but give no row. A set that can't be read whole gives one
-    row, with a ``reason`` and no ``record_no``.
+    row, with a ``reason`` and no ``record_no``. A large set's records are dealt out to many tasks.
     """
     parts = (f"any_value(IF(extension = '{part}', content, NULL), true) AS {part}" for part in _PARTS)
     return (
@@ -26,4 +26,5 @@ def read_shapefiles(files: DataFrame, folder: str) -> DataFrame:
         .agg(*exprs(*parts))
         .selectExpr(f"concat('{folder}/', name, '.shp') AS path", *_PARTS)
         .mapInArrow(decode_sets, _RECORDS)
+        .hint("rebalance", "path", "record_no")
     )

@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackbed import filesystem
 from trackbed.schemas import TABLES
 
-# Compressed bytes that are worth a task of their own once their rows are exploded or decoded.
-BYTES_PER_TASK = 256 * 1024
-
 
 @dataclass(frozen=True)
 class InputTables:
@@ -24,18 +19,3 @@ class InputTables:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal heavy rows out to idle cores if they come from only a few files.
-
-    Spark sizes scan tasks by stored bytes, which says little about a row that holds a whole
-    line, tile or document. A table with a file per core or more is left unshuffled.
-    """
-    spark = rows.sparkSession
-    files, cores = filesystem.input_file_count(rows), spark.sparkContext.defaultParallelism
-    if not 0 < files < cores:
-        return rows
-    stored_bytes = sum(filesystem.size_of(spark, unquote(file)) for file in rows.inputFiles())
-    tasks = min(cores, stored_bytes // BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > files else rows

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackbed import filesystem
 from trackbed.database import Database
-from trackbed.runtime import shared_folder
+from trackbed.runtime import BYTES_PER_TASK, shared_folder
 from trackbed.schemas import TABLES
-from trackbed.sources.tables import BYTES_PER_TASK, InputTables
+from trackbed.sources.tables import InputTables
 
 REPLAY_BATCHES = 3
 

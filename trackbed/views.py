@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackbed.database import Tables
 from trackbed.operators.lines import make_lines
@@ -25,7 +26,8 @@ def register_all(tables: Tables) -> None:
 
     runs = offer_way_runs("route_line_ways", speeds.runs_along(vertices, index))
     offer_way_runs("even_route_line_ways", speeds.runs_along(even.points(), index))
-    speeds.electrification_shares(runs, ways).createOrReplaceTempView("processed_routes_tags")
+    shares = speeds.electrification_shares(runs, ways).orderBy("relcislo", F.desc("tag_portion"))
+    shares.createOrReplaceTempView("processed_routes_tags")
 
     for name, profile in {
         "processed_routes_line_dmr": profiles.fine_profile(lines, fine),
