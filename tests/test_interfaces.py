@@ -19,7 +19,7 @@ def of_route(rows):
 @pytest.fixture(scope="module")
 def sql(spark, odd):
     session = spark.newSession()
-    views.register_all(InputTables(session, odd.folder))
+    views.register(InputTables(session, odd.folder))
     return lambda statement: list(map(tuple, session.sql(statement).collect()))
 
 
@@ -66,6 +66,22 @@ def test_command_line_saves_a_query(spark, odd, expected, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).toArrow(), expected.route_lengths())
 
 
+def test_command_line_keeps_a_database_and_answers_in_sql(spark, database, odd, expected, tmp_path):
+    def run(*arguments):
+        cli.main([*arguments, "--input", odd.folder, "--database", database.folder], spark.newSession())
+
+    run("adopt")
+    run("apply-deliveries", "--run", "monday")
+    run("import-map", "--stage", "routes", "--run", "monday")
+    run("check")
+    assert_same_rows(
+        database.read("processed_routes_tags").toArrow(), [row[:5] for row in expected.route_tags_refresh()]
+    )
+    run("sql", "SELECT * FROM osm_data_index", "--output", str(tmp_path / "out"))
+    catalogue = spark.read.parquet(str(tmp_path / "out")).toArrow()
+    assert_same_rows(catalogue, [row[:3] for row in expected.osm_routes_import()])
+
+
 def test_command_line_imports_from_a_download_folder(spark, database, expected, tmp_path):
     folder = save(tmp_path / "downloads", {row["path"]: row["content"] for row in expected.table("source_files")})
     cli.main(["import-coarse-terrain", "--database", database.folder, "--files", folder, "--run", "one"], spark)

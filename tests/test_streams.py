@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, sorted_rows
+from tests.odd_tables import at
 from tests.stops import finished_writes, stopped_before
 from trackbed.plans.terrain import tile_summaries
 from trackbed.streaming import osm, routes, terrain
@@ -16,7 +17,7 @@ from trackbed.streaming.runner import watch_folder
 def endure(spark, database, odd, tmp_path):
     """Feed a table to a stream in two overlapping parts, the later rows first, with a stop and a replay."""
 
-    def run(follow, table, stream, last_table, *others):
+    def run(follow, table, last_table, *others):
         rows, folder = pq.read_table(odd.path(table)), tmp_path / "arriving"
         folder.mkdir()
 
@@ -28,7 +29,7 @@ def endure(spark, database, odd, tmp_path):
         pq.write_table(rows[cut:], folder / "first.parquet")
         catch_up()
         pq.write_table(rows[: cut + repeats], folder / "second.parquet")
-        with stopped_before(last_table, f"{stream}-1"):
+        with stopped_before(last_table):
             catch_up()
         done = finished_writes(database)
         catch_up()
@@ -40,14 +41,14 @@ def endure(spark, database, odd, tmp_path):
 
 def test_route_stream(endure, database, odd, expected):
     database.copy_from(odd, "processed_routes_line", "osm_data_index", "osm_ways")
-    endure(routes.follow_deliveries, "route_deliveries", "routes", "processed_routes_tags")
+    endure(routes.follow_deliveries, "route_deliveries", "processed_routes_tags")
     tags = database.read("processed_routes_tags").toArrow()
     assert_same_rows(tags, [row[:5] for row in expected.route_tags_refresh()])
 
 
 def test_way_stream(endure, database, odd, expected):
     database.copy_from(odd, "osm_ways")
-    endure(osm.follow_ways, "osm_responses", "ways", "way_origins", "border_rings")
+    endure(osm.follow_ways, "osm_responses", "way_origins", "border_rings")
     added = expected.stream_ways_import()
     assert sorted_rows(database.read("way_origins"), "id", "response_id") == sorted((row[0], row[-1]) for row in added)
     assert database.read("osm_ways").count() == len(expected.ways()) + len(added)
@@ -55,7 +56,7 @@ def test_way_stream(endure, database, odd, expected):
 
 def test_station_stream(endure, database, odd, expected):
     database.copy_from(odd, "all_stations", "processed_routes_line")
-    endure(osm.follow_stations, "osm_responses", "stations", "station_relation", "border_rings")
+    endure(osm.follow_stations, "osm_responses", "station_relation", "border_rings")
     live = database.read("all_stations").selectExpr("id", "name", "geom.*").toArrow()
     assert_same_rows(live, [row[:4] for row in expected.osm_stations_import()])
     places = database.read("station_relation").drop("lon", "lat").toArrow()
@@ -63,12 +64,21 @@ def test_station_stream(endure, database, odd, expected):
 
 
 def test_terrain_stream(endure, database, expected):
-    endure(terrain.follow_points, "lidar_points", "terrain", "sheet_tiles")
+    endure(terrain.follow_points, "lidar_points", "sheet_tiles")
     assert_same_rows(tile_summaries(database.read("sheet_tiles")).toArrow(), expected.stream_terrain_tiles())
-    touched = database["lidar_points"].rows_of("terrain-1").select("sheet_id").distinct()
-    assert sorted_rows(database["sheet_tiles"].keys_of("terrain-1")) == sorted_rows(touched)
+
+
+def test_terrain_stream_rewrites_only_touched_sheets(spark, database, table, tmp_path):
+    arriving = str(tmp_path / "arriving")
+    for batch in ([("A", 0, *at(0, 0)), ("B", 0, *at(900, 0))], [("A", 1, *at(-200, 0))]):
+        done = finished_writes(database)
+        table("lidar_points", batch).write.parquet(arriving, mode="append")
+        terrain.follow_points(database, watch_folder(spark, arriving, "lidar_points")).awaitTermination()
+    (latest,) = (folder for folder in finished_writes(database).keys() - done if folder.parent.name == "sheet_tiles")
+    assert sorted_rows(spark.read.parquet(str(latest)), "sheet_id") == [("A",), ("A",)]
+    assert sorted_rows(database.read("sheet_tiles"), "sheet_id", "width") == [("A", 9), ("A", 32), ("B", 1)]
 
 
 def test_progress_stream(endure, database, expected):
-    endure(osm.follow_progress, "osm_responses", "progress", "import_progress")
+    endure(osm.follow_progress, "osm_responses", "import_progress")
     assert_same_rows(database.read("import_progress").toArrow(), expected.stream_import_progress())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -136,6 +137,8 @@ class Jobs:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("trackbed").setLevel(logging.INFO)
     spark = spark or build_session()
     if "job" in options:
         options.job(Jobs(spark, options))
@@ -143,8 +146,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "query":
         result = QUERIES[options.name](spark, options.input)
     else:
-        views.register_all(Database(spark, options.database) if options.database else InputTables(spark, options.input))
-        result = spark.sql(options.statement)
+        tables = Database(spark, options.database) if options.database else InputTables(spark, options.input)
+        result = views.run_sql(tables, options.statement)
     if options.output:
         result.write.parquet(options.output)
     else:

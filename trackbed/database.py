@@ -10,6 +10,7 @@ Nothing is ever overwritten or deleted here. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -27,6 +28,7 @@ from trackbed.schemas import TABLES, Schema
 # Upserts that may pile up before a table is written out whole again.
 UPSERTS_PER_SNAPSHOT = 16
 
+_log = logging.getLogger(__name__)
 _FOLDER_NAME = re.compile(r"(\d+)\.(snapshot|append|upsert)\.([\w.-]+)")
 
 
@@ -125,12 +127,14 @@ class Table:
 
     def _write(self, kind: str, rows: DataFrame, step: str) -> None:
         if self.has(step):
+            _log.info("Step %s has already written %s", step, self.path)
             return
         name = f"{1 + max((write.number for write in self._folders()), default=0):06d}.{kind}.{step}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A step name holds only letters, digits, '.', '_' and '-': {step!r}")
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.save(f"{self.path}/{name}", self.schema.file_format, partitionBy=self.schema.partition_by or None)
+        _log.info("Wrote %s/%s", self.path, name)
 
     def _folders(self) -> list[Write]:
         names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))

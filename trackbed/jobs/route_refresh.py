@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from trackbed.database import Database
 from trackbed.operators.keys import superseding
-from trackbed.operators.nearest import SegmentIndex
 from trackbed.plans import quality, speeds, surveys
 from trackbed.runtime import side_by_side, stage
 
@@ -29,16 +28,18 @@ def refresh_lines(database: Database, deliveries: DataFrame, run: str) -> None:
         applied.upsert(newest, run)
 
 
-def rebuild_tags(database: Database, run: str, index: SegmentIndex | None = None) -> None:
-    """Compute the shares of all routes."""
-    database.publish(TAGS, lambda: speeds.route_tags(database.read(LINES), database.read("osm_ways"), index), run)
+def rebuild_tags(database: Database, run: str, tagger: speeds.Tagger | None = None) -> None:
+    """Compute the shares of all routes. Without a ``tagger``, the database's ways are indexed for it."""
+    if not database[TAGS].has(run):
+        tagger = tagger or speeds.tagger(database.read("osm_ways"))
+        database[TAGS].replace(tagger(database.read(LINES)), run)
 
 
-def refresh_tags(database: Database, run: str, index: SegmentIndex | None = None) -> None:
-    """Replace all shares of the routes whose line ``run`` wrote."""
+def refresh_tags(database: Database, run: str, tagger: speeds.Tagger | None = None) -> None:
+    """Replace all shares of the routes whose line ``run`` wrote, and of no others."""
     if not database[TAGS].has(run):
-        changed = database[LINES].rows_of(run)
-        database[TAGS].upsert(speeds.route_tags(changed, database.read("osm_ways"), index), run, deleting=changed)
+        tagger, changed = tagger or speeds.tagger(database.read("osm_ways")), database[LINES].rows_of(run)
+        database[TAGS].upsert(tagger(changed), run, deleting=changed)
 
 
 def follow_way_changes(database: Database, run: str) -> DataFrame:

@@ -6,6 +6,8 @@ what is left falls into runs of one speed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from trackbed.operators.sequences import sum_along, with_neighbours
 from trackbed.plans import routes
 from trackbed.runtime import run_together, stage
 
+Tagger = Callable[[DataFrame], DataFrame]
+
 WAY_TAGS = ("electrified", "voltage", "gauge", "maxspeed", "tracks", "usage")
 
 # A way farther from a vertex than this is probably not the route's own track.
@@ -85,6 +89,7 @@ def way_runs(speeds: DataFrame) -> DataFrame:
 
 
 def runs_along(points: DataFrame, index: SegmentIndex) -> DataFrame:
+    """The ``way_runs`` of any route points ``relcislo, idx, lon, lat``."""
     return way_runs(speeds_along(points, index))
 
 
@@ -125,8 +130,15 @@ def electrification_shares(runs: DataFrame, ways: DataFrame) -> DataFrame:
     )
 
 
-def route_tags(lines: DataFrame, ways: DataFrame, index: SegmentIndex | None = None) -> DataFrame:
-    return electrification_shares(runs_along(routes.vertices_in_degrees(lines), index or way_index(ways)), ways)
+def route_tags(lines: DataFrame, ways: DataFrame) -> DataFrame:
+    """The ``electrification_shares`` of stored lines."""
+    return tagger(ways)(lines)
+
+
+def tagger(ways: DataFrame) -> Tagger:
+    """``route_tags`` for one set of lines after another, with the ways indexed only once."""
+    index = way_index(ways)
+    return lambda lines: electrification_shares(runs_along(routes.vertices_in_degrees(lines), index), ways)
 
 
 def changed_shares(old: DataFrame, new: DataFrame) -> DataFrame:

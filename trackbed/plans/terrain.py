@@ -11,7 +11,7 @@ from trackbed.operators.grid import CELL, cell_index
 from trackbed.operators.gridding import SheetGrids
 from trackbed.operators.lookups import Lookup
 from trackbed.operators.tiles import FINE_CELL_M, Footprints, sample_first_tile
-from trackbed.runtime import broadcast_if_small, spread, stage_measured
+from trackbed.runtime import BLOCK_ROWS, broadcast_if_small, spread, spread_by, stage_measured
 
 OVERVIEW_CELL_M = 30
 # Ground that moved by more than this was raised or dug away.
@@ -163,7 +163,8 @@ def _visible_cells(tiles: DataFrame) -> DataFrame:
     has_col = f"{x} BETWEEN west AND east AND {cell_index(x, FINE_CELL_M)} = cx"
     columns = "sequence(64 * word, least(64 * word + 63, width - 1))"
     return (
-        boxes.join(tiles.drop("elevations").hint("merge"), "rid")
+        spread_by(boxes, ["rid"], footprints.seen.count // BLOCK_ROWS.of(tiles))
+        .join(tiles.drop("elevations").hint("merge"), "rid")
         .selectExpr("*", "explode(sequence(0, int((width - 1) div 64))) AS word")
         .selectExpr("*", f"aggregate({columns}, 0L, (bits, c) -> bits | shiftleft(bigint({has_col}), c % 64)) AS bits")
         .selectExpr("*", "explode(sequence(0, height - 1)) AS r")

@@ -37,7 +37,7 @@ def even_route_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     (lines,) = read(spark, folder, LINES)
     even = routes.even_lines(lines)
-    views.offer_even_lines(even)
+    views.offer_even_lines("even_processed_routes_line", even)
     scratch(spark, folder)["short_routes"].replace(routes.too_short(lines, even), RUN)
     return even.points()
 

@@ -115,8 +115,8 @@ def route_tags_refresh(spark: SparkSession, folder: str) -> DataFrame:
     lines, ways, deliveries = read(spark, folder, LINES, "osm_ways", "route_deliveries")
     with side_by_side(spark) as start:
         start(route_refresh.refresh_lines, database, deliveries, RUN)
-        index = speeds.way_index(ways)
-        database[route_refresh.TAGS].replace(speeds.route_tags(lines, ways, index), SETUP)
-    route_refresh.refresh_tags(database, RUN, index)
+        tagger = speeds.tagger(ways)
+        database[route_refresh.TAGS].replace(tagger(lines), SETUP)
+    route_refresh.refresh_tags(database, RUN, tagger)
     tags = database[route_refresh.TAGS]
     return flag_keys(tags.read(), tags.keys_of(RUN), "refreshed")

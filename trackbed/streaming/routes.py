@@ -13,12 +13,12 @@ from trackbed.streaming import runner
 
 def follow_deliveries(database: Database, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the lines of each batch, then their shares. Ways count as they were when the stream started."""
-    index = speeds.way_index(database.read("osm_ways"))
+    tagger = speeds.tagger(database.read("osm_ways"))
     if not database[route_refresh.TAGS].exists():
-        route_refresh.rebuild_tags(database, "routes-start", index)
+        route_refresh.rebuild_tags(database, "routes-start", tagger)
 
     def apply(batch: DataFrame, step: str) -> None:
         route_refresh.refresh_lines(database, batch, step)
-        route_refresh.refresh_tags(database, step, index)
+        route_refresh.refresh_tags(database, step, tagger)
 
     return runner.start(database, "routes", deliveries, apply, every)

@@ -42,11 +42,14 @@ def start(
 ) -> StreamingQuery:
     """Call ``apply(batch, step)`` per batch: at intervals of ``every``, or else until caught up.
 
-    Progress is saved in the database under ``name``, and a restart goes on from there.
+    Progress is saved in the database under ``name``, and a restart goes on from there. Steps carry
+    the id of that saved progress, so a stream that starts afresh never skips a batch as known.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{database.folder}/streams/{name}")
-        .foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
-    )
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"{name}-{stream_id[:8]}-{number}")
+
+    progress = f"{database.folder}/streams/{name}"
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(apply_batch)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,35 +16,51 @@ from trackbed.plans import profiles, routes, speeds, stations
 from trackbed.schemas import STORED_TABLES
 
 
-def register_all(tables: Tables) -> None:
-    """Offer the stored tables and everything derived from them, as the tables are now."""
-    for name in STORED_TABLES:
-        tables.read(name).createOrReplaceTempView(name)
-    _, lines, ways, stops, fine, coarse = map(tables.read, STORED_TABLES)
-    vertices, even, index = routes.vertices_in_degrees(lines), routes.even_lines(lines), speeds.way_index(ways)
-    offer_even_lines(even)
+def run_sql(tables: Tables, statement: str) -> DataFrame:
+    """Run a statement after registering just the views and functions that it names."""
+    register(tables, {word.removeprefix("get_") for word in re.findall(r"\w+", statement.lower())})
+    return tables.spark.sql(statement)
+
 
-    relation = stations.station_relation(vertices, stops)
-    offer_station_places("station_relation", relation)
-    offer_station_places("even_station_relation", stations.even_station_relation(relation, even, stops))
+def register(tables: Tables, names: Collection[str] | None = None) -> None:
+    """Offer the stored tables and what is derived from them, or only ``names``, as the tables are now.
 
-    runs = offer_way_runs("route_line_ways", speeds.runs_along(vertices, index))
-    offer_way_runs("even_route_line_ways", speeds.runs_along(even.points(), index))
-    shares = speeds.electrification_shares(runs, ways).orderBy("relcislo", F.desc("tag_portion"))
-    shares.createOrReplaceTempView("processed_routes_tags")
+    Most of a derived view's work is done here, once, and not by every statement that reads it.
+    """
+    stored = {name: tables.read(name) for name in STORED_TABLES}
+    for name, rows in stored.items():
+        rows.createOrReplaceTempView(name)
+    lines, ways, stops = stored["processed_routes_line"], stored["osm_ways"], stored["all_stations"]
+    fine, coarse, vertices = stored["dmr_tiles"], stored["dtm_tiles"], routes.vertices_in_degrees(lines)
 
-    for name, profile in {
-        "processed_routes_line_dmr": profiles.fine_profile(lines, fine),
-        "even_processed_routes_line_dmr": profiles.even_fine_profile(even.points(), fine),
-        "processed_routes_line_dtm": profiles.coarse_profile(lines, coarse),
-        "even_processed_routes_line_dtm": profiles.even_coarse_profile(even.points(), coarse),
-    }.items():
-        profiles.profile_lines(profile).createOrReplaceTempView(name)
+    even = cache(lambda: routes.even_lines(lines))
+    index = cache(lambda: speeds.way_index(ways))
+    runs = cache(lambda: speeds.runs_along(vertices, index()))
+    places = cache(lambda: stations.station_relation(vertices, stops))
+    derived = {
+        "even_processed_routes_line": (offer_even_lines, even),
+        "station_relation": (offer_station_places, places),
+        "even_station_relation": (
+            offer_station_places, lambda: stations.even_station_relation(places(), even(), stops)
+        ),
+        "route_line_ways": (offer_way_runs, runs),
+        "even_route_line_ways": (offer_way_runs, lambda: speeds.runs_along(even().points(), index())),
+        "processed_routes_tags": (_offer_shares, lambda: speeds.electrification_shares(runs(), ways)),
+        "processed_routes_line_dmr": (_offer_profile, lambda: profiles.fine_profile(lines, fine)),
+        "even_processed_routes_line_dmr": (_offer_profile, lambda: profiles.even_fine_profile(even().points(), fine)),
+        "processed_routes_line_dtm": (_offer_profile, lambda: profiles.coarse_profile(lines, coarse)),
+        "even_processed_routes_line_dtm": (
+            _offer_profile, lambda: profiles.even_coarse_profile(even().points(), coarse)
+        ),
+    }
+    for name, (offer, compute) in derived.items():
+        if names is None or name in names:
+            offer(name, compute())
 
 
-def offer_even_lines(even: EvenLines) -> None:
-    """The view ``even_processed_routes_line``, with one line per route."""
-    make_lines(even.points(), "lon", "lat").createOrReplaceTempView("even_processed_routes_line")
+def offer_even_lines(name: str, even: EvenLines) -> None:
+    """The view ``name``, with one line per route."""
+    make_lines(even.points(), "lon", "lat").createOrReplaceTempView(name)
 
 
 def offer_station_places(name: str, places: DataFrame) -> DataFrame:
@@ -57,3 +77,11 @@ def offer_way_runs(name: str, runs: DataFrame) -> DataFrame:
         f" RETURN SELECT * FROM {name} WHERE relcislo = route ORDER BY start_order"
     )
     return runs
+
+
+def _offer_shares(name: str, shares: DataFrame) -> None:
+    shares.orderBy("relcislo", F.desc("tag_portion")).createOrReplaceTempView(name)
+
+
+def _offer_profile(name: str, profile: DataFrame) -> None:
+    profiles.profile_lines(profile).createOrReplaceTempView(name)
