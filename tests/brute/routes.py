@@ -116,14 +116,13 @@ class Routes(Base):
     def way_loose_ends(self):
         lines = {key: points(way["geom"]) for key, way in self.ways().items()}
         track, rows = g.Segments(lines), []
+        users = Counter(point for line in lines.values() for point in set(line))
         for key, line in lines.items():
-            for end in {*line[:1], *line[-1:]}:
-                gaps = [
-                    (round(gap, 10), other, gap) for other, gap in zip(track.keys, track.snap(*end)[1]) if gap <= 5e-5
-                ]
-                others = [gap for gap in gaps if gap[1] != key]
-                if others and not any(end in lines[other] for _, other, _ in others):
-                    rows.append((key, *end, *min(others)[1:]))
+            for tip, *rest in (line, line[::-1]) if line and line[0] != line[-1] else ():
+                back = next(point for point in rest if point != tip)
+                other, *snap, _ = track.nearest(*(a + (a - b) * 5e-5 / dist(tip, back) for a, b in zip(tip, back)))
+                if users[tip] == 1 and other != key:
+                    rows.append((key, *tip, other, dist(tip, snap)))
         return rows
 
     def route_shared_track(self):

@@ -57,6 +57,13 @@ def test_path_ignores_a_nearer_bridge_and_siding(table, tight):
     assert steps == [(0, 0, 1), (1, 0, 2), (2, 0, 3), (3, 1, 6)]
 
 
+def test_path_keeps_to_the_main_line_through_a_crowded_yard(table, tight):
+    tracks = [way(key, 20, (150, key - 30.5), (250, key - 29.5 + key % 7)) for key in range(2, 60)]
+    ways = table("osm_ways", [way(1, 100, (0, 0.1), (400, 0.1)), *tracks], tight)
+    points = routes.even_lines(table("processed_routes_line", [(1, [at(0, 0), at(395, 0)])], tight)).points()
+    assert sorted_rows(paths.match_paths(points, ways), "way_id", "start_order", "end_order") == [(1, 0, 38)]
+
+
 def test_conflation_cuts_out_the_track_that_follows_the_mapped_route(table):
     west = measured([at(east, 0, 300.0 + east) for east in range(-100, 201, 20)])
     east = measured([at(east, 0, 300.0 + east) for east in range(400, 199, -20)])

@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 from trackbed.functions.geometry import SEGMENT, box_distance, near_segment_box, norm, snap_to_segment
 from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.grid import CELL, cells_along, with_cell
-from trackbed.runtime import BLOCK_ROWS, CELL_ROWS, broadcast_if_small, spread_by, stage, stage_measured, union_all
+from trackbed.operators.proximity import keep_within
+from trackbed.runtime import (
+    BLOCK_ROWS,
+    CELL_ROWS,
+    TASK_ROWS,
+    broadcast_if_small,
+    spread_by,
+    stage,
+    stage_measured,
+    union_all,
+)
 
 # Distances this close to the least count as equal; the lowest line id then wins.
 TIE = 1e-12
@@ -29,6 +39,7 @@ _LEVEL_BITS = 3
 _SPLIT_BITS = 2
 # Parts smaller than this can't tell tied segments apart, so what is left is compared directly.
 _FINEST_CELL = 1e-9
+_PAIRS_PER_TASK = 5_000_000
 
 
 class SegmentIndex:
@@ -56,14 +67,7 @@ class SegmentIndex:
 
         ``keys`` identify a point. The new columns are null only if there are no segments at all.
         """
-        beside = f"point.cx = entry.cx AND point.cy = entry.cy AND {near_segment_box('lon', 'lat', self.reach)}"
-        entries = self.entries
-        if self.has_crowds:
-            crowded = self.nodes.where(f"level = 0 AND entries > {self.cell_rows}")
-            entries = entries.join(crowded.selectExpr("child_x AS cx", "child_y AS cy"), CELL, "anti")
-        located = with_cell(points, self.cell, "lon", "lat").alias("point")
-        pairs = located.join(broadcast_if_small(entries, self.filed.count).alias("entry"), F.expr(beside), "left")
-
+        pairs = self._beside(points, "left")
         unsettled = f"dist IS NULL OR dist > {double(self.reach - 2 * TIE)}"
         matched, seen = stage_measured(self._pick(pairs, keys, points.columns), open=f"count_if({unsettled})")
         if not seen.open or not self.filed.count:
@@ -71,6 +75,32 @@ class SegmentIndex:
         searched = self._search(matched.where(unsettled).selectExpr(*points.columns), keys, seen.open)
         return matched.where(f"NOT ({unsettled})").unionByName(searched)
 
+    def within_reach(self, points: DataFrame) -> DataFrame:
+        """Pair the points outside crowded cells with all segments within reach, and add their ``dist``."""
+        return keep_within(self._beside(points, "inner").drop(*CELL), ("lon", "lat"), self.reach)
+
+    def in_crowds(self, points: DataFrame) -> DataFrame:
+        """The points that ``within_reach`` leaves out."""
+        return with_cell(points, self.cell, "lon", "lat").join(self._crowded_cells(), CELL, "semi").drop(*CELL)
+
+    def on_own_line(self, points: DataFrame) -> DataFrame:
+        """Pair points that name a ``line_id`` with that line's segments within reach, crowded or not."""
+        entries = broadcast_if_small(self.entries, self.filed.count)
+        pairs = with_cell(points, self.cell, "lon", "lat").join(entries, ["line_id", *CELL])
+        return keep_within(pairs.drop(*CELL), ("lon", "lat"), self.reach)
+
+    def _crowded_cells(self) -> DataFrame:
+        crowded = self.nodes.where(f"level = 0 AND entries > {self.cell_rows}")
+        most = self.filed.count // self.cell_rows
+        return broadcast_if_small(crowded.selectExpr("child_x AS cx", "child_y AS cy"), most)
+
+    def _beside(self, points: DataFrame, how: str) -> DataFrame:
+        """Join points to the segments of their cell that may be within reach, unless the cell is crowded."""
+        beside = f"point.cx = entry.cx AND point.cy = entry.cy AND {near_segment_box('lon', 'lat', self.reach)}"
+        entries = self.entries.join(self._crowded_cells(), CELL, "anti") if self.has_crowds else self.entries
+        located = with_cell(points, self.cell, "lon", "lat").alias("point")
+        return located.join(broadcast_if_small(entries, self.filed.count).alias("entry"), F.expr(beside), how)
+
     def _pick(self, pairs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Of each point's nearest segments, the first one of the lowest line."""
         window = f"PARTITION BY {listed(keys)} ORDER BY line_id, seq"
@@ -135,19 +165,24 @@ class SegmentIndex:
 
     def _subdivide(self, positions: DataFrame, candidates: DataFrame) -> DataFrame:
         """Pair positions with the candidates of their cells, splitting cells that would give many pairs."""
+        # A split costs about as much as pairing one position per part, so it needs more to pay.
+        shared = f"rivals > {max(self.cell_rows // 32, 2)} AND count > {max(self.cell_rows // 16, 2)}"
         size, pairs = self.cell, []
-        while size > _FINEST_CELL:
+        while True:
             candidates = stage(candidates)
-            busy, seen = stage_measured(
+            cells, seen = stage_measured(
                 candidates.groupBy(*CELL)
                 .agg(F.expr("count(1) AS rivals"))
                 .join(positions.groupBy(*CELL).count(), CELL)
-                .where(f"rivals > {self.cell_rows} AND double(rivals) * count > {self.cell_rows**2}"),
+                .selectExpr("*", f"{shared} OR rivals > {BLOCK_ROWS.of(positions)} AS busy"),
                 fullest="max(rivals)",
+                pairs="sum(double(rivals) * count)",
+                busy_pairs="sum(IF(busy, double(rivals) * count, 0D))",
             )
-            if not seen.count:
-                break
-            pairs.append(positions.join(busy, CELL, "anti").join(candidates, CELL))
+            if seen.busy_pairs <= TASK_ROWS.of(cells) or size < _FINEST_CELL:
+                return union_all([*pairs, _pair_up(positions, candidates, seen.pairs)])
+            busy = cells.where("busy")
+            pairs.append(_pair_up(positions.join(busy, CELL, "anti"), candidates, seen.pairs - seen.busy_pairs))
             size /= 1 << _SPLIT_BITS
             positions = stage(with_cell(positions.join(busy, CELL, "semi").drop(*CELL), size, "lon", "lat"))
             parts = positions.selectExpr(
@@ -156,7 +191,10 @@ class SegmentIndex:
             inherited = candidates.withColumnsRenamed({"cx": "whole_x", "cy": "whole_y"})
             inherited = parts.join(inherited, ["whole_x", "whole_y"]).drop("whole_x", "whole_y")
             candidates = _possible_winners(inherited, size, seen.fullest)
-        return union_all([*pairs, positions.join(candidates, CELL)])
+
+
+def _pair_up(positions: DataFrame, candidates: DataFrame, pairs: float) -> DataFrame:
+    return spread_by(positions, CELL, int(pairs) // _PAIRS_PER_TASK).join(candidates.hint("merge"), CELL)
 
 
 def _possible_winners(candidates: DataFrame, size: float, fullest: int) -> DataFrame:

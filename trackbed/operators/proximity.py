@@ -29,7 +29,11 @@ def segments_within(
     points: DataFrame, at: tuple[str, str], segments: DataFrame, radius: float, cell: float
 ) -> DataFrame:
     """All pairs of a point and a segment within ``radius``, with their ``dist``."""
-    pairs = _join_cells(with_cell(points, cell, *at), cells_along(segments, cell, radius))
+    return keep_within(_join_cells(with_cell(points, cell, *at), cells_along(segments, cell, radius)), at, radius)
+
+
+def keep_within(pairs: DataFrame, at: tuple[str, str], radius: float) -> DataFrame:
+    """Of pairs of a point and a segment, those within ``radius``, with their ``dist``."""
     return (
         pairs.where(near_segment_box(*at, radius))
         .selectExpr("*", *snap_to_segment(*at))

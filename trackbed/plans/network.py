@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.crs import ellipsoid_metres
-from trackbed.functions.geometry import SEGMENT, z_order
-from trackbed.functions.sql import exprs
+from trackbed.functions.geometry import SEGMENT, distance, z_order
+from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.graphs import connected_components, star_edges, with_component_sizes
 from trackbed.operators.lines import segments, vertices
-from trackbed.operators.proximity import segments_within
+from trackbed.operators.nearest import SegmentIndex
 
-# A loose end this near to another way, about 4 m, was probably meant to join it.
+# How far, about 4 m, a loose end is prolonged to see whether it was meant to join another way.
 NEAR_MISS_DEG = 5e-5
 
-_CELL_DEG = 2**-10
 _LEVELS = ("usage", "electrified", "voltage")
 
 
@@ -53,18 +52,33 @@ def components(ways: DataFrame) -> DataFrame:
 
 
 def loose_ends(ways: DataFrame) -> DataFrame:
-    """Way ends that no other way shares although one passes close by, with the nearest such way."""
-    points = vertices(ways, "id", "size(geom) AS n_points")
-    ends = (
-        points.groupBy(*exprs("x AS lon", "y AS lat"))
-        .agg(*exprs("min(id) AS way_id", "min(id) = max(id) AND bool_or(idx IN (0, n_points - 1)) AS is_loose"))
-        .where("is_loose")
+    """Way ends that no other way shares although one lies just ahead, with that way and the gap to it.
+
+    Each such end is prolonged a little. If its own way is then no longer the nearest, it fell short.
+    """
+    # The point that an end is heading away from: the first that differs from it.
+    ends = listed(
+        f"struct({line}[0] AS tip, get(filter({line}, p -> p <> element_at(geom, {end})), 0) AS back)"
+        for line, end in (("geom", 1), ("reverse(geom)", -1))
+    )
+    stretch = f"{double(NEAR_MISS_DEG)} / {distance('back.x', 'back.y', 'tip.x', 'tip.y')}"
+    shared = vertices(ways, "id").groupBy("x", "y").agg(F.expr("min(id) < max(id) AS shared")).where("shared")
+    probes = (
+        ways.where("get(geom, 0) <> try_element_at(geom, -1)")
+        .selectExpr("id AS way_id", f"inline(array({ends}))")
+        .where("back IS NOT NULL")
+        .selectExpr(
+            "way_id",
+            "tip.*",
+            f"tip.x + (tip.x - back.x) * {stretch} AS lon",
+            f"tip.y + (tip.y - back.y) * {stretch} AS lat",
+        )
+        .join(shared, ["x", "y"], "anti")
     )
-    # Copies of a segment share its ends, so they are never the loose way, and the lowest stands for all.
-    track = segments(ways, "id").groupBy(*SEGMENT).agg(F.expr("min(id) AS near_way_id"))
+    gap = distance("x", "y", "snap_x", "snap_y")
     return (
-        segments_within(ends, ("lon", "lat"), track, NEAR_MISS_DEG, _CELL_DEG)
-        .where("near_way_id <> way_id")
-        .groupBy("way_id", "lon", "lat")
-        .agg(*exprs("min(struct(round(dist, 10), near_way_id)).near_way_id AS near_way_id", "min(dist) AS gap_deg"))
+        SegmentIndex(segments(ways, "id AS line_id"))
+        .nearest(probes, ["way_id", "x", "y"])
+        .where("line_id <> way_id")
+        .selectExpr("way_id", "x AS lon", "y AS lat", "line_id AS near_way_id", f"{gap} AS gap_deg")
     )

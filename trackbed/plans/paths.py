@@ -12,8 +12,9 @@ from trackbed.functions.geometry import distance
 from trackbed.functions.sql import double, exprs, listed
 from trackbed.kernels.paths import path_chooser
 from trackbed.operators.lines import segments
-from trackbed.operators.proximity import segments_within
+from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.sequences import sum_along, with_neighbours
+from trackbed.runtime import stage
 
 # Ways within this distance of a point, about 20 m, are its candidates.
 SEARCH_DEG = 2**-12
@@ -25,8 +26,8 @@ BREAK_COST = 40.0
 UNMAPPED_COST = 8.0
 # Blocks of a long route are searched with this many points of the next ones, to agree at the seams.
 OVERLAP_POINTS = 256
-
-_CELL_DEG = 2**-10
+# In a crowded yard, this many points on either side, at least, suggest ways to a point.
+YARD_STRETCH_POINTS = 4
 
 
 def match_paths(even_points: DataFrame, ways: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def match_paths(even_points: DataFrame, ways: DataFrame) -> DataFrame:
             "connected AND last_way_id = way_id AS stays",
         )
 
-    chosen = with_neighbours(_candidates(even_points, ways), choose, before=OVERLAP_POINTS, after=OVERLAP_POINTS)
+    candidates = _candidates(even_points.drop("z"), ways)
+    chosen = with_neighbours(candidates, choose, before=OVERLAP_POINTS, after=OVERLAP_POINTS)
     linked = with_neighbours(chosen, link, before=1)
     steps = exprs(
         "min(idx) AS start_order", "max(idx) AS end_order", f"avg(cost) * {double(OFFSET_UNIT_DEG)} AS mean_offset_deg"
@@ -74,11 +76,28 @@ def _candidates(points: DataFrame, ways: DataFrame) -> DataFrame:
         f"IF({distance('lon', 'lat', x, y)} <= {double(SEARCH_DEG)}, array(xxhash64({x}, {y})), array())"
         for x, y in (("ax", "ay"), ("bx", "by"))
     )
-    track = segments(ways, "id AS way_id").drop("idx")
-    return segments_within(points.drop("z"), ("lon", "lat"), track, SEARCH_DEG, _CELL_DEG).selectExpr(
+    index = SegmentIndex(segments(ways, "id AS line_id"), reach=SEARCH_DEG)
+    pairs = index.within_reach(points)
+    if index.has_crowds:
+        pairs = stage(pairs)
+        pairs = pairs.unionByName(_yard_candidates(index.in_crowds(points), pairs, index))
+    return pairs.selectExpr(
         "relcislo",
         "idx",
-        "way_id",
+        "line_id AS way_id",
         f"dist / {double(OFFSET_UNIT_DEG)} AS cost",
         f"CAST(concat({listed(gates)}) AS array<bigint>) AS gates",
     )
+
+
+def _yard_candidates(points: DataFrame, elsewhere: DataFrame, index: SegmentIndex) -> DataFrame:
+    """Candidates for points among hundreds of segments, where being within reach says nothing.
+
+    A way counts there if it is the nearest to the point or to one of its neighbours along the
+    route, or if the route enters the yard beside it.
+    """
+    points, stretch = stage(points), f"idx div {YARD_STRETCH_POINTS}"
+    nearby = ("relcislo", f"explode(sequence({stretch} - 1, {stretch} + 1)) AS stretch", "line_id")
+    followed = index.nearest(points, ["relcislo", "idx"]).selectExpr(*nearby).union(elsewhere.selectExpr(*nearby))
+    tried = points.selectExpr("*", f"{stretch} AS stretch").join(followed.distinct(), ["relcislo", "stretch"])
+    return index.on_own_line(tried.drop("stretch"))

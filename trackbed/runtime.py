@@ -40,7 +40,7 @@ TASK_ROWS = Limit("spark.trackbed.taskRows", 500_000)
 # Narrow rows that may be broadcast.
 BROADCAST_ROWS = Limit("spark.trackbed.broadcastRows", 1_000_000)
 # Entries of a grid cell that are compared one by one; a fuller cell is subdivided.
-CELL_ROWS = Limit("spark.trackbed.cellRows", 256)
+CELL_ROWS = Limit("spark.trackbed.cellRows", 512)
 
 # Compressed bytes that are worth a task of their own once their rows are exploded or decoded.
 BYTES_PER_TASK = 256 * 1024
