@@ -136,6 +136,7 @@ class Jobs:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in a new session unless one is given."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("trackbed").setLevel(logging.INFO)

@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackbed import filesystem
-from trackbed.runtime import shared_folder, side_by_side, union_all
+from trackbed.runtime import shared_folder, side_by_side
 from trackbed.schemas import TABLES, Schema
 
-# Upserts that may pile up before a table is written out whole again.
-UPSERTS_PER_SNAPSHOT = 16
+# After every so many upserts, a table is written out whole if they make up this share of its bytes.
+UPSERTS_PER_CHECK = 16
+UPSERT_SHARE = 0.1
 
 _log = logging.getLogger(__name__)
 _FOLDER_NAME = re.compile(r"(\d+)\.(snapshot|append|upsert)\.([\w.-]+)")
@@ -42,6 +43,8 @@ class Tables(Protocol):
 
 @dataclass(frozen=True, order=True)
 class Write:
+    """One subfolder of a table."""
+
     number: int
     kind: str
     step: str
@@ -58,6 +61,7 @@ class Table:
         self._finished: set[Write] = set()
 
     def has(self, step: str) -> bool:
+        """Whether ``step`` has finished writing this table."""
         return any(write.step == step for write in self._writes())
 
     def exists(self) -> bool:
@@ -71,27 +75,32 @@ class Table:
         if all(write.kind != "upsert" for write in writes):
             rows = self.spark.read.load([write.path for write in writes], self.schema.file_format, self.schema.ddl)
             return rows.selectExpr(*self.schema.columns)
-        rows = union_all(map(self._scan, writes)).where("_deleted IS NULL")
-        upserts = [write for write in writes[1:] if write.kind == "upsert"]
-        if upserts:
+        first, *later = writes
+        rows = self._scan([first])
+        if later:
+            rows = rows.union(self._scan(later))
+        if upserts := [write for write in later if write.kind == "upsert"]:
             same_key = " AND ".join(f"old.{name} = new.{name}" for name in self.schema.key)
-            keys = union_all(map(self._scan, upserts)).groupBy(*self.schema.key)
-            newest = keys.agg(F.expr("max(_write) AS _write")).alias("new")
-            rows = rows.alias("old").join(newest, F.expr(f"{same_key} AND old._write < new._write"), "anti")
-        return rows.drop("_deleted", "_write")
+            newest = self._scan(upserts).groupBy(*self.schema.key).agg(F.expr("max(_write) AS _write"))
+            rows = rows.alias("old").join(
+                newest.alias("new"), F.expr(f"{same_key} AND old._write < new._write"), "anti"
+            )
+        return _live(rows)
 
     def rows_of(self, step: str) -> DataFrame:
         """The rows that ``step`` wrote."""
-        return self._scan(self._write_of(step)).where("_deleted IS NULL").drop("_deleted", "_write")
+        return _live(self._scan([self._write_of(step)]))
 
     def keys_of(self, step: str) -> DataFrame:
         """The keys that ``step`` wrote or deleted."""
-        return self._scan(self._write_of(step)).selectExpr(*self.schema.key).distinct()
+        return self._scan([self._write_of(step)]).selectExpr(*self.schema.key).distinct()
 
     def replace(self, rows: DataFrame, step: str) -> None:
+        """Make ``rows`` the whole table, unless ``step`` has written before."""
         self._write("snapshot", self._conform(rows), step)
 
     def append(self, rows: DataFrame, step: str) -> None:
+        """Add ``rows``, unless ``step`` has written before."""
         self._write("append", self._conform(rows), step)
 
     def upsert(self, rows: DataFrame, step: str, deleting: DataFrame | None = None) -> None:
@@ -104,10 +113,11 @@ class Table:
             deleted = deleting.selectExpr(*self.schema.key, "true AS _deleted")
             change = change.unionByName(deleted, allowMissingColumns=True)
         self._write("upsert", change, step)
-        if sum(write.kind == "upsert" for write in _since_snapshot(self._writes())) >= UPSERTS_PER_SNAPSHOT:
+        if self._is_due_for_snapshot():
             self.replace(self.read(), f"{step}.whole")
 
     def delete(self, keys: DataFrame, step: str) -> None:
+        """Hide the rows with these keys, unless ``step`` has written before."""
         self.upsert(self.read().limit(0), step, deleting=keys)
 
     def stale_folders(self) -> list[str]:
@@ -121,9 +131,19 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._typed("{}"))
 
-    def _scan(self, write: Write) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema.ddl}, _deleted boolean").parquet(write.path)
-        return rows.withColumn("_write", F.expr(str(write.number)))
+    def _scan(self, writes: list[Write]) -> DataFrame:
+        """The rows and deletion marks of some writes, with the number of the write in ``_write``."""
+        rows = self.spark.read.schema(f"{self.schema.ddl}, _deleted boolean").parquet(*(write.path for write in writes))
+        from_folder = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '.', 1))"
+        return rows.withColumn("_write", F.expr(from_folder if len(writes) > 1 else str(writes[0].number)))
+
+    def _is_due_for_snapshot(self) -> bool:
+        writes = _since_snapshot(self._writes())
+        upserts = [write for write in writes if write.kind == "upsert"]
+        if not upserts or len(upserts) % UPSERTS_PER_CHECK:
+            return False
+        sizes = {write: filesystem.size_of(self.spark, write.path) for write in writes}
+        return sum(map(sizes.get, upserts)) >= UPSERT_SHARE * sum(sizes.values())
 
     def _write(self, kind: str, rows: DataFrame, step: str) -> None:
         if self.has(step):
@@ -156,6 +176,10 @@ class Table:
         raise LookupError(f"Step {step!r} has not written to {self.path}.")
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where("_deleted IS NULL").drop("_deleted", "_write")
+
+
 def _since_snapshot(writes: list[Write]) -> list[Write]:
     return writes[max((at for at, write in enumerate(writes) if write.kind == "snapshot"), default=0) :]
 

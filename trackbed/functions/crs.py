@@ -16,6 +16,8 @@ Formula = dict[str, str]
 
 @dataclass(frozen=True)
 class Ellipsoid:
+    """An ellipsoid with semi-axes ``a`` and ``b`` in metres, and eccentricity ``e``."""
+
     a: float
     inverse_flattening: float
 
@@ -66,6 +68,7 @@ LAEA_FALSE_NORTHING = 3210000
 
 
 def krovak_to_wgs84(shift: Helmert = NATIONAL_TO_WGS84) -> Formula:
+    """From EPSG:5514 metres to degrees: the inverse projection, then the datum shift."""
     return {
         **_KROVAK.inverse(),
         **_shift_datum(BESSEL, shift, WGS84),
@@ -75,6 +78,7 @@ def krovak_to_wgs84(shift: Helmert = NATIONAL_TO_WGS84) -> Formula:
 
 
 def wgs84_to_krovak(shift: Helmert = NATIONAL_TO_WGS84) -> Formula:
+    """From degrees to EPSG:5514 metres: the datum shift with its signs reversed, then the projection."""
     return {
         "_lon": "radians(_x)",
         "_lat": "radians(_y)",
@@ -84,6 +88,7 @@ def wgs84_to_krovak(shift: Helmert = NATIONAL_TO_WGS84) -> Formula:
 
 
 def wgs84_to_laea() -> Formula:
+    """From degrees to EPSG:3035 easting and northing. Its datum counts as WGS 84."""
     e, e2 = GRS80.e, GRS80.e2
 
     def area_below(sine: float) -> float:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 
 def exprs(*expressions: str) -> list[Column]:
+    """Columns for ``agg`` and ``groupBy``, which take no SQL text."""
     return [F.expr(expression) for expression in expressions]
 
 
 def named(expressions: dict[str, str]) -> list[str]:
+    """``expression AS name`` for each entry. In one ``selectExpr``, later ones may use earlier names."""
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 

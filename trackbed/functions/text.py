@@ -40,4 +40,5 @@ def utc_date(timestamp: str) -> str:
 
 
 def utc_monday(timestamp: str) -> str:
+    """The Monday that starts the UTC week of an instant."""
     return f"date_sub({utc_date(timestamp)}, weekday({utc_date(timestamp)}))"

@@ -39,12 +39,15 @@ class Intake:
         self.elements = elements_of(entries)
 
     def routes(self, catalogue: DataFrame, parent_id: int | None) -> DataFrame:
+        """The acceptable routes that ``catalogue`` lacks."""
         return self._accept(osm.route_candidates(self.elements, catalogue, parent_id), "routes", key="relcislo")
 
     def ways(self, country: Area) -> DataFrame:
+        """Every acceptable copy of a rail way."""
         return self._accept(osm.way_candidates(self.elements, country), "ways")
 
     def stations(self, country: Area) -> DataFrame:
+        """Every acceptable copy of a station, halt or stop."""
         return self._accept(osm.station_candidates(self.elements, country), "stations")
 
     def _accept(self, candidates: DataFrame, kind: str, key: str = "id") -> DataFrame:

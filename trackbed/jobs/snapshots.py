@@ -79,6 +79,7 @@ def export_route_profiles(database: Database, run: str) -> DataFrame:
 
 
 def read_exported_route(database: Database, relcislo: int) -> DataFrame:
+    """One route's rows of the export, without a scan of the others."""
     key = f"{relcislo:d}L"
     rows = database.read("route_profile_export").where(f"route_bucket = {_bucket(key)} AND relcislo = {key}")
     return rows.drop("route_bucket")

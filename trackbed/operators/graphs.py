@@ -44,6 +44,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def with_component_sizes(labels: DataFrame) -> DataFrame:
+    """Add ``size``, the number of nodes in each node's component."""
     return Lookup.of(labels, ["component"]).join(labels, salt="node")
 
 

@@ -17,6 +17,7 @@ def cell_index(value: str, size: float) -> str:
 
 
 def with_cell(points: DataFrame, size: float, x: str = "x", y: str = "y") -> DataFrame:
+    """Add the cell that holds each point."""
     return points.selectExpr("*", f"{cell_index(x, size)} AS cx", f"{cell_index(y, size)} AS cy")
 
 

@@ -19,6 +19,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *summaries: str) -> Lookup:
+        """The lookup of some aggregates over the groups of ``rows``."""
         return cls(rows.groupBy(*keys).agg(*exprs("count(1) AS size", *summaries)), keys)
 
     def join(self, rows: DataFrame, salt: str) -> DataFrame:

@@ -35,6 +35,7 @@ MEMBER_LINES = f"coalesce(filter(members, member -> {_IS_LINE}).geom, array())"
 
 
 def element_summaries(elements: DataFrame) -> DataFrame:
+    """Elements with their two main tags, and counts in place of their nested parts."""
     return elements.selectExpr(
         *ELEMENT_KEY,
         "element_type",

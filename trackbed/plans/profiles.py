@@ -49,6 +49,7 @@ def fine_profile(lines: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def even_fine_profile(even_points: DataFrame, tiles: DataFrame) -> DataFrame:
+    """``fine_profile`` of even points, which stay in degrees and are reprojected for the lookup only."""
     samples = sample_first_tile(to_krovak(even_points.drop("z")), tiles, how="inner")
     return smooth(samples, "lon", "lat", "terrain_z", FINE_SMOOTHING)
 
@@ -60,6 +61,7 @@ def coarse_profile(lines: DataFrame, tiles: DataFrame, flip: bool = False) -> Da
 
 
 def even_coarse_profile(even_points: DataFrame, tiles: DataFrame, flip: bool = False) -> DataFrame:
+    """``coarse_profile`` of even points, starting from their interpolated heights."""
     return smooth(repair_heights(even_points, tiles, flip), "lon", "lat", "repaired_z", COARSE_SMOOTHING)
 
 

@@ -23,6 +23,7 @@ SNAP_M = 0.01
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per delivery; rows with the same ``delivery_id`` are copies."""
     return first_per_key(deliveries, ["delivery_id"], "sent_at")
 
 

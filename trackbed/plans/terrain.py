@@ -43,6 +43,7 @@ def stored_tile_summaries(tiles: DataFrame, tile_size: int) -> DataFrame:
 
 
 def tile_footprints(tiles: DataFrame, table_name: str) -> DataFrame:
+    """Each tile's box and number of nodata cells, in place of its heights."""
     return spread(tiles).selectExpr(
         f"'{table_name}' AS table_name",
         "* EXCEPT (x0, y0, elevations)",

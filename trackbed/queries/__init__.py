@@ -21,8 +21,10 @@ RUN = "run"
 
 
 def read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The named input tables."""
     return [InputTables(spark, folder).read(name) for name in names]
 
 
 def scratch(spark: SparkSession, folder: str, copy: Sequence[str] = (), link: Sequence[str] = ()) -> Database:
+    """A new database with copies of the input tables that a job changes, and links to those it only reads."""
     return Database.scratch(InputTables(spark, folder), copy, link)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows multiply in spatial joins, so even a small partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A row may hold a whole tile, line or file, so the usual 4,096 rows per batch are too many.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -87,8 +87,10 @@ def elements_of(entries: DataFrame) -> DataFrame:
 
 
 def unusable_of(entries: DataFrame) -> DataFrame:
+    """The unusable responses among ``response_entries``, with their ``reason``."""
     return entries.where("reason IS NOT NULL").drop("pos", "element")
 
 
 def read_elements(responses: DataFrame) -> DataFrame:
+    """The elements of all usable responses."""
     return elements_of(response_entries(responses))

@@ -11,6 +11,8 @@ from trackbed.schemas import TABLES
 
 @dataclass(frozen=True)
 class InputTables:
+    """The tables in one folder, read with their declared schemas."""
+
     spark: SparkSession
     folder: str
 
