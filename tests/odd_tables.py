@@ -6,6 +6,7 @@ All of it is made up for the tests: names, addresses, and the deliberately broke
 from datetime import UTC, datetime, timedelta
 from math import cos, inf, nan, sin
 from random import Random
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ def measured(line):
 
 
 class OddRailway:
+    """The rows of all input tables, around a trunk line and its branch."""
+
     def __init__(self, seed=7):
         self.random = Random(seed)
         self.trunk = self.wander(0, 0, 0.4, 150)
@@ -66,6 +69,7 @@ class OddRailway:
         }
 
     def wander(self, east, north, heading, count):
+        """A winding line with some repeated vertices and implausible heights."""
         line = []
         for number in range(count):
             z = self.random.choices([300 + 6 * sin(number / 7), 0.0, 49.0, 50.0, 900.0], [30, 1, 1, 1, 1])[0]
@@ -76,16 +80,19 @@ class OddRailway:
         return line
 
     def mapped(self, line, offset=0.8):
+        """A surveyed line as the map has it: in degrees, and slightly off."""
         return [to_wgs84(x + offset, y - offset) for x, y, *_ in line]
 
     def scatter(self, east, north, spread):
         return degrees_at(east + self.random.uniform(-spread, spread), north + self.random.uniform(-spread, spread))
 
     def pieces(self, line, size=9):
+        """A line cut up, shuffled and partly reversed."""
         parts = [measured(line)[start : start + size + 1] for start in range(0, len(line) - 1, size)]
         return [part[:: self.random.choice([1, -1])] for part in self.random.sample(parts, len(parts))]
 
     def lines(self):
+        """Shared and reversed track, a ring, null, short and far-off lines, tile corners, a yard and copies."""
         ring = [at(round(300 + 60 * cos(k / 3), 2), round(-300 + 60 * sin(k / 3), 2)) for k in range(19)]
         lines = [
             self.trunk,
@@ -106,6 +113,7 @@ class OddRailway:
         return list(enumerate(lines, -1))
 
     def ways(self):
+        """The mapped track with copies and empty ways, a far diagonal, bridges, a dense yard and a star junction."""
         parts = [
             line[start : start + 7 : 2] for line in (self.trunk, self.branch) for start in range(0, len(line) - 2, 6)
         ]
@@ -137,11 +145,12 @@ class OddRailway:
         ]
 
     def stations(self):
+        """Stations along the track and off it, without a place, in a chain, in a crowd and on one spot."""
         places = [self.scatter(x - X0, y - Y0, 40) for x, y, _ in self.trunk[::12] + self.branch[::15]]
         places += [places[2], places[2], None, None, degrees_at(-500, 415), degrees_at(60_000, 9000), degrees_at(3, 3)]
         places += [degrees_at(2000 + 60 * step, 2000) for step in range(8)]
         places += [self.scatter(-500, 0, 120) for _ in range(70)] + [degrees_at(-2000, 0)] * 12
-        names = [None, "", "Lhota", "Lhota", "lhota", "Lhota ", "Žďár", "Žďár", "L'Arrêt"]
+        names = [None, "", "Lhota", "Lhota", "lhota", "Lhota ", "Žďár", normalize("NFD", "Žďár"), "L'Arrêt"]
         keys = self.random.sample(range(-5, 300), len(places))
         return [
             (key, self.random.choice(names) if number % 5 == 0 else f"Stop {key}", place)
@@ -152,6 +161,7 @@ class OddRailway:
         return [None if self.random.random() < holes else round(self.random.gauss(300, 4), 2) for _ in range(count)]
 
     def fine_tiles(self):
+        """Tiles that touch, repeat, overlap or hold no value, and a pile of them over the yard."""
         shapes = [
             (*at(0, 160)[:2], 32, 32), (*at(160, 160)[:2], 32, 7), (*at(160, 0)[:2], 32, 32), (*at(0, 160)[:2], 32, 32)
         ]
@@ -181,6 +191,8 @@ class OddRailway:
         return [(rid, "EU", x0, y0, 30.0, w, h, self.heights(w * h)) for rid, (x0, y0, w, h) in shapes.items()]
 
     def rings(self):
+        """A square country with an enclave and an island in it, and an exclave with slanted edges."""
+
         def square(west, south, side):
             return [
                 (west, south), (west + side, south), (west + side, south + side), (west, south + side), (west, south)
@@ -191,6 +203,7 @@ class OddRailway:
         return [(number, None if number % 2 else "outer", ring) for number, ring in enumerate(rings)]
 
     def deliveries(self):
+        """Sound routes, rings, branches, wide and tiny gaps and broken shapes, with repeated rows and keys."""
         a, b, c, d = measured([at(0, 0, 301.0), at(40, 0, 302.0), at(40, 40, 303.0), at(0, 40, 304.0)])
         near_b = [(b[0] + gap, b[1], 310.0, None) for gap in (0.001, 0.009, 0.017, -0.02)]
         shapes = [self.pieces(self.trunk[start : start + 60]) for start in range(0, 90, 15)]
@@ -231,6 +244,7 @@ class OddRailway:
         return [at(round(east + spot(0, side), 2), round(north + spot(0, side), 2), round(z, 2)) for z in heights]
 
     def laser_points(self):
+        """A dense sheet with a far stray point, overlapping and degenerate sheets; shuffled, with repeats."""
         sheets = {
             "HOT": self.cloud(-20, -20, 200, 1500) + [at(1400, 30), at(50, 50, 290.0), at(50, 50, 295.0)],
             "Ž": self.cloud(-540, -40, 90, 150),
@@ -242,7 +256,8 @@ class OddRailway:
         rows = [(sheet, 3 * seq, *point) for sheet, cloud in sheets.items() for seq, point in enumerate(cloud)]
         return self.random.sample(rows + rows[::9], len(rows + rows[::9]))
 
-    def responses(self):
+    def fetched_ways(self):
+        """Ways that cross or touch the border or have odd tags, and other copies of some of them."""
         home, beside = self.mapped(self.trunk[30:60:3], 0.1), self.mapped(self.branch[:9], 0.2)
         stored = {key: [degrees_at(0, -key), degrees_at(50, -key)] for key in (500, 501, 502)}
         lines = [
@@ -276,17 +291,21 @@ class OddRailway:
             element("way", 502, stored[502][::-1], railway="rail", electrified="no", maxspeed="60"),
             element("way", 801, home, railway="rail", usage="main"),
         ]
+        return ways, again
 
-        def stops(keys):
-            kinds, along = ["station", "halt", "stop", "signal"], self.trunk + self.branch
-            places = (self.scatter(x - X0, y - Y0, 50) for x, y, _ in self.random.choices(along, k=len(keys)))
-            return [
-                element(
-                    "node", key, at=place, railway=self.random.choice(kinds), name=f"New {self.random.randrange(30)}"
-                )
-                for key, place in zip(keys, places)
-            ]
+    def fetched_stops(self, keys):
+        """Stops along the track, often near each other or of the same name."""
+        kinds, along = ["station", "halt", "stop", "signal"], self.trunk + self.branch
+        places = (self.scatter(x - X0, y - Y0, 50) for x, y, _ in self.random.choices(along, k=len(keys)))
+        return [
+            element(
+                "node", key, at=place, railway=self.random.choice(kinds), name=f"New {self.random.randrange(30)}"
+            )
+            for key, place in zip(keys, places)
+        ]
 
+    def fetched_nodes(self):
+        """Stops on, inside and outside the border's rings, and stops that lack or overdo a field."""
         spots = [
             (14.0, 50.0),
             (15.0, 50.5),
@@ -303,7 +322,11 @@ class OddRailway:
             for n, tags in enumerate([{}, {"name": ""}, {"name": "n" * 254}, {"name": "n" * 255}, {"name": 'a "b"\\'}])
         ]
         nodes += [element("node", 600, at=(14.2,), railway="stop", name="Half"), element("node", None, railway="stop")]
+        return nodes
 
+    def fetched_relations(self):
+        """The parent relation, and routes of every shape with odd numbers and names."""
+        home = self.mapped(self.trunk[30:60:3], 0.1)
         a, b, c, d = home[:4]
         courses = [
             [[a, b], [c, b]], [[a, b], [b, c], [c, a]], [[a, b], [c, d]], [[a, b], [b, c], [b, d]], [[a]], [home, home]
@@ -324,7 +347,12 @@ class OddRailway:
         listing = element(
             "relation", 1, members=[member("relation", ref) for ref in [*range(40, 56), 40, 0, 24, 25, 26, 27]]
         )
+        return listing, relations
 
+    def responses(self):
+        """Usable responses, out of order and over several weeks, and every kind of unusable one."""
+        (ways, again), nodes, stops = self.fetched_ways(), self.fetched_nodes(), self.fetched_stops
+        listing, relations = self.fetched_relations()
         usable = [
             ("ways", 9, body(*ways)),
             ("ways", 2, body(*again, indent=2)),
@@ -350,6 +378,8 @@ class OddRailway:
         ]
 
     def feeds(self):
+        """Registries and feeds in several namespaces, with repeated, misplaced, absent and cut-off entries."""
+
         def queries(*feeds):
             return "".join(f'<Query d:spatial_dataset_identifier_code="{feed}"/>' for feed in feeds)
 
@@ -381,6 +411,7 @@ class OddRailway:
         ]
 
     def files(self):
+        """Shapefile sets, archives and images: whole, incomplete, cut short or empty."""
         axes = [
             [measured(line)] for line in (self.trunk[:40], self.trunk[30:58], self.branch, self.branch, self.trunk[:1])
         ]

@@ -9,9 +9,10 @@ import pytest
 from tests.brute.base import points
 from tests.brute.terrain import cut_into_tiles
 from tests.compare import assert_same_rows, sorted_rows
-from tests.odd_tables import MONDAY, at, measured
+from tests.odd_tables import MONDAY, at, degrees_at, measured
 from tests.stops import finished_writes, stopped_before
 from trackbed.jobs import build, downloads, osm_import, route_refresh, shapefile_import, snapshots, terrain_load
+from trackbed.plans import speeds
 
 LINES = "processed_routes_line"
 
@@ -91,6 +92,17 @@ def test_upserting_ways_again_changes_none(database, odd):
     assert database["osm_ways"].keys_of("second").isEmpty()
 
 
+def test_a_way_change_reaches_far_routes_but_spares_those_on_other_track(table):
+    def way(key, electrified, north):
+        return key, electrified, None, None, 80, None, None, [degrees_at(0, north), degrees_at(100, north)]
+
+    lines = table(LINES, [(key, [at(0, north), at(100, north)]) for key, north in enumerate((0, 1000, 90_000))])
+    added = way(2, "contact_line", 1001)
+    affected, shares = speeds.retag(lines, table("osm_ways", [way(1, "no", 1), added]), table("osm_ways", [added]))
+    assert sorted_rows(affected) == [(1,), (2,)]
+    assert sorted_rows(shares, "relcislo", "tag_value") == [(1, "contact_line"), (2, "contact_line")]
+
+
 def test_weekly_imports_resume_after_the_last_finished_week(database, odd, expected):
     database["weekly_stations"].replace(odd.read("all_stations").selectExpr("*", "NULL AS added_week"), "start")
     run = partial(osm_import.import_stations_weekly, database, odd.read("osm_responses"), odd.read("border_rings"), "w")

@@ -59,9 +59,11 @@ class Jobs:
         build.check_integrity(self._database)
 
     def import_map(self) -> None:
-        """Add new routes, ways and stations from map responses."""
+        """Add new routes, ways and stations from map responses, and update the electrification shares."""
         stages, parent = self._options.stage or tuple(osm_import.STAGES), self._options.parent
         osm_import.import_map(self._database, *self._map(), self._run, stages, parent)
+        if "ways" in stages:
+            route_refresh.follow_way_changes(self._database, self._run)
         osm_import.import_report(self._database, self._run).show(truncate=False)
 
     def update_ways(self) -> None:

@@ -45,13 +45,15 @@ def refresh_tags(database: Database, run: str, tagger: speeds.Tagger | None = No
 def follow_way_changes(database: Database, run: str) -> DataFrame:
     """Bring the shares in line with the ways as ``run`` left them, and return those that moved.
 
-    A way can become the nearest at any distance, so all routes are matched again. Only those
-    whose shares moved are rewritten.
+    Only the routes that a changed way can affect are matched again, which includes all that run
+    far from any way. Of those, only the ones whose shares moved are rewritten.
     """
-    tags = database[TAGS]
+    tags, ways = database[TAGS], database["osm_ways"]
     if not tags.has(run):
-        fresh = stage(speeds.route_tags(database.read(LINES), database.read("osm_ways")))
-        moved = stage(speeds.changed_shares(tags.read(), fresh).selectExpr("relcislo").distinct())
+        changed = ways.rows_of(run).union(ways.read(before=run).join(ways.keys_of(run), "id", "semi"))
+        affected, fresh = speeds.retag(database.read(LINES), ways.read(), changed)
+        fresh, stale = stage(fresh), tags.read().join(affected, "relcislo", "semi")
+        moved = stage(speeds.changed_shares(stale, fresh).selectExpr("relcislo").distinct())
         tags.upsert(fresh.join(moved, "relcislo", "semi"), run, deleting=moved)
     return speeds.changed_shares(tags.read(before=run).join(tags.keys_of(run), "relcislo", "semi"), tags.rows_of(run))
 

@@ -89,6 +89,17 @@ class SegmentIndex:
         pairs = with_cell(points, self.cell, "lon", "lat").join(entries, ["line_id", *CELL])
         return keep_within(pairs.drop(*CELL), ("lon", "lat"), self.reach)
 
+    def exposed_to(self, points: DataFrame, changed: DataFrame) -> DataFrame:
+        """The points whose nearest line may depend on the ``changed`` segments, added here or removed.
+
+        A point in an occupied cell has a segment within about one cell, so nothing farther off can
+        matter to it. Any other point is taken to be exposed.
+        """
+        disturbed = cells_along(changed, self.cell, sqrt(2) * (self.cell + self.reach) * 1.01).selectExpr(*CELL)
+        occupied = self.nodes.where("level = 0").selectExpr("child_x AS cx", "child_y AS cy")
+        quiet = broadcast_if_small(occupied.join(disturbed.distinct(), CELL, "anti"), self.pyramid.count)
+        return with_cell(points, self.cell, "lon", "lat").join(quiet, CELL, "anti").drop(*CELL)
+
     def _crowded_cells(self) -> DataFrame:
         crowded = self.nodes.where(f"level = 0 AND entries > {self.cell_rows}")
         most = self.filed.count // self.cell_rows

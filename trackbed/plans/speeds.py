@@ -18,7 +18,7 @@ from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.reproject import to_wgs84
 from trackbed.operators.sequences import sum_along, with_neighbours
 from trackbed.plans import routes
-from trackbed.runtime import run_together, stage
+from trackbed.runtime import run_together, stage, stage_join_side
 
 Tagger = Callable[[DataFrame], DataFrame]
 
@@ -141,6 +141,15 @@ def tagger(ways: DataFrame) -> Tagger:
     return lambda lines: electrification_shares(runs_along(routes.vertices_in_degrees(lines), index), ways)
 
 
+def retag(lines: DataFrame, ways: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The routes that ``changed`` ways, in their old and new form, can affect, and their shares on ``ways``."""
+    index = way_index(ways)
+    exposed = index.exposed_to(routes.vertices_in_degrees(lines), segments(changed))
+    affected = stage_join_side(exposed.selectExpr("relcislo").distinct())
+    runs = runs_along(routes.vertices_in_degrees(lines.join(affected, "relcislo", "semi")), index)
+    return affected, electrification_shares(runs, ways)
+
+
 def changed_shares(old: DataFrame, new: DataFrame) -> DataFrame:
     """The shares that differ between two tag tables, or that only one of them has."""
     key = ["relcislo", "tag_value", "defaulted"]
