@@ -365,7 +365,7 @@ class OddRailway:
             ("route", 1, body(element("relation", 42, name="Earlier copy"))),
             ("ways", 1, body()),
         ]
-        lost = body(element("way", 999, home, railway="rail"))
+        lost = body(element("way", 999, self.mapped(self.branch), railway="rail"))
         broken = [
             None, "", "<html>Busy</html>", lost[:-1], lost[:-2], lost + "}", lost + lost, f"{lost},{lost}", f"[{lost}]"
         ]

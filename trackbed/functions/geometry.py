@@ -20,13 +20,20 @@ def box_distance(x: str, y: str) -> str:
     return norm(f"greatest(west - {x}, {x} - east, 0D)", f"greatest(south - {y}, {y} - north, 0D)")
 
 
-def near_segment_box(x: str, y: str, reach: float) -> str:
-    """A cheap test that holds for every position within ``reach`` of the segment."""
-    return " AND ".join(
+def beside_segment(x: str, y: str, reach: float) -> str:
+    """A cheap test that holds for every position within ``reach`` of the segment, and few others."""
+    in_box = " AND ".join(
         f"{value} >= least(a{axis}, b{axis}) - {double(reach)}"
         f" AND {value} <= greatest(a{axis}, b{axis}) + {double(reach)}"
         for axis, value in (("x", x), ("y", y))
     )
+    across = f"abs(({x} - ax) * (by - ay) - ({y} - ay) * (bx - ax))"
+    return f"{in_box} AND {across} <= {double(1.001 * reach)} * {distance(*SEGMENT)}"
+
+
+def past_segment_start(x: str, y: str) -> str:
+    """Positive where a position projects beyond the segment's start; its squared length at the end."""
+    return f"({x} - ax) * (bx - ax) + ({y} - ay) * (by - ay)"
 
 
 def snap_to_segment(x: str, y: str) -> list[str]:
@@ -34,7 +41,7 @@ def snap_to_segment(x: str, y: str) -> list[str]:
 
     An end is returned as stored, so segments that share it give exactly the same distance.
     """
-    towards = f"({x} - ax) * (bx - ax) + ({y} - ay) * (by - ay)"
+    towards = past_segment_start(x, y)
     blend = "CASE WHEN along <= 0 THEN a{0} WHEN along >= 1 THEN b{0} ELSE a{0} + along * (b{0} - a{0}) END"
     return [
         f"coalesce(try_divide({towards}, (bx - ax) * (bx - ax) + (by - ay) * (by - ay)), 0D) AS along",

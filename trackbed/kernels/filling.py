@@ -69,8 +69,14 @@ def _nearest_in_rows(measured: np.ndarray, direction: int, least: int, reach: in
 
 
 def _nearest_over_rows(in_rows: np.ndarray, least: int, reach: int, cells: int) -> np.ndarray:
-    nearest = np.full(in_rows.shape, (reach + 1) ** 2 * cells)
+    """The best of ``in_rows`` over the rows from ``least`` to ``reach`` further down."""
+    none = (reach + 1) ** 2 * cells
+    nearest = np.full(in_rows.shape, none)
+    # What any row from here on could offer at best, were it no rows away.
+    to_come = np.minimum.accumulate(in_rows[::-1])[::-1]
     for offset in range(least, min(reach + 1, len(in_rows))):
-        reached = nearest[: len(in_rows) - offset]
-        np.minimum(reached, in_rows[offset:] + offset * offset * cells, out=reached)
+        reached, penalty = nearest[: len(in_rows) - offset], offset * offset * cells
+        if offset % 8 == 7 and (to_come[offset:] + penalty >= reached).all():
+            break
+        np.minimum(reached, in_rows[offset:] + penalty, out=reached)
     return nearest

@@ -15,7 +15,7 @@ from math import ceil, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.geometry import SEGMENT, box_distance, near_segment_box, norm, snap_to_segment
+from trackbed.functions.geometry import SEGMENT, beside_segment, box_distance, norm, past_segment_start, snap_to_segment
 from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.grid import CELL, cells_along, with_cell
 from trackbed.operators.proximity import keep_within
@@ -43,7 +43,7 @@ _PAIRS_PER_TASK = 5_000_000
 
 
 class SegmentIndex:
-    """Segments ``line_id, idx, ax, ay, bx, by`` in degrees, staged for nearest-line joins.
+    """All segments ``line_id, idx, ax, ay, bx, by`` of some lines in degrees, staged for nearest-line joins.
 
     Any further columns are handed to the points that a segment wins.
     """
@@ -67,7 +67,8 @@ class SegmentIndex:
 
         ``keys`` identify a point. The new columns are null only if there are no segments at all.
         """
-        pairs = self._beside(points, "left")
+        # Where a segment's start is its nearest point, the segment before it is as near and comes first.
+        pairs = self._beside(points, "left", f"seq = 0 OR {past_segment_start('lon', 'lat')} > 0")
         unsettled = f"dist IS NULL OR dist > {double(self.reach - 2 * TIE)}"
         matched, seen = stage_measured(self._pick(pairs, keys, points.columns), open=f"count_if({unsettled})")
         if not seen.open or not self.filed.count:
@@ -105,12 +106,13 @@ class SegmentIndex:
         most = self.filed.count // self.cell_rows
         return broadcast_if_small(crowded.selectExpr("child_x AS cx", "child_y AS cy"), most)
 
-    def _beside(self, points: DataFrame, how: str) -> DataFrame:
+    def _beside(self, points: DataFrame, how: str, wanted: str = "true") -> DataFrame:
         """Join points to the segments of their cell that may be within reach, unless the cell is crowded."""
-        beside = f"point.cx = entry.cx AND point.cy = entry.cy AND {near_segment_box('lon', 'lat', self.reach)}"
+        beside = f"point.cx = entry.cx AND point.cy = entry.cy AND {beside_segment('lon', 'lat', self.reach)}"
         entries = self.entries.join(self._crowded_cells(), CELL, "anti") if self.has_crowds else self.entries
         located = with_cell(points, self.cell, "lon", "lat").alias("point")
-        return located.join(broadcast_if_small(entries, self.filed.count).alias("entry"), F.expr(beside), how)
+        entries = broadcast_if_small(entries, self.filed.count).alias("entry")
+        return located.join(entries, F.expr(f"{beside} AND ({wanted})"), how)
 
     def _pick(self, pairs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Of each point's nearest segments, the first one of the lowest line."""

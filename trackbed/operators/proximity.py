@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.geometry import box_distance, distance, near_segment_box, snap_to_segment
+from trackbed.functions.geometry import beside_segment, box_distance, distance, snap_to_segment
 from trackbed.functions.raster import BOX
 from trackbed.functions.sql import computed_once, double, exprs
 from trackbed.operators.grid import CELL, cells_along, cells_around, with_cell
@@ -35,7 +35,7 @@ def segments_within(
 def keep_within(pairs: DataFrame, at: tuple[str, str], radius: float) -> DataFrame:
     """Of pairs of a point and a segment, those within ``radius``, with their ``dist``."""
     return (
-        pairs.where(near_segment_box(*at, radius))
+        pairs.where(beside_segment(*at, radius))
         .selectExpr("*", *snap_to_segment(*at))
         .selectExpr(*pairs.columns, computed_once("dist"))
         .where(f"dist <= {double(radius)}")

@@ -39,8 +39,8 @@ class Footprints:
         self.tiles, self.cell = tiles, cell
         boxes = tiles.selectExpr("rid", *FOOTPRINT, "width * height AS n_cells")
         terrain_cells = f"sum(IF({self.is_first_cell()}, n_cells, 0))"
-        filed, self.seen = stage_measured(cells_of_boxes(boxes, cell), terrain_cells=terrain_cells)
-        self.filed = _thin_piles(filed, cell) if visible_only else filed
+        self._unthinned, self.seen = stage_measured(cells_of_boxes(boxes, cell), terrain_cells=terrain_cells)
+        self.filed = _thin_piles(self._unthinned, cell) if visible_only else self._unthinned
 
     def join(self, points: DataFrame, at: At, how: str) -> DataFrame:
         """Join points to the ``rid`` of the footprints that hold them."""
@@ -62,6 +62,14 @@ class Footprints:
             .where("rid_a < rid_b AND west < east AND south < north")
         )
 
+    def hidden_boxes(self) -> DataFrame:
+        """Boxes that together make up the part of each tile ``rid`` that earlier tiles hold."""
+        hidden = self.overlaps().selectExpr("rid_b AS rid", *BOX).distinct()
+        if self.filed is self._unthinned:
+            return hidden
+        square = (f"({index}) * {double(self.cell)}" for index in ("cx", "cy", "cx + 1", "cy + 1"))
+        return hidden.union(self._unthinned.join(self.filed, ["rid", *CELL], "anti").selectExpr("rid", *square))
+
     def is_first_cell(self) -> str:
         """Holds in exactly one of the cells of a box."""
         return f"cx = {cell_index('west', self.cell)} AND cy = {cell_index('south', self.cell)}"

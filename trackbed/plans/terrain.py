@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.raster import BOX, FOOTPRINT, HEIGHT_SUMMARY, VALID_CELLS, centre_x, centre_y, height_at
-from trackbed.functions.sql import double, exprs
-from trackbed.operators.grid import CELL, cell_index
+from trackbed.functions.raster import FOOTPRINT, HEIGHT_SUMMARY, VALID_CELLS, centre_x, centre_y, height_at
+from trackbed.functions.sql import computed_once, double, exprs
 from trackbed.operators.gridding import SheetGrids
 from trackbed.operators.lookups import Lookup
-from trackbed.operators.tiles import FINE_CELL_M, Footprints, sample_first_tile
-from trackbed.runtime import BLOCK_ROWS, broadcast_if_small, spread, spread_by, stage_measured
+from trackbed.operators.tiles import Footprints, sample_first_tile
+from trackbed.runtime import broadcast_if_small, spread, stage_measured
 
 OVERVIEW_CELL_M = 30
 # Ground that moved by more than this was raised or dug away.
@@ -81,17 +80,15 @@ def raster_profile(tile_footprints: DataFrame) -> DataFrame:
 def overview(tiles: DataFrame, cell: float = OVERVIEW_CELL_M) -> DataFrame:
     """One seamless coarser grid over all sheets. Where tiles overlap, only the earliest counts.
 
-    Which cells count follows from footprints alone and travels as a bit mask per tile, so cells
-    are aggregated where their tile lies and never shuffled one by one.
+    Which cells are hidden follows from footprints alone and travels as a bit mask per overlapped
+    tile, so cells are aggregated where their tile lies and never shuffled one by one.
     """
-    masks, seen = stage_measured(_visible_cells(tiles), words="coalesce(sum(size(visible)), 0)")
-    column, row = "64 * word + bit", "r"
-    heights = "slice(elevations, r * width + 64 * word + 1, least(width - 64 * word, 64))"
+    masks, seen = stage_measured(_hidden_cells(tiles), words="coalesce(sum(size(hidden)), 0)")
+    column, row = "pos % width", "pos div width"
     return (
-        tiles.join(broadcast_if_small(masks, seen.words), "rid")
-        .selectExpr("x0", "y0", "cell", "width", "elevations", "inline(visible)")
-        .selectExpr("*", f"posexplode({heights}) AS (bit, z)")
-        .where("z IS NOT NULL AND bit_get(bits, bit) = 1")
+        tiles.join(broadcast_if_small(masks, seen.words), "rid", "left")
+        .selectExpr("x0", "y0", "cell", "width", "hidden", "posexplode(elevations) AS (pos, z)")
+        .where("z IS NOT NULL AND bit_get(coalesce(hidden[pos div 64], 0L), pos % 64) = 0")
         .groupBy(
             *exprs(
                 f"floor({centre_x(column)} / {double(cell)}) AS grid_x",
@@ -151,28 +148,17 @@ def ground_change(points: DataFrame, tiles: DataFrame) -> DataFrame:
     return compared.groupBy("sheet_id").agg(*summary)
 
 
-def _visible_cells(tiles: DataFrame) -> DataFrame:
-    """``rid, visible``: the cells whose centre no earlier tile holds, as ``bits`` per row ``r`` and 64 columns.
-
-    Within each square of the footprint grid, these are the tile's cells less those under an overlap.
-    """
-    footprints = Footprints(tiles)
-    boxes = footprints.filed.selectExpr(*CELL, *BOX, "rid", "false AS hides").union(
-        footprints.overlaps().selectExpr(*CELL, *BOX, "rid_b", "true")
-    )
-    x, y = centre_x("c"), centre_y("r")
-    has_col = f"{x} BETWEEN west AND east AND {cell_index(x, FINE_CELL_M)} = cx"
-    columns = "sequence(64 * word, least(64 * word + 63, width - 1))"
+def _hidden_cells(tiles: DataFrame) -> DataFrame:
+    """``rid, hidden``: the cells whose centre an earlier tile holds, as a map of 64-bit words."""
+    boxes = Footprints(tiles).hidden_boxes()
     return (
-        spread_by(boxes, ["rid"], footprints.seen.count // BLOCK_ROWS.of(tiles))
-        .join(tiles.drop("elevations").hint("merge"), "rid")
-        .selectExpr("*", "explode(sequence(0, int((width - 1) div 64))) AS word")
-        .selectExpr("*", f"aggregate({columns}, 0L, (bits, c) -> bits | shiftleft(bigint({has_col}), c % 64)) AS bits")
-        .selectExpr("*", "explode(sequence(0, height - 1)) AS r")
-        .where(f"{y} BETWEEN south AND north AND {cell_index(y, FINE_CELL_M)} = cy")
-        .groupBy("rid", "r", "word")
-        .agg(F.expr("bit_or(bits) & ~bit_or(IF(hides, bits, 0L)) AS bits"))
-        .where("bits <> 0")
+        boxes.join(tiles.drop("elevations"), "rid")
+        .selectExpr("rid", "width", computed_once(_COLS_IN_BOX, _ROWS_IN_BOX))
+        .selectExpr("*", "explode(box_rows) AS r")
+        .selectExpr("*", "explode(box_cols) AS c")
+        .selectExpr("rid", "r * width + c AS pos")
+        .groupBy("rid", F.expr("pos div 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, pos % 64)) AS bits"))
         .groupBy("rid")
-        .agg(F.expr("collect_list(struct(r, word, bits)) AS visible"))
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS hidden"))
     )
