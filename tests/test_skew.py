@@ -10,8 +10,8 @@ from tests.brute.geometry import Segments
 from tests.compare import assert_same_rows, plan_of, sorted_rows
 from trackbed.operators.graphs import connected_components
 from trackbed.operators.nearest import SegmentIndex
-from trackbed.operators.proximity import lower_neighbours
-from trackbed.operators.tiles import Footprints
+from trackbed.operators.proximity import lower_neighbours, pairs_within
+from trackbed.operators.tiles import Footprints, sample_first_tile
 from trackbed.plans import lidar, routes, stations
 
 
@@ -57,6 +57,31 @@ def test_pile_of_tiles_is_thinned_before_points_meet_it(table, tight):
     assert Footprints(table("dmr_tiles", pile, tight)).filed.count() < 300
 
 
+@pytest.fixture
+def hot_points(spark):
+    """Points of which a third lie on one spot, in a session that finds a few kilobytes skewed."""
+    session = spark.newSession()
+    session.conf.set("spark.trackbed.broadcastRows", "0")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    return session.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id * 5) + 1D AS x", "-1D AS y")
+
+
+def test_hot_tile_is_split_over_tasks(table, hot_points):
+    tiles = table("dmr_tiles", [(1, "S", 0.0, 0.0, 5.0, 1, 1, [200.0])], hot_points.sparkSession)
+    found = sample_first_tile(hot_points, tiles).selectExpr("count(terrain_z)", "count(1)")
+    assert sorted_rows(found) == [(20_000, 60_000)]
+    assert "skew=true" in plan_of(found)
+
+
+def test_hot_cell_is_split_over_tasks(hot_points):
+    spot = hot_points.sparkSession.sql("SELECT 1D AS east, -2D AS north")
+    found = pairs_within(hot_points, ("x", "y"), spot, ("east", "north"), 2.0).selectExpr("count(1)", "max(id)")
+    assert sorted_rows(found) == [(20_000, 59_997)]
+    assert "skew=true" in plan_of(found)
+
+
 def test_coverage_estimate_ignores_order_and_repeats(spark):
     cloud = spark.range(60_000, numPartitions=1).selectExpr("'S' AS sheet_id", "id * 5D AS x", "0D AS y", "1D AS z")
     once, again = (

@@ -5,6 +5,8 @@ Nearness is plane distance in degrees, so the reach is about 111 m north-south a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from trackbed.runtime import run_together, stage, stage_join_side
 RADIUS_DEG = 0.001
 
 _PAIR = ("relcislo", "station_id")
+_SPOT = ("station_lon", "station_lat")
 
 
 def positions(stations: DataFrame) -> DataFrame:
@@ -35,12 +38,18 @@ def positions(stations: DataFrame) -> DataFrame:
 
 def vertex_pairs(vertices: DataFrame, stations: DataFrame) -> DataFrame:
     """Vertices in degrees joined to every station within the radius, with their ``dist``."""
-    return pairs_within(vertices, ("lon", "lat"), positions(stations), ("station_lon", "station_lat"), RADIUS_DEG)
+    return pairs_within(vertices, ("lon", "lat"), positions(stations), _SPOT, RADIUS_DEG)
 
 
 def station_relation(vertices: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per route and station within the radius of one of its vertices, the nearest such vertex."""
-    return _closest(vertex_pairs(vertices, stations), "dist, idx")
+    """Per route and station within the radius of one of its vertices, the nearest such vertex.
+
+    Stations on the same spot are placed together, so their copies don't multiply the comparisons.
+    """
+    located = positions(stations)
+    pairs = pairs_within(vertices, ("lon", "lat"), located.selectExpr(*_SPOT).distinct(), _SPOT, RADIUS_DEG)
+    placed = _closest(pairs, ["relcislo", *_SPOT], "dist, idx").join(located, list(_SPOT))
+    return placed.selectExpr(*_PAIR, "station_order", "lon", "lat")
 
 
 def even_station_relation(relation: DataFrame, even: EvenLines, stations: DataFrame) -> DataFrame:
@@ -49,21 +58,20 @@ def even_station_relation(relation: DataFrame, even: EvenLines, stations: DataFr
     No vertex is more than one step from an even point, so only the points within a step beyond
     the pair's vertex can be the nearest. The rest of the route is never compared.
     """
-    away = distance("lon", "lat", "station_lon", "station_lat")
+    away, size = distance("lon", "lat", *_SPOT), 2 * RADIUS_DEG
     searches = (
         relation.join(positions(stations), "station_id")
         .join(even.routes().where("n_points > 1"), "relcislo")
-        .selectExpr(*_PAIR, "station_lon", "station_lat", f"{away} + step_deg AS reach")
+        .selectExpr(*_PAIR, *_SPOT, f"{away} + step_deg AS reach")
     )
-    size = 2 * RADIUS_DEG
-    return _closest(
+    nearest = (
         with_cell(even.points(), size, "lon", "lat")
-        .join(cells_around(searches, size, "reach", "station_lon", "station_lat"), ["relcislo", *CELL])
+        .join(stage_join_side(cells_around(searches, size, "reach", *_SPOT)), ["relcislo", *CELL])
         .selectExpr(*_PAIR, "idx", "lon", "lat", f"{away} AS dist")
         .selectExpr("*", "min(dist) OVER (PARTITION BY relcislo, station_id) AS least")
-        .where(f"dist <= least + {double(TIE)}"),
-        "idx",
+        .where(f"dist <= least + {double(TIE)}")
     )
+    return _closest(nearest, _PAIR, "idx")
 
 
 def nearest_routes(lines: DataFrame, stations: DataFrame) -> DataFrame:
@@ -201,6 +209,6 @@ def _placed(edges: DataFrame, stations: DataFrame) -> DataFrame:
     return edges.join(stations.selectExpr("id AS dst", f"{z_order('geom.x', 'geom.y')} AS place"), "dst")
 
 
-def _closest(pairs: DataFrame, order: str) -> DataFrame:
-    best = pairs.groupBy(*_PAIR).agg(F.expr(f"min(struct({order}, lon, lat)) AS best"))
-    return best.selectExpr(*_PAIR, "best.idx AS station_order", "best.lon", "best.lat")
+def _closest(pairs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    best = pairs.groupBy(*keys).agg(F.expr(f"min(struct({order}, lon, lat)) AS best"))
+    return best.selectExpr(*keys, "best.idx AS station_order", "best.lon", "best.lat")
