@@ -57,13 +57,16 @@ def _explode(lines: DataFrame, kept: Sequence[str], with_next: bool, keep_empty:
     Lines are first cut into blocks, so that a trunk line can be dealt out to several tasks.
     """
     size = BLOCK_ROWS.of(lines)
-    block = f"struct(head AS _head, slice(geom, head + 1, {size}) AS a, slice(geom, head + 2, {size * with_next}) AS b)"
-    blocks = lines.selectExpr(
-        *kept, f"inline(transform(sequence(0, greatest(size(geom) - 1, 0), {size}), head -> {block}))"
-    )
-    items = f"{'posexplode_outer' if keep_empty else 'posexplode'}({'arrays_zip(a, b)' if with_next else 'a'})"
+    fields = ["head AS _head", f"slice(geom, head + 1, {size}) AS a"]
+    if with_next:
+        fields.append(f"slice(geom, head + 2, {size}) AS b")
+    heads = f"sequence(0, greatest(size(geom) - 1, 0), {size})"
+    blocks = lines.selectExpr(*kept, f"inline(transform({heads}, head -> struct({listed(fields)})))")
+    generator = "posexplode_outer" if keep_empty else "posexplode"
+    items = "arrays_zip(a, b)" if with_next else "a"
     return (
         spread(blocks)
-        .selectExpr("* EXCEPT (a, b)", f"{items} AS (_step, item)")
-        .selectExpr("* EXCEPT (_head, _step)", "_head + _step AS idx")
+        .selectExpr("*", f"{generator}({items}) AS (_step, item)")
+        .withColumn("idx", F.expr("_head + _step"))
+        .drop("a", "b", "_head", "_step")
     )

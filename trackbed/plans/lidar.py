@@ -102,6 +102,5 @@ def track_heights(points: DataFrame, lines: DataFrame) -> DataFrame:
     places = track.selectExpr(*place).distinct()
     around = pairs_within(points.where(_HAS_HEIGHT), ("x", "y"), places, ("vertex_x", "vertex_y"), TRACK_RADIUS_M)
     heights = stage(around.selectExpr(*place, "sheet_id", "seq", "z").distinct().drop("sheet_id", "seq"))
-    return track.join(exact_medians(heights, place, "z", "median_z", "min(z) AS min_z"), place).selectExpr(
-        "relcislo", "idx", "n AS n_points", "min_z", "median_z"
-    )
+    medians = stage_join_side(exact_medians(heights, place, "z", "median_z", "min(z) AS min_z"))
+    return track.join(medians, place).selectExpr("relcislo", "idx", "n AS n_points", "min_z", "median_z")

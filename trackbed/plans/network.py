@@ -11,6 +11,7 @@ from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.graphs import connected_components, star_edges, with_component_sizes
 from trackbed.operators.lines import segments, vertices
 from trackbed.operators.nearest import SegmentIndex
+from trackbed.runtime import stage_join_side
 
 # How far, about 4 m, a loose end is prolonged to see whether it was meant to join another way.
 NEAR_MISS_DEG = 5e-5
@@ -73,7 +74,7 @@ def loose_ends(ways: DataFrame) -> DataFrame:
             f"tip.x + (tip.x - back.x) * {stretch} AS lon",
             f"tip.y + (tip.y - back.y) * {stretch} AS lat",
         )
-        .join(shared, ["x", "y"], "anti")
+        .join(stage_join_side(shared), ["x", "y"], "anti")
     )
     gap = distance("x", "y", "snap_x", "snap_y")
     return (

@@ -37,7 +37,7 @@ def route_profiles(lines: DataFrame, ways: DataFrame, stations: DataFrame, tiles
     )
     return (
         limits.join(ways.selectExpr("id AS way_id", "electrified"), "way_id", "left")
-        .join(heights, point, "left")
+        .join(heights.hint("merge"), point, "left")
         .join(stops, point, "left")
         .selectExpr(*point, "lon", "lat", "z", "way_id", "maxspeed", "electrified", "station_id", "station_name")
     )

@@ -12,7 +12,7 @@ from trackbed.operators.lines import segments, vertices
 from trackbed.operators.reproject import to_krovak, to_wgs84
 from trackbed.operators.resample import EvenLines
 from trackbed.operators.sequences import stretches, with_neighbours
-from trackbed.runtime import CELL_ROWS, stage
+from trackbed.runtime import CELL_ROWS, stage, stage_join_side
 
 EVEN_STEP_M = 10.0
 DISPLAY_TOLERANCE_M = 2.0
@@ -115,16 +115,15 @@ def shared_track(lines: DataFrame) -> DataFrame:
     totals = exprs(
         "count(1) AS n_segments", f"sum({distance(*SEGMENT)}) AS shared_m", f"min(struct({listed(SEGMENT)})) AS one"
     )
-    members = stage(
+    corridors = stage_join_side(
         uses.groupBy(*SEGMENT)
         .agg(*exprs("count(1) AS n_routes", *fingerprint))
         .where("n_routes > 1")
         .groupBy(*corridor, "n_routes")
         .agg(*totals)
         .selectExpr(*corridor, "n_segments", "shared_m", f"n_routes div {CELL_ROWS.of(lines)} + 1 AS shares", "one.*")
-        .join(uses, list(SEGMENT))
-        .drop(*SEGMENT)
     )
+    members = stage(uses.join(corridors, list(SEGMENT)).drop(*SEGMENT))
     own, every = "pmod(hash(relcislo), shares)", "explode(sequence(0L, shares - 1))"
     left = members.selectExpr("*", "relcislo AS route_a", f"{own} AS share_a", f"{every} AS share_b")
     right = members.selectExpr(*corridor, "relcislo AS route_b", f"{every} AS share_a", f"{own} AS share_b")
