@@ -6,8 +6,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import Observation
 
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
 from trackbed import runtime
+from trackbed.queries.ways import route_line_ways
 
 
 def test_only_counted_small_sides_are_broadcast(spark):
@@ -25,6 +26,16 @@ def test_measures_are_taken_again_if_their_event_is_lost(spark, monkeypatch):
     assert vars(seen) == {"count": 10, "top": 9}
 
 
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd, expected):
+    result = route_line_ways(spark, odd.folder)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.toArrow(), expected.route_line_ways())
+
+
 def test_a_failed_background_step_fails_the_job_after_the_others_finish(spark):
     done = []
     with pytest.raises(ZeroDivisionError), runtime.side_by_side(spark) as start:

@@ -19,6 +19,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def sql_definitions() -> dict[str, str]:
-    """Per query name, a DuckDB statement over the input tables that is to give the same rows."""
+    """Per query name, a DuckDB statement over the input tables that is to give the same rows.
+
+    These are for tests on small tables. They say what is computed, by all pairs where that is plainest.
+    """
     scripts = (files(__package__) / "sql").iterdir()
     return {script.name.removesuffix(".sql"): script.read_text() for script in scripts}

@@ -24,7 +24,7 @@ from trackbed.functions.sql import exprs, named
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which work is split up. Limits change how a job runs, never its result."""
+    """A size at which work is split up. Limits change how a job runs, never an exact result."""
 
     setting: str
     default: int
