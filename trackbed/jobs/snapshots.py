@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackbed.database import Database
+from trackbed.operators.sequences import in_blocks
 from trackbed.plans import profiles, publishing, routes, stations
 from trackbed.runtime import run_together, stage
 
@@ -72,8 +73,9 @@ def export_route_profiles(database: Database, run: str) -> DataFrame:
 
     def arrange() -> DataFrame:
         points = publishing.route_profiles(*map(database.read, (_LINES, "osm_ways", "all_stations", "dmr_tiles")))
-        bucketed = points.selectExpr("*", f"{_bucket('relcislo')} AS route_bucket")
-        return bucketed.hint("rebalance", "route_bucket").sortWithinPartitions("route_bucket", "relcislo", "idx")
+        bucketed = in_blocks(points).selectExpr("*", f"{_bucket('relcislo')} AS route_bucket")
+        balanced = bucketed.hint("rebalance", "route_bucket", "_block")
+        return balanced.sortWithinPartitions("route_bucket", "relcislo", "idx")
 
     return database.publish("route_profile_export", arrange, run).drop("route_bucket")
 
