@@ -47,7 +47,10 @@ BYTES_PER_TASK = 256 * 1024
 
 _OBSERVATION_WAIT_SECONDS = 60
 
-_folder_lock = threading.Lock()
+# Spark reads this when a DataFrame is made, and applies it when that DataFrame's action ends.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_session_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    with _folder_lock:
+    with _session_lock:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(configured or _temporary_folder(context.master))
     return configured or context.getCheckpointDir()
@@ -73,8 +76,19 @@ def _temporary_folder(master: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a checkpoint that survives the loss of executors."""
+    """Compute ``rows`` once, into a checkpoint that survives the loss of executors.
+
+    Nothing reads the shuffle files behind a checkpoint again, so Spark is told to free them at once.
+    """
     shared_folder(rows.sparkSession)
+    settings = rows.sparkSession.conf
+    with _session_lock:
+        usual = settings.get(_DROP_SHUFFLE_FILES)
+        settings.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            rows = rows.selectExpr("*")
+        finally:
+            settings.set(_DROP_SHUFFLE_FILES, usual)
     return rows.checkpoint()
 
 
