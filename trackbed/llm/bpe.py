@@ -55,8 +55,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     none is added. Rows are independent, so repeated rows and null ids pass through as they are.
     """
     rules = docs.sparkSession.sparkContext.broadcast(tokenizer.rules)
-    rows = texts(docs).select("doc_id", "text")
-    return rows.mapInArrow(lambda part: kernels.encode_batches(rules.value, part), "doc_id bigint, token_ids array<int>")
+    rows, schema = texts(docs).select("doc_id", "text"), "doc_id bigint, token_ids array<int>"
+    return rows.mapInArrow(lambda part: kernels.encode_batches(rules.value, part), schema)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

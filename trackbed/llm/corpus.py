@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackbed.functions.sql import computed_once, exprs, listed
 from trackbed.runtime import spread
 
 TEXT = "coalesce(cast(text AS string), '')"
+LANGUAGE = "coalesce(cast(lang AS string), '')"
 
 # Fields of a struct compare null-safely, so this one join key also serves null and repeated ids.
 IDENTITY = f"named_struct('id', cast(doc_id AS bigint), 'digest', xxhash64({TEXT}))"
@@ -15,6 +19,9 @@ IDENTITY = f"named_struct('id', cast(doc_id AS bigint), 'digest', xxhash64({TEXT
 # Orders documents by id, those without one last. ``min(...).doc`` is the earliest document.
 SENIORITY = "struct(doc.id IS NULL AS unnumbered, doc)"
 
+# Taken off a threshold, so that a ratio that equals it is not lost to rounding.
+ROUNDING = 1e-9
+
 
 def texts(docs: DataFrame, *others: str) -> DataFrame:
     """The columns ``doc_id``, ``doc`` (its identity), a non-null ``text``, and ``others``, spread over the cores."""
@@ -41,16 +48,44 @@ def positions(start: str, stop: str) -> str:
     return f"if({start} < {stop}, sequence({start}, {stop} - 1), array())"
 
 
+def with_bits(bits: Iterable[int]) -> int:
+    """The signed 64-bit integer in which just these bits are set."""
+    return sum(-(1 << bit) if bit == 63 else 1 << bit for bit in bits)
+
+
+def shingle(at: str, width: int) -> str:
+    """The hash of ``width`` entries of the array ``words``, from index ``at``."""
+    return f"xxhash64({listed(f'words[{at} + {step}]' for step in range(width))})"
+
+
+def shingle_rows(docs: DataFrame, width: int, text: str = "text") -> DataFrame:
+    """A row ``doc, n_shingles, at, shingle`` for every run of ``width`` plain words."""
+    return (
+        texts(docs)
+        .selectExpr("doc", computed_once(f"{plain_words(text)} AS words"))
+        .selectExpr("*", f"size(words) - {width - 1} AS n_shingles")
+        .selectExpr("*", f"explode({positions('0', 'n_shingles')}) AS at")
+        .selectExpr("doc", "n_shingles", "at", f"{shingle('at', width)} AS shingle")
+    )
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence[str]], *columns: str) -> DataFrame:
+    """A few rows of strings as part of the plan. Unlike ``createDataFrame``, this starts no Python worker."""
+    cells = F.lit([list(row) for row in rows]).cast("array<array<string>>")
+    table = spark.range(0, 1, numPartitions=1).select(F.explode(cells).alias("cells"))
+    return table.selectExpr(*(f"cells[{at}] AS {name}" for at, name in enumerate(columns)))
+
+
 def merged_spans(spans: DataFrame, owner: str) -> DataFrame:
-    """Per ``owner``, the array ``spans`` of the maximal runs that its rows ``start, stop`` cover.
+    """Per ``owner``, the array ``spans`` of the maximal runs that its rows ``start, stop`` cover. Stops are exclusive.
 
-    Stops are exclusive. No span may lie strictly inside another, so that stops ascend with starts.
+    With starts and stops sorted apart, there is a gap wherever a stop comes before the next start.
     """
-    ordered = spans.groupBy(owner).agg(F.expr("sort_array(collect_set(struct(start, stop))) AS parts"))
-    opening = "filter(parts, (part, i) -> i = 0 OR part.start > get(parts, i - 1).stop)"
-    closing = "filter(parts, (part, i) -> i = size(parts) - 1 OR part.stop < get(parts, i + 1).start)"
-    span = "named_struct('start', head.start, 'stop', tail.stop)"
-    return ordered.selectExpr(owner, f"zip_with({opening}, {closing}, (head, tail) -> {span}) AS spans")
+    ends = exprs("sort_array(collect_list(start)) AS starts", "sort_array(collect_list(stop)) AS stops")
+    opening = "filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1))"
+    closing = "filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < get(starts, i + 1))"
+    runs = f"zip_with({opening}, {closing}, (start, stop) -> struct(start, stop)) AS spans"
+    return spans.groupBy(owner).agg(*ends).selectExpr(owner, runs)
 
 
 def covered(spans: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.sql import exprs, listed
+from trackbed.functions.sql import computed_once, exprs, listed
 from trackbed.llm.corpus import SENIORITY, covered, merged_spans, packed_rows, positions, texts
 from trackbed.operators.lookups import Lookup
 from trackbed.runtime import stage
@@ -30,10 +30,16 @@ def deduplicate_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
-    """The rows of ``docs`` with the texts of ``deduplicate_lines``. A row that loses all its words is dropped."""
+def drop_repeated_lines(docs: DataFrame, window_lines: int = 3, length_column: str | None = None) -> DataFrame:
+    """The rows of ``docs`` with the texts of ``deduplicate_lines``. A row that loses all its words is dropped.
+
+    Where a text has changed, its characters are counted anew into ``length_column``.
+    """
+    changed = F.col("row").withField("text", F.col("text"))
+    if length_column:
+        changed = changed.withField(length_column, F.length("text").cast(docs.schema[length_column].dataType))
     left = _trimmed(docs, window_lines).where(r"size(spans) = 0 OR text RLIKE r'\S'")
-    return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return left.select(F.when(F.size("spans") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def _trimmed(docs: DataFrame, window_lines: int) -> DataFrame:
@@ -41,13 +47,10 @@ def _trimmed(docs: DataFrame, window_lines: int) -> DataFrame:
     rows = packed_rows(docs).join(removed.hint("merge"), "doc", "left")
     between = f"transform({positions('start', 'stop')}, line -> lines[line])"
     kept = f"zip_with(array_prepend(spans.stop, 0), array_append(spans.start, size(lines)), (start, stop) -> {between})"
-    return rows.selectExpr("doc", "row", "coalesce(spans, array()) AS spans", r"split(row.text, '\n') AS lines").selectExpr(
-        "doc",
-        "row",
-        "spans",
-        "bigint(coalesce(array_size(lines), 0)) AS n_lines",
-        rf"if(size(spans) = 0, row.text, array_join(flatten({kept}), '\n')) AS text",
-    )
+    split = rows.selectExpr("doc", "row", "coalesce(spans, array()) AS spans", r"split(row.text, '\n') AS lines")
+    text = rf"if(size(spans) = 0, row.text, array_join(flatten({kept}), '\n')) AS text"
+    n_lines = "bigint(coalesce(array_size(lines), 0)) AS n_lines"
+    return split.selectExpr("doc", "row", "spans", computed_once(n_lines, text))
 
 
 def _later_windows(docs: DataFrame, window_lines: int) -> DataFrame:

@@ -8,8 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackbed.llm import bpe, line_dedup, simhash, substring_dedup
-from trackbed.llm.corpus import covered
+from trackbed.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    line_dedup,
+    perplexity,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from trackbed.llm.corpus import covered, literal_table
+from trackbed.runtime import stage_join_side
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -19,6 +31,20 @@ TOKEN_DIGESTS = (
     "sha2(decoded, 256) AS decoded_sha256",
 )
 
+# The fifth of the documents whose toxicity labels are kept back, to measure the model on.
+HELD_OUT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0, false)"
+
+# The curated URL list: host, path, verdict.
+URL_LIST = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+# A page's address ends in the number of the document that it shows.
+SHOWN_DOCUMENT = r"try_cast(regexp_extract(url, r'^[^?#]*/(\d+)(?:\.html|/)?(?:[?#]|$)', 1) AS bigint)"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -30,6 +56,16 @@ def round_trip(docs: DataFrame) -> DataFrame:
     return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model of the folder's labelled documents, but for those held out."""
+    return toxicity.train(read(spark, folder, "documents"), read(spark, folder, "labels").where(f"NOT {HELD_OUT}"))
+
+
+def quality_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether it resembles its language enough to be kept."""
+    return quality_rules.judge_quality(read(spark, folder, "documents"))
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id that it reaches in steps of at most two bits."""
     groups = simhash.near_duplicates(read(spark, folder, "documents"))
@@ -41,6 +77,15 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.deduplicate_lines(read(spark, folder, "documents"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page allowed or blocked: by the list, or else by rules mined from the pages of toxic or poor documents."""
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    labels = read(spark, folder, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked")
+    labelled = pages.selectExpr("url", f"{SHOWN_DOCUMENT} AS doc_id").join(labels, "doc_id")
+    entries = literal_table(spark, URL_LIST, "host", "path", "verdict")
+    return url_filter.judge_urls(pages, entries, url_filter.mine_rules(labelled))
+
+
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
     return substring_dedup.remove_repeated_substrings(read(spark, folder, "documents")).selectExpr(
@@ -52,6 +97,29 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, and whether its label was held out from training."""
+    scored = toxicity.score_toxicity(read(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted", "sentences")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text decoded from them."""
     return round_trip(read(spark, folder, "documents")).selectExpr("doc_id", *TOKEN_DIGESTS)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which ones where."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-known licences that each document declares, and the strictest of their terms."""
+    return licenses.scan_licenses(read(spark, folder, "documents"))
+
+
+def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good. The worst tenth of a language is not kept."""
+    docs = read(spark, folder, "documents")
+    good = stage_join_side(read(spark, folder, "labels").where("quality = 1").select("doc_id"))
+    return perplexity.judge_perplexity(docs, perplexity.train(docs.join(good, "doc_id", "semi")))

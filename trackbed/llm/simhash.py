@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from trackbed.functions.python import per_row
 from trackbed.functions.sql import exprs, listed
-from trackbed.llm.corpus import SENIORITY, packed_rows, texts
+from trackbed.llm.corpus import SENIORITY, packed_rows, texts, with_bits
 from trackbed.llm.kernels import fingerprints as kernels
 from trackbed.operators.graphs import connected_components
 from trackbed.operators.lookups import Lookup
@@ -31,15 +31,9 @@ CELL_FINGERPRINTS = Limit("spark.trackbed.llm.cellFingerprints", 1024)
 
 AGREEING_GROUPS = 4
 
-
-def _with_bits(bits: list[int]) -> int:
-    """The signed 64-bit integer in which just these bits are set."""
-    return sum(-(1 << bit) if bit == 63 else 1 << bit for bit in bits)
-
-
-GRID_PIVOTS = [_with_bits([bit, bit + 1]) for bit in range(0, 64, 2)]
+GRID_PIVOTS = [with_bits([bit, bit + 1]) for bit in range(0, 64, 2)]
 # Rows of a Hadamard matrix, which lie 32 bits from each other. The first is zero.
-SPREAD_PIVOTS = [_with_bits([bit for bit in range(64) if (row & bit).bit_count() % 2]) for row in range(32)]
+SPREAD_PIVOTS = [with_bits([bit for bit in range(64) if (row & bit).bit_count() % 2]) for row in range(32)]
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -80,7 +74,8 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     edges = link_fingerprints(classes, radius).selectExpr("src", "dst", "dst AS place")
     labels = connected_components(classes.withColumnRenamed("fingerprint", "node"), edges)
     led = Lookup.of(labels, ["component"], "min(first).doc AS leader").join(labels, salt="node")
-    return Lookup(led.selectExpr("node AS fingerprint", "copies AS size", "leader"), ["fingerprint"]).join(prints, "doc")
+    leaders = Lookup(led.selectExpr("node AS fingerprint", "copies AS size", "leader"), ["fingerprint"])
+    return leaders.join(prints, salt="doc")
 
 
 def _grid_cells(prints: DataFrame, radius: int) -> DataFrame:
@@ -100,8 +95,9 @@ def _subdivided(cells: DataFrame, radius: int) -> DataFrame:
     most, settled = max(CELL_FINGERPRINTS.of(cells), 2**radius), []
     bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
     mask = f"aggregate(filter({bits}, (bit, i) -> i % {radius + 1} = share), 0L, (m, bit) -> m | shiftleft(1L, bit))"
+    varying = "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"
     while True:
-        sizes = cells.groupBy("cell").agg(*exprs("count(1) AS n", "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"))
+        sizes = cells.groupBy("cell").agg(*exprs("count(1) AS n", varying))
         crowded, seen = stage_measured(
             sizes.where(f"n > {most}").selectExpr("cell", f"transform(sequence(0, {radius}), share -> {mask}) AS masks")
         )
