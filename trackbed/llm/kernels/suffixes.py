@@ -16,6 +16,8 @@ BASE = 0x9E3779B97F4A7C15
 BLOCK_BYTES = 1 << 16
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
+ANCHORS = "anchor bigint, chunk bigint, start int, stop int, lead int"
+
 
 class Polynomial:
     """Hashes modulo 2**64: ``text[a:b]`` has the hash ``(sums[b] - sums[a]) * inverses[a]``."""
@@ -34,13 +36,13 @@ class Polynomial:
         return Polynomial(random.Random(self.base).getrandbits(64) | 1)
 
 
-def winnow(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def winnow(length: int, anchor_length: int, base: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each string of ``length`` bytes an anchor: its leftmost substring of least hash.
 
     The choice depends on the string alone, so equal strings get equal anchors at equal offsets.
     Consecutive strings with one anchor make a row: ``bytes[start:stop]``, with the anchor ``lead`` bytes in.
     """
-    polynomial, choices = Polynomial(BASE), length - anchor_length + 1
+    polynomial, choices = Polynomial(base), length - anchor_length + 1
     for block in by_bytes(batches, "bytes", BLOCK_BYTES):
         text, bounds = flat_bytes(block["bytes"])
         sums = polynomial.prefix_sums(text)
@@ -128,17 +130,19 @@ class Suffixes:
         return np.concatenate([[-1], common])
 
 
-def repeated_spans(length: int, batches: Iterator[pa.RecordBatch], base: int = BASE) -> Iterator[pa.RecordBatch]:
-    """From pieces sorted by anchor, the ``owner, start, stop`` that repeated strings cover in each piece.
+def search_buckets(length: int, base: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From pieces sorted by bucket, the ``owner, start, stop`` that repeated strings cover in each piece.
 
     The suffixes at the anchors are sorted, and so are the reversed texts before them. The string that
     begins ``lead`` bytes before an anchor is repeated if another piece shares both its interval of
     depth ``lead`` in the backward array and its interval of depth ``length - lead`` in the forward one.
+
+    The distinct pieces of each salted bucket are given back as well, as the only rows with ``bytes``.
     """
     polynomial = Polynomial(base)
-    for block in whole_groups(batches, "anchor"):
+    for block in whole_groups(batches, "bucket"):
         text, bounds = flat_bytes(block["bytes"])
-        groups, leads = run_bounds(block["anchor"].to_numpy()), block["lead"].to_numpy()
+        groups, leads = run_bounds(block["bucket"].to_numpy()), block["lead"].to_numpy()
         anchors = bounds[:-1] + leads
         forward = _Intervals(*Suffixes(text, anchors, bounds[1:] - anchors).sort(groups, polynomial))
         backward = _Intervals(*Suffixes(text[::-1], len(text) - anchors, leads).sort(groups, polynomial))
@@ -149,9 +153,14 @@ def repeated_spans(length: int, batches: Iterator[pa.RecordBatch], base: int = B
             _, kinds, counts = np.unique(strings, return_inverse=True, return_counts=True)
             repeated = pieces[counts[kinds] > 1]
             least[repeated], most[repeated] = np.minimum(least[repeated], lead), lead
-        places = block["offset"].to_numpy() + leads
-        spans = {"owner": block["owner"], "start": places - most, "stop": places - least + length}
-        yield pa.record_batch(spans).filter(most >= 0)
+        offsets = block["offset"].to_numpy().astype(np.int64)
+        spans = {"owner": block["owner"], "start": offsets + leads - most, "stop": offsets + leads - least + length}
+        yield pa.record_batch(spans | {"bytes": pa.nulls(len(block), pa.binary())}).filter(most >= 0)
+        if len(salted := np.flatnonzero(block["salted"])):
+            contents = block["bytes"].take(salted).dictionary_encode().indices.to_numpy()
+            _, distinct = np.unique(np.searchsorted(groups, salted, "right") * len(block) + contents, return_index=True)
+            whole = {"start": offsets, "stop": offsets + np.diff(bounds), "bytes": block["bytes"]}
+            yield pa.record_batch(spans | whole).take(salted[distinct])
 
 
 class _Intervals:

@@ -9,26 +9,28 @@ A suffix per byte would multiply the corpus by ten or more, so suffixes are samp
 3. Tasks merge-sort the suffixes of their buckets. A comparison finds the common extension by binary
    search over polynomial prefix hashes, and the sorted order is then verified byte by byte.
 
-A bucket that is too large for a task is reduced to its distinct pieces, and those are searched in
-the same way with longer anchors. Hash collisions can add work, but never change the result.
+A bucket that is too large for a task is salted. The distinct pieces of each part then go into a
+further round with longer anchors, which finds what the parts share. Hash collisions can add work,
+but never change the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.python import per_row
-from trackbed.functions.sql import exprs
 from trackbed.llm.corpus import merged_spans, texts
 from trackbed.llm.kernels import suffixes as kernels
 from trackbed.operators.lookups import Lookup
-from trackbed.runtime import Limit, stage
+from trackbed.runtime import Limit, stage, stage_measured, union_all
 
-# Pieces around one anchor that are sorted together; a fuller bucket is subdivided.
+# Pieces around one anchor that are sorted together; a fuller bucket is salted.
 BUCKET_PIECES = Limit("spark.trackbed.llm.bucketPieces", 2048)
 # Strings of one text that make one row; a longer text is cut into overlapping chunks.
 CHUNK_BYTES = Limit("spark.trackbed.llm.chunkBytes", 16_384)
@@ -46,8 +48,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200) -> DataFra
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     contents = texts(docs).selectExpr("doc AS owner", "cast(text AS binary) AS bytes")
-    spans = _repeated_spans(_chunks(contents, min_bytes), min_bytes, slack=min_bytes * 2 // 3)
-    marked = contents.join(stage(merged_spans(spans, "owner")).hint("merge"), "owner", "left").selectExpr(
+    spans = _repeated_spans(_chunks(contents, min_bytes), min_bytes)
+    marked = contents.join(merged_spans(spans, "owner").hint("merge"), "owner", "left").selectExpr(
         "owner.id AS doc_id", "bigint(length(bytes)) AS n_bytes", "coalesce(spans, array()) AS spans", "bytes"
     )
     cut = marked.withColumn("kept", per_row(kernels.without_spans, pa.binary(), "struct(bytes, spans)"))
@@ -63,47 +65,33 @@ def _chunks(contents: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _repeated_spans(chunks: DataFrame, length: int, slack: int) -> DataFrame:
-    """Rows ``owner, start, stop`` that cover the repeated strings. Anchors are ``slack`` bytes shorter than these."""
-    chunks = chunks.selectExpr("*", "xxhash64(owner, offset) AS chunk")
-    anchors = stage(
-        chunks.select("chunk", "bytes").mapInArrow(
-            partial(kernels.winnow, length, length - slack), "anchor bigint, chunk bigint, start int, stop int, lead int"
-        )
-    )
-    crowded = f"size > {BUCKET_PIECES.of(chunks)}"
-    sizes = anchors.groupBy("anchor").agg(F.expr("count(1) AS size")).where("size > 1")
-    buckets = Lookup(sizes, ["anchor"], crowded=f"count_if({crowded})")
-    cuts = buckets.join(anchors, salt="chunk").groupBy("chunk")
-    cuts = stage(cuts.agg(F.expr(f"sort_array(collect_set(struct(start, stop, lead, anchor, {crowded} AS crowded))) AS cuts")))
-    pieces = chunks.join(cuts.hint("merge"), "chunk").selectExpr("owner", "offset", "bytes", "inline(cuts)")
-    pieces = pieces.selectExpr(
-        "owner", "offset + start AS offset", "substring(bytes, start + 1, stop - start) AS bytes", "anchor", "lead", "crowded"
-    )
-    if not buckets.seen.crowded:
-        return _sort_buckets(pieces, length)
-    pieces = stage(pieces)
-    subdivided = _subdivide_buckets(pieces.where("crowded"), length, slack)
-    return _sort_buckets(pieces.where("NOT crowded"), length).unionByName(subdivided)
+def _repeated_spans(chunks: DataFrame, length: int) -> DataFrame:
+    """Rows ``owner, start, stop`` that cover the repeated strings."""
+    schema = f"owner {chunks.schema['owner'].dataType.simpleString()}, start bigint, stop bigint, bytes binary"
+    spans, slack = [], length * 2 // 3
+    for base in count(kernels.BASE, 2):
+        pieces = _pieces(chunks, partial(kernels.winnow, length, length - slack, base))
+        buckets = pieces.repartition("bucket").sortWithinPartitions("bucket")
+        found = buckets.mapInArrow(partial(kernels.search_buckets, length, base), schema)
+        found, seen = stage_measured(found, unfinished="count(bytes)")
+        spans.append(found.where("bytes IS NULL"))
+        if not seen.unfinished:
+            return union_all(spans)
+        chunks, slack = found.where("bytes IS NOT NULL").selectExpr("owner", "start AS offset", "bytes"), slack // 8
 
 
-def _sort_buckets(pieces: DataFrame, length: int) -> DataFrame:
-    buckets = pieces.drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-    schema = f"owner {pieces.schema['owner'].dataType.simpleString()}, start bigint, stop bigint"
-    return buckets.mapInArrow(partial(kernels.repeated_spans, length), schema)
-
-
-def _subdivide_buckets(pieces: DataFrame, length: int, slack: int) -> DataFrame:
-    """A piece that occurs twice is repeated whole. The distinct pieces may share strings besides."""
-    name = "unhex(sha2(bytes, 256)) AS variant"
-    variants = stage(pieces.groupBy("bytes").agg(*exprs("count(1) AS size", name)))
-    repeats = variants.where("size > 1").selectExpr(
-        "variant", "size", "array(named_struct('start', 0L, 'stop', bigint(length(bytes)))) AS spans"
+def _pieces(chunks: DataFrame, winnow: Callable) -> DataFrame:
+    """The text around every anchor that occurs twice or more, with its ``bucket`` and whether that is ``salted``."""
+    chunks = chunks.selectExpr("*", "xxhash64(owner, offset) AS chunk")
+    anchors = stage(chunks.select("chunk", "bytes").mapInArrow(winnow, kernels.ANCHORS))
+    shared = Lookup(anchors.groupBy("anchor").agg(F.expr("count(1) AS size")).where("size > 1"), ["anchor"])
+    salts = f"ceil(size / {max(2, BUCKET_PIECES.of(chunks))})"
+    bucket = f"anchor ^ pmod(hash(chunk, start), {salts}) AS bucket, {salts} > 1 AS salted"
+    cuts = shared.join(anchors, salt="chunk").groupBy("chunk")
+    cuts = stage(cuts.agg(F.expr(f"collect_set(struct(start, stop, lead, {bucket})) AS cuts")))
+    piece = "substring(bytes, start + 1, stop - start) AS bytes"
+    return (
+        chunks.join(cuts.hint("merge"), "chunk")
+        .selectExpr("owner", "offset", "bytes", "inline(cuts)")
+        .selectExpr("owner", "offset + start AS offset", piece, "lead", "bucket", "salted")
     )
-    if slack:
-        shared = _repeated_spans(variants.selectExpr("variant AS owner", "0 AS offset", "bytes"), length, slack // 4)
-        single = variants.where("size = 1").select("variant", "size")
-        repeats = repeats.unionByName(single.join(merged_spans(shared, "owner").toDF("variant", "spans"), "variant"))
-    found = Lookup(repeats, ["variant"]).join(pieces.selectExpr("owner", "offset", name), salt="owner, offset")
-    spans = found.selectExpr("owner", "offset", "inline(spans)")
-    return spans.selectExpr("owner", "offset + start AS start", "offset + stop AS stop")
