@@ -6,9 +6,11 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from itertools import accumulate, combinations, groupby, pairwise
-from math import dist, sin
+from math import degrees, dist
 from statistics import median
 
+import numpy as np
+
 from tests.brute import geometry as g
 from tests.brute.base import Base, components, grouped, points
 
@@ -99,30 +101,43 @@ class Routes(Base):
         return rows
 
     def route_curves(self):
+        """From the heading as a function of distance: curvature is its change over 100 m."""
         rows = []
-        for key, even in self.even().items():
-            line = [complex(*g.to_krovak(*point[:2])) for point in even]
-            bends = {
-                i: 2 * sin(phase(line[i + 3] - line[i]) - phase(line[i] - line[i - 3])) / abs(line[i + 3] - line[i - 3])
-                for i in range(3, len(line) - 3)
-            }
-            for side, group in groupby(bends, lambda i: abs(bends[i]) > 1 / 2000 and ("right", "left")[bends[i] > 0]):
-                if side:
-                    span = list(group)
-                    length = sum(abs(line[i] - line[i - 1]) for i in span[1:])
-                    rows.append((key, span[0], span[-1], side, length, round(min(1 / abs(bends[i]) for i in span))))
+        for key, line in self.lines().items():
+            steps = [complex(*b[:2]) - complex(*a[:2]) for a, b in pairwise(line) if a[:2] != b[:2]]
+            places, headings = [0], [0]
+            for reached, (last, step) in zip(accumulate(map(abs, steps)), pairwise(steps)):
+                places += [reached - min(abs(last) / 2, 100), reached + min(abs(step) / 2, 100)]
+                headings += [headings[-1], headings[-1] + phase(step / last)]
+            samples = np.arange(0, places[-1] + 60, 10)
+            bends = (np.interp(samples + 50, places, headings) - np.interp(samples - 50, places, headings)) / 100
+            for side, group in groupby(zip(samples, bends), lambda bend: np.sign(int(bend[1] * 2000))):
+                starts, sizes = np.abs(list(group)).T
+                if side and (turn := degrees(10 * sizes.sum())) >= 2:
+                    direction = "left" if side > 0 else "right"
+                    rows.append((key, starts[0], direction, 10 * len(sizes), turn, 1 / max(sizes)))
         return rows
 
     def way_loose_ends(self):
-        lines = {key: points(way["geom"]) for key, way in self.ways().items()}
-        track, rows = g.Segments(lines), []
-        users = Counter(point for line in lines.values() for point in set(line))
+        lines = {key: [complex(*p) for p, _ in groupby(points(way["geom"]))] for key, way in self.ways().items()}
+        users = grouped(((point, key) for key, line in lines.items() for point in line), lambda use: use[0])
+        pieces = components(lines, ((uses[0][1], key) for uses in users.values() for _, key in uses))
+        owners, a, b = map(np.array, zip(*((key, *ends) for key, line in lines.items() for ends in pairwise(line))))
+        rows = []
         for key, line in lines.items():
-            for tip, *rest in (line, line[::-1]) if line and line[0] != line[-1] else ():
-                back = next(point for point in rest if point != tip)
-                other, *snap, _ = track.nearest(*(a + (a - b) * 5e-5 / dist(tip, back) for a, b in zip(tip, back)))
-                if users[tip] == 1 and other != key:
-                    rows.append((key, *tip, other, dist(tip, snap)))
+            for tip, back, *_ in (line, line[::-1]) if len(line) > 1 else ():
+                seen = (tip - a) / (b - a)
+                gaps = abs(tip - np.where(seen.real <= 0, a, np.where(seen.real >= 1, b, a + seen.real * (b - a))))
+                beside = (abs(np.sin(np.angle((tip - back) / (b - a)))) < 0.05) & (abs(seen.imag * (b - a)) > 1e-5)
+                near = grouped(np.flatnonzero((gaps <= 5e-5) & (owners != key)), owners.item)
+                misses = [
+                    (other in pieces[key], gaps[found].min(), other)
+                    for other, found in near.items()
+                    if not min(zip(gaps[found], beside[found]))[1] and back not in (*a[found], *b[found])
+                ]
+                if misses and len(users[tip]) == 1:
+                    joined, gap, other = min(misses)
+                    rows.append((key, tip.real, tip.imag, other, gap, not joined))
         return rows
 
     def route_shared_track(self):

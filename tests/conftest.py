@@ -19,7 +19,9 @@ TIGHT_LIMITS = {
     "spark.trackbed.cellRows": "8",
     "spark.trackbed.fillBlockCells": "32",
     "spark.trackbed.imageWindowCells": "128",
-    "spark.trackbed.shuffledTerrainCells": "0",
+    "spark.trackbed.broadcastTerrainCells": "0",
+    "spark.trackbed.listedKeys": "8",
+    "spark.trackbed.shapefileRecords": "3",
 }
 
 
@@ -49,6 +51,8 @@ def tight(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

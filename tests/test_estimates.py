@@ -1,4 +1,6 @@
-"""Results that have no single right answer: models, path matching and conflation."""
+"""Results that have no single right answer: models, path matching, conflation, curves and loose ends."""
+
+from cmath import exp
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from tests.formats import body, element, member
 from tests.odd_tables import MONDAY, at, degrees_at, measured
 from trackbed import Database, InputTables
 from trackbed.jobs.models import estimate_way_tag
-from trackbed.plans import conflation, paths, routes, speeds, way_models
+from trackbed.plans import conflation, network, paths, routes, speeds, way_models
 from trackbed.sources.osm import read_elements
 
 
@@ -54,7 +56,7 @@ def test_path_ignores_a_nearer_bridge_and_siding(table, tight):
     points = routes.even_lines(table("processed_routes_line", [(1, [at(0, 0), at(800, 0)])], tight)).points()
     assert {(4,), (5,)} < set(sorted_rows(speeds.nearest_ways(points, speeds.way_index(ways)), "way_id"))
     steps = sorted_rows(paths.match_paths(points, ways), "step_no", "path_no", "way_id")
-    assert steps == [(0, 0, 1), (1, 0, 2), (2, 0, 3), (3, 1, 6)]
+    assert steps == [(0, 0, 1), (1, 0, 2), (2, 0, 3), (3, None, None), (4, 1, 6)]
 
 
 def test_path_keeps_to_the_main_line_through_a_crowded_yard(table, tight):
@@ -64,6 +66,36 @@ def test_path_keeps_to_the_main_line_through_a_crowded_yard(table, tight):
     assert sorted_rows(paths.match_paths(points, ways), "way_id", "start_order", "end_order") == [(1, 0, 38)]
 
 
+def matched_with_limits(spark, table, route, ways, cell_rows, block_rows):
+    session = spark.newSession()
+    session.conf.set("spark.trackbed.cellRows", str(cell_rows))
+    session.conf.set("spark.trackbed.blockRows", str(block_rows))
+    points = routes.even_lines(table("processed_routes_line", [(1, route)], session)).points()
+    steps = paths.match_paths(points, table("osm_ways", ways, session))
+    return sorted_rows(steps, "step_no", "path_no", "way_id", "start_order", "end_order")
+
+
+@pytest.mark.parametrize("cell_rows", [8, 512, 10**6])
+def test_short_connector_that_is_never_nearest_is_found_in_a_yard(spark, table, cell_rows):
+    main_line = [way(1, 100, (0, 2), (200, 2)), way(2, 100, (200, 2), (204, 2)), way(3, 100, (204, 2), (600, 2))]
+    siding = way(4, 20, (80, 0), (330, 0))
+    yard = [way(10 + k, 20, *((120 + 2 * step, 8 + k / 2) for step in range(90))) for k in range(22)]
+    steps = matched_with_limits(spark, table, [at(0, 0), at(595, 0)], [*main_line, siding, *yard], cell_rows, 32_768)
+    assert steps == [(0, 0, 1, 0, 18), (1, 0, 2, 19, 19), (2, 0, 3, 20, 58)]
+
+
+@pytest.mark.parametrize("block_rows", [7, 300, 32_768])
+def test_far_end_decides_between_parallel_tracks_across_any_seams(spark, table, block_rows):
+    """For 6 km the dead end is a little nearer, and only the other track leads on. That one is mapped twice."""
+    ways = [
+        way(1, 20, *((east, 1.0) for east in range(0, 6001, 200))),
+        *(way(key, 100, *((east, -1.1) for east in range(0, 6001, 200))) for key in (2, 3)),
+        way(4, 100, (6000, -1.1), (6005, -1.1), (6500, 0)),
+    ]
+    route = [at(east, 0) for east in (*range(5, 6400, 100), 6500)]
+    assert matched_with_limits(spark, table, route, ways, 512, block_rows) == [(0, 0, 2, 0, 598), (1, 0, 4, 599, 648)]
+
+
 def test_conflation_cuts_out_the_track_that_follows_the_mapped_route(table):
     west = measured([at(east, 0, 300.0 + east) for east in range(-100, 201, 20)])
     east = measured([at(east, 0, 300.0 + east) for east in range(400, 199, -20)])
@@ -72,10 +104,51 @@ def test_conflation_cuts_out_the_track_that_follows_the_mapped_route(table):
     lines = west, east, east, branch, parallel
     tracks = table("map_routes", [(n, "tracks/a.shp", n, None, None, None, None, line) for n, line in enumerate(lines)])
     mapped = {1: [degrees_at(0, 1), degrees_at(400, 1)], 2: [degrees_at(0, 900), degrees_at(50, 900)]}
+    mapped[4] = [degrees_at(0, 21), degrees_at(2000, 21)]
     relations = (element("relation", key, members=[member("way", 1, line)]) for key, line in mapped.items())
     elements = read_elements(table("osm_responses", [(1, MONDAY, "route", 200, body(*relations))]))
-    catalogue = table("osm_data_index", [(key, None, None) for key in (1, 2, 3)])
+    catalogue = table("osm_data_index", [(key, None, None) for key in (1, 2, 3, 4)])
     found = conflation.conflate(tracks, elements, catalogue).orderBy("relcislo").collect()
-    assert [row.status for row in found] == ["merged", "not_surveyed", "not_mapped"]
+    assert [row.status for row in found] == ["merged", "not_surveyed", "not_mapped", "partial"]
     assert [list(map(tuple, piece)) for piece in found[0].geom] == [west[5:], east]
     assert (found[0].surveyed_m, found[0].mapped_m) == pytest.approx((400, 400), abs=0.1)
+
+
+def alignment(spacing, *parts):
+    """A line of ``(length, curvature)`` parts, with a vertex every ``spacing`` metres."""
+    places, heading = [0j], 0.3
+    for length, curvature in parts:
+        for _ in range(length // spacing):
+            places.append(places[-1] + spacing * exp(1j * (heading + curvature * spacing / 2)))
+            heading += curvature * spacing
+    return [at(place.real, place.imag) for place in places]
+
+
+def test_curves_do_not_depend_on_vertex_spacing(table, tight):
+    arcs = {spacing: alignment(spacing, (500, 0), (1000, 1 / 1000), (500, 0)) for spacing in (10, 25, 50, 100)}
+    others = {1: alignment(25, (2000, 0)), 2: alignment(25, (200, 0), (400, -1 / 500), (400, 1 / 800), (200, 0))}
+    curves = routes.curves(table("processed_routes_line", list((arcs | others).items()), tight))
+    found = grouped(curves.orderBy("from_m").collect(), lambda row: row.relcislo)
+    for spacing in arcs:
+        (curve,) = found[spacing]
+        assert curve.direction == "left"
+        assert (curve.from_m, curve.length_m, curve.min_radius_m) == pytest.approx((500, 1000, 1000), rel=0.03)
+    assert 1 not in found
+    assert [(curve.direction, round(curve.min_radius_m)) for curve in found[2]] == [("right", 500), ("left", 800)]
+
+
+def test_near_misses_are_loose_ends_and_buffer_stops_are_not(table):
+    ways = [
+        way(1, 100, *((east, 0) for east in range(0, 1001, 100))),
+        way(2, 60, (150, 200), (150, 1)),  # Stops short.
+        way(3, 60, (250, 200), (250, -0.1)),  # Overshoots.
+        way(4, 20, (300, 0), (330, 3), (450, 3)),  # A siding that ends beside the main line.
+        way(5, 20, (500, 0), (520, 2)),  # A stub that only just leaves it.
+        way(6, 20, (600, 0), (690, 10), (750, 10), (830, 1)),  # A loop that misses its second turnout.
+        way(7, 100, (1002, 0), (1200, 0)),  # Continues the main line after a gap.
+        way(8, 60, (950, 200), (950, 9)),  # Ends too far off.
+    ]
+    found = network.loose_ends(table("osm_ways", ways))
+    wanted = [(1, 7, True), (2, 1, True), (3, 1, True), (6, 1, False), (7, 1, True)]
+    assert sorted_rows(found, "way_id", "near_way_id", "separates") == wanted
+    assert all(0 < row.gap_deg <= network.NEAR_MISS_DEG for row in found.collect())

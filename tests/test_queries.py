@@ -6,11 +6,13 @@ Each runs on the sample tables with the usual limits, and on the odd tables with
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import cache
+from itertools import pairwise
 from math import floor
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.brute import BruteForce
 from tests.brute.base import grouped
@@ -22,6 +24,8 @@ MODELS = ["way_electrification_model", "way_maxspeed_model"]
 HEURISTIC = ["route_conflation", "route_path_matching"]
 EXACT = [name for name in QUERIES if name not in APPROXIMATE + MODELS + HEURISTIC]
 
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
 pytestmark = pytest.mark.parametrize("dataset", ["odd", "sample"])
 
 brute_force = cache(BruteForce)
@@ -61,6 +65,12 @@ def measured_points(model):
     return {None: points, **grouped(points, lambda point: point["sheet_id"])}
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_columns_keep_their_names_and_types(name, result):
+    columns = (f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(result.schema))
+    assert ", ".join(columns) == COLUMNS[name]
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_equals_brute_force(name, result, model):
     assert result.num_rows
@@ -112,14 +122,17 @@ def test_every_way_gets_an_estimate_within_the_training_range(result, model):
 
 
 @pytest.mark.parametrize("name", ["route_path_matching"])
-def test_consecutive_ways_of_a_path_share_a_point(result, model):
+def test_steps_cover_every_point_and_consecutive_ways_of_a_path_share_one(result, model):
     points = {key: {tuple(point.values()) for point in way["geom"] or []} for key, way in model.ways().items()}
-    steps = {(row["relcislo"], row["step_no"]): row for row in result.to_pylist()}
-    assert len(steps) == result.num_rows > 0
-    for (route, number), step in steps.items():
-        if number:
-            last = steps[route, number - 1]
-            assert last["end_order"] < step["start_order"] and step["path_no"] - last["path_no"] in (0, 1)
+    routes = grouped(result.sort_by("step_no").to_pylist(), lambda row: row["relcislo"])
+    assert routes.keys() == {key for key, line in model.even().items() if line}
+    for route, steps in routes.items():
+        assert [step["step_no"] for step in steps] == list(range(len(steps)))
+        covered = [idx for step in steps for idx in range(step["start_order"], step["end_order"] + 1)]
+        assert covered == list(range(len(model.even()[route])))
+        assert all((step["way_id"] is None) == (step["path_no"] is None) for step in steps)
+        for last, step in pairwise(step for step in steps if step["way_id"] is not None):
+            assert step["path_no"] - last["path_no"] in (0, 1)
             if step["path_no"] == last["path_no"]:
                 assert step["start_order"] == last["end_order"] + 1
                 assert points[step["way_id"]] & points[last["way_id"]]

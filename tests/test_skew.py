@@ -59,27 +59,35 @@ def test_pile_of_tiles_is_thinned_before_points_meet_it(table, tight):
 
 @pytest.fixture
 def hot_points(spark):
-    """Points of which a third lie on one spot, in a session that finds a few kilobytes skewed."""
+    """Points of which a third lie on one spot, in a session that neither broadcasts nor mends skew by itself."""
     session = spark.newSession()
-    session.conf.set("spark.trackbed.broadcastRows", "0")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    return session.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id * 5) + 1D AS x", "-1D AS y")
+    settings = {
+        "spark.trackbed.broadcastRows": "0",
+        "spark.trackbed.broadcastTerrainCells": "0",
+        "spark.trackbed.taskRows": "1000",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session.range(60_000, numPartitions=8).selectExpr("id", "IF(id < 20000, 0, id * 5) + 1D AS x", "-1D AS y")
+
+
+def assert_hot_rows_are_spread(rows):
+    per_task = [count for _, count in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 5000
 
 
 def test_hot_tile_is_split_over_tasks(table, hot_points):
     tiles = table("dmr_tiles", [(1, "S", 0.0, 0.0, 5.0, 1, 1, [200.0])], hot_points.sparkSession)
-    found = sample_first_tile(hot_points, tiles).selectExpr("count(terrain_z)", "count(1)")
-    assert sorted_rows(found) == [(20_000, 60_000)]
-    assert "skew=true" in plan_of(found)
+    found = sample_first_tile(hot_points, tiles)
+    assert found.count() == 60_000
+    assert_hot_rows_are_spread(found.where("terrain_z IS NOT NULL"))
 
 
 def test_hot_cell_is_split_over_tasks(hot_points):
     spot = hot_points.sparkSession.sql("SELECT 1D AS east, -2D AS north")
-    found = pairs_within(hot_points, ("x", "y"), spot, ("east", "north"), 2.0).selectExpr("count(1)", "max(id)")
-    assert sorted_rows(found) == [(20_000, 59_997)]
-    assert "skew=true" in plan_of(found)
+    assert_hot_rows_are_spread(pairs_within(hot_points, ("x", "y"), spot, ("east", "north"), 2.0))
 
 
 def test_coverage_estimate_ignores_order_and_repeats(spark):

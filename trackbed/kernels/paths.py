@@ -1,54 +1,86 @@
-"""The Viterbi search for the cheapest sequence of ways along one block of a route."""
+"""The Viterbi search for the cheapest sequence of ways along a route, block by block.
+
+A block's rows are ``idx`` and ``options``: the ways ``way_id, cost, gates`` that the route may be on
+there. The first option has no way, and stands for being off the map. Costs are integers, so their
+sums don't depend on where a route is cut.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from trackbed.kernels.arrays import lists_of
+IMPOSSIBLE = 1 << 62
 
 
-def path_chooser(change_cost: float, break_cost: float, unmapped_cost: float) -> Callable[[pa.Table], pa.Table]:
-    """A function from nearby segments ``idx, way_id, cost, gates`` to at most one way per ``idx``.
+@dataclass(frozen=True)
+class PathSearch:
+    """Staying on a way is free, and changing to one with a gate in common costs ``change_cost``.
 
-    Staying on a way is free, and changing to one with a gate in common costs ``change_cost``.
-    Leaving the mapped track and joining it again cost ``break_cost`` each, and every point in
-    between ``unmapped_cost``. A state is its total cost and the last row chosen on the way to it.
+    Leaving the mapped track and joining it again cost ``break_cost`` each.
     """
 
-    def choose_path(segments: pa.Table) -> pa.Table:
-        candidates = _per_way(segments)
-        ways, costs, gates = (candidates[name].to_pylist() for name in ("way_id", "cost", "gates"))
-        points, starts = (values.tolist() for values in np.unique(candidates["idx"], return_index=True))
-        came_from, on_way, unmapped, last = [], {}, (0.0, -1), -1
-        for idx, (start, end) in zip(points, pairwise([*starts, len(ways)])):
-            unmapped = min([unmapped, *[(total + break_cost, row) for total, row in on_way.values()]])
-            joining = unmapped[0] + (break_cost if idx else 0), unmapped[1]
-            staying = on_way if idx == last + 1 else {}
-            dearest_first = sorted(staying.values(), reverse=True)
-            changing = {gate: (total + change_cost, row) for total, row in dearest_first for gate in gates[row]}
-            on_way, unmapped, last = {}, (unmapped[0] + unmapped_cost, unmapped[1]), idx
-            for row in range(start, end):
-                through_gates = [changing[gate] for gate in gates[row] if gate in changing]
-                total, before = min(joining, staying.get(ways[row], joining), *through_gates)
-                came_from.append(before)
-                on_way[ways[row]] = total + costs[row], row
-        path, (_, row) = [], min(unmapped, *on_way.values())
-        while row >= 0:
-            path.append(row)
-            row = came_from[row]
-        return candidates.take(pa.array(path, pa.int64()))
-
-    return choose_path
-
-
-def _per_way(segments: pa.Table) -> pa.Table:
-    """One row per point and way, in order, with the least cost and all gates of its segments."""
-    segments = segments.sort_by([(name, "ascending") for name in ("idx", "way_id", "cost")]).combine_chunks()
-    points, ways, gates = segments["idx"].to_numpy(), segments["way_id"].to_numpy(), segments["gates"].chunk(0)
-    firsts = np.flatnonzero(np.append(True, (points[1:] != points[:-1]) | (ways[1:] != ways[:-1])))
-    merged = lists_of(gates.flatten(), np.add.reduceat(gates.value_lengths().to_numpy(), firsts))
-    return segments.drop_columns("gates").take(firsts).append_column("gates", merged)
+    change_cost: int
+    break_cost: int
+
+    def choose(self, block: pa.Table) -> pa.Table:
+        """Replace the ``options`` of a block by the ``chosen`` one on its cheapest path."""
+        block = block.sort_by("idx").combine_chunks()
+        options = block["options"].chunk(0)
+        # A total carries the option that it comes from as its last digit.
+        radix = int(options.value_lengths().to_numpy().max())
+        totals, sources = [option["cost"] for option in options[0].as_py()], []
+        for last, here in pairwise(point.as_py() for point in options):
+            marked = [total * radix + number for number, total in enumerate(totals)]
+            reached = self._reach(last, marked, here, min, radix)
+            sources.append([total % radix for total in reached])
+            totals = [total // radix + option["cost"] for total, option in zip(reached, here)]
+        places = options.offsets.to_numpy()[:-1] + _trace(sources, totals.index(min(totals)))
+        return block.drop_columns("options").append_column("chosen", options.values.take(places))
+
+    def cross(self, block: pa.Table) -> pa.Table:
+        """A block's ``crossings``: per option of its last point, the least cost from each option of its first."""
+        options = block.sort_by("idx")["options"]
+        totals = list(np.where(np.eye(len(options[0]), dtype=bool), 0, IMPOSSIBLE))
+        for last, here in pairwise(point.as_py() for point in options):
+            reached = self._reach(last, totals, here, np.minimum, 1)
+            totals = [total + option["cost"] for total, option in zip(reached, here)]
+        return block.select(["relcislo", "_block"]).slice(0, 1).append_column("crossings", pa.array([totals]))
+
+    def _reach(self, last: list[dict], totals: list, here: list[dict], least: Callable, scale: int) -> list:
+        """From the ``totals`` of the ``last`` point's options, the least that reaches each option ``here``."""
+        staying, gated = {}, {}
+        for option, total in zip(last, totals):
+            staying[option["way_id"]] = total
+            for gate in option["gates"]:
+                gated[gate] = least(gated.get(gate, total), total)
+        reached = [least(totals[0], reduce(least, totals) + scale * self.break_cost)]
+        joining = reached[0] + scale * self.break_cost
+        for option in here[1:]:
+            changing = (gated[gate] + scale * self.change_cost for gate in option["gates"] if gate in gated)
+            reached.append(reduce(least, changing, least(staying.get(option["way_id"], joining), joining)))
+        return reached
+
+
+def settle_seams(blocks: pa.Table) -> pa.Table:
+    """From the crossings of a route's blocks, the option that its cheapest path takes where two of them meet."""
+    crossings = blocks.sort_by("_block")["crossings"]
+    totals, sources = np.array(crossings[0].as_py()).min(axis=1), []
+    for costs in crossings[1:]:
+        through = np.array(costs.as_py()) + (totals - totals.min())
+        sources.append(through.argmin(axis=1))
+        totals = through.min(axis=1)
+    taken = _trace(sources, totals.argmin())[:-1]
+    return pa.table({"relcislo": blocks["relcislo"][1:], "seam": np.arange(1, len(blocks)), "taken": taken})
+
+
+def _trace(sources: list, last: int) -> np.ndarray:
+    path = [last]
+    for source in reversed(sources):
+        path.append(source[path[-1]])
+    return np.array(path[::-1], np.int64)

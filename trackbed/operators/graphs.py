@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from trackbed.functions.sql import exprs
 from trackbed.kernels import graphs as kernels
+from trackbed.operators.keys import Keys, flag_keys
 from trackbed.operators.lookups import Lookup
-from trackbed.runtime import TASK_ROWS, broadcast_if_small, stage, stage_measured
+from trackbed.runtime import TASK_ROWS, stage, stage_join_side, stage_measured, stage_sorted, union_all
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -57,29 +58,62 @@ def star_edges(members: DataFrame, node: str, *group: str) -> DataFrame:
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least ``total`` cost from any source ``node`` to each node that it reaches.
 
-    Edges ``src, dst, cost, place`` are directed. Each pass runs Dijkstra's search in the blocks
-    that were handed a better total, so passes are as many as the blocks that a path crosses.
+    Every edge ``src, dst, cost, place`` is listed once in each direction. In a graph of several blocks,
+    the chains between junctions are first contracted to one edge each, and filled in afterwards.
     """
     edges, seen = stage_measured(edges)
-    n_blocks = _block_count(edges, seen.count)
-    edges = stage(_in_blocks(edges, seen.count).selectExpr("spark_partition_id() AS block", "src", "dst", "cost"))
-    entrances = edges.selectExpr("src AS node", "block AS entered").distinct()
+    totals = sources.selectExpr("node", "0D AS total")
+    if _block_count(edges, seen.count) > 1:
+        degrees = edges.groupBy(F.expr("src AS node")).count()
+        junctions = stage_join_side(degrees.where("count <> 2").select("node").union(sources.select("node")).distinct())
+        edges = stage(flag_keys(flag_keys(edges, junctions.toDF("src"), "leaves"), junctions.toDF("dst"), "arrives"))
+        shortcuts, found = stage_measured(_between_junctions(edges))
+        totals, edges = _relax(shortcuts, found.count, totals), edges.where("NOT arrives")
+    return _relax(edges, seen.count, totals)
+
+
+def _between_junctions(edges: DataFrame) -> DataFrame:
+    inner = edges.where("NOT leaves")
+    links = inner.where("NOT arrives").select("src", "dst", "place")
+    chains = connected_components(inner.selectExpr("src AS node").distinct(), links)
+    ends = (f"{pick}(dst) FILTER (WHERE arrives) AS {end}" for pick, end in (("min", "one"), ("max", "other")))
+    return (
+        inner.join(chains.toDF("src", "chain"), "src")
+        .groupBy("chain")
+        .agg(*exprs(*ends, "sum(IF(arrives, cost, cost / 2)) AS cost", "min(place) AS place"))
+        .where("one <> other")
+        .selectExpr("stack(2, one, other, other, one) AS (src, dst)", "cost", "place")
+        .union(edges.where("leaves AND arrives").select("src", "dst", "cost", "place"))
+    )
+
+
+def _relax(edges: DataFrame, count: int, totals: DataFrame) -> DataFrame:
+    """Spread ``totals`` along directed edges, by Dijkstra's search in the blocks that were handed a better one.
 
-    best = sources.selectExpr("node", "0D AS total", "true AS fresh")
+    A pass reads only those blocks and writes only the totals that it improved.
+    """
+
+    def search(active: DataFrame, seeds: DataFrame) -> DataFrame:
+        seeded = active.groupBy("block").cogroup(seeds.select("entered", "node", "total").groupBy("entered"))
+        return seeded.applyInArrow(kernels.search_block, "node bigint, total double")
+
+    if _block_count(edges, count) == 1:
+        return stage(search(edges.selectExpr("*", "0 AS block"), totals.selectExpr("*", "0 AS entered")))
+    blocks = stage_sorted(_in_blocks(edges, count).selectExpr("*", "spark_partition_id() AS block"), "block")
+    entrances = stage_sorted(blocks.selectExpr("src AS node", "block AS entered").distinct(), "node")
+    known = [stage(totals)]
     while True:
-        seeds = best.where("fresh").join(entrances, "node")
-        active = broadcast_if_small(seeds.selectExpr("entered AS block").distinct(), n_blocks)
-        reached = (
-            edges.join(active, "block", "semi")
-            .groupBy("block")
-            .cogroup(seeds.selectExpr("entered", "node", "total").groupBy("entered"))
-            .applyInArrow(kernels.search_block, "node bigint, total double")
-        )
-        offers = best.selectExpr("node", "total", "total AS known").unionByName(reached, allowMissingColumns=True)
-        improved = exprs("min(total) AS total", "coalesce(min(total) < min(known), true) AS fresh")
-        best, seen = stage_measured(offers.groupBy("node").agg(*improved), fresh="count_if(fresh)")
-        if n_blocks == 1 or not seen.fresh:
-            return best.drop("fresh")
+        seeds = stage(known[-1].join(Keys(known[-1].select("node")).pick(entrances), "node"))
+        reached = stage(_least_totals(search(Keys(seeds.selectExpr("entered AS block")).pick(blocks), seeds)))
+        earlier = Keys(reached.select("node")).pick(union_all(known)).toDF("same", "before")
+        better, seen = stage_measured(reached.join(earlier, F.expr("node = same AND before <= total"), "anti"))
+        if not seen.count:
+            return _least_totals(union_all(known))
+        known.append(better)
+
+
+def _least_totals(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.expr("min(total) AS total"))
 
 
 def _block_count(edges: DataFrame, count: int) -> int:

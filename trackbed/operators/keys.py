@@ -8,6 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.sql import exprs, first_breach, listed
+from trackbed.runtime import Limit, stage_join_side
+
+# Keys that may be spelled out in a filter.
+LISTED_KEYS = Limit("spark.trackbed.listedKeys", 4096)
+
+
+class Keys:
+    """Some integer or text keys, for picking their rows out of large tables without shuffling those.
+
+    A few values of one column become a filter that reaches the scan, so that Parquet's statistics skip the
+    other pages of a table sorted by that column. More of them are counted and joined.
+    """
+
+    def __init__(self, keys: DataFrame):
+        keys, most = keys.dropna().distinct(), LISTED_KEYS.of(keys)
+        self.columns, self._filter = keys.columns, None
+        if len(self.columns) == 1 and len(values := keys.limit(most + 1).toArrow()[0].to_pylist()) <= most:
+            literals = (f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{key}L" for key in values)
+            self._filter = f"{self.columns[0]} IN ({listed(literals)})" if values else "false"
+        else:
+            self._keys = stage_join_side(keys)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        if self._filter:
+            return rows.where(self._filter)
+        return rows.join(self._keys, self.columns, "semi").selectExpr(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

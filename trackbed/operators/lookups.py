@@ -1,13 +1,20 @@
-"""Joining facts about groups back to their rows, when one group may hold a large share of them."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trackbed.functions.sql import exprs
-from trackbed.runtime import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, stage_measured
+from trackbed.functions.sql import exprs, listed
+from trackbed.operators.keys import Keys
+from trackbed.runtime import TASK_ROWS, broadcast_if_small, is_small, spread_by, stage, stage_measured
+
+# Pairs that a task can form and discard for the cost of holding one row.
+_PAIRS_PER_ROW = 10
+# Shares are hashed to tasks, so they must be smaller than a task for the loads to even out.
+_SHARES_PER_TASK = 4
 
 
 class Lookup:
@@ -23,9 +30,15 @@ class Lookup:
         return cls(rows.groupBy(*keys).agg(*exprs("count(1) AS size", *summaries)), keys)
 
     def join(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Add each row's group. A small table is broadcast; otherwise hot groups are split by ``salt``."""
-        if self.seen.count <= BROADCAST_ROWS.of(rows) or not self.seen.hot:
-            return rows.join(broadcast_if_small(self.groups, self.seen.count), self.keys)
+        """Add each row's group, by a broadcast if the groups are few."""
+        if is_small(rows, self.seen.count):
+            return rows.join(self.groups.hint("broadcast"), self.keys)
+        return self.shuffle_join(rows, salt)
+
+    def shuffle_join(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Add each row's group, with hot groups split by ``salt``."""
+        if not self.seen.hot:
+            return rows.join(self.groups.hint("merge"), self.keys)
         groups = self.groups.selectExpr("*", f"ceil(size / {self._most}) AS _shares")
         hot = broadcast_if_small(groups.where("_shares > 1").selectExpr(*self.keys, "_shares"), self.seen.hot)
         salted = rows.join(hot, self.keys, "left").selectExpr(
@@ -33,3 +46,41 @@ class Lookup:
         )
         copies = groups.selectExpr("* EXCEPT (_shares)", "explode(sequence(0L, _shares - 1)) AS _share")
         return salted.join(copies.hint("merge"), [*self.keys, "_share"]).drop("_share")
+
+
+def counted_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], is_small: bool, how: str = "inner", condition: str = "true"
+) -> DataFrame:
+    """Join on equal ``keys`` and a further ``condition``, with no task forming more than its share of the pairs.
+
+    ``few`` is broadcast if the caller has counted that it ``is_small``. Otherwise just its rows that find
+    a partner are shuffled, and each key is salted by the number of pairs that it makes.
+    """
+    if is_small:
+        few = few.hint("broadcast")
+    else:
+        many, few = _salted(many, few, list(keys))
+        keys, few = [*keys, "_share"], few.hint("merge")
+    partners = {key: f"_partner{key}" for key in keys}
+    equal = " AND ".join(f"{key} = {partner}" for key, partner in partners.items())
+    joined = many.join(few.withColumnsRenamed(partners), F.expr(f"{equal} AND ({condition})"), how)
+    return joined.drop("_share", *partners.values())
+
+
+def _salted(many: DataFrame, few: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``_share`` to both sides: a hot key's rows of ``many`` are dealt out, and those of ``few`` copied."""
+    wanted = stage(many.groupBy(*keys).count())
+    few = stage(Keys(wanted.select(*keys)).pick(few))
+    tasks = f"count * greatest(partners / {_PAIRS_PER_ROW}, 1) / {TASK_ROWS.of(many)}"
+    sizes = wanted.join(few.groupBy(*keys).agg(F.expr("count(1) AS partners")), keys, "left")
+    shares = f"IF(tasks > 1, least(count, ceil({_SHARES_PER_TASK} * tasks)), 1) AS _shares"
+    sizes, seen = stage_measured(
+        sizes.selectExpr(*keys, f"{tasks} AS tasks", shares),
+        hot="count_if(_shares > 1)",
+        tasks="coalesce(ceil(sum(tasks)), 0)",
+    )
+    hot = broadcast_if_small(sizes.where("_shares > 1").drop("tasks"), seen.hot)
+    dealt = f"pmod(hash({listed(many.columns)}), coalesce(_shares, 1)) AS _share"
+    copied = "explode(sequence(0L, coalesce(_shares, 1) - 1)) AS _share"
+    many = many.join(hot, keys, "left").selectExpr(*many.columns, dealt)
+    return spread_by(many, [*keys, "_share"], seen.tasks), few.join(hot, keys, "left").selectExpr(*few.columns, copied)

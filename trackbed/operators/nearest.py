@@ -18,15 +18,19 @@ from pyspark.sql import functions as F
 from trackbed.functions.geometry import SEGMENT, beside_segment, box_distance, norm, past_segment_start, snap_to_segment
 from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.grid import CELL, cells_along, with_cell
+from trackbed.operators.keys import Keys
+from trackbed.operators.lookups import counted_join
 from trackbed.operators.proximity import keep_within
 from trackbed.runtime import (
     BLOCK_ROWS,
     CELL_ROWS,
     TASK_ROWS,
     broadcast_if_small,
+    is_small,
     spread_by,
     stage,
     stage_measured,
+    stage_sorted,
     union_all,
 )
 
@@ -40,6 +44,8 @@ _SPLIT_BITS = 2
 # Parts smaller than this can't tell tied segments apart, so what is left is compared directly.
 _FINEST_CELL = 1e-9
 _PAIRS_PER_TASK = 5_000_000
+# A sorted index is read in squares of 16 by 16 cells.
+_DISTRICT = "shiftleft(cx >> 4, 32) ^ (cy >> 4) AS district"
 
 
 class SegmentIndex:
@@ -61,14 +67,18 @@ class SegmentIndex:
         self.nodes, self.pyramid = stage_measured(self._nodes(), fullest="max(IF(level = 0, entries, 0))")
         self.cell_rows = CELL_ROWS.of(segments)
         self.has_crowds = (self.pyramid.fullest or 0) > self.cell_rows
+        self._by_district: DataFrame | None = None
+
+    def sort(self) -> None:
+        """Keep the entries sorted by place as well. From now on, a search reads only those around its points."""
+        self._by_district = stage_sorted(self.entries.selectExpr("*", _DISTRICT), "district")
 
     def nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``line_id``, its attributes, ``snap_x``, ``snap_y`` and ``dist`` to points ``lon, lat``.
 
         ``keys`` identify a point. The new columns are null only if there are no segments at all.
         """
-        # Where a segment's start is its nearest point, the segment before it is as near and comes first.
-        pairs = self._beside(points, "left", f"seq = 0 OR {past_segment_start('lon', 'lat')} > 0")
+        pairs = self._beside(points, keys)
         unsettled = f"dist IS NULL OR dist > {double(self.reach - 2 * TIE)}"
         matched, seen = stage_measured(self._pick(pairs, keys, points.columns), open=f"count_if({unsettled})")
         if not seen.open or not self.filed.count:
@@ -77,17 +87,9 @@ class SegmentIndex:
         return matched.where(f"NOT ({unsettled})").unionByName(searched)
 
     def within_reach(self, points: DataFrame) -> DataFrame:
-        """Pair the points outside crowded cells with all segments within reach, and add their ``dist``."""
-        return keep_within(self._beside(points, "inner").drop(*CELL), ("lon", "lat"), self.reach)
-
-    def in_crowds(self, points: DataFrame) -> DataFrame:
-        """The points that ``within_reach`` leaves out."""
-        return with_cell(points, self.cell, "lon", "lat").join(self._crowded_cells(), CELL, "semi").drop(*CELL)
-
-    def on_own_line(self, points: DataFrame) -> DataFrame:
-        """Pair points that name a ``line_id`` with that line's segments within reach, crowded or not."""
-        entries = broadcast_if_small(self.entries, self.filed.count)
-        pairs = with_cell(points, self.cell, "lon", "lat").join(entries, ["line_id", *CELL])
+        """Pair points with all segments within reach, and add their ``dist``. Crowded cells are salted."""
+        is_light = is_small(points, self.filed.count) and not self.has_crowds
+        pairs = counted_join(with_cell(points, self.cell, "lon", "lat"), self.entries, CELL, is_light)
         return keep_within(pairs.drop(*CELL), ("lon", "lat"), self.reach)
 
     def exposed_to(self, points: DataFrame, changed: DataFrame) -> DataFrame:
@@ -106,13 +108,25 @@ class SegmentIndex:
         most = self.filed.count // self.cell_rows
         return broadcast_if_small(crowded.selectExpr("child_x AS cx", "child_y AS cy"), most)
 
-    def _beside(self, points: DataFrame, how: str, wanted: str = "true") -> DataFrame:
-        """Join points to the segments of their cell that may be within reach, unless the cell is crowded."""
-        beside = f"point.cx = entry.cx AND point.cy = entry.cy AND {beside_segment('lon', 'lat', self.reach)}"
-        entries = self.entries.join(self._crowded_cells(), CELL, "anti") if self.has_crowds else self.entries
-        located = with_cell(points, self.cell, "lon", "lat").alias("point")
-        entries = broadcast_if_small(entries, self.filed.count).alias("entry")
-        return located.join(entries, F.expr(f"{beside} AND ({wanted})"), how)
+    def _beside(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join each point to the segments of its cell that may be within reach; to nulls if the cell is crowded."""
+        # Where a segment's start is its nearest point, the segment before it is as near and comes first.
+        wanted = f"{beside_segment('lon', 'lat', self.reach)} AND (seq = 0 OR {past_segment_start('lon', 'lat')} > 0)"
+        located = with_cell(points, self.cell, "lon", "lat")
+        entries, is_broadcast = self._entries_for(located)
+        if self.has_crowds:
+            entries = entries.join(self._crowded_cells(), CELL, "anti")
+        if is_broadcast:
+            # A broadcast join leaves each point's pairs together, so they needn't be shuffled to pick one.
+            located = located.repartition(*keys)
+        return counted_join(located, entries, CELL, is_broadcast, "left", wanted)
+
+    def _entries_for(self, cells: DataFrame) -> tuple[DataFrame, bool]:
+        """Entries that include those of the ``cells``, and whether they are few enough to broadcast."""
+        if self._by_district is None:
+            return self.entries, is_small(cells, self.filed.count)
+        entries, seen = stage_measured(Keys(cells.selectExpr(_DISTRICT)).pick(self._by_district).drop("district"))
+        return entries, is_small(cells, seen.count)
 
     def _pick(self, pairs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Of each point's nearest segments, the first one of the lowest line."""
@@ -161,8 +175,10 @@ class SegmentIndex:
                 .where(f"{box_distance('cx', 'cy')} <= bound + {slack}")
                 .selectExpr(*CELL, "child_x AS node_x", "child_y AS node_y")
             )
-        entries = self.entries.withColumnsRenamed({"cx": "node_x", "cy": "node_y"})
-        candidates = frontier.join(broadcast_if_small(entries, self.filed.count), ["node_x", "node_y"])
+        entries, is_broadcast = self._entries_for(frontier.selectExpr("node_x AS cx", "node_y AS cy"))
+        entries = entries.withColumnsRenamed({"cx": "node_x", "cy": "node_y"})
+        frontier = frontier if is_broadcast else stage(frontier)
+        candidates = counted_join(frontier, entries, ["node_x", "node_y"], is_broadcast)
         return _possible_winners(candidates.drop("node_x", "node_y"), self.cell, self.pyramid.fullest).distinct()
 
     def _nodes(self) -> DataFrame:

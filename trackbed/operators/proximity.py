@@ -9,7 +9,8 @@ from trackbed.functions.geometry import beside_segment, box_distance, distance,
 from trackbed.functions.raster import BOX
 from trackbed.functions.sql import computed_once, double, exprs
 from trackbed.operators.grid import CELL, cells_along, cells_around, with_cell
-from trackbed.runtime import BROADCAST_ROWS, CELL_ROWS, broadcast_if_small, stage, stage_measured, union_all
+from trackbed.operators.lookups import counted_join
+from trackbed.runtime import CELL_ROWS, broadcast_if_small, is_small, stage, stage_measured, union_all
 
 # A crowded cell splits 4 by 4, and a district is 8 by 8 cells.
 _SPLIT = 4
@@ -81,12 +82,12 @@ def lower_neighbours(points: DataFrame, radius: float) -> DataFrame:
 def _join_cells(many: DataFrame, covered: DataFrame) -> DataFrame:
     """Join on the cell. If that takes a shuffle, rows in districts with nothing to meet are spared it."""
     covered, seen = stage_measured(covered)
-    if seen.count > BROADCAST_ROWS.of(many):
+    if not is_small(many, seen.count):
         district = f"xxhash64(cx >> {_DISTRICT_BITS}, cy >> {_DISTRICT_BITS})"
         districts, found = stage_measured(covered.selectExpr(f"{district} AS district").distinct())
-        if found.count <= BROADCAST_ROWS.of(many):
+        if is_small(many, found.count):
             many = many.join(F.broadcast(districts), F.expr(f"{district} = district"), "semi")
-    return many.join(broadcast_if_small(covered, seen.count), CELL).drop(*CELL)
+    return counted_join(many, covered, CELL, is_small(many, seen.count)).drop(*CELL)
 
 
 def _crowded_cells(members: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins with terrain tiles.
 
 Tiles are matched by their footprints first, and their heights fetched by ``rid`` afterwards. A
-tile's array thus crosses the network at most once, however many points fall on it.
+tile's array thus crosses the network once per task that needs it, not once per point.
 """
 
 from __future__ import annotations
@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.raster import BOX, FOOTPRINT, height_at
-from trackbed.functions.sql import double, listed
-from trackbed.operators.grid import CELL, cell_index, cells_of_boxes
+from trackbed.functions.sql import computed_once, double, listed
+from trackbed.operators.grid import CELL, cell_index, cells_of_boxes, with_cell
 from trackbed.operators.keys import greatest_of
-from trackbed.runtime import CELL_ROWS, Limit, broadcast_if_small, stage, stage_measured
+from trackbed.operators.lookups import counted_join
+from trackbed.runtime import CELL_ROWS, Limit, is_small, stage, stage_measured
 
 # Sides of the grid cells in which footprints are filed, in metres: a little less than a tile.
 FINE_CELL_M = 128
 COARSE_CELL_M = 2048
 
-# From this many terrain cells on, it pays to find the tiles that are needed before shuffling any.
-SHUFFLED_CELLS = Limit("spark.trackbed.shuffledTerrainCells", 100_000_000)
+# Cells of terrain, at 8 bytes each, that may be broadcast.
+BROADCAST_CELLS = Limit("spark.trackbed.broadcastTerrainCells", 4_000_000)
 
 At = tuple[str, str]
 
@@ -40,24 +41,32 @@ class Footprints:
         boxes = tiles.selectExpr("rid", *FOOTPRINT, "width * height AS n_cells")
         terrain_cells = f"sum(IF({self.is_first_cell()}, n_cells, 0))"
         self._unthinned, self.seen = stage_measured(cells_of_boxes(boxes, cell), terrain_cells=terrain_cells)
-        self.filed = _thin_piles(self._unthinned, cell) if visible_only else self._unthinned
+        self.filed, self.fullest = _thin_piles(self._unthinned, cell) if visible_only else (self._unthinned, inf)
+        self._is_small = is_small(tiles, self.seen.count)
 
     def join(self, points: DataFrame, at: At, how: str) -> DataFrame:
         """Join points to the ``rid`` of the footprints that hold them."""
-        x, y = at
-        holds = (
-            f"{cell_index(x, self.cell)} = cx AND {cell_index(y, self.cell)} = cy"
-            f" AND west <= {x} AND {x} <= east AND south <= {y} AND {y} <= north"
-        )
-        filed = broadcast_if_small(self.filed.drop("n_cells"), self.seen.count)
-        return points.join(filed, F.expr(holds), how).drop(*CELL, *BOX)
+        located, filed = with_cell(points, self.cell, *at), self.filed.drop("n_cells")
+        return counted_join(located, filed, CELL, self._is_small, how, _holds(at)).drop(*CELL, *BOX)
+
+    def first(self, points: DataFrame, at: At) -> DataFrame:
+        """Add the lowest ``rid`` that holds each of the distinct points, or null.
+
+        It is picked from the list of the point's cell, unless piles of tiles make such lists too long.
+        """
+        if self.fullest > CELL_ROWS.of(points):
+            return self.join(points, at, "left").groupBy(*points.columns).agg(F.expr("min(rid) AS rid"))
+        lists = self.filed.groupBy(*CELL).agg(F.expr(f"collect_list(struct(rid, {listed(BOX)})) AS boxes"))
+        beside = counted_join(with_cell(points, self.cell, *at), lists, CELL, self._is_small, "left")
+        lowest = f"array_min(filter(boxes, box -> {_holds(at, 'box.')}).rid) AS rid"
+        return beside.selectExpr(*points.columns, computed_once(lowest))
 
     def overlaps(self) -> DataFrame:
         """Per cell, the pairs ``rid_a < rid_b`` whose footprints share an area, with their common box."""
+        boxes = self.filed.selectExpr(*CELL, f"struct(rid, {listed(BOX)})")
         common = (f"{pick}(a.{edge}, b.{edge}) AS {edge}" for pick, edge in zip(_INWARD, BOX))
         return (
-            self.filed.alias("a")
-            .join(broadcast_if_small(self.filed, self.seen.count).alias("b"), CELL)
+            counted_join(boxes.toDF(*CELL, "a"), boxes.toDF(*CELL, "b"), CELL, self._is_small)
             .selectExpr(*CELL, "a.rid AS rid_a", "b.rid AS rid_b", *common)
             .where("rid_a < rid_b AND west < east AND south < north")
         )
@@ -76,23 +85,27 @@ class Footprints:
 
     def fetch_heights(self, points: DataFrame, at: At) -> DataFrame:
         """Add ``terrain_z`` from the tile that each point's ``rid`` names."""
-        tiles = self.tiles.drop("sheet_id")
-        if (self.seen.terrain_cells or 0) > SHUFFLED_CELLS.of(points):
+        is_broadcast = (self.seen.terrain_cells or 0) <= BROADCAST_CELLS.of(points)
+        if not is_broadcast:
             points = stage(points)
-            tiles = tiles.join(broadcast_if_small(points.selectExpr("rid").distinct(), self.seen.count), "rid", "semi")
-        # Points in no tile get a scattered key, or they would all meet in the partition of null.
-        key = f"coalesce(rid, xxhash64({listed(points.columns)}))"
-        # Stored size says little about decoded arrays, so Spark must not pick a broadcast by it.
-        heights = tiles.withColumnRenamed("rid", "tile").hint("merge")
-        return points.join(heights, F.expr(f"{key} = tile"), "left").selectExpr(
+        covered = points if is_broadcast else points.where("rid IS NOT NULL")
+        sampled = counted_join(covered, self.tiles.drop("sheet_id"), ["rid"], is_broadcast, "left").selectExpr(
             *points.columns, f"IF(rid IS NULL, NULL, {height_at(*at)}) AS terrain_z"
         )
+        # Points in no tile pass by a shuffle, in which they would all meet in the partition of null.
+        return sampled if is_broadcast else sampled.unionByName(points.where("rid IS NULL"), allowMissingColumns=True)
+
+
+def _holds(at: At, box: str = "") -> str:
+    x, y = at
+    return f"{box}west <= {x} AND {x} <= {box}east AND {box}south <= {y} AND {y} <= {box}north"
 
 
-def _thin_piles(filed: DataFrame, cell: float) -> DataFrame:
+def _thin_piles(filed: DataFrame, cell: float) -> tuple[DataFrame, int]:
     """Where many tiles lie on top of each other, drop those whose part of the cell an earlier one covers.
 
     A pile is compared in small random lots, again and again while that thins it by a tenth.
+    Also returns how many tiles the fullest cell keeps.
     """
     most, size = CELL_ROWS.of(filed), double(cell)
     hides = F.expr(
@@ -105,7 +118,7 @@ def _thin_piles(filed: DataFrame, cell: float) -> DataFrame:
         lots = filed.selectExpr("*", f"pmod(hash(rid, {fullest}), {fullest // most}) AS lot")
         filed = stage(lots.alias("b").join(lots.hint("merge").alias("a"), hides, "anti").drop("lot"))
         before = fullest
-    return filed
+    return filed, fullest
 
 
 def sample_first_tile(
@@ -116,8 +129,8 @@ def sample_first_tile(
     That tile counts even where it has no value. An inner join drops the points in no tile.
     """
     footprints = Footprints(tiles, cell)
-    first = footprints.join(points, at, how).groupBy(*points.columns).agg(F.expr("min(rid) AS rid"))
-    return footprints.fetch_heights(first, at)
+    first = footprints.first(points, at)
+    return footprints.fetch_heights(first if how == "left" else first.where("rid IS NOT NULL"), at)
 
 
 def sample_all_tiles(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.geometry import SEGMENT, distance
-from trackbed.functions.sql import double, exprs, finite
+from trackbed.functions.sql import double, exprs, finite, first_breach
 from trackbed.operators.keys import first_per_key
 from trackbed.operators.lines import segments, vertices
 from trackbed.operators.merging import merge_pieces
@@ -20,6 +20,8 @@ from trackbed.runtime import stage
 ON_ROUTE_M = 5.0
 # Part of a track must follow a route this far to belong to it, and not just branch off or cross.
 SHORTEST_PIECE_M = 30.0
+# One line that is shorter than this share of the mapped route is only a part of it.
+WHOLE_SHARE = 0.9
 
 _CELL_M = 64
 _TRACK = ("path", "record_no")
@@ -39,9 +41,9 @@ def assign_tracks(tracks: DataFrame, lines: DataFrame) -> DataFrame:
 def conflate(tracks: DataFrame, elements: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per catalogued route, the pieces ``geom`` of surveyed track that follow its mapped member ways.
 
-    Pieces are cut from the tracks unchanged, heights and measures included, so a row can be
-    delivered like any new survey. ``status`` says whether they merge into one line, or else
-    'not_mapped' or 'not_surveyed'; ``surveyed_m`` against ``mapped_m`` says how much was found.
+    Pieces are cut from the tracks unchanged, heights and measures included, so a 'merged' row can be
+    delivered like any new survey. The ``status`` is 'partial' if the pieces merge but ``surveyed_m`` falls well
+    short of ``mapped_m``. Otherwise it says why they don't merge, or is 'not_mapped' or 'not_surveyed'.
     """
     tracks = stage(first_per_key(tracks.selectExpr(*_TRACK, "geom"), ["geom"], "path, record_no"))
     guides = stage(_mapped_segments(elements, catalogue))
@@ -65,12 +67,17 @@ def conflate(tracks: DataFrame, elements: DataFrame, catalogue: DataFrame) -> Da
         )
     )
     mapped = guides.groupBy("relcislo").agg(F.expr(f"sum({distance(*SEGMENT)}) AS mapped_m"))
+    shortfalls = {
+        "not_mapped": "mapped_m IS NULL",
+        "not_surveyed": "status IS NULL",
+        "partial": f"status = 'merged' AND surveyed_m < {double(WHOLE_SHARE)} * mapped_m",
+    }
     return (
         catalogue.join(mapped, "relcislo", "left")
         .join(merge_pieces(pieces), "relcislo", "left")
         .selectExpr(
             "relcislo",
-            "coalesce(status, IF(mapped_m IS NULL, 'not_mapped', 'not_surveyed')) AS status",
+            f"coalesce({first_breach(shortfalls)}, status) AS status",
             "coalesce(mapped_m, 0D) AS mapped_m",
             "coalesce(surveyed_m, 0D) AS surveyed_m",
             "geom",

@@ -10,12 +10,17 @@ from trackbed.functions.geometry import SEGMENT, distance, z_order
 from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.graphs import connected_components, star_edges, with_component_sizes
 from trackbed.operators.lines import segments, vertices
-from trackbed.operators.nearest import SegmentIndex
+from trackbed.operators.proximity import segments_within
 from trackbed.runtime import stage_join_side
 
-# How far, about 4 m, a loose end is prolonged to see whether it was meant to join another way.
+# A loose end this near to another way, about 4 m, may have been meant to join it.
 NEAR_MISS_DEG = 5e-5
+# Tracks are parallel if they differ by less than 1 in 20, which is flatter than a turnout,
+PARALLEL_SINE = 0.05
+# and lie more than about 1 m apart. Any nearer, one continues the other.
+SAME_TRACK_DEG = 1e-5
 
+_CELL_DEG = 2**-10
 _LEVELS = ("usage", "electrified", "voltage")
 
 
@@ -45,41 +50,59 @@ def inventory(ways: DataFrame) -> DataFrame:
 
 def components(ways: DataFrame) -> DataFrame:
     """Each way's connected piece of the network. Ways connect wherever they share a point."""
-    links = star_edges(vertices(ways, "id"), "id", "x", "y").selectExpr("src", "dst", f"{z_order('x', 'y')} AS place")
-    labels = connected_components(ways.selectExpr("id AS node"), links)
-    return with_component_sizes(labels).selectExpr(
+    return with_component_sizes(_pieces(ways)).selectExpr(
         "node AS way_id", "component AS component_id", "size AS component_ways"
     )
 
 
 def loose_ends(ways: DataFrame) -> DataFrame:
-    """Way ends that no other way shares although one lies just ahead, with that way and the gap to it.
+    """Way ends that join nothing, but stop just short of another way or just past it, with that way and the gap.
 
-    Each such end is prolonged a little. If its own way is then no longer the nearest, it fell short.
+    A buffer stop beside a parallel track is no near miss, and neither is a stub whose last segment
+    leaves the way next to it. ``separates`` says that no other connection joins the two ways.
     """
-    # The point that an end is heading away from: the first that differs from it.
+    length, last_step = distance(*SEGMENT), distance("back.x", "back.y", "lon", "lat")
+    sine = f"try_divide(abs((lon - back.x) * (by - ay) - (lat - back.y) * (bx - ax)), {last_step} * {length})"
+    aside = f"try_divide(abs((lon - ax) * (by - ay) - (lat - ay) * (bx - ax)), {length})"
+    alongside = f"{sine} < {double(PARALLEL_SINE)} AND {aside} > {double(SAME_TRACK_DEG)}"
+    track = segments(ways, "id AS near_way_id").drop("idx").where("ax <> bx OR ay <> by")
+    misses = (
+        segments_within(_free_ends(ways), ("lon", "lat"), track, NEAR_MISS_DEG, _CELL_DEG)
+        .where("near_way_id <> way_id")
+        .groupBy("way_id", "lon", "lat", "near_way_id")
+        .agg(
+            F.expr(f"min(struct(dist, {alongside} AS alongside)) AS nearest"),
+            F.expr("bool_or(back.x = ax AND back.y = ay OR back.x = bx AND back.y = by) AS leaves"),
+        )
+        .where("NOT (nearest.alongside OR leaves)")
+    )
+    pieces = _pieces(ways)
+    return (
+        misses.join(pieces.selectExpr("node AS way_id", "component AS own"), "way_id")
+        .join(pieces.selectExpr("node AS near_way_id", "component AS other"), "near_way_id")
+        .groupBy("way_id", "lon", "lat")
+        .agg(F.expr("min(struct(own = other AS joined, nearest.dist, near_way_id)) AS worst"))
+        .selectExpr("* EXCEPT (worst)", "worst.near_way_id", "worst.dist AS gap_deg", "NOT worst.joined AS separates")
+    )
+
+
+def _pieces(ways: DataFrame) -> DataFrame:
+    links = star_edges(vertices(ways, "id"), "id", "x", "y").selectExpr("src", "dst", f"{z_order('x', 'y')} AS place")
+    return connected_components(ways.selectExpr("id AS node"), links)
+
+
+def _free_ends(ways: DataFrame) -> DataFrame:
+    """The ends ``way_id, lon, lat`` that no way passes a second time, with the point ``back`` that they come from."""
     ends = listed(
         f"struct({line}[0] AS tip, get(filter({line}, p -> p <> element_at(geom, {end})), 0) AS back)"
         for line, end in (("geom", 1), ("reverse(geom)", -1))
     )
-    stretch = f"{double(NEAR_MISS_DEG)} / {distance('back.x', 'back.y', 'tip.x', 'tip.y')}"
+    visits = "size(filter(geom, (p, i) -> p = tip AND NOT get(geom, i - 1) <=> tip))"
     shared = vertices(ways, "id").groupBy("x", "y").agg(F.expr("min(id) < max(id) AS shared")).where("shared")
-    probes = (
-        ways.where("get(geom, 0) <> try_element_at(geom, -1)")
-        .selectExpr("id AS way_id", f"inline(array({ends}))")
-        .where("back IS NOT NULL")
-        .selectExpr(
-            "way_id",
-            "tip.*",
-            f"tip.x + (tip.x - back.x) * {stretch} AS lon",
-            f"tip.y + (tip.y - back.y) * {stretch} AS lat",
-        )
-        .join(stage_join_side(shared), ["x", "y"], "anti")
-    )
-    gap = distance("x", "y", "snap_x", "snap_y")
     return (
-        SegmentIndex(segments(ways, "id AS line_id"))
-        .nearest(probes, ["way_id", "x", "y"])
-        .where("line_id <> way_id")
-        .selectExpr("way_id", "x AS lon", "y AS lat", "line_id AS near_way_id", f"{gap} AS gap_deg")
+        ways.selectExpr("id AS way_id", "geom", f"inline(IF(size(geom) > 0, array({ends}), NULL))")
+        .where(f"back IS NOT NULL AND {visits} = 1")
+        .selectExpr("way_id", "tip.*", "back")
+        .join(stage_join_side(shared), ["x", "y"], "anti")
+        .withColumnsRenamed({"x": "lon", "y": "lat"})
     )

@@ -2,102 +2,145 @@
 
 The nearest way is sometimes a bridge or a siding. Here a route may change ways only where both
 share a point close by, so a way that merely crosses or runs alongside can't be entered.
+
+Every way within reach of a point is a candidate, however crowded the place. The blocks of a long
+route are joined exactly: each first says what it costs between any ways at its two ends, which
+settles the way at every seam. So the result is the cheapest path of the whole route.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackbed.functions.geometry import distance
 from trackbed.functions.sql import double, exprs, listed
-from trackbed.kernels.paths import path_chooser
+from trackbed.kernels.paths import IMPOSSIBLE, PathSearch, settle_seams
 from trackbed.operators.lines import segments
 from trackbed.operators.nearest import SegmentIndex
-from trackbed.operators.sequences import sum_along, with_neighbours
-from trackbed.runtime import stage
+from trackbed.operators.sequences import sum_along
+from trackbed.runtime import BLOCK_ROWS, stage_join_side, stage_measured
 
 # Ways within this distance of a point, about 20 m, are its candidates.
 SEARCH_DEG = 2**-12
-# A point costs 1 for being this far, about 2 m, from its way.
+# A point costs one unit for being this far, about 2 m, from its way.
 OFFSET_UNIT_DEG = 2e-5
+UNIT = 1 << 34
 # With these costs, a way that connects to nothing must be followed closely for about 100 m to count.
-CHANGE_COST = 1.0
-BREAK_COST = 40.0
-UNMAPPED_COST = 8.0
-# Blocks of a long route are searched with this many points of the next ones, to agree at the seams.
-OVERLAP_POINTS = 256
-# In a crowded yard, this many points on either side, at least, suggest ways to a point.
-YARD_STRETCH_POINTS = 4
+CHANGE_COST = UNIT
+BREAK_COST = 40 * UNIT
+UNMAPPED_COST = 8 * UNIT
+# Worth a tenth of a millimetre. One per lower candidate id, and a pseudo-random part of one, leave no two paths tied.
+TIE_BREAK = 1 << 20
+
+_OPTION = "struct<way_id: bigint, cost: bigint, gates: array<bigint>, dist: double>"
+_BLOCK = "relcislo bigint, _block bigint"
+_ALONG_BLOCK = "PARTITION BY relcislo, _block ORDER BY idx"
+_SEARCH = PathSearch(CHANGE_COST, BREAK_COST)
 
 
 def match_paths(even_points: DataFrame, ways: DataFrame) -> DataFrame:
     """The ways that each route runs over, in order of ``step_no``, with the even points on each.
 
-    ``path_no`` counts the breaks so far: places where the map lacks the route's track, whose
-    points then get no way at all. A route that stays at 0 is one connected path.
+    Every point is in one step. Where the map lacks the route's track, ``way_id`` and ``path_no`` are
+    null. Steps with the same ``path_no`` are connected, so a route that stays at 0 is one path.
     """
-
-    def choose(candidates: DataFrame, _window: str) -> DataFrame:
-        blocks = candidates.groupBy("relcislo", "_block")
-        return blocks.applyInArrow(path_chooser(CHANGE_COST, BREAK_COST, UNMAPPED_COST), candidates.schema)
-
-    def link(path: DataFrame, window: str) -> DataFrame:
-        last = (f"lag({name}) OVER ({window}) AS last_{name}" for name in ("idx", "way_id", "gates"))
-        return path.selectExpr("*", *last).selectExpr(
-            "relcislo",
-            "_block",
-            "idx",
-            "way_id",
-            "cost",
-            "last_idx <=> idx - 1 AND (last_way_id = way_id OR arrays_overlap(last_gates, gates)) AS connected",
-            "connected AND last_way_id = way_id AS stays",
+    size = BLOCK_ROWS.of(ways)
+    stretches = _stretches(_options(even_points.drop("z"), ways, size), size)
+    stretches, seen = stage_measured(stretches, last_block="max(_block)")
+    if seen.last_block:
+        stretches = _with_settled_seams(stretches, size)
+    linked = (
+        stretches.groupBy("relcislo", "_block")
+        .applyInArrow(lambda block: _SEARCH.choose(block), f"{_BLOCK}, idx int, n_points bigint, chosen {_OPTION}")
+        .selectExpr("*", f"lag(chosen) OVER ({_ALONG_BLOCK}) AS last")
+        # A seam's point ends one block and starts the next. It counts in the one that knows the point before it.
+        .where("idx = 0 OR last IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (last)",
+            "last IS NOT NULL AND last.way_id <=> chosen.way_id AS stays",
+            "chosen.way_id IS NOT NULL AND NOT (stays OR arrays_overlap(last.gates, chosen.gates) <=> true) AS breaks",
         )
-
-    candidates = _candidates(even_points.drop("z"), ways)
-    chosen = with_neighbours(candidates, choose, before=OVERLAP_POINTS, after=OVERLAP_POINTS)
-    linked = with_neighbours(chosen, link, before=1)
+    )
     steps = exprs(
-        "min(idx) AS start_order", "max(idx) AS end_order", f"avg(cost) * {double(OFFSET_UNIT_DEG)} AS mean_offset_deg"
+        "min(idx) AS start_order",
+        "int(max(idx + n_points - 1)) AS end_order",
+        "sum(chosen.dist) / sum(n_points) AS mean_offset_deg",
     )
+    numbers = exprs("int(steps - 1) AS step_no", "IF(chosen.way_id IS NULL, NULL, int(paths - 1)) AS path_no")
     return (
-        sum_along(linked, {"steps": "int(NOT stays)", "paths": "int(NOT connected)"})
-        .groupBy("relcislo", *exprs("int(steps - 1) AS step_no", "int(paths - 1) AS path_no"), "way_id")
+        sum_along(linked, {"steps": "int(NOT stays)", "paths": "int(breaks)"})
+        .groupBy("relcislo", *numbers, "chosen.way_id")
         .agg(*steps)
-        .join(ways.selectExpr("id AS way_id", "maxspeed"), "way_id")
+        .join(ways.selectExpr("id AS way_id", "maxspeed"), "way_id", "left")
         .selectExpr(
             "relcislo", "step_no", "path_no", "way_id", "start_order", "end_order", "maxspeed", "mean_offset_deg"
         )
     )
 
 
-def _candidates(points: DataFrame, ways: DataFrame) -> DataFrame:
-    """Per point and way segment near it, the ``cost`` of its offset, and ``gates``: its ends close by."""
+def _options(points: DataFrame, ways: DataFrame, size: int) -> DataFrame:
+    """Each point's ``options`` by way id, the one without a way first. A way's ``gates`` are its vertices close by."""
     gates = (
-        f"IF({distance('lon', 'lat', x, y)} <= {double(SEARCH_DEG)}, array(xxhash64({x}, {y})), array())"
+        f"collect_set(IF({distance('lon', 'lat', x, y)} <= {double(SEARCH_DEG)}, xxhash64({x}, {y}), NULL))"
         for x, y in (("ax", "ay"), ("bx", "by"))
     )
-    index = SegmentIndex(segments(ways, "id AS line_id"), reach=SEARCH_DEG)
-    pairs = index.within_reach(points)
-    if index.has_crowds:
-        pairs = stage(pairs)
-        pairs = pairs.unionByName(_yard_candidates(index.in_crowds(points), pairs, index))
-    return pairs.selectExpr(
-        "relcislo",
-        "idx",
-        "line_id AS way_id",
-        f"dist / {double(OFFSET_UNIT_DEG)} AS cost",
-        f"CAST(concat({listed(gates)}) AS array<bigint>) AS gates",
+    candidates = (
+        SegmentIndex(segments(ways, "id AS line_id"), reach=SEARCH_DEG)
+        .within_reach(points)
+        .groupBy("relcislo", "idx", F.expr("line_id AS way_id"))
+        .agg(*exprs("min(dist) AS dist", f"array_union({listed(gates)}) AS gates"))
+        .unionByName(points.selectExpr("relcislo", "idx", "array() AS gates"), allowMissingColumns=True)
+    )
+    cost = (
+        f"coalesce(bigint(way.dist * {double(UNIT / OFFSET_UNIT_DEG)}), {UNMAPPED_COST})"
+        f" + {TIE_BREAK}L * rank + pmod(xxhash64(idx, way.way_id), {TIE_BREAK})"
+    )
+    option = f"struct(way.way_id, {cost}, way.gates, way.dist)"
+    return (
+        candidates.selectExpr("*", f"explode(sequence(greatest(idx - 1, 0) div {size}, idx div {size})) AS _block")
+        .repartition("relcislo", "_block")
+        .groupBy("relcislo", "_block", "idx")
+        .agg(F.expr("sort_array(collect_list(struct(way_id, dist, gates))) AS ways"))
+        .selectExpr("* EXCEPT (ways)", f"CAST(transform(ways, (way, rank) -> {option}) AS array<{_OPTION}>) AS options")
     )
 
 
-def _yard_candidates(points: DataFrame, elsewhere: DataFrame, index: SegmentIndex) -> DataFrame:
-    """Candidates for points among hundreds of segments, where being within reach says nothing.
+def _stretches(points: DataFrame, size: int) -> DataFrame:
+    """Merge the points between which no path would change: those with no way, or with one and the same good one."""
+    only_way = "size(options) = 2 AND size(get(options, 1).gates) = 0 AND get(options, 1).cost < options[0].cost"
+    plain = f"IF(idx % {size} > 0 AND (size(options) = 1 OR {only_way}), options.way_id, NULL) AS plain"
+    sums = exprs(
+        "min(idx) AS idx",
+        "count(1) AS n_points",
+        "any_value(options) AS options",
+        "array(sum(options[0].cost), sum(get(options, 1).cost)) AS costs",
+        "sum(get(options, 1).dist) AS dist",
+    )
+    summed = "struct(way.way_id, coalesce(get(costs, i), way.cost), way.gates, IF(i = 1, dist, way.dist))"
+    return (
+        points.selectExpr("*", plain)
+        .selectExpr("*", f"IF(plain = lag(plain) OVER ({_ALONG_BLOCK}), 0, 1) AS is_first")
+        .selectExpr("*", f"sum(is_first) OVER ({_ALONG_BLOCK}) AS stretch")
+        .groupBy("relcislo", "_block", "stretch")
+        .agg(*sums)
+        .withColumn("options", F.expr(f"CAST(transform(options, (way, i) -> {summed}) AS array<{_OPTION}>)"))
+        .select("relcislo", "_block", "idx", "n_points", "options")
+    )
 
-    A way counts there if it is the nearest to the point or to one of its neighbours along the
-    route, or if the route enters the yard beside it.
-    """
-    points, stretch = stage(points), f"idx div {YARD_STRETCH_POINTS}"
-    nearby = ("relcislo", f"explode(sequence({stretch} - 1, {stretch} + 1)) AS stretch", "line_id")
-    followed = index.nearest(points, ["relcislo", "idx"]).selectExpr(*nearby).union(elsewhere.selectExpr(*nearby))
-    tried = points.selectExpr("*", f"{stretch} AS stretch").join(followed.distinct(), ["relcislo", "stretch"])
-    return index.on_own_line(tried.drop("stretch"))
+
+def _with_settled_seams(stretches: DataFrame, size: int) -> DataFrame:
+    """Leave each point between two blocks only the option that the whole route's cheapest path takes."""
+    long_routes = stage_join_side(stretches.where(f"_block = 1 AND idx = {size}").select("relcislo"))
+    seams = (
+        stretches.join(long_routes, "relcislo", "semi")
+        .groupBy("relcislo", "_block")
+        .applyInArrow(lambda block: _SEARCH.cross(block), f"{_BLOCK}, crossings array<array<bigint>>")
+        .groupBy("relcislo")
+        .applyInArrow(settle_seams, "relcislo bigint, seam bigint, taken bigint")
+        .selectExpr("relcislo", f"int(seam * {size}) AS idx", "int(taken) AS taken")
+    )
+    settled = stretches.join(stage_join_side(seams), ["relcislo", "idx"], "left")
+    barred = f"struct(way.way_id, IF(i <> taken, {IMPOSSIBLE}, way.cost) AS cost, way.gates, way.dist)"
+    options = f"CAST(transform(options, (way, i) -> {barred}) AS array<{_OPTION}>) AS options"
+    return settled.selectExpr("* EXCEPT (options, taken)", options)

@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from trackbed.functions.crs import ellipsoid_metres
 from trackbed.functions.geometry import SEGMENT, distance
-from trackbed.functions.sql import exprs, listed
+from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.lines import segments, vertices
-from trackbed.operators.reproject import to_krovak, to_wgs84
+from trackbed.operators.reproject import to_wgs84
 from trackbed.operators.resample import EvenLines
-from trackbed.operators.sequences import stretches, with_neighbours
+from trackbed.operators.sequences import stretches, sum_along, with_neighbours
 from trackbed.runtime import CELL_ROWS, stage, stage_join_side
 
 EVEN_STEP_M = 10.0
 DISPLAY_TOLERANCE_M = 2.0
 
-# Curvature is taken from the even points this many steps to either side, which evens out jitter.
-CURVE_STEPS = 3
-# Track with a wider radius counts as straight.
+# Curvature is sampled at these steps, and averaged over this length, which evens out a survey's jitter.
+CURVE_STEP_M = 10
+CURVE_WINDOW_M = 100
+# A vertex's turn is spread to the middles of its two segments, but no farther than this.
+CURVE_SPREAD_M = 100
+# Track with a wider radius, or that turns by less, counts as straight.
 CURVE_RADIUS_M = 2000
+CURVE_TURN_DEG = 2
 
 
 def only_route(lines: DataFrame, relcislo: int | None) -> DataFrame:
@@ -63,36 +67,47 @@ def too_short(lines: DataFrame, even: EvenLines) -> DataFrame:
     )
 
 
-def curves(even_points: DataFrame) -> DataFrame:
-    """The stretches of each even line that bend 'left' or 'right', with their length and tightest radius.
+def curves(lines: DataFrame) -> DataFrame:
+    """The stretches of each line that bend 'left' or 'right', with their place, length, turn and tightest radius.
 
-    The radius at a point is that of the circle through it and its neighbours on both sides.
+    Curvature is the turn at each stored vertex over the track that the vertex stands for, averaged
+    by distance. It therefore doesn't depend on how densely a line was surveyed.
     """
 
-    def look_around(points: DataFrame, window: str) -> DataFrame:
-        ends = (("a", "lag"), ("b", "lead"))
-        return points.selectExpr(
-            "*",
-            *(f"{look}({axis}, {CURVE_STEPS}) OVER ({window}) AS {end}{axis}" for end, look in ends for axis in "xy"),
-        )
+    def look_back(steps: DataFrame, window: str) -> DataFrame:
+        last = (f"lag({name}) OVER ({window}) AS last_{name}" for name in ("dx", "dy", "metres"))
+        return steps.selectExpr("*", *last)
 
-    sides = " * ".join([distance("ax", "ay", "x", "y"), distance("x", "y", "bx", "by"), distance(*SEGMENT)])
+    steps = segments(lines, "relcislo").selectExpr(
+        "relcislo", "idx", "bx - ax AS dx", "by - ay AS dy", f"{distance(*SEGMENT)} AS metres"
+    )
+    steps = sum_along(steps.where("metres > 0"), {"reached": "metres", "number": "1"})
+    turns = with_neighbours(steps, look_back, before=1, position="number").where("number > 1")
+    step, half = double(CURVE_STEP_M), double(CURVE_WINDOW_M / 2)
+    inside = f"greatest(least(high, x + {half}) - greatest(low, x - {half}), 0)"
     bends = (
-        with_neighbours(to_krovak(even_points.drop("z")), look_around, before=CURVE_STEPS, after=CURVE_STEPS)
-        .selectExpr(
+        turns.selectExpr(
             "relcislo",
-            "idx",
-            "x",
-            "y",
-            f"try_divide(2 * ((x - ax) * (by - y) - (y - ay) * (bx - x)), {sides}) AS curvature",
-            "IF(curvature > 0, 'left', 'right') AS direction",
+            "atan2(last_dx * dy - last_dy * dx, last_dx * dx + last_dy * dy) AS turn",
+            f"reached - metres - least(last_metres / 2, {CURVE_SPREAD_M}) AS low",
+            f"reached - metres + least(metres / 2, {CURVE_SPREAD_M}) AS high",
         )
+        .selectExpr("*", f"explode(sequence(ceil((low - {half}) / {step}), floor((high + {half}) / {step}))) AS idx")
+        .where("idx >= 0")
+        .selectExpr("*", f"idx * {step} AS x", "0D AS y")
+        .groupBy("relcislo", "idx", "x", "y")
+        .agg(F.expr(f"sum(turn * try_divide({inside}, high - low)) / {CURVE_WINDOW_M} AS curvature"))
         .where(f"abs(curvature) * {CURVE_RADIUS_M} > 1")
+        .selectExpr("*", "IF(curvature > 0, 'left', 'right') AS direction")
     )
-    found = stretches(bends, "direction", "sum(step_m) AS length_m", "1 / max(abs(curvature)) AS min_radius_m")
-    return found.selectExpr(
-        "relcislo", "start_order", "end_order", "direction", "length_m", "int(round(min_radius_m)) AS min_radius_m"
+    summaries = (
+        "min(x) AS from_m",
+        f"count(1) * {step} AS length_m",
+        f"degrees(sum(abs(curvature)) * {step}) AS turn_degrees",
+        "1 / max(abs(curvature)) AS min_radius_m",
     )
+    found = stretches(bends, "direction", *summaries).where(f"turn_degrees >= {CURVE_TURN_DEG}")
+    return found.select("relcislo", "from_m", "direction", "length_m", "turn_degrees", "min_radius_m")
 
 
 def shared_track(lines: DataFrame) -> DataFrame:

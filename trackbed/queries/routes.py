@@ -49,7 +49,7 @@ def route_simplify(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's curves with their tightest radius, which limits speed and adds to running resistance."""
-    return routes.curves(routes.even_lines(*read(spark, folder, LINES)).points())
+    return routes.curves(*read(spark, folder, LINES))
 
 
 def route_shared_track(spark: SparkSession, folder: str) -> DataFrame:

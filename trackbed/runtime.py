@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,6 +46,9 @@ CELL_ROWS = Limit("spark.trackbed.cellRows", 512)
 # Compressed bytes that are worth a task of their own once their rows are exploded or decoded.
 BYTES_PER_TASK = 256 * 1024
 
+# Write options for sorted files in which single keys are looked up.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
 _OBSERVATION_WAIT_SECONDS = 60
 
 # Spark reads this when a DataFrame is made, and applies it when that DataFrame's action ends.
@@ -108,9 +112,21 @@ def stage_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, SimpleNa
     return staged, SimpleNamespace(**values)
 
 
+def stage_sorted(rows: DataFrame, column: str) -> DataFrame:
+    """Compute ``rows`` once, into shared Parquet files in which a filter on ``column`` reads only a few pages."""
+    folder = f"{shared_folder(rows.sparkSession)}/sorted-{uuid.uuid4().hex}"
+    stage(rows).repartitionByRange(column).sortWithinPartitions(column).write.options(**SMALL_PAGES).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def is_small(rows: DataFrame, count: int) -> bool:
+    """Whether ``count`` narrow rows may be broadcast."""
+    return count <= BROADCAST_ROWS.of(rows)
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark a join side of at most ``count`` rows for broadcast, or else for a sort-merge join."""
-    return rows.hint("broadcast" if count <= BROADCAST_ROWS.of(rows) else "merge")
+    return rows.hint("broadcast" if is_small(rows, count) else "merge")
 
 
 def stage_join_side(rows: DataFrame) -> DataFrame:
