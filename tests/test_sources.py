@@ -14,6 +14,7 @@ from trackbed.sources.files import files_in, read_folder
 from trackbed.sources.geotiff import read_geotiffs
 from trackbed.sources.lidar import read_archives
 from trackbed.sources.osm import read_elements, read_response_folder
+from trackbed.sources.shapefiles import read_shapefiles
 
 
 def test_a_folder_reads_like_the_file_table(spark, expected, tmp_path):
@@ -60,3 +61,22 @@ def test_image_comes_back_whole_from_many_windows(table, tight, layout):
     assert [(tile.rid, tile.x0, tile.y0) for tile in tiles[::4]] == [(1, 600, 9000), (5, 4440, 5160), (9, 8280, 1320)]
     parts = [np.reshape(tile.elevations, (tile.height, tile.width)) for tile in tiles]
     np.testing.assert_array_equal(np.block([parts[0:3], parts[3:6], parts[6:9]]), image)
+
+
+def test_large_shapefile_is_decoded_by_several_tasks_and_a_cut_one_not_at_all(table, tight):
+    shp = formats.shp([[[(key, 0, 1, 2), (key, 1, 1, 2)]] for key in range(500)])
+    dbf = formats.dbf({"ID": 5}, [(key,) for key in range(500)], deleted=[4])
+    files = {"whole.shp": shp, "whole.dbf": dbf, "cut.shp": shp[:-9], "cut.dbf": dbf}
+    rows = table("source_files", [(f"tracks/{name}", MONDAY, content) for name, content in files.items()], tight)
+    decoded = read_shapefiles(rows, "tracks").selectExpr("*", "spark_partition_id() AS task")
+    found = decoded.orderBy("record_no").collect()
+    assert (found[0].path, found[0].reason) == ("tracks/cut.shp", "cut_short")
+    records = [(row.record_no, row.attributes["id"], row.geom[0][0].x) for row in found[1:]]
+    assert records == [(key + 1, str(key), key) for key in range(500) if key != 3]
+    assert len({row.task for row in found}) > 5
+
+
+def test_a_body_cannot_close_the_parser_envelope(table):
+    # Made up to look complete to a parser that stops at the first closing brace.
+    crafted = formats.body(formats.element("node", 1)) + '],"seal":"x"} junk'
+    assert read_elements(table("osm_responses", [(1, MONDAY, "stations", 200, crafted)])).isEmpty()

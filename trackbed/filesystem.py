@@ -10,6 +10,10 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _as_sequence(spark: SparkSession, java_array):
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, located = _locate(spark, path)
     return filesystem.exists(located)
@@ -20,7 +24,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, located = _locate(spark, folder)
     if not filesystem.exists(located):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(located)]
+    # One call fetches them all, where asking for each name would take a round trip to the JVM apiece.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(located))
+    joined = _as_sequence(spark, paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.getFileStatus(located).getModificationTime()
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -34,6 +47,14 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that ``rows`` are read from. Spark's listing never leaves the JVM."""
+    spark = rows.sparkSession
+    uris = _as_sequence(spark, rows._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and without relative parts, as Spark's file sources report it."""
     filesystem, located = _locate(spark, path)

@@ -1,9 +1,9 @@
-"""Records of one shapefile set: PolyLineZ shapes (.shp), attributes (.dbf) and code page (.cpg)."""
+"""Ranges of records in shapefiles: PolyLineZ shapes (.shp) and their attributes (.dbf)."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,56 +13,95 @@ from trackbed.kernels.binary import Unreadable, numbers, take, unpack
 
 _NULL_SHAPE, _POLYLINE_Z = 0, 13
 _NO_MEASURE_BELOW = -1e38
-_RECORDS_PER_BATCH = 1024
 _NO_POINTS = np.empty((4, 0))
+_SHP_HEADER_BYTES = 100
 
+PARTS = pa.schema(
+    {
+        "name": pa.string(),
+        "extension": pa.string(),
+        "first_record": pa.int32(),
+        "content": pa.binary(),
+        "n_records": pa.int64(),
+        "reason": pa.string(),
+    }
+)
 
-def decode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows ``path, shp, dbf, cpg`` to their live records, or to one row with a reason."""
-    records = (record for batch in batches for files in batch.to_pylist() for record in _records(**files))
-    for chunk in batched(records, _RECORDS_PER_BATCH):
-        paths, record_numbers, attributes, reasons, sizes, points = zip(*chunk)
+
+def cut_files(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Check files ``name, extension, content`` and cut them into parts of ``size`` records, undecoded.
+
+    Each file also gives one row without a ``first_record``, which has its ``n_records`` or a ``reason``.
+    """
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        cut, content = _cut_shapes if file["extension"] == "shp" else _cut_attributes, file.pop("content")
+        try:
+            n_records, parts = cut(content, size)
+        except Unreadable as error:
+            yield pa.RecordBatch.from_pylist([file | {"reason": str(error)}], PARTS)
+            continue
+        yield pa.RecordBatch.from_pylist([file | {"n_records": n_records}], PARTS)
+        for number, part in enumerate(parts):
+            yield pa.RecordBatch.from_pylist([file | {"first_record": number * size + 1, "content": part}], PARTS)
+
+
+def decode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From matching parts ``path, first_record, shp, dbf, encoding`` to their live records."""
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        shapes = (_shape(record) for _, record in _shape_records(part["shp"], 0))
+        numbered = enumerate(zip(_attribute_rows(part["dbf"], part["encoding"]), shapes), part["first_record"])
+        if not (records := [(number, row, *shape) for number, (row, shape) in numbered if row is not None]):
+            continue
+        record_numbers, attributes, sizes, points = zip(*records)
         x, y, z, m = np.concatenate(points, axis=1)
         vertices = pa.StructArray.from_arrays([x, y, z, pa.array(m, mask=m < _NO_MEASURE_BELOW)], list("xyzm"))
         yield pa.record_batch(
             {
-                "path": pa.array(paths, pa.string()),
+                "path": pa.repeat(part["path"], len(records)),
                 "record_no": pa.array(record_numbers, pa.int32()),
                 "attributes": pa.array(attributes, pa.map_(pa.string(), pa.string())),
                 "geom": lists_of(lists_of(vertices, np.concatenate(sizes)), list(map(len, sizes))),
-                "reason": pa.array(reasons, pa.string()),
             }
         )
 
 
-def _records(path: str, shp: bytes | None, dbf: bytes | None, cpg: bytes | None) -> list[tuple]:
-    try:
-        if shp is None or dbf is None:
-            raise Unreadable("missing_shp" if shp is None else "missing_dbf")
-        shapes = list(_shapes(shp))
-        rows = list(_attribute_rows(dbf, "cp1250" if b"1250" in (cpg or b"") else "utf-8"))
-        if len(shapes) != len(rows):
-            raise Unreadable("unequal_record_counts")
-    except Unreadable as error:
-        return [(path, None, None, str(error), [], _NO_POINTS)]
-    numbered = enumerate(zip(rows, shapes), 1)
-    return [(path, number, row, None, *shape) for number, (row, shape) in numbered if row is not None]
+def _cut_shapes(shp: bytes, size: int) -> tuple[int, Iterator[bytes]]:
+    (words,) = unpack(">i", shp, 24)
+    shp, starts = take(shp, 0, max(2 * words, _SHP_HEADER_BYTES)), []
+    for start, record in _shape_records(shp, _SHP_HEADER_BYTES):
+        _shape(record)
+        starts.append(start)
+    return len(starts), (bytes(shp[start:stop]) for start, stop in pairwise([*starts[::size], len(shp)]))
 
 
-def _shapes(shp: bytes) -> Iterator[tuple[list[int], np.ndarray]]:
-    """Per record, the sizes of its pieces and the rows x, y, z, m of its points."""
-    (words,) = unpack(">i", shp, 24)
-    shp, at = take(shp, 0, max(2 * words, 100)), 100
+def _cut_attributes(dbf: bytes, size: int) -> tuple[int, Iterator[bytes]]:
+    """Each part is a table of its own: the header with the part's count, and its records."""
+    count, header_size, record_size = unpack("<IHH", dbf, 4)
+    body = take(dbf, header_size, count * record_size)
+
+    def part(first: int) -> bytes:
+        records = body[first * record_size : (first + size) * record_size]
+        return dbf[:4] + min(size, count - first).to_bytes(4, "little") + dbf[8:header_size] + records
+
+    return count, map(part, range(0, count, size))
+
+
+def _shape_records(shp: bytes, at: int) -> Iterator[tuple[int, bytes]]:
     while at < len(shp):
         record = take(shp, at + 8, 2 * unpack(">i", shp, at + 4)[0])
+        yield at, record
         at += 8 + len(record)
-        (kind,) = unpack("<i", record, 0)
-        if kind not in (_NULL_SHAPE, _POLYLINE_Z):
-            raise Unreadable("unsupported_shape_type")
-        yield _polyline(record) if kind == _POLYLINE_Z else ([], _NO_POINTS)
 
 
-def _polyline(record: bytes) -> tuple[list[int], np.ndarray]:
+def _shape(record: bytes) -> tuple[list[int], Sequence[np.ndarray]]:
+    """The sizes of a record's pieces, and views of the x, y, z and m of its points."""
+    (kind,) = unpack("<i", record, 0)
+    if kind not in (_NULL_SHAPE, _POLYLINE_Z):
+        raise Unreadable("unsupported_shape_type")
+    return _polyline(record) if kind == _POLYLINE_Z else ([], _NO_POINTS)
+
+
+def _polyline(record: bytes) -> tuple[list[int], Sequence[np.ndarray]]:
     n_pieces, n_points = unpack("<ii", record, 36)
     sizes = np.diff(numbers("<i4", record, 44, n_pieces), append=n_points)
     if sizes.sum() != n_points or (sizes < 0).any():
@@ -72,7 +111,7 @@ def _polyline(record: bytes) -> tuple[list[int], np.ndarray]:
     m_at = z_at + 8 * n_points + 16
     xy = numbers("<f8", record, xy_at, 2 * n_points)
     m = numbers("<f8", record, m_at, n_points) if len(record) > m_at else np.full(n_points, -np.inf)
-    return sizes.tolist(), np.stack([xy[::2], xy[1::2], numbers("<f8", record, z_at, n_points), m])
+    return sizes.tolist(), (xy[::2], xy[1::2], numbers("<f8", record, z_at, n_points), m)
 
 
 def _attribute_rows(dbf: bytes, encoding: str) -> Iterator[dict[str, str | None] | None]:

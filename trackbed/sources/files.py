@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trackbed import filesystem
@@ -10,8 +9,7 @@ from trackbed import filesystem
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every file below ``folder``, relative to it, from Spark's own listing. No file is opened."""
-    listing = pa.table({"uri": pa.array(_scan(spark, folder).inputFiles(), pa.string())})
-    return spark.createDataFrame(listing).selectExpr(_relative_path(spark, folder, "uri"))
+    return filesystem.input_files(_scan(spark, folder)).selectExpr(_relative_path(spark, folder, "uri"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,15 +18,16 @@ _DOCUMENT = f"""struct<elements: array<struct<
 
 # Spark's parser stops after the first value and keeps what it read before an error. Inside this
 # envelope, the closing field is reached only if the body is one complete value and nothing more.
+# That field holds a hash of the body, so that no body can close the envelope itself.
 _PARSED = f"""from_json(
-    concat('{{"documents":[', body, '],"complete":true}}'),
-    'documents array<{_DOCUMENT}>, complete boolean, corrupt string',
+    concat('{{"documents":[', body, '],"seal":"', md5(body), '"}}'),
+    'documents array<{_DOCUMENT}>, seal string, corrupt string',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt'))"""
 
 _UNUSABLE = {
     "http_error": "NOT http_status <=> 200",
     "no_body": "body IS NULL",
-    "malformed_json": "parsed.corrupt IS NOT NULL OR parsed.complete IS NULL OR size(parsed.documents) <> 1",
+    "malformed_json": "parsed.corrupt IS NOT NULL OR NOT parsed.seal <=> md5(body) OR size(parsed.documents) <> 1",
     "no_elements": "get(parsed.documents, 0).elements IS NULL",
 }
 

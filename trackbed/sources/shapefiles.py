@@ -2,29 +2,60 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackbed.functions.sql import exprs
-from trackbed.kernels.shapefiles import decode_sets
+from trackbed.functions.sql import exprs, first_breach
+from trackbed.kernels import shapefiles as kernels
+from trackbed.runtime import Limit, broadcast_if_small, spread_by, stage_measured
 from trackbed.schemas import PIECES
 from trackbed.sources.files import files_in
 
-_PARTS = ("shp", "dbf", "cpg")
-_RECORDS = f"path string, record_no int, attributes map<string, string>, geom {PIECES}, reason string"
+# Records of one set that are decoded together.
+PART_RECORDS = Limit("spark.trackbed.shapefileRecords", 1024)
+
+_PARTS_PER_TASK = 16
+_RECORDS = f"path string, record_no int, attributes map<string, string>, geom {PIECES}"
 
 
 def read_shapefiles(files: DataFrame, folder: str) -> DataFrame:
     """The records of all sets in ``folder``, under the path of their .shp and numbered from 1.
 
     Deleted records keep their number but give no row. A set that can't be read whole gives one
-    row, with a ``reason`` and no ``record_no``. A large set's records are dealt out to many tasks.
+    row, with a ``reason`` and no ``record_no``. Each file is checked and cut into ranges of records
+    where it is read; matching ranges of a .shp and its .dbf are then decoded by many tasks.
     """
-    parts = (f"any_value(IF(extension = '{part}', content, NULL), true) AS {part}" for part in _PARTS)
+    cut = partial(kernels.cut_files, PART_RECORDS.of(files))
+    parts = files_in(files, folder, "shp", "dbf").drop("path").mapInArrow(cut, from_arrow_schema(kernels.PARTS))
+    parts, seen = stage_measured(parts)
+    sets = _judged_sets(parts.where("first_record IS NULL"), files_in(files, folder, "cpg"))
+    sets = sets.selectExpr("*", f"concat('{folder}/', name, '.shp') AS path")
+    ranges = ["name", "first_record"]
+    records = (
+        spread_by(parts.where("first_record IS NOT NULL"), ranges, seen.count // _PARTS_PER_TASK)
+        .groupBy(*ranges)
+        .agg(*exprs(*(f"{_of(kind, 'content')} AS {kind}" for kind in ("shp", "dbf"))))
+        .join(broadcast_if_small(sets.where("reason IS NULL"), seen.count), "name")
+        .mapInArrow(kernels.decode_parts, _RECORDS)
+    )
+    return records.unionByName(sets.where("reason IS NOT NULL").select("path", "reason"), allowMissingColumns=True)
+
+
+def _of(extension: str, value: str) -> str:
+    return f"any_value(IF(extension = '{extension}', {value}, NULL), true)"
+
+
+def _judged_sets(summaries: DataFrame, code_pages: DataFrame) -> DataFrame:
+    """Each set's ``name`` and ``encoding``, and the ``reason`` if it can't be read whole."""
+    named = code_pages.selectExpr("name", "extension", "contains(content, binary('1250')) AS is_windows")
+    missing = first_breach({"missing_shp": "shp IS NULL", "missing_dbf": "dbf IS NULL"})
+    unequal = first_breach({"unequal_record_counts": "shp.n_records <> dbf.n_records"})
+    facts = (f"{_of(kind, 'struct(n_records, reason)')} AS {kind}" for kind in ("shp", "dbf"))
     return (
-        files_in(files, folder, *_PARTS)
+        summaries.unionByName(named, allowMissingColumns=True)
         .groupBy("name")
-        .agg(*exprs(*parts))
-        .selectExpr(f"concat('{folder}/', name, '.shp') AS path", *_PARTS)
-        .mapInArrow(decode_sets, _RECORDS)
-        .hint("rebalance", "path", "record_no")
+        .agg(*exprs(*facts, "IF(bool_or(is_windows), 'cp1250', 'utf-8') AS encoding"))
+        .selectExpr("name", "encoding", f"coalesce({missing}, shp.reason, dbf.reason, {unequal}) AS reason")
     )
