@@ -14,7 +14,7 @@ from xml.parsers.expat import ExpatError
 
 import numpy as np
 
-from tests.brute.base import Base, grouped, line_rows, points
+from tests.brute.base import Base, grouped, line_rows, mean, points
 from tests.brute.geometry import Segments
 from tests.brute.surveys import merge, size_of
 from tests.brute.terrain import cut_into_tiles, describe
@@ -146,12 +146,15 @@ class Files(Base):
     def terrain_archives_append(self):
         return list(map(describe, self.archive_tiles()))
 
-    def dtm_geotiff_import(self):
+    def image_tiles(self):
         images = {}
         for name, tif in self.files("dtm", "tif").items():
             with suppress(struct.error):
                 images[name] = image(tif)
-        return list(map(describe, cut_into_tiles(images, 128)))
+        return cut_into_tiles(images, 128)
+
+    def dtm_geotiff_import(self):
+        return list(map(describe, self.image_tiles()))
 
     @cache
     def sheet_manifest_build(self):
@@ -174,14 +177,21 @@ class Files(Base):
         missing = {row[1:4] for row in self.sheet_manifest_build() if f"sheets/{row[2]}" not in present}
         return [(*names, min(rows)[0], len(rows)) for names, rows in grouped(missing, lambda row: row[1:]).items()]
 
-    def database_build(self):
+    @cache
+    def building(self):
+        """The input with nothing stored, the catalogue made from it, and the database built from it."""
         new = self.having(osm_data_index=[], osm_ways=[], all_stations=[], processed_routes_line=[], dmr_tiles=[])
         catalogue = [{"relcislo": key} for key, *_ in new.added_routes()]
         lines = {outcome[2]: line for outcome, line in new.having(osm_data_index=catalogue).route_outcomes() if line}
         tables = {
             "osm_ways": new.added_ways(), "all_stations": new.merged_stations([]), "dmr_tiles": new.archive_tiles()
         }
-        built = self.having(processed_routes_line=line_rows(lines), **tables)
+        built = self.having(processed_routes_line=line_rows(lines), dtm_tiles=self.image_tiles(), **tables)
+        return new, catalogue, built
+
+    def database_build(self):
+        new, catalogue, built = self.building()
+        tables, lines = built.tables, built.lines()
         vertices = {
             "map_routes": [row[7] for row in new.track_shapefile_import()],
             "osm_rails": [row[3] for row in new.osm_rails_import()],
@@ -200,3 +210,54 @@ class Files(Base):
         }
         counted = [(name, len(sizes), sum(sizes)) for name, sizes in vertices.items()]
         return counted + [(name, len(rows), None) for name, rows in others.items()]
+
+    def database_sql_access(self):
+        new, catalogue, built = self.building()
+        shapes = {record[:2]: record[3] for record in self.records("routes")}
+        loaded = [outcome for outcome, line in new.having(osm_data_index=catalogue).route_outcomes() if line]
+        lines = [("map_routes", -1, [point[2] for point in track[-1]]) for track in new.tracks()]
+        lines += [("processed_routes", row[2], [p["z"] for piece in shapes[row[:2]] for p in piece]) for row in loaded]
+        lines += [("osm_rails", row[1], [None] * row[3]) for row in new.osm_rails_import()]
+        lines += [("processed_routes_tags", row[0], []) for row in built.route_tags()]
+        for even in ("", "even_"):
+            runs = getattr(built, f"{even}route_line_ways")()
+            lines += [(f"get_{even}route_line_ways", key, [None] * (end - start + 1)) for key, start, end, *_ in runs]
+            for terrain in ("dmr", "dtm"):
+                for key, rows in grouped(getattr(built, f"{even}route_lines_{terrain}")(), lambda row: row[0]).items():
+                    lines.append((f"{even}processed_routes_line_{terrain}", key, [row[-1] for row in rows]))
+        return [
+            (*place, len(rows), sum(len(row[2]) for row in rows) or None, mean(z for row in rows for z in row[2]))
+            for place, rows in grouped(lines, lambda row: row[:2]).items()
+        ]
+
+    def database_update(self):
+        catalogued = self.having(osm_data_index=[{"relcislo": row[0]} for row in self.osm_routes_import()])
+        writers = {
+            "stored": self.lines(),
+            "shapefile": {outcome[2]: line for outcome, line in catalogued.route_outcomes() if line},
+            "delivery": {key: line for key, (_, line) in catalogued.winners().items()},
+        }
+        source = {key: name for name, lines in writers.items() for key in lines}
+        after = self.having(
+            processed_routes_line=line_rows({key: writers[name][key] for key, name in source.items()}),
+            osm_ways=self.upserted_ways(),
+            all_stations=self.merged_stations(self.table("all_stations")),
+            dmr_tiles=self.table("dmr_tiles") + self.archive_tiles(),
+        )
+
+        def derived(state):
+            places = [row[:3] for row in state.even_station_relation()]
+            tables = state.route_tags(), state.even_route_line_ways(), places
+            return [grouped(rows, lambda row: row[0]) for rows in tables]
+
+        old, new, heights = derived(self), derived(after), grouped(after.even_route_lines_dmr(), lambda row: row[0])
+        return [
+            (
+                key,
+                source.get(key),
+                *(len(rows[key]) for rows in (*new, heights)),
+                mean(row[-1] for row in heights[key]),
+                *(set(then[key]) != set(now[key]) for then, now in zip(old, new)),
+            )
+            for key in catalogued.catalogued()
+        ]

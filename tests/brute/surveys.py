@@ -2,11 +2,11 @@
 
 from collections import Counter
 from functools import cache
-from itertools import combinations
+from itertools import combinations, groupby
 from math import dist, isfinite
 
 from tests.brute.base import Base, components, line_rows
-from tests.brute.geometry import steps
+from tests.brute.geometry import Segments, steps
 
 
 def sound(point, axes):
@@ -88,6 +88,19 @@ class Surveys(Base):
             rows.append((row["delivery_id"], row["relcislo"], before, after, moved, *size_of(line)))
         return rows
 
+    def route_survey_changes(self):
+        rows, stored = [], self.lines()
+        for row in self.deliveries():
+            new, old = merge(row["geom"])[1], stored.get(row["relcislo"])
+            for side, line, other in (("delivered", new, old), ("stored", old, new)) if new and old else ():
+                track = Segments({0: other})
+                offsets = [track.snap(*point[:2])[1].min() for point in line]
+                for differs, (first, *rest) in groupby(range(len(line)), lambda at: offsets[at] > 5):
+                    run = slice(first, first + len(rest) + 1)
+                    measures = differs, sum(steps(line[run])), max(offsets[run]) if differs else None
+                    rows.append((row["delivery_id"], side, first, first + len(rest), row["relcislo"], *measures))
+        return rows
+
     @cache
     def winners(self):
         """Per changed route, the id and line of the delivery that is applied last."""

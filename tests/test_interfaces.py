@@ -1,13 +1,16 @@
 """The ways in: SQL views and functions, calls for one route, and the command line."""
 
+import re
+
 import pytest
 
+from tests.brute.base import grouped
 from tests.compare import assert_same_rows, plan_of, sorted_rows
 from tests.formats import save
-from trackbed import InputTables, cli, views
+from trackbed import Database, InputTables, cli, views
 from trackbed.jobs import snapshots
 from trackbed.plans import speeds, terrain
-from trackbed.schemas import STORED_TABLES
+from trackbed.schemas import RAW_TABLES, STORED_TABLES
 
 ROUTE = 0
 
@@ -52,13 +55,48 @@ def test_line_views_have_one_line_per_route(sql, expected, view, query):
     assert heights == pytest.approx([row[-1] for row in of_route(getattr(expected, query)())], abs=1e-6)
 
 
-def test_exported_route_is_read_from_one_folder_even_without_ways(database, odd, expected):
+def test_export_keeps_short_routes_in_a_file_or_two_and_splits_the_trunk(tight, odd, expected, tmp_path):
+    database = Database(tight, str(tmp_path))
     database.copy_from(odd, *(name for name in STORED_TABLES if name != "osm_ways"))
-    snapshots.export_route_profiles(database, "one")
+    export = snapshots.export_route_profiles(database, "one")
     route = snapshots.read_exported_route(database, ROUTE)
     assert_same_rows(route.toArrow(), of_route(expected.having(osm_ways=[]).route_profile_export()))
-    plan = plan_of(route)
-    assert "PartitionFilters: [isnotnull(route_bucket" in plan and f"EqualTo(relcislo,{ROUTE})" in plan
+    assert re.search(r"PartitionFilters: .*first_route.*last_route", plan_of(route))
+    files = grouped(sorted_rows(export, "relcislo", "input_file_name()"), lambda row: row[0]).values()
+    assert {len(set(rows)) for rows in files if len(rows) <= 32} in ({1}, {1, 2})
+    assert len(set(max(files, key=len))) > 5
+
+
+def test_sql_matches_only_the_route_that_it_asks_for(spark, odd, expected):
+    session = spark.newSession()
+    runs = views.run_sql(InputTables(session, odd.folder), f"SELECT * FROM get_route_line_ways({ROUTE})")
+    assert list(map(tuple, runs.collect())) == of_route(expected.route_line_ways())
+    assert sorted_rows(session.table("route_line_ways").select("relcislo").distinct()) == [(ROUTE,)]
+
+
+def test_sql_serves_snapshots_until_their_sources_change(spark, database, odd, expected):
+    cli.main(["adopt", "--input", odd.folder, "--database", database.folder], spark)
+    cli.main(["snapshot", "--database", database.folder, "--run", "one"], spark)
+
+    def sql(statement):
+        return views.run_sql(Database(spark.newSession(), database.folder), statement)
+
+    for name in ("route_line_ways", "even_route_line_ways"):
+        runs = sql(f"SELECT * FROM get_{name}({ROUTE})")
+        assert f"EqualTo(relcislo,{ROUTE})" in plan_of(runs)
+        assert list(map(tuple, runs.collect())) == of_route(getattr(expected, name)())
+    for view in ("processed_routes_tags", "station_relation", "even_processed_routes_line_dtm"):
+        assert not re.search("Join|ExistingRDD", plan_of(sql(f"SELECT * FROM {view}")))
+
+    database["osm_ways"].replace(database.read("osm_ways").limit(0), "two")
+    assert sql(f"SELECT * FROM get_route_line_ways({ROUTE})").isEmpty()
+
+
+def test_sql_offers_the_imported_raw_tables(spark, database, table):
+    database["osm_rails"].replace(table("osm_rails", [(1, 7, 0, None)]), "one")
+    counts = " UNION ALL ".join(f"SELECT '{name}', count(1) FROM {name}" for name in RAW_TABLES)
+    found = views.run_sql(Database(spark.newSession(), database.folder), counts)
+    assert sorted_rows(found) == [("map_routes", 0), ("osm_rails", 1), ("processed_routes", 0)]
 
 
 def test_command_line_saves_a_query(spark, odd, expected, tmp_path):

@@ -3,15 +3,27 @@
 from collections import Counter
 from functools import partial
 from pathlib import Path
+from statistics import linear_regression, pstdev
 
 import pytest
 
 from tests.brute.base import points
 from tests.brute.terrain import cut_into_tiles
 from tests.compare import assert_same_rows, sorted_rows
+from tests.formats import body, element, member
 from tests.odd_tables import MONDAY, at, degrees_at, measured
 from tests.stops import finished_writes, stopped_before
-from trackbed.jobs import build, downloads, osm_import, route_refresh, shapefile_import, snapshots, terrain_load
+from trackbed.jobs import (
+    build,
+    downloads,
+    models,
+    osm_import,
+    route_refresh,
+    shapefile_import,
+    snapshots,
+    terrain_load,
+    update,
+)
 from trackbed.plans import speeds
 
 LINES = "processed_routes_line"
@@ -200,3 +212,62 @@ def test_manifest_text_keeps_repeats_and_is_reused_only_when_finished(database,
         "none": "no_body",
         "gone": "absent",
     }
+
+
+def test_stopped_update_resumes_and_spares_unaffected_routes(database, odd, expected, table):
+    far_away = {
+        LINES: (29, [at(90_000, 0), at(90_300, 0)]),
+        "osm_ways": (-77, "no", None, None, 60, None, None, [degrees_at(90_000, 0), degrees_at(90_300, 0)]),
+    }
+    database.copy_from(odd, "osm_data_index", LINES, "osm_ways", "all_stations", "dmr_tiles")
+    for name, row in far_away.items():
+        database[name].append(table(name, [row]), "far")
+    start = {name: database.read(name).toArrow().to_pylist() for name in far_away}
+    update.derive_tables(database, "start")
+    incoming = map(odd.read, ("osm_responses", "border_rings", "source_files", "route_deliveries"))
+    run = partial(update.update_database, database, *incoming, "one")
+    with stopped_before("even_station_relation"):
+        run()
+    done = finished_writes(database)
+    run()
+    assert len(finished_writes(database).items() - done.items()) == 1
+    assert all(database[name].keys_of("one").where("relcislo = 29").isEmpty() for name in update.DERIVED)
+    assert_same_rows(update.update_report(database, "one").toArrow(), expected.having(**start).database_update())
+
+
+def test_strict_import_writes_no_way_if_a_tag_is_not_an_integer(database, odd):
+    with pytest.raises(ValueError, match="not an integer"):
+        osm_import.import_map(database, *map(odd.read, ("osm_responses", "border_rings")), "one", ["ways"], strict=True)
+    assert not database["osm_ways"].exists()
+
+
+def test_import_keeps_to_one_parent_and_quarantines_bad_stations(database, odd, table):
+    parents = [element("relation", parent, members=[member("relation", parent + 1)]) for parent in (10, 20)]
+    routes = [element("relation", key, members=[], name="A route") for key in (11, 21)]
+    stops = [
+        element("node", 1, at=degrees_at(0, 0), railway="halt"),
+        element("node", 2, railway="halt", name="Nowhere"),
+        element("node", 3, at=(100.0, 0.0), railway="halt", name="Far away"),
+    ]
+    bodies = {"catalogue": parents, "route": routes, "stations": stops}
+    rows = [(key, MONDAY, request, 200, body(*found)) for key, (request, found) in enumerate(bodies.items())]
+    osm_import.import_map(database, table("osm_responses", rows), odd.read("border_rings"), "one", parent_id=20)
+    assert sorted_rows(database.read("osm_data_index"), "relcislo") == [(21,)]
+    refused = reasons(database, "quarantined_stations", "element_id")
+    assert refused == {1: "missing_name", 2: "missing_position", 3: "abroad"}
+
+
+def test_unreadable_images_are_quarantined(database, odd):
+    terrain_load.import_geotiffs(database, odd.read("source_files"), "one")
+    refused = reasons(database, "quarantined_rasters", "path")
+    assert refused == {"dtm/cut.tif": "cut_short", "dtm/empty.tif": "cut_short"}
+
+
+def test_calibration_writes_its_line_and_error(database, odd, expected):
+    database.copy_from(odd, LINES, "dmr_tiles", "dtm_tiles")
+    models.calibrate_coarse_terrain(database, "one")
+    both = [(z["dtm"], z["dmr"]) for _, _, z in expected.heights() if None not in (z["dtm"], z["dmr"])]
+    slope, intercept = linear_regression(*zip(*both))
+    rmse = pstdev(fine - slope * coarse for coarse, fine in both)
+    (written,) = sorted_rows(database.read("dtm_calibration"), "n", "intercept", "slope", "rmse_m")
+    assert written == pytest.approx((len(both), intercept, slope, rmse))

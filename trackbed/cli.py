@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackbed import views
 from trackbed.database import Database
-from trackbed.jobs import build, downloads, osm_import, route_refresh, shapefile_import, snapshots, terrain_load
+from trackbed.jobs import build, downloads, osm_import, route_refresh, shapefile_import, snapshots, terrain_load, update
 from trackbed.operators.gridding import TILE_CELLS
 from trackbed.queries.catalog import QUERIES
 from trackbed.schemas import STORED_TABLES
@@ -54,6 +54,13 @@ class Jobs:
         build.build_database(self._database, self._files(), *self._map(), self._run)
         build.table_sizes(self._database).show(truncate=False)
 
+    def update(self) -> None:
+        """Apply new map responses, route files, deliveries and laser archives, and refresh what they affect."""
+        if not all(self._database[name].exists() for name in update.DERIVED):
+            update.derive_tables(self._database, f"{self._run}.start")
+        incoming = *self._map(), self._files(), self._inputs.read("route_deliveries")
+        update.update_database(self._database, *incoming, self._run, self._options.strict)
+
     def check(self) -> None:
         """Fail unless all keys are unique and all routes are catalogued."""
         build.check_integrity(self._database)
@@ -61,7 +68,7 @@ class Jobs:
     def import_map(self) -> None:
         """Add new routes, ways and stations from map responses, and update the electrification shares."""
         stages, parent = self._options.stage or tuple(osm_import.STAGES), self._options.parent
-        osm_import.import_map(self._database, *self._map(), self._run, stages, parent)
+        osm_import.import_map(self._database, *self._map(), self._run, stages, parent, self._options.strict)
         if "ways" in stages:
             route_refresh.follow_way_changes(self._database, self._run)
         osm_import.import_report(self._database, self._run).show(truncate=False)
@@ -114,8 +121,9 @@ class Jobs:
         terrain_load.import_geotiffs(self._database, self._files(), self._run)
 
     def snapshot(self) -> None:
-        """Recompute the stored station places, elevation profiles and route export."""
+        """Recompute the stored station places, way runs, elevation profiles and route export."""
         snapshots.snapshot_station_places(self._database, self._run)
+        snapshots.snapshot_way_runs(self._database, self._run)
         for even in (False, True):
             snapshots.snapshot_fine_profiles(self._database, self._run, even)
             snapshots.snapshot_coarse_profiles(self._database, self._run, even, self._options.flip)
@@ -191,6 +199,8 @@ def _parser() -> ArgumentParser:
     jobs = {name: job(method) for name, method in vars(Jobs).items() if not name.startswith("_")}
     jobs["import_map"].add_argument("--stage", action="append", choices=osm_import.STAGES, help="run only this stage")
     jobs["import_map"].add_argument("--parent", type=int, help="take routes only from this parent relation")
+    for name in ("import_map", "update"):
+        jobs[name].add_argument("--strict", action="store_true", help="fail on a way tag that isn't an integer")
     jobs["list_pending"].add_argument("manifest")
     jobs["list_pending"].add_argument("downloads")
     jobs["build_terrain"].add_argument("--tile-size", type=int, default=TILE_CELLS)

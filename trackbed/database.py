@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackbed import filesystem
-from trackbed.runtime import shared_folder, side_by_side
+from trackbed.runtime import SMALL_PAGES, shared_folder, side_by_side
 from trackbed.schemas import TABLES, Schema
 
-# After every so many upserts, a table is written out whole if they make up this share of its bytes.
-UPSERTS_PER_CHECK = 16
-UPSERT_SHARE = 0.1
+# After every so many writes, a table is written out whole if its upserts or appends make up these shares of its bytes.
+WRITES_PER_CHECK = 16
+FOLDED_SHARES = {"upsert": 0.1, "append": 0.5}
 
 _log = logging.getLogger(__name__)
 _FOLDER_NAME = re.compile(r"(\d+)\.(snapshot|append|upsert)\.([\w.-]+)")
@@ -40,6 +41,8 @@ class Tables(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
+    def offers(self, name: str, derived_from: Sequence[str] = ()) -> bool: ...
+
 
 @dataclass(frozen=True, order=True)
 class Write:
@@ -67,6 +70,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self._writes())
 
+    def written_at(self) -> int:
+        """When the last write finished, in milliseconds; 0 for a missing table."""
+        writes = self._writes()
+        return filesystem.modified_at(self.spark, f"{writes[-1].path}/_SUCCESS") if writes else 0
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as step ``before`` found them. A missing table is empty."""
         writes = _since_snapshot(list(takewhile(lambda write: write.step != before, self._writes())))
@@ -95,6 +103,11 @@ class Table:
         """The keys that ``step`` wrote or deleted."""
         return self._scan([self._write_of(step)]).selectExpr(*self.schema.key).distinct()
 
+    def changed_by(self, step: str) -> DataFrame:
+        """The rows that ``step`` wrote, and those that it replaced or deleted."""
+        former = self.read(before=step).join(self.keys_of(step), list(self.schema.key), "semi")
+        return self.rows_of(step).unionByName(former)
+
     def replace(self, rows: DataFrame, step: str) -> None:
         """Make ``rows`` the whole table, unless ``step`` has written before."""
         self._write("snapshot", self._conform(rows), step)
@@ -102,6 +115,7 @@ class Table:
     def append(self, rows: DataFrame, step: str) -> None:
         """Add ``rows``, unless ``step`` has written before."""
         self._write("append", self._conform(rows), step)
+        self._fold_if_due(step)
 
     def upsert(self, rows: DataFrame, step: str, deleting: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys, or with a key in ``deleting``.
@@ -113,8 +127,7 @@ class Table:
             deleted = deleting.selectExpr(*self.schema.key, "true AS _deleted")
             change = change.unionByName(deleted, allowMissingColumns=True)
         self._write("upsert", change, step)
-        if self._is_due_for_snapshot():
-            self.replace(self.read(), f"{step}.whole")
+        self._fold_if_due(step)
 
     def delete(self, keys: DataFrame, step: str) -> None:
         """Hide the rows with these keys, unless ``step`` has written before."""
@@ -137,13 +150,17 @@ class Table:
         from_folder = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '.', 1))"
         return rows.withColumn("_write", F.expr(from_folder if len(writes) > 1 else str(writes[0].number)))
 
-    def _is_due_for_snapshot(self) -> bool:
-        writes = _since_snapshot(self._writes())
-        upserts = [write for write in writes if write.kind == "upsert"]
-        if not upserts or len(upserts) % UPSERTS_PER_CHECK:
-            return False
-        sizes = {write: filesystem.size_of(self.spark, write.path) for write in writes}
-        return sum(map(sizes.get, upserts)) >= UPSERT_SHARE * sum(sizes.values())
+    def _fold_if_due(self, step: str) -> None:
+        first, *later = _since_snapshot(self._writes())
+        if not later or len(later) % WRITES_PER_CHECK:
+            return
+        sizes = Counter()
+        for write in later:
+            sizes[write.kind] += filesystem.size_of(self.spark, write.path)
+        total = sizes.total() + filesystem.size_of(self.spark, first.path)
+        if any(size >= FOLDED_SHARES[kind] * total for kind, size in sizes.items()):
+            rows, order = self.read(), self.schema.looked_up_by
+            self.replace(rows.repartitionByRange(order, *self.schema.key) if order else rows, f"{step}.whole")
 
     def _write(self, kind: str, rows: DataFrame, step: str) -> None:
         if self.has(step):
@@ -152,7 +169,9 @@ class Table:
         name = f"{1 + max((write.number for write in self._folders()), default=0):06d}.{kind}.{step}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A step name holds only letters, digits, '.', '_' and '-': {step!r}")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        order = self.schema.looked_up_by
+        writer = rows.sortWithinPartitions(order).write.options(**SMALL_PAGES) if order else rows.write
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.save(f"{self.path}/{name}", self.schema.file_format, partitionBy=self.schema.partition_by or None)
         _log.info("Wrote %s/%s", self.path, name)
 
@@ -212,6 +231,11 @@ class Database:
     def read(self, name: str) -> DataFrame:
         return self._linked[name] if name in self._linked else self[name].read()
 
+    def offers(self, name: str, derived_from: Sequence[str] = ()) -> bool:
+        """Whether a table can be read as it is. A derived one must be newer than its sources."""
+        sources = (self._tables[source].written_at() for source in derived_from)
+        return not derived_from or self._tables[name].written_at() > max(sources)
+
     def finished(self, step: str, *names: str) -> bool:
         """Whether ``step`` has written all the named tables."""
         return all(self[name].has(step) for name in names)

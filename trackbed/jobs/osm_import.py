@@ -71,8 +71,14 @@ def import_map(
     run: str,
     stages: Sequence[str] = tuple(STAGES),
     parent_id: int | None = None,
+    strict: bool = False,
+    update_ways: bool = False,
 ) -> None:
-    """Run all stages, or the chosen ones. They share one parse of the responses and no table."""
+    """Run all stages, or the chosen ones. They share one parse of the responses and no table.
+
+    A way's tag that should be an integer and isn't becomes null, or with ``strict`` fails the import of all ways.
+    Stored ways stay as they are, unless ``update_ways`` is set.
+    """
     pending = {name for name in stages if not database.finished(run, *STAGES[name])}
     if not pending and database.finished(run, "quarantined_responses"):
         return
@@ -82,7 +88,7 @@ def import_map(
             if "routes" in pending:
                 start(import_routes, database, intake, run, parent_id)
             if "ways" in pending:
-                start(import_ways, database, intake, country.result(), run)
+                start(import_ways, database, intake, country.result(), run, strict, update_ways)
             if "stations" in pending:
                 merge_stations(database["all_stations"], intake.stations(country.result()), run)
 
@@ -113,10 +119,17 @@ def import_routes(database: Database, intake: Intake, run: str, parent_id: int |
     rails.append(osm.member_lines(added, greatest_of(rails.read(before=run), "gid")), run)
 
 
-def import_ways(database: Database, intake: Intake, country: Area, run: str) -> None:
-    """Add the first copy of every way that isn't stored yet."""
-    ways = database["osm_ways"]
-    ways.append(new_rows(intake.ways(country), ways.read(before=run), "id", listed(LOAD_ORDER)), run)
+def import_ways(database: Database, intake: Intake, country: Area, run: str, strict: bool, update: bool) -> None:
+    """Add the first copy of every way that isn't stored yet, or with ``update`` the newest copy that differs."""
+    ways, copies = database["osm_ways"], intake.ways(country)
+    stored = ways.read(before=run)
+    fresh = osm.changed_ways(copies, stored) if update else new_rows(copies, stored, "id", listed(LOAD_ORDER))
+    if strict:
+        offending = fresh.join(osm.with_untyped_tags(intake.elements), list(LOAD_ORDER), "semi")
+        count, first = offending.selectExpr("count(1)", "min(id)").first()
+        if count:
+            raise ValueError(f"{count} ways, from id {first} on, have a tag that is not an integer.")
+    (ways.upsert if update else ways.append)(fresh, run)
 
 
 def merge_stations(table: Table, fetched: DataFrame, step: str) -> None:
@@ -134,10 +147,7 @@ def merge_stations(table: Table, fetched: DataFrame, step: str) -> None:
 
 def upsert_ways(database: Database, responses: DataFrame, border: DataFrame, run: str) -> None:
     """Replace or add each way whose newest fetched copy differs from the table, in one write."""
-    if not database.finished(run, "quarantined_responses", *STAGES["ways"]):
-        ways = database["osm_ways"]
-        with take_in(database, responses, run) as intake:
-            ways.upsert(osm.changed_ways(intake.ways(Area(border)), ways.read(before=run)), run)
+    import_map(database, responses, border, run, ["ways"], update_ways=True)
 
 
 def import_stations_weekly(database: Database, responses: DataFrame, border: DataFrame, run: str) -> None:

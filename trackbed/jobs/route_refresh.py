@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackbed.database import Database
-from trackbed.operators.keys import superseding
+from trackbed.operators.keys import Keys, superseding
 from trackbed.plans import quality, speeds, surveys
 from trackbed.runtime import side_by_side, stage
 
@@ -18,12 +18,14 @@ def refresh_lines(database: Database, deliveries: DataFrame, run: str) -> None:
     """Give each route the line of its newest acceptable delivery, unless a newer one was applied before."""
     if database.finished(run, LINES, "applied_deliveries", "quarantined_deliveries"):
         return
-    judged = stage(surveys.judge_deliveries(deliveries, database.read("osm_data_index")))
+    routes = Keys(deliveries.select("relcislo"))
+    judged = stage(surveys.judge_deliveries(deliveries, routes.pick(database.read("osm_data_index"))))
     accepted = judged.where("reason IS NULL").drop("geom").withColumnRenamed("line", "geom")
     applied = database["applied_deliveries"]
     with side_by_side(database.spark) as start:
         start(database["quarantined_deliveries"].upsert, judged.where("reason IS NOT NULL"), run)
-        newest = stage(superseding(accepted, applied.read(before=run), "relcislo", DELIVERY_ORDER, earliest=False))
+        held = routes.pick(applied.read(before=run))
+        newest = stage(superseding(accepted, held, "relcislo", DELIVERY_ORDER, earliest=False))
         database[LINES].upsert(newest, run)
         applied.upsert(newest, run)
 
@@ -31,8 +33,8 @@ def refresh_lines(database: Database, deliveries: DataFrame, run: str) -> None:
 def rebuild_tags(database: Database, run: str, tagger: speeds.Tagger | None = None) -> None:
     """Compute the shares of all routes. Without a ``tagger``, the database's ways are indexed for it."""
     if not database[TAGS].has(run):
-        tagger = tagger or speeds.tagger(database.read("osm_ways"))
-        database[TAGS].replace(tagger(database.read(LINES)), run)
+        lines = database.read(LINES)
+        database[TAGS].replace(tagger(lines) if tagger else speeds.route_tags(lines, database.read("osm_ways")), run)
 
 
 def refresh_tags(database: Database, run: str, tagger: speeds.Tagger | None = None) -> None:
@@ -50,8 +52,7 @@ def follow_way_changes(database: Database, run: str) -> DataFrame:
     """
     tags, ways = database[TAGS], database["osm_ways"]
     if not tags.has(run):
-        changed = ways.rows_of(run).union(ways.read(before=run).join(ways.keys_of(run), "id", "semi"))
-        affected, fresh = speeds.retag(database.read(LINES), ways.read(), changed)
+        affected, fresh = speeds.retag(database.read(LINES), ways.read(), ways.changed_by(run))
         fresh, stale = stage(fresh), tags.read().join(affected, "relcislo", "semi")
         moved = stage(speeds.changed_shares(stale, fresh).selectExpr("relcislo").distinct())
         tags.upsert(fresh.join(moved, "relcislo", "semi"), run, deleting=moved)

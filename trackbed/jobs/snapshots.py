@@ -1,18 +1,19 @@
-"""Stored results: elevation profiles, station places and the route export."""
+"""Stored results: elevation profiles, station places, way runs and the route export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackbed.database import Database
-from trackbed.operators.sequences import in_blocks
-from trackbed.plans import profiles, publishing, routes, stations
-from trackbed.runtime import run_together, stage
-
-# Folders over which the export spreads its routes.
-EXPORT_BUCKETS = 16
+from trackbed.operators.lines import vertices
+from trackbed.operators.lookups import Lookup
+from trackbed.operators.sequences import in_blocks, sum_in_order
+from trackbed.plans import profiles, publishing, routes, speeds, stations
+from trackbed.runtime import TASK_ROWS, run_together, stage
 
 _LINES = "processed_routes_line"
+_RANGE = ("first_route", "last_route")
 
 
 def snapshot_fine_profiles(database: Database, run: str, even: bool = False) -> DataFrame:
@@ -44,7 +45,8 @@ def refresh_fine_profiles(database: Database, run: str) -> None:
     snapshot, tiles = database["route_lines_dmr"], database["dmr_tiles"]
     if not snapshot.has(run):
         lines = database.read(_LINES)
-        covered = stage(profiles.routes_newly_covered(lines, tiles.read(before=run), tiles.rows_of(run)))
+        points = vertices(lines, "relcislo")
+        covered = stage(profiles.routes_newly_covered(points, tiles.read(before=run), tiles.rows_of(run)))
         fresh = profiles.fine_profile(lines.join(covered, "relcislo", "semi"), tiles.read())
         snapshot.upsert(profiles.profile_lines(fresh), run, deleting=covered)
 
@@ -64,28 +66,46 @@ def snapshot_station_places(database: Database, run: str) -> None:
     database["even_station_relation"].replace(stations.even_station_relation(relation, even, stops), run)
 
 
+def snapshot_way_runs(database: Database, run: str) -> None:
+    """Write the way runs of the stored and the even lines in ranges of routes, so that one route is quickly read."""
+    if database.finished(run, "route_line_ways", "even_route_line_ways"):
+        return
+    lines, index = database.read(_LINES), speeds.way_index(database.read("osm_ways"))
+
+    def write(name: str, points: DataFrame) -> None:
+        runs = stage(speeds.runs_along(points, index))
+        database[name].replace(runs.repartitionByRange("relcislo", "start_order"), run)
+
+    run_together(
+        database.spark,
+        lambda: write("route_line_ways", routes.vertices_in_degrees(lines)),
+        lambda: write("even_route_line_ways", routes.even_lines(lines).points().drop("z")),
+    )
+
+
 def export_route_profiles(database: Database, run: str) -> DataFrame:
     """Write and return every even point with all that is known about it.
 
-    A route lies in one folder, in files sorted by route, so ``read_exported_route`` skips the
-    other folders and, by Parquet's statistics, the other routes' row groups.
+    Each file holds a range of routes of about one task's rows, in a folder named after the first and the
+    last of them. So folders multiply with the data, and only a very long route has several files.
     """
 
     def arrange() -> DataFrame:
         points = publishing.route_profiles(*map(database.read, (_LINES, "osm_ways", "all_stations", "dmr_tiles")))
-        bucketed = in_blocks(points).selectExpr("*", f"{_bucket('relcislo')} AS route_bucket")
-        balanced = bucketed.hint("rebalance", "route_bucket", "_block")
-        return balanced.sortWithinPartitions("route_bucket", "relcislo", "idx")
+        points, block = stage(in_blocks(points).withColumnRenamed("_block", "part")), ["relcislo", "part"]
+        sizes = sum_in_order(points.groupBy(*block).agg(F.expr("count(1) AS size")), block, {"reached": "size"})
+        ranges = sizes.selectExpr(*block, "size", f"(reached - size) div {TASK_ROWS.of(points)} AS file").selectExpr(
+            "*", *(f"{pick}(relcislo) OVER (PARTITION BY file) AS {end}" for pick, end in zip(("min", "max"), _RANGE))
+        )
+        files = Lookup(ranges, block, last="coalesce(max(file), 0)")
+        filed = files.join(points, salt="idx").repartition(files.seen.last + 1, "file")
+        return filed.sortWithinPartitions(*_RANGE, "relcislo", "idx")
 
-    return database.publish("route_profile_export", arrange, run).drop("route_bucket")
+    return database.publish("route_profile_export", arrange, run).drop(*_RANGE)
 
 
 def read_exported_route(database: Database, relcislo: int) -> DataFrame:
-    """One route's rows of the export, without a scan of the others."""
+    """One route's rows of the export, from just the files whose range holds it."""
     key = f"{relcislo:d}L"
-    rows = database.read("route_profile_export").where(f"route_bucket = {_bucket(key)} AND relcislo = {key}")
-    return rows.drop("route_bucket")
-
-
-def _bucket(key: str) -> str:
-    return f"pmod(hash({key}), {EXPORT_BUCKETS})"
+    rows = database.read("route_profile_export").where(f"first_route <= {key} AND {key} <= last_route")
+    return rows.where(f"relcislo = {key}").drop(*_RANGE)

@@ -68,6 +68,14 @@ def snap_ends(coordinates: list[float] | None, tolerance: float) -> list[float]
     return [value for end in ends for value in positions[target[number[end]]]]
 
 
+def snap_and_order(coordinates: list[float] | None, tolerance: float) -> dict:
+    """``order_pieces`` of the snapped ends, with those ``targets``, their ``n_moved`` and the ``status_before``."""
+    before, targets = order_pieces(coordinates), snap_ends(coordinates, tolerance)
+    n_moved = sum(old != new for old, new in zip(_positions(coordinates or []), _positions(targets or [])))
+    after = order_pieces(targets) if n_moved else before
+    return after | {"status_before": before["status"], "targets": targets, "n_moved": n_moved}
+
+
 def count_connections(coordinates: list[float]) -> dict:
     """Counts of loose ends, of junctions, and of separate groups of pieces."""
     number: dict[Position, int] = {}

@@ -16,6 +16,9 @@ from trackbed.functions.sql import finite
 from trackbed.kernels import pieces as kernels
 
 _ORDER = pa.struct({"status": pa.string(), "chain": pa.list_(pa.int32())})
+_SNAPPED_ORDER = pa.struct(
+    [*_ORDER, ("status_before", pa.string()), ("targets", pa.list_(pa.float64())), ("n_moved", pa.int32())]
+)
 _CONNECTIONS = pa.struct(dict.fromkeys(("n_loose_ends", "n_junctions", "n_pieces"), pa.int32()))
 
 _SOUND_POINT = " AND ".join(finite(f"p.{axis}") for axis in "xyz")
@@ -26,6 +29,10 @@ _ENDS = (
 )
 _SOUND_ENDS = f"IF({_SOUND}, {_ENDS}, NULL)"
 
+_PIECE = "element_at(geom, abs(number))"
+_TURNED = f"slice(IF(number > 0, {_PIECE}, reverse({_PIECE})), IF(i = 0, 1, 2), size({_PIECE}))"
+_LINE = f"transform(flatten(transform(merge.chain, (number, i) -> {_TURNED})), p -> struct(p.x, p.y, p.z))"
+
 
 def merge_pieces(routes: DataFrame) -> DataFrame:
     """Add the ``status`` of merging the pieces in ``geom``, and the 3D ``line`` if it is 'merged'.
@@ -35,26 +42,21 @@ def merge_pieces(routes: DataFrame) -> DataFrame:
     A joint keeps the height of the piece before it, and a ring starts with the first piece.
     """
     ordered = routes.withColumn("merge", per_row(kernels.order_pieces, _ORDER, _SOUND_ENDS))
-    piece = "element_at(geom, abs(number))"
-    turned = f"slice(IF(number > 0, {piece}, reverse({piece})), IF(i = 0, 1, 2), size({piece}))"
-    line = f"transform(flatten(transform(merge.chain, (number, i) -> {turned})), p -> struct(p.x, p.y, p.z))"
-    return ordered.selectExpr("* EXCEPT (merge)", "merge.status", f"{line} AS line")
-
-
-def snap_piece_ends(routes: DataFrame, tolerance: float) -> DataFrame:
-    """Pull ends that lie within ``tolerance`` of each other together, and count them in ``n_moved``."""
-    snap = partial(kernels.snap_ends, tolerance=tolerance)
-    snapped = routes.withColumn("targets", per_row(snap, pa.list_(pa.float64()), _SOUND_ENDS))
-    at = "4 * number + IF(i = 0, 0, 2)"
-    is_end = "i IN (0, size(piece) - 1)"
-    moved = f"struct(targets[{at}] AS x, targets[{at} + 1] AS y, p.z AS z, p.m AS m)"
-    differs = f"IF({is_end}, p.x <> targets[{at}] OR p.y <> targets[{at} + 1], false)"
-    return snapped.selectExpr(
-        "* EXCEPT (geom, targets)",
-        "IF(targets IS NULL, 0,"
-        f" size(flatten(transform(geom, (piece, number) -> filter(piece, (p, i) -> {differs}))))) AS n_moved",
-        "IF(targets IS NULL, geom,"
-        f" transform(geom, (piece, number) -> transform(piece, (p, i) -> IF({is_end}, {moved}, p)))) AS geom",
+    return ordered.selectExpr("* EXCEPT (merge)", "merge.status", f"{_LINE} AS line")
+
+
+def snap_and_merge_pieces(routes: DataFrame, tolerance: float) -> DataFrame:
+    """Pull ends within ``tolerance`` of each other together, count them in ``n_moved``, and merge the pieces.
+
+    Adds the ``status_before`` and ``status_after`` of ``merge_pieces``, and the ``line`` after.
+    """
+    snap = partial(kernels.snap_and_order, tolerance=tolerance)
+    snapped = routes.withColumn("merge", per_row(snap, _SNAPPED_ORDER, _SOUND_ENDS))
+    x, y = (f"merge.targets[4 * number + IF(i = 0, 0, 2) + {axis}]" for axis in (0, 1))
+    point = f"IF(i IN (0, size(piece) - 1), struct({x} AS x, {y} AS y, p.z AS z, p.m AS m), p)"
+    moved = f"IF(merge.chain IS NULL, geom, transform(geom, (piece, number) -> transform(piece, (p, i) -> {point})))"
+    return snapped.selectExpr("* EXCEPT (geom)", f"{moved} AS geom").selectExpr(
+        "* EXCEPT (merge)", "merge.status_before", "merge.status AS status_after", "merge.n_moved", f"{_LINE} AS line"
     )
 
 

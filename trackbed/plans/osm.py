@@ -78,6 +78,12 @@ def way_candidates(elements: DataFrame, country: Area) -> DataFrame:
     )
 
 
+def with_untyped_tags(elements: DataFrame) -> DataFrame:
+    """The elements with a tag that should be an integer and isn't."""
+    values = (f"tags['{tag}']" for tag in INTEGER_TAGS)
+    return elements.where(" OR ".join(f"{value} IS NOT NULL AND {tag_integer(value)} IS NULL" for value in values))
+
+
 def station_candidates(elements: DataFrame, country: Area) -> DataFrame:
     """Every fetched copy of a station, halt or stop, with the columns of ``all_stations``."""
     rules = {

@@ -96,10 +96,10 @@ def profile_vertices(lines: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     )
 
 
-def routes_newly_covered(lines: DataFrame, stored: DataFrame, added: DataFrame) -> DataFrame:
+def routes_newly_covered(points: DataFrame, stored: DataFrame, added: DataFrame) -> DataFrame:
     """Routes with a vertex in an added fine tile but in no stored one; no other profile can change."""
     at = ("x", "y")
-    reached = Footprints(added).join(vertices(lines, "relcislo"), at, "semi")
+    reached = Footprints(added).join(points, at, "semi")
     return Footprints(stored).join(reached, at, "anti").selectExpr("relcislo").distinct()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.sql import double, exprs, listed
+from trackbed.operators.keys import Keys
 from trackbed.operators.lines import segments, vertices_with_steps
 from trackbed.operators.medians import exact_medians
 from trackbed.operators.nearest import SegmentIndex
@@ -132,13 +133,23 @@ def electrification_shares(runs: DataFrame, ways: DataFrame) -> DataFrame:
 
 def route_tags(lines: DataFrame, ways: DataFrame) -> DataFrame:
     """The ``electrification_shares`` of stored lines."""
-    return tagger(ways)(lines)
+    return electrification_shares(route_line_ways(lines, ways), ways)
 
 
-def tagger(ways: DataFrame) -> Tagger:
-    """``route_tags`` for one set of lines after another, with the ways indexed only once."""
+def tagger(ways: DataFrame, for_few_routes: bool = False) -> Tagger:
+    """``route_tags`` for one set of lines after another, with the ways indexed only once.
+
+    ``for_few_routes`` sorts the index, which pays if each set then reads only its own part of it.
+    """
     index = way_index(ways)
-    return lambda lines: electrification_shares(runs_along(routes.vertices_in_degrees(lines), index), ways)
+    if for_few_routes:
+        index.sort()
+
+    def tag(lines: DataFrame) -> DataFrame:
+        runs = stage(runs_along(routes.vertices_in_degrees(lines), index))
+        return electrification_shares(runs, Keys(runs.selectExpr("way_id AS id")).pick(ways))
+
+    return tag
 
 
 def retag(lines: DataFrame, ways: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:

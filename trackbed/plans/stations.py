@@ -14,6 +14,7 @@ from trackbed.functions.geometry import distance, z_order
 from trackbed.functions.sql import double, exprs
 from trackbed.operators.graphs import connected_components, shortest_paths, star_edges, with_component_sizes
 from trackbed.operators.grid import CELL, cells_around, with_cell
+from trackbed.operators.keys import Keys
 from trackbed.operators.lines import segments
 from trackbed.operators.lookups import Lookup
 from trackbed.operators.nearest import TIE, SegmentIndex
@@ -29,6 +30,11 @@ RADIUS_DEG = 0.001
 _PAIR = ("relcislo", "station_id")
 _SPOT = ("station_lon", "station_lat")
 
+_MARKED_CELL_DEG = 2 * RADIUS_DEG
+_OWN_MARKS = "xxhash64(id), IF(name IS NULL, NULL, xxhash64(name))"
+# Not hashed, so that neighbouring cells are stored together.
+_CELL_MARK = "shiftleft(cx, 32) ^ cy"
+
 
 def positions(stations: DataFrame) -> DataFrame:
     """``station_id, station_lon, station_lat`` of the stations that have a position."""
@@ -45,11 +51,17 @@ def station_relation(vertices: DataFrame, stations: DataFrame) -> DataFrame:
     """Per route and station within the radius of one of its vertices, the nearest such vertex.
 
     Stations on the same spot are placed together, so their copies don't multiply the comparisons.
+    They fall into 64 shares, and a spot's places are copied to the shares that it has stations in.
     """
-    located = positions(stations)
-    pairs = pairs_within(vertices, ("lon", "lat"), located.selectExpr(*_SPOT).distinct(), _SPOT, RADIUS_DEG)
-    placed = _closest(pairs, ["relcislo", *_SPOT], "dist, idx").join(located, list(_SPOT))
-    return placed.selectExpr(*_PAIR, "station_order", "lon", "lat")
+    located = positions(stations).selectExpr("*", "pmod(hash(station_id), 64) AS share")
+    spots = located.groupBy(*_SPOT).agg(F.expr("bit_or(shiftleft(1L, share)) AS shares"))
+    pairs = pairs_within(vertices, ("lon", "lat"), spots, _SPOT, RADIUS_DEG)
+    return (
+        _closest(pairs, ["relcislo", *_SPOT, "shares"], "dist, idx")
+        .selectExpr("*", "explode(filter(sequence(0, 63), share -> getbit(shares, share) = 1)) AS share")
+        .join(located, [*_SPOT, "share"])
+        .selectExpr(*_PAIR, "station_order", "lon", "lat")
+    )
 
 
 def even_station_relation(relation: DataFrame, even: EvenLines, stations: DataFrame) -> DataFrame:
@@ -114,16 +126,32 @@ def duplicate_ids(stations: DataFrame) -> DataFrame:
     return rivals(stations).selectExpr("src AS id").distinct()
 
 
-def related(stations: DataFrame, some: DataFrame) -> DataFrame:
-    """The stations that share an id or a name with ``some``, or lie near one of them, and a few more."""
-    size = 2 * RADIUS_DEG
-    cells = cells_around(some, size, double(RADIUS_DEG), "geom.x", "geom.y").selectExpr("xxhash64(cx, cy) AS mark")
-    own = "xxhash64(id), IF(name IS NULL, NULL, xxhash64(name))"
-    marks = stage_join_side(cells.union(some.selectExpr(f"explode(array({own}))")).distinct())
-    marked = with_cell(stations, size, "geom.x", "geom.y").selectExpr(
-        *stations.columns, f"explode(array({own}, xxhash64(cx, cy))) AS mark"
-    )
-    return marked.join(marks, "mark", "semi").drop("mark").dropDuplicates(["id"])
+def filed(stations: DataFrame) -> DataFrame:
+    """Each station once per ``mark`` under which it is looked up: its id, its name and its grid cell."""
+    located = with_cell(stations, _MARKED_CELL_DEG, "geom.x", "geom.y")
+    return located.selectExpr(*stations.columns, f"explode(array_compact(array({_OWN_MARKS}, {_CELL_MARK}))) AS mark")
+
+
+def filed_vertices(lines: DataFrame) -> DataFrame:
+    """Route vertices in degrees with the ``mark`` of their grid cell."""
+    vertices = routes.vertices_in_degrees(lines)
+    return with_cell(vertices, _MARKED_CELL_DEG, "lon", "lat").selectExpr(*vertices.columns, f"{_CELL_MARK} AS mark")
+
+
+def near(some: DataFrame) -> Keys:
+    """The marks of the cells within the radius of ``some`` stations."""
+    return Keys(_marks_around(some))
+
+
+def with_ids_of(filed_stations: DataFrame, some: DataFrame) -> DataFrame:
+    """The ``filed`` stations that have the id of one of ``some``."""
+    found = _marked(filed_stations, some.selectExpr("xxhash64(id) AS mark"))
+    return found.join(some, "id", "semi")
+
+
+def related(filed_stations: DataFrame, some: DataFrame) -> DataFrame:
+    """The ``filed`` stations that share an id or a name with ``some``, or lie near one of them, and a few more."""
+    return _marked(filed_stations, _marks_around(some).union(some.selectExpr(f"explode(array({_OWN_MARKS}))")))
 
 
 def duplicates(stations: DataFrame) -> DataFrame:
@@ -205,6 +233,15 @@ def travel_times(lines: DataFrame, stations: DataFrame, ways: DataFrame) -> Data
     return timed.selectExpr("node AS station_id", "hub_id", "total AS seconds")
 
 
+def _marks_around(stations: DataFrame) -> DataFrame:
+    cells = cells_around(stations, _MARKED_CELL_DEG, double(RADIUS_DEG), "geom.x", "geom.y")
+    return cells.selectExpr(f"{_CELL_MARK} AS mark")
+
+
+def _marked(filed_stations: DataFrame, marks: DataFrame) -> DataFrame:
+    return Keys(marks).pick(filed_stations).drop("mark").dropDuplicates(["id"])
+
+
 def _placed(edges: DataFrame, stations: DataFrame) -> DataFrame:
     return edges.join(stations.selectExpr("id AS dst", f"{z_order('geom.x', 'geom.y')} AS place"), "dst")
 

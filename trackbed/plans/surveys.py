@@ -9,7 +9,9 @@ from trackbed.functions.geometry import entry_count, plane_length
 from trackbed.functions.sql import first_breach
 from trackbed.functions.text import record_key
 from trackbed.operators.keys import first_per_key, flag_keys
-from trackbed.operators.merging import merge_pieces, snap_piece_ends
+from trackbed.operators.merging import merge_pieces, snap_and_merge_pieces
+from trackbed.operators.offsets import mutual_offsets
+from trackbed.operators.sequences import stretches
 from trackbed.runtime import stage
 from trackbed.schemas import TRACK_ATTRIBUTE_CHARS
 from trackbed.sources.shapefiles import read_shapefiles
@@ -20,6 +22,8 @@ TRACK_ATTRIBUTES = ("id", "popis", "rokzameren", "zkratka")
 
 # Piece ends this close are meant to meet.
 SNAP_M = 0.01
+# A vertex farther than this from another survey of its route is not on the same track.
+SAME_TRACK_M = 5
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -38,9 +42,28 @@ def merged_vertices(deliveries: DataFrame) -> DataFrame:
 
 def snap_and_merge(deliveries: DataFrame) -> DataFrame:
     """Each delivery's merge status before and after snapping its piece ends, and the ``line`` after."""
-    before = merge_pieces(distinct_deliveries(deliveries)).withColumnRenamed("status", "status_before")
-    after = merge_pieces(snap_piece_ends(before.drop("line"), SNAP_M))
-    return after.selectExpr("delivery_id", "relcislo", "status_before", "status AS status_after", "n_moved", "line")
+    merged = snap_and_merge_pieces(distinct_deliveries(deliveries), SNAP_M)
+    return merged.select("delivery_id", "relcislo", "status_before", "status_after", "n_moved", "line")
+
+
+def survey_changes(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stretches in which each merged delivery keeps to the stored line or ``differs``, seen from each side."""
+    merged = merge_pieces(distinct_deliveries(deliveries)).where("status = 'merged'").drop("geom")
+    keys = ["delivery_id", "relcislo"]
+    both = merged.join(lines.where("size(geom) > 0").hint("merge"), "relcislo")
+    sides = both.selectExpr(*keys, "inline(array(struct(true AS is_new, line AS geom), struct(false AS is_new, geom)))")
+    offsets = mutual_offsets(stage(sides), keys, "is_new").selectExpr("*", f"dist > {SAME_TRACK_M} AS differs")
+    found = stretches(offsets, "differs", "sum(step_m) AS length_m", "max(dist) AS farthest", keys=[*keys, "is_new"])
+    return found.selectExpr(
+        "delivery_id",
+        "IF(is_new, 'delivered', 'stored') AS side",
+        "start_order",
+        "end_order",
+        "relcislo",
+        "differs",
+        "length_m",
+        "IF(differs, farthest, NULL) AS max_offset_m",
+    )
 
 
 def judge_deliveries(deliveries: DataFrame, catalogue: DataFrame) -> DataFrame:

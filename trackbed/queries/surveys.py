@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackbed import views
+from trackbed.database import Database
 from trackbed.functions.geometry import entry_count, plane_length
-from trackbed.jobs import build, route_refresh, shapefile_import
+from trackbed.jobs import build, route_refresh, shapefile_import, snapshots, terrain_load, update
 from trackbed.operators.keys import flag_keys
 from trackbed.plans import conflation, speeds, surveys
 from trackbed.queries import LINES, RUN, SETUP, read, scratch
@@ -20,6 +22,29 @@ def database_build(spark: SparkSession, folder: str) -> DataFrame:
     return build.table_sizes(database)
 
 
+def database_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all incoming data to the stored tables and those derived from them, and report what changed per route."""
+    database = scratch(spark, folder, copy=["osm_data_index", LINES, "osm_ways", "all_stations", "dmr_tiles"])
+    update.derive_tables(database, SETUP)
+    incoming = read(spark, folder, "osm_responses", "border_rings", "source_files", "route_deliveries")
+    update.update_database(database, *incoming, RUN)
+    return update.update_report(database, RUN)
+
+
+def database_sql_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a database with all its snapshots, reopen it, and sum up per route what SQL users find in it."""
+    files, responses, border = read(spark, folder, "source_files", "osm_responses", "border_rings")
+    database = scratch(spark, folder)
+    with side_by_side(spark) as start:
+        start(terrain_load.import_geotiffs, database, files, RUN)
+        build.build_database(database, files, responses, border, RUN)
+    with side_by_side(spark) as start:
+        start(snapshots.snapshot_way_runs, database, RUN)
+        start(snapshots.snapshot_coarse_profiles, database, RUN)
+        start(snapshots.snapshot_coarse_profiles, database, RUN, even=True)
+    return views.contents(Database(spark, database.folder))
+
+
 def track_shapefile_import(spark: SparkSession, folder: str) -> DataFrame:
     """Load the surveyed track axes, and describe each stored track."""
     database = scratch(spark, folder)
@@ -64,6 +89,11 @@ def route_conflation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def route_survey_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each delivered survey keeps to the line that it would replace, and what it adds, moves or cuts off."""
+    return surveys.survey_changes(*read(spark, folder, "route_deliveries", LINES))
+
+
 def delivery_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Sort deliveries into valid and invalid ones, and list every rule that the latter break."""
     database = scratch(spark, folder, link=["osm_data_index"])

@@ -30,6 +30,8 @@ class Schema:
     key: tuple[str, ...]
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    # Files are sorted by this column, so that a filter on it skips all but a few small pages.
+    looked_up_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -41,6 +43,9 @@ class Schema:
     def partitioned(self, **columns: str) -> Schema:
         return replace(self.plus(**columns), partition_by=tuple(columns))
 
+    def sorted_by(self, column: str) -> Schema:
+        return replace(self, looked_up_by=column)
+
 
 def _keyed(*key: str, **columns: str) -> Schema:
     return Schema(columns, key)
@@ -75,6 +80,9 @@ _STATIONS = _keyed("id", id="bigint", name="string", geom=POINT)
 _PLACES = _keyed(
     "station_id", relcislo="bigint", station_id="bigint", station_order="int", lon="double", lat="double"
 )
+_WAY_RUNS = _keyed(
+    "relcislo", relcislo="bigint", start_order="int", end_order="int", way_id="bigint", maxspeed="int"
+).sorted_by("relcislo")
 _DELIVERIES = _keyed("delivery_id", delivery_id="bigint", relcislo="bigint", sent_at="timestamp", geom=PIECES)
 _RESPONSES = _keyed(
     "response_id",
@@ -94,6 +102,8 @@ _BAD_RECORDS = _keyed("path", path="string", record_no="int", reason="string")
 
 # The tables from which everything else about routes is derived.
 STORED_TABLES = ("osm_data_index", "processed_routes_line", "osm_ways", "all_stations", "dmr_tiles", "dtm_tiles")
+# What imports keep besides: the track axes, the routes' member lines, and their surveyed pieces.
+RAW_TABLES = ("map_routes", "osm_rails", "processed_routes")
 
 TABLES = {
     # The railway database.
@@ -110,8 +120,8 @@ TABLES = {
     ),
     "osm_data_index": _keyed("relcislo", relcislo="bigint", id="string", nazevtrasy="string"),
     "osm_rails": _keyed("gid", gid="bigint", relcislo="bigint", member_pos="int", geom=LINE),
-    "osm_ways": _WAYS,
-    "all_stations": _STATIONS,
+    "osm_ways": _WAYS.sorted_by("id"),
+    "all_stations": _STATIONS.sorted_by("id"),
     "processed_routes": _keyed("relcislo", relcislo="bigint", geom=PIECES),
     "processed_routes_line": _LINES,
     "dmr_tiles": TILES,
@@ -119,7 +129,7 @@ TABLES = {
     # Incoming data.
     "border_rings": _keyed("ring_id", ring_id="bigint", ring_role="string", geom=LINE),
     "route_deliveries": _DELIVERIES,
-    "lidar_points": _POINTS,
+    "lidar_points": _POINTS.sorted_by("sheet_id"),
     "unpacked_points": _POINTS.partitioned(sheet="string"),
     "osm_responses": _RESPONSES,
     "sheet_feeds": _keyed("url", url="string", kind="string", body="string"),
@@ -133,8 +143,10 @@ TABLES = {
         defaulted="boolean",
         tag_portion="double",
     ),
+    "route_line_ways": _WAY_RUNS,
+    "even_route_line_ways": _WAY_RUNS,
     "station_relation": _PLACES,
-    "even_station_relation": _PLACES,
+    "even_station_relation": replace(_PLACES, key=("relcislo",)),
     "route_lines_dmr": _PROFILES,
     "even_route_lines_dmr": _PROFILES,
     "route_lines_dtm": _PROFILES,
@@ -152,7 +164,7 @@ TABLES = {
         electrified="string",
         station_id="bigint",
         station_name="string",
-    ).partitioned(route_bucket="int"),
+    ).partitioned(first_route="bigint", last_route="bigint"),
     "short_routes": _keyed("relcislo", relcislo="bigint", length_m="double"),
     "terrain_overview": _keyed(
         "grid_x",
@@ -196,7 +208,9 @@ TABLES = {
         baseline_error="double",
     ),
     # What incremental and streaming jobs remember.
-    "applied_deliveries": _keyed("relcislo", relcislo="bigint", sent_at="timestamp", delivery_id="bigint"),
+    "applied_deliveries": _keyed(
+        "relcislo", relcislo="bigint", sent_at="timestamp", delivery_id="bigint"
+    ).sorted_by("relcislo"),
     "route_records": _keyed(
         "path",
         path="string",
@@ -218,8 +232,8 @@ TABLES = {
     "manifest_addresses": _ADDRESSES,
     "pending_addresses": _ADDRESSES,
     "weekly_stations": _STATIONS.plus(added_week="date"),
-    "way_origins": _keyed("id", id="bigint", **_LOAD_ORDER),
-    "seen_stations": _STATIONS.plus(**_LOAD_ORDER),
+    "way_origins": _keyed("id", id="bigint", **_LOAD_ORDER).sorted_by("id"),
+    "seen_stations": _STATIONS.plus(**_LOAD_ORDER, mark="bigint").sorted_by("mark"),
     "sheet_tiles": _keyed(
         "sheet_id",
         **{name: kind for name, kind in TILES.columns.items() if name != "rid"},

@@ -9,10 +9,10 @@ from trackbed.database import Database
 from trackbed.functions.sql import exprs
 from trackbed.functions.text import utc_date
 from trackbed.jobs.osm_import import take_in
-from trackbed.operators.keys import flag_keys, superseding
+from trackbed.operators.keys import Keys, flag_keys, superseding
 from trackbed.operators.polygons import Area
-from trackbed.plans import routes, stations
-from trackbed.runtime import run_together, side_by_side, stage
+from trackbed.plans import stations
+from trackbed.runtime import run_together, side_by_side, stage, stage_sorted
 from trackbed.sources.osm import LOAD_ORDER, parse_responses
 from trackbed.streaming import runner
 
@@ -28,8 +28,10 @@ def follow_ways(
 
     def apply(batch: DataFrame, step: str) -> None:
         with take_in(database, batch, step) as intake, side_by_side(database.spark) as start:
-            held = ways.read(before=step).selectExpr("id").join(origins.read(before=step), "id", "left")
-            first = stage(superseding(intake.ways(country), held, "id", LOAD_ORDER, earliest=True))
+            incoming = stage(intake.ways(country))
+            ids = Keys(incoming.select("id"))
+            held = ids.pick(ways.read(before=step)).select("id").join(ids.pick(origins.read(before=step)), "id", "left")
+            first = stage(superseding(incoming, held, "id", LOAD_ORDER, earliest=True))
             start(origins.upsert, first, step)
             ways.upsert(first, step)
 
@@ -43,33 +45,34 @@ def follow_stations(
 
     ``seen_stations`` keeps the removed stations too, since they still remove later arrivals. A
     batch can only change the fate of stations related to its own, by name or nearness, and that
-    fate depends only on the stations related to those. No others are compared or written.
+    fate depends only on the stations related to those. No others are read or written.
     """
     seen, live, places = (database[name] for name in ("seen_stations", "all_stations", "station_relation"))
     country, vertices = run_together(
         database.spark,
         lambda: Area(border),
-        lambda: stage(routes.vertices_in_degrees(database.read("processed_routes_line"))),
+        lambda: stage_sorted(stations.filed_vertices(database.read("processed_routes_line")), "mark"),
     )
 
     def begin(step: str) -> None:
         stored = live.read(before=step)
         doomed = stage(stations.duplicate_ids(stored))
         with side_by_side(database.spark) as start:
-            start(seen.replace, stored.selectExpr("*", *(f"NULL AS {name}" for name in LOAD_ORDER)), step)
+            earliest = stored.selectExpr("*", *(f"NULL AS {name}" for name in LOAD_ORDER))
+            start(seen.replace, stations.filed(earliest), step)
             start(live.delete, doomed, step)
             places.replace(stations.station_relation(vertices, stored.join(doomed, "id", "anti")), step)
 
     def apply(batch: DataFrame, step: str) -> None:
         with take_in(database, batch, step) as intake, side_by_side(database.spark) as start:
-            before = seen.read(before=step)
-            seen.upsert(superseding(intake.stations(country), before, "id", LOAD_ORDER, earliest=True), step)
-            arrived = seen.rows_of(step)
-            changes = stage(
-                _changed_fates(arrived.union(before.join(arrived, "id", "semi")), seen.read(), live.read(before=step))
-            )
-            start(live.upsert, changes.where("is_live"), step, deleting=changes)
-            placed = stations.station_relation(vertices, changes.where("is_live"))
+            incoming = stage(intake.stations(country))
+            held = stage(stations.with_ids_of(seen.read(before=step), incoming))
+            arrived = stage(superseding(incoming, held, "id", LOAD_ORDER, earliest=True).select(held.columns))
+            seen.upsert(stations.filed(arrived), step)
+            changes = stage(_changed_fates(arrived.union(held), seen.read(), live.read(before=step)))
+            added = changes.where("is_live")
+            start(live.upsert, added, step, deleting=changes)
+            placed = stations.station_relation(stations.near(added).pick(vertices), added)
             places.upsert(placed, step, deleting=changes.selectExpr("id AS station_id"))
 
     if not database.finished("stations-start", "seen_stations", "all_stations", "station_relation"):
@@ -97,9 +100,10 @@ def _changed_fates(touched: DataFrame, seen: DataFrame, live: DataFrame) -> Data
     """The stations that ``touched`` ones add to ``live``, change there, or remove, when ``is_live`` is false."""
     affected = stage(stations.related(seen, touched))
     doomed = stations.duplicate_ids(stage(stations.related(seen, affected)))
+    published = Keys(affected.select("id")).pick(live).selectExpr("id", "struct(name, geom) AS published")
     return (
         flag_keys(affected, doomed, "is_doomed")
-        .join(live.selectExpr("id", "struct(name, geom) AS published"), "id", "left")
+        .join(published, "id", "left")
         .where("NOT published <=> IF(is_doomed, NULL, struct(name, geom))")
         .selectExpr(*live.columns, "NOT is_doomed AS is_live")
     )

@@ -13,7 +13,7 @@ from trackbed.streaming import runner
 
 def follow_deliveries(database: Database, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the lines of each batch, then their shares. Ways count as they were when the stream started."""
-    tagger = speeds.tagger(database.read("osm_ways"))
+    tagger = speeds.tagger(database.read("osm_ways"), for_few_routes=True)
     if not database[route_refresh.TAGS].exists():
         route_refresh.rebuild_tags(database, "routes-start", tagger)
 

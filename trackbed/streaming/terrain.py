@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackbed.database import Database
 from trackbed.operators.gridding import SheetGrids
-from trackbed.runtime import broadcast_if_small, stage_measured
+from trackbed.operators.keys import Keys
 from trackbed.streaming import runner
 
 
@@ -21,15 +20,9 @@ def follow_points(database: Database, points: DataFrame, every: str | None = Non
     kept, tiles = database["lidar_points"], database["sheet_tiles"]
 
     def apply(batch: DataFrame, step: str) -> None:
-        kept.append(batch.sortWithinPartitions("sheet_id"), step)
-        if tiles.has(step):
-            return
-        touched, seen = stage_measured(
-            kept.rows_of(step).selectExpr("sheet_id").distinct(), first="min(sheet_id)", last="max(sheet_id)"
-        )
-        # The range lets Parquet's statistics skip the stored points of other sheets.
-        nearby = kept.read().where(F.col("sheet_id").between(seen.first, seen.last))
-        sheets = SheetGrids(nearby.join(broadcast_if_small(touched, seen.count), "sheet_id", "semi"))
-        tiles.upsert(sheets.tiles(after_rid=None), step)
+        kept.append(batch, step)
+        if not tiles.has(step):
+            touched = Keys(kept.rows_of(step).select("sheet_id"))
+            tiles.upsert(SheetGrids(touched.pick(kept.read())).tiles(after_rid=None), step)
 
     return runner.start(database, "terrain", points, apply, every)

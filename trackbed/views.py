@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+import threading
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -13,24 +14,54 @@ from trackbed.database import Tables
 from trackbed.operators.lines import make_lines
 from trackbed.operators.resample import EvenLines
 from trackbed.plans import profiles, routes, speeds, stations
-from trackbed.schemas import STORED_TABLES
+from trackbed.schemas import RAW_TABLES, STORED_TABLES
+
+# Per view, the table in which a database may hold it, and what that is derived from besides the route lines.
+_STORED_AS = {
+    "station_relation": ("station_relation", "all_stations"),
+    "even_station_relation": ("even_station_relation", "all_stations"),
+    "route_line_ways": ("route_line_ways", "osm_ways"),
+    "even_route_line_ways": ("even_route_line_ways", "osm_ways"),
+    "processed_routes_tags": ("processed_routes_tags", "osm_ways"),
+    "processed_routes_line_dmr": ("route_lines_dmr", "dmr_tiles"),
+    "even_processed_routes_line_dmr": ("even_route_lines_dmr", "dmr_tiles"),
+    "processed_routes_line_dtm": ("route_lines_dtm", "dtm_tiles"),
+    "even_processed_routes_line_dtm": ("even_route_lines_dtm", "dtm_tiles"),
+}
+_CALL_FOR_ONE_ROUTE = re.compile(r"\bget_(?:even_)?route_line_ways\s*\(\s*(-?\d+)\s*\)")
+
+# Threads share a session's view names, which mustn't change between registering and resolving a statement.
+_names_lock = threading.RLock()
 
 
 def run_sql(tables: Tables, statement: str) -> DataFrame:
-    """Run a statement after registering just the views and functions that it names."""
-    register(tables, {word.removeprefix("get_") for word in re.findall(r"\w+", statement.lower())})
-    return tables.spark.sql(statement)
+    """Run a statement after registering just the views and functions that it names.
+
+    If it needs nothing derived but the runs of routes that it gives by number, only those are matched.
+    """
+
+    def names_in(text: str) -> set[str]:
+        return {word.removeprefix("get_") for word in re.findall(r"\w+", text)}
+
+    text = statement.lower()
+    needs_all = names_in(_CALL_FOR_ONE_ROUTE.sub(" ", text)) & {"even_processed_routes_line", *_STORED_AS}
+    with _names_lock:
+        register(tables, names_in(text), None if needs_all else list(map(int, _CALL_FOR_ONE_ROUTE.findall(text))))
+        return tables.spark.sql(statement)
 
 
-def register(tables: Tables, names: Collection[str] | None = None) -> None:
+def register(tables: Tables, names: Collection[str] | None = None, only_routes: list[int] | None = None) -> None:
     """Offer the stored tables and what is derived from them, or only ``names``, as the tables are now.
 
-    Most of a derived view's work is done here, once, and not by every statement that reads it.
+    A derived view reads the database's snapshot if that is newer than its sources. Otherwise most of its
+    work is done here, once, for all routes or ``only_routes``, and not by every statement that reads it.
     """
-    stored = {name: tables.read(name) for name in STORED_TABLES}
+    stored = {name: tables.read(name) for name in (*STORED_TABLES, *filter(tables.offers, RAW_TABLES))}
     for name, rows in stored.items():
         rows.createOrReplaceTempView(name)
     lines, ways, stops = stored["processed_routes_line"], stored["osm_ways"], stored["all_stations"]
+    if only_routes is not None:
+        lines = lines.where(F.col("relcislo").isin(only_routes))
     fine, coarse, vertices = stored["dmr_tiles"], stored["dtm_tiles"], routes.vertices_in_degrees(lines)
 
     even = cache(lambda: routes.even_lines(lines))
@@ -46,16 +77,40 @@ def register(tables: Tables, names: Collection[str] | None = None) -> None:
         "route_line_ways": (offer_way_runs, runs),
         "even_route_line_ways": (offer_way_runs, lambda: speeds.runs_along(even().points(), index())),
         "processed_routes_tags": (_offer_shares, lambda: speeds.electrification_shares(runs(), ways)),
-        "processed_routes_line_dmr": (_offer_profile, lambda: profiles.fine_profile(lines, fine)),
-        "even_processed_routes_line_dmr": (_offer_profile, lambda: profiles.even_fine_profile(even().points(), fine)),
-        "processed_routes_line_dtm": (_offer_profile, lambda: profiles.coarse_profile(lines, coarse)),
-        "even_processed_routes_line_dtm": (
-            _offer_profile, lambda: profiles.even_coarse_profile(even().points(), coarse)
-        ),
+        "processed_routes_line_dmr": _profile(lambda: profiles.fine_profile(lines, fine)),
+        "even_processed_routes_line_dmr": _profile(lambda: profiles.even_fine_profile(even().points(), fine)),
+        "processed_routes_line_dtm": _profile(lambda: profiles.coarse_profile(lines, coarse)),
+        "even_processed_routes_line_dtm": _profile(lambda: profiles.even_coarse_profile(even().points(), coarse)),
     }
     for name, (offer, compute) in derived.items():
         if names is None or name in names:
-            offer(name, compute())
+            table, source = _STORED_AS.get(name, (None, None))
+            is_current = table is not None and tables.offers(table, ["processed_routes_line", source])
+            offer(name, tables.read(table) if is_current else compute())
+
+
+def contents(tables: Tables) -> DataFrame:
+    """Per table, profile or function and per route, its rows, vertices and mean height, all asked for in SQL."""
+
+    def summary(name: str, source: str, size: str, line: str | None = None, route: str = "relcislo") -> str:
+        heights = f"aggregate({line}.z, 0D, (total, z) -> total + z)" if line else "double(NULL)"
+        return (
+            f"SELECT '{name}' AS object_name, {route} AS relcislo, count(1) AS n_rows, sum({size}) AS n_points,"
+            f" try_divide(sum({heights}), sum({size})) AS mean_z FROM {source} GROUP BY 2"
+        )
+
+    draped = (name for name in _STORED_AS if "routes_line_" in name)
+    parts = [
+        summary("map_routes", "map_routes", "size(geom)", "geom", route="-1L"),
+        summary("osm_rails", "osm_rails", "size(geom)"),
+        summary("processed_routes", "processed_routes", "size(flatten(geom))", "flatten(geom)"),
+        summary("processed_routes_tags", "processed_routes_tags", "int(NULL)"),
+        *(summary(name, name, "size(geom)", "geom") for name in draped),
+    ]
+    for name in ("get_route_line_ways", "get_even_route_line_ways"):
+        calls = f"(SELECT relcislo AS wanted FROM processed_routes_line), LATERAL {name}(wanted)"
+        parts.append(summary(name, calls, "end_order - start_order + 1"))
+    return run_sql(tables, " UNION ALL ".join(parts))
 
 
 def offer_even_lines(name: str, even: EvenLines) -> None:
@@ -71,11 +126,12 @@ def offer_station_places(name: str, places: DataFrame) -> DataFrame:
 
 def offer_way_runs(name: str, runs: DataFrame) -> DataFrame:
     """The view ``name``, and the table function ``get_<name>(route)`` for one route's runs in order."""
-    runs.createOrReplaceTempView(name)
-    runs.sparkSession.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION get_{name}(route BIGINT) RETURNS TABLE"
-        f" RETURN SELECT * FROM {name} WHERE relcislo = route ORDER BY start_order"
-    )
+    with _names_lock:
+        runs.createOrReplaceTempView(name)
+        runs.sparkSession.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION get_{name}(route BIGINT) RETURNS TABLE"
+            f" RETURN SELECT * FROM {name} WHERE relcislo = route ORDER BY start_order"
+        )
     return runs
 
 
@@ -83,5 +139,9 @@ def _offer_shares(name: str, shares: DataFrame) -> None:
     shares.orderBy("relcislo", F.desc("tag_portion")).createOrReplaceTempView(name)
 
 
-def _offer_profile(name: str, profile: DataFrame) -> None:
-    profiles.profile_lines(profile).createOrReplaceTempView(name)
+def _offer_lines(name: str, lines: DataFrame) -> None:
+    lines.createOrReplaceTempView(name)
+
+
+def _profile(compute: Callable[[], DataFrame]) -> tuple[Callable, Callable]:
+    return _offer_lines, lambda: profiles.profile_lines(compute())
