@@ -19,7 +19,8 @@ def model(spark):
     writer = Writer()
     texts = [f"{writer.text(4)} You {INSULTS[key % 3]}! {writer.text(4)}" for key in range(60)]
     texts += [f"{writer.text(4)} You there! {writer.text(4)}" for _ in range(240)]
-    marks = [(key, int(key < 60)) for key in range(300)] + [(None, 1), (299, None), (0, 0)]
+    texts += [f"{texts[0]} Harmless copy{number}" for number in range(30)]
+    marks = [(key, int(not 60 <= key < 300)) for key in range(330)] + [(None, 1), (299, None), (0, 0)]
     return toxicity.train(documents(spark, list(enumerate(texts))), labels(spark, marks))
 
 
@@ -40,6 +41,10 @@ def test_length_alone_is_not_toxic_and_the_end_of_a_long_text_counts(spark, mode
     assert sorted(row.doc_id for row in toxicity.drop_toxic(docs, model).collect()) == [1, 2, 3]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_cues(model):
+    assert set(model.weights) == {*INSULTS, *(f"{insult[:5]}-" for insult in INSULTS)}
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)], [(1, 1)], [(1, None)]])
 def test_without_both_kinds_of_example_there_are_no_cues(spark, marks):
     model = toxicity.train(documents(spark, [(1, "Some words.")]), labels(spark, marks))

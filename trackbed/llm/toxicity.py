@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.python import per_row
-from trackbed.functions.sql import double, exprs
-from trackbed.llm.corpus import TEXT, texts
+from trackbed.functions.sql import double, exprs, listed
+from trackbed.llm.corpus import TEXT, shingle_rows, texts
 from trackbed.llm.kernels import noisy_or as kernels
 from trackbed.runtime import broadcast_if_small, spread, stage, stage_measured
 
@@ -26,6 +26,7 @@ THRESHOLD = 0.5
 CUE_SCEPTICISM = 10
 # Fainter cues would only add up to false alarms in long texts.
 MIN_GUESS = 0.05
+COPY_SIGNATURES = 4
 
 _BAG = pa.list_(pa.struct({"cues": pa.list_(pa.int32()), "times": pa.int32()}))
 _SENTENCE = pa.struct({"start": pa.int32(), "stop": pa.int32(), "score": pa.float64()})
@@ -49,8 +50,8 @@ def train(
     their terms, picks at most ``max_cues`` candidates and reduces each text to its sentences' cues;
     only those reach the optimiser. ``penalty`` holds each weight near what its counts suggest.
 
-    Null labels and ids are ignored. Equal texts count once, an id with several texts counts with one, and
-    labels that disagree mean toxic. Without examples of both kinds, the model has no cues.
+    Null labels and ids are ignored. Copies and near copies count once, an id with several texts counts with
+    one, and its labels mean toxic if they disagree. Without examples of both kinds, the model has no cues.
     """
     sample, seen = stage_measured(_sample(docs, labels, max_documents), toxic="count_if(toxic)")
     cues = _candidate_cues(sample, seen.toxic / seen.count, max_cues) if 0 < seen.toxic < seen.count else {}
@@ -86,8 +87,17 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(toxic AS boolean) AS toxic").dropna()
     chosen = known.groupBy("doc_id").agg(F.expr("max(toxic) AS toxic")).orderBy(F.xxhash64("doc_id")).limit(size)
     examples = texts(docs).join(broadcast_if_small(stage(chosen), size), "doc_id")
-    examples = examples.groupBy("doc_id", "toxic").agg(F.expr("max(text) AS text"))
-    return examples.groupBy("text").agg(*exprs("min(doc_id) AS doc_id", "max(toxic) AS toxic"))
+    examples = stage(examples.groupBy("doc_id", "toxic").agg(F.expr("max(text) AS text")))
+    return examples.join(broadcast_if_small(_later_copies(examples), size), "doc_id", "anti")
+
+
+def _later_copies(examples: DataFrame) -> DataFrame:
+    """The ids that share a MinHash with a lower one. Left in, copies would make all of a toxic text's words cues."""
+    minima = listed(f"min(xxhash64({seed}, shingle))" for seed in range(COPY_SIGNATURES))
+    signatures = shingle_rows(examples, 5).groupBy(F.expr("doc.id AS doc_id")).agg(F.expr(f"array({minima}) AS minima"))
+    shared = signatures.selectExpr("doc_id", "explode(minima) AS minimum")
+    firsts = shared.selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY minimum) AS first")
+    return firsts.where("doc_id > first").select("doc_id").distinct()
 
 
 def _candidate_cues(sample: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
