@@ -19,6 +19,7 @@ TEXTS = [
     "a" * 20_001,
     "ΣΑΣ Σ ǅ ﬁ Å ｆｕｌｌ 한국어 \u1112\u1161\u11ab 👩‍👩‍👧 \u200b\u180e\ufeff\u3000 ½ ٣",
     " ".join(f"a{chr(code)}B" for code in range(0x250)),
+    "Recent letters and marks: a\U000323b0b \ua7cb1 á\u0898\u0323",
 ]
 
 

@@ -108,6 +108,7 @@ def _rules(settings: dict, added_ids: dict[str, int]) -> SimpleNamespace:
         added_ids=added_ids,
         normalizers=normalizers,
         word_pattern=_word_pattern(settings["pre_tokenizer"]),
+        splitting_only=json.dumps(settings | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}),
         byte_ids=[ids[letter] for letter in _byte_letters()],
         last_byte_ids=[ids[letter + word_end] for letter in _byte_letters()],
         ranks=ranks,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 
 from trackbed.kernels.arrays import lists_of
 from trackbed.llm.kernels.batches import by_bytes
@@ -22,6 +24,9 @@ DECODED_ROWS = 256
 CACHED_WORDS = 400_000
 CACHED_WORD_LENGTH = 64
 
+# All code points below these were assigned long ago.
+RECENT = re.compile(r"[^\x00-\u0377]")
+
 
 def merge(symbols: list[int], ranks: list[dict[int, int]], products: list[int]) -> list[int]:
     """Merge neighbouring symbols, the pair of lowest rank first and the leftmost among equals.
@@ -83,11 +88,29 @@ def normalizer(step: dict) -> Callable[[str], str]:
     raise ValueError(f"Unsupported normalizer: {step['type']}")
 
 
+def word_splitter(rules: SimpleNamespace) -> Callable[[str], list[str]]:
+    """A function that normalizes a text and cuts it into words.
+
+    Python and the tokenizers library know different editions of Unicode. The rare text with a character
+    on which editions can disagree is split by the library's own, slower, normalizer and pre-tokenizer.
+    """
+    steps, words = [normalizer(step) for step in rules.normalizers], regex.compile(rules.word_pattern).findall
+    library = tokenizers.Tokenizer.from_str(rules.splitting_only)
+
+    def split(text: str) -> list[str]:
+        if any(unicodedata.category(sign) == "Cn" or unicodedata.combining(sign) for sign in set(RECENT.findall(text))):
+            text = library.normalizer.normalize_str(text) if steps else text
+            return [text[start:stop] for _, (start, stop) in library.pre_tokenizer.pre_tokenize_str(text)]
+        for step in steps:
+            text = step(text)
+        return words(text)
+
+    return split
+
+
 def encode_batches(rules: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the column ``text`` by ``token_ids``."""
-    encoded = EncodedWords(rules).__getitem__
-    steps = [normalizer(step) for step in rules.normalizers]
-    words = regex.compile(rules.word_pattern).findall
+    encoded, words = EncodedWords(rules).__getitem__, word_splitter(rules)
     added = regex.compile(r"(\L<tokens>)", tokens=rules.added_ids)
 
     def encode(text: str) -> bytes:
@@ -96,10 +119,8 @@ def encode_batches(rules: SimpleNamespace, batches: Iterator[pa.RecordBatch]) ->
         for number, section in enumerate(sections):
             if number % 2:
                 parts.append(array("i", [rules.added_ids[section]]).tobytes())
-                continue
-            for step in steps:
-                section = step(section)
-            parts.extend(map(encoded, words(section)))
+            else:
+                parts.extend(map(encoded, words(section)))
         return b"".join(parts)
 
     for block in by_bytes(batches, "text", BLOCK_BYTES):
