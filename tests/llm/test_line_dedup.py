@@ -2,8 +2,10 @@
 
 from random import Random
 
+import duckdb
+
 from tests.llm.texts import ODD_TEXTS, WORD, bag, documents
-from trackbed.llm import line_dedup
+from trackbed.llm import line_dedup, queries
 
 
 def in_one_pass(rows):
@@ -29,6 +31,13 @@ def test_later_windows_go(session):
     assert bag(found.selectExpr("* EXCEPT (spans)", "size(spans)").collect()) == bag(in_one_pass(rows))
 
 
+def test_query_equals_its_sql(spark, data_root):
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW documents AS FROM '{data_root}/sf0.01/documents.parquet'")
+    wanted = connection.sql(line_dedup.DEDUPLICATED_LINES_SQL).fetchall()
+    assert bag(queries.repeated_lines(spark, f"{data_root}/sf0.01").collect()) == bag(wanted)
+
+
 def test_repeated_row_keeps_its_text_and_a_row_without_id_comes_last(spark):
     rows = [(None, "a\nb\nc\nd"), (5, "a\nb\nc"), (5, "a\nb\nc")]
     found = line_dedup.deduplicate_lines(documents(spark, rows)).select("doc_id", "text")

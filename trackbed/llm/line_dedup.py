@@ -14,6 +14,29 @@ from trackbed.llm.corpus import SENIORITY, covered, merged_spans, packed_rows, p
 from trackbed.operators.lookups import Lookup
 from trackbed.runtime import stage
 
+# What ``deduplicate_lines`` gives for a table ``documents`` with unique ids, but for the spans, in DuckDB's dialect.
+DEDUPLICATED_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents),
+lines AS (SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line FROM split),
+windows AS (
+    SELECT doc_id, place, lead(place, 2) OVER along AS last_place,
+           [line, lead(line) OVER along, lead(line, 2) OVER along] AS content
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+),
+later AS (
+    SELECT * FROM windows WHERE last_place IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1
+),
+removed AS (SELECT DISTINCT doc_id, unnest(generate_series(place, last_place)) AS place, true AS gone FROM later)
+SELECT doc_id,
+       if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone IS NULL), ''), NULL) AS text,
+       count(line) AS n_lines,
+       count(gone) AS n_removed
+FROM split LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, place)
+GROUP BY doc_id
+"""
+
 
 def deduplicate_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """Give every row its ``doc_id``, remaining ``text``, ``n_lines``, ``n_removed`` and removed ``spans``.

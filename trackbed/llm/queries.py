@@ -73,8 +73,8 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the three-line passages that occurred before, and the spans that it lost."""
-    return line_dedup.deduplicate_lines(read(spark, folder, "documents"))
+    """Each document without the three-line passages that occurred before, and how many lines it lost."""
+    return line_dedup.deduplicate_lines(read(spark, folder, "documents")).drop("spans")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
