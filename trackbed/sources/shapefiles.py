@@ -32,12 +32,11 @@ def read_shapefiles(files: DataFrame, folder: str) -> DataFrame:
     parts, seen = stage_measured(parts)
     sets = _judged_sets(parts.where("first_record IS NULL"), files_in(files, folder, "cpg"))
     sets = sets.selectExpr("*", f"concat('{folder}/', name, '.shp') AS path")
-    ranges = ["name", "first_record"]
+    whole, ranges = broadcast_if_small(sets.where("reason IS NULL"), seen.count), ["path", "first_record"]
     records = (
-        spread_by(parts.where("first_record IS NOT NULL"), ranges, seen.count // _PARTS_PER_TASK)
-        .groupBy(*ranges)
+        spread_by(parts.where("first_record IS NOT NULL").join(whole, "name"), ranges, seen.count // _PARTS_PER_TASK)
+        .groupBy(*ranges, "encoding")
         .agg(*exprs(*(f"{_of(kind, 'content')} AS {kind}" for kind in ("shp", "dbf"))))
-        .join(broadcast_if_small(sets.where("reason IS NULL"), seen.count), "name")
         .mapInArrow(kernels.decode_parts, _RECORDS)
     )
     return records.unionByName(sets.where("reason IS NOT NULL").select("path", "reason"), allowMissingColumns=True)
