@@ -51,14 +51,14 @@ def station_relation(vertices: DataFrame, stations: DataFrame) -> DataFrame:
     """Per route and station within the radius of one of its vertices, the nearest such vertex.
 
     Stations on the same spot are placed together, so their copies don't multiply the comparisons.
-    They fall into 64 shares, and a spot's places are copied to the shares that it has stations in.
+    They fall into 64 shares, and a spot's places are copied to the range of shares that its stations are in.
     """
     located = positions(stations).selectExpr("*", "pmod(hash(station_id), 64) AS share")
-    spots = located.groupBy(*_SPOT).agg(F.expr("bit_or(shiftleft(1L, share)) AS shares"))
+    spots = located.groupBy(*_SPOT).agg(*exprs("min(share) AS first", "max(share) AS last"))
     pairs = pairs_within(vertices, ("lon", "lat"), spots, _SPOT, RADIUS_DEG)
     return (
-        _closest(pairs, ["relcislo", *_SPOT, "shares"], "dist, idx")
-        .selectExpr("*", "explode(filter(sequence(0, 63), share -> getbit(shares, share) = 1)) AS share")
+        _closest(pairs, ["relcislo", *_SPOT, "first", "last"], "dist, idx")
+        .selectExpr("*", "explode(sequence(first, last)) AS share")
         .join(located, [*_SPOT, "share"])
         .selectExpr(*_PAIR, "station_order", "lon", "lat")
     )

@@ -80,19 +80,20 @@ def _temporary_folder(master: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a checkpoint that survives the loss of executors.
+    """Compute ``rows`` once, into a checkpoint that survives the loss of executors."""
+    return _checkpoint(rows.sparkSession, lambda: rows.selectExpr("*"))
 
-    Nothing reads the shuffle files behind a checkpoint again, so Spark is told to free them at once.
-    """
-    shared_folder(rows.sparkSession)
-    settings = rows.sparkSession.conf
+
+def _checkpoint(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """Nothing reads the shuffle files behind a checkpoint again, so Spark is told to free them at once."""
+    shared_folder(spark)
     with _session_lock:
-        usual = settings.get(_DROP_SHUFFLE_FILES)
-        settings.set(_DROP_SHUFFLE_FILES, "true")
+        usual = spark.conf.get(_DROP_SHUFFLE_FILES)
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
         try:
-            rows = rows.selectExpr("*")
+            rows = make()
         finally:
-            settings.set(_DROP_SHUFFLE_FILES, usual)
+            spark.conf.set(_DROP_SHUFFLE_FILES, usual)
     return rows.checkpoint()
 
 
@@ -103,7 +104,7 @@ def stage_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, SimpleNa
     """
     aggregates = exprs(*named({"count": "count(1)", **metrics}))
     observation, reported = Observation(), Future()
-    staged = stage(rows.observe(observation, *aggregates))
+    staged = _checkpoint(rows.sparkSession, lambda: rows.observe(observation, *aggregates))
     threading.Thread(target=lambda: reported.set_result(observation.get), daemon=True).start()
     try:
         values = reported.result(_OBSERVATION_WAIT_SECONDS)
