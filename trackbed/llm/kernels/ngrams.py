@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 
 from trackbed.llm.kernels.batches import by_bytes, run_bounds
 
@@ -27,7 +28,8 @@ UNITS_PER_NAT = 1 << 20
 
 TALLIES = "value bigint, n bigint"
 COUNT_BLOCKS = "shard bigint, keys array<binary>, counts array<binary>"
-REQUEST_BLOCKS = "shard bigint, salt bigint, keys array<binary>, owners array<binary>, docs binary"
+REQUEST_BLOCKS = "shard bigint, salt bigint, origin bigint, keys array<binary>, owners array<binary>, docs binary"
+ANSWER_BLOCKS = "origin bigint, docs binary, sums array<binary>"
 
 
 def pack(numbers: np.ndarray) -> list[bytes]:
@@ -160,7 +162,11 @@ def _tally(values: np.ndarray) -> pa.RecordBatch:
 
 
 def make_requests(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The trigrams of rows ``key, text``, in blocks for each shard and each of its ``layout.salts``."""
+    """The trigrams of rows ``key, text``, in blocks for each shard and each of its ``layout.salts``.
+
+    A block's ``origin`` is its partition, which a repeated task finds unchanged. Its answers meet there again.
+    """
+    origin = TaskContext.get().partitionId()
     for block, words in _word_lists(batches):
         keys, owners = _trigrams(words, layout)
         order = np.argsort(keys)
@@ -170,22 +176,34 @@ def make_requests(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) ->
         blocks = []
         for at in _groups(shards * layout.salts.max() + salts):
             present = np.bincount(owners[at], minlength=len(docs)) > 0
+            address = {"shard": shards[at[0]], "salt": salts[at[0]], "origin": origin}
             content = {"keys": pack(keys[at]), "owners": pack(np.cumsum(present)[owners[at]] - 1)}
-            blocks.append({"shard": shards[at[0]], "salt": salts[at[0]], **content, "docs": docs[present].tobytes()})
+            blocks.append(address | content | {"docs": docs[present].tobytes()})
         yield pa.RecordBatch.from_pylist(blocks)
 
 
 def answer_requests(smoothing: SimpleNamespace, requests: pa.Table, model: pa.Table) -> pa.Table:
-    """Per document ``key``, the ``surprisal`` and the number ``n`` of its trigrams in one shard."""
+    """Per block of requests to one shard, its documents' ``sums``: their surprisals, then their trigram counts."""
     counted = dict.fromkeys((2, 3), (np.empty(0, np.int64),) * 2)
     counted |= zip(model["words"].to_pylist(), _unpacked(model.to_batches()))
     bigrams, trigrams = (Order(*counted[words], smoothing.discounts[words]) for words in (2, 3))
-    answers = [np.empty((3, 0), np.int64)]
-    for keys, owners, docs in zip(requests["keys"], requests["owners"], requests["docs"]):
-        keys, owners, docs = unpack(keys.as_py()), unpack(owners.as_py()), np.frombuffer(docs.as_py(), np.int64)
+    sums = []
+    for keys, owners in zip(requests["keys"], requests["owners"]):
+        keys, owners = unpack(keys.as_py()), unpack(owners.as_py())
         last = keys & FIELD
         chances = bigrams.probability(keys >> 2 * BITS << BITS | last, smoothing.unigrams[last])
         chances = trigrams.probability(keys, chances) / np.where(last == UNKNOWN, smoothing.unknown_words, 1)
-        surprisal = np.bincount(owners, np.rint(-UNITS_PER_NAT * np.log(chances))).astype(np.int64)
-        answers.append(np.stack([docs, surprisal, np.bincount(owners)]))
-    return pa.table(list(np.concatenate(answers, axis=1)), names=["key", "surprisal", "n"])
+        surprisal = np.bincount(owners, np.rint(-UNITS_PER_NAT * np.log(chances)))
+        sums.append(pack(np.concatenate([surprisal, np.bincount(owners)])))
+    return requests.select(["origin", "docs"]).append_column("sums", pa.array(sums, pa.list_(pa.binary())))
+
+
+def add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From all answers to one origin, each document's ``key``, ``surprisal`` and number ``n`` of trigrams."""
+    keys, totals = np.empty(0, np.int64), np.empty((2, 0), np.int64)
+    for answers in by_bytes(batches, "docs", BLOCK_BYTES):
+        answered = np.frombuffer(b"".join(answers["docs"].to_pylist()), np.int64)
+        sums = np.hstack([totals, *(unpack(block).reshape(2, -1) for block in answers["sums"].to_pylist())])
+        keys, owners = np.unique(np.concatenate([keys, answered]), return_inverse=True)
+        totals = np.array([np.bincount(owners, parts) for parts in sums], np.int64)
+    yield pa.record_batch({"key": keys, "surprisal": totals[0], "n": totals[1]})

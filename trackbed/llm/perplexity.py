@@ -101,6 +101,7 @@ def judge_perplexity(docs: DataFrame, model: LanguageModel, quantile: float = 0.
             "*", f"{LANGUAGE} AS language", f"coalesce(floor(nats * {LEVELS_PER_NAT}), -1) AS level"
         )
     )
+    # The window is over a language's levels, of which there are some ten thousand however many rows it has.
     ranked = "sum(if(level < 0, 0, size)) OVER (PARTITION BY language {})"
     levels = scored.groupBy("language", "level").agg(F.expr("count(1) AS size"))
     share = f"if(level < 0, NULL, ({ranked.format('ORDER BY level')} - size) / {ranked.format('')}) AS percentile"
@@ -131,10 +132,10 @@ def _mean_surprisals(docs: DataFrame, model: LanguageModel) -> DataFrame:
         requests = _with_layout(own, kernels.make_requests, layout, kernels.REQUEST_BLOCKS)
         joined = spread_by(requests, ["shard", "salt"], tasks).groupBy("shard", "salt").cogroup(copies)
         answers = joined.applyInArrow(
-            lambda asked, counts: kernels.answer_requests(smoothing.value, asked, counts),
-            "key bigint, surprisal bigint, n bigint",
+            lambda asked, counts: kernels.answer_requests(smoothing.value, asked, counts), kernels.ANSWER_BLOCKS
         )
-        return stage(answers.groupBy("key").agg(F.expr(f"sum(surprisal) / sum(n) / {kernels.UNITS_PER_NAT} AS nats")))
+        sums = answers.groupBy("origin").applyInArrow(kernels.add_answers, "key bigint, surprisal bigint, n bigint")
+        return stage(sums.groupBy("key").agg(F.expr(f"sum(surprisal) / sum(n) / {kernels.UNITS_PER_NAT} AS nats")))
 
     return union_all([score(turn) for turn in range(turns)])
 
