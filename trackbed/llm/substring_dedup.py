@@ -10,7 +10,7 @@ A suffix per byte would multiply the corpus by ten or more, so suffixes are samp
    search over polynomial prefix hashes, and the sorted order is then verified byte by byte.
 
 A bucket that is too large for a task is salted. The distinct pieces of each part then go into a
-further round with longer anchors, which finds what the parts share. Hash collisions can add work,
+further pass with longer anchors, which finds what the parts share. Hash collisions can add work,
 but never change the result.
 """
 
@@ -70,7 +70,8 @@ def _repeated_spans(chunks: DataFrame, length: int) -> DataFrame:
     schema = f"owner {chunks.schema['owner'].dataType.simpleString()}, start bigint, stop bigint, bytes binary"
     spans, slack = [], length * 2 // 3
     for base in count(kernels.BASE, 2):
-        pieces = _pieces(chunks, partial(kernels.winnow, length, length - slack, base))
+        # Staged, so that the shuffled texts are freed before the pieces are shuffled.
+        pieces = stage(_pieces(chunks, partial(kernels.winnow, length, length - slack, base)))
         buckets = pieces.repartition("bucket").sortWithinPartitions("bucket")
         found = buckets.mapInArrow(partial(kernels.search_buckets, length, base), schema)
         found, seen = stage_measured(found, unfinished="count(bytes)")
@@ -87,7 +88,7 @@ def _pieces(chunks: DataFrame, winnow: Callable) -> DataFrame:
     shared = Lookup(anchors.groupBy("anchor").agg(F.expr("count(1) AS size")).where("size > 1"), ["anchor"])
     salts = f"ceil(size / {max(2, BUCKET_PIECES.of(chunks))})"
     bucket = f"anchor ^ pmod(hash(chunk, start), {salts}) AS bucket, {salts} > 1 AS salted"
-    cuts = shared.join(anchors, salt="chunk").groupBy("chunk")
+    cuts = shared.shuffle_join(anchors, salt="chunk").groupBy("chunk")
     cuts = stage(cuts.agg(F.expr(f"collect_set(struct(start, stop, lead, {bucket})) AS cuts")))
     piece = "substring(bytes, start + 1, stop - start) AS bytes"
     return (
