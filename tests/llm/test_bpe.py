@@ -31,7 +31,7 @@ def library(name):
 def test_ids_and_decoded_text_equal_the_library(spark, name):
     rows, tokenizer, other = with_odd_rows(TEXTS), bpe.load_tokenizer(name), library(name)
     encoded = [(key, other.encode(text or "", add_special_tokens=False).ids) for key, text in rows]
-    found = bpe.decode(bpe.encode(documents(spark, rows), tokenizer), tokenizer).collect()
+    found = bpe.round_trip(documents(spark, rows), tokenizer).collect()
     assert bag(found) == bag((key, ids, other.decode(ids, skip_special_tokens=False)) for key, ids in encoded)
 
 

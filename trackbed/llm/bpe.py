@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -23,6 +24,9 @@ from trackbed.llm.kernels import merges as kernels
 # The split pattern that a byte-level pre-tokenizer implies.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_ENCODED = "doc_id bigint, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -55,8 +59,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     none is added. Rows are independent, so repeated rows and null ids pass through as they are.
     """
     rules = docs.sparkSession.sparkContext.broadcast(tokenizer.rules)
-    rows, schema = texts(docs).select("doc_id", "text"), "doc_id bigint, token_ids array<int>"
-    return rows.mapInArrow(lambda part: kernels.encode_batches(rules.value, part), schema)
+    rows = texts(docs).select("doc_id", "text")
+    return rows.mapInArrow(lambda part: kernels.encode_batches(rules.value, part), _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -67,9 +71,20 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     spelling = encoded.sparkSession.sparkContext.broadcast(tokenizer.spelling)
     rows = encoded.selectExpr("cast(doc_id AS bigint) AS doc_id", "cast(token_ids AS array<int>) AS token_ids")
-    spelled = rows.mapInArrow(
-        lambda part: kernels.decode_batches(spelling.value, part), "doc_id bigint, token_ids array<int>, decoded binary"
-    )
+    return _as_text(rows.mapInArrow(lambda part: kernels.decode_batches(spelling.value, part), _DECODED))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The same as ``decode`` of ``encode``, but with one Python worker per task in place of two."""
+    rules, spelling = map(docs.sparkSession.sparkContext.broadcast, (tokenizer.rules, tokenizer.spelling))
+
+    def there_and_back(part: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernels.decode_batches(spelling.value, kernels.encode_batches(rules.value, part))
+
+    return _as_text(texts(docs).select("doc_id", "text").mapInArrow(there_and_back, _DECODED))
+
+
+def _as_text(spelled: DataFrame) -> DataFrame:
     return spelled.selectExpr("doc_id", "token_ids", "make_valid_utf8(cast(decoded AS string)) AS decoded")
 
 

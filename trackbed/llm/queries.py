@@ -52,8 +52,7 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """The ``token_ids`` of the production tokenizer, and the text ``decoded`` from them."""
-    tokenizer = bpe.load_tokenizer(TOKENIZER_FILE)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    return bpe.round_trip(docs, bpe.load_tokenizer(TOKENIZER_FILE))
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
