@@ -81,7 +81,7 @@ def _later_windows(docs: DataFrame, window_lines: int) -> DataFrame:
     windows = stage(_windows(docs, window_lines))
     place = f"struct({SENIORITY} AS seniority, start)"
     repeated = windows.groupBy("digest").agg(*exprs("count(1) AS size", f"min({place}) AS first")).where("size > 1")
-    return Lookup(repeated, ["digest"]).join(windows, salt="doc, start").where(f"{place} > first")
+    return Lookup(repeated, ["digest"]).shuffle_join(windows, salt="doc, start").where(f"{place} > first")
 
 
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:

@@ -73,9 +73,9 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     classes = stage(prints.groupBy("fingerprint").agg(*exprs("count(1) AS copies", f"min({SENIORITY}) AS first")))
     edges = link_fingerprints(classes, radius).selectExpr("src", "dst", "dst AS place")
     labels = connected_components(classes.withColumnRenamed("fingerprint", "node"), edges)
-    led = Lookup.of(labels, ["component"], "min(first).doc AS leader").join(labels, salt="node")
+    led = Lookup.of(labels, ["component"], "min(first).doc AS leader").shuffle_join(labels, salt="node")
     leaders = Lookup(led.selectExpr("node AS fingerprint", "copies AS size", "leader"), ["fingerprint"])
-    return leaders.join(prints, salt="doc")
+    return leaders.shuffle_join(prints, salt="doc")
 
 
 def _grid_cells(prints: DataFrame, radius: int) -> DataFrame:
@@ -90,7 +90,7 @@ def _subdivided(cells: DataFrame, radius: int) -> DataFrame:
     """Split crowded cells, as a large family of near copies makes them, until all are small.
 
     The bits that vary in a cell are dealt into ``radius + 1`` masks, under one of which any close
-    pair agrees. Each round leaves fewer varying bits, so a few rounds are enough.
+    pair agrees. Each pass leaves fewer varying bits, so a few passes are enough.
     """
     most, settled = max(CELL_FINGERPRINTS.of(cells), 2**radius), []
     bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
