@@ -19,6 +19,7 @@ from trackbed.functions.python import per_row
 from trackbed.functions.sql import double, exprs, listed
 from trackbed.llm.corpus import TEXT, shingle_rows, texts
 from trackbed.llm.kernels import noisy_or as kernels
+from trackbed.operators.lookups import Lookup
 from trackbed.runtime import broadcast_if_small, spread, stage, stage_measured
 
 THRESHOLD = 0.5
@@ -95,8 +96,8 @@ def _later_copies(examples: DataFrame) -> DataFrame:
     """The ids that share a MinHash with a lower one. Left in, copies would make all of a toxic text's words cues."""
     minima = listed(f"min(xxhash64({seed}, shingle))" for seed in range(COPY_SIGNATURES))
     signatures = shingle_rows(examples, 5).groupBy(F.expr("doc.id AS doc_id")).agg(F.expr(f"array({minima}) AS minima"))
-    shared = signatures.selectExpr("doc_id", "explode(minima) AS minimum")
-    firsts = shared.selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY minimum) AS first")
+    shared = stage(signatures.selectExpr("doc_id", "explode(minima) AS minimum"))
+    firsts = Lookup.of(shared, ["minimum"], "min(doc_id) AS first").join(shared, salt="doc_id")
     return firsts.where("doc_id > first").select("doc_id").distinct()
 
 
