@@ -40,7 +40,7 @@ def spaced_words(text: str) -> str:
 
 def plain_words(text: str) -> str:
     """The runs of letters, marks and digits in lower case: what stays when a text is re-formatted."""
-    return rf"array_remove(split(lower({text}), r'[^\p{{L}}\p{{M}}\p{{N}}]+'), '')"
+    return rf"array_remove(split(replace(lower({text}), 'ß', 'ss'), r'[^\p{{L}}\p{{M}}\p{{N}}]+'), '')"
 
 
 def positions(start: str, stop: str) -> str:
