@@ -35,7 +35,7 @@ def packed_rows(docs: DataFrame) -> DataFrame:
 
 def spaced_words(text: str) -> str:
     """The runs of characters between ASCII white space."""
-    return rf"array_remove(split({text}, r'[\x20\x09-\x0D]+'), '')"
+    return rf"array_remove(split({text}, r'\s+'), '')"
 
 
 def plain_words(text: str) -> str:

@@ -9,6 +9,7 @@ unless there are too many languages to broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,8 @@ from trackbed.operators.lookups import Lookup
 # further letters, digits, the punctuation of ordinary sentences, and other punctuation.
 CHARACTER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{Ll}\p{Lm}\p{Lo}\p{M}", r"\p{N}", ".,;:", r"[\p{P}&&[^.,;:]]")
 N_CHARACTER_BINS = len(CHARACTER_CLASSES) + 3
+# Spelled out, because Java matches listed characters by a table but ranges one after another.
+_PLAIN = ascii_lowercase + " "
 
 
 @dataclass(frozen=True)
@@ -42,21 +45,22 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     Character shares are averaged as square roots, so that a minority of junk hardly shifts them.
     Texts of unknown language share one character histogram, and have no common words.
     """
-    rows = texts(docs, f"{LANGUAGE} AS language").selectExpr("*", f"{spaced_words('text')} AS words")
-    bins = listed(f"pow(sum(bigint(sqrt(characters[{at}] * length(text)))), 2)" for at in range(N_CHARACTER_BINS))
-    totals = _with_characters(rows).groupBy("language")
-    totals = totals.agg(*exprs(f"array({bins}) AS usual_characters", "sum(size(words)) AS total"))
+    rows = texts(docs, f"{LANGUAGE} AS language")
+    bins = listed(f"pow(sum(bigint(sqrt(characters[{at}] * n_characters))), 2)" for at in range(N_CHARACTER_BINS))
+    characters = _with_characters(rows).groupBy("language").agg(*exprs(f"array({bins}) AS usual_characters"))
 
-    counts = rows.where("language <> ''").selectExpr("language", "explode_outer(words) AS word")
-    counts = counts.groupBy("language", "word").count()
+    words = rows.selectExpr("language", f"explode({spaced_words('text')}) AS word")
+    counts = words.groupBy("language", "word").count()
+    totals = counts.groupBy("language").agg(*exprs("sum(count) AS total"))
     # Tested after counting, so once per distinct word.
-    ranked = counts.where(r"if(word RLIKE r'^[\p{L}\p{M}]+$', count, 0) > 0").selectExpr(
+    ranked = counts.where(r"if(language <> '' AND word RLIKE r'^[\p{L}\p{M}]+$', count, 0) > 0").selectExpr(
         "*", "row_number() OVER (PARTITION BY language ORDER BY count DESC, word) AS rank"
     )
     common = ranked.where(f"rank <= {rules.common_words}").groupBy("language")
     common = common.agg(*exprs("sort_array(collect_list(struct(rank, word, count))) AS top", "sum(count) AS listed"))
     return (
         totals.where(f"total >= {rules.min_reference_words}")
+        .join(characters, "language")
         .join(common, "language", "left")
         .selectExpr(
             "language",
@@ -92,8 +96,8 @@ def judge_quality(
         "n_symbols": "bigint(length(regexp_replace(unusual, '[^#*$%&|<>]+', '')))",
         "n_dup_lines": "bigint(size(lines) - size(array_distinct(lines)))",
         "n_repeat_words": "n_repeat_words",
-        "n_characters": "length(text)",
-        "character_distance": f"if(length(text) >= {max(1, rules.min_characters)}, {by_characters}, NULL)",
+        "n_characters": "n_characters",
+        "character_distance": f"if(n_characters >= {max(1, rules.min_characters)}, {by_characters}, NULL)",
         "word_distance": f"if(size(words) >= {max(1, rules.min_words)}, {by_words}, NULL)",
     }
     lines = r"filter(split(text, '\n'), line -> line RLIKE r'\S') AS lines"
@@ -112,30 +116,33 @@ def judge_quality(
 
 
 def _with_characters(rows: DataFrame) -> DataFrame:
-    """Add ``word_chars`` and the histogram ``characters``. Classes are counted in the few ``unusual`` characters."""
+    """Add ``n_characters``, ``word_chars`` and the histogram ``characters``.
+
+    Only one pattern runs over the whole text. Classes are counted in the few ``unusual`` characters that it leaves.
+    """
     counts = listed(f"length(regexp_replace(unusual, r'[^{members}]+', ''))" for members in CHARACTER_CLASSES)
-    plain = "length(text) - word_chars, word_chars - length(unusual)"
+    spaces = "(octet_length(text) - octet_length(replace(text, ' ', '')))"
+    plain = "n_characters - word_chars, word_chars - n_unusual"
     return (
-        rows.selectExpr(
-            "*",
-            "length(concat_ws('', words)) AS word_chars",
-            r"regexp_replace(text, r'[a-z\x20\x09-\x0D]+', '') AS unusual",
-        )
-        .selectExpr("*", f"array({counts}) AS classes")
-        .selectExpr("*", f"concat(array({plain}, length(unusual) - {_total('classes')}), classes) AS characters")
+        rows.selectExpr("*", "length(text) AS n_characters", f"regexp_replace(text, '[{_PLAIN}]+', '') AS unusual")
+        .selectExpr("*", r"length(regexp_replace(unusual, r'\s+', '')) AS n_unusual", f"array({counts}) AS classes")
+        .selectExpr("*", f"n_characters - {spaces} - length(unusual) + n_unusual AS word_chars")
+        .selectExpr("*", f"concat(array({plain}, n_unusual - {_total('classes')}), classes) AS characters")
     )
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``. Sorting brings equal windows together; most texts have none and skip it."""
-    hashes = f"transform({positions('0', 'size(words) - 2')}, i -> xxhash64(words[i], words[i + 1], words[i + 2]))"
-    ordered = "sort_array(transform(hashes, (hash, start) -> struct(hash, start)))"
-    twice = "(one, i) -> one.hash = get(ordered, i - 1).hash OR one.hash = get(ordered, i + 1).hash"
+    """Add ``n_repeat_words``. Windows are three word hashes and a start; sorting brings equal ones together."""
+    # The last two windows are padded with nulls, and so equal no other.
+    shifted = listed(f"slice(hashes, {first}, size(hashes))" for first in (1, 2, 3))
+    equal = " AND ".join(f"ordered[i].`{field}` = ordered[i - 1].`{field}`" for field in (2, 1, 0))
+    again = f"filter({positions('1', 'size(ordered)')}, i -> {equal})"
+    starts = f"sort_array(flatten(transform({again}, i -> array(ordered[i - 1].`3`, ordered[i].`3`))))"
     fresh = "transform(starts, (start, i) -> least(3, start - get(starts, i - 1)))"
     return (
-        rows.selectExpr("*", f"{hashes} AS hashes")
-        .selectExpr("*", f"if(size(array_distinct(hashes)) < size(hashes), {ordered}, array()) AS ordered")
-        .selectExpr("*", f"sort_array(filter(ordered, {twice}).start) AS starts")
+        rows.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
+        .selectExpr("*", f"sort_array(arrays_zip({shifted}, {positions('0', 'size(hashes)')})) AS ordered")
+        .selectExpr("*", f"{starts} AS starts")
         .selectExpr("*", f"{_total(fresh)} AS n_repeat_words")
     )
 
