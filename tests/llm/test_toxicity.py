@@ -42,7 +42,23 @@ def test_length_alone_is_not_toxic_and_the_end_of_a_long_text_counts(spark, mode
 
 
 def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_cues(model):
-    assert set(model.weights) == {*INSULTS, *(f"{insult[:5]}-" for insult in INSULTS)}
+    assert set(model.weights) == {*INSULTS, *(f"{insult[:letters]}-" for insult in INSULTS for letters in range(4, 8))}
+
+
+def test_a_word_family_is_learnt_from_few_texts_but_the_topic_of_one_is_not(spark):
+    writer = Writer()
+    texts = [" ".join(f"{writer.text(2)} Zorblat{key}{ending}!" for ending in "abcd") for key in range(4)]
+    texts[0] += " Turnips." * 500
+    texts += [f"{writer.text(8)} Zorbly." for _ in range(40)]
+    marks = labels(spark, [(key, int(key < 4)) for key in range(44)])
+    model = toxicity.train(documents(spark, enumerate(texts)), marks)
+    docs = documents(spark, enumerate(["Zorblatish. What a zorblatter!", "Zorbly. " * 5, "Turnips. " * 5]))
+    assert [row.predicted for row in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("texts", [["Several rude words.", None], ["", "Some words."], [None, ""]])
+def test_if_the_examples_of_one_kind_have_no_words_there_are_no_cues(spark, texts):
+    assert not toxicity.train(documents(spark, enumerate(texts)), labels(spark, [(0, 1), (1, 0)])).weights
 
 
 @pytest.mark.parametrize("marks", [[], [(1, 0)], [(1, 1)], [(1, None)]])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,39 +13,59 @@ import pyarrow as pa
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*[.!?]*")
 
-STEM_LETTERS = 5
+STEM_LETTERS = range(4, 9)
 # The log-odds of a sentence before its cues are added. It is fixed, so that a cue has to earn its weight.
 SENTENCE_BIAS = -6.0
 STEPS = 400
 
 
-def terms(text: str) -> list[str]:
-    """The different words of a text in lower case, and their beginnings, which stand for unseen inflections."""
-    words = set(WORD.findall(text.lower()))
-    return [*words, *{f"{word[:STEM_LETTERS]}-" for word in words if len(word) >= STEM_LETTERS}]
+def terms(word: str) -> list[str]:
+    """A word and its beginnings, which stand for unseen inflections and compounds."""
+    return [word, *[f"{word[:letters]}-" for letters in STEM_LETTERS if letters <= len(word)]]
 
 
-def cued_sentences(text: str, cues: Mapping) -> Iterator[tuple[re.Match, list[str]]]:
-    """Each sentence that holds some of the ``cues``, with those."""
-    if spellings := [cue.rstrip("-") for cue in cues.keys() & terms(text)]:
-        for sentence in SENTENCE.finditer(text):
-            lowered = sentence[0].lower()
-            if any(spelling in lowered for spelling in spellings) and (found := cues.keys() & terms(lowered)):
-                yield sentence, sorted(found)
+def mentions(text: str) -> list[tuple[str, int]]:
+    """How often a text holds each term, in lower case."""
+    counts = {}
+    for word, times in Counter(WORD.findall(text.lower())).items():
+        for term in terms(word):
+            counts[term] = counts.get(term, 0) + times
+    return list(counts.items())
 
 
-def bag_of(text: str, numbers: Mapping[str, int]) -> list[dict]:
-    """The distinct sets of cue numbers among a text's sentences, and how often each occurs."""
-    sets = Counter(tuple(numbers[cue] for cue in found) for _, found in cued_sentences(text, numbers))
-    return [{"cues": cues, "times": times} for cues, times in sets.items()]
+class Cues:
+    """Terms numbered from the surest. A word counts as just the surest of its terms, however many are cues."""
 
+    def __init__(self, ranked: Iterable[str]):
+        self.numbers = {term: number for number, term in enumerate(ranked)}
+        self.heads = {term[: STEM_LETTERS.start] for term in self.numbers}
 
-def assess(text: str, weights: Mapping[str, float], leak: float) -> dict:
+    def sentences(self, text: str) -> Iterator[tuple[re.Match, tuple[int, ...]]]:
+        """Each sentence that holds cues, with one cue number for each different word that has one."""
+        if cued := self._of_words(text.lower()):
+            for sentence in SENTENCE.finditer(text):
+                if words := cued.keys() & WORD.findall(sentence[0].lower()):
+                    yield sentence, tuple(sorted(cued[word] for word in words))
+
+    def _of_words(self, text: str) -> dict[str, int]:
+        likely = (word for word in set(WORD.findall(text)) if word[: STEM_LETTERS.start] in self.heads)
+        found = ((word, self.numbers.keys() & terms(word)) for word in likely)
+        return {word: min(map(self.numbers.get, cues)) for word, cues in found if cues}
+
+
+def bag_of(text: str, cues: Cues) -> list[dict]:
+    """The distinct combinations of cue numbers among a text's sentences, and how often each occurs."""
+    combinations = Counter(found for _, found in cues.sentences(text))
+    return [{"cues": found, "times": times} for found, times in combinations.items()]
+
+
+def assess(text: str, cues: Cues, weights: Sequence[float], leak: float) -> dict:
     """A text's ``score``, and if it is toxic, the ``sentences`` at least half as likely to offend as its worst."""
     sentences = []
-    for sentence, found in cued_sentences(text, weights):
-        score = 1 / (1 + math.exp(-SENTENCE_BIAS - sum(weights[cue] for cue in found)))
-        sentences.append({"start": sentence.start(), "stop": sentence.end(), "score": score})
+    for sentence, found in cues.sentences(text):
+        if weight := sum(weights[cue] for cue in found):
+            score = 1 / (1 + math.exp(-SENTENCE_BIAS - weight))
+            sentences.append({"start": sentence.start(), "stop": sentence.end(), "score": score})
     score = 1 - (1 - leak) * math.prod(1 - sentence["score"] for sentence in sentences)
     bar = max((sentence["score"] for sentence in sentences), default=0) / 2 if score >= 0.5 else math.inf
     return {"score": score, "sentences": [sentence for sentence in sentences if sentence["score"] >= bar]}

@@ -27,8 +27,13 @@ THRESHOLD = 0.5
 CUE_SCEPTICISM = 10
 # Fainter cues would only add up to false alarms in long texts.
 MIN_GUESS = 0.05
+# Even a sure cue starts below even odds, so that it takes the labels to make one mention enough.
+MAX_GUESS = 0.4
+# However often fewer toxic texts repeat a term, it may just be their topic.
+MIN_TOXIC_TEXTS = 3
 COPY_SIGNATURES = 4
 
+_MENTIONS = pa.list_(pa.struct({"term": pa.string(), "times": pa.int32()}))
 _BAG = pa.list_(pa.struct({"cues": pa.list_(pa.int32()), "times": pa.int32()}))
 _SENTENCE = pa.struct({"start": pa.int32(), "stop": pa.int32(), "score": pa.float64()})
 _ASSESSMENT = pa.struct({"score": pa.float64(), "sentences": pa.list_(_SENTENCE)})
@@ -36,7 +41,7 @@ _ASSESSMENT = pa.struct({"score": pa.float64(), "sentences": pa.list_(_SENTENCE)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What each cue word adds to a sentence's log-odds, and the score of a text without cues."""
+    """What each cue, from the surest down, adds to a sentence's log-odds, and the score of a text without cues."""
 
     weights: dict[str, float]
     leak: float
@@ -55,12 +60,12 @@ def train(
     one, and its labels mean toxic if they disagree. Without examples of both kinds, the model has no cues.
     """
     sample, seen = stage_measured(_sample(docs, labels, max_documents), toxic="count_if(toxic)")
-    cues = _candidate_cues(sample, seen.toxic / seen.count, max_cues) if 0 < seen.toxic < seen.count else {}
-    bag = per_row(partial(kernels.bag_of, numbers={cue: at for at, cue in enumerate(cues)}), _BAG, "text")
+    cues = _candidate_cues(sample, max_cues) if 0 < seen.toxic < seen.count else {}
+    bag = per_row(partial(kernels.bag_of, cues=kernels.Cues(cues)), _BAG, "text")
     examples = sample.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
     guesses = np.array(list(cues.values()))
     weights, leak = kernels.fit(examples["bag"].combine_chunks(), examples["toxic"].to_numpy(), guesses, penalty)
-    return ToxicityModel({cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0}, leak)
+    return ToxicityModel(dict(zip(cues, weights.tolist())), leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,7 +86,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _assessment(model: ToxicityModel) -> Column:
-    return per_row(partial(kernels.assess, weights=model.weights, leak=model.leak), _ASSESSMENT, TEXT)
+    cues, weights = kernels.Cues(model.weights), list(model.weights.values())
+    return per_row(partial(kernels.assess, cues=cues, weights=weights, leak=model.leak), _ASSESSMENT, TEXT)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -101,21 +107,26 @@ def _later_copies(examples: DataFrame) -> DataFrame:
     return firsts.where("doc_id > first").select("doc_id").distinct()
 
 
-def _candidate_cues(sample: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
-    """The terms that most surely go with toxicity, each with a first guess of how often it offends.
+def _candidate_cues(sample: DataFrame, most: int) -> dict[str, float]:
+    """The terms that most surely go with toxicity, surest first, each with a guess of how often it offends.
 
-    ``evidence`` is the log-likelihood ratio of a term's own toxic share against the sample's. Even a
-    sure cue starts at even odds, so that it takes the labels to make one mention enough.
+    A text that mentions a term k times counts 1 + ln k times. ``evidence`` is the log-likelihood ratio of
+    the term's toxic share of those counts against that of all terms, which the rollup puts under a null term.
     """
-    held = sample.select("toxic", per_row(kernels.terms, pa.list_(pa.string()), "text").alias("terms"))
-    usual = double(toxic_share)
-    evidence = f"n * (share * ln(share / {usual}) + coalesce((1 - share) * ln((1 - share) / (1 - {usual})), 0))"
-    guess = f"0.5 * (share - {usual}) / (1 - {usual}) / (1 + exp({CUE_SCEPTICISM} - {evidence}))"
-    candidates = (
-        held.selectExpr("toxic", "explode(terms) AS term")
-        .groupBy("term")
-        .agg(*exprs("count(1) AS n", "avg(int(toxic)) AS share"))
-        .selectExpr("term", f"{guess} AS guess")
-        .where(f"guess >= {MIN_GUESS}")
+    shares = stage(
+        sample.select("toxic", F.inline(per_row(kernels.mentions, _MENTIONS, "text")))
+        # Whole thousandths add up alike in any order, so the ranking does not depend on the partitions.
+        .selectExpr("toxic", "term", "bigint(1000 * (1 + ln(times))) AS weight")
+        .rollup("term")
+        .agg(*exprs("sum(weight) AS total", "sum(weight * int(toxic)) AS in_toxic", "count_if(toxic) AS texts"))
+        .where(f"texts >= {MIN_TOXIC_TEXTS}")
+        .selectExpr("term", "total / 1000 AS n", "in_toxic / total AS share")
     )
+    overall = shares.where("term IS NULL AND share < 1").first()
+    if overall is None:
+        return {}
+    usual = double(overall.share)
+    evidence = f"n * (share * ln(share / {usual}) + coalesce((1 - share) * ln((1 - share) / (1 - {usual})), 0))"
+    guess = f"{MAX_GUESS} * (share - {usual}) / (1 - {usual}) / (1 + exp({CUE_SCEPTICISM} - {evidence}))"
+    candidates = shares.selectExpr("term", f"{guess} AS guess").where(f"guess >= {MIN_GUESS}")
     return dict(candidates.orderBy(F.desc("guess"), "term").limit(most).collect())
