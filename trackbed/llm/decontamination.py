@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, with SimHash over windows of the items' own sizes.
 
 1. A window can only be similar to an item if most of its shingles occur in items of that size.
-   One scan, which shuffles nothing but those hits, rules out all other windows without loss.
+   One scan, which shuffles little but those hits, rules out all other windows without loss.
+   A benchmark that is too large to broadcast is stood in for by its Bloom filter.
 2. The remaining windows are fingerprinted, equal ones once.
 3. Multi-index hashing (Norouzi et al., 2012) pairs them with every item within the Hamming radius:
    of m blocks of bits, one differs in at most radius / m, and items are indexed under all such values.
@@ -16,6 +17,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from trackbed.functions.sql import computed_once, double, exprs, listed
+from trackbed.llm.bloom import probable_members
 from trackbed.llm.corpus import (
     IDENTITY,
     ROUNDING,
@@ -28,8 +30,8 @@ from trackbed.llm.corpus import (
     texts,
     with_bits,
 )
-from trackbed.operators.lookups import Lookup
-from trackbed.runtime import broadcast_if_small, stage, stage_join_side, stage_measured
+from trackbed.operators.lookups import Lookup, counted_join
+from trackbed.runtime import broadcast_if_small, is_small, stage, stage_join_side, stage_measured
 
 _MAJORITY = "2 * size(filter(shingles, hash -> getbit(hash, bit) = 1)) > size(shingles)"
 FINGERPRINT = f"aggregate(sequence(0, 63), 0L, (bits, bit) -> if({_MAJORITY}, bits | shiftleft(1L, bit), bits))"
@@ -133,16 +135,24 @@ def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
+def _hits(docs: DataFrame, passages: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each shingle of the documents, once for every ``length`` of the passages that hold it."""
+    known, seen = stage_measured(passages.selectExpr("length", "explode(shingles) AS shingle").distinct())
+    shingles = shingle_rows(docs, rules.shingle_words)
+    if is_small(known, seen.count):
+        return shingles.join(known.hint("broadcast"), "shingle")
+    likely = stage(probable_members(shingles, known, "shingle", seen.count))
+    return counted_join(likely, known, ["shingle"], is_small=False)
+
+
 def _promising_windows(docs: DataFrame, passages: DataFrame, rules: LeakRules) -> DataFrame:
     """The ``shingles`` of each window ``doc, start, length`` that has enough hits to reach the similarity."""
-    known = stage_join_side(passages.selectExpr("length", "explode(shingles) AS shingle").distinct())
     # The windows in which hit i is the first, and which reach on to the last hit that is needed.
     earliest = "greatest(0, get(hits, i - 1) + 1, hits[i + needed - 1] - width + 1)"
     starts = positions(earliest, "least(hits[i], n_shingles - width) + 1")
     first_hits = positions("0", "size(hits) - needed + 1")
     places, seen = stage_measured(
-        shingle_rows(docs, rules.shingle_words)
-        .join(known, "shingle")
+        _hits(docs, passages, rules)
         .groupBy("doc", "n_shingles", "length")
         .agg(*exprs("sort_array(collect_set(at)) AS hits"))
         .selectExpr("*", "least(length, n_shingles) AS width")
@@ -155,9 +165,9 @@ def _promising_windows(docs: DataFrame, passages: DataFrame, rules: LeakRules) -
     stop = f"least(place.start + place.length, size(words) - {rules.shingle_words - 1})"
     content = _shingles("place.start", stop, rules)
     window = f"named_struct('start', place.start, 'length', place.length, 'shingles', {content})"
+    rows = texts(docs) if is_small(places, seen.windows) else probable_members(texts(docs), places, "doc", seen.count)
     return (
-        texts(docs)
-        .join(broadcast_if_small(places, seen.windows), "doc")
+        rows.join(broadcast_if_small(places, seen.windows), "doc")
         .selectExpr("doc", "places", computed_once(f"{plain_words('text')} AS words"))
         .selectExpr("doc", f"inline(transform(places, place -> {window}))")
         .selectExpr("*", "xxhash64(length, shingles) AS content")
