@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from trackbed.llm.kernels.batches import by_bytes
+
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*[.!?]*")
 
@@ -18,19 +20,35 @@ STEM_LETTERS = range(4, 9)
 SENTENCE_BIAS = -6.0
 STEPS = 400
 
+MENTIONS = "toxic boolean, term string, times int"
+# As Python strings, the terms of a text take some fifty times its bytes.
+BLOCK_BYTES = 1 << 18
+
 
 def terms(word: str) -> list[str]:
     """A word and its beginnings, which stand for unseen inflections and compounds."""
     return [word, *[f"{word[:letters]}-" for letters in STEM_LETTERS if letters <= len(word)]]
 
 
-def mentions(text: str) -> list[tuple[str, int]]:
-    """How often a text holds each term, in lower case."""
+def count_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row ``toxic, text`` and each ``term`` of it in lower case, how many ``times`` it occurs there."""
+    for block in by_bytes(batches, "text", BLOCK_BYTES):
+        held = [_mentions(text) for text in block["text"].to_pylist()]
+        yield pa.record_batch(
+            {
+                "toxic": block["toxic"].take(np.repeat(np.arange(len(held)), [len(counts) for counts in held])),
+                "term": pa.array([term for counts in held for term in counts], pa.string()),
+                "times": pa.array([times for counts in held for times in counts.values()], pa.int32()),
+            }
+        )
+
+
+def _mentions(text: str) -> dict[str, int]:
     counts = {}
     for word, times in Counter(WORD.findall(text.lower())).items():
         for term in terms(word):
             counts[term] = counts.get(term, 0) + times
-    return list(counts.items())
+    return counts
 
 
 class Cues:

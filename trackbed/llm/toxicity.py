@@ -33,7 +33,6 @@ MAX_GUESS = 0.4
 MIN_TOXIC_TEXTS = 3
 COPY_SIGNATURES = 4
 
-_MENTIONS = pa.list_(pa.struct({"term": pa.string(), "times": pa.int32()}))
 _BAG = pa.list_(pa.struct({"cues": pa.list_(pa.int32()), "times": pa.int32()}))
 _SENTENCE = pa.struct({"start": pa.int32(), "stop": pa.int32(), "score": pa.float64()})
 _ASSESSMENT = pa.struct({"score": pa.float64(), "sentences": pa.list_(_SENTENCE)})
@@ -114,7 +113,8 @@ def _candidate_cues(sample: DataFrame, most: int) -> dict[str, float]:
     the term's toxic share of those counts against that of all terms, which the rollup puts under a null term.
     """
     shares = stage(
-        sample.select("toxic", F.inline(per_row(kernels.mentions, _MENTIONS, "text")))
+        sample.select("toxic", "text")
+        .mapInArrow(kernels.count_mentions, kernels.MENTIONS)
         # Whole thousandths add up alike in any order, so the ranking does not depend on the partitions.
         .selectExpr("toxic", "term", "bigint(1000 * (1 + ln(times))) AS weight")
         .rollup("term")
