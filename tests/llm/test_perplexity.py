@@ -8,17 +8,14 @@ import pytest
 from tests.llm.texts import WORD, Writer, documents
 from trackbed.llm import perplexity
 
-EDGE, UNLISTED = " edge", " unlisted"
+EDGE, UNSEEN = " edge", " unseen"
 
 
 class Textbook:
     """Interpolated modified Kneser-Ney, with dictionaries."""
 
-    def __init__(self, texts, most):
-        words = Counter(word for text in texts for word in WORD.findall(text.lower()))
-        too_rare = words.most_common()[most][1] if len(words) > most else 0
-        self.known = {word for word, n in words.items() if n > too_rare}
-        self.n_unlisted = len(words) - len(self.known)
+    def __init__(self, texts):
+        self.known = {word for text in texts for word in WORD.findall(text.lower())}
         grams, self.orders = Counter(gram for text in texts for gram in self.trigrams(text)), {}
         for order in (3, 2, 1):
             n = Counter(grams.values())
@@ -31,7 +28,7 @@ class Textbook:
             grams = Counter(gram[1:] for gram in grams)
 
     def trigrams(self, text):
-        words = [word if word in self.known else UNLISTED for word in WORD.findall(text.lower())]
+        words = [word if word in self.known else UNSEEN for word in WORD.findall(text.lower())]
         return list(zip([EDGE, EDGE, *words], [EDGE, *words], [*words, EDGE])) if words else []
 
     def probability(self, gram):
@@ -46,7 +43,7 @@ class Textbook:
 
     def perplexity(self, text):
         grams = self.trigrams(text)
-        logs = [log(self.probability(gram) / (self.n_unlisted + 1 if gram[-1] == UNLISTED else 1)) for gram in grams]
+        logs = [log(self.probability(gram)) for gram in grams]
         return exp(-sum(logs) / len(logs)) if logs else None
 
 
@@ -55,8 +52,8 @@ def test_perplexity_equals_the_textbook(request, limits, most):
     session, writer = request.getfixturevalue(limits), Writer()
     trusted = [writer.text(size % 9) for size in range(90)]
     texts = [*trusted[:5], *(writer.text() for _ in range(25)), "never seen", " \n", "ka " * 500]
-    textbook = Textbook(trusted, most)
-    chances = (textbook.probability(("ka", "ka", word)) for word in {*textbook.known, EDGE, UNLISTED})
+    textbook = Textbook(trusted)
+    chances = (textbook.probability(("ka", "ka", word)) for word in {*textbook.known, EDGE, UNSEEN})
     assert sum(chances) == pytest.approx(1)
 
     model = perplexity.train(documents(session, list(enumerate([*trusted, None]))), most)
@@ -64,6 +61,16 @@ def test_perplexity_equals_the_textbook(request, limits, most):
     assert [row.perplexity for row in found] == pytest.approx([textbook.perplexity(text) for text in texts])
 
 
+def test_words_beyond_the_list_are_told_from_each_other_and_from_unseen_ones(cramped):
+    writer = Writer()
+    trusted = [*(writer.text(4) for _ in range(10)), "ka seldom lo", "mi seldom", "once"]
+    texts = ["ka seldom lo", "ka once lo", "ka never lo", "seldom once seldom", trusted[0], writer.text(4)]
+    model = perplexity.train(documents(cramped, enumerate(trusted)), 1)
+    found = perplexity.judge_perplexity(documents(cramped, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert found[0].perplexity < found[2].perplexity
+    assert [row.perplexity for row in found] == pytest.approx(list(map(Textbook(trusted).perplexity, texts)))
+
+
 def test_each_language_loses_its_own_worst_tenth(spark):
     writers = {"xx": Writer(), None: Writer(syllables="zü bau ek wi fo jan ut xe by qua hä ig")}
     trusted = [writers["xx"].text(900), writers[None].text(60)]

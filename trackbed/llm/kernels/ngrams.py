@@ -1,7 +1,8 @@
 """Counting and scoring trigrams, one block of texts or one shard of a language model at a time.
 
-A word is a 21-bit id. The trigram u v w is the integer with the fields (v, u, w), and the bigram v w
-the one with (v, w). So dropping the last field gives the context, and sorting groups by the middle word.
+The id of a listed word is its small, positive rank, and that of any other word its negative 63-bit hash.
+N-grams are the columns of an array of ids: u v w has the rows (v, u, w), and v w the rows (v, w). So dropping
+the last row gives the context, and sorting groups by the middle word.
 """
 
 from __future__ import annotations
@@ -13,14 +14,18 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import TaskContext
 
 from trackbed.llm.kernels.batches import by_bytes, run_bounds
 
-BITS = 21
-FIELD = (1 << BITS) - 1
-UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
+# In a packed n-gram, each word is a field of so many bits: its rank, or HASHED if its hash follows.
+RANK_BITS = 21
+MAX_RANK = (1 << RANK_BITS) - 1
+HASHED, BOUNDARY, FIRST_WORD = 0, 1, 2
+# Within a shard, an n-gram's key is the number of its context, followed by so many bits for that of its last word.
+BITS = 32
 
 BLOCK_BYTES = 6 << 20
 # Surprisal is summed in these fractions of a nat, so that the order of adding cannot change a total.
@@ -42,6 +47,27 @@ def unpack(planes: list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in planes], 1).view("<i8").ravel()
 
 
+def _short_keys(grams: np.ndarray) -> np.ndarray:
+    """The ranks of each n-gram in one integer."""
+    keys = np.zeros(grams.shape[1], np.int64)
+    for ids in grams:
+        keys = keys << RANK_BITS | np.maximum(ids, HASHED)
+    return keys
+
+
+def _pack_grams(grams: np.ndarray) -> list[bytes]:
+    """The eight planes of the ranks, then the hashes of each row."""
+    return pack(_short_keys(grams)) + [zstandard.compress(ids[ids < 0].astype("<i8").tobytes(), 1) for ids in grams]
+
+
+def _unpack_grams(parts: list[bytes]) -> np.ndarray:
+    keys, hashes = unpack(parts[:8]), parts[8:]
+    grams = np.stack([keys >> RANK_BITS * field & MAX_RANK for field in reversed(range(len(hashes)))])
+    for ids, packed in zip(grams, hashes):
+        ids[ids == HASHED] = np.frombuffer(zstandard.decompress(packed), "<i8")
+    return grams
+
+
 class Order:
     """One order of an interpolated model: discounted shares of sorted n-grams, and what their contexts give away."""
 
@@ -63,6 +89,47 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     return np.where(keys[places] == wanted, values[places], default)
 
 
+class Shard:
+    """The part of a model that scores the trigrams of some middle words, from its ``counted`` n-grams by order."""
+
+    def __init__(self, counted: dict[int, tuple[np.ndarray, np.ndarray]], smoothing: SimpleNamespace):
+        self.hashes = np.unique(np.concatenate([grams[grams < 0] for grams, _ in counted.values()]))
+        self.hash_numbers = np.arange(len(self.hashes))
+
+        (words,), counts = counted[1]
+        continuations = np.concatenate([np.zeros(len(self.hashes), np.int64), smoothing.continuations])
+        continuations[self._numbered(words)] = counts
+        kept = continuations - smoothing.discounts[1][np.minimum(continuations, 3)]
+        self.unigrams = kept / max(smoothing.n_bigrams, 1) + smoothing.unseen
+
+        middle, last = map(self._numbered, counted[2][0])
+        self.bigrams = Order(middle << BITS | last, counted[2][1], smoothing.discounts[2])
+
+        middle, first, last = map(self._numbered, counted[3][0])
+        self.contexts, numbers = np.unique(middle << BITS | first, return_inverse=True)
+        self.context_numbers = np.arange(len(self.contexts))
+        self.trigrams = Order(numbers << BITS | last, counted[3][1], smoothing.discounts[3])
+
+    def surprisals(self, trigrams: np.ndarray) -> np.ndarray:
+        """The nats of each trigram, with the unigram factor of a hashed word moved to the trigram that follows.
+
+        A hashed last word that the shard lacks ends none of its n-grams, so that factor cancels whatever it is.
+        """
+        middle, first, last = map(self._numbered, trigrams)
+        contexts = _look_up(self.contexts, self.context_numbers, middle << BITS | first, -1).astype(np.int64)
+        alone = self.unigrams[last]
+        chances = self.bigrams.probability(middle << BITS | last, alone)
+        chances = self.trigrams.probability(contexts << BITS | last, chances)
+        moved = np.where(trigrams[0] < 0, self.unigrams[middle], 1) / np.where(trigrams[2] < 0, alone, 1)
+        return -np.log(chances * moved)
+
+    def _numbered(self, ids: np.ndarray) -> np.ndarray:
+        """Small numbers in the order of the ids. Words that the shard lacks get one that none of its n-grams has."""
+        numbers, hashed = np.maximum(ids, HASHED) + len(self.hashes), ids < 0
+        numbers[hashed] = _look_up(self.hashes, self.hash_numbers, ids[hashed], HASHED + len(self.hashes))
+        return numbers
+
+
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     """Blocks of the rows that have words, and those words in lower case."""
     for block in by_bytes(batches, "text", BLOCK_BYTES):
@@ -72,20 +139,34 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield block.filter(worded), pc.ascii_split_whitespace(trimmed.filter(worded))
 
 
+def _ids(words: pa.Array, layout: SimpleNamespace) -> np.ndarray:
+    ranks = pc.index_in(words, layout.words)
+    ids = pc.add(ranks, FIRST_WORD).fill_null(HASHED).to_numpy().astype(np.int64)
+    others = words.filter(ranks.is_null()).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, others), np.uint64, len(others))
+    ids[ids == HASHED] = hashes.view(np.int64) | np.iinfo(np.int64).min
+    return ids
+
+
 def _trigrams(words: pa.ListArray, layout: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
     """The trigram that ends at each word and at each text's end, and the number of its text."""
     lengths, numbers = words.value_lengths().to_numpy(), np.arange(len(words), dtype=np.int32)
-    ids = pc.add(pc.index_in(words.flatten(), layout.words), FIRST_WORD).fill_null(UNKNOWN).to_numpy()
+    ids = _ids(words.flatten(), layout)
     stream = np.full(len(ids) + 3 * len(words), BOUNDARY, np.int64)
     stream[np.arange(len(ids)) + 3 * np.repeat(numbers, lengths) + 2] = ids
     owners = np.repeat(numbers, lengths + 1)
     at = np.arange(len(owners)) + 2 * owners
-    return stream[at + 1] << 2 * BITS | stream[at] << BITS | stream[at + 2], owners
+    return np.stack([stream[at + 1], stream[at], stream[at + 2]]), owners
+
+
+def _homes(ids: np.ndarray, layout: SimpleNamespace) -> np.ndarray:
+    return layout.home[np.maximum(ids, HASHED)] + np.minimum(ids, 0) % layout.spread[HASHED]
 
 
 def _shards(trigrams: np.ndarray, layout: SimpleNamespace) -> np.ndarray:
-    middle = trigrams >> 2 * BITS
-    return layout.home[middle] + (trigrams >> BITS & FIELD) % layout.spread[middle]
+    middle, first, _ = trigrams
+    ranks = np.maximum(middle, HASHED)
+    return layout.home[ranks] + np.where(middle < 0, middle, first) % layout.spread[ranks]
 
 
 def _groups(labels: np.ndarray) -> Iterator[np.ndarray]:
@@ -94,15 +175,26 @@ def _groups(labels: np.ndarray) -> Iterator[np.ndarray]:
     return (order[start:stop] for start, stop in pairwise(run_bounds(labels[order])))
 
 
-def _count_blocks(keys: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    blocks = [{"shard": shards[at[0]], "keys": pack(keys[at]), "counts": pack(counts[at])} for at in _groups(shards)]
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and the total count of each."""
+    order = np.lexsort(grams[::-1])
+    grams = grams.take(order, 1)
+    firsts = np.flatnonzero(np.concatenate([[True], (grams[:, 1:] != grams[:, :-1]).any(0)]))
+    return grams.take(firsts, 1), np.add.reduceat(counts[order], firsts)
+
+
+def _count_blocks(grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    blocks = [
+        {"shard": shards[at[0]], "keys": _pack_grams(grams.take(at, 1)), "counts": pack(counts[at])}
+        for at in _groups(shards)
+    ]
     return pa.RecordBatch.from_pylist(blocks)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for keys, counts in zip(batch["keys"], batch["counts"]):
-            yield unpack(keys.as_py()), unpack(counts.as_py())
+            yield _unpack_grams(keys.as_py()), unpack(counts.as_py())
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,26 +208,52 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_trigrams(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of partial trigram counts."""
     for _, words in _word_lists(batches):
-        keys, counts = np.unique(_trigrams(words, layout)[0], return_counts=True)
-        yield _count_blocks(keys, counts, _shards(keys, layout))
+        trigrams, owners = _trigrams(words, layout)
+        trigrams, counts = _summed(trigrams, np.ones(len(owners), np.int64))
+        yield _count_blocks(trigrams, counts, _shards(trigrams, layout))
 
 
 def count_continuations(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From shards of trigrams, blocks that count the different words before each bigram."""
-    for trigrams, _ in _unpacked(batches):
-        keys, counts = np.unique(trigrams >> 2 * BITS << BITS | trigrams & FIELD, return_counts=True)
-        yield _count_blocks(keys, counts, layout.home[keys >> BITS])
+    for trigrams, counts in _unpacked(batches):
+        bigrams, counts = _summed(trigrams[::2], np.ones_like(counts))
+        yield _count_blocks(bigrams, counts, _homes(bigrams[0], layout))
+
+
+def count_hashed_ends(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From shards of bigrams, blocks that tell the home of each hashed word how many end in it in which shard."""
+    for bigrams, _ in _unpacked(batches):
+        middle, last = bigrams[:, bigrams[1] < 0]
+        if len(last):
+            # A shard's complement is negative, so it is packed in full like a hash.
+            ends, counts = _summed(np.stack([last, ~_homes(middle, layout)]), np.ones_like(last))
+            yield _count_blocks(ends, counts, _homes(ends[0], layout))
+
+
+def share_unigrams(home: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The continuation counts of a home's hashed words, for itself and each shard where they end bigrams."""
+    (words, complements), counts = _total(batches)
+    bounds, shard = run_bounds(words), home[0].as_py()
+    totals, away = np.add.reduceat(counts, bounds[:-1]), ~complements != shard
+    yield _count_blocks(
+        np.concatenate([words[bounds[:-1]], words[away]])[None],
+        np.concatenate([totals, np.repeat(totals, np.diff(bounds))[away]]),
+        np.concatenate([np.full(len(totals), shard), ~complements[away]]),
+    )
 
 
 def add_blocks(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a shard's blocks, batch by batch, so that memory follows its distinct n-grams."""
-    keys = counts = np.empty(0, np.int64)
+    """Add up a shard's blocks."""
+    grams, counts = _total(batches)
+    yield pa.RecordBatch.from_pylist([{"shard": shard[0].as_py(), "keys": _pack_grams(grams), "counts": pack(counts)}])
+
+
+def _total(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of blocks, taken batch by batch, so that memory follows their distinct n-grams."""
+    held = []
     for batch in batches:
-        all_keys, all_counts = map(np.concatenate, zip((keys, counts), *_unpacked([batch])))
-        order = np.argsort(all_keys, kind="stable")
-        firsts = run_bounds(all_keys[order])[:-1]
-        keys, counts = all_keys[order[firsts]], np.add.reduceat(all_counts[order], firsts)
-    yield pa.RecordBatch.from_pylist([{"shard": shard[0].as_py(), "keys": pack(keys), "counts": pack(counts)}])
+        held = [_summed(*map(np.hstack, zip(*held, *_unpacked([batch]))))]
+    return held[0]
 
 
 def count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +262,17 @@ def count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _tally(counts[counts <= 4])
 
 
+def count_home_counts(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard of unigrams, how many (``n``) of its own words have each count (``value``); 5 stands for any over 4."""
+    for batch in batches:
+        for shard, ((words,), counts) in zip(batch["shard"].to_pylist(), _unpacked([batch])):
+            yield _tally(np.minimum(counts[_homes(words, layout) == shard], 5))
+
+
 def count_last_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard, how many (``n``) n-grams end in each word (``value``)."""
-    for keys, _ in _unpacked(batches):
-        yield _tally(keys & FIELD)
+    """Per shard, how many (``n``) n-grams end in each listed word (``value``), or in any hashed one."""
+    for grams, _ in _unpacked(batches):
+        yield _tally(np.maximum(grams[-1], HASHED))
 
 
 def count_requests(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,32 +293,28 @@ def make_requests(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) ->
     """
     origin = TaskContext.get().partitionId()
     for block, words in _word_lists(batches):
-        keys, owners = _trigrams(words, layout)
-        order = np.argsort(keys)
-        keys, owners, docs = keys[order], owners[order], block["key"].to_numpy()
-        shards = _shards(keys, layout)
+        trigrams, owners = _trigrams(words, layout)
+        order = np.argsort(_short_keys(trigrams))
+        trigrams, owners, docs = trigrams.take(order, 1), owners[order], block["key"].to_numpy()
+        shards = _shards(trigrams, layout)
         salts = (docs >> 32)[owners] % layout.salts[shards]
         blocks = []
         for at in _groups(shards * layout.salts.max() + salts):
             present = np.bincount(owners[at], minlength=len(docs)) > 0
             address = {"shard": shards[at[0]], "salt": salts[at[0]], "origin": origin}
-            content = {"keys": pack(keys[at]), "owners": pack(np.cumsum(present)[owners[at]] - 1)}
+            content = {"keys": _pack_grams(trigrams.take(at, 1)), "owners": pack(np.cumsum(present)[owners[at]] - 1)}
             blocks.append(address | content | {"docs": docs[present].tobytes()})
         yield pa.RecordBatch.from_pylist(blocks)
 
 
 def answer_requests(smoothing: SimpleNamespace, requests: pa.Table, model: pa.Table) -> pa.Table:
     """Per block of requests to one shard, its documents' ``sums``: their surprisals, then their trigram counts."""
-    counted = dict.fromkeys((2, 3), (np.empty(0, np.int64),) * 2)
-    counted |= zip(model["words"].to_pylist(), _unpacked(model.to_batches()))
-    bigrams, trigrams = (Order(*counted[words], smoothing.discounts[words]) for words in (2, 3))
+    counted = {words: (np.empty((words, 0), np.int64), np.empty(0, np.int64)) for words in (1, 2, 3)}
+    shard = Shard(counted | dict(zip(model["words"].to_pylist(), _unpacked(model.to_batches()))), smoothing)
     sums = []
     for keys, owners in zip(requests["keys"], requests["owners"]):
-        keys, owners = unpack(keys.as_py()), unpack(owners.as_py())
-        last = keys & FIELD
-        chances = bigrams.probability(keys >> 2 * BITS << BITS | last, smoothing.unigrams[last])
-        chances = trigrams.probability(keys, chances) / np.where(last == UNKNOWN, smoothing.unknown_words, 1)
-        surprisal = np.bincount(owners, np.rint(-UNITS_PER_NAT * np.log(chances)))
+        trigrams, owners = _unpack_grams(keys.as_py()), unpack(owners.as_py())
+        surprisal = np.bincount(owners, np.rint(UNITS_PER_NAT * shard.surprisals(trigrams)))
         sums.append(pack(np.concatenate([surprisal, np.bincount(owners)])))
     return requests.select(["origin", "docs"]).append_column("sums", pa.array(sums, pa.list_(pa.binary())))
 

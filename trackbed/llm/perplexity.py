@@ -3,8 +3,11 @@
 The formulas are those of Chen and Goodman (1998). All counts that P(w | u v) needs, but for the
 unigram's, belong to n-grams with v in the same place. The model is therefore sharded by that word,
 and one join of each trigram to its shard scores it at all orders. A common v is spread over several
-shards by u, and a shard that the corpus asks for often is salted and copied. Only the vocabulary,
-whose size is a parameter, is broadcast. N-grams travel in compressed blocks of about 4 bytes each.
+shards by u, and a shard that the corpus asks for often is salted and copied. N-grams travel in compressed blocks.
+
+Only a bounded list of the commonest words is broadcast. Every other word goes by its hash, and its unigram
+count lies in its home shard and in the shards where it ends a bigram. Anywhere else its unigram probability
+is a plain factor of P(w | u v), which the home shard supplies when it scores the next trigram, v w x.
 """
 
 from __future__ import annotations
@@ -40,40 +43,45 @@ LEVELS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sharded ``counts``, the vocabulary with its ``layout`` over shards, and the ``smoothing`` constants."""
+    """The sharded ``counts``, the listed words with the ``layout`` over shards, and the ``smoothing`` constants."""
 
     counts: DataFrame
     layout: SimpleNamespace
     smoothing: SimpleNamespace
 
 
-def train(trusted: DataFrame, max_vocabulary: int = 250_000) -> LanguageModel:
+def train(trusted: DataFrame, listed_words: int = 250_000) -> LanguageModel:
     """Count every trigram of every ``trusted`` text; none is pruned. Words lie between white space, in lower case.
 
-    The commonest words, at most ``max_vocabulary``, are modelled one by one. The others form one
-    class, whose probability they share with a never-seen word. Null and empty texts add nothing, repeated
-    rows count each time, and without any text all words are equally likely.
+    Every word is modelled on its own. The commonest, at most ``listed_words``, get short ids, which changes
+    how the job runs but not the model. Null and empty texts add nothing, repeated rows count each time, and
+    without any text all words are equally likely.
     """
-    if max_vocabulary > kernels.FIELD - kernels.FIRST_WORD:
-        raise ValueError(f"The vocabulary can hold at most {kernels.FIELD - kernels.FIRST_WORD} words.")
+    if listed_words > kernels.MAX_RANK - kernels.FIRST_WORD:
+        raise ValueError(f"At most {kernels.MAX_RANK - kernels.FIRST_WORD} words can be listed.")
     rows = texts(trusted).select("text")
-    words, frequencies, n_unlisted = _vocabulary(rows, max_vocabulary)
+    words, frequencies, n_hashed = _vocabulary(rows, listed_words)
     layout = _layout(words, frequencies, SHARD_WORDS.of(rows))
     trigrams = _added(_with_layout(rows, kernels.count_trigrams, layout, kernels.COUNT_BLOCKS), layout)
     bigrams = _added(_with_layout(trigrams, kernels.count_continuations, layout, kernels.COUNT_BLOCKS), layout)
+    ends = _with_layout(bigrams, kernels.count_hashed_ends, layout, kernels.COUNT_BLOCKS)
+    homes = spread_by(ends, ["shard"], int(layout.spread[kernels.HASHED])).groupBy("shard")
+    unigrams = _added(homes.applyInArrow(kernels.share_unigrams, kernels.COUNT_BLOCKS), layout)
 
     continuations = _totals(bigrams.mapInArrow(kernels.count_last_words, kernels.TALLIES), len(frequencies))
-    ids, seen = np.arange(len(frequencies)), continuations > 0
-    unigram_discounts = discounts(np.bincount(continuations[continuations <= 4], minlength=5))
-    smoothing = SimpleNamespace(
-        unigrams=kernels.Order(ids[seen], continuations[seen], unigram_discounts).probability(ids, 1 / len(ids)),
-        unknown_words=n_unlisted + 1,
-        discounts={
-            order: discounts(_totals(counts.mapInArrow(kernels.count_counts, kernels.TALLIES), 5))
-            for order, counts in ((2, bigrams), (3, trigrams))
-        },
-    )
-    counts = bigrams.withColumn("words", F.lit(2)).unionByName(trigrams.withColumn("words", F.lit(3)))
+    n_bigrams = continuations.sum()
+    continuations[kernels.HASHED] = 0
+    spectrum = _totals(_with_layout(unigrams, kernels.count_home_counts, layout, kernels.TALLIES), 6)
+    spectrum += np.bincount(np.minimum(continuations, 5), minlength=6)
+    taken = {1: discounts(spectrum[:5])} | {
+        order: discounts(_totals(counts.mapInArrow(kernels.count_counts, kernels.TALLIES), 5))
+        for order, counts in ((2, bigrams), (3, trigrams))
+    }
+    given = spectrum @ taken[1][np.minimum(np.arange(6), 3)] / n_bigrams if n_bigrams else 1
+    unseen = given / (len(frequencies) + n_hashed)
+    smoothing = SimpleNamespace(continuations=continuations, n_bigrams=n_bigrams, unseen=unseen, discounts=taken)
+    orders = enumerate((unigrams, bigrams, trigrams), 1)
+    counts = union_all(blocks.withColumn("words", F.lit(order)) for order, blocks in orders)
     return LanguageModel(counts, layout, smoothing)
 
 
@@ -141,17 +149,18 @@ def _mean_surprisals(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _copies(counts: DataFrame, layout: SimpleNamespace) -> DataFrame:
-    """Per shard and salt, the shard's trigrams and the bigrams of its home shard."""
+    """Per shard and salt, the shard's trigrams and the bigrams and unigrams of its home shard."""
     shards = np.flatnonzero(layout.salts)
     plan = pa.table({"target": shards, "home": layout.shard_homes[shards], "salts": layout.salts[shards]})
-    needs = counts.sparkSession.createDataFrame(plan).selectExpr("*", "stack(2, 3, target, 2, home) AS (words, shard)")
-    return counts.join(broadcast_if_small(needs, 2 * len(shards)), ["words", "shard"]).selectExpr(
+    sources = "stack(3, 3, target, 2, home, 1, home) AS (words, shard)"
+    needs = counts.sparkSession.createDataFrame(plan).selectExpr("*", sources)
+    return counts.join(broadcast_if_small(needs, 3 * len(shards)), ["words", "shard"]).selectExpr(
         "target AS shard", "explode(sequence(0L, salts - 1)) AS salt", "words", "keys", "counts"
     )
 
 
 def _vocabulary(rows: DataFrame, most: int) -> tuple[pa.Array, np.ndarray, int]:
-    """The commonest words, the frequency of every id, and how many different words are left out."""
+    """The commonest words, the frequency of every rank, and how many different words go by their hash."""
     partial = rows.mapInArrow(kernels.count_words, "word string, n bigint")
     counts = stage(partial.groupBy("word").agg(F.expr("sum(n) AS n")))
     # N words have fewer than sqrt(2 N) different frequencies.
@@ -166,13 +175,18 @@ def _vocabulary(rows: DataFrame, most: int) -> tuple[pa.Array, np.ndarray, int]:
 
 
 def _layout(words: pa.Array, frequencies: np.ndarray, shard_words: int) -> SimpleNamespace:
-    """Give each id its ``home`` shard and its ``spread``: how many shards from there on hold its trigrams."""
+    """Give each rank its ``home`` shard and its ``spread``: how many shards from there on hold its trigrams.
+
+    The hashed words are dealt out over the shards of their common rank, each of which is a home of its own.
+    """
     spread = np.maximum(1, -(-frequencies // shard_words))
     common = spread > 1
     own_shards, shared_words = np.where(common, spread, 0), np.where(common, 0, frequencies)
     home = np.where(common, np.cumsum(own_shards) - spread, own_shards.sum() + np.cumsum(shared_words) // shard_words)
     shard_homes = np.arange((home + spread).max())
     shard_homes[: own_shards.sum()] = np.repeat(home, own_shards)
+    hashed = home[kernels.HASHED] + np.arange(spread[kernels.HASHED])
+    shard_homes[hashed] = hashed
     return SimpleNamespace(words=words, home=home, spread=spread, shard_homes=shard_homes)
 
 
