@@ -60,10 +60,21 @@ def test_rules_equal_the_minimal_ones_among_all_subsets(session):
     seen, hits = Counter(some for some, _ in subsets), Counter(some for some, blocked in subsets if blocked)
     sure = [some for some in hits if hits[some] >= 10 and hits[some] / seen[some] >= 0.8]
     minimal = [some for some in sure if not any(set(other) < set(some) for other in sure)]
-    rules = mine_rules(labelled(session, [(f"http://{'.'.join(words)}", blocked) for words, blocked in rows]))
+    urls = labelled(session, [(f"http://{'.'.join(words)}", blocked) for words, blocked in rows])
+    rules = mine_rules(urls)
     wanted = [([f"host:{word}" for word in some], hits[some] / seen[some], hits[some]) for some in minimal]
     assert len(sure) > len(wanted) > 1
     assert bag(rules.drop("key").collect()) == bag(wanted)
+    assert bag(mine_rules(urls, basket_tokens=2).drop("key").collect()) == bag(wanted)
+
+
+def test_a_wide_url_keeps_the_token_that_says_little_alone(spark):
+    names = ["w" * size for size in range(1, 41)]
+    site = f"http://{'.'.join(names)}"
+    rows = [(f"{site}/de/", True), (f"{site}/en/", False), *[("http://other.test/de/", False)] * 4] * 20
+    rules = mine_rules(labelled(spark, rows))
+    assert bag(rules.drop("key").collect()) == bag(([f"host:{name}", "path:de"], 1.0, 20) for name in names)
+    assert [row.verdict for row in judged(spark, [url for url, _ in rows[:3]], rules)] == ["block", "allow", "allow"]
 
 
 def test_many_copies_of_a_wide_url_do_not_explode_the_itemsets(spark):

@@ -1,8 +1,9 @@
 """URL filtering by a curated list, and by association rules for the URLs that the list leaves open.
 
 FP-growth finds the combinations of URL tokens that are frequent among blocked URLs and imply
-blocking with high confidence. A URL meets only the rules that are indexed under one of its tokens,
-and only the list entries under one of its host's suffixes.
+blocking with high confidence. It lists every frequent combination, so if some URLs have too many tokens
+for that, the same rules are grown a token at a time. A URL meets only the rules that are indexed under
+one of its tokens, and only the list entries under one of its host's suffixes.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from trackbed.functions.sql import computed_once, exprs
+from trackbed.functions.sql import computed_once, double, exprs
 from trackbed.operators.lookups import Lookup
-from trackbed.runtime import broadcast_if_small, stage, stage_join_side, stage_measured
+from trackbed.runtime import broadcast_if_small, stage, stage_join_side, stage_measured, union_all
 
 # The item that stands for the label in a basket. Tokens have a colon, so none can equal it.
 BLOCKED = "blocked"
@@ -35,9 +36,9 @@ def mine_rules(
     A rule needs ``min_support`` of the labelled URLs, and at least ``min_urls``, to be blocked and hold
     its tokens. A rule that merely extends another is pruned. Its ``key`` is its rarest token.
 
-    Itemsets grow exponentially with a basket's width, so a URL with over ``basket_tokens`` frequent tokens
-    trains with those that most often come with blocking. Rows with a null label are ignored, repeated
-    rows count each time, and without enough blocked URLs there are no rules.
+    Every URL counts with all its tokens. FP-growth is used as long as none has over ``basket_tokens``
+    frequent ones, which changes how the job runs but not the rules. Rows with a null label are ignored,
+    repeated rows count each time, and without enough blocked URLs there are no rules.
     """
     rows = _parsed(labelled.selectExpr("url", "boolean(blocked) AS blocked").where("blocked IS NOT NULL"), "blocked")
     rows, seen = stage_measured(rows.selectExpr("monotonically_increasing_id() AS basket", "blocked", "tokens"))
@@ -46,20 +47,15 @@ def mine_rules(
     members = rows.selectExpr("basket", "blocked", "explode(tokens) AS token")
     counts = members.groupBy("token").agg(*exprs("count(1) AS size", "count_if(blocked) AS n_blocked"))
     frequent = Lookup(counts.where(f"n_blocked >= {needed}"), ["token"])
-    telling = f"slice(sort_array(collect_list(struct(n_blocked / size, token)), false).token, 1, {basket_tokens})"
-    baskets = frequent.join(members, salt="basket").groupBy("basket", "blocked").agg(*exprs(f"{telling} AS tokens"))
-    items = f"if(blocked, array_append(tokens, '{BLOCKED}'), tokens) AS items"
-    baskets, seen = stage_measured(baskets.selectExpr(items))
-
-    # Half a URL less, so that rounding the share up gives the needed count again.
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(seen.count, needed), minConfidence=min_confidence)
-    found = miner.fit(baskets).associationRules.where(f"consequent[0] = '{BLOCKED}'")
-    rules = found.selectExpr(
-        "sort_array(antecedent) AS tokens",
-        "confidence",
-        f"bigint(round(support * {seen.count})) AS support",
-        "explode(antecedent) AS token",
-    )
+    baskets = frequent.join(members, salt="basket").groupBy("basket", "blocked")
+    baskets = baskets.agg(*exprs("sort_array(collect_list(token)) AS tokens")).drop("basket")
+    baskets, seen = stage_measured(baskets, widest="coalesce(max(size(tokens)), 0)")
+
+    if seen.widest <= basket_tokens:
+        found = _all_rules(baskets, seen.count, needed, min_confidence)
+    else:
+        found = _minimal_rules(baskets, needed, min_confidence)
+    rules = found.selectExpr("*", "explode(tokens) AS token")
     keyed = frequent.join(rules, salt="tokens").groupBy("tokens", "confidence", "support")
     rules = stage(keyed.agg(*exprs("min(struct(size, token)).token AS key")))
     extensions = _matches(rules.select("tokens"), rules).where("size(pattern) < size(tokens)")
@@ -96,6 +92,65 @@ def judge_urls(pages: DataFrame, entries: DataFrame, rules: DataFrame) -> DataFr
     )
 
 
+def _all_rules(baskets: DataFrame, n_baskets: int, needed: int, min_confidence: float) -> DataFrame:
+    """Every rule ``tokens, confidence, support``, by FP-growth."""
+    items = baskets.selectExpr(f"if(blocked, array_append(tokens, '{BLOCKED}'), tokens) AS items")
+    # Half a URL less, so that rounding the share up gives the needed count again.
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(n_baskets, needed), minConfidence=min_confidence)
+    found = miner.fit(items).associationRules.where(f"consequent[0] = '{BLOCKED}'")
+    support = f"bigint(round(support * {n_baskets})) AS support"
+    return found.selectExpr("sort_array(antecedent) AS tokens", "confidence", support)
+
+
+def _minimal_rules(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The rules ``tokens, confidence, support`` that extend no other, grown level by level.
+
+    A set grows only while it is frequent, holds no rule, and each of its tokens keeps out an allowed URL that
+    the others let in. Without a token that doesn't, any rule that contains the set is at least as confident.
+    So tokens that always occur together are never combined beyond pairs.
+    """
+    alike = baskets.groupBy("tokens").agg(*exprs("count(1) AS n_urls", "count_if(blocked) AS n_blocked"))
+    basket = "struct(monotonically_increasing_id() AS id, n_urls, n_blocked) AS basket"
+    alike = stage(alike.selectExpr(basket, "tokens"))
+    held = alike.selectExpr("basket", "explode(transform(tokens, token -> array(token))) AS tokens")
+    sums = exprs("count(1) AS size", "sum(basket.n_urls) AS n_urls", "sum(basket.n_blocked) AS support")
+    sure, rules, growing = f"support / n_urls >= {double(min_confidence)}", [], None
+    while True:
+        level = held.groupBy("tokens").agg(*sums).where(f"support >= {needed}")
+        level = stage(level if growing is None else _narrowing(level, growing))
+        rules.append(level.where(sure).selectExpr("tokens", "support / n_urls AS confidence", "support"))
+        growing = Lookup(level.where(f"NOT {sure}"), ["tokens"])
+        if not growing.seen.count:
+            return union_all(rules)
+        held = _extended(growing.join(held, salt="basket"))
+
+
+def _narrowing(level: DataFrame, growing: Lookup) -> DataFrame:
+    """The sets that, without any one of their tokens, are still ``growing`` and fit more allowed URLs."""
+    parents = growing.groups.selectExpr("tokens AS parent", "n_urls - support AS n_allowed")
+    return (
+        level.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS parent")
+        .join(broadcast_if_small(parents, growing.seen.count), "parent")
+        .where("n_urls - support < n_allowed")
+        .groupBy(*level.columns)
+        .agg(*exprs("count(1) AS n_parents"))
+        .where("n_parents = size(tokens)")
+        .drop("n_parents")
+    )
+
+
+def _extended(held: DataFrame) -> DataFrame:
+    """Per ``basket``, the union of every two of its sorted sets of ``tokens`` that differ only in the last one."""
+    families = held.selectExpr("basket", "slice(tokens, 1, size(tokens) - 1) AS stem", "element_at(tokens, -1) AS tip")
+    families = families.groupBy("basket", "stem").agg(*exprs("sort_array(collect_list(tip)) AS tips"))
+    return (
+        stage(families.where("size(tips) > 1"))
+        .selectExpr("*", "posexplode(tips) AS (at, tip)")
+        .selectExpr("basket", "stem", "tip", "explode(slice(tips, at + 2, size(tips))) AS later")
+        .selectExpr("basket", "concat(stem, array(tip, later)) AS tokens")
+    )
+
+
 def _lowered(text: str) -> str:
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
