@@ -3,12 +3,9 @@
 import re
 from collections import Counter
 from itertools import product
-from random import Random
-
-import pytest
 
 from tests.llm.texts import ODD_TEXTS, Writer, bag, documents
-from trackbed.llm.decontamination import LeakRules, drop_contaminated, find_leaks, within_radius
+from trackbed.llm.decontamination import drop_contaminated, find_leaks
 
 
 def benchmark(spark, rows):
@@ -45,28 +42,19 @@ def test_no_window_that_is_similar_enough_is_ruled_out(session):
             texts += [" ".join(quoted), f"{writer.text(2)} {', '.join(quoted).upper()}\n{writer.text(2)}"]
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     listed = [*enumerate(map(" ".join, items)), (90, None), (91, ""), (92, "one")]
-    any_distance = LeakRules(radius=64, blocks=16)
-    found = find_leaks(documents(session, rows), benchmark(session, listed), any_distance)
+    found = find_leaks(documents(session, rows), benchmark(session, listed))
     leaks = found.selectExpr("doc_id", "inline(leaks)").selectExpr("doc_id", "item_id", "round(similarity, 6)")
     wanted = list(best_similarities(rows, listed))
     assert sum(similarity < 1 for *_, similarity in wanted) > 15
     assert bag(leaks.collect()) == bag(wanted)
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(14, 5), (3, 4)])
-def test_blocks_give_every_pair_within_the_radius_once(spark, radius, blocks):
-    random = Random(radius)
-    targets = [random.getrandbits(63) for _ in range(5)]
-    flips = [sum(1 << bit for bit in random.sample(range(63), size)) for size in range(radius + 3) for _ in range(8)]
-    probes = {target ^ flip for target in targets for flip in flips}
-    found = within_radius(
-        spark.createDataFrame([(1, probe) for probe in probes], "length int, fingerprint bigint"),
-        spark.createDataFrame(list(product((1, 2), targets)), "length int, target bigint"),
-        radius,
-        blocks,
-    )
-    wanted = [(probe, target) for probe, target in product(probes, targets) if (probe ^ target).bit_count() <= radius]
-    assert bag(found.select("fingerprint", "target").collect()) == bag(wanted)
+def test_every_item_that_is_quoted_with_one_word_changed_is_found(spark):
+    items = [[f"w{key}x{at}" for at in range(49 + key % 3)] for key in range(200)]
+    rows = [(key, " ".join([*words[:25], "odd", *words[26:]])) for key, words in enumerate(items)]
+    found = find_leaks(documents(spark, rows), benchmark(spark, list(enumerate(map(" ".join, items)))))
+    leaks = found.selectExpr("doc_id", "explode(leaks.item_id)")
+    assert bag(leaks.collect()) == bag((key, key) for key in range(200))
 
 
 def test_edited_long_and_repeated_items_are_found_where_they_start(spark):

@@ -1,22 +1,22 @@
-"""Finding benchmark items inside documents, with SimHash over windows of the items' own sizes.
+"""Finding benchmark items inside documents, by the similarity of windows of the items' own sizes.
 
 1. A window can only be similar to an item if most of its shingles occur in items of that size.
    One scan, which shuffles little but those hits, rules out all other windows without loss.
    A benchmark that is too large to broadcast is stood in for by its Bloom filter.
-2. The remaining windows are fingerprinted, equal ones once.
-3. Multi-index hashing (Norouzi et al., 2012) pairs them with every item within the Hamming radius:
-   of m blocks of bits, one differs in at most radius / m, and items are indexed under all such values.
+2. Each item is indexed under its rarest shingles, so many that the others weigh too little to reach
+   the similarity (prefix filtering, Chaudhuri et al., 2006).
+3. The remaining windows, equal ones once, are paired with every item that is indexed under one of
+   their shingles. No similar pair is lost.
 4. The exact weighted Jaccard similarity of the shingles decides.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from trackbed.functions.sql import computed_once, double, exprs, listed
+from trackbed.functions.sql import computed_once, double, exprs
 from trackbed.llm.bloom import probable_members
 from trackbed.llm.corpus import (
     IDENTITY,
@@ -28,23 +28,17 @@ from trackbed.llm.corpus import (
     shingle,
     shingle_rows,
     texts,
-    with_bits,
 )
 from trackbed.operators.lookups import Lookup, counted_join
 from trackbed.runtime import broadcast_if_small, is_small, stage, stage_join_side, stage_measured
 
-_MAJORITY = "2 * size(filter(shingles, hash -> getbit(hash, bit) = 1)) > size(shingles)"
-FINGERPRINT = f"aggregate(sequence(0, 63), 0L, (bits, bit) -> if({_MAJORITY}, bits | shiftleft(1L, bit), bits))"
-
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak. At a similarity of 0.8, fingerprints differ in about 10 bits."""
+    """What counts as a leak."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
-    blocks: int = 5
     # A longer item is cut into equal passages, and any of them is a leak.
     passage_shingles: int = 128
 
@@ -76,41 +70,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return packed_rows(docs).join(contaminated, "doc", "anti").select("row.*")
 
 
-def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """Pair the rows of equal ``length`` whose ``fingerprint`` and ``target`` differ in at most ``radius`` bits."""
-    slack, members = radius // blocks, [range(block, 64, blocks) for block in range(blocks)]
-    masks = [f"{with_bits(bits)}L" for bits in members]
-
-    def flips(bits: range) -> str:
-        return listed(f"{with_bits(some)}L" for n in range(slack + 1) for some in combinations(bits, n))
-
-    variants = listed(f"struct({mask} AS mask, array({flips(bits)}) AS flips)" for mask, bits in zip(masks, members))
-    index = stage_join_side(
-        indexed.selectExpr("*", f"inline(array({variants}))")
-        .selectExpr("* EXCEPT (flips)", "explode(flips) AS flip")
-        .selectExpr("* EXCEPT (flip)", "(target & mask) ^ flip AS block")
-    )
-    keyed = probes.selectExpr("*", f"explode(array({listed(masks)})) AS mask")
-    keyed = keyed.selectExpr("*", "fingerprint & mask AS block")
-    # A pair counts only in the first block that brings it together.
-    close_blocks = " ".join(f"WHEN bit_count((fingerprint ^ target) & {mask}) <= {slack} THEN {mask}" for mask in masks)
-    pairs = keyed.join(index, ["length", "mask", "block"]).where(f"mask = CASE {close_blocks} END")
-    return pairs.where(f"bit_count(fingerprint ^ target) <= {radius}").drop("mask", "block")
-
-
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """A row ``doc, start, item_id, similarity`` for each window and each item that it leaks."""
     members = stage(_passages(benchmark, rules))
     passages = members.select("passage", "length", "shingles").distinct()
     windows = stage(_promising_windows(docs, passages, rules))
     distinct = windows.groupBy("content", "length", "shingles").agg(*exprs("count(1) AS size"))
-    candidates = within_radius(
-        distinct.selectExpr("*", computed_once(f"{FINGERPRINT} AS fingerprint")),
-        passages.selectExpr("passage", "length", computed_once(f"{FINGERPRINT} AS target")),
-        rules.radius,
-        rules.blocks,
-    )
-    verified = _with_similarity(candidates, passages).where(f"similarity >= {double(rules.min_similarity - ROUNDING)}")
+    bags, seen = stage_measured(_bags(passages), entries="coalesce(sum(size(bag)), 0)")
+    candidates = _candidates(distinct, bags, rules).join(broadcast_if_small(bags, seen.entries), "passage")
+    verified = _with_similarity(candidates).where(f"similarity >= {double(rules.min_similarity - ROUNDING)}")
     named = verified.join(stage_join_side(members.select("passage", "item_id")), "passage")
     leaking = named.groupBy("content", "size").agg(*exprs("collect_list(struct(item_id, similarity)) AS items"))
     found = Lookup(leaking, ["content"]).join(windows.select("doc", "start", "content"), salt="doc, start")
@@ -174,20 +142,37 @@ def _promising_windows(docs: DataFrame, passages: DataFrame, rules: LeakRules) -
     )
 
 
-def _with_similarity(candidates: DataFrame, passages: DataFrame) -> DataFrame:
+def _bags(passages: DataFrame) -> DataFrame:
+    """Per ``passage`` and its ``length``, the ``bag`` of its shingles with their counts and weights."""
     entries = passages.selectExpr("passage", "explode(shingles) AS shingle").groupBy("passage", "shingle").count()
     weighted = Lookup.of(entries, ["shingle"]).join(entries, salt="passage")
     bag = "sort_array(collect_list(struct(shingle, count, 1 / size AS weight))) AS bag"
-    bags, seen = stage_measured(weighted.groupBy("passage").agg(*exprs(bag)), entries="coalesce(sum(size(bag)), 0)")
+    return weighted.groupBy("passage").agg(*exprs("int(sum(count)) AS length", bag))
+
+
+def _candidates(windows: DataFrame, bags: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each window with every ``passage`` of its length that it may be similar to.
 
+    The similarity is at most the share of the passage's weight that the window holds. So the rarest shingle
+    that they share, together with all commoner ones of the passage, must make up that share.
+    """
+    rarest_first = "sort_array(transform(bag, entry -> struct(entry.weight, entry.shingle, entry.count)), false)"
+    weight = "aggregate({}, 0D, (total, entry) -> total + entry.count * entry.weight)"
+    needed = f"{weight.format('bag')} * {double(rules.min_similarity - 2 * ROUNDING)} AS needed"
+    prefix = f"filter(ranked.shingle, (shingle, i) -> {weight.format('slice(ranked, i + 1, size(ranked))')} >= needed)"
+    ranked = bags.selectExpr("passage", "length", computed_once(f"{rarest_first} AS ranked", needed))
+    index, seen = stage_measured(ranked.selectExpr("passage", "length", f"explode({prefix}) AS shingle"))
+    probes = windows.selectExpr("content", "length", "explode(array_distinct(shingles)) AS shingle")
+    pairs = counted_join(probes, index, ["length", "shingle"], is_small(index, seen.count))
+    return windows.join(pairs.select("content", "passage").distinct().hint("merge"), "content")
+
+
+def _with_similarity(candidates: DataFrame) -> DataFrame:
     def total(counts: str, weight: str) -> str:
         return f"aggregate(zip_with({counts}, bag, (n, entry) -> n * {weight}), 0D, (total, part) -> total + part)"
 
     common = "transform(bag, entry -> least(entry.count, size(shingles) - size(array_remove(shingles, entry.shingle))))"
     union = f"{total('bag.count', 'entry.weight')} + size(shingles) - {total('common', '1')}"
     similarity = f"{total('common', 'entry.weight')} / ({union}) AS similarity"
-    return (
-        candidates.join(broadcast_if_small(bags, seen.entries), "passage")
-        .selectExpr("*", f"{common} AS common")
-        .selectExpr("content", "size", "passage", computed_once(similarity))
-    )
+    counted = candidates.selectExpr("*", f"{common} AS common")
+    return counted.selectExpr("content", "size", "passage", computed_once(similarity))
