@@ -32,6 +32,18 @@ def test_several_licences_give_the_strictest_terms(spark):
     assert (found.license, found.terms) == ("CC-BY-SA-4.0", "restricted")
 
 
+def test_a_licence_is_found_after_a_longer_one_that_resembles_it(spark):
+    names = ["BSD-3-Clause", "BSD-2-Clause"]
+    three, two = (max((text for license, _, text in TEMPLATES if license == name), key=len) for name in names)
+    (found,) = scanned(spark, [f"{three} {Writer().text(3)} {two}"])
+    assert [(match.license, match.dice) for match in found.matches] == [(name, 1) for name in names]
+
+
+def test_every_occurrence_of_a_licence_has_its_offsets(spark):
+    (found,) = scanned(spark, ["All rights reserved. All rights reserved. Once more: all rights reserved."])
+    assert [(match.start, match.stop) for match in found.matches] == [(0, 3), (3, 6), (8, 11)]
+
+
 def test_dice_equals_the_best_of_all_passages(spark):
     random, template = Writer().random, [f"t{number}" for number in range(50)]
     wanted, texts = [], []

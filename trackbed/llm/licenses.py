@@ -37,7 +37,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
         .agg(*exprs("sort_array(collect_set(struct(at, shingle))) AS hits"))
         .where("size(array_distinct(hits.shingle)) >= template.fewest")
     )
-    found = _best_passages(candidates).where(f"dice >= {double(threshold)}")
+    found = _passages(candidates, threshold)
     return (
         docs.selectExpr(f"{IDENTITY} AS doc")
         .join(_winners(found).hint("merge"), "doc", "left")
@@ -74,8 +74,8 @@ def _template_bigrams(templates: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _best_passages(candidates: DataFrame) -> DataFrame:
-    """Per candidate template, the ``dice, start, stop`` of the best passage within the size bounds.
+def _passages(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Per candidate template, the ``dice, start, stop`` of every passage that reaches the ``threshold``.
 
     A passage reaches from the first of a run of consecutive ``hits`` to the last of one, or as far as it may.
     """
@@ -88,15 +88,16 @@ def _best_passages(candidates: DataFrame) -> DataFrame:
     foreign = "hits[j].at - hits[i].at - (j - i)"
     # This is 2 shared / (shared + foreign + size), with the costly term written once.
     dice = f"2 / (1 + ({foreign} + template.size) / {shared})"
-    passage = f"struct({dice} AS dice, -hits[i].at AS earliness, hits[j].at + 2 AS stop)"
-    best = f"array_max(flatten(transform({firsts}, i -> transform({lasts}, j -> {passage}))))"
-    scored = candidates.selectExpr("doc", "template", computed_once(f"{best} AS best"))
-    return scored.selectExpr("doc", "template.*", "best.dice", "-best.earliness AS start", "best.stop")
+    passage = f"struct({dice} AS dice, hits[i].at AS start, hits[j].at + 2 AS stop)"
+    similar = f"filter(transform({lasts}, j -> {passage}), passage -> passage.dice >= {double(threshold)})"
+    return candidates.selectExpr("doc", "template.*", f"inline(flatten(transform({firsts}, i -> {similar})))")
 
 
 def _winners(found: DataFrame) -> DataFrame:
-    """Per ``doc``, the ``matches`` that no better one overlaps."""
-    ranked = "sort_array(collect_list(struct(-dice, -size, struct(license, terms, dice, start, stop) AS one))).one"
-    beaten = "exists(slice(ranked, 1, i), better -> better.start < one.stop AND one.start < better.stop)"
+    """Per ``doc``, the ``matches``: going from the best passage down, each that overlaps none taken before."""
+    rank = "-dice, -size, license, terms, start, -stop"
+    ranked = f"sort_array(collect_list(struct({rank}, struct(license, terms, dice, start, stop) AS one))).one"
+    beaten = "exists(taken, better -> better.start < one.stop AND one.start < better.stop)"
+    matches = f"aggregate(ranked, slice(ranked, 1, 0), (taken, one) -> if({beaten}, taken, concat(taken, array(one))))"
     rivals = found.groupBy("doc").agg(*exprs(f"{ranked} AS ranked"))
-    return rivals.selectExpr("doc", f"filter(ranked, (one, i) -> NOT {beaten}) AS matches")
+    return rivals.selectExpr("doc", f"{matches} AS matches")
