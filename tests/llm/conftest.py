@@ -12,6 +12,10 @@ TIGHT_CORPUS_LIMITS = {
     "spark.trackbed.llm.shardWords": "150",
     "spark.trackbed.llm.shardRequests": "40",
     "spark.trackbed.llm.scoringTurns": "2",
+    "spark.trackbed.llm.taskEntries": "100",
+    "spark.trackbed.llm.listedWords": "4",
+    "spark.trackbed.llm.gradientTokens": "1000",
+    "spark.trackbed.llm.gradientFanIn": "3",
 }
 
 

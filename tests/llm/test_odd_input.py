@@ -20,6 +20,9 @@ OTHERS = [
     queries.toxicity_scores,
     queries.token_digests,
     queries.perplexity_quality,
+    queries.whitened_embeddings,
+    queries.collapsed_loops,
+    queries.language_model_scores,
 ]
 QUERIES = {query.__name__: query for query in NATIVE + OTHERS}
 STAGES = dict(corpus_pipeline.STAGES)
@@ -41,6 +44,7 @@ def folders(spark, tmp_path_factory):
         "pages": docs.selectExpr("doc_id AS page_id", "if(doc_id % 2 = 0, 'http://' || text || '/1', text) AS url"),
         "labels": docs.selectExpr("doc_id", "nullif(doc_id % 3, 2) AS quality", "nullif(doc_id % 3, 2) AS toxic"),
         "benchmark": docs.where("NOT doc_id <=> 2").selectExpr("doc_id AS item_id", "text"),
+        "embeddings": docs.selectExpr("doc_id AS vec_id", "array(hash(text) % 9, hash(doc_id) % 5) AS embedding"),
     }
     made = {kind: str(tmp_path_factory.mktemp(kind)) for kind in ("odd", "clashing", "empty")}
     for name, rows in tables.items():

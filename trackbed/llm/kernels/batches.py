@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
@@ -45,3 +46,28 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Compress integer arrays one byte position at a time, as sorted or small ones differ only in their low bytes."""
+    arrays = [numbers.astype("<i8").view("<u8") for numbers in arrays]
+    widths = [(int(numbers.max(initial=0)).bit_length() + 7) // 8 for numbers in arrays]
+    frame = zstandard.ZstdCompressor(1).compressobj()
+    parts = [frame.compress(np.array([len(arrays), *map(len, arrays), *widths], "<u4").tobytes())]
+    for numbers, width in zip(arrays, widths):
+        for plane in numbers.view(np.uint8).reshape(-1, 8).T[:width]:
+            parts += [frame.compress(plane.tobytes()), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, frame.flush()])
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    content = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
+    count = int.from_bytes(content[:4], "little")
+    arrays, offset = [], 4 + 8 * count
+    for size, width in np.frombuffer(content, "<u4", 2 * count, 4).reshape(2, -1).T.tolist():
+        numbers = np.zeros((size, 8), np.uint8)
+        for byte in range(width):
+            numbers[:, byte] = np.frombuffer(content, np.uint8, size, offset + byte * size)
+        arrays.append(numbers.view("<i8").ravel())
+        offset += size * width
+    return arrays

@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, as a function of a session and a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding),
+each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from trackbed.llm import (
     decontamination,
     licenses,
     line_dedup,
+    max_entropy,
+    periodic_runs,
     perplexity,
     quality_rules,
     simhash,
     substring_dedup,
     toxicity,
     url_filter,
+    whitening,
 )
 from trackbed.llm.corpus import covered, literal_table
 from trackbed.runtime import stage_join_side
@@ -33,6 +37,8 @@ TOKEN_DIGESTS = (
 
 # The fifth of the documents whose toxicity labels are kept back, to measure the model on.
 HELD_OUT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0, false)"
+# The tenth of the documents that the language model does not learn from.
+UNLEARNT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 10 = 0, false)"
 
 # The curated URL list: host, path, verdict.
 URL_LIST = (
@@ -122,3 +128,29 @@ def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     good = stage_join_side(read(spark, folder, "labels").where("quality = 1").select("doc_id"))
     return perplexity.judge_perplexity(docs, perplexity.train(docs.join(good, "doc_id", "semi")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding along its table's 32 leading components, scaled to unit variance."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(vectors, whitening.fit(vectors)).drop("embedding")
+
+
+def collapsed_loops(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's runs of a phrase that comes four times or more in a row, and its text with those said once."""
+    return periodic_runs.collapse_runs(read(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a maximum-entropy model of nine tenths of them, and by word counts."""
+    docs = read(spark, folder, "documents")
+    model = max_entropy.train(docs.where(f"NOT {UNLEARNT}"))
+    return max_entropy.score_texts(docs, model).selectExpr(
+        "doc_id",
+        f"{UNLEARNT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
