@@ -3,25 +3,30 @@
 import re
 from collections import Counter
 from itertools import product
+from random import Random
+
+import pytest
 
 from tests.llm.texts import ODD_TEXTS, Writer, bag, documents
-from trackbed.llm.decontamination import drop_contaminated, find_leaks
+from trackbed.llm.corpus import with_bits
+from trackbed.llm.decontamination import LeakRules, drop_contaminated, find_leaks, within_radius
 
 
 def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id bigint, text string").coalesce(1)
 
 
-def shingles(text):
+def shingles(text, width=None):
     words = re.findall(r"\w+", (text or "").lower())
-    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    width = width or max(1, min(5, len(words)))
+    return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
 
 def best_similarities(rows, items):
     bags = {key: Counter(shingles(text)) for key, text in items if shingles(text)}
     holders = Counter(shingle for item in bags.values() for shingle in item)
     for (key, text), (item_id, item) in product(rows, bags.items()):
-        own, best = shingles(text), 0
+        own, best = shingles(text, len(min(item))), 0
         for start in range(max(1, len(own) - item.total() + 1)):
             window = Counter(own[start : start + item.total()])
             shared, whole = (sum(n / holders[shingle] for shingle, n in some.items()) for some in (window & item, item))
@@ -62,12 +67,61 @@ def test_edited_long_and_repeated_items_are_found_where_they_start(spark):
     short, long = writer.words(80), writer.words(1000)
     items = benchmark(spark, [(1, " ".join(short)), (1, " ".join(short)), (None, " ".join(short)), (2, " ".join(long))])
     edited = " ".join(["x", "y", "z", *short[:40], "odd", *short[41:], "x"])
-    docs = documents(spark, [(1, edited), (2, " ".join(long[300:700])), (3, writer.text())])
+    whole, part = " ".join(["a", *long[:500], "b", *long[501:]]), " ".join(long[:700])
+    docs = documents(spark, [(1, edited), (2, whole), (3, part)])
     found = find_leaks(docs, items).orderBy("doc_id").collect()
     assert [(leak.item_id, leak.first_word) for leak in found[0].leaks] == [(None, 3), (1, 3)]
+    assert found[1].leaks == [(2, pytest.approx(991 / 1001), 1)]
     assert [row.contaminated for row in found] == [True, True, False]
     assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [3]
 
 
 def test_empty_benchmark_contaminates_nothing(spark):
     assert find_leaks(documents(spark, [(1, Writer().text())]), benchmark(spark, [])).collect() == [(1, False, [])]
+
+
+@pytest.mark.parametrize(("radius", "blocks"), [(LeakRules().radius, LeakRules().blocks), (7, 3), (2, 4)])
+def test_every_fingerprint_within_the_radius_is_paired_once(spark, radius, blocks):
+    random = Random(radius)
+    targets = [with_bits(random.sample(range(64), 32)) for _ in range(12)]
+    evenly = [bit for step in range(12) for bit in range(step, 64, -(-64 // blocks))]
+    changes = [evenly[:radius], *(random.sample(range(64), radius + off) for off in (-1, 0, 0, 1) * 6)]
+    probes = {target ^ with_bits(bits) for target in targets for bits in changes}
+    found = within_radius(
+        spark.createDataFrame([(1, probe) for probe in probes], "item_words int, fingerprint bigint").coalesce(1),
+        spark.createDataFrame(product((1, 2), targets), "item_words int, target bigint").coalesce(1),
+        radius,
+        blocks,
+    )
+    wanted = (pair for pair in product(probes, targets) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= radius)
+    assert bag(found.select("fingerprint", "target").collect()) == bag(wanted)
+
+
+def test_recall_just_above_the_threshold_depends_on_the_radius(spark):
+    writer, items, rows = Writer(4), [], []
+    for key in range(60):
+        words = writer.words(writer.random.randrange(49, 54))
+        items.append((key, " ".join(words)))
+        words[writer.random.randrange(5, 40)] = "odd"
+        rows.append((key, " ".join([*writer.words(3), *words, *writer.words(3)])))
+    wanted = {(key, item) for key, item, _ in best_similarities(rows, items)}
+
+    def recall(rules):
+        found = find_leaks(documents(spark, rows), benchmark(spark, items), rules)
+        pairs = set(map(tuple, found.selectExpr("doc_id", "explode(leaks.item_id)").collect()))
+        assert pairs <= wanted
+        return len(pairs) / len(wanted)
+
+    assert len(wanted) == 60 and recall(LeakRules()) > 0.98 and recall(LeakRules(miss_rate=0.9)) < 0.5
+
+
+def test_items_shorter_than_a_shingle_and_unspaced_scripts_are_found_word_for_word(spark):
+    items = benchmark(spark, [(1, "who wrote Hamlet today"), (2, "谁写了这本很有名的书？"), (3, "Two words")])
+    texts = ["So, who wrote HAMLET today?", "who wrote Hamlet", "请问谁写了这本很有名的书呢", "谁写了", "two words"]
+    found = find_leaks(documents(spark, enumerate(texts)), items).orderBy("doc_id").collect()
+    assert [row.leaks for row in found] == [[(1, 1, 1)], [], [(2, 1, 2)], [], [(3, 1, 0)]]
+
+
+def test_megabytes_of_one_repeated_phrase_give_its_first_window(spark):
+    found = find_leaks(documents(spark, [(1, "x " + "0 1 " * 500_000)]), benchmark(spark, [(7, "0 1 " * 30)]))
+    assert found.collect() == [(1, True, [(7, 1, 1)])]

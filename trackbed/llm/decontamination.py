@@ -1,57 +1,71 @@
-"""Finding benchmark items inside documents, by the similarity of windows of the items' own sizes.
+"""Finding benchmark items inside documents, with SimHash over windows of the items' own sizes.
 
 1. A window can only be similar to an item if most of its shingles occur in items of that size.
    One scan, which shuffles little but those hits, rules out all other windows without loss.
    A benchmark that is too large to broadcast is stood in for by its Bloom filter.
-2. Each item is indexed under its rarest shingles, so many that the others weigh too little to reach
-   the similarity (prefix filtering, Chaudhuri et al., 2006).
-3. The remaining windows, equal ones once, are paired with every item that is indexed under one of
-   their shingles. No similar pair is lost.
-4. The exact weighted Jaccard similarity of the shingles decides.
+2. The remaining windows lie in regions of bounded length, of which equal ones are handled once. A window
+   slides over its region, and a running sum of the shingles that enter and leave gives each fingerprint.
+3. Multi-index hashing (Norouzi et al., 2012) pairs every fingerprint with all items within the Hamming radius.
+4. The exact weighted Jaccard similarity of the shingles decides. It is a running sum too, so the work is linear
+   in a region's length however long the item is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate, combinations
+from math import acos, comb, pi
 
 from pyspark.sql import DataFrame
 
-from trackbed.functions.sql import computed_once, double, exprs
+from trackbed.functions.sql import computed_once, double, exprs, listed
 from trackbed.llm.bloom import probable_members
-from trackbed.llm.corpus import (
-    IDENTITY,
-    ROUNDING,
-    TEXT,
-    packed_rows,
-    plain_words,
-    positions,
-    shingle,
-    shingle_rows,
-    texts,
-)
+from trackbed.llm.corpus import IDENTITY, ROUNDING, TEXT, packed_rows, plain_words, positions, texts, with_bits
 from trackbed.operators.lookups import Lookup, counted_join
-from trackbed.runtime import broadcast_if_small, is_small, stage, stage_join_side, stage_measured
+from trackbed.runtime import Limit, broadcast_if_small, is_small, stage, stage_join_side, stage_measured
+
+# The most windows in a region, unless the item has more words than that.
+REGION_WINDOWS = Limit("spark.trackbed.llm.regionWindows", 1024)
+
+BITS = 64
+# Votes are whole multiples of this fraction, so that what leaves a window cancels exactly.
+_VOTE_UNITS = 1 << 16
+# Thai, kana and Chinese characters, which are written without spaces. Each counts as a word.
+_UNSPACED = r"[ก-ฮ぀-ヿ㐀-鿿]"
+_WORDS = plain_words(f"regexp_replace({TEXT}, r'{_UNSPACED}', ' $0 ')")
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak."""
+    """What counts as a leak, and how likely the fingerprints may miss a window that only just is one."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    # A longer item is cut into equal passages, and any of them is a leak.
-    passage_shingles: int = 128
+    miss_rate: float = 0.001
+    blocks: int = 5
+
+    @property
+    def radius(self) -> int:
+        """The bits in which fingerprints may differ.
+
+        A similarity s means a cosine of at least 2 s / (1 + s), and each bit differs with a chance of that angle
+        over pi (Charikar, 2002).
+        """
+        flip = acos(2 * self.min_similarity / (1 + self.min_similarity)) / pi
+        within = accumulate(comb(BITS, bits) * flip**bits * (1 - flip) ** (BITS - bits) for bits in range(BITS))
+        return sum(chance < 1 - self.miss_rate for chance in within)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Give every row its ``doc_id``, whether it is ``contaminated``, and its ``leaks``.
 
-    A leak is an ``item_id`` of the ``benchmark`` with the ``similarity`` and ``first_word`` of its best
-    window. Case, punctuation and spacing are ignored. A shingle that k different passages share, as in a
-    question template, weighs 1 / k for each time that it occurs; a window's surplus shingles weigh 1.
+    A leak is an ``item_id`` of the ``benchmark`` with the ``similarity`` and ``first_word`` of its best window,
+    the earliest if several tie. Case, punctuation and spacing are ignored. A shingle that k different items share,
+    as in a question template, weighs 1 / k for each time that it occurs; a window's surplus shingles weigh 1.
 
-    Null texts, and documents and items shorter than a shingle, match nothing. A document shorter than an
-    item is one window. Null ids are like any other, and repeated rows get equal results.
+    Texts and items of any length are compared whole. An item shorter than a shingle must occur word for word,
+    and a document shorter than an item is one window. Null and wordless texts and items match nothing. Null ids are
+    like any other, and repeated rows get equal results.
     """
     best = _matches(docs, benchmark, rules).groupBy("doc", "item_id")
     best = best.agg(*exprs("max(similarity) AS similarity", "min(struct(-similarity, start)).start AS first_word"))
@@ -70,109 +84,191 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return packed_rows(docs).join(contaminated, "doc", "anti").select("row.*")
 
 
+def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """Pair the rows of equal ``item_words`` whose ``fingerprint`` and ``target`` differ in at most ``radius`` bits.
+
+    The bits are cut into ``blocks``, whose slacks are such that exceeding them all exceeds the radius. A target
+    is indexed under every value within the slack of each of its blocks, so no pair can be missed.
+    """
+    bounds = [BITS * block // blocks for block in range(blocks + 1)]
+    slacks = {range(*bounds[block : block + 2]): (radius - block) // blocks for block in range(min(blocks, radius + 1))}
+    masks = {bits: f"{with_bits(bits)}L" for bits in slacks}
+
+    def flips(bits: range) -> str:
+        return listed(f"{with_bits(some)}L" for n in range(slacks[bits] + 1) for some in combinations(bits, n))
+
+    variants = listed(f"struct({mask}, array({flips(bits)}))" for bits, mask in masks.items())
+    index, seen = stage_measured(
+        indexed.selectExpr("*", f"inline(array({variants})) AS (mask, flips)")
+        .selectExpr("* EXCEPT (flips)", "explode(flips) AS flip")
+        .selectExpr(*indexed.columns, "mask", "(target & mask) ^ flip AS block")
+    )
+    keyed = probes.selectExpr("*", f"explode(array({listed(masks.values())})) AS mask")
+    keyed = keyed.selectExpr("*", "fingerprint & mask AS block")
+    # A pair counts only in the first block that brings it together.
+    flipped = "(fingerprint ^ target)"
+    close = (f"WHEN bit_count({flipped} & {mask}) <= {slacks[bits]} THEN {mask}" for bits, mask in masks.items())
+    wanted = f"bit_count({flipped}) <= {radius} AND mask = CASE {' '.join(close)} END"
+    pairs = counted_join(keyed, index, ["item_words", "mask", "block"], is_small(index, seen.count), condition=wanted)
+    return pairs.drop("mask", "block")
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """A row ``doc, start, item_id, similarity`` for each window and each item that it leaks."""
-    members = stage(_passages(benchmark, rules))
-    passages = members.select("passage", "length", "shingles").distinct()
-    windows = stage(_promising_windows(docs, passages, rules))
-    distinct = windows.groupBy("content", "length", "shingles").agg(*exprs("count(1) AS size"))
-    bags, seen = stage_measured(_bags(passages), entries="coalesce(sum(size(bag)), 0)")
-    candidates = _candidates(distinct, bags, rules).join(broadcast_if_small(bags, seen.entries), "passage")
-    verified = _with_similarity(candidates).where(f"similarity >= {double(rules.min_similarity - ROUNDING)}")
-    named = verified.join(stage_join_side(members.select("passage", "item_id")), "passage")
-    leaking = named.groupBy("content", "size").agg(*exprs("collect_list(struct(item_id, similarity)) AS items"))
-    found = Lookup(leaking, ["content"]).join(windows.select("doc", "start", "content"), salt="doc, start")
-    return found.selectExpr("doc", "start", "inline(items)")
-
-
-def _shingles(start: str, stop: str, rules: LeakRules) -> str:
-    return f"transform({positions(start, stop)}, at -> {shingle('at', rules.shingle_words)})"
-
-
-def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Rows ``item_id, shingles, length, passage``, where ``passage`` is a hash of the shingles."""
-    part = _shingles("int(part * n_shingles DIV parts)", "int((part + 1) * n_shingles DIV parts)", rules)
+    """A row ``doc, start, item_id, similarity`` for the best window of each region and each item that it leaks."""
+    members, seen = stage_measured(_items(benchmark, rules), widths="collect_set(width)")
+    items = members.select("item", "item_words", "shingles").distinct()
+    entries = items.selectExpr("item", "item_words", "explode(shingles) AS shingle")
+    entries = entries.groupBy("item", "item_words", "shingle").count()
+    holders = Lookup.of(entries, ["shingle"])
+    # The k-th copy of a shingle is a feature of its own, so that bags of shingles compare like sets.
+    features, counted = stage_measured(
+        holders.join(entries, salt="item").selectExpr(
+            "item", "item_words", "shingle", "1 / size AS weight", "explode(sequence(1L, count)) AS copy"
+        )
+    )
+    targets = features.selectExpr("*", *_ballot("1")).groupBy("item", "item_words")
+    targets = targets.agg(*exprs("sum(weight) AS total", f"{_fingerprint('sum({})')} AS target"))
+
+    regions = stage(_promising_regions(docs, features, sorted(seen.widths) or [rules.shingle_words], rules))
+    moves = stage(_moves(regions.drop("doc", "offset").distinct(), holders))
+    windows = (
+        moves.selectExpr("*", *_ballot("step"))
+        .selectExpr("*", f"{_fingerprint('sum({}) OVER (PARTITION BY region ORDER BY start)')} AS fingerprint")
+        .where("completes")
+    )
+    windows = stage(windows.select("region", "item_words", "start", "fingerprint"))
+    candidates = within_radius(windows, targets, rules.radius, rules.blocks)
+    verified = _verified(candidates, moves, broadcast_if_small(features, counted.count), rules)
+    named = verified.join(stage_join_side(members.select("item", "item_id")), "item")
+    leaking = named.groupBy("region").agg(*exprs("collect_list(struct(item_id, similarity, start)) AS items"))
+    leaking = Lookup(leaking.join(regions.groupBy("region").agg(*exprs("count(1) AS size")), "region"), ["region"])
+    found = leaking.join(regions.select("doc", "offset", "region"), salt="doc, offset").selectExpr("*", "inline(items)")
+    return found.selectExpr("doc", "offset + start AS start", "item_id", "similarity")
+
+
+def _shingle(at: str, width: str, rules: LeakRules) -> str:
+    """The hash of ``width`` entries of ``words`` from index ``at``, or of as many as there are."""
+    return f"xxhash64({listed(f'if({n} < {width}, get(words, {at} + {n}), NULL)' for n in range(rules.shingle_words))})"
+
+
+def _all_shingles(rules: LeakRules) -> str:
+    return f"transform(sequence(0, size(words) - width), at -> {_shingle('at', 'width', rules)})"
+
+
+def _ballot(sign: str) -> list[str]:
+    """A feature's hash, and its vote: the root of its weight, so that products of votes add up to shared weight."""
+    return ["xxhash64(shingle, copy) AS feature", f"{sign} * ceil({_VOTE_UNITS} * sqrt(weight)) AS vote"]
+
+
+def _fingerprint(total: str) -> str:
+    """The bits that win the ``total`` of the votes."""
+    votes = (total.format(f"if(getbit(feature, {bit}) = 1, vote, -vote)") for bit in range(BITS))
+    bits = [f"if({won} > 0, {with_bits([bit])}L, 0L)" for bit, won in enumerate(votes)]
+    return " | ".join(f"({' | '.join(bits[byte : byte + 8])})" for byte in range(0, BITS, 8))
+
+
+def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Rows ``item_id, item_words, width, shingles, item``, where ``item`` is a hash of the shingles."""
     return (
-        benchmark.selectExpr("item_id", computed_once(f"{plain_words(TEXT)} AS words"))
-        .selectExpr("*", f"size(words) - {rules.shingle_words - 1} AS n_shingles")
-        .where("n_shingles > 0")
-        .selectExpr("*", f"ceil(n_shingles / {rules.passage_shingles}) AS parts")
-        .selectExpr("item_id", f"explode(transform(sequence(0L, parts - 1), part -> {part})) AS shingles")
-        .selectExpr("*", "size(shingles) AS length", "xxhash64(shingles) AS passage")
+        benchmark.selectExpr("item_id", computed_once(f"{_WORDS} AS words"))
+        .selectExpr("*", "size(words) AS item_words", f"least(size(words), {rules.shingle_words}) AS width")
+        .where("item_words > 0")
+        .selectExpr("item_id", "item_words", "width", computed_once(f"{_all_shingles(rules)} AS shingles"))
+        .selectExpr("*", "xxhash64(shingles) AS item")
         .distinct()
     )
 
 
-def _hits(docs: DataFrame, passages: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each shingle of the documents, once for every ``length`` of the passages that hold it."""
-    known, seen = stage_measured(passages.selectExpr("length", "explode(shingles) AS shingle").distinct())
-    shingles = shingle_rows(docs, rules.shingle_words)
+def _hits(docs: DataFrame, features: DataFrame, widths: list[int], rules: LeakRules) -> DataFrame:
+    """Each shingle of the documents, once for every size ``item_words`` of the items that hold it."""
+    known, seen = stage_measured(features.select("item_words", "shingle").distinct())
+    hashes = [_shingle("at", str(width), rules) for width in widths]
+    shingles = (
+        texts(docs)
+        .selectExpr("doc", computed_once(f"{_WORDS} AS words"))
+        .selectExpr("*", f"explode({positions('0', f'size(words) - {widths[0] - 1}')}) AS at")
+        .selectExpr(
+            "doc",
+            "size(words) AS doc_words",
+            "at",
+            f"{hashes[0] if len(hashes) == 1 else f'explode(array({listed(hashes)}))'} AS shingle",
+        )
+    )
     if is_small(known, seen.count):
         return shingles.join(known.hint("broadcast"), "shingle")
     likely = stage(probable_members(shingles, known, "shingle", seen.count))
     return counted_join(likely, known, ["shingle"], is_small=False)
 
 
-def _promising_windows(docs: DataFrame, passages: DataFrame, rules: LeakRules) -> DataFrame:
-    """The ``shingles`` of each window ``doc, start, length`` that has enough hits to reach the similarity."""
+def _promising_regions(docs: DataFrame, features: DataFrame, widths: list[int], rules: LeakRules) -> DataFrame:
+    """The ``shingles``, from word ``offset`` of a ``doc``, that hold all windows with enough hits to be similar.
+
+    A window there has ``span`` shingles, and ``region`` is a hash of all that its comparison depends on.
+    """
     # The windows in which hit i is the first, and which reach on to the last hit that is needed.
-    earliest = "greatest(0, get(hits, i - 1) + 1, hits[i + needed - 1] - width + 1)"
-    starts = positions(earliest, "least(hits[i], n_shingles - width) + 1")
+    earliest = "greatest(0, get(hits, i - 1) + 1, hits[i + needed - 1] - span + 1)"
+    starts = positions(earliest, "least(hits[i], doc_words - width + 1 - span) + 1")
     first_hits = positions("0", "size(hits) - needed + 1")
     places, seen = stage_measured(
-        _hits(docs, passages, rules)
-        .groupBy("doc", "n_shingles", "length")
+        _hits(docs, features, widths, rules)
+        .groupBy("doc", "doc_words", "item_words")
         .agg(*exprs("sort_array(collect_set(at)) AS hits"))
-        .selectExpr("*", "least(length, n_shingles) AS width")
-        .selectExpr("*", f"greatest(1, int(ceil(width * {double(rules.min_similarity - ROUNDING)}))) AS needed")
-        .selectExpr("doc", "length", f"explode(flatten(transform({first_hits}, i -> {starts}))) AS start")
+        .selectExpr(
+            "*",
+            f"least(item_words, {rules.shingle_words}) AS width",
+            "least(item_words, doc_words) - width + 1 AS span",
+            f"greatest(1, int(ceil(span * {double(rules.min_similarity - ROUNDING)}))) AS needed",
+        )
+        .selectExpr("* EXCEPT (hits)", f"explode(flatten(transform({first_hits}, i -> {starts}))) AS start")
+        .groupBy(*exprs("doc", "item_words", "width", "span", f"start div greatest(span, {REGION_WINDOWS.of(docs)})"))
+        .agg(*exprs("min(start) AS offset", "max(start) - min(start) + span + width - 1 AS n_words"))
         .groupBy("doc")
-        .agg(*exprs("collect_list(struct(start, length)) AS places")),
-        windows="coalesce(sum(size(places)), 0)",
+        .agg(*exprs("collect_list(struct(item_words, width, span, offset, n_words)) AS places")),
+        regions="coalesce(sum(size(places)), 0)",
     )
-    stop = f"least(place.start + place.length, size(words) - {rules.shingle_words - 1})"
-    content = _shingles("place.start", stop, rules)
-    window = f"named_struct('start', place.start, 'length', place.length, 'shingles', {content})"
-    rows = texts(docs) if is_small(places, seen.windows) else probable_members(texts(docs), places, "doc", seen.count)
+    rows = texts(docs) if is_small(places, seen.regions) else probable_members(texts(docs), places, "doc", seen.count)
+    excerpt = "struct(place, slice(whole, place.offset + 1, place.n_words))"
     return (
-        rows.join(broadcast_if_small(places, seen.windows), "doc")
-        .selectExpr("doc", "places", computed_once(f"{plain_words('text')} AS words"))
-        .selectExpr("doc", f"inline(transform(places, place -> {window}))")
-        .selectExpr("*", "xxhash64(length, shingles) AS content")
+        rows.join(broadcast_if_small(places, seen.regions), "doc")
+        .selectExpr("doc", "places", computed_once(f"{_WORDS} AS whole"))
+        .selectExpr("doc", f"inline(transform(places, place -> {excerpt})) AS (place, words)")
+        .selectExpr("doc", "place.*", "words")
+        .selectExpr("doc", "offset", "item_words", "span", computed_once(f"{_all_shingles(rules)} AS shingles"))
+        .selectExpr("*", "xxhash64(item_words, span, shingles) AS region")
     )
 
 
-def _bags(passages: DataFrame) -> DataFrame:
-    """Per ``passage`` and its ``length``, the ``bag`` of its shingles with their counts and weights."""
-    entries = passages.selectExpr("passage", "explode(shingles) AS shingle").groupBy("passage", "shingle").count()
-    weighted = Lookup.of(entries, ["shingle"]).join(entries, salt="passage")
-    bag = "sort_array(collect_list(struct(shingle, count, 1 / size AS weight))) AS bag"
-    return weighted.groupBy("passage").agg(*exprs("int(sum(count)) AS length", bag))
+def _moves(regions: DataFrame, holders: Lookup) -> DataFrame:
+    """Each ``copy`` of a ``shingle`` that enters (``step`` 1) or leaves (-1) as a window moves on to ``start``.
 
+    For each window, just one move ``completes`` it.
+    """
+    entering, leaving = "greatest(at - span + 1, 0), 1, at >= span - 1", "at + 1, -1, false"
+    held = "sum(step) OVER (PARTITION BY region, shingle ORDER BY start, step, at)"
+    sized = regions.selectExpr("*", "size(shingles) - span AS last")
+    shingles = sized.selectExpr("* EXCEPT (shingles)", "posexplode(shingles) AS (at, shingle)")
+    return (
+        counted_join(shingles, holders.groups, ["shingle"], is_small(regions, holders.seen.count), "left")
+        .selectExpr("*", f"stack(2, {entering}, {leaving}) AS (start, step, completes)")
+        .where("start <= last")
+        .selectExpr("*", "1 / coalesce(size, 1) AS weight", f"{held} + int(step < 0) AS copy")
+        .drop("at", "last", "size")
+    )
 
-def _candidates(windows: DataFrame, bags: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each window with every ``passage`` of its length that it may be similar to.
 
-    The similarity is at most the share of the passage's weight that the window holds. So the rarest shingle
-    that they share, together with all commoner ones of the passage, must make up that share.
-    """
-    rarest_first = "sort_array(transform(bag, entry -> struct(entry.weight, entry.shingle, entry.count)), false)"
-    weight = "aggregate({}, 0D, (total, entry) -> total + entry.count * entry.weight)"
-    needed = f"{weight.format('bag')} * {double(rules.min_similarity - 2 * ROUNDING)} AS needed"
-    prefix = f"filter(ranked.shingle, (shingle, i) -> {weight.format('slice(ranked, i + 1, size(ranked))')} >= needed)"
-    ranked = bags.selectExpr("passage", "length", computed_once(f"{rarest_first} AS ranked", needed))
-    index, seen = stage_measured(ranked.selectExpr("passage", "length", f"explode({prefix}) AS shingle"))
-    probes = windows.selectExpr("content", "length", "explode(array_distinct(shingles)) AS shingle")
-    pairs = counted_join(probes, index, ["length", "shingle"], is_small(index, seen.count))
-    return windows.join(pairs.select("content", "passage").distinct().hint("merge"), "content")
-
-
-def _with_similarity(candidates: DataFrame) -> DataFrame:
-    def total(counts: str, weight: str) -> str:
-        return f"aggregate(zip_with({counts}, bag, (n, entry) -> n * {weight}), 0D, (total, part) -> total + part)"
-
-    common = "transform(bag, entry -> least(entry.count, size(shingles) - size(array_remove(shingles, entry.shingle))))"
-    union = f"{total('bag.count', 'entry.weight')} + size(shingles) - {total('common', '1')}"
-    similarity = f"{total('common', 'entry.weight')} / ({union}) AS similarity"
-    counted = candidates.selectExpr("*", f"{common} AS common")
-    return counted.selectExpr("content", "size", "passage", computed_once(similarity))
+def _verified(candidates: DataFrame, moves: DataFrame, features: DataFrame, rules: LeakRules) -> DataFrame:
+    """Per ``region`` and ``item``, the ``similarity`` and ``start`` of the best candidate that is similar enough."""
+    candidates, seen = stage_measured(candidates.select("region", "item", "total", "start"))
+    shared = features.selectExpr("item", "shingle", "copy", "1 AS is_shared")
+    so_far = "coalesce(sum({}) OVER (PARTITION BY region, item ORDER BY start), 0)"
+    common, n_common = so_far.format("step * is_shared * weight"), so_far.format("step * is_shared")
+    return (
+        counted_join(moves, candidates.drop("start").distinct(), ["region"], is_small(moves, seen.count))
+        .join(shared, ["item", "shingle", "copy"], "left")
+        # Rounding lets equally similar windows tie, whatever was added and taken away on the way to each.
+        .selectExpr("*", f"round({common} / (total + span - {n_common}), 9) AS similarity")
+        .where(f"completes AND similarity >= {double(rules.min_similarity - ROUNDING)}")
+        .join(broadcast_if_small(candidates, seen.count), ["region", "item", "start"], "semi")
+        .groupBy("region", "item")
+        .agg(*exprs("max(similarity) AS similarity", "min(struct(-similarity, start)).start AS start"))
+    )
