@@ -6,7 +6,7 @@ from random import Random
 
 from tests.llm.texts import bag
 from trackbed.llm.corpus import literal_table
-from trackbed.llm.queries import URL_LIST
+from trackbed.llm.queries import URL_LIST, url_verdicts
 from trackbed.llm.url_filter import judge_urls, mine_rules
 
 
@@ -50,22 +50,37 @@ def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):
     assert (found[0].pattern, found[0].confidence) == ("host:bets host:free", 1)
 
 
-def test_rules_equal_the_minimal_ones_among_all_subsets(session):
+def minimal_rules(rows):
+    subsets = [(some, blocked) for words, blocked in rows for size in range(1, 7) for some in combinations(words, size)]
+    seen, hits = Counter(some for some, _ in subsets), Counter(subsets)
+    sure = [rule for rule in hits if hits[rule] >= 10 and hits[rule] / seen[rule[0]] >= 0.8]
+    for some, blocked in sure:
+        if not any(set(other) < set(some) and alike == blocked for other, alike in sure):
+            support = hits[some, blocked]
+            yield "block" if blocked else "allow", [f"host:{word}" for word in some], support / seen[some], support
+
+
+def test_rules_and_verdicts_equal_those_of_all_subsets(session):
     random, rows = Random(3), []
     for _ in range(400):
         words = set(random.sample("abcdefg", 4))
         chance = 0.9 if {"a", "b"} <= words or {"c", "d", "e"} <= words else 0.1
-        rows.append((sorted(words), random.random() < chance))
-    subsets = [(some, blocked) for words, blocked in rows for size in range(1, 5) for some in combinations(words, size)]
-    seen, hits = Counter(some for some, _ in subsets), Counter(some for some, blocked in subsets if blocked)
-    sure = [some for some in hits if hits[some] >= 10 and hits[some] / seen[some] >= 0.8]
-    minimal = [some for some in sure if not any(set(other) < set(some) for other in sure)]
-    urls = labelled(session, [(f"http://{'.'.join(words)}", blocked) for words, blocked in rows])
-    rules = mine_rules(urls)
-    wanted = [([f"host:{word}" for word in some], hits[some] / seen[some], hits[some]) for some in minimal]
-    assert len(sure) > len(wanted) > 1
+        rows.append((sorted(words | {twin * 2 for twin in words & {"a", "c"}}), random.random() < chance))
+    rules = mine_rules(labelled(session, [(f"http://{'.'.join(words)}", blocked) for words, blocked in rows]))
+    wanted = list(minimal_rules(rows))
+    assert min(Counter(rule[0] for rule in wanted)[verdict] for verdict in ("allow", "block")) > 1
     assert bag(rules.drop("key").collect()) == bag(wanted)
-    assert bag(mine_rules(urls, basket_tokens=2).drop("key").collect()) == bag(wanted)
+
+    hosts = [random.sample([*"abcdefg", "aa", "cc"], random.randrange(1, 8)) for _ in range(200)]
+    for host, row in zip(hosts, judged(session, [f"http://{'.'.join(host)}" for host in hosts], rules), strict=True):
+        held = {f"host:{word}" for word in host}
+        fitting = [(sure, n, verdict, " ".join(tokens)) for verdict, tokens, sure, n in wanted if set(tokens) <= held]
+        confidence, _, verdict, pattern = max(fitting, default=(None, 0, "allow", None))
+        assert (row.verdict, row.pattern, row.confidence) == (verdict, pattern, confidence)
+
+
+def test_pages_that_the_list_leaves_open_name_mined_rules(spark, data_root):
+    assert url_verdicts(spark, str(data_root / "sf0.1")).where("rule IS NULL AND pattern IS NOT NULL").count() > 100
 
 
 def test_a_wide_url_keeps_the_token_that_says_little_alone(spark):
@@ -73,7 +88,8 @@ def test_a_wide_url_keeps_the_token_that_says_little_alone(spark):
     site = f"http://{'.'.join(names)}"
     rows = [(f"{site}/de/", True), (f"{site}/en/", False), *[("http://other.test/de/", False)] * 4] * 20
     rules = mine_rules(labelled(spark, rows))
-    assert bag(rules.drop("key").collect()) == bag(([f"host:{name}", "path:de"], 1.0, 20) for name in names)
+    blocking = rules.where("verdict = 'block'").drop("verdict", "key")
+    assert bag(blocking.collect()) == bag(([f"host:{name}", "path:de"], 1.0, 20) for name in names)
     assert [row.verdict for row in judged(spark, [url for url, _ in rows[:3]], rules)] == ["block", "allow", "allow"]
 
 

@@ -1,9 +1,8 @@
 """URL filtering by a curated list, and by association rules for the URLs that the list leaves open.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked URLs and imply
-blocking with high confidence. It lists every frequent combination, so if some URLs have too many tokens
-for that, the same rules are grown a token at a time. A URL meets only the rules that are indexed under
-one of its tokens, and only the list entries under one of its host's suffixes.
+FP-growth finds the combinations of URL tokens that are frequent among the URLs of one verdict and imply it
+with high confidence. A URL meets only the rules that are indexed under one of its tokens, and only the list
+entries under one of its host's suffixes.
 """
 
 from __future__ import annotations
@@ -16,50 +15,45 @@ from pyspark.sql import DataFrame
 
 from trackbed.functions.sql import computed_once, double, exprs
 from trackbed.operators.lookups import Lookup
-from trackbed.runtime import broadcast_if_small, stage, stage_join_side, stage_measured, union_all
+from trackbed.runtime import broadcast_if_small, stage, stage_join_side, stage_measured
 
-# The item that stands for the label in a basket. Tokens have a colon, so none can equal it.
-BLOCKED = "blocked"
+VERDICTS = ("allow", "block")
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 
 
 def mine_rules(
-    labelled: DataFrame,
-    min_support: float = 0.001,
-    min_confidence: float = 0.8,
-    min_urls: int = 10,
-    basket_tokens: int = 10,
+    labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.8, min_urls: int = 10
 ) -> DataFrame:
-    """Learn blocking rules ``tokens, key, confidence, support`` from all rows of ``url, blocked``.
+    """Learn rules ``verdict, tokens, key, confidence, support`` from all rows of ``url, blocked``.
 
-    A rule needs ``min_support`` of the labelled URLs, and at least ``min_urls``, to be blocked and hold
-    its tokens. A rule that merely extends another is pruned. Its ``key`` is its rarest token.
+    A rule needs ``min_support`` of the labelled URLs, and at least ``min_urls``, to have its verdict and hold
+    its tokens. A rule that merely extends another of its verdict is pruned. Its ``key`` is its rarest token.
 
-    Every URL counts with all its tokens. FP-growth is used as long as none has over ``basket_tokens``
-    frequent ones, which changes how the job runs but not the rules. Rows with a null label are ignored,
-    repeated rows count each time, and without enough blocked URLs there are no rules.
+    Every URL counts with all its tokens. FP-growth lists every frequent combination, so baskets are first shrunk
+    in two ways that lose no rule: a token that is a rule alone leaves them, and tokens that always occur together
+    become one item. Rows with a null label are ignored, repeated rows count each time, and without enough
+    URLs of a verdict there are no rules for it.
     """
-    rows = _parsed(labelled.selectExpr("url", "boolean(blocked) AS blocked").where("blocked IS NOT NULL"), "blocked")
-    rows, seen = stage_measured(rows.selectExpr("monotonically_increasing_id() AS basket", "blocked", "tokens"))
+    label = "if(boolean(blocked), 'block', 'allow') AS label"
+    rows = _parsed(labelled.where("blocked IS NOT NULL").selectExpr("url", label), "label")
+    rows, seen = stage_measured(rows.selectExpr("monotonically_increasing_id() AS basket", "label", "tokens"))
     needed = max(1, min_urls, ceil(min_support * seen.count))
 
-    members = rows.selectExpr("basket", "blocked", "explode(tokens) AS token")
-    counts = members.groupBy("token").agg(*exprs("count(1) AS size", "count_if(blocked) AS n_blocked"))
-    frequent = Lookup(counts.where(f"n_blocked >= {needed}"), ["token"])
-    baskets = frequent.join(members, salt="basket").groupBy("basket", "blocked")
-    baskets = baskets.agg(*exprs("sort_array(collect_list(token)) AS tokens")).drop("basket")
-    baskets, seen = stage_measured(baskets, widest="coalesce(max(size(tokens)), 0)")
-
-    if seen.widest <= basket_tokens:
-        found = _all_rules(baskets, seen.count, needed, min_confidence)
-    else:
-        found = _minimal_rules(baskets, needed, min_confidence)
-    rules = found.selectExpr("*", "explode(tokens) AS token")
-    keyed = frequent.join(rules, salt="tokens").groupBy("tokens", "confidence", "support")
-    rules = stage(keyed.agg(*exprs("min(struct(size, token)).token AS key")))
-    extensions = _matches(rules.select("tokens"), rules).where("size(pattern) < size(tokens)")
-    return rules.join(extensions.select("tokens"), "tokens", "anti").select("tokens", "key", "confidence", "support")
+    members = rows.selectExpr("basket", "label", "explode(tokens) AS token")
+    summary = "count(1) AS size", "count_if(label = 'block') AS n_blocked", "bit_xor(xxhash64(basket)) AS company"
+    frequent = stage(
+        members.groupBy("token")
+        .agg(*exprs(*summary))
+        .selectExpr("*", "stack(2, 'block', n_blocked, 'allow', size - n_blocked) AS (verdict, support)")
+        .where(f"support >= {needed}")
+        .selectExpr("*", "support / size AS confidence", "concat_ws(' ', verdict, size, company) AS item")
+    )
+    is_sure = f"confidence >= {double(min_confidence)}"
+    alone, unsure = frequent.where(is_sure), frequent.where(f"NOT {is_sure}")
+    combined = _spelled_out(_combined_rules(members, unsure, needed, min_confidence), unsure)
+    single = alone.selectExpr("verdict", "array(token) AS tokens", "token AS key", "confidence", "support")
+    return single.union(combined)
 
 
 def judge_urls(pages: DataFrame, entries: DataFrame, rules: DataFrame) -> DataFrame:
@@ -67,14 +61,14 @@ def judge_urls(pages: DataFrame, entries: DataFrame, rules: DataFrame) -> DataFr
 
     An entry ``host, path, verdict`` of the list fits its host and all subdomains, if the URL's path
     starts with its own. The longest one decides and is named in ``rule``; of equally long ones, a
-    block. Without one, a URL is blocked if it holds all tokens of a mined rule. The most confident
-    such rule is given as ``pattern`` and ``confidence``.
+    block. Without one, the most confident mined rule whose tokens the URL holds decides, and is given as
+    ``pattern`` and ``confidence``. Ties go to the better supported rule and then to a block. Any other URL is allowed.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Entries with a null
     are ignored. Repeated rows and null ids pass through.
     """
     urls = _parsed(pages.selectExpr("url", "struct(page_id, xxhash64(url) AS digest) AS page"), "page")
-    surest = "max(struct(confidence, support, pattern)) AS mined"
+    surest = "max(struct(confidence, support, verdict, pattern)) AS mined"
     mined = _matches(urls.select("page", "tokens"), rules).groupBy("page").agg(*exprs(surest))
     return (
         urls.drop("tokens")
@@ -85,69 +79,57 @@ def judge_urls(pages: DataFrame, entries: DataFrame, rules: DataFrame) -> DataFr
             "host",
             "path",
             "entry.rule",
-            "coalesce(entry.verdict, if(mined IS NULL, 'allow', 'block')) AS verdict",
+            "coalesce(entry.verdict, mined.verdict, 'allow') AS verdict",
             "array_join(mined.pattern, ' ') AS pattern",
             "mined.confidence",
         )
     )
 
 
-def _all_rules(baskets: DataFrame, n_baskets: int, needed: int, min_confidence: float) -> DataFrame:
-    """Every rule ``tokens, confidence, support``, by FP-growth."""
-    items = baskets.selectExpr(f"if(blocked, array_append(tokens, '{BLOCKED}'), tokens) AS items")
-    # Half a URL less, so that rounding the share up gives the needed count again.
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(n_baskets, needed), minConfidence=min_confidence)
-    found = miner.fit(items).associationRules.where(f"consequent[0] = '{BLOCKED}'")
-    support = f"bigint(round(support * {n_baskets})) AS support"
-    return found.selectExpr("sort_array(antecedent) AS tokens", "confidence", support)
-
-
-def _minimal_rules(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
-    """The rules ``tokens, confidence, support`` that extend no other, grown level by level.
+def _combined_rules(members: DataFrame, unsure: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """By FP-growth, the rules that extend no other, with the items of ``unsure`` tokens in place of ``tokens``.
 
-    A set grows only while it is frequent, holds no rule, and each of its tokens keeps out an allowed URL that
-    the others let in. Without a token that doesn't, any rule that contains the set is at least as confident.
-    So tokens that always occur together are never combined beyond pairs.
+    The two verdicts have items of their own, and a URL is a basket for each.
     """
-    alike = baskets.groupBy("tokens").agg(*exprs("count(1) AS n_urls", "count_if(blocked) AS n_blocked"))
-    basket = "struct(monotonically_increasing_id() AS id, n_urls, n_blocked) AS basket"
-    alike = stage(alike.selectExpr(basket, "tokens"))
-    held = alike.selectExpr("basket", "explode(transform(tokens, token -> array(token))) AS tokens")
-    sums = exprs("count(1) AS size", "sum(basket.n_urls) AS n_urls", "sum(basket.n_blocked) AS support")
-    sure, rules, growing = f"support / n_urls >= {double(min_confidence)}", [], None
-    while True:
-        level = held.groupBy("tokens").agg(*sums).where(f"support >= {needed}")
-        level = stage(level if growing is None else _narrowing(level, growing))
-        rules.append(level.where(sure).selectExpr("tokens", "support / n_urls AS confidence", "support"))
-        growing = Lookup(level.where(f"NOT {sure}"), ["tokens"])
-        if not growing.seen.count:
-            return union_all(rules)
-        held = _extended(growing.join(held, salt="basket"))
-
-
-def _narrowing(level: DataFrame, growing: Lookup) -> DataFrame:
-    """The sets that, without any one of their tokens, are still ``growing`` and fit more allowed URLs."""
-    parents = growing.groups.selectExpr("tokens AS parent", "n_urls - support AS n_allowed")
-    return (
-        level.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS parent")
-        .join(broadcast_if_small(parents, growing.seen.count), "parent")
-        .where("n_urls - support < n_allowed")
-        .groupBy(*level.columns)
-        .agg(*exprs("count(1) AS n_parents"))
-        .where("n_parents = size(tokens)")
-        .drop("n_parents")
+    items = unsure.groupBy("token", "size").agg(*exprs("collect_list(struct(verdict, item)) AS items"))
+    baskets, seen = stage_measured(
+        Lookup(items, ["token"])
+        .join(members, salt="basket")
+        .selectExpr("basket", "label", "inline(items)")
+        .groupBy("basket", "label", "verdict")
+        .agg(*exprs("collect_set(item) AS items"))
+        .where("size(items) > 1")
+        .selectExpr("if(label = verdict, array_append(items, verdict), items) AS items")
     )
+    # Half a URL less, so that rounding the share up gives the needed count again.
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(seen.count, needed), minConfidence=min_confidence)
+    rules = stage(
+        miner.fit(baskets)
+        .associationRules.where(f"size(antecedent) > 1 AND consequent[0] IN {VERDICTS}")
+        .selectExpr(
+            "consequent[0] AS verdict",
+            "sort_array(antecedent) AS tokens",
+            "antecedent[0] AS key",
+            "confidence",
+            f"bigint(round(support * {seen.count})) AS support",
+        )
+    )
+    extensions = _matches(rules.select("tokens"), rules).where("size(pattern) < size(tokens)")
+    return rules.join(extensions.select("tokens"), "tokens", "anti")
 
 
-def _extended(held: DataFrame) -> DataFrame:
-    """Per ``basket``, the union of every two of its sorted sets of ``tokens`` that differ only in the last one."""
-    families = held.selectExpr("basket", "slice(tokens, 1, size(tokens) - 1) AS stem", "element_at(tokens, -1) AS tip")
-    families = families.groupBy("basket", "stem").agg(*exprs("sort_array(collect_list(tip)) AS tips"))
+def _spelled_out(rules: DataFrame, unsure: DataFrame) -> DataFrame:
+    """One rule for every way of choosing a token for each item."""
+    choices = unsure.groupBy("item").agg(*exprs("collect_list(struct(size, token)) AS options"))
+    longer = "flatten(transform(chosen, head -> transform(options, one -> concat(head, array(one)))))"
+    spellings = f"aggregate(items, array(slice(items[0], 1, 0)), (chosen, options) -> {longer})"
     return (
-        stage(families.where("size(tips) > 1"))
-        .selectExpr("*", "posexplode(tips) AS (at, tip)")
-        .selectExpr("basket", "stem", "tip", "explode(slice(tips, at + 2, size(tips))) AS later")
-        .selectExpr("basket", "concat(stem, array(tip, later)) AS tokens")
+        rules.selectExpr("*", "explode(tokens) AS item")
+        .join(choices, "item")
+        .groupBy("verdict", "tokens", "confidence", "support")
+        .agg(*exprs("collect_list(options) AS items"))
+        .selectExpr("verdict", "confidence", "support", f"explode({spellings}) AS spelled")
+        .selectExpr("verdict", "sort_array(spelled.token)", "array_min(spelled).token", "confidence", "support")
     )
 
 
@@ -168,7 +150,7 @@ def _parsed(urls: DataFrame, kept: str) -> DataFrame:
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose ``pattern`` its ``tokens`` contain, through the index of rule keys."""
-    index = stage_join_side(rules.selectExpr("key", "tokens AS pattern", "confidence", "support"))
+    index = stage_join_side(rules.selectExpr("key", "tokens AS pattern", "verdict", "confidence", "support"))
     candidates = rows.selectExpr("*", "explode(tokens) AS key").join(index, "key")
     return candidates.where("size(array_except(pattern, tokens)) = 0")
 
