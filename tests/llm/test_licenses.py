@@ -29,7 +29,45 @@ def test_mentions_of_other_things_are_no_licence(spark):
 def test_several_licences_give_the_strictest_terms(spark):
     (found,) = scanned(spark, ["All rights reserved. Parts are under the MIT Licence, or under CC BY-SA 4.0."])
     assert [match.license for match in found.matches] == ["CC-BY-SA-4.0", "MIT", "All-Rights-Reserved"]
-    assert (found.license, found.terms) == ("CC-BY-SA-4.0", "restricted")
+    assert (found.license, found.terms) == ("CC-BY-SA-4.0", "copyleft")
+
+
+def test_common_notices_name_their_licence(spark):
+    clauses = max((text for license, _, text in TEMPLATES if license == "BSD-3-Clause"), key=len)
+    cases = {
+        f"Copyright (c) 2020 Some One. All rights reserved. {clauses}": ("BSD-3-Clause", "permissive"),
+        "Copyright (c) 2020 Some One. All rights reserved.": ("All-Rights-Reserved", "restricted"),
+        "License: MIT": ("MIT", "permissive"),
+        "MIT License": ("MIT", "permissive"),
+        "Licensed under GPLv3": ("GPL-3.0", "copyleft"),
+        "CC BY-NC 3.0": ("CC-BY-NC-3.0", "restricted"),
+        "SPDX-License-Identifier: MIT. 0 bugs": ("MIT", "permissive"),
+        "SPDX-License-Identifier: MIT-0": ("MIT-0", "permissive"),
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": ("GPL-2.0", "copyleft"),
+        "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License": (None, None),
+    }
+    assert [(row.license, row.terms) for row in scanned(spark, cases)] == list(cases.values())
+
+
+def test_tens_of_thousands_of_notices_in_one_text_are_all_settled(spark):
+    apart, chained = scanned(spark, ["All rights reserved. " * 30_000, "MIT License. " * 30_000])
+    assert len(apart.matches) == 30_000 and len(chained.matches) in (29_999, 30_000)
+
+
+def test_overlapping_templates_are_settled_from_the_best_down(spark):
+    random = Writer().random
+    wordings = {"".join(random.sample("abcdef", random.randrange(2, 5))) for _ in range(25)}
+    texts = ["".join(random.choices([*sorted(wordings), "x"], k=60)) for _ in range(6)]
+    rows = [(wording, "permissive", " ".join(wording)) for wording in sorted(wordings)]
+    found = scanned(spark, map(" ".join, texts), templates=literal_table(spark, rows, "license", "terms", "text"))
+    for text, row in zip(texts, found, strict=True):
+        taken = []
+        for wording in sorted(wordings, key=lambda wording: (-len(wording), wording)):
+            for start in range(len(text)):
+                stop = start + len(wording)
+                if text[start:stop] == wording and not any(low < stop and start < high for _, low, high in taken):
+                    taken.append((wording, start, stop))
+        assert [(match.license, match.start, match.stop) for match in row.matches] == taken
 
 
 def test_a_licence_is_found_after_a_longer_one_that_resembles_it(spark):

@@ -43,43 +43,69 @@ _UNLICENSE_GRANT = """
     binary, for any purpose, commercial or non-commercial, and by any means."""
 
 
-def _gnu(name: str, version: str) -> list[str]:
+def _tag(identifier: str) -> str:
+    return f"SPDX-License-Identifier: {identifier}"
+
+
+def _short_notices(name: str) -> list[str]:
+    return [f"under the {name} License", f"{name} License", f"License: {name}", f"Licensed under {name}"]
+
+
+def _gnu(code: str, name: str, version: str) -> tuple[str, str, list[str]]:
     notice = f"""
         is free software: you can redistribute it and/or modify it under the terms of the {name}
         as published by the Free Software Foundation, either version {version} of the License,
         or (at your option) any later version."""
-    return [notice, f"{name}, version {version}", f"{name} v{version}"]
-
-
-def _creative_commons(code: str, name: str) -> list[str]:
-    return [f"CC {code} 4.0", f"Creative Commons {name} 4.0"]
-
+    identifier, short = f"{code}-{float(version)}", f"{code}v{version}"
+    names = [f"{name}, version {version}", f"{name} v{version}", f"{code} v{version}", f"License: {identifier}"]
+    mentions = [*_short_notices(short), *(f"{lead} {short}" for lead in ("under", "under the", "GNU"))]
+    tags = [_tag(f"{identifier}-{scope}") for scope in ("only", "or-later")]
+    return identifier, "copyleft", [notice, *names, *mentions, *tags]
+
+
+# The Creative Commons licences by code, name and terms, and the versions that each exists in.
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution", "permissive"),
+    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    ("BY-NC", "Attribution-NonCommercial", "restricted"),
+    ("BY-ND", "Attribution-NoDerivatives", "restricted"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+)
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # Per licence: its SPDX identifier, its terms, and the wordings by which a text declares it.
 _LICENSES = (
-    ("MIT", "permissive", [_MIT_GRANT, "under the MIT License"]),
-    ("ISC", "permissive", [_ISC_GRANT, "under the ISC License"]),
-    ("BSD-2-Clause", "permissive", [_BSD_CLAUSES, "BSD 2-Clause License"]),
-    ("BSD-3-Clause", "permissive", [_BSD_CLAUSES + _BSD_ENDORSEMENT_CLAUSE, "BSD 3-Clause License"]),
-    ("Apache-2.0", "permissive", [_APACHE_NOTICE, "Apache License, Version 2.0", "Apache License 2.0"]),
+    ("MIT", "permissive", [_MIT_GRANT, *_short_notices("MIT")]),
+    ("MIT-0", "permissive", ["MIT No Attribution", "License: MIT-0"]),
+    ("ISC", "permissive", [_ISC_GRANT, *_short_notices("ISC")]),
+    ("BSD-2-Clause", "permissive", [_BSD_CLAUSES, *_short_notices("BSD 2-Clause")]),
+    ("BSD-3-Clause", "permissive", [_BSD_CLAUSES + _BSD_ENDORSEMENT_CLAUSE, *_short_notices("BSD 3-Clause")]),
+    (
+        "Apache-2.0",
+        "permissive",
+        [_APACHE_NOTICE, "Apache License, Version 2.0", "Apache License 2.0", *_short_notices("Apache 2.0")],
+    ),
     ("Unlicense", "permissive", [_UNLICENSE_GRANT]),
     ("CC0-1.0", "permissive", ["CC0 1.0 Universal", "under CC0 1.0"]),
-    ("CC-BY-4.0", "permissive", _creative_commons("BY", "Attribution")),
-    ("CC-BY-SA-4.0", "copyleft", _creative_commons("BY-SA", "Attribution-ShareAlike")),
-    ("MPL-2.0", "copyleft", [_MOZILLA_NOTICE, "Mozilla Public License Version 2.0"]),
-    ("GPL-2.0", "copyleft", _gnu("GNU General Public License", "2")),
-    ("GPL-3.0", "copyleft", _gnu("GNU General Public License", "3")),
-    ("LGPL-2.1", "copyleft", _gnu("GNU Lesser General Public License", "2.1")),
-    ("LGPL-3.0", "copyleft", _gnu("GNU Lesser General Public License", "3")),
-    ("AGPL-3.0", "copyleft", _gnu("GNU Affero General Public License", "3")),
-    ("CC-BY-NC-4.0", "restricted", _creative_commons("BY-NC", "Attribution-NonCommercial")),
-    ("CC-BY-ND-4.0", "restricted", _creative_commons("BY-ND", "Attribution-NoDerivatives")),
-    ("CC-BY-NC-SA-4.0", "restricted", _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike")),
-    ("CC-BY-NC-ND-4.0", "restricted", _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")),
+    ("MPL-2.0", "copyleft", [_MOZILLA_NOTICE, "Mozilla Public License Version 2.0", *_short_notices("MPL 2.0")]),
+    _gnu("GPL", "GNU General Public License", "2"),
+    _gnu("GPL", "GNU General Public License", "3"),
+    _gnu("LGPL", "GNU Lesser General Public License", "2.1"),
+    _gnu("LGPL", "GNU Lesser General Public License", "3"),
+    _gnu("AGPL", "GNU Affero General Public License", "3"),
+    *(
+        (f"CC-{code}-{version}", terms, [f"CC {code} {version}", f"Creative Commons {name} {version}"])
+        for code, name, terms in _CREATIVE_COMMONS
+        for version in _CREATIVE_COMMONS_VERSIONS
+    ),
 )
 
+# What a copyright line says by default. Any grant beside it overrides it.
+RESERVATION = "All-Rights-Reserved"
+
 # Rows of license, terms, text.
 TEMPLATES = [
-    *((name, terms, text) for name, terms, texts in _LICENSES for text in [*texts, f"SPDX-License-Identifier: {name}"]),
-    ("All-Rights-Reserved", "restricted", "All rights reserved"),
+    *((name, terms, text) for name, terms, texts in _LICENSES for text in [*texts, _tag(name)]),
+    (RESERVATION, "restricted", "All rights reserved"),
 ]

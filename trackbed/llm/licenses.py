@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 
 from trackbed.functions.sql import computed_once, double, exprs, listed
 from trackbed.llm.corpus import IDENTITY, ROUNDING, TEXT, literal_table, plain_words, positions, shingle, shingle_rows
-from trackbed.llm.license_templates import TEMPLATES, TERMS
-from trackbed.runtime import stage_join_side
+from trackbed.llm.license_templates import RESERVATION, TEMPLATES, TERMS
+from trackbed.runtime import stage, stage_join_side, stage_measured, union_all
+
+# Overlaps between passages are looked for in stretches of so many words.
+STRETCH_WORDS = 32
+
+# An SPDX tag up to the end of its identifier, which may be wrapped at a hyphen.
+_SPDX_TAG = r"(?i)spdx-\W*license-\W*identifier:\W*\w+(?:-\W*\w+|\.\w+){0,16}"
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = 0.9) -> DataFrame:
@@ -20,11 +26,13 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
 
     ``templates`` has ``license, terms, text`` and defaults to well-known public licences. Case, punctuation,
     comment marks and the spelling "licence" are normalised away. Where passages overlap, the better
-    coefficient wins, then the longer template, then the first name.
+    coefficient wins, then the longer template, then the first name. An SPDX identifier counts as a whole,
+    so that it is not taken for another that it begins with.
 
     Every row gives ``doc_id``, the best ``license`` and its ``dice``, the strictest ``terms`` found, and all
-    ``matches`` with their word offsets, best first. A text without a licence, also a null or empty one,
-    has nulls and no matches. Templates of under two words match nothing. Repeated rows and null ids pass through.
+    ``matches`` with their word offsets, best first. "All rights reserved" is the licence only of a text that
+    grants none. A text without a licence, also a null or empty one, has nulls and no matches, and the time for a long
+    one is linear in its notices. Templates of under two words match nothing. Repeated rows and null ids pass through.
     """
     if templates is None:
         templates = literal_table(docs.sparkSession, TEMPLATES, "license", "terms", "text")
@@ -41,18 +49,22 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
     return (
         docs.selectExpr(f"{IDENTITY} AS doc")
         .join(_winners(found).hint("merge"), "doc", "left")
+        .selectExpr("*", f"filter(matches, one -> NOT one.license <=> '{RESERVATION}') AS grants")
+        .selectExpr("*", "if(size(grants) > 0, grants, matches) AS binding")
         .selectExpr(
             "doc.id AS doc_id",
-            "matches[0].license AS license",
-            "matches[0].dice AS dice",
-            f"array_max(transform(matches.terms, terms -> struct({_strictness('terms')}, terms))).terms AS terms",
+            "binding[0].license AS license",
+            "binding[0].dice AS dice",
+            f"array_max(transform(binding.terms, terms -> struct({_strictness('terms')}, terms))).terms AS terms",
             "coalesce(matches, array()) AS matches",
         )
     )
 
 
 def _normalised(text: str) -> str:
-    return f"replace(replace({text}, 'icence', 'icense'), 'ICENCE', 'ICENSE')"
+    """One spelling of "license", and a suffix on the last word of each SPDX identifier."""
+    spelled = f"replace(replace({text}, 'icence', 'icense'), 'ICENCE', 'ICENSE')"
+    return f"regexp_replace({spelled}, r'{_SPDX_TAG}', '$0ends')"
 
 
 def _strictness(terms: str) -> str:
@@ -94,10 +106,26 @@ def _passages(candidates: DataFrame, threshold: float) -> DataFrame:
 
 
 def _winners(found: DataFrame) -> DataFrame:
-    """Per ``doc``, the ``matches``: going from the best passage down, each that overlaps none taken before."""
-    rank = "-dice, -size, license, terms, start, -stop"
-    ranked = f"sort_array(collect_list(struct({rank}, struct(license, terms, dice, start, stop) AS one))).one"
-    beaten = "exists(taken, better -> better.start < one.stop AND one.start < better.stop)"
-    matches = f"aggregate(ranked, slice(ranked, 1, 0), (taken, one) -> if({beaten}, taken, concat(taken, array(one))))"
-    rivals = found.groupBy("doc").agg(*exprs(f"{ranked} AS ranked"))
-    return rivals.selectExpr("doc", f"{matches} AS matches")
+    """Per ``doc``, the ``matches``: going from the best passage down, each that overlaps none taken before.
+
+    Each pass takes the passages that no better one overlaps, and drops what they overlap. Only passages in the same
+    stretch of a text are compared. Full ties go by a hash, so that even a chain of them takes few passes.
+    """
+    rank = "struct(-dice, -size, license, terms, digest, start - stop, xxhash64(start)) AS rank"
+    pending, seen = stage_measured(found.selectExpr("doc", rank, "license", "terms", "dice", "start", "stop"))
+    taken = [pending.limit(0)]
+    while seen.count:
+        taken.append(stage(_unbeaten(pending, pending, "<")))
+        pending, seen = stage_measured(_unbeaten(pending, taken[-1], "<="))
+    order = "rank.col1, rank.col2, license, terms, start"
+    matches = f"sort_array(collect_list(struct({order}, struct(license, terms, dice, start, stop) AS one))).one"
+    return union_all(taken).groupBy("doc").agg(*exprs(f"{matches} AS matches"))
+
+
+def _unbeaten(passages: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
+    """The ``passages`` that overlap none of the ``rivals`` whose rank ``beats`` theirs."""
+    stretches = f"explode(sequence(start div {STRETCH_WORDS}, (stop - 1) div {STRETCH_WORDS})) AS stretch"
+    others = rivals.selectExpr("doc", "struct(rank, start, stop) AS rival", stretches)
+    pairs = passages.selectExpr("*", stretches).join(others.hint("merge"), ["doc", "stretch"])
+    beaten = pairs.where(f"rival.start < stop AND start < rival.stop AND rival.rank {beats} rank")
+    return passages.join(beaten.select("doc", "rank").distinct().hint("merge"), ["doc", "rank"], "anti")
