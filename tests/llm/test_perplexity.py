@@ -7,6 +7,8 @@ import pytest
 
 from tests.llm.texts import WORD, Writer, documents
 from trackbed.llm import perplexity
+from trackbed.llm.kernels import ngrams
+from trackbed.llm.kernels.batches import unpack
 
 EDGE, UNSEEN = " edge", " unseen"
 
@@ -85,3 +87,23 @@ def test_without_trusted_text_all_documents_tie_and_stay(spark):
     model = perplexity.train(documents(spark, []))
     found = perplexity.judge_perplexity(documents(spark, [(1, "a b"), (2, "c")]), model)
     assert [(row.percentile, row.kept) for row in found.collect()] == [(0, True)] * 2
+
+
+def test_trusted_texts_are_scored_by_the_model_of_the_other_fold(spark):
+    writer = Writer()
+    texts = [writer.text(3) for _ in range(40)]
+    docs = documents(spark, enumerate([*texts, texts[0]]))
+    folds = dict(docs.selectExpr("text", "pmod(hash(text), 2)").collect())
+    models = [Textbook([text for text in texts[:30] if folds[text] != fold]) for fold in (0, 1)]
+    found = perplexity.judge_out_of_fold(docs, docs.where("doc_id < 30")).orderBy("doc_id").collect()
+    wanted = [models[folds[text]].perplexity(text) for text in [*texts, texts[0]]]
+    assert [row.perplexity for row in found] == pytest.approx(wanted)
+
+
+def test_no_shard_holds_all_bigrams_of_a_very_common_word(cramped):
+    model = perplexity.train(documents(cramped, [(1, " ".join(f"the w{number}" for number in range(900)))]), 1)
+    blocks = model.counts.where(f"kind IN {ngrams.BIGRAMS, ngrams.TRIGRAMS, ngrams.CONTEXTS}").collect()
+    held = Counter()
+    for shard, kind, content in blocks:
+        held[shard, kind] += len(unpack(bytes(content))[0])
+    assert max(held.values()) < 900 / 3

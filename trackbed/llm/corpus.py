@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +71,14 @@ def shingle_rows(docs: DataFrame, width: int, text: str = "text") -> DataFrame:
     )
 
 
+def commonest(counts: DataFrame, most: int) -> pa.Table:
+    """The rows ``word, n`` with the highest counts, sorted by word: ``most`` or fewer, and no part of a tie."""
+    # N tokens have fewer than sqrt(2 N) different counts.
+    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    rare = spectrum["n"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > most]
+    return counts.where(f"n > {rare.max(initial=0)}").select("word", "n").toArrow().sort_by("word")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[str]], *columns: str) -> DataFrame:
     """A few rows of strings as part of the plan. Unlike ``createDataFrame``, this starts no Python worker."""
     cells = F.lit([list(row) for row in rows]).cast("array<array<string>>")

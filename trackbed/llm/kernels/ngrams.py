@@ -7,316 +7,334 @@ the last row gives the context, and sorting groups by the middle word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-import zstandard
 from pyspark import TaskContext
 
-from trackbed.llm.kernels.batches import by_bytes, run_bounds
+from trackbed.llm.kernels.batches import by_bytes, pack, run_bounds, unpack
+from trackbed.llm.kernels.words import Words, look_up
 
-# In a packed n-gram, each word is a field of so many bits: its rank, or HASHED if its hash follows.
-RANK_BITS = 21
-MAX_RANK = (1 << RANK_BITS) - 1
 HASHED, BOUNDARY, FIRST_WORD = 0, 1, 2
 # Within a shard, an n-gram's key is the number of its context, followed by so many bits for that of its last word.
 BITS = 32
 
-BLOCK_BYTES = 6 << 20
+# The kinds of block, with their rows of ids and of values. A context's values are the total count of its n-grams
+# and how many of them have a count of 1, of 2 and of more.
+UNIGRAMS, BIGRAMS, TRIGRAMS, CONTEXTS = 1, 2, 3, 4
+SHAPES = {UNIGRAMS: (1, 1), BIGRAMS: (2, 1), TRIGRAMS: (3, 1), CONTEXTS: (2, 4)}
+
+BLOCK_BYTES = 3 << 20
 # Surprisal is summed in these fractions of a nat, so that the order of adding cannot change a total.
 UNITS_PER_NAT = 1 << 20
 
-TALLIES = "value bigint, n bigint"
-COUNT_BLOCKS = "shard bigint, keys array<binary>, counts array<binary>"
-REQUEST_BLOCKS = "shard bigint, salt bigint, origin bigint, keys array<binary>, owners array<binary>, docs binary"
-ANSWER_BLOCKS = "origin bigint, docs binary, sums array<binary>"
-
+TALLIES = "topic string, value bigint, n bigint"
+COUNT_BLOCKS = "shard bigint, kind bigint, content binary"
+REQUEST_BLOCKS = "shard bigint, origin bigint, docs binary, content binary"
+ANSWER_BLOCKS = "origin bigint, docs binary, sums binary"
 
-def pack(numbers: np.ndarray) -> list[bytes]:
-    """Compress integers one byte position at a time, as sorted or small ones differ only in their low bytes."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return [zstandard.compress(plane.tobytes(), 1) for plane in planes]
 
+class Counts(NamedTuple):
+    """N-grams and their values, one column of each per n-gram."""
 
-def unpack(planes: list[bytes]) -> np.ndarray:
-    return np.stack([np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in planes], 1).view("<i8").ravel()
+    grams: np.ndarray
+    values: np.ndarray
 
+    def pick(self, which: np.ndarray) -> Counts:
+        at = np.flatnonzero(which) if which.dtype == bool else which
+        return Counts(self.grams.take(at, 1), self.values.take(at, 1))
 
-def _short_keys(grams: np.ndarray) -> np.ndarray:
-    """The ranks of each n-gram in one integer."""
-    keys = np.zeros(grams.shape[1], np.int64)
-    for ids in grams:
-        keys = keys << RANK_BITS | np.maximum(ids, HASHED)
-    return keys
+    def sorted(self) -> Counts:
+        hashes, numbers = np.unique(self.grams[self.grams < 0], return_inverse=True)
+        compact = self.grams + len(hashes)
+        compact[self.grams < 0] = numbers
+        bits = int(compact.max(initial=0)).bit_length()
+        if bits * len(compact) > 63:
+            return self.pick(np.lexsort(compact[::-1]))
+        return self.pick(np.argsort(sum(ids << bits * at for at, ids in enumerate(compact[::-1]))))
 
+    def merged(self) -> Counts:
+        """Sorted n-grams once each, with the sums of their values."""
+        differs = (self.grams[:, 1:] != self.grams[:, :-1]).any(0)
+        firsts = np.flatnonzero(np.concatenate([[self.grams.size > 0], differs]))
+        return Counts(self.grams.take(firsts, 1), np.add.reduceat(self.values, firsts, 1))
 
-def _pack_grams(grams: np.ndarray) -> list[bytes]:
-    """The eight planes of the ranks, then the hashes of each row."""
-    return pack(_short_keys(grams)) + [zstandard.compress(ids[ids < 0].astype("<i8").tobytes(), 1) for ids in grams]
+    def contexts(self) -> Counts:
+        """The contexts of sorted n-grams."""
+        (counts,) = self.values
+        return Counts(self.grams[:-1], np.stack([counts, counts == 1, counts == 2, counts > 2])).merged()
 
+    def continuations(self) -> Counts:
+        """The bigrams of distinct trigrams, with the number of different words before each."""
+        return Counts(self.grams[::2], np.ones_like(self.values)).sorted().merged()
 
-def _unpack_grams(parts: list[bytes]) -> np.ndarray:
-    keys, hashes = unpack(parts[:8]), parts[8:]
-    grams = np.stack([keys >> RANK_BITS * field & MAX_RANK for field in reversed(range(len(hashes)))])
-    for ids, packed in zip(grams, hashes):
-        ids[ids == HASHED] = np.frombuffer(zstandard.decompress(packed), "<i8")
-    return grams
+    def packed(self) -> bytes:
+        return pack(*np.maximum(self.grams, HASHED), *(ids[ids < 0] for ids in self.grams), *self.values)
 
 
-class Order:
-    """One order of an interpolated model: discounted shares of sorted n-grams, and what their contexts give away."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        bounds, taken = run_bounds(keys >> BITS), discounts[np.minimum(counts, 3)]
-        totals = np.add.reduceat(counts, bounds[:-1])
-        self.keys, self.shares = keys, (counts - taken) / np.repeat(totals, np.diff(bounds))
-        self.contexts, self.given = keys[bounds[:-1]] >> BITS, np.add.reduceat(taken, bounds[:-1]) / totals
+def _unpacked(content: bytes, kind: int) -> Counts:
+    arrays, width = unpack(content), SHAPES[kind][0]
+    grams = np.stack(arrays[:width])
+    grams[grams == HASHED] = np.concatenate(arrays[width : 2 * width])
+    return Counts(grams, np.stack(arrays[2 * width :]))
 
-    def probability(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """An unseen context passes on the ``lower`` order's probability unchanged."""
-        return _look_up(self.keys, self.shares, keys, 0) + _look_up(self.contexts, self.given, keys >> BITS, 1) * lower
 
+def _total(parts: Iterable[Counts]) -> Counts:
+    return Counts(*map(np.hstack, zip(*parts))).sorted().merged()
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default, np.float64)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Counts]]:
+    for batch in batches:
+        for shard, kind, content in zip(batch["shard"].to_pylist(), batch["kind"].to_pylist(), batch["content"]):
+            yield shard, kind, _unpacked(content.as_py(), kind)
 
-class Shard:
-    """The part of a model that scores the trigrams of some middle words, from its ``counted`` n-grams by order."""
 
-    def __init__(self, counted: dict[int, tuple[np.ndarray, np.ndarray]], smoothing: SimpleNamespace):
-        self.hashes = np.unique(np.concatenate([grams[grams < 0] for grams, _ in counted.values()]))
-        self.hash_numbers = np.arange(len(self.hashes))
+def _sum_of(batches: Iterator[pa.RecordBatch]) -> Counts:
+    """The sum of blocks, taken a few at a time, so that memory follows their distinct n-grams."""
+    held = []
+    for batch in by_bytes(batches, "content", BLOCK_BYTES):
+        held = [_total([*held, *(counts for *_, counts in _blocks([batch]))])]
+    return held[0]
 
-        (words,), counts = counted[1]
-        continuations = np.concatenate([np.zeros(len(self.hashes), np.int64), smoothing.continuations])
-        continuations[self._numbered(words)] = counts
-        kept = continuations - smoothing.discounts[1][np.minimum(continuations, 3)]
-        self.unigrams = kept / max(smoothing.n_bigrams, 1) + smoothing.unseen
 
-        middle, last = map(self._numbered, counted[2][0])
-        self.bigrams = Order(middle << BITS | last, counted[2][1], smoothing.discounts[2])
+def _groups(labels: np.ndarray) -> Iterator[np.ndarray]:
+    """The indexes of each label's entries, in their order."""
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
+    return (order[start:stop] for start, stop in pairwise(run_bounds(labels[order])))
 
-        middle, first, last = map(self._numbered, counted[3][0])
-        self.contexts, numbers = np.unique(middle << BITS | first, return_inverse=True)
-        self.context_numbers = np.arange(len(self.contexts))
-        self.trigrams = Order(numbers << BITS | last, counted[3][1], smoothing.discounts[3])
 
-    def surprisals(self, trigrams: np.ndarray) -> np.ndarray:
-        """The nats of each trigram, with the unigram factor of a hashed word moved to the trigram that follows.
+def _dealt(counts: Counts, kind: int, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if blocks := [{"shard": shards[at[0]], "kind": kind, "content": counts.pick(at).packed()} for at in _groups(shards)]:
+        yield pa.RecordBatch.from_pylist(blocks)
 
-        A hashed last word that the shard lacks ends none of its n-grams, so that factor cancels whatever it is.
-        """
-        middle, first, last = map(self._numbered, trigrams)
-        contexts = _look_up(self.contexts, self.context_numbers, middle << BITS | first, -1).astype(np.int64)
-        alone = self.unigrams[last]
-        chances = self.bigrams.probability(middle << BITS | last, alone)
-        chances = self.trigrams.probability(contexts << BITS | last, chances)
-        moved = np.where(trigrams[0] < 0, self.unigrams[middle], 1) / np.where(trigrams[2] < 0, alone, 1)
-        return -np.log(chances * moved)
-
-    def _numbered(self, ids: np.ndarray) -> np.ndarray:
-        """Small numbers in the order of the ids. Words that the shard lacks get one that none of its n-grams has."""
-        numbers, hashed = np.maximum(ids, HASHED) + len(self.hashes), ids < 0
-        numbers[hashed] = _look_up(self.hashes, self.hash_numbers, ids[hashed], HASHED + len(self.hashes))
-        return numbers
 
+class Layout(NamedTuple):
+    """The sorted ``hashes`` of the listed words and their ``ranks``, and per rank the side of its square of shards."""
 
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-    """Blocks of the rows that have words, and those words in lower case."""
-    for block in by_bytes(batches, "text", BLOCK_BYTES):
-        trimmed = pc.ascii_trim_whitespace(pc.utf8_lower(block["text"]))
-        worded = pc.not_equal(trimmed, "")
-        if worded.true_count:
-            yield block.filter(worded), pc.ascii_split_whitespace(trimmed.filter(worded))
+    hashes: np.ndarray
+    ranks: np.ndarray
+    sides: np.ndarray
+    n_shards: int
 
+    def side(self, middle: np.ndarray) -> np.ndarray:
+        return self.sides[np.maximum(middle, HASHED)]
 
-def _ids(words: pa.Array, layout: SimpleNamespace) -> np.ndarray:
-    ranks = pc.index_in(words, layout.words)
-    ids = pc.add(ranks, FIRST_WORD).fill_null(HASHED).to_numpy().astype(np.int64)
-    others = words.filter(ranks.is_null()).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, others), np.uint64, len(others))
-    ids[ids == HASHED] = hashes.view(np.int64) | np.iinfo(np.int64).min
-    return ids
+    def shards(self, middle: np.ndarray, first: np.ndarray | int = 0, last: np.ndarray | int = 0) -> np.ndarray:
+        """The first word picks the row of the middle word's square, and the last word the column."""
+        side, corner = self.side(middle), (middle.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 24).view(np.int64)
+        return (corner + first % side * side + last % side) % self.n_shards
 
+    def trigrams(self, words: Words) -> Counts:
+        """The trigram that ends at each word and at each worded text's end, with the number of its text."""
+        hashes, worded = words.hashes(), np.flatnonzero(words.lengths)
+        ids = look_up(self.hashes, self.ranks, hashes, hashes | np.iinfo(np.int64).min)[words.codes]
+        lengths, numbers = words.lengths[worded], np.arange(len(worded))
+        stream = np.full(len(ids) + 3 * len(worded), BOUNDARY, np.int64)
+        stream[np.arange(len(ids)) + 3 * np.repeat(numbers, lengths) + 2] = ids
+        owners = np.repeat(numbers, lengths + 1)
+        at = np.arange(len(owners)) + 2 * owners
+        return Counts(np.stack([stream[at + 1], stream[at], stream[at + 2]]), worded[owners][None])
 
-def _trigrams(words: pa.ListArray, layout: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each word and at each text's end, and the number of its text."""
-    lengths, numbers = words.value_lengths().to_numpy(), np.arange(len(words), dtype=np.int32)
-    ids = _ids(words.flatten(), layout)
-    stream = np.full(len(ids) + 3 * len(words), BOUNDARY, np.int64)
-    stream[np.arange(len(ids)) + 3 * np.repeat(numbers, lengths) + 2] = ids
-    owners = np.repeat(numbers, lengths + 1)
-    at = np.arange(len(owners)) + 2 * owners
-    return np.stack([stream[at + 1], stream[at], stream[at + 2]]), owners
+    def unsplit(self, counts: Counts) -> Counts:
+        """The n-grams whose middle word has a single shard."""
+        return counts.pick(self.side(counts.grams[0]) == 1)
 
 
-def _homes(ids: np.ndarray, layout: SimpleNamespace) -> np.ndarray:
-    return layout.home[np.maximum(ids, HASHED)] + np.minimum(ids, 0) % layout.spread[HASHED]
+class Order:
+    """One order of an interpolated model, from its sorted n-grams and their contexts, in small numbers."""
 
+    def __init__(self, counts: Counts, contexts: Counts, discounts: np.ndarray):
+        self.contexts, self.numbers = self._keys(contexts.grams), np.arange(contexts.grams.shape[1])
+        at, (own,), totals = self._context_numbers(counts.grams), counts.values, contexts.values[0]
+        self.keys, self.shares = at << BITS | counts.grams[-1], (own - discounts[np.minimum(own, 3)]) / totals[at]
+        # An unseen context, the last entry here, passes on the lower order's probability unchanged.
+        self.given = np.append((discounts[1:, None] * contexts.values[1:]).sum(0) / totals, 1)
 
-def _shards(trigrams: np.ndarray, layout: SimpleNamespace) -> np.ndarray:
-    middle, first, _ = trigrams
-    ranks = np.maximum(middle, HASHED)
-    return layout.home[ranks] + np.where(middle < 0, middle, first) % layout.spread[ranks]
+    def probability(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        at = self._context_numbers(grams)
+        return look_up(self.keys, self.shares, at << BITS | grams[-1], 0) + self.given[at] * lower
 
+    def _context_numbers(self, grams: np.ndarray) -> np.ndarray:
+        return look_up(self.contexts, self.numbers, self._keys(grams[:-1]), -1)
 
-def _groups(labels: np.ndarray) -> Iterator[np.ndarray]:
-    """The indexes of each label's entries, in their order."""
-    order = np.argsort(labels.astype(np.min_scalar_type(labels.max())), kind="stable")
-    return (order[start:stop] for start, stop in pairwise(run_bounds(labels[order])))
+    @staticmethod
+    def _keys(grams: np.ndarray) -> np.ndarray:
+        return grams[0] << BITS | grams[-1]
 
 
-def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in order, and the total count of each."""
-    order = np.lexsort(grams[::-1])
-    grams = grams.take(order, 1)
-    firsts = np.flatnonzero(np.concatenate([[True], (grams[:, 1:] != grams[:, :-1]).any(0)]))
-    return grams.take(firsts, 1), np.add.reduceat(counts[order], firsts)
+class Shard:
+    """The part of a model that scores some trigrams, from the ``counted`` n-grams of each kind."""
 
+    def __init__(self, counted: dict[int, Counts], layout: Layout, smoothing: SimpleNamespace):
+        self.hashes = np.unique(np.concatenate([grams[grams < 0] for grams, _ in counted.values()]))
+        self.hash_numbers = np.arange(len(self.hashes))
 
-def _count_blocks(grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    blocks = [
-        {"shard": shards[at[0]], "keys": _pack_grams(grams.take(at, 1)), "counts": pack(counts[at])}
-        for at in _groups(shards)
-    ]
-    return pa.RecordBatch.from_pylist(blocks)
+        continuations = np.concatenate([np.zeros(len(self.hashes), np.int64), smoothing.continuations])
+        continuations[self._numbered(counted[UNIGRAMS].grams)] = counted[UNIGRAMS].values
+        kept = continuations - smoothing.discounts[UNIGRAMS][np.minimum(continuations, 3)]
+        self.unigrams = kept / max(smoothing.n_bigrams, 1) + smoothing.unseen
 
+        def order(kind: int, *tables: Counts) -> Order:
+            return Order(*(Counts(self._numbered(grams), values) for grams, values in tables), smoothing.discounts[kind])
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for keys, counts in zip(batch["keys"], batch["counts"]):
-            yield _unpack_grams(keys.as_py()), unpack(counts.as_py())
+        whole = layout.unsplit(counted[TRIGRAMS])
+        pairs = whole.continuations()
+        self.bigrams = order(BIGRAMS, _total([pairs, counted[BIGRAMS]]), _total([pairs.contexts(), smoothing.split]))
+        self.trigrams = order(TRIGRAMS, counted[TRIGRAMS], _total([whole.contexts(), counted[CONTEXTS]]))
 
+    def surprisals(self, trigrams: np.ndarray) -> np.ndarray:
+        """The nats of each trigram, with the unigram factor of a hashed word moved to the trigram that follows.
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts ``word, n``. The empty word counts the texts."""
-    for block, words in _word_lists(batches):
-        counted = pc.value_counts(words.flatten())
-        yield pa.record_batch({"word": counted.field("values").cast(pa.string()), "n": counted.field("counts")})
-        yield pa.record_batch({"word": [""], "n": [len(block)]})
+        A hashed last word that the shard lacks ends none of its n-grams, so that factor cancels whatever it is.
+        """
+        numbers = self._numbered(trigrams)
+        alone = self.unigrams[numbers[2]]
+        chances = self.trigrams.probability(numbers, self.bigrams.probability(numbers[::2], alone))
+        moved = np.where(trigrams[0] < 0, self.unigrams[numbers[0]], 1) / np.where(trigrams[2] < 0, alone, 1)
+        return -np.log(chances * moved)
 
+    def _numbered(self, ids: np.ndarray) -> np.ndarray:
+        """Small numbers in the order of the ids. Words that the shard lacks get one that none of its n-grams has."""
+        numbers, hashed = np.maximum(ids, HASHED) + len(self.hashes), ids < 0
+        numbers[hashed] = look_up(self.hashes, self.hash_numbers, ids[hashed], HASHED + len(self.hashes))
+        return numbers
 
-def count_trigrams(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of partial trigram counts."""
-    for _, words in _word_lists(batches):
-        trigrams, owners = _trigrams(words, layout)
-        trigrams, counts = _summed(trigrams, np.ones(len(owners), np.int64))
-        yield _count_blocks(trigrams, counts, _shards(trigrams, layout))
 
+def _worded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for block in by_bytes(batches, "text", BLOCK_BYTES):
+        yield block, Words(pc.utf8_lower(block["text"]))
 
-def count_continuations(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From shards of trigrams, blocks that count the different words before each bigram."""
-    for trigrams, counts in _unpacked(batches):
-        bigrams, counts = _summed(trigrams[::2], np.ones_like(counts))
-        yield _count_blocks(bigrams, counts, _homes(bigrams[0], layout))
 
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts ``word, n`` by hash. The null word counts the texts that have words."""
+    for _, words in _worded(batches):
+        yield pa.record_batch({"word": words.hashes(), "n": np.bincount(words.codes)})
+        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [np.count_nonzero(words.lengths)]})
 
-def count_hashed_ends(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From shards of bigrams, blocks that tell the home of each hashed word how many end in it in which shard."""
-    for bigrams, _ in _unpacked(batches):
-        middle, last = bigrams[:, bigrams[1] < 0]
-        if len(last):
-            # A shard's complement is negative, so it is packed in full like a hash.
-            ends, counts = _summed(np.stack([last, ~_homes(middle, layout)]), np.ones_like(last))
-            yield _count_blocks(ends, counts, _homes(ends[0], layout))
 
+def count_trigrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of partial trigram counts."""
+    for _, words in _worded(batches):
+        grams, owners = layout.trigrams(words)
+        counts = _total([Counts(grams, np.ones_like(owners))])
+        yield from _dealt(counts, TRIGRAMS, layout.shards(*counts.grams))
 
-def share_unigrams(home: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The continuation counts of a home's hashed words, for itself and each shard where they end bigrams."""
-    (words, complements), counts = _total(batches)
-    bounds, shard = run_bounds(words), home[0].as_py()
-    totals, away = np.add.reduceat(counts, bounds[:-1]), ~complements != shard
-    yield _count_blocks(
-        np.concatenate([words[bounds[:-1]], words[away]])[None],
-        np.concatenate([totals, np.repeat(totals, np.diff(bounds))[away]]),
-        np.concatenate([np.full(len(totals), shard), ~complements[away]]),
-    )
 
+def count_margins(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From shards of trigrams, partial bigrams and contexts of split words, for the first shard of a column or row."""
+    for *_, trigrams in _blocks(batches):
+        split = trigrams.pick(layout.side(trigrams.grams[0]) > 1)
+        bigrams, contexts = split.continuations(), split.contexts()
+        yield from _dealt(bigrams, BIGRAMS, layout.shards(bigrams.grams[0], last=bigrams.grams[1]))
+        yield from _dealt(contexts, CONTEXTS, layout.shards(*contexts.grams))
 
-def add_blocks(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a shard's blocks."""
-    grams, counts = _total(batches)
-    yield pa.RecordBatch.from_pylist([{"shard": shard[0].as_py(), "keys": _pack_grams(grams), "counts": pack(counts)}])
 
+def add_blocks(layout: Layout, shard: int, kind: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a shard's blocks of one kind. Bigrams then go to every shard of their column, and contexts of their row."""
+    total = _sum_of(batches)
+    if kind == TRIGRAMS:
+        yield pa.record_batch({"shard": [shard], "kind": [kind], "content": [total.packed()]})
+        return
+    sides = layout.side(total.grams[0])
+    for step in range(sides.max()):
+        copied = total.pick(sides > step)
+        middle, other = copied.grams
+        yield from _dealt(copied, kind, layout.shards(middle, *((step, other) if kind == BIGRAMS else (other, step))))
 
-def _total(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of blocks, taken batch by batch, so that memory follows their distinct n-grams."""
-    held = []
-    for batch in batches:
-        held = [_summed(*map(np.hstack, zip(*held, *_unpacked([batch]))))]
-    return held[0]
 
+def _bigrams(layout: Layout, shard: int, kind: int, counts: Counts) -> tuple[Counts, np.ndarray]:
+    """The bigrams that a block gives its shard, and which of them are no copies from another."""
+    bigrams = layout.unsplit(counts).continuations() if kind == TRIGRAMS else counts
+    return bigrams, layout.shards(bigrams.grams[0], last=bigrams.grams[1]) == shard
 
-def count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard, how many (``n``) n-grams have each count (``value``) up to 4."""
-    for _, counts in _unpacked(batches):
-        yield _tally(counts[counts <= 4])
 
+def count_hashed_ends(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks that tell the shard of each hashed word which shards have bigrams that end in it, and how many."""
+    for shard, kind, counts in _blocks(batches):
+        bigrams, is_own = _bigrams(layout, shard, kind, counts)
+        last = bigrams.grams[1]
+        ends = _total([Counts(np.stack([last, np.full_like(last, shard + 1)]), 1 * is_own[None]).pick(last < 0)])
+        yield from _dealt(ends, BIGRAMS, layout.shards(ends.grams[0]))
 
-def count_home_counts(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard of unigrams, how many (``n``) of its own words have each count (``value``); 5 stands for any over 4."""
-    for batch in batches:
-        for shard, ((words,), counts) in zip(batch["shard"].to_pylist(), _unpacked([batch])):
-            yield _tally(np.minimum(counts[_homes(words, layout) == shard], 5))
 
+def share_unigrams(home: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The continuation counts of a shard's hashed words, for itself and each shard where they end bigrams."""
+    (words, askers), counts = _sum_of(batches)
+    totals, shard = Counts(words[None], counts).merged(), home[0].as_py()
+    away = askers - 1 != shard
+    yield from _dealt(totals, UNIGRAMS, np.full(totals.grams.size, shard))
+    yield from _dealt(totals.pick(np.searchsorted(totals.grams[0], words[away])), UNIGRAMS, askers[away] - 1)
 
-def count_last_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard, how many (``n``) n-grams end in each listed word (``value``), or in any hashed one."""
-    for grams, _ in _unpacked(batches):
-        yield _tally(np.maximum(grams[-1], HASHED))
 
+def count_counts(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What smoothing needs to know of the whole model, as tallies.
 
-def count_requests(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Those named after a kind say how many n-grams have each count, where 5 stands for any over 4. ``ends`` counts
+    the bigrams that end in each rank, and ``split`` holds the four values of each split word as a context.
+    """
+    for shard, kind, counts in _blocks(batches):
+        if kind == UNIGRAMS:
+            counts = counts.pick(layout.shards(counts.grams[0]) == shard)
+        if kind != BIGRAMS:
+            yield _tally(str(kind), np.minimum(counts.values, 5))
+        if kind != UNIGRAMS:
+            own = Counts.pick(*_bigrams(layout, shard, kind, counts))
+            yield _tally(str(BIGRAMS), np.minimum(own.values, 5))
+            yield _tally("ends", np.maximum(own.grams[1], HASHED))
+        if kind == BIGRAMS:
+            ranks, values = own.contexts()
+            yield _tally("split", 4 * ranks + np.arange(4)[:, None], values.ravel())
+
+
+def count_requests(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block of texts, how many (``n``) trigrams fall in each shard (``value``)."""
-    for _, words in _word_lists(batches):
-        yield _tally(_shards(_trigrams(words, layout)[0], layout))
+    for _, words in _worded(batches):
+        yield _tally("requests", layout.shards(*layout.trigrams(words).grams))
 
 
-def _tally(values: np.ndarray) -> pa.RecordBatch:
-    counts = np.bincount(values)
-    return pa.record_batch({"value": np.flatnonzero(counts), "n": counts[counts > 0]})
+def _tally(topic: str, values: np.ndarray, weights: np.ndarray | None = None) -> pa.RecordBatch:
+    counts = np.bincount(values.ravel(), weights).astype(np.int64)
+    found = np.flatnonzero(counts)
+    return pa.record_batch({"topic": pa.repeat(topic, len(found)), "value": found, "n": counts[found]})
 
 
-def make_requests(layout: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The trigrams of rows ``key, text``, in blocks for each shard and each of its ``layout.salts``.
+def make_requests(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The trigrams of rows ``key, text``, in blocks for each shard.
 
     A block's ``origin`` is its partition, which a repeated task finds unchanged. Its answers meet there again.
     """
     origin = TaskContext.get().partitionId()
-    for block, words in _word_lists(batches):
-        trigrams, owners = _trigrams(words, layout)
-        order = np.argsort(_short_keys(trigrams))
-        trigrams, owners, docs = trigrams.take(order, 1), owners[order], block["key"].to_numpy()
-        shards = _shards(trigrams, layout)
-        salts = (docs >> 32)[owners] % layout.salts[shards]
-        blocks = []
-        for at in _groups(shards * layout.salts.max() + salts):
-            present = np.bincount(owners[at], minlength=len(docs)) > 0
-            address = {"shard": shards[at[0]], "salt": salts[at[0]], "origin": origin}
-            content = {"keys": _pack_grams(trigrams.take(at, 1)), "owners": pack(np.cumsum(present)[owners[at]] - 1)}
-            blocks.append(address | content | {"docs": docs[present].tobytes()})
-        yield pa.RecordBatch.from_pylist(blocks)
-
-
-def answer_requests(smoothing: SimpleNamespace, requests: pa.Table, model: pa.Table) -> pa.Table:
-    """Per block of requests to one shard, its documents' ``sums``: their surprisals, then their trigram counts."""
-    counted = {words: (np.empty((words, 0), np.int64), np.empty(0, np.int64)) for words in (1, 2, 3)}
-    shard = Shard(counted | dict(zip(model["words"].to_pylist(), _unpacked(model.to_batches()))), smoothing)
+    for block, words in _worded(batches):
+        trigrams, docs, requests = layout.trigrams(words).sorted(), block["key"].to_numpy(), []
+        shards = layout.shards(*trigrams.grams)
+        for at in _groups(shards):
+            grams, owners = trigrams.pick(at)
+            present = np.bincount(owners[0], minlength=len(docs)) > 0
+            content = Counts(grams, np.cumsum(present)[owners] - 1).packed()
+            requests.append(dict(shard=shards[at[0]], origin=origin, docs=docs[present].tobytes(), content=content))
+        if requests:
+            yield pa.RecordBatch.from_pylist(requests)
+
+
+def answer_requests(layout: Layout, smoothing: SimpleNamespace, requests: pa.Table, model: pa.Table) -> pa.Table:
+    """Per block of requests to one shard, its documents' ``sums``: their surprisals and their trigram counts."""
     sums = []
-    for keys, owners in zip(requests["keys"], requests["owners"]):
-        trigrams, owners = _unpack_grams(keys.as_py()), unpack(owners.as_py())
-        surprisal = np.bincount(owners, np.rint(UNITS_PER_NAT * shard.surprisals(trigrams)))
-        sums.append(pack(np.concatenate([surprisal, np.bincount(owners)])))
-    return requests.select(["origin", "docs"]).append_column("sums", pa.array(sums, pa.list_(pa.binary())))
+    if len(requests):
+        parts = {kind: [Counts(*(np.empty((rows, 0), np.int64) for rows in shape))] for kind, shape in SHAPES.items()}
+        for _, kind, counts in _blocks(model.to_batches()):
+            parts[kind].append(counts)
+        counted = {kind: found[-1] if len(found) < 3 else _total(found) for kind, found in parts.items()}
+        shard = Shard(counted, layout, smoothing)
+        for content in requests["content"]:
+            trigrams, (owners,) = _unpacked(content.as_py(), TRIGRAMS)
+            surprisal = np.bincount(owners, np.rint(UNITS_PER_NAT * shard.surprisals(trigrams)))
+            sums.append(pack(surprisal, np.bincount(owners)))
+    return requests.select(["origin", "docs"]).append_column("sums", pa.array(sums, pa.binary()))
 
 
 def add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,7 +342,7 @@ def add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, totals = np.empty(0, np.int64), np.empty((2, 0), np.int64)
     for answers in by_bytes(batches, "docs", BLOCK_BYTES):
         answered = np.frombuffer(b"".join(answers["docs"].to_pylist()), np.int64)
-        sums = np.hstack([totals, *(unpack(block).reshape(2, -1) for block in answers["sums"].to_pylist())])
+        sums = np.hstack([totals, *map(unpack, answers["sums"].to_pylist())])
         keys, owners = np.unique(np.concatenate([keys, answered]), return_inverse=True)
         totals = np.array([np.bincount(owners, parts) for parts in sums], np.int64)
     yield pa.record_batch({"key": keys, "surprisal": totals[0], "n": totals[1]})

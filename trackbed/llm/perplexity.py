@@ -2,52 +2,61 @@
 
 The formulas are those of Chen and Goodman (1998). All counts that P(w | u v) needs, but for the
 unigram's, belong to n-grams with v in the same place. The model is therefore sharded by that word,
-and one join of each trigram to its shard scores it at all orders. A common v is spread over several
-shards by u, and a shard that the corpus asks for often is salted and copied. N-grams travel in compressed blocks.
+and one join of each trigram to its shard scores it at all orders. N-grams travel in compressed blocks.
+
+A common v gets a square of shards, in which u picks the row and w the column. Each shard holds its own trigrams,
+the contexts u v of its row and the bigrams v w of its column. A shard that the corpus asks for often is salted.
 
 Only a bounded list of the commonest words is broadcast. Every other word goes by its hash, and its unigram
-count lies in its home shard and in the shards where it ends a bigram. Anywhere else its unigram probability
-is a plain factor of P(w | u v), which the home shard supplies when it scores the next trigram, v w x.
+count lies in its own shard and in the shards where it ends a bigram. Anywhere else its unigram probability
+is a plain factor of P(w | u v), which its own shard supplies when it scores the next trigram, v w x.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.sql import double, exprs
-from trackbed.llm.corpus import IDENTITY, LANGUAGE, texts
+from trackbed.functions.sql import double
+from trackbed.llm.corpus import IDENTITY, LANGUAGE, TEXT, commonest, texts
 from trackbed.llm.kernels import ngrams as kernels
+from trackbed.llm.kernels.ngrams import BIGRAMS, CONTEXTS, TRIGRAMS, UNIGRAMS
 from trackbed.operators.lookups import Lookup
-from trackbed.runtime import Limit, broadcast_if_small, spread_by, stage, union_all
+from trackbed.operators.sequences import sum_along
+from trackbed.runtime import Limit, broadcast_if_small, spread_by, stage, stage_measured, union_all
 
 # Words of training text per shard of the model.
-SHARD_WORDS = Limit("spark.trackbed.llm.shardWords", 1_000_000)
+SHARD_WORDS = Limit("spark.trackbed.llm.shardWords", 400_000)
 # Trigrams that one copy of a shard answers.
 SHARD_REQUESTS = Limit("spark.trackbed.llm.shardRequests", 4_000_000)
-# All documents are scored, in this many turns. Each frees its shuffle files before the next begins.
-SCORING_TURNS = Limit("spark.trackbed.llm.scoringTurns", 3)
+# A model scores its documents in this many turns. Each frees its shuffle files before the next begins.
+SCORING_TURNS = Limit("spark.trackbed.llm.scoringTurns", 2)
 
 # The discounts for counts of 0, 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-# Perplexities are ranked in steps of a thousandth of their logarithm.
+# Perplexities are ranked in steps of a thousandth of their logarithm, so many of them by one task.
 LEVELS_PER_NAT = 1000
+LEVELS_PER_BLOCK = 128
+
+# Words are hashed to shards, so each one's part must be well under a shard for the loads to even out.
+_PARTS_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sharded ``counts``, the listed words with the ``layout`` over shards, and the ``smoothing`` constants."""
+    """The sharded ``counts``, and the broadcast ``layout`` of the listed words and ``smoothing`` constants."""
 
     counts: DataFrame
-    layout: SimpleNamespace
-    smoothing: SimpleNamespace
+    layout: Broadcast
+    smoothing: Broadcast
 
 
 def train(trusted: DataFrame, listed_words: int = 250_000) -> LanguageModel:
@@ -57,32 +66,21 @@ def train(trusted: DataFrame, listed_words: int = 250_000) -> LanguageModel:
     how the job runs but not the model. Null and empty texts add nothing, repeated rows count each time, and
     without any text all words are equally likely.
     """
-    if listed_words > kernels.MAX_RANK - kernels.FIRST_WORD:
-        raise ValueError(f"At most {kernels.MAX_RANK - kernels.FIRST_WORD} words can be listed.")
-    rows = texts(trusted).select("text")
-    words, frequencies, n_hashed = _vocabulary(rows, listed_words)
-    layout = _layout(words, frequencies, SHARD_WORDS.of(rows))
-    trigrams = _added(_with_layout(rows, kernels.count_trigrams, layout, kernels.COUNT_BLOCKS), layout)
-    bigrams = _added(_with_layout(trigrams, kernels.count_continuations, layout, kernels.COUNT_BLOCKS), layout)
-    ends = _with_layout(bigrams, kernels.count_hashed_ends, layout, kernels.COUNT_BLOCKS)
-    homes = spread_by(ends, ["shard"], int(layout.spread[kernels.HASHED])).groupBy("shard")
-    unigrams = _added(homes.applyInArrow(kernels.share_unigrams, kernels.COUNT_BLOCKS), layout)
-
-    continuations = _totals(bigrams.mapInArrow(kernels.count_last_words, kernels.TALLIES), len(frequencies))
-    n_bigrams = continuations.sum()
-    continuations[kernels.HASHED] = 0
-    spectrum = _totals(_with_layout(unigrams, kernels.count_home_counts, layout, kernels.TALLIES), 6)
-    spectrum += np.bincount(np.minimum(continuations, 5), minlength=6)
-    taken = {1: discounts(spectrum[:5])} | {
-        order: discounts(_totals(counts.mapInArrow(kernels.count_counts, kernels.TALLIES), 5))
-        for order, counts in ((2, bigrams), (3, trigrams))
-    }
-    given = spectrum @ taken[1][np.minimum(np.arange(6), 3)] / n_bigrams if n_bigrams else 1
-    unseen = given / (len(frequencies) + n_hashed)
-    smoothing = SimpleNamespace(continuations=continuations, n_bigrams=n_bigrams, unseen=unseen, discounts=taken)
-    orders = enumerate((unigrams, bigrams, trigrams), 1)
-    counts = union_all(blocks.withColumn("words", F.lit(order)) for order, blocks in orders)
-    return LanguageModel(counts, layout, smoothing)
+    rows, context = texts(trusted).select("text"), trusted.sparkSession.sparkContext
+    words, seen = stage_measured(
+        rows.mapInArrow(kernels.count_words, "word bigint, n bigint").groupBy("word").agg(F.expr("sum(n) AS n")),
+        words="count(word)",
+        texts="coalesce(sum(if(word IS NULL, n, 0)), 0)",
+        tokens="coalesce(sum(n), 0)",
+    )
+    listed = commonest(words.where("word IS NOT NULL"), listed_words)
+    layout = context.broadcast(_layout(listed, seen, SHARD_WORDS.of(rows)))
+
+    trigrams = _added(_with_layout(rows, kernels.count_trigrams, layout), layout)
+    counts = trigrams.union(_added(_with_layout(trigrams, kernels.count_margins, layout), layout))
+    ends = _with_layout(counts.where(f"kind <> {CONTEXTS}"), kernels.count_hashed_ends, layout)
+    counts = counts.union(stage(ends.groupBy("shard").applyInArrow(kernels.share_unigrams, kernels.COUNT_BLOCKS)))
+    return LanguageModel(counts, layout, context.broadcast(_smoothing(counts, layout, seen.words)))
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -100,21 +98,39 @@ def judge_perplexity(docs: DataFrame, model: LanguageModel, quantile: float = 0.
 
     ``percentile`` is the share of the language's rows with a lower perplexity, and a row is ``kept`` if that
     is under ``quantile``. Perplexities within the same 0.1 % tie, and stay or go together. Rows with a null
-    ``lang`` are ranked among themselves. A null or wordless text has no perplexity and is not kept.
-    Repeated rows get equal results, and null ids pass through.
+    ``lang`` are ranked among themselves. A null or wordless text has no perplexity and is not kept, and a long
+    one is scored whole. Repeated rows get equal results, and null ids pass through.
+    """
+    return _ranked(docs, _mean_surprisals(docs, model), quantile)
+
+
+def judge_out_of_fold(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9, folds: int = 2) -> DataFrame:
+    """``judge_perplexity`` for a corpus that the ``trusted`` texts are part of, so that none is scored by itself.
+
+    All texts fall into ``folds`` by their hash, copies together. Each fold is scored by the model of the trusted
+    texts in the others. More folds give each model more of the trusted text, and take that much more counting.
     """
+    fold = f"pmod(hash({TEXT}), {folds})"
+    surprisals = [
+        _mean_surprisals(docs.where(f"{fold} = {number}"), train(trusted.where(f"{fold} <> {number}")))
+        for number in range(folds)
+    ]
+    return _ranked(docs, union_all(surprisals), quantile)
+
+
+def _ranked(docs: DataFrame, surprisals: DataFrame, quantile: float) -> DataFrame:
     listing = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "lang", f"xxhash64({IDENTITY}) AS key")
     scored = stage(
-        listing.join(_mean_surprisals(docs, model).hint("merge"), "key", "left").selectExpr(
+        listing.join(surprisals.hint("merge"), "key", "left").selectExpr(
             "*", f"{LANGUAGE} AS language", f"coalesce(floor(nats * {LEVELS_PER_NAT}), -1) AS level"
         )
     )
-    # The window is over a language's levels, of which there are some ten thousand however many rows it has.
-    ranked = "sum(if(level < 0, 0, size)) OVER (PARTITION BY language {})"
     levels = scored.groupBy("language", "level").agg(F.expr("count(1) AS size"))
-    share = f"if(level < 0, NULL, ({ranked.format('ORDER BY level')} - size) / {ranked.format('')}) AS percentile"
+    blocked, counted = levels.selectExpr("*", f"level div {LEVELS_PER_BLOCK} AS _block"), "if(level < 0, 0, size)"
+    levels = sum_along(blocked, {"reached": counted}, {"total": counted}, order="level", keys=["language"])
+    levels = levels.selectExpr("*", "if(level < 0, NULL, (reached - size) / total) AS percentile")
     return (
-        Lookup(levels.selectExpr("*", share), ["language", "level"])
+        Lookup(levels, ["language", "level"])
         .join(scored, salt="key")
         .selectExpr(
             "doc_id",
@@ -129,18 +145,25 @@ def judge_perplexity(docs: DataFrame, model: LanguageModel, quantile: float = 0.
 def _mean_surprisals(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The mean ``nats`` per trigram of each document ``key``."""
     rows, turns = texts(docs).selectExpr("xxhash64(doc) AS key", "text"), SCORING_TURNS.of(docs)
-    tallies = _with_layout(rows, kernels.count_requests, model.layout, kernels.TALLIES)
-    demand = _totals(tallies, len(model.layout.shard_homes))
-    layout = SimpleNamespace(**vars(model.layout), salts=-(-demand // (turns * SHARD_REQUESTS.of(docs))))
-    tasks, smoothing = int(layout.salts.sum()), docs.sparkSession.sparkContext.broadcast(model.smoothing)
-    copies = spread_by(_copies(model.counts, layout), ["shard", "salt"], tasks).groupBy("shard", "salt")
+    layout, smoothing = model.layout, model.smoothing
+    demand = _with_layout(rows, kernels.count_requests, layout, kernels.TALLIES).groupBy(F.expr("value AS shard"))
+    salts, seen = stage_measured(
+        demand.agg(F.expr(f"ceil(sum(n) / {turns * SHARD_REQUESTS.of(docs)}) AS salts")),
+        tasks="coalesce(sum(salts), 0)",
+        busy="count_if(salts > 1)",
+    )
+
+    def salted(blocks: DataFrame, salt: str):
+        joined = blocks.join(broadcast_if_small(salts.where("salts > 1"), seen.busy), "shard", "left")
+        dealt = joined.fillna({"salts": 1}).selectExpr("* EXCEPT (salts)", f"{salt} AS salt")
+        return spread_by(dealt, ["shard", "salt"], seen.tasks).groupBy("shard", "salt")
 
     def score(turn: int) -> DataFrame:
         own = rows.where(f"pmod(key, {turns}) = {turn}")
-        requests = _with_layout(own, kernels.make_requests, layout, kernels.REQUEST_BLOCKS)
-        joined = spread_by(requests, ["shard", "salt"], tasks).groupBy("shard", "salt").cogroup(copies)
-        answers = joined.applyInArrow(
-            lambda asked, counts: kernels.answer_requests(smoothing.value, asked, counts), kernels.ANSWER_BLOCKS
+        requests = salted(_with_layout(own, kernels.make_requests, layout, kernels.REQUEST_BLOCKS), "origin % salts")
+        answers = requests.cogroup(salted(model.counts, "explode(sequence(0L, salts - 1))")).applyInArrow(
+            lambda asked, counts: kernels.answer_requests(layout.value, smoothing.value, asked, counts),
+            kernels.ANSWER_BLOCKS,
         )
         sums = answers.groupBy("origin").applyInArrow(kernels.add_answers, "key bigint, surprisal bigint, n bigint")
         return stage(sums.groupBy("key").agg(F.expr(f"sum(surprisal) / sum(n) / {kernels.UNITS_PER_NAT} AS nats")))
@@ -148,61 +171,52 @@ def _mean_surprisals(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return union_all([score(turn) for turn in range(turns)])
 
 
-def _copies(counts: DataFrame, layout: SimpleNamespace) -> DataFrame:
-    """Per shard and salt, the shard's trigrams and the bigrams and unigrams of its home shard."""
-    shards = np.flatnonzero(layout.salts)
-    plan = pa.table({"target": shards, "home": layout.shard_homes[shards], "salts": layout.salts[shards]})
-    sources = "stack(3, 3, target, 2, home, 1, home) AS (words, shard)"
-    needs = counts.sparkSession.createDataFrame(plan).selectExpr("*", sources)
-    return counts.join(broadcast_if_small(needs, 3 * len(shards)), ["words", "shard"]).selectExpr(
-        "target AS shard", "explode(sequence(0L, salts - 1)) AS salt", "words", "keys", "counts"
-    )
-
+def _layout(listed: pa.Table, seen: SimpleNamespace, shard_words: int) -> kernels.Layout:
+    """Rank the listed words by frequency, and give each a square of shards that is large enough for it."""
+    counts = listed["n"].to_numpy()
+    order = np.argsort(-counts, kind="stable")
+    frequencies = np.concatenate([[0, seen.texts], counts[order]])
+    sides = np.ceil(np.sqrt(np.maximum(_PARTS_PER_SHARD * frequencies / shard_words, 1))).astype(np.int32)
+    n_shards = max(-(-seen.tokens // shard_words), int(sides.max()) ** 2)
+    return kernels.Layout(listed["word"].to_numpy(), np.argsort(order) + kernels.FIRST_WORD, sides, n_shards)
 
-def _vocabulary(rows: DataFrame, most: int) -> tuple[pa.Array, np.ndarray, int]:
-    """The commonest words, the frequency of every rank, and how many different words go by their hash."""
-    partial = rows.mapInArrow(kernels.count_words, "word string, n bigint")
-    counts = stage(partial.groupBy("word").agg(F.expr("sum(n) AS n")))
-    # N words have fewer than sqrt(2 N) different frequencies.
-    spectrum = counts.where("word <> ''").groupBy("n").agg(*exprs("count(1) AS kinds")).toArrow()
-    n, kinds = (column.to_numpy() for column in spectrum.sort_by([("n", "descending")]).columns)
-    rare = np.cumsum(kinds) > most
-    table = counts.where(f"word = '' OR n > {n[rare].max(initial=0)}").toArrow()
-    listed = table.filter(pc.field("word") != "").sort_by([("n", "descending"), ("word", "ascending")])
-    n_texts = table["n"].to_numpy().sum() - listed["n"].to_numpy().sum()
-    frequencies = np.concatenate([[n[rare] @ kinds[rare], n_texts], listed["n"].to_numpy()])
-    return listed["word"].combine_chunks(), frequencies, int(kinds[rare].sum())
 
+def _smoothing(counts: DataFrame, layout: Broadcast, n_words: int) -> SimpleNamespace:
+    """The constants of the model, and the counts of the listed words. There are a few entries for each of those."""
+    tallies = _with_layout(counts.where(f"kind <> {CONTEXTS}"), kernels.count_counts, layout, kernels.TALLIES)
+    tallies, n_ranks = tallies.groupBy("topic", "value").agg(F.expr("sum(n) AS n")).toArrow(), len(layout.value.sides)
 
-def _layout(words: pa.Array, frequencies: np.ndarray, shard_words: int) -> SimpleNamespace:
-    """Give each rank its ``home`` shard and its ``spread``: how many shards from there on hold its trigrams.
+    def totals(topic: str, size: int) -> np.ndarray:
+        found, sums = tallies.filter(pc.field("topic") == topic), np.zeros(size, np.int64)
+        sums[found["value"].to_numpy()] = found["n"].to_numpy()
+        return sums
 
-    The hashed words are dealt out over the shards of their common rank, each of which is a home of its own.
-    """
-    spread = np.maximum(1, -(-frequencies // shard_words))
-    common = spread > 1
-    own_shards, shared_words = np.where(common, spread, 0), np.where(common, 0, frequencies)
-    home = np.where(common, np.cumsum(own_shards) - spread, own_shards.sum() + np.cumsum(shared_words) // shard_words)
-    shard_homes = np.arange((home + spread).max())
-    shard_homes[: own_shards.sum()] = np.repeat(home, own_shards)
-    hashed = home[kernels.HASHED] + np.arange(spread[kernels.HASHED])
-    shard_homes[hashed] = hashed
-    return SimpleNamespace(words=words, home=home, spread=spread, shard_homes=shard_homes)
+    continuations, split = totals("ends", n_ranks), totals("split", 4 * n_ranks).reshape(-1, 4).T
+    n_bigrams = continuations.sum()
+    continuations[kernels.HASHED] = 0
+    spectra = {kind: totals(str(kind), 6) for kind in (UNIGRAMS, BIGRAMS, TRIGRAMS)}
+    spectra[UNIGRAMS] += np.bincount(np.minimum(continuations, 5), minlength=6)
+    taken = {kind: discounts(spectrum[:5]) for kind, spectrum in spectra.items()}
+    given = spectra[UNIGRAMS] @ taken[UNIGRAMS][np.minimum(np.arange(6), 3)] / n_bigrams if n_bigrams else 1
+    return SimpleNamespace(
+        continuations=continuations,
+        n_bigrams=n_bigrams,
+        # The end of a text and the unseen word have a share too.
+        unseen=given / (n_words + 2),
+        discounts=taken,
+        split=kernels.Counts(np.arange(n_ranks)[None], split).pick(split[0] > 0),
+    )
 
 
-def _with_layout(rows: DataFrame, kernel: Callable, layout: SimpleNamespace, schema: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(layout)
-    return rows.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
+def _with_layout(rows: DataFrame, kernel: Callable, layout: Broadcast, schema: str = kernels.COUNT_BLOCKS) -> DataFrame:
+    return rows.mapInArrow(lambda batches: kernel(layout.value, batches), schema)
 
 
-def _added(blocks: DataFrame, layout: SimpleNamespace) -> DataFrame:
-    """One block per shard."""
-    shards = spread_by(blocks, ["shard"], len(layout.shard_homes)).groupBy("shard")
-    return stage(shards.applyInArrow(kernels.add_blocks, kernels.COUNT_BLOCKS))
+def _added(blocks: DataFrame, layout: Broadcast) -> DataFrame:
+    """The sums of each shard's blocks."""
 
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernels.add_blocks(layout.value, key[0].as_py(), key[1].as_py(), batches)
 
-def _totals(tallies: DataFrame, size: int) -> np.ndarray:
-    """The sums of ``n`` for each ``value`` below ``size``."""
-    sums, totals = tallies.groupBy("value").agg(F.expr("sum(n) AS n")).toArrow(), np.zeros(size, np.int64)
-    totals[sums["value"].to_numpy()] = sums["n"].to_numpy()
-    return totals
+    shards = spread_by(blocks, ["shard"], layout.value.n_shards).groupBy("shard", "kind")
+    return stage(shards.applyInArrow(add, kernels.COUNT_BLOCKS))

@@ -83,7 +83,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page allowed or blocked: by the list, or else by rules mined from the pages of toxic or poor documents."""
+    """Each page allowed or blocked: by the list, or else by rules mined from the labels of the pages' documents."""
     pages = read(spark, folder, "pages").select("page_id", "url")
     labels = read(spark, folder, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked")
     labelled = pages.selectExpr("url", f"{SHOWN_DOCUMENT} AS doc_id").join(labels, "doc_id")
@@ -124,10 +124,10 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's perplexity under a model of those labelled good. The worst tenth of a language is not kept."""
+    """Each document's perplexity under a model of others labelled good. The worst tenth of a language is not kept."""
     docs = read(spark, folder, "documents")
     good = stage_join_side(read(spark, folder, "labels").where("quality = 1").select("doc_id"))
-    return perplexity.judge_perplexity(docs, perplexity.train(docs.join(good, "doc_id", "semi")))
+    return perplexity.judge_out_of_fold(docs, docs.join(good, "doc_id", "semi"))
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
