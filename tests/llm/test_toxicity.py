@@ -1,6 +1,8 @@
 """Toxicity learnt from document labels. The insults are made up for the tests."""
 
-from math import prod
+import re
+from collections import Counter
+from math import exp, log, prod
 
 import pytest
 
@@ -78,3 +80,65 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, data_root
     flipped = marks.selectExpr("doc_id", f"if({queries.HELD_OUT}, 1 - toxic, toxic) AS toxic")
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     assert queries.toxicity_model(spark, str(tmp_path)) == queries.toxicity_model(spark, folder)
+
+
+def terms_of(word):
+    return [word, *(f"{word[:letters]}-" for letters in range(4, min(len(word), 8) + 1))]
+
+
+def plain_guesses(examples):
+    """Every term that goes with toxicity, surest first, with the chance that it starts from."""
+    totals, in_toxic, holders = Counter(), Counter(), Counter()
+    for text, toxic in examples:
+        for term, times in Counter(term for word in re.findall(r"\w+", text.lower()) for term in terms_of(word)).items():
+            weight = int(1000 * (1 + log(times))) / 1000
+            totals[term] += weight
+            in_toxic[term] += weight * toxic
+            holders[term] += toxic
+    usual, guesses = in_toxic.total() / totals.total(), {}
+    for term in (term for term in totals if holders[term] >= 3):
+        share = in_toxic[term] / totals[term]
+        evidence = totals[term] * sum(p * log(p / q) for p, q in ((share, usual), (1 - share, 1 - usual)) if p)
+        guesses[term] = round(0.4 * (share - usual) / (1 - usual) / (1 + exp(10 - evidence)), 12)
+    return {term: guess for term, guess in sorted(guesses.items(), key=lambda one: (-one[1], one[0])) if guess >= 0.05}
+
+
+def sentence_odds(text, weights):
+    for sentence in re.split(r"[.!?\n]", text.lower()):
+        found = ([cue for cue in weights if cue in terms_of(word)] for word in set(re.findall(r"\w+", sentence)))
+        if cues := [cues[0] for cues in found if cues]:
+            yield exp(sum(map(weights.get, cues)) - 6)
+
+
+def plain_score(text, weights, leak):
+    return 1 - (1 - leak) / prod(1 + odds for odds in sentence_odds(text, weights))
+
+
+def test_training_finds_the_peak_of_a_plainly_written_posterior(spark):
+    writer = Writer(8)
+    insults = [" ".join(writer.random.choices(INSULTS, k=1 + key % 2)) if key < 50 else "" for key in range(150)]
+    examples = [(f"{writer.sentence(6)} {said}. {writer.sentence(4)}", 4 < key < 55) for key, said in enumerate(insults)]
+    docs = documents(spark, [(key, text) for key, (text, _) in enumerate(examples)])
+    model = toxicity.train(docs, labels(spark, [(key, int(toxic)) for key, (_, toxic) in enumerate(examples)]))
+    guesses = plain_guesses(examples)
+    assert list(model.weights) == list(guesses) and len(guesses) >= 5
+
+    def cost(weights, leak):
+        fit = -sum(log(abs(1 - toxic - plain_score(text, weights, leak))) for text, toxic in examples)
+        strays = sum((weights[cue] - 6 - log(guess / (1 - guess))) ** 2 for cue, guess in guesses.items())
+        return fit + strays / 2 - log(leak) - 19 * log(1 - leak)
+
+    nudged = [({**model.weights, cue: model.weights[cue] + by}, model.leak) for cue in guesses for by in (-0.01, 0.01)]
+    nudged += [(model.weights, model.leak * factor) for factor in (0.99, 1.01)]
+    assert cost(model.weights, model.leak) < min(cost(*other) for other in nudged)
+    found = toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()
+    wanted = [plain_score(text, model.weights, model.leak) for text, _ in examples]
+    assert [row.score for row in found] == pytest.approx(wanted)
+
+
+def test_thousands_of_cues_are_all_kept(spark):
+    writer, slurs = Writer(), [f"q{number}" for number in range(5000)]
+    texts = [". ".join(writer.random.sample(slurs, len(slurs))) for _ in range(12)]
+    texts += [writer.text(800) for _ in range(20)]
+    model = toxicity.train(documents(spark, enumerate(texts)), labels(spark, [(key, int(key < 12)) for key in range(32)]))
+    assert set(slurs) <= model.weights.keys()

@@ -46,20 +46,19 @@ class ToxicityModel:
     leak: float
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_cues: int = 4096, penalty: float = 1.0
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, penalty: float = 1.0) -> ToxicityModel:
     """Fit a model to the texts that ``labels`` (``doc_id, toxic``) mark with 1 or 0.
 
     Training uses a fixed pseudo-random sample of at most ``max_documents`` labelled ids. Spark counts
-    their terms, picks at most ``max_cues`` candidates and reduces each text to its sentences' cues;
+    their terms, takes every one that goes with toxicity as a cue, and reduces each text to its sentences' cues;
     only those reach the optimiser. ``penalty`` holds each weight near what its counts suggest.
 
     Null labels and ids are ignored. Copies and near copies count once, an id with several texts counts with
     one, and its labels mean toxic if they disagree. Without examples of both kinds, the model has no cues.
+    Equally sure cues rank by their spelling, and texts of any length count whole.
     """
     sample, seen = stage_measured(_sample(docs, labels, max_documents), toxic="count_if(toxic)")
-    cues = _candidate_cues(sample, max_cues) if 0 < seen.toxic < seen.count else {}
+    cues = _candidate_cues(sample) if 0 < seen.toxic < seen.count else {}
     bag = per_row(partial(kernels.bag_of, cues=kernels.Cues(cues)), _BAG, "text")
     examples = sample.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
     guesses = np.array(list(cues.values()))
@@ -106,7 +105,7 @@ def _later_copies(examples: DataFrame) -> DataFrame:
     return firsts.where("doc_id > first").select("doc_id").distinct()
 
 
-def _candidate_cues(sample: DataFrame, most: int) -> dict[str, float]:
+def _candidate_cues(sample: DataFrame) -> dict[str, float]:
     """The terms that most surely go with toxicity, surest first, each with a guess of how often it offends.
 
     A text that mentions a term k times counts 1 + ln k times. ``evidence`` is the log-likelihood ratio of
@@ -129,4 +128,4 @@ def _candidate_cues(sample: DataFrame, most: int) -> dict[str, float]:
     evidence = f"n * (share * ln(share / {usual}) + coalesce((1 - share) * ln((1 - share) / (1 - {usual})), 0))"
     guess = f"{MAX_GUESS} * (share - {usual}) / (1 - {usual}) / (1 + exp({CUE_SCEPTICISM} - {evidence}))"
     candidates = shares.selectExpr("term", f"{guess} AS guess").where(f"guess >= {MIN_GUESS}")
-    return dict(candidates.orderBy(F.desc("guess"), "term").limit(most).collect())
+    return dict(candidates.orderBy(F.desc("guess"), "term").collect())
