@@ -2,6 +2,8 @@
 
 from collections import Counter
 from math import log2, sqrt
+from string import ascii_lowercase
+from unicodedata import category
 
 import pytest
 
@@ -52,3 +54,31 @@ def test_word_distance_is_jensen_shannon_and_short_input_has_none(spark):
     assert [row.word_distance for row in found] == [pytest.approx(distance), None, None, None]
     assert [row.character_distance is None for row in found] == [False, True, True, False]
     assert [row.kept for row in found] == [True, False, True, True]
+
+
+def character_bins(text):
+    """White space, a-z, capitals, further letters, digits, sentence punctuation, other punctuation and the rest."""
+
+    def kind(character):
+        if not WORD.match(character) or character in ascii_lowercase or character in ".,;:":
+            return "space" if character.isspace() else "plain" if character.isalpha() else "sentence"
+        return {"Lu": "capital", "Lt": "capital"}.get(category(character), category(character)[0].replace("M", "L"))
+
+    kinds = Counter(map(kind, text))
+    bins = [kinds[name] for name in ("space", "plain", "capital", "L", "N", "sentence", "P")]
+    return [*bins, len(text) - sum(bins)]
+
+
+def test_character_distance_is_jensen_shannon_from_the_mean_of_the_roots(spark):
+    writer = Writer()
+    models = [writer.text(150), f"{writer.text(90)} Žluťoučký (kůň), 12 + 7!"]
+    texts = [writer.text(5), writer.text(5).upper(), "ÉCOLE e\u0301 漢字 🙂 $5 ¿qué?\n" * 20]
+    references = language_references(documents(spark, enumerate(models)))
+    found = judge_quality(documents(spark, enumerate(texts)), references).orderBy("doc_id").collect()
+
+    roots = ([int(sqrt(n * len(model))) for n in character_bins(model)] for model in models)
+    usual = [sum(column) ** 2 for column in zip(*roots)]
+    for row, text in zip(found, texts, strict=True):
+        bins = [(own / len(text), other / sum(usual)) for own, other in zip(character_bins(text), usual)]
+        divergence = sum(share * log2(2 * share / sum(pair)) for pair in bins for share in pair if share) / 2
+        assert row.character_distance == pytest.approx(sqrt(divergence))

@@ -172,10 +172,3 @@ class _Intervals:
 
     def number(self, suffixes: np.ndarray, depth: int) -> np.ndarray:
         return np.cumsum(self.common < depth)[self.ranks[suffixes]]
-
-
-def without_spans(document: dict) -> bytes:
-    """What lies between the ordered ``spans`` in a document's ``bytes``."""
-    content, spans = document["bytes"], document["spans"]
-    starts, stops = [0, *(span["stop"] for span in spans)], [*(span["start"] for span in spans), len(content)]
-    return b"".join(content[start:stop] for start, stop in zip(starts, stops))

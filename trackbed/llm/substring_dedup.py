@@ -20,11 +20,10 @@ from collections.abc import Callable
 from functools import partial
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.python import per_row
+from trackbed.functions.sql import computed_once
 from trackbed.llm.corpus import merged_spans, texts
 from trackbed.llm.kernels import suffixes as kernels
 from trackbed.operators.lookups import Lookup
@@ -52,7 +51,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200) -> DataFra
     marked = contents.join(merged_spans(spans, "owner").hint("merge"), "owner", "left").selectExpr(
         "owner.id AS doc_id", "bigint(length(bytes)) AS n_bytes", "coalesce(spans, array()) AS spans", "bytes"
     )
-    cut = marked.withColumn("kept", per_row(kernels.without_spans, pa.binary(), "struct(bytes, spans)"))
+    starts, stops = "concat(array(0), spans.stop)", "concat(spans.start, array(n_bytes))"
+    gaps = f"zip_with({starts}, {stops}, (start, stop) -> string(substring(bytes, start + 1, stop - start)))"
+    cut = marked.selectExpr("*", computed_once(f"binary(array_join({gaps}, '')) AS kept"))
     return cut.selectExpr("doc_id", "n_bytes", "spans", "kept", "make_valid_utf8(cast(kept AS string)) AS text")
 
 
