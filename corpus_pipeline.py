@@ -1,8 +1,9 @@
 """From raw documents to training tokens: drop toxic, repeated and leaked text, then encode what is left.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables.
-All stages but the last return their input's columns, whatever further ones it has. Null texts and ids,
-repeated rows and empty tables are treated as the operators in ``trackbed.llm`` describe.
+All stages but the last return their input's columns, whatever further ones it has. A null text is an empty
+one, a very long text is processed whole, and an empty table gives an empty one. Where documents tie, as copies or
+repeated rows do, the one with the lowest id keeps its lines and its place, and null ids come last.
 """
 
 from __future__ import annotations
