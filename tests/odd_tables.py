@@ -66,6 +66,8 @@ class OddRailway:
             "osm_responses": self.responses(),
             "sheet_feeds": self.feeds(),
             "source_files": [(path, MONDAY, content) for path, content in self.files().items()],
+            "route_responses": self.further_responses(),
+            "track_surveys": self.further_surveys(),
         }
 
     def wander(self, east, north, heading, count):
@@ -377,6 +379,21 @@ class OddRailway:
             for n, (request, day, status, text) in enumerate(answers)
         ]
 
+    def further_responses(self):
+        """Fetches at the very ends of the listing's week and just outside it, late ones, and a route on the branch."""
+        week, tick = timedelta(7), timedelta(microseconds=1)
+        waits = [(53, week), (53, timedelta(6)), (54, week + tick), (55, timedelta(0)), (55, -tick), (1, timedelta(6))]
+        members = [member("way", 3, self.mapped(self.branch))]
+        return [
+            (100 + n, MONDAY + timedelta(3) + wait, "route", 200, body(*[element("relation", key, members=members)] * 2))
+            for n, (key, wait) in enumerate(waits)
+        ]
+
+    def further_surveys(self):
+        axes = [[measured(line)] for line in (self.trunk[70:35:-1], self.branch[20:])]
+        files = {"shp": formats.shp(axes), "dbf": formats.dbf({"ID": 5}, [(1,), (2,)])}
+        return [(f"tracks/more.{extension}", MONDAY, content) for extension, content in files.items()]
+
     def feeds(self):
         """Registries and feeds in several namespaces, with repeated, misplaced, absent and cut-off entries."""
 

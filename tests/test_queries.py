@@ -21,7 +21,7 @@ from trackbed.queries.catalog import QUERIES, sql_definitions
 
 APPROXIMATE = ["lidar_coverage_estimate", "lidar_height_quantiles"]
 MODELS = ["way_electrification_model", "way_maxspeed_model"]
-HEURISTIC = ["route_conflation", "route_path_matching"]
+HEURISTIC = ["route_conflation", "route_line_assembly", "route_path_matching"]
 EXACT = [name for name in QUERIES if name not in APPROXIMATE + MODELS + HEURISTIC]
 
 COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
@@ -145,3 +145,12 @@ def test_conflation_accounts_for_every_catalogued_route(result, model):
     assert any(row["n_pieces"] for row in rows)
     for row in rows:
         assert (row["n_pieces"] == 0) == (row["status"] in ("not_mapped", "not_surveyed")) == (row["surveyed_m"] == 0)
+
+
+@pytest.mark.parametrize("name", ["route_line_assembly"])
+def test_most_mapped_routes_become_a_line_as_long_as_their_course(result, model, dataset):
+    rows = result.to_pylist()
+    whole, mapped = [row for row in rows if row["status"] == "whole"], [row for row in rows if row["mapped_m"]]
+    assert sorted(row["relcislo"] for row in rows) == sorted(model.catalogued())
+    assert len(whole) > (0.8 * len(mapped) if dataset == "sample" else 0)
+    assert all(row["length_m"] == pytest.approx(row["mapped_m"], rel=0.11) for row in whole)

@@ -1,5 +1,6 @@
 """Checkpoints, checked broadcasts and background steps."""
 
+from pathlib import Path
 from threading import Event
 from unittest.mock import Mock
 
@@ -52,3 +53,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = "hdfs:///shared"
     assert runtime.shared_folder(cluster) == "hdfs:///shared"
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_passing_stages_take_only_their_own_files_with_them(spark):
+    def folder_of(staged):
+        return Path(staged._jdf.queryExecution().logical().rdd().getCheckpointFile().get().removeprefix("file:"))
+
+    with runtime.passing_stages() as keep:
+        passing = keep(spark.range(5))
+        lasting = runtime.stage(passing.selectExpr("id + 1 AS id"))
+        assert folder_of(passing).exists()
+    assert not folder_of(passing).exists() and lasting.count() == 5

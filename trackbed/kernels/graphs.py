@@ -8,6 +8,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+MERGES = "node bigint, leader bigint, edge bigint"
 
 
 def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -46,3 +49,63 @@ def search_block(edges: pa.Table, seeds: pa.Table) -> pa.Table:
                 if dst not in totals:
                     heapq.heappush(queue, (total + cost, dst))
     return pa.table({"node": pa.array(totals.keys(), pa.int64()), "total": pa.array(totals.values(), pa.float64())})
+
+
+def span_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A spanning forest of edges ``edge, src, dst``: one ``edge`` per ``node`` that merges into a ``leader``."""
+    above, taken = {}, []
+
+    def root(node: int) -> int:
+        while node in above:
+            above[node] = node = above.get(above[node], above[node])
+        return node
+
+    for batch in batches:
+        for edge, *ends in zip(*(batch[name].to_pylist() for name in ("edge", "src", "dst"))):
+            low, high = sorted(map(root, ends))
+            if low != high:
+                above[high] = low
+                taken.append(edge)
+    if taken:
+        yield pa.record_batch({"node": list(above), "leader": list(map(root, above)), "edge": taken})
+
+
+def rank_links(following: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For links numbered from 0, where -1 follows none, the first link of each one's chain and the weight before it.
+
+    A closed chain starts at its lowest link. Both steps double their stride from pass to pass.
+    """
+    own = np.arange(len(following))
+    before = own.copy()
+    before[following[following >= 0]] = own[following >= 0]
+    lowest, stride = np.where(before == own, -1, own), before
+    while not np.array_equal(lowest, wider := np.minimum(lowest, lowest[stride])):
+        lowest, stride = wider, stride[stride]
+    before = np.where(lowest == own, own, before)
+    offsets = np.where(before == own, 0, weights[before])
+    while not np.array_equal(before, farther := before[before]):
+        offsets, before = offsets + offsets[before], farther
+    return before, offsets
+
+
+def rank_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each link's ``chain`` and ``offset`` within a block, with the ``next`` and ``weight`` of that whole run."""
+    if not (held := list(batches)):
+        return
+    links = pa.concat_batches(held)
+    weights = links["weight"].to_numpy()
+    heads, offsets = rank_links(pc.index_in(links["next"], links["node"]).fill_null(-1).to_numpy(), weights)
+    totals, tails = np.zeros_like(offsets), np.zeros_like(heads)
+    np.add.at(totals, heads, weights)
+    is_last = offsets + weights == totals[heads]
+    tails[heads[is_last]] = np.flatnonzero(is_last)
+    yield pa.record_batch(
+        {
+            "node": links["node"],
+            "chain": links["node"].take(heads),
+            "offset": offsets,
+            "next": links["next"].take(tails[heads]),
+            "weight": totals[heads],
+            "place": links["place"],
+        }
+    )

@@ -44,16 +44,16 @@ class SheetGrids:
         )
         shape = f"{double(cell)} AS cell", f"{self._col} + 1 AS width", f"{self._row} + 1 AS height"
         grids = points.groupBy("sheet_id").agg(*extent).selectExpr("* EXCEPT (x, y)", *shape)
-        self._grids = Lookup(grids, ["sheet_id"], cells="coalesce(sum(bigint(width) * height), 0)")
+        self.grids = Lookup(grids, ["sheet_id"], cells="coalesce(sum(bigint(width) * height), 0)")
 
     def cells(self) -> DataFrame:
         """``grid_row, grid_col, z`` per cell with points, and its sheet's grid. The last point wins; 0 is nodata."""
         heights = (
-            self._grids.join(self.points, salt="seq div 4096")
+            self.grids.join(self.points, salt="seq div 4096")
             .groupBy("sheet_id", *exprs(f"{self._row} AS grid_row", f"{self._col} AS grid_col"))
             .agg(F.expr("nullif(max_by(z, seq), 0D) AS z"))
         )
-        return self._grids.join(heights, salt="grid_row, grid_col")
+        return self.grids.join(heights, salt="grid_row, grid_col")
 
     def filled_tiles(self, tile_size: int = TILE_CELLS, reach: int = FILL_REACH_CELLS) -> DataFrame:
         """The whole grids as tiles, with holes filled from measured cells up to ``reach`` cells away.
@@ -74,18 +74,18 @@ class SheetGrids:
             .selectExpr(*_BLOCK, "grid_row", "grid_col", "z")
         )
         blocks = (
-            self._grids.groups.selectExpr("*", f"explode(sequence(0, height - 1, {side})) AS first_row")
+            self.grids.groups.selectExpr("*", f"explode(sequence(0, height - 1, {side})) AS first_row")
             .selectExpr("*", f"explode(sequence(0, width - 1, {side})) AS first_col")
             .selectExpr(*_BLOCK, f"least(height - first_row, {side})", f"least(width - first_col, {side})")
             .toDF(*_BLOCK, "n_rows", "n_cols")
         )
-        tasks = self._grids.seen.cells // _CELLS_PER_TASK
+        tasks = self.grids.seen.cells // _CELLS_PER_TASK
         blocks, measured = (spread_by(rows, _BLOCK, tasks).groupBy(*_BLOCK) for rows in (blocks, measured))
         return blocks.cogroup(measured).applyInArrow(block_filler(reach, tile_size), _FILLED_TILES)
 
     def tiles(self, tile_size: int = TILE_CELLS, after_rid: int | None = 0) -> DataFrame:
         """The filled tiles with their corners, numbered on from ``after_rid`` unless that is None."""
-        return place_tiles(self.filled_tiles(tile_size).drop("filled"), self._grids.groups, tile_size, after_rid)
+        return place_tiles(self.filled_tiles(tile_size).drop("filled"), self.grids.groups, tile_size, after_rid)
 
 
 def place_tiles(tiles: DataFrame, rasters: DataFrame, tile_size: int, after_rid: int | None) -> DataFrame:

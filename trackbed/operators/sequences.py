@@ -74,6 +74,15 @@ def sum_in_order(rows: DataFrame, order: Sequence[str], running: Sums, keys: Seq
     return (_add_other_blocks(stage(local), keys, running, {}) if ranges > 1 else local).drop("_block")
 
 
+def running_maximum(rows: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the greatest ``value`` of each ``key`` up to and with the row, by the integer ``order``."""
+    blocked = rows.selectExpr("*", f"{order} div {BLOCK_ROWS.of(rows)} AS _block").fillna({"_block": -(2**62)})
+    tops = blocked.groupBy(key, "_block").agg(F.expr(f"max({value}) AS _top"))
+    tops = tops.selectExpr(key, "_block", f"max(_top) OVER (PARTITION BY {key} ORDER BY _block {_EARLIER}) AS _top")
+    within = f"max({value}) OVER (PARTITION BY {key}, _block ORDER BY {order})"
+    return blocked.join(tops, [key, "_block"]).selectExpr(*rows.columns, f"greatest(_top, {within}) AS {name}")
+
+
 def assign_ids(rows: DataFrame, order: Sequence[str], name: str, after: int = 0, span: str = "1") -> DataFrame:
     """Number rows without gaps from ``after + 1``; a row takes ``span`` ids and gets the first."""
     numbered = sum_in_order(rows, order, {name: span})

@@ -79,6 +79,10 @@ class Footprints:
         square = (f"({index}) * {double(self.cell)}" for index in ("cx", "cy", "cx + 1", "cy + 1"))
         return hidden.union(self._unthinned.join(self.filed, ["rid", *CELL], "anti").selectExpr("rid", *square))
 
+    def visible_tiles(self) -> DataFrame:
+        """The tiles, less those that are found to be buried in a pile of earlier ones."""
+        return self.tiles if self.filed is self._unthinned else self.tiles.join(self.filed, "rid", "semi")
+
     def is_first_cell(self) -> str:
         """Holds in exactly one of the cells of a box."""
         return f"cx = {cell_index('west', self.cell)} AND cy = {cell_index('south', self.cell)}"

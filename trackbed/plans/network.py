@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from trackbed.functions.crs import ellipsoid_metres
 from trackbed.functions.geometry import SEGMENT, distance, z_order
 from trackbed.functions.sql import double, exprs, listed
+from trackbed.operators import intersections
+from trackbed.operators.biconnected import biconnected_blocks
 from trackbed.operators.graphs import connected_components, star_edges, with_component_sizes
 from trackbed.operators.lines import segments, vertices
+from trackbed.operators.lookups import Lookup
 from trackbed.operators.proximity import segments_within
-from trackbed.runtime import stage_join_side
+from trackbed.operators.sequences import assign_ids
+from trackbed.runtime import stage, stage_join_side
 
 # A loose end this near to another way, about 4 m, may have been meant to join it.
 NEAR_MISS_DEG = 5e-5
@@ -86,6 +90,62 @@ def loose_ends(ways: DataFrame) -> DataFrame:
     )
 
 
+def meeting_segments(ways: DataFrame) -> DataFrame:
+    """The ``meetings`` of the ways' segments, also within one way, as straight lines in plane degrees."""
+    return intersections.meetings(segments(ways, "id AS line_id"), _CELL_DEG)
+
+
+def crossings(met: DataFrame) -> DataFrame:
+    """Where track crosses, touches or overlaps without a junction: bridges, unnoded turnouts and doubled lines."""
+    found = met.select("line_a", "idx_a", "line_b", "idx_b", "kind", "x", "y", "shared")
+    return found.toDF("way_a", "segment_a", "way_b", "segment_b", "kind", "lon", "lat", "overlap_deg")
+
+
+def noded_ways(ways: DataFrame, met: DataFrame) -> DataFrame:
+    """All ways with their tags, cut into pieces wherever they are ``met``. A way of no length is its own piece 0."""
+    pieces = intersections.cut_lines(segments(ways, "id AS line_id"), met).toDF("id", "piece_no", "piece")
+    return ways.join(pieces.hint("merge"), "id", "left").selectExpr(
+        "* EXCEPT (geom, piece_no, piece)", "coalesce(piece_no, 0) AS piece_no", "coalesce(piece, geom) AS geom"
+    )
+
+
+def weak_points(ways: DataFrame) -> DataFrame:
+    """Per segment, whether its loss or that of one of its ends would split the network.
+
+    Nodes are the distinct points of all ways, and track that is mapped twice is one edge. A ``critical`` segment
+    would ``cut_off`` so many nodes. The segments of one block, named by its least ``block_way, block_idx``, offer
+    each other a detour. An end is critical if it lies in several blocks.
+    """
+    drawn = stage(segments(ways, "id AS way_id").where("ax <> bx OR ay <> by"))
+    ends = drawn.selectExpr("stack(2, ax, ay, bx, by) AS (x, y)").groupBy("x", "y").agg(F.expr("count(1) AS size"))
+    nodes = stage(assign_ids(ends.selectExpr("*", f"{z_order('x', 'y')} AS place"), ["place", "x", "y"], "node"))
+    for end in "ab":
+        numbers = Lookup(nodes.selectExpr(f"x AS {end}x", f"y AS {end}y", "size", f"node AS {end}"), [f"{end}x", f"{end}y"])
+        drawn = numbers.join(drawn, salt="way_id, idx").drop("size", *numbers.keys)
+    drawn = stage(drawn.selectExpr("*", "least(a, b) AS src", "greatest(a, b) AS dst"))
+    edges = drawn.groupBy("src", "dst").agg(*exprs("count(1) AS size", "min(struct(way_id, idx)) AS first"))
+    edges = stage(assign_ids(edges, ["src", "dst"], "edge"))
+
+    edges = stage(edges.join(biconnected_blocks(edges.select("edge", "src", "dst")), "edge"))
+    named = Lookup.of(edges, ["block"], "min(first) AS name").join(edges.withColumnRenamed("size", "copies"), salt="edge")
+    facts = Lookup(named.selectExpr("src", "dst", "copies AS size", "name", "cut_off"), ["src", "dst"])
+    found = facts.join(drawn, salt="way_id, idx").drop("size")
+    joints = edges.selectExpr("explode(array(src, dst)) AS node", "size", "block").groupBy("node")
+    joints = stage(joints.agg(*exprs("sum(size) AS size", "min(block) < max(block) AS critical")))
+    for end, name in (("a", "start_critical"), ("b", "end_critical")):
+        found = Lookup(joints.toDF(end, "size", name), [end]).join(found, salt="way_id, idx").drop("size")
+    return found.selectExpr(
+        "way_id",
+        "idx",
+        "name.way_id AS block_way",
+        "name.idx AS block_idx",
+        "cut_off > 0 AS critical",
+        "cut_off",
+        "start_critical",
+        "end_critical",
+    )
+
+
 def _pieces(ways: DataFrame) -> DataFrame:
     links = star_edges(vertices(ways, "id"), "id", "x", "y").selectExpr("src", "dst", f"{z_order('x', 'y')} AS place")
     return connected_components(ways.selectExpr("id AS node"), links)

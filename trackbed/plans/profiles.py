@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.geometry import distance
+from trackbed.functions.geometry import SEGMENT, distance
 from trackbed.functions.sql import double, exprs, listed
-from trackbed.operators.lines import make_lines, vertices
+from trackbed.operators.lines import make_lines, segments, vertices
 from trackbed.operators.reproject import to_krovak, to_laea, to_wgs84
+from trackbed.operators.segmentation import best_sections
 from trackbed.operators.sequences import stretches, sum_along, with_neighbours
 from trackbed.operators.tiles import COARSE_CELL_M, Footprints, sample_all_tiles, sample_first_tile
+from trackbed.runtime import run_together
 
 # How many earlier points the trailing mean of a profile takes in.
 FINE_SMOOTHING = 30
@@ -24,6 +26,8 @@ GREATEST_OFFSET_M = 100
 EARTHWORK_M = 3
 # Smaller rises are floating-point noise of the trailing mean.
 LEVEL_M = 1e-6
+# A further section of constant gradient must save so many square metres of error.
+SECTION_COST = 1.0
 
 
 def fine_samples(lines: DataFrame, tiles: DataFrame, how: str = "left") -> DataFrame:
@@ -103,6 +107,38 @@ def routes_newly_covered(points: DataFrame, stored: DataFrame, added: DataFrame)
     return Footprints(stored).join(reached, at, "anti").selectExpr("relcislo").distinct()
 
 
+def grade_sections(lines: DataFrame, tiles: DataFrame, section_cost: float = SECTION_COST) -> DataFrame:
+    """The vertical alignment of each route: the chain of constant gradients that fits its ``fine_profile`` best.
+
+    Positions are metres along the stored line. A gap in the profile ends a chain, and of several vertices at
+    one position the first counts.
+    """
+
+    def look_back(rows: DataFrame, window: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"NOT lag(idx) OVER ({window}) <=> idx - 1 AS opens",
+            f"lag(struct(x, y)) OVER ({window}) <=> struct(x, y) AS repeats",
+        )
+
+    steps = segments(lines, "relcislo").selectExpr("relcislo", "idx + 1 AS idx", f"{distance(*SEGMENT)} AS step_m")
+    profile, positions = run_together(
+        lines.sparkSession, lambda: fine_profile(lines, tiles), lambda: sum_along(steps, {"along_m": "step_m"})
+    )
+    placed = profile.selectExpr("relcislo", "source_idx AS idx", *"xyz").join(positions, ["relcislo", "idx"], "left")
+    kept = with_neighbours(placed, look_back, before=1).where("opens OR NOT repeats")
+    points = sum_along(kept, {"stretch": "int(opens)", "number": "1"})
+    points = points.selectExpr("relcislo", "stretch", "number", "idx", "coalesce(along_m, 0) AS x", "z")
+    sections = best_sections(points, ["relcislo", "stretch"], section_cost)
+    for end, position in (("start", "from_m"), ("end", "to_m")):
+        vertex = points.select("relcislo", "number", "idx", "x", "z")
+        sections = sections.join(vertex.toDF("relcislo", end, f"{end}_order", position, f"{end}_z"), ["relcislo", end])
+    permille = f"IF(abs(end_z - start_z) < {double(LEVEL_M)}, 0, 1000 * (end_z - start_z) / (to_m - from_m))"
+    return sections.selectExpr(
+        "relcislo", "start_order", "end_order", "from_m", "to_m", "start_z", "end_z", f"{permille} AS permille"
+    )
+
+
 def gradients(profile: DataFrame) -> DataFrame:
     """Per route, its climb, descent and steepest step. Gaps in the terrain are not bridged."""
 

@@ -90,3 +90,8 @@ def route_height_sources(spark: SparkSession, folder: str) -> DataFrame:
 def dtm_calibration_model(spark: SparkSession, folder: str) -> DataFrame:
     """A terrain height per vertex: the fine one, or the coarse one corrected by a fitted line."""
     return models.calibrate_coarse_terrain(scratch(spark, folder, link=[LINES, "dmr_tiles", "dtm_tiles"]), RUN)
+
+
+def route_grade_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each route's vertical alignment: the chain of constant gradients that fits its terrain profile best."""
+    return profiles.grade_sections(*read(spark, folder, LINES, "dmr_tiles"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackbed.jobs.route_refresh import TAGS
 from trackbed.plans.terrain import tile_summaries
 from trackbed.queries import LINES, read, scratch
+from trackbed.runtime import run_together, union_all
 from trackbed.sources.tables import InputTables
-from trackbed.streaming import osm, routes, terrain
+from trackbed.streaming import fetches, osm, routes, terrain
 from trackbed.streaming.runner import replay
 
 
@@ -54,3 +57,15 @@ def stream_import_progress(spark: SparkSession, folder: str) -> DataFrame:
     database = scratch(spark, folder)
     osm.follow_progress(database, replay(InputTables(spark, folder), "osm_responses")).awaitTermination()
     return database.read("import_progress")
+
+
+def stream_route_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalogue listing with the fetches of its route in the week after, and the listings and fetches left over."""
+
+    def download(name: str) -> DataFrame:
+        return replay(InputTables(spark, folder), name, in_order=True).selectExpr("*", f"'{name}' AS download")
+
+    database = scratch(spark, folder)
+    downloads = run_together(spark, partial(download, "osm_responses"), partial(download, "route_responses"))
+    fetches.follow_fetches(database, union_all(downloads)).awaitTermination()
+    return database.read("route_fetches")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from trackbed import views
 from trackbed.database import Database
 from trackbed.functions.geometry import entry_count, plane_length
-from trackbed.jobs import build, route_refresh, shapefile_import, snapshots, terrain_load, update
+from trackbed.jobs import build, layers, route_refresh, shapefile_import, snapshots, terrain_load, update
 from trackbed.operators.keys import flag_keys
 from trackbed.plans import conflation, speeds, surveys
 from trackbed.queries import LINES, RUN, SETUP, read, scratch
-from trackbed.runtime import side_by_side
+from trackbed.runtime import side_by_side, union_all
 from trackbed.sources.osm import read_elements
 
 
@@ -89,6 +89,14 @@ def route_conflation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def route_line_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one 3D line per catalogued route from all overlapping track surveys, and say how each came out."""
+    tracks = surveys.track_records(union_all(read(spark, folder, "source_files", "track_surveys")))
+    elements = read_elements(union_all(read(spark, folder, "osm_responses", "route_responses")).where("request = 'route'"))
+    database = scratch(spark, folder, link=["osm_data_index"])
+    return layers.assemble_lines(database, tracks.where("reason IS NULL"), elements, RUN)
+
+
 def route_survey_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Where each delivered survey keeps to the line that it would replace, and what it adds, moves or cuts off."""
     return surveys.survey_changes(*read(spark, folder, "route_deliveries", LINES))

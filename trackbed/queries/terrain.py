@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackbed.jobs import downloads, terrain_load
+from trackbed.jobs import downloads, layers, terrain_load
 from trackbed.operators.gridding import TILE_CELLS, SheetGrids
 from trackbed.plans import lidar, manifest, terrain
 from trackbed.queries import LINES, RUN, read, scratch
@@ -119,3 +119,18 @@ def terrain_seams(spark: SparkSession, folder: str) -> DataFrame:
 def terrain_change(spark: SparkSession, folder: str) -> DataFrame:
     """Per new laser sheet, the ground that was raised or dug away since the stored terrain."""
     return terrain.ground_change(*read(spark, folder, "lidar_points", "dmr_tiles"))
+
+
+def lidar_ground_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each laser point as ground, object, low noise or without height. The ground points are written."""
+    return layers.classify_ground(scratch(spark, folder), *read(spark, folder, "lidar_points"), RUN).drop(*"xyz")
+
+
+def terrain_triangulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each sheet's Delaunay triangles, and return their height at every cell of its grid, also across gaps."""
+    return layers.mesh_terrain(scratch(spark, folder), *read(spark, folder, "lidar_points"), RUN)
+
+
+def terrain_contours(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the 2 m contour lines of the whole fine terrain, and return the size and bounds of each."""
+    return layers.publish_contours(scratch(spark, folder, link=["dmr_tiles"]), RUN)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackbed import views
-from trackbed.jobs import models, route_refresh
+from trackbed.jobs import layers, models, route_refresh
 from trackbed.operators.lines import vertices
 from trackbed.operators.reproject import to_krovak
 from trackbed.plans import network, paths, routes, speeds, way_models
@@ -81,6 +81,16 @@ def way_loose_ends(spark: SparkSession, folder: str) -> DataFrame:
     return network.loose_ends(*read(spark, folder, "osm_ways"))
 
 
+def way_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments that cross, touch or overlap without a junction. All ways are written, cut at those places."""
+    return layers.node_ways(scratch(spark, folder, link=["osm_ways"]), RUN)
+
+
+def rail_network_weak_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment, whether its loss or that of an end would split the network, and its block of mutual detours."""
+    return network.weak_points(*read(spark, folder, "osm_ways"))
+
+
 def way_maxspeed_model(spark: SparkSession, folder: str) -> DataFrame:
     """An estimated speed limit for every way, also for those that matching ignores for lack of one."""
     estimates = models.estimate_way_tag(scratch(spark, folder, link=["osm_ways"]), way_models.MAXSPEED, RUN)

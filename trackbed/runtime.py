@@ -97,6 +97,22 @@ def _checkpoint(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame
     return rows.checkpoint()
 
 
+@contextmanager
+def passing_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``stage`` whose checkpoints are removed when the block is left, so nothing may read them after it."""
+    made = []
+
+    def stage_for_now(rows: DataFrame) -> DataFrame:
+        made.append(stage(rows))
+        return made[-1]
+
+    yield stage_for_now
+    for staged in made:
+        cleaner = staged.sparkSession.sparkContext._jsc.sc().cleaner()
+        if cleaner.isDefined():
+            cleaner.get().doCleanCheckpoint(staged._jdf.queryExecution().logical().rdd().id())
+
+
 def stage_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, SimpleNamespace]:
     """Stage ``rows`` and, in the same pass, take their ``count`` and the given aggregates.
 
@@ -156,8 +172,9 @@ def spread_by(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """Unite frames by column name. With ``fill``, a column that one of them lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill), frames)
 
 
 @contextmanager

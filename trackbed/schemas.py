@@ -10,7 +10,8 @@ from dataclasses import dataclass, replace
 
 POINT = "struct<x: double, y: double>"
 LINE = f"array<{POINT}>"
-LINE_Z = "array<struct<x: double, y: double, z: double>>"
+POINT_Z = "struct<x: double, y: double, z: double>"
+LINE_Z = f"array<{POINT_Z}>"
 LINE_ZM = "array<struct<x: double, y: double, z: double, m: double>>"
 PIECES = f"array<{LINE_ZM}>"
 
@@ -97,6 +98,10 @@ _BAD_ELEMENTS = _keyed(
     "response_id", "pos", response_id="bigint", pos="int", element_id="bigint", reason="string"
 )
 _ADDRESSES = Schema({"url": "string"}, ("url",), file_format="text")
+_FILES = _keyed("path", path="string", modified_at="timestamp", content="binary")
+_FETCHES = _keyed("relcislo", relcislo="bigint", listing_id="bigint", fetch_id="bigint", status="string")
+_ARRIVAL = {"response_id": "bigint", "fetched_at": "timestamp", "request": "string", "late": "boolean"}
+_CONTOURS = _keyed("level_m", "side_i", "side_j", level_m="bigint", side_i="bigint", side_j="bigint")
 _BAD_FILES = _keyed("path", path="string", reason="string")
 _BAD_RECORDS = _keyed("path", path="string", record_no="int", reason="string")
 
@@ -133,7 +138,9 @@ TABLES = {
     "unpacked_points": _POINTS.partitioned(sheet="string"),
     "osm_responses": _RESPONSES,
     "sheet_feeds": _keyed("url", url="string", kind="string", body="string"),
-    "source_files": _keyed("path", path="string", modified_at="timestamp", content="binary"),
+    "source_files": _FILES,
+    "route_responses": _RESPONSES,
+    "track_surveys": _FILES,
     # Derived from the database.
     "processed_routes_tags": _keyed(
         "relcislo",
@@ -195,6 +202,45 @@ TABLES = {
     "conflated_routes": _keyed(
         "relcislo", relcislo="bigint", status="string", mapped_m="double", surveyed_m="double", geom=PIECES
     ),
+    "assembled_lines": _LINES,
+    "assembled_pieces": _keyed(
+        "relcislo",
+        relcislo="bigint",
+        piece_no="int",
+        path="string",
+        record_no="int",
+        from_idx="int",
+        to_idx="int",
+        **dict.fromkeys(("from_m", "to_m", "offset_m"), "double"),
+    ),
+    "assembly_report": _keyed(
+        "relcislo",
+        relcislo="bigint",
+        status="string",
+        n_pieces="bigint",
+        n_points="bigint",
+        **dict.fromkeys(("mapped_m", "covered_m", "length_m", "max_joint_m", "mean_offset_m"), "double"),
+    ),
+    "way_crossings": _keyed(
+        "way_a",
+        way_a="bigint",
+        segment_a="int",
+        way_b="bigint",
+        segment_b="int",
+        kind="string",
+        **dict.fromkeys(("lon", "lat", "overlap_deg"), "double"),
+    ),
+    "way_pieces": _WAYS.plus(piece_no="int"),
+    "point_classes": _POINTS.plus(kind="string", ground_z="double"),
+    "ground_points": _POINTS,
+    "terrain_triangles": _keyed("sheet_id", sheet_id="string", a=POINT_Z, b=POINT_Z, c=POINT_Z),
+    "contours": _CONTOURS.plus(
+        n_segments="bigint",
+        length_m="double",
+        closed="boolean",
+        **dict.fromkeys(("min_x", "min_y", "max_x", "max_y"), "double"),
+    ),
+    "contour_vertices": _CONTOURS.plus(idx="bigint", x="double", y="double"),
     "valid_deliveries": _DELIVERIES,
     "rescued_lines": _keyed("delivery_id", delivery_id="bigint", relcislo="bigint", geom=LINE_Z),
     "dtm_calibration": _keyed("n", n="bigint", intercept="double", slope="double", rmse_m="double"),
@@ -250,6 +296,13 @@ TABLES = {
         n_unreadable="bigint",
         n_elements="bigint",
     ),
+    "download_marks": _keyed("download", download="string", last_id="bigint", newest="bigint"),
+    "response_arrivals": _keyed("response_id", download="string", **_ARRIVAL, routes="array<bigint>"),
+    "route_events": _keyed(
+        "relcislo", "response_id", relcislo="bigint", **_ARRIVAL, straggles="boolean"
+    ).sorted_by("relcislo"),
+    "route_fetches": _FETCHES.plus(wait_s="bigint", late="boolean").sorted_by("relcislo"),
+    "fetch_alerts": _FETCHES,
     # Input that was refused, with the reason.
     "quarantined_responses": _RESPONSES.plus(reason="string"),
     "quarantined_routes": _BAD_ELEMENTS,

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackbed import filesystem
 from trackbed.database import Database
-from trackbed.runtime import BYTES_PER_TASK, shared_folder
+from trackbed.runtime import BYTES_PER_TASK, shared_folder, stage
 from trackbed.schemas import TABLES
 from trackbed.sources.tables import InputTables
 
@@ -22,10 +22,11 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(TABLES[table].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(source: InputTables, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(source: InputTables, table: str, batches: int = REPLAY_BATCHES, in_order: bool = False) -> DataFrame:
     """A stored table as a stream of several batches, for a backfill.
 
-    Its files are read in place. Only a table of too few files is first sliced by its key.
+    Its files are read in place. Only a table of too few files is first sliced by its key. With ``in_order``, the
+    slices are written one after another, and so arrive in the order of that key.
     """
     spark, rows, folder = source.spark, source.read(table), source.path(table)
     files = filesystem.input_file_count(rows)
@@ -33,12 +34,23 @@ def replay(source: InputTables, table: str, batches: int = REPLAY_BATCHES) -> Da
         worthwhile = filesystem.size_of(spark, folder) // BYTES_PER_TASK // batches
         files = batches * min(max(1, worthwhile), spark.sparkContext.defaultParallelism)
         folder = f"{shared_folder(spark)}/replay-{uuid.uuid4().hex}"
-        rows.repartitionByRange(files, *TABLES[table].key).write.parquet(folder)
+        sliced = rows.repartitionByRange(files, *TABLES[table].key)
+        if not in_order:
+            sliced.write.parquet(folder)
+        else:
+            sliced = stage(sliced.selectExpr("*", f"spark_partition_id() div {files // batches} AS batch"))
+            for batch in range(batches):
+                sliced.where(f"batch = {batch}").drop("batch").repartition(files // batches).write.parquet(folder, "append")
     return watch_folder(spark, folder, table, files // batches)
 
 
 def start(
-    database: Database, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None], every: str | None
+    database: Database,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], None],
+    every: str | None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Call ``apply(batch, step)`` per batch: at intervals of ``every``, or else until caught up.
 
@@ -51,5 +63,5 @@ def start(
         apply(batch, f"{name}-{stream_id[:8]}-{number}")
 
     progress = f"{database.folder}/streams/{name}"
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(apply_batch)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(apply_batch)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
