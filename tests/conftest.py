@@ -22,6 +22,7 @@ TIGHT_LIMITS = {
     "spark.trackbed.broadcastTerrainCells": "0",
     "spark.trackbed.listedKeys": "8",
     "spark.trackbed.shapefileRecords": "3",
+    "spark.trackbed.meshSites": "100",
 }
 
 

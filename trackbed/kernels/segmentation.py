@@ -64,13 +64,13 @@ def solve(x: np.ndarray, z: np.ndarray, drops: np.ndarray, slacks: np.ndarray, o
             ahead = slice(start + 1, min(start + 1 + width, size))
             count = ahead.stop - ahead.start
             totals, line = chords[start - band, :count] + best[ahead], lines[start - band, :count]
-            least = totals.min()
-            hopeless = np.flatnonzero(line[:-1] + relaxed[ahead][1:] > least + penalty + 1000 * TIE)
+            so_far = np.minimum.accumulate(totals)
+            hopeless = np.flatnonzero(line[:-1] + relaxed[ahead][1:] > so_far[:-1] + penalty + 1000 * TIE)
             if len(hopeless) or ahead.stop == size:
                 break
             width, band = 2 * width, size
         looked = hopeless[0] + 2 if len(hopeless) else count + 1
-        reached = max(reached, start + 1 + looked)
+        reached, least = max(reached, start + 1 + looked), so_far[:looked][-1]
         best[start] = least + penalty
         relaxed[start] = min(least, (line + best[ahead])[:looked].min()) + penalty
         end = ends[start] = start + 1 + (totals <= least + TIE).argmax()
