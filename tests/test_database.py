@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from tests.compare import sorted_rows
-from trackbed import Database, database as storage
+from trackbed import Database
+from trackbed.jobs import compaction
 
 
 @pytest.fixture
@@ -61,27 +62,30 @@ def test_failed_write_leaves_the_old_rows_and_can_be_repeated(catalogue, routes)
 
 
 def test_piled_up_upserts_are_folded_into_a_snapshot(catalogue, routes, monkeypatch):
-    monkeypatch.setattr(storage, "WRITES_PER_CHECK", 2)
+    monkeypatch.setattr(compaction, "WRITES_PER_CHECK", 2)
     for number in range(3):
         catalogue.upsert(routes((number, 3), f"'{number}'"), f"step{number}")
+    compaction.compact_if_due(catalogue)
     assert names(catalogue.read()) == {0: "0", 1: "1", 2: "2"}
     assert all("snapshot" in file for file in catalogue.read().inputFiles())
     assert names(catalogue.read(before="step2")) == {0: "0", 1: "1", 2: "1"}
 
 
 def test_piled_up_appends_are_folded_too(catalogue, routes, monkeypatch):
-    monkeypatch.setattr(storage, "WRITES_PER_CHECK", 2)
+    monkeypatch.setattr(compaction, "WRITES_PER_CHECK", 2)
     for number in range(3):
         catalogue.append(routes((number, number + 1), "'a'"), f"step{number}")
+    compaction.compact_if_due(catalogue)
     assert names(catalogue.read()) == dict.fromkeys(range(3), "a")
     assert all("snapshot" in file for file in catalogue.read().inputFiles())
     assert names(catalogue.rows_of("step2")) == {2: "a"}
 
 
 def test_small_upserts_do_not_rewrite_a_large_table(catalogue, routes, monkeypatch):
-    monkeypatch.setattr(storage, "WRITES_PER_CHECK", 1)
+    monkeypatch.setattr(compaction, "WRITES_PER_CHECK", 1)
     catalogue.replace(routes((0, 50_000), "'a'"), "one")
     catalogue.upsert(routes((7, 8), "'b'"), "two")
+    compaction.compact_if_due(catalogue)
     assert not catalogue.stale_folders()
     assert names(catalogue.read().where("relcislo IN (6, 7)")) == {6: "a", 7: "b"}
 

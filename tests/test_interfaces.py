@@ -67,11 +67,12 @@ def test_export_keeps_short_routes_in_a_file_or_two_and_splits_the_trunk(tight,
     assert len(set(max(files, key=len))) > 5
 
 
-def test_sql_matches_only_the_route_that_it_asks_for(spark, odd, expected):
+def test_a_call_for_one_route_leaves_the_others_to_later_statements(spark, odd, expected):
     session = spark.newSession()
     runs = views.run_sql(InputTables(session, odd.folder), f"SELECT * FROM get_route_line_ways({ROUTE})")
     assert list(map(tuple, runs.collect())) == of_route(expected.route_line_ways())
-    assert sorted_rows(session.table("route_line_ways").select("relcislo").distinct()) == [(ROUTE,)]
+    assert sorted_rows(session.table("route_line_ways")) == sorted(expected.route_line_ways())
+    assert not session.sql(f"SELECT * FROM get_route_line_ways({ROUTE + 1})").isEmpty()
 
 
 def test_sql_serves_snapshots_until_their_sources_change(spark, database, odd, expected):

@@ -10,15 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackbed import views
 from trackbed.database import Database
-from trackbed.jobs import build, downloads, osm_import, route_refresh, shapefile_import, snapshots, terrain_load, update
+from trackbed.jobs import (
+    build,
+    compaction,
+    downloads,
+    layers,
+    osm_import,
+    route_refresh,
+    shapefile_import,
+    snapshots,
+    terrain_load,
+    update,
+)
 from trackbed.operators.gridding import TILE_CELLS
+from trackbed.plans.surveys import track_records
 from trackbed.queries.catalog import QUERIES
 from trackbed.schemas import STORED_TABLES
 from trackbed.session import build_session
 from trackbed.sources.feeds import read_manifest
 from trackbed.sources.files import list_folder, read_folder
-from trackbed.sources.osm import read_response_folder
+from trackbed.sources.osm import read_elements, read_response_folder
 from trackbed.sources.tables import InputTables
+from trackbed.streaming.fetches import follow_fetches
 from trackbed.streaming.osm import follow_progress, follow_stations, follow_ways
 from trackbed.streaming.routes import follow_deliveries
 from trackbed.streaming.runner import watch_folder
@@ -30,6 +43,7 @@ STREAMS = {
     "ways": (follow_ways, "osm_responses", "border_rings"),
     "stations": (follow_stations, "osm_responses", "border_rings"),
     "progress": (follow_progress, "osm_responses"),
+    "fetches": (follow_fetches, "osm_responses"),
     "points": (follow_points, "lidar_points"),
 }
 
@@ -61,6 +75,14 @@ class Jobs:
         incoming = *self._map(), self._files(), self._inputs.read("route_deliveries")
         update.update_database(self._database, *incoming, self._run, self._options.strict)
 
+    def refresh(self) -> None:
+        """Bring the derived tables up to date with whatever other jobs have changed."""
+        update.refresh_derived(self._database, self._run)
+
+    def compact(self) -> None:
+        """Rewrite the tables that many small writes have made slow to read."""
+        compaction.compact(self._database)
+
     def check(self) -> None:
         """Fail unless all keys are unique and all routes are catalogued."""
         build.check_integrity(self._database)
@@ -107,8 +129,7 @@ class Jobs:
 
     def build_terrain(self) -> None:
         """Replace the fine terrain with tiles of the laser points."""
-        points = self._inputs.read("lidar_points")
-        terrain_load.build_terrain(self._database, points, self._run, self._options.tile_size)
+        terrain_load.build_terrain(self._database, self._points(), self._run, self._options.tile_size)
 
     def append_terrain(self) -> None:
         """Add the new archives in sheets/ to the fine terrain, and refresh the profiles that they reach."""
@@ -129,6 +150,28 @@ class Jobs:
             snapshots.snapshot_coarse_profiles(self._database, self._run, even, self._options.flip)
         snapshots.export_route_profiles(self._database, self._run)
 
+    def assemble_lines(self) -> None:
+        """Write one 3D line per catalogued route from the track axes in tracks/, guided by the mapped routes."""
+        tracks = track_records(self._files()).where("reason IS NULL")
+        report = layers.assemble_lines(self._database, tracks, read_elements(self._responses()), self._run)
+        report.groupBy("status").count().show()
+
+    def node_ways(self) -> None:
+        """Write where ways cross, touch or overlap without a junction, and the ways cut at those places."""
+        layers.node_ways(self._database, self._run)
+
+    def classify_ground(self) -> None:
+        """Write the class of every laser point, and the ground points."""
+        layers.classify_ground(self._database, self._inputs.read("lidar_points"), self._run)
+
+    def mesh_terrain(self) -> None:
+        """Write the Delaunay triangles of the laser sheets."""
+        layers.mesh_terrain(self._database, self._points(), self._run)
+
+    def publish_contours(self) -> None:
+        """Write the 2 m contour lines of the fine terrain."""
+        layers.publish_contours(self._database, self._run)
+
     def follow(self) -> None:
         """Keep the database current from the Parquet files that arrive in a folder."""
         start, table, *others = STREAMS[self._options.stream]
@@ -139,10 +182,15 @@ class Jobs:
         folder = self._options.files
         return read_folder(self._spark, folder) if folder else self._inputs.read("source_files")
 
-    def _map(self) -> tuple[DataFrame, DataFrame]:
+    def _points(self) -> DataFrame:
+        return self._database.read("ground_points") if self._options.ground else self._inputs.read("lidar_points")
+
+    def _responses(self) -> DataFrame:
         folder = self._options.responses
-        responses = read_response_folder(self._spark, folder) if folder else self._inputs.read("osm_responses")
-        return responses, self._inputs.read("border_rings")
+        return read_response_folder(self._spark, folder) if folder else self._inputs.read("osm_responses")
+
+    def _map(self) -> tuple[DataFrame, DataFrame]:
+        return self._responses(), self._inputs.read("border_rings")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -180,7 +228,7 @@ def _parser() -> ArgumentParser:
         added.add_argument(
             "--run",
             default="once",
-            required=method not in (Jobs.adopt, Jobs.check, Jobs.follow),
+            required=method not in (Jobs.adopt, Jobs.check, Jobs.compact, Jobs.follow),
             help="name of this run; give the same name again to resume it",
         )
         added.add_argument("--files", help="download folder, in place of the table source_files")
@@ -201,6 +249,8 @@ def _parser() -> ArgumentParser:
     jobs["import_map"].add_argument("--parent", type=int, help="take routes only from this parent relation")
     for name in ("import_map", "update"):
         jobs[name].add_argument("--strict", action="store_true", help="fail on a way tag that isn't an integer")
+    for name in ("build_terrain", "mesh_terrain"):
+        jobs[name].add_argument("--ground", action="store_true", help="use the points that classify-ground wrote")
     jobs["list_pending"].add_argument("manifest")
     jobs["list_pending"].add_argument("downloads")
     jobs["build_terrain"].add_argument("--tile-size", type=int, default=TILE_CELLS)

@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -26,10 +25,6 @@ from trackbed import filesystem
 from trackbed.runtime import SMALL_PAGES, shared_folder, side_by_side
 from trackbed.schemas import TABLES, Schema
 
-# After every so many writes, a table is written out whole if its upserts or appends make up these shares of its bytes.
-WRITES_PER_CHECK = 16
-FOLDED_SHARES = {"upsert": 0.1, "append": 0.5}
-
 _log = logging.getLogger(__name__)
 _FOLDER_NAME = re.compile(r"(\d+)\.(snapshot|append|upsert)\.([\w.-]+)")
 
@@ -41,7 +36,7 @@ class Tables(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
-    def offers(self, name: str, derived_from: Sequence[str] = ()) -> bool: ...
+    def offers(self, name: str) -> bool: ...
 
 
 @dataclass(frozen=True, order=True)
@@ -70,10 +65,13 @@ class Table:
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def written_at(self) -> int:
-        """When the last write finished, in milliseconds; 0 for a missing table."""
-        writes = self._writes()
-        return filesystem.modified_at(self.spark, f"{writes[-1].path}/_SUCCESS") if writes else 0
+    def steps(self) -> list[str]:
+        """The steps that have written this table, in their order."""
+        return [write.step for write in self._writes()]
+
+    def current_writes(self) -> list[Write]:
+        """The folders that the current rows are read from."""
+        return _since_snapshot(self._writes())
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as step ``before`` found them. A missing table is empty."""
@@ -103,11 +101,6 @@ class Table:
         """The keys that ``step`` wrote or deleted."""
         return self._scan([self._write_of(step)]).selectExpr(*self.schema.key).distinct()
 
-    def changed_by(self, step: str) -> DataFrame:
-        """The rows that ``step`` wrote, and those that it replaced or deleted."""
-        former = self.read(before=step).join(self.keys_of(step), list(self.schema.key), "semi")
-        return self.rows_of(step).unionByName(former)
-
     def replace(self, rows: DataFrame, step: str) -> None:
         """Make ``rows`` the whole table, unless ``step`` has written before."""
         self._write("snapshot", self._conform(rows), step)
@@ -115,7 +108,6 @@ class Table:
     def append(self, rows: DataFrame, step: str) -> None:
         """Add ``rows``, unless ``step`` has written before."""
         self._write("append", self._conform(rows), step)
-        self._fold_if_due(step)
 
     def upsert(self, rows: DataFrame, step: str, deleting: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys, or with a key in ``deleting``.
@@ -127,7 +119,6 @@ class Table:
             deleted = deleting.selectExpr(*self.schema.key, "true AS _deleted")
             change = change.unionByName(deleted, allowMissingColumns=True)
         self._write("upsert", change, step)
-        self._fold_if_due(step)
 
     def delete(self, keys: DataFrame, step: str) -> None:
         """Hide the rows with these keys, unless ``step`` has written before."""
@@ -135,7 +126,7 @@ class Table:
 
     def stale_folders(self) -> list[str]:
         """Folders that the current rows don't need, for a retention job to clear between runs."""
-        current = _since_snapshot(self._writes())
+        current = self.current_writes()
         return [write.path for write in self._folders() if write not in current]
 
     def _typed(self, value: str) -> list[str]:
@@ -150,18 +141,6 @@ class Table:
         from_folder = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '.', 1))"
         return rows.withColumn("_write", F.expr(from_folder if len(writes) > 1 else str(writes[0].number)))
 
-    def _fold_if_due(self, step: str) -> None:
-        first, *later = _since_snapshot(self._writes())
-        if not later or len(later) % WRITES_PER_CHECK:
-            return
-        sizes = Counter()
-        for write in later:
-            sizes[write.kind] += filesystem.size_of(self.spark, write.path)
-        total = sizes.total() + filesystem.size_of(self.spark, first.path)
-        if any(size >= FOLDED_SHARES[kind] * total for kind, size in sizes.items()):
-            rows, order = self.read(), self.schema.looked_up_by
-            self.replace(rows.repartitionByRange(order, *self.schema.key) if order else rows, f"{step}.whole")
-
     def _write(self, kind: str, rows: DataFrame, step: str) -> None:
         if self.has(step):
             _log.info("Step %s has already written %s", step, self.path)
@@ -231,10 +210,13 @@ class Database:
     def read(self, name: str) -> DataFrame:
         return self._linked[name] if name in self._linked else self[name].read()
 
-    def offers(self, name: str, derived_from: Sequence[str] = ()) -> bool:
-        """Whether a table can be read as it is. A derived one must be newer than its sources."""
-        sources = (self._tables[source].written_at() for source in derived_from)
-        return not derived_from or self._tables[name].written_at() > max(sources)
+    def offers(self, name: str) -> bool:
+        """Every declared table can be read; one that was never written is empty."""
+        return name in self._tables
+
+    def links(self, *names: str) -> bool:
+        """Whether any of the named tables lives elsewhere."""
+        return any(name in self._linked for name in names)
 
     def finished(self, step: str, *names: str) -> bool:
         """Whether ``step`` has written all the named tables."""

@@ -30,12 +30,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds."""
-    filesystem, located = _locate(spark, path)
-    return filesystem.getFileStatus(located).getModificationTime()
-
-
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     filesystem, located = _locate(spark, path)

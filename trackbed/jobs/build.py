@@ -41,6 +41,7 @@ def build_database(database: Database, files: DataFrame, responses: DataFrame, b
         shapefile_import.import_routes(database, files, run)
     with side_by_side(database.spark) as start:
         start(snapshots.snapshot_station_places, database, run)
+        start(snapshots.snapshot_way_runs, database, run)
         start(snapshots.snapshot_fine_profiles, database, run)
         start(snapshots.snapshot_fine_profiles, database, run, even=True)
     check_integrity(database)

@@ -8,14 +8,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.database import Database, Table
+from trackbed.database import Database
 from trackbed.functions.sql import exprs, listed
 from trackbed.functions.text import utc_monday
-from trackbed.operators.keys import first_per_key, greatest_of, new_rows
+from trackbed.jobs.freshness import note_changes
+from trackbed.operators.keys import Keys, first_per_key, greatest_of, new_rows
 from trackbed.operators.polygons import Area
 from trackbed.plans import osm
 from trackbed.plans.stations import duplicate_ids
 from trackbed.runtime import broadcast_if_small, side_by_side, stage, stage_measured, union_all
+from trackbed.schemas import CHANGES
 from trackbed.sources.osm import LOAD_ORDER, elements_of, response_entries, unusable_of
 
 # The tables that each stage writes, its quarantine last.
@@ -90,7 +92,7 @@ def import_map(
             if "ways" in pending:
                 start(import_ways, database, intake, country.result(), run, strict, update_ways)
             if "stations" in pending:
-                merge_stations(database["all_stations"], intake.stations(country.result()), run)
+                merge_stations(database, "all_stations", intake.stations(country.result()), run)
 
 
 def import_report(database: Database, run: str) -> DataFrame:
@@ -123,26 +125,31 @@ def import_ways(database: Database, intake: Intake, country: Area, run: str, str
     """Add the first copy of every way that isn't stored yet, or with ``update`` the newest copy that differs."""
     ways, copies = database["osm_ways"], intake.ways(country)
     stored = ways.read(before=run)
-    fresh = osm.changed_ways(copies, stored) if update else new_rows(copies, stored, "id", listed(LOAD_ORDER))
+    fresh = stage(osm.changed_ways(copies, stored) if update else new_rows(copies, stored, "id", listed(LOAD_ORDER)))
     if strict:
         offending = fresh.join(osm.with_untyped_tags(intake.elements), list(LOAD_ORDER), "semi")
         count, first = offending.selectExpr("count(1)", "min(id)").first()
         if count:
             raise ValueError(f"{count} ways, from id {first} on, have a tag that is not an integer.")
+    forms = [fresh, Keys(fresh.select("id")).pick(stored)] if update else [fresh]
+    note_changes(database, "osm_ways", union_all(rows.select("id", "geom") for rows in forms), run)
     (ways.upsert if update else ways.append)(fresh, run)
 
 
-def merge_stations(table: Table, fetched: DataFrame, step: str) -> None:
+def merge_stations(database: Database, name: str, fetched: DataFrame, step: str) -> None:
     """Insert unknown stations and delete all duplicates, stored ones included.
 
     One write does both, so a stop can never leave the inserts without the deletes.
     """
-    stored = table.read(before=step).selectExpr("*", "true AS is_stored")
+    stored = database[name].read(before=step).selectExpr("*", "true AS is_stored")
     offered = stored.unionByName(fetched, allowMissingColumns=True)
     merged = stage(first_per_key(offered, ["id"], listed(["is_stored NULLS LAST", *LOAD_ORDER])))
     doomed, seen = stage_measured(duplicate_ids(merged))
     added = merged.where("is_stored IS NULL").join(broadcast_if_small(doomed, seen.count), "id", "anti")
-    table.upsert(added, step, deleting=doomed)
+    if name in CHANGES:
+        removed = merged.where("is_stored").join(broadcast_if_small(doomed, seen.count), "id", "semi")
+        note_changes(database, name, added.unionByName(removed), step)
+    database[name].upsert(added, step, deleting=doomed)
 
 
 def upsert_ways(database: Database, responses: DataFrame, border: DataFrame, run: str) -> None:
@@ -164,4 +171,4 @@ def import_stations_weekly(database: Database, responses: DataFrame, border: Dat
     with take_in(database, responses, run) as intake:
         fetched = intake.stations(Area(border)).selectExpr("*", week)
         for monday in pending:
-            merge_stations(table, fetched.where(F.col("added_week") == monday), f"{run}.{monday}")
+            merge_stations(database, "weekly_stations", fetched.where(F.col("added_week") == monday), f"{run}.{monday}")

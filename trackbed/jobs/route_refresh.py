@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from trackbed.database import Database
+from trackbed.jobs import freshness
 from trackbed.operators.keys import Keys, superseding
 from trackbed.plans import quality, speeds, surveys
 from trackbed.runtime import side_by_side, stage
@@ -26,37 +29,42 @@ def refresh_lines(database: Database, deliveries: DataFrame, run: str) -> None:
         start(database["quarantined_deliveries"].upsert, judged.where("reason IS NOT NULL"), run)
         held = routes.pick(applied.read(before=run))
         newest = stage(superseding(accepted, held, "relcislo", DELIVERY_ORDER, earliest=False))
+        freshness.note_changes(database, LINES, newest, run)
         database[LINES].upsert(newest, run)
         applied.upsert(newest, run)
 
 
 def rebuild_tags(database: Database, run: str, tagger: speeds.Tagger | None = None) -> None:
     """Compute the shares of all routes. Without a ``tagger``, the database's ways are indexed for it."""
-    if not database[TAGS].has(run):
-        lines = database.read(LINES)
-        database[TAGS].replace(tagger(lines) if tagger else speeds.route_tags(lines, database.read("osm_ways")), run)
+    tag = tagger or partial(speeds.route_tags, ways=database.read("osm_ways"))
+    freshness.publish(database, TAGS, lambda: tag(database.read(LINES)), run)
 
 
 def refresh_tags(database: Database, run: str, tagger: speeds.Tagger | None = None) -> None:
     """Replace all shares of the routes whose line ``run`` wrote, and of no others."""
-    if not database[TAGS].has(run):
-        tagger, changed = tagger or speeds.tagger(database.read("osm_ways")), database[LINES].rows_of(run)
-        database[TAGS].upsert(tagger(changed), run, deleting=changed)
+    if database[TAGS].has(run):
+        return
+    changed, fresh = freshness.changes(database, LINES, run), database.read(TAGS).limit(0)
+    if not changed.isEmpty():
+        fresh = (tagger or speeds.tagger(database.read("osm_ways")))(Keys(changed).pick(database.read(LINES)))
+    freshness.declare_following(database, TAGS, LINES, run)
+    database[TAGS].upsert(fresh, run, deleting=changed)
 
 
 def follow_way_changes(database: Database, run: str) -> DataFrame:
-    """Bring the shares in line with the ways as ``run`` left them, and return those that moved.
+    """Bring the shares in line with the ways as ``run`` left them, and write and return the ``moved_shares``.
 
     Only the routes that a changed way can affect are matched again, which includes all that run
     far from any way. Of those, only the ones whose shares moved are rewritten.
     """
-    tags, ways = database[TAGS], database["osm_ways"]
-    if not tags.has(run):
-        affected, fresh = speeds.retag(database.read(LINES), ways.read(), ways.changed_by(run))
-        fresh, stale = stage(fresh), tags.read().join(affected, "relcislo", "semi")
-        moved = stage(speeds.changed_shares(stale, fresh).selectExpr("relcislo").distinct())
-        tags.upsert(fresh.join(moved, "relcislo", "semi"), run, deleting=moved)
-    return speeds.changed_shares(tags.read(before=run).join(tags.keys_of(run), "relcislo", "semi"), tags.rows_of(run))
+    if not database[TAGS].has(run):
+        changed = freshness.changes(database, "osm_ways", run)
+        affected, fresh = speeds.retag(database.read(LINES), database.read("osm_ways"), changed)
+        fresh, stale = stage(fresh), database.read(TAGS).join(affected, "relcislo", "semi")
+        moved = database.publish("moved_shares", lambda: speeds.changed_shares(stale, fresh), run).select("relcislo")
+        freshness.declare_following(database, TAGS, "osm_ways", run)
+        database[TAGS].upsert(fresh.join(moved, "relcislo", "semi"), run, deleting=moved.distinct())
+    return database.read("moved_shares")
 
 
 def validate_deliveries(database: Database, deliveries: DataFrame, run: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackbed.database import Database
+from trackbed.jobs.freshness import note_changes
 from trackbed.jobs.route_refresh import refresh_tags
 from trackbed.operators.keys import greatest_of
 from trackbed.operators.sequences import assign_ids
@@ -49,5 +50,6 @@ def import_routes(database: Database, files: DataFrame, run: str) -> None:
         start(database["processed_routes"].append, loaded, run)
         start(database["route_records"].replace, records.where("record_no IS NOT NULL"), run)
         start(database["quarantined_route_records"].upsert, refused, run)
+        note_changes(database, "processed_routes_line", loaded, run)
         lines.append(loaded.selectExpr("relcislo", "line AS geom"), run)
         refresh_tags(database, run)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.database import Database
+from trackbed.jobs import freshness
 from trackbed.operators.lines import vertices
 from trackbed.operators.lookups import Lookup
 from trackbed.operators.sequences import in_blocks, sum_in_order
@@ -25,7 +28,7 @@ def snapshot_fine_profiles(database: Database, run: str, even: bool = False) ->
             return profiles.profile_lines(profiles.even_fine_profile(routes.even_lines(lines).points(), tiles))
         return profiles.profile_lines(profiles.fine_profile(lines, tiles))
 
-    return database.publish("even_route_lines_dmr" if even else "route_lines_dmr", drape, run)
+    return freshness.publish(database, "even_route_lines_dmr" if even else "route_lines_dmr", drape, run)
 
 
 def snapshot_coarse_profiles(database: Database, run: str, even: bool = False, flip: bool = False) -> DataFrame:
@@ -37,7 +40,7 @@ def snapshot_coarse_profiles(database: Database, run: str, even: bool = False, f
             return profiles.profile_lines(profiles.even_coarse_profile(routes.even_lines(lines).points(), tiles, flip))
         return profiles.profile_lines(profiles.coarse_profile(lines, tiles, flip))
 
-    return database.publish("even_route_lines_dtm" if even else "route_lines_dtm", repair, run)
+    return freshness.publish(database, "even_route_lines_dtm" if even else "route_lines_dtm", repair, run)
 
 
 def refresh_fine_profiles(database: Database, run: str) -> None:
@@ -45,9 +48,10 @@ def refresh_fine_profiles(database: Database, run: str) -> None:
     snapshot, tiles = database["route_lines_dmr"], database["dmr_tiles"]
     if not snapshot.has(run):
         lines = database.read(_LINES)
-        points = vertices(lines, "relcislo")
-        covered = stage(profiles.routes_newly_covered(points, tiles.read(before=run), tiles.rows_of(run)))
+        points, added = vertices(lines, "relcislo"), freshness.changes(database, "dmr_tiles", run)
+        covered = stage(profiles.routes_newly_covered(points, tiles.read(before=run), added))
         fresh = profiles.fine_profile(lines.join(covered, "relcislo", "semi"), tiles.read())
+        freshness.declare_following(database, "route_lines_dmr", "dmr_tiles", run)
         snapshot.upsert(profiles.profile_lines(fresh), run, deleting=covered)
 
 
@@ -56,14 +60,14 @@ def snapshot_station_places(database: Database, run: str) -> None:
     if database.finished(run, "station_relation", "even_station_relation"):
         return
     lines, stops = database.read(_LINES), database.read("all_stations")
+    points = routes.vertices_in_degrees(lines)
     relation, even = run_together(
         database.spark,
-        lambda: database.publish(
-            "station_relation", lambda: stations.station_relation(routes.vertices_in_degrees(lines), stops), run
-        ),
+        lambda: freshness.publish(database, "station_relation", lambda: stations.station_relation(points, stops), run),
         lambda: routes.even_lines(lines),
     )
-    database["even_station_relation"].replace(stations.even_station_relation(relation, even, stops), run)
+    place = partial(stations.even_station_relation, relation, even, stops)
+    freshness.publish(database, "even_station_relation", place, run)
 
 
 def snapshot_way_runs(database: Database, run: str) -> None:
@@ -74,7 +78,7 @@ def snapshot_way_runs(database: Database, run: str) -> None:
 
     def write(name: str, points: DataFrame) -> None:
         runs = stage(speeds.runs_along(points, index))
-        database[name].replace(runs.repartitionByRange("relcislo", "start_order"), run)
+        freshness.publish(database, name, lambda: runs.repartitionByRange("relcislo", "start_order"), run)
 
     run_together(
         database.spark,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from trackbed.database import Database
 from trackbed.functions.sql import double
+from trackbed.jobs.freshness import note_changes
 from trackbed.operators.gridding import CELL_M, TILE_CELLS, SheetGrids
 from trackbed.operators.keys import greatest_of
 from trackbed.runtime import side_by_side
@@ -34,11 +35,12 @@ def append_terrain(database: Database, points: DataFrame, run: str, tile_size: i
     tiles = database["dmr_tiles"]
     if not tiles.has(run):
         tiles.append(SheetGrids(points).tiles(tile_size, greatest_of(tiles.read(), "rid")), run)
+    note_changes(database, "dmr_tiles", tiles.rows_of(run), run)
 
 
 def append_archives(database: Database, files: DataFrame, run: str) -> None:
     """Add the tiles of every readable archive whose sheet the fine terrain doesn't have yet."""
-    if database.finished(run, "dmr_tiles", "quarantined_archives"):
+    if database.finished(run, "dmr_tiles", "changed_tiles", "quarantined_archives"):
         return
     points, unreadable = read_archives(files, skipping=database["dmr_tiles"].read(before=run))
     with side_by_side(database.spark) as start:

@@ -2,60 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from trackbed.database import Database, Table
 from trackbed.functions.sql import exprs
-from trackbed.jobs import osm_import, route_refresh, shapefile_import, terrain_load
+from trackbed.jobs import freshness, osm_import, route_refresh, shapefile_import, terrain_load
+from trackbed.jobs.derivations import Derivations
 from trackbed.jobs.route_refresh import LINES, TAGS
 from trackbed.operators.keys import Keys
-from trackbed.operators.lines import segments
-from trackbed.operators.reproject import to_krovak
-from trackbed.plans import profiles, routes, speeds, stations
-from trackbed.runtime import run_together, side_by_side, stage, union_all
+from trackbed.plans import reach
+from trackbed.runtime import once, side_by_side, stage, stage_measured, union_all
+from trackbed.schemas import SOURCES
 
 RUNS, PLACES, HEIGHTS = "even_route_line_ways", "even_station_relation", "even_route_lines_dmr"
 DERIVED = (TAGS, RUNS, PLACES, HEIGHTS)
+# The cells in which a change can matter to each route. It is derived and refreshed like the others, but first.
+MARKS = "route_marks"
 
-Picker = Callable[[DataFrame], DataFrame]
-
-
-class Derivations:
-    """The derived tables of a database as it is now, for the routes that a picker leaves."""
-
-    def __init__(self, database: Database):
-        self.lines, self.ways = database.read(LINES), database.read("osm_ways")
-        self.stops, self.tiles = database.read("all_stations"), database.read("dmr_tiles")
-        self.even, self.index = run_together(
-            database.spark, lambda: routes.even_lines(self.lines), lambda: speeds.way_index(self.ways)
-        )
-
-    def of(self, name: str, pick: Picker) -> DataFrame:
-        vertices, points = routes.vertices_in_degrees(pick(self.lines)), pick(self.even.points()).drop("z")
-        if name == TAGS:
-            return speeds.electrification_shares(speeds.runs_along(vertices, self.index), self.ways)
-        if name == RUNS:
-            return speeds.runs_along(points, self.index)
-        if name == PLACES:
-            relation = stations.station_relation(vertices, self.stops)
-            return stations.even_station_relation(relation, self.even, self.stops)
-        return profiles.profile_lines(profiles.even_fine_profile(points, self.tiles))
+_ROUTES_NEAR = {"osm_ways": reach.near_ways, "all_stations": reach.near_stations, "dmr_tiles": reach.near_tiles}
 
 
 def derive_tables(database: Database, run: str) -> None:
-    """Compute for all routes the tables that ``update_database`` keeps current."""
-    if database.finished(run, *DERIVED):
-        return
+    """Compute for all routes the tables that an update reports on, and the marks by which it finds routes."""
     derivations = Derivations(database)
+    with side_by_side(database.spark) as start:
+        for name in (*DERIVED, MARKS):
+            start(freshness.publish, database, name, partial(derivations.of, name), run)
+
 
-    def derive(name: str) -> None:
-        database.publish(name, lambda: derivations.of(name, lambda rows: rows), run)
+def refresh_derived(database: Database, run: str) -> None:
+    """Bring every derived table that the database has up to date, whichever jobs have changed its sources since.
 
+    Only the routes that those changes can affect are read and rewritten. A table is computed afresh if it is unknown
+    what it was built from, or what some step changed.
+    """
+    everything = Derivations(database)
+
+    @once
+    def touched_by(source: str, *steps: str) -> DataFrame | None:
+        changed = freshness.changes(database, source, *steps)
+        if changed is None or source == LINES:
+            return changed
+        marks = database.read(MARKS)
+        return marks.select("relcislo").limit(0) if changed.isEmpty() else stage(_ROUTES_NEAR[source](marks, changed))
+
+    def refresh(name: str) -> None:
+        unseen = freshness.unseen_steps(database, name)
+        if database[name].has(run) or unseen == {}:
+            return
+        touched = [touched_by(source, *steps) for source, steps in (unseen or {}).items()]
+        if unseen is None or any(keys is None for keys in touched):
+            freshness.publish(database, name, partial(everything.of, name), run)
+            return
+        affected, seen = stage_measured(union_all(touched).distinct())
+        fresh = everything.only(Keys(affected)).of(name) if seen.count else database.read(name).limit(0)
+        freshness.declare_current(database, name, run)
+        _replace_routes(database[name], fresh, affected, run)
+
+    refresh(MARKS)
     with side_by_side(database.spark) as start:
-        for name in DERIVED:
-            start(derive, name)
+        for name in SOURCES:
+            if name != MARKS and database[name].exists():
+                start(refresh, name)
 
 
 def update_database(
@@ -76,8 +86,7 @@ def update_database(
         osm_import.import_map(database, responses, border, run, strict=strict, update_ways=True)
         shapefile_import.import_routes(database, files, _shapefile_step(run))
         route_refresh.refresh_lines(database, deliveries, run)
-    if not database.finished(run, *DERIVED):
-        _refresh_derived(database, run)
+    refresh_derived(database, run)
 
 
 def update_report(database: Database, run: str) -> DataFrame:
@@ -89,8 +98,11 @@ def update_report(database: Database, run: str) -> DataFrame:
         rows = both.groupBy(*new.columns).agg(*exprs("count_if(NOT was) AS n", "min(was) = max(was) AS differs"))
         return rows.groupBy("relcislo").agg(*exprs(f"sum(n) AS n_{kind}", f"bool_or(differs) AS {kind}_changed"))
 
-    lines = database[LINES]
-    writers = {"delivery": lines.keys_of(run), "shapefile": lines.keys_of(_shapefile_step(run)), "stored": lines.read()}
+    writers = {
+        "delivery": freshness.changes(database, LINES, run),
+        "shapefile": freshness.changes(database, LINES, _shapefile_step(run)),
+        "stored": database.read(LINES),
+    }
     sources = union_all(
         keys.selectExpr("relcislo", f"{age} AS age", f"'{name}' AS source")
         for age, (name, keys) in enumerate(writers.items())
@@ -120,23 +132,11 @@ def _shapefile_step(run: str) -> str:
     return f"{run}.shapefiles"
 
 
-def _refresh_derived(database: Database, run: str) -> None:
-    now, lines, tiles = Derivations(database), database[LINES], database["dmr_tiles"]
-    vertices, points = routes.vertices_in_degrees(now.lines), now.even.points().drop("z")
-    track, stops = segments(database["osm_ways"].changed_by(run)), database["all_stations"].changed_by(run)
-    exposures = {
-        TAGS: lambda: now.index.exposed_to(vertices, track),
-        RUNS: lambda: now.index.exposed_to(points, track),
-        PLACES: lambda: stations.station_relation(vertices, stops),
-        HEIGHTS: lambda: profiles.routes_newly_covered(to_krovak(points), tiles.read(before=run), tiles.rows_of(run)),
-    }
-    redrawn = lines.keys_of(run).union(lines.keys_of(_shapefile_step(run)))
-
-    def refresh(name: str, table: Table) -> None:
-        if not table.has(run):
-            affected = stage(exposures[name]().select("relcislo").union(redrawn).distinct())
-            table.upsert(now.of(name, Keys(affected).pick), run, deleting=affected)
-
-    with side_by_side(database.spark) as start:
-        for name in DERIVED:
-            start(refresh, name, database[name])
+def _replace_routes(table: Table, fresh: DataFrame, affected: DataFrame, run: str) -> None:
+    """In a table that is keyed by something else than the route, the other routes' rows of a key are written again."""
+    if table.schema.key == ("relcislo",):
+        table.upsert(fresh, run, deleting=affected)
+        return
+    fresh, stored, key = stage(fresh), table.read(), list(table.schema.key)
+    keys = stage(Keys(affected).pick(stored).select(key).union(fresh.select(key)).distinct())
+    table.upsert(Keys(keys).pick(stored).join(affected, "relcislo", "anti").unionByName(fresh), run, deleting=keys)

@@ -101,8 +101,8 @@ def osm_ways_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The way table brought up to its newest fetched copies, with what happened to each way."""
     database = scratch(spark, folder, copy=["osm_ways"])
     osm_import.upsert_ways(database, *read(spark, folder, *_FETCHED), RUN)
-    ways = database["osm_ways"]
-    return flag_keys(_with_is_new(ways), ways.keys_of(RUN), "written").selectExpr(
+    written = database.read("changed_ways").select("id").distinct()
+    return flag_keys(_with_is_new(database["osm_ways"]), written, "written").selectExpr(
         "* EXCEPT (geom, is_new, written)",
         _N_POINTS,
         "CASE WHEN is_new THEN 'inserted' WHEN written THEN 'updated' ELSE 'kept' END AS action",

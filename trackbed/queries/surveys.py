@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackbed import views
 from trackbed.database import Database
 from trackbed.functions.geometry import entry_count, plane_length
-from trackbed.jobs import build, layers, route_refresh, shapefile_import, snapshots, terrain_load, update
+from trackbed.jobs import build, freshness, layers, route_refresh, shapefile_import, snapshots, terrain_load, update
 from trackbed.operators.keys import flag_keys
 from trackbed.plans import conflation, speeds, surveys
 from trackbed.queries import LINES, RUN, SETUP, read, scratch
@@ -39,7 +39,6 @@ def database_sql_access(spark: SparkSession, folder: str) -> DataFrame:
         start(terrain_load.import_geotiffs, database, files, RUN)
         build.build_database(database, files, responses, border, RUN)
     with side_by_side(spark) as start:
-        start(snapshots.snapshot_way_runs, database, RUN)
         start(snapshots.snapshot_coarse_profiles, database, RUN)
         start(snapshots.snapshot_coarse_profiles, database, RUN, even=True)
     return views.contents(Database(spark, database.folder))
@@ -156,5 +155,4 @@ def route_tags_refresh(spark: SparkSession, folder: str) -> DataFrame:
         tagger = speeds.tagger(ways)
         database[route_refresh.TAGS].replace(tagger(lines), SETUP)
     route_refresh.refresh_tags(database, RUN, tagger)
-    tags = database[route_refresh.TAGS]
-    return flag_keys(tags.read(), tags.keys_of(RUN), "refreshed")
+    return flag_keys(database.read(route_refresh.TAGS), freshness.changes(database, LINES, RUN), "refreshed")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from types import SimpleNamespace
 from typing import Any
 from urllib.parse import unquote
@@ -195,6 +195,17 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
         future.result()
 
 
+def once(function: Callable) -> Callable:
+    """Call ``function`` once for the same arguments. Steps that ask at the same time wait for that one call."""
+    remembered, locks = cache(function), {}
+
+    def call(*arguments: Any) -> Any:
+        with locks.setdefault(arguments, threading.Lock()):
+            return remembered(*arguments)
+
+    return call
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side and return their results."""
     with side_by_side(spark) as start:

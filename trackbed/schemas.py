@@ -110,6 +110,25 @@ STORED_TABLES = ("osm_data_index", "processed_routes_line", "osm_ways", "all_sta
 # What imports keep besides: the track axes, the routes' member lines, and their surveyed pieces.
 RAW_TABLES = ("map_routes", "osm_rails", "processed_routes")
 
+# Per stored table, the table in which jobs note what they change.
+CHANGES = {
+    "processed_routes_line": "changed_lines",
+    "osm_ways": "changed_ways",
+    "all_stations": "changed_stations",
+    "dmr_tiles": "changed_tiles",
+}
+# The tables that are derived route by route, and their sources.
+SOURCES = {
+    name: ("processed_routes_line", source)
+    for source, names in {
+        "osm_ways": ("route_marks", "processed_routes_tags", "route_line_ways", "even_route_line_ways"),
+        "all_stations": ("station_relation", "even_station_relation"),
+        "dmr_tiles": ("route_lines_dmr", "even_route_lines_dmr"),
+        "dtm_tiles": ("route_lines_dtm", "even_route_lines_dtm"),
+    }.items()
+    for name in names
+}
+
 TABLES = {
     # The railway database.
     "map_routes": _keyed(
@@ -128,7 +147,7 @@ TABLES = {
     "osm_ways": _WAYS.sorted_by("id"),
     "all_stations": _STATIONS.sorted_by("id"),
     "processed_routes": _keyed("relcislo", relcislo="bigint", geom=PIECES),
-    "processed_routes_line": _LINES,
+    "processed_routes_line": _LINES.sorted_by("relcislo"),
     "dmr_tiles": TILES,
     "dtm_tiles": TILES,
     # Incoming data.
@@ -254,6 +273,22 @@ TABLES = {
         baseline_error="double",
     ),
     # What incremental and streaming jobs remember.
+    "changed_lines": _keyed("step", step="string", relcislo="bigint"),
+    "changed_ways": _keyed("step", step="string", id="bigint", geom=LINE),
+    "changed_stations": _keyed("step", step="string", id="bigint", geom=POINT),
+    "changed_tiles": _keyed(
+        "step", step="string", rid="bigint", x0="double", y0="double", cell="double", width="int", height="int"
+    ),
+    **{f"{name}_sources": _keyed("source", source="string", step="string") for name in SOURCES},
+    "route_marks": _keyed("relcislo", relcislo="bigint", mark="bigint").sorted_by("mark"),
+    "moved_shares": _keyed(
+        "relcislo",
+        relcislo="bigint",
+        tag_value="string",
+        defaulted="boolean",
+        old_portion="double",
+        new_portion="double",
+    ),
     "applied_deliveries": _keyed(
         "relcislo", relcislo="bigint", sent_at="timestamp", delivery_id="bigint"
     ).sorted_by("relcislo"),

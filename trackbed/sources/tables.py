@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,6 @@ class InputTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
 
-    def offers(self, name: str, derived_from: Sequence[str] = ()) -> bool:
-        """Whether the folder has a table. Derived tables are never taken from it."""
-        return not derived_from and filesystem.exists(self.spark, self.path(name))
+    def offers(self, name: str) -> bool:
+        """Whether the folder has a table."""
+        return filesystem.exists(self.spark, self.path(name))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackbed import filesystem
 from trackbed.database import Database
+from trackbed.jobs import compaction
 from trackbed.runtime import BYTES_PER_TASK, shared_folder, stage
 from trackbed.schemas import TABLES
 from trackbed.sources.tables import InputTables
@@ -56,11 +57,17 @@ def start(
 
     Progress is saved in the database under ``name``, and a restart goes on from there. Steps carry
     the id of that saved progress, so a stream that starts afresh never skips a batch as known.
+    Now and then, the tables that the stream writes are compacted.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, f"{name}-{stream_id[:8]}-{number}")
+        step = f"{name}-{stream_id[:8]}-{number}"
+        apply(batch, step)
+        if number and not number % compaction.WRITES_PER_CHECK:
+            for table in (database[table] for table in TABLES if not database.links(table)):
+                if table.has(step):
+                    compaction.compact_if_due(table)
 
     progress = f"{database.folder}/streams/{name}"
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(apply_batch)

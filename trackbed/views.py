@@ -4,89 +4,59 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Callable, Collection
-from functools import cache
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.database import Tables
+from trackbed.database import Database, Tables
+from trackbed.jobs import freshness
+from trackbed.jobs.derivations import Derivations
 from trackbed.operators.lines import make_lines
 from trackbed.operators.resample import EvenLines
-from trackbed.plans import profiles, routes, speeds, stations
 from trackbed.schemas import RAW_TABLES, STORED_TABLES
 
-# Per view, the table in which a database may hold it, and what that is derived from besides the route lines.
-_STORED_AS = {
-    "station_relation": ("station_relation", "all_stations"),
-    "even_station_relation": ("even_station_relation", "all_stations"),
-    "route_line_ways": ("route_line_ways", "osm_ways"),
-    "even_route_line_ways": ("even_route_line_ways", "osm_ways"),
-    "processed_routes_tags": ("processed_routes_tags", "osm_ways"),
-    "processed_routes_line_dmr": ("route_lines_dmr", "dmr_tiles"),
-    "even_processed_routes_line_dmr": ("even_route_lines_dmr", "dmr_tiles"),
-    "processed_routes_line_dtm": ("route_lines_dtm", "dtm_tiles"),
-    "even_processed_routes_line_dtm": ("even_route_lines_dtm", "dtm_tiles"),
+# The views of profiles, and the tables in which a database may hold them. Other views have their table's name.
+_PROFILES = {
+    "processed_routes_line_dmr": "route_lines_dmr",
+    "even_processed_routes_line_dmr": "even_route_lines_dmr",
+    "processed_routes_line_dtm": "route_lines_dtm",
+    "even_processed_routes_line_dtm": "even_route_lines_dtm",
 }
-_CALL_FOR_ONE_ROUTE = re.compile(r"\bget_(?:even_)?route_line_ways\s*\(\s*(-?\d+)\s*\)")
 
 # Threads share a session's view names, which mustn't change between registering and resolving a statement.
 _names_lock = threading.RLock()
 
 
 def run_sql(tables: Tables, statement: str) -> DataFrame:
-    """Run a statement after registering just the views and functions that it names.
-
-    If it needs nothing derived but the runs of routes that it gives by number, only those are matched.
-    """
-
-    def names_in(text: str) -> set[str]:
-        return {word.removeprefix("get_") for word in re.findall(r"\w+", text)}
-
-    text = statement.lower()
-    needs_all = names_in(_CALL_FOR_ONE_ROUTE.sub(" ", text)) & {"even_processed_routes_line", *_STORED_AS}
+    """Run a statement after registering just the views and functions whose names occur in it."""
     with _names_lock:
-        register(tables, names_in(text), None if needs_all else list(map(int, _CALL_FOR_ONE_ROUTE.findall(text))))
+        register(tables, {word.removeprefix("get_") for word in re.findall(r"\w+", statement.lower())})
         return tables.spark.sql(statement)
 
 
-def register(tables: Tables, names: Collection[str] | None = None, only_routes: list[int] | None = None) -> None:
+def register(tables: Tables, names: Collection[str] | None = None) -> None:
     """Offer the stored tables and what is derived from them, or only ``names``, as the tables are now.
 
-    A derived view reads the database's snapshot if that is newer than its sources. Otherwise most of its
-    work is done here, once, for all routes or ``only_routes``, and not by every statement that reads it.
+    A derived view reads the database's snapshot if that has taken in all changes of its sources; Spark then pushes
+    a call for one route into the scan. Otherwise the view is computed here, once and for all routes.
     """
-    stored = {name: tables.read(name) for name in (*STORED_TABLES, *filter(tables.offers, RAW_TABLES))}
-    for name, rows in stored.items():
-        rows.createOrReplaceTempView(name)
-    lines, ways, stops = stored["processed_routes_line"], stored["osm_ways"], stored["all_stations"]
-    if only_routes is not None:
-        lines = lines.where(F.col("relcislo").isin(only_routes))
-    fine, coarse, vertices = stored["dmr_tiles"], stored["dtm_tiles"], routes.vertices_in_degrees(lines)
-
-    even = cache(lambda: routes.even_lines(lines))
-    index = cache(lambda: speeds.way_index(ways))
-    runs = cache(lambda: speeds.runs_along(vertices, index()))
-    places = cache(lambda: stations.station_relation(vertices, stops))
-    derived = {
-        "even_processed_routes_line": (offer_even_lines, even),
-        "station_relation": (offer_station_places, places),
-        "even_station_relation": (
-            offer_station_places, lambda: stations.even_station_relation(places(), even(), stops)
-        ),
-        "route_line_ways": (offer_way_runs, runs),
-        "even_route_line_ways": (offer_way_runs, lambda: speeds.runs_along(even().points(), index())),
-        "processed_routes_tags": (_offer_shares, lambda: speeds.electrification_shares(runs(), ways)),
-        "processed_routes_line_dmr": _profile(lambda: profiles.fine_profile(lines, fine)),
-        "even_processed_routes_line_dmr": _profile(lambda: profiles.even_fine_profile(even().points(), fine)),
-        "processed_routes_line_dtm": _profile(lambda: profiles.coarse_profile(lines, coarse)),
-        "even_processed_routes_line_dtm": _profile(lambda: profiles.even_coarse_profile(even().points(), coarse)),
+    for name in (*STORED_TABLES, *filter(tables.offers, RAW_TABLES)):
+        tables.read(name).createOrReplaceTempView(name)
+    derivations = Derivations(tables)
+    if names is None or "even_processed_routes_line" in names:
+        offer_even_lines("even_processed_routes_line", derivations.even())
+    offers = {
+        **dict.fromkeys(("station_relation", "even_station_relation"), offer_station_places),
+        **dict.fromkeys(("route_line_ways", "even_route_line_ways"), offer_way_runs),
+        "processed_routes_tags": _offer_shares,
+        **dict.fromkeys(_PROFILES, _offer_lines),
     }
-    for name, (offer, compute) in derived.items():
+    for name, offer in offers.items():
         if names is None or name in names:
-            table, source = _STORED_AS.get(name, (None, None))
-            is_current = table is not None and tables.offers(table, ["processed_routes_line", source])
-            offer(name, tables.read(table) if is_current else compute())
+            table = _PROFILES.get(name, name)
+            is_stored = isinstance(tables, Database) and freshness.is_current(tables, table)
+            offer(name, tables.read(table) if is_stored else derivations.of(table))
 
 
 def contents(tables: Tables) -> DataFrame:
@@ -99,13 +69,12 @@ def contents(tables: Tables) -> DataFrame:
             f" try_divide(sum({heights}), sum({size})) AS mean_z FROM {source} GROUP BY 2"
         )
 
-    draped = (name for name in _STORED_AS if "routes_line_" in name)
     parts = [
         summary("map_routes", "map_routes", "size(geom)", "geom", route="-1L"),
         summary("osm_rails", "osm_rails", "size(geom)"),
         summary("processed_routes", "processed_routes", "size(flatten(geom))", "flatten(geom)"),
         summary("processed_routes_tags", "processed_routes_tags", "int(NULL)"),
-        *(summary(name, name, "size(geom)", "geom") for name in draped),
+        *(summary(name, name, "size(geom)", "geom") for name in _PROFILES),
     ]
     for name in ("get_route_line_ways", "get_even_route_line_ways"):
         calls = f"(SELECT relcislo AS wanted FROM processed_routes_line), LATERAL {name}(wanted)"
@@ -141,7 +110,3 @@ def _offer_shares(name: str, shares: DataFrame) -> None:
 
 def _offer_lines(name: str, lines: DataFrame) -> None:
     lines.createOrReplaceTempView(name)
-
-
-def _profile(compute: Callable[[], DataFrame]) -> tuple[Callable, Callable]:
-    return _offer_lines, lambda: profiles.profile_lines(compute())
