@@ -31,7 +31,7 @@ from trackbed.llm.kernels import ngrams as kernels
 from trackbed.llm.kernels.ngrams import BIGRAMS, CONTEXTS, TRIGRAMS, UNIGRAMS
 from trackbed.operators.lookups import Lookup
 from trackbed.operators.sequences import sum_along
-from trackbed.runtime import Limit, broadcast_if_small, spread_by, stage, stage_measured, union_all
+from trackbed.runtime import Limit, broadcast_if_small, passing_stages, spread_by, stage, stage_measured, union_all
 
 # Words of training text per shard of the model.
 SHARD_WORDS = Limit("spark.trackbed.llm.shardWords", 400_000)
@@ -59,12 +59,12 @@ class LanguageModel:
     smoothing: Broadcast
 
 
-def train(trusted: DataFrame, listed_words: int = 250_000) -> LanguageModel:
+def train(trusted: DataFrame, listed_words: int = 250_000, keep: Callable = stage) -> LanguageModel:
     """Count every trigram of every ``trusted`` text; none is pruned. Words lie between white space, in lower case.
 
     Every word is modelled on its own. The commonest, at most ``listed_words``, get short ids, which changes
     how the job runs but not the model. Null and empty texts add nothing, repeated rows count each time, and
-    without any text all words are equally likely.
+    without any text all words are equally likely. ``keep`` stages the tables that the model consists of.
     """
     rows, context = texts(trusted).select("text"), trusted.sparkSession.sparkContext
     words, seen = stage_measured(
@@ -76,10 +76,11 @@ def train(trusted: DataFrame, listed_words: int = 250_000) -> LanguageModel:
     listed = commonest(words.where("word IS NOT NULL"), listed_words)
     layout = context.broadcast(_layout(listed, seen, SHARD_WORDS.of(rows)))
 
-    trigrams = _added(_with_layout(rows, kernels.count_trigrams, layout), layout)
-    counts = trigrams.union(_added(_with_layout(trigrams, kernels.count_margins, layout), layout))
+    trigrams = keep(_added(_with_layout(rows, kernels.count_trigrams, layout), layout))
+    counts = trigrams.union(keep(_added(_with_layout(trigrams, kernels.count_margins, layout), layout)))
     ends = _with_layout(counts.where(f"kind <> {CONTEXTS}"), kernels.count_hashed_ends, layout)
-    counts = counts.union(stage(ends.groupBy("shard").applyInArrow(kernels.share_unigrams, kernels.COUNT_BLOCKS)))
+    homes = spread_by(ends, ["shard"], layout.value.n_shards).groupBy("shard")
+    counts = counts.union(keep(homes.applyInArrow(kernels.share_unigrams, kernels.COUNT_BLOCKS)))
     return LanguageModel(counts, layout, context.broadcast(_smoothing(counts, layout, seen.words)))
 
 
@@ -110,11 +111,11 @@ def judge_out_of_fold(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9
     All texts fall into ``folds`` by their hash, copies together. Each fold is scored by the model of the trusted
     texts in the others. More folds give each model more of the trusted text, and take that much more counting.
     """
-    fold = f"pmod(hash({TEXT}), {folds})"
-    surprisals = [
-        _mean_surprisals(docs.where(f"{fold} = {number}"), train(trusted.where(f"{fold} <> {number}")))
-        for number in range(folds)
-    ]
+    fold, surprisals = f"pmod(hash({TEXT}), {folds})", []
+    for number in range(folds):
+        with passing_stages() as keep:
+            model = train(trusted.where(f"{fold} <> {number}"), keep=keep)
+            surprisals.append(_mean_surprisals(docs.where(f"{fold} = {number}"), model))
     return _ranked(docs, union_all(surprisals), quantile)
 
 
@@ -219,4 +220,4 @@ def _added(blocks: DataFrame, layout: Broadcast) -> DataFrame:
         return kernels.add_blocks(layout.value, key[0].as_py(), key[1].as_py(), batches)
 
     shards = spread_by(blocks, ["shard"], layout.value.n_shards).groupBy("shard", "kind")
-    return stage(shards.applyInArrow(add, kernels.COUNT_BLOCKS))
+    return shards.applyInArrow(add, kernels.COUNT_BLOCKS)
