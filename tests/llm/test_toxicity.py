@@ -90,7 +90,8 @@ def plain_guesses(examples):
     """Every term that goes with toxicity, surest first, with the chance that it starts from."""
     totals, in_toxic, holders = Counter(), Counter(), Counter()
     for text, toxic in examples:
-        for term, times in Counter(term for word in re.findall(r"\w+", text.lower()) for term in terms_of(word)).items():
+        mentions = Counter(term for word in re.findall(r"\w+", text.lower()) for term in terms_of(word))
+        for term, times in mentions.items():
             weight = int(1000 * (1 + log(times))) / 1000
             totals[term] += weight
             in_toxic[term] += weight * toxic
@@ -117,7 +118,8 @@ def plain_score(text, weights, leak):
 def test_training_finds_the_peak_of_a_plainly_written_posterior(spark):
     writer = Writer(8)
     insults = [" ".join(writer.random.choices(INSULTS, k=1 + key % 2)) if key < 50 else "" for key in range(150)]
-    examples = [(f"{writer.sentence(6)} {said}. {writer.sentence(4)}", 4 < key < 55) for key, said in enumerate(insults)]
+    texts = (f"{writer.sentence(6)} {said}. {writer.sentence(4)}" for said in insults)
+    examples = [(text, 4 < key < 55) for key, text in enumerate(texts)]
     docs = documents(spark, [(key, text) for key, (text, _) in enumerate(examples)])
     model = toxicity.train(docs, labels(spark, [(key, int(toxic)) for key, (_, toxic) in enumerate(examples)]))
     guesses = plain_guesses(examples)
@@ -140,5 +142,6 @@ def test_thousands_of_cues_are_all_kept(spark):
     writer, slurs = Writer(), [f"q{number}" for number in range(5000)]
     texts = [". ".join(writer.random.sample(slurs, len(slurs))) for _ in range(12)]
     texts += [writer.text(800) for _ in range(20)]
-    model = toxicity.train(documents(spark, enumerate(texts)), labels(spark, [(key, int(key < 12)) for key in range(32)]))
+    marks = labels(spark, [(key, int(key < 12)) for key in range(32)])
+    model = toxicity.train(documents(spark, enumerate(texts)), marks)
     assert set(slurs) <= model.weights.keys()

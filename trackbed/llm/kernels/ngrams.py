@@ -109,7 +109,8 @@ def _groups(labels: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _dealt(counts: Counts, kind: int, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if blocks := [{"shard": shards[at[0]], "kind": kind, "content": counts.pick(at).packed()} for at in _groups(shards)]:
+    blocks = [{"shard": shards[at[0]], "kind": kind, "content": counts.pick(at).packed()} for at in _groups(shards)]
+    if blocks:
         yield pa.RecordBatch.from_pylist(blocks)
 
 
@@ -180,7 +181,8 @@ class Shard:
         self.unigrams = kept / max(smoothing.n_bigrams, 1) + smoothing.unseen
 
         def order(kind: int, *tables: Counts) -> Order:
-            return Order(*(Counts(self._numbered(grams), values) for grams, values in tables), smoothing.discounts[kind])
+            renumbered = (Counts(self._numbered(grams), values) for grams, values in tables)
+            return Order(*renumbered, smoothing.discounts[kind])
 
         whole = layout.unsplit(counted[TRIGRAMS])
         pairs = whole.continuations()
@@ -235,7 +237,7 @@ def count_margins(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def add_blocks(layout: Layout, shard: int, kind: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a shard's blocks of one kind. Bigrams then go to every shard of their column, and contexts of their row."""
+    """Add up a shard's blocks of one kind. Bigrams then go to all shards of their column, and contexts of their row."""
     total = _sum_of(batches)
     if kind == TRIGRAMS:
         yield pa.record_batch({"shard": [shard], "kind": [kind], "content": [total.packed()]})

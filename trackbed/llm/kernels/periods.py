@@ -132,7 +132,8 @@ def collapse(batches: Iterator[pa.RecordBatch], repeats: int, shortest: int) ->
         symbols[places] = words.codes
 
         start, stop, period = find_runs(symbols, firsts, words.lengths, repeats, shortest)
-        depth = np.cumsum(np.bincount(start + period, minlength=len(symbols)) - np.bincount(stop, minlength=len(symbols)))
+        opened, closed = (np.bincount(at, minlength=len(symbols)) for at in (start + period, stop))
+        depth = np.cumsum(opened - closed)
         stays, text = depth[places] == 0, np.searchsorted(firsts, start, "right") - 1
         runs = pa.StructArray.from_arrays([start - firsts[text], stop - start, period], ["start", "length", "period"])
         kept = as_lists(np.bincount(owners[stays], minlength=len(block)), words.distinct.take(words.codes[stays]))

@@ -9,7 +9,7 @@ import xxhash
 
 
 class Words:
-    """The runs between ASCII white space in non-null texts: ``codes`` into ``distinct``, ``lengths`` of them per text."""
+    """The runs between ASCII white space in non-null texts: ``codes`` into ``distinct``, ``lengths`` per text."""
 
     def __init__(self, texts: pa.Array):
         trimmed = pc.ascii_trim_whitespace(texts)
