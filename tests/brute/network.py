@@ -78,7 +78,8 @@ class Network(Base):
                 late = any(row["response_id"] < key and row["fetched_at"] - time > timedelta(1) for row in responses)
                 for element in entries(response) or []:
                     if response["request"] == "catalogue":
-                        listings |= {(one["ref"], key, time, late) for one in element.get("members", []) if "ref" in one}
+                        members = element.get("members", [])
+                        listings |= {(member["ref"], key, time, late) for member in members if "ref" in member}
                     elif response["request"] == "route" and element.get("type") == "relation" and "id" in element:
                         fetches.add((element["id"], key, time, late))
         pairs = [(a, b) for a in listings for b in fetches if a[0] == b[0] and a[2] <= b[2] <= a[2] + timedelta(7)]

@@ -29,7 +29,7 @@ def best_division(x, z):
 
 
 def wrapped_triangles(sites):
-    """The Delaunay triangles of sites in general position: on each edge, the site that sees it under the widest angle."""
+    """The Delaunay triangles of sites in general position: on each edge, the site that sees it at the widest angle."""
     spots = np.array([complex(x, y) for x, y, _ in sites])
     if len(spots) < 3:
         return []
@@ -63,14 +63,16 @@ class Surfaces(Base):
         rows, noise = [], {row[:2] for row in self.lidar_outliers() if row[2] < row[3]}
         for sheet, cloud in self.sheets().items():
             rows += [(sheet, seq, "no_height", None) for seq, *_, z in cloud if not z]
-            usable = [(seq, (floor(x / 5), floor(y / 5)), z) for seq, x, y, z in cloud if z and (sheet, seq) not in noise]
+            placed = ((seq, (floor(x / 5), floor(y / 5)), z) for seq, x, y, z in cloud)
+            usable = [(seq, cell, z) for seq, cell, z in placed if z and (sheet, seq) not in noise]
             surface = {cell: min(z for *_, z in held) for cell, held in grouped(usable, lambda point: point[1]).items()}
             objects = set()
             for radius in (1, 2, 4):
                 window = list(product(range(-radius, radius + 1), repeat=2))
                 for pick in (min, max):
                     surface = {
-                        (x, y): pick(surface.get((x + dx, y + dy), z) for dx, dy in window) for (x, y), z in surface.items()
+                        (x, y): pick(surface.get((x + dx, y + dy), z) for dx, dy in window)
+                        for (x, y), z in surface.items()
                     }
                 objects |= {seq for seq, cell, z in usable if z - surface[cell] > radius}
             rows += [(sheet, seq, "object" if seq in objects else "ground", surface[cell]) for seq, cell, _ in usable]
@@ -81,7 +83,8 @@ class Surfaces(Base):
         """Per level, its segments as pairs of ``(side, position)``."""
         tiles, nodes, segments = Tiles(self.table("dmr_tiles")), set(), defaultdict(list)
         for west, south, east, north in map(footprint, tiles.tiles):
-            nodes.update(product(range(ceil(west / 5), floor(east / 5) + 1), range(ceil(south / 5), floor(north / 5) + 1)))
+            columns, rows = (range(ceil(low / 5), floor(high / 5) + 1) for low, high in ((west, east), (south, north)))
+            nodes.update(product(columns, rows))
         heights = {(i, j): tiles.samples(5 * i, 5 * j)[0][1] for i, j in nodes}
 
         def crossing(level, *ends):

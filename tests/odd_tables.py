@@ -385,8 +385,8 @@ class OddRailway:
         waits = [(53, week), (53, timedelta(6)), (54, week + tick), (55, timedelta(0)), (55, -tick), (1, timedelta(6))]
         members = [member("way", 3, self.mapped(self.branch))]
         return [
-            (100 + n, MONDAY + timedelta(3) + wait, "route", 200, body(*[element("relation", key, members=members)] * 2))
-            for n, (key, wait) in enumerate(waits)
+            (n, MONDAY + timedelta(3) + wait, "route", 200, body(*[element("relation", key, members=members)] * 2))
+            for n, (key, wait) in enumerate(waits, 100)
         ]
 
     def further_surveys(self):

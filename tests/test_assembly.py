@@ -86,7 +86,7 @@ def test_overlapping_and_side_by_side_axes_give_one_line(tight, table, tmp_path)
     assert [row.status for row in report] == ["whole", "whole", "gap", "partial", "not_surveyed", "not_mapped"]
     assert report[2].max_joint_m == pytest.approx(200)
     used = sorted_rows(database.read("assembled_pieces").where("relcislo = 1"), "piece_no", "path")
-    assert [path for _, path in used] == ["runs on before the start", "overlaps it, drawn backwards", "misses by a metre"]
+    assert [path for _, path in used] == [list(axes)[number] for number in (0, 1, 5)]
     lines = {row["relcislo"]: points(row["geom"]) for row in database.read("assembled_lines").toArrow().to_pylist()}
     assert (lines[1][0], lines[1][-1]) == (at(0, 0), at(996, 0))
     assert all(0 < after[0] - before[0] <= 15 and after[2] == 300 for before, after in pairwise(lines[1]))

@@ -1,4 +1,4 @@
-"""Derived tables know what they were built from, and an update costs what has changed since. The far routes are made up."""
+"""Derived tables know what they were built from, and an update costs what has changed. The far routes are made up."""
 
 import shutil
 
@@ -38,7 +38,8 @@ def copied(derived, tmp_path):
 
 @pytest.fixture
 def nothing_new(odd):
-    responses, files, deliveries = (odd.read(name).limit(0) for name in ("osm_responses", "source_files", "route_deliveries"))
+    names = "osm_responses", "source_files", "route_deliveries"
+    responses, files, deliveries = (odd.read(name).limit(0) for name in names)
     return responses, odd.read("border_rings"), files, deliveries
 
 
@@ -47,7 +48,7 @@ def test_a_copy_serves_its_snapshots(copied):
     assert "ExistingRDD" not in plan_of(views.run_sql(copied, "SELECT * FROM even_processed_routes_line_dmr"))
 
 
-def test_an_update_takes_in_what_other_jobs_changed_and_leaves_all_current(copied, odd, expected, nothing_new, monkeypatch):
+def test_an_empty_update_takes_in_what_other_jobs_changed(copied, odd, expected, nothing_new, monkeypatch):
     route_refresh.refresh_lines(copied, odd.read("route_deliveries"), "delivered")
     assert stale(copied) == set(KEPT)
     update.update_database(copied, *nothing_new, "empty")
@@ -72,6 +73,18 @@ def test_a_later_write_to_a_stale_table_does_not_make_it_current(copied, odd):
     assert stale(copied) == {TAGS, update.RUNS}
 
 
+def test_a_refresh_keeps_to_the_swapped_axes_of_its_snapshot(database, odd):
+    database.copy_from(odd, LINES)
+    freshness.publish(database, update.MARKS, lambda: database.read(update.MARKS), "start")
+    snapshots.snapshot_coarse_profiles(database, "start", flip=True)
+    database.copy_from(odd, "dtm_tiles")
+    update.refresh_derived(database, "refresh")
+    refreshed = sorted_rows(database.read("route_lines_dtm"))
+    assert database["route_lines_dtm"].has("refresh")
+    assert refreshed == sorted_rows(snapshots.snapshot_coarse_profiles(database, "flipped", flip=True))
+    assert refreshed != sorted_rows(snapshots.snapshot_coarse_profiles(database, "plain"))
+
+
 def test_ten_times_the_routes_add_little_to_a_small_update(spark, odd, table, tmp_path):
     session, costs = spark.newSession(), []
     # Vectored reads pass by the file system's counters.
@@ -83,7 +96,8 @@ def test_ten_times_the_routes_add_little_to_a_small_update(spark, odd, table, tm
         odd.read("source_files").limit(0),
         table("route_deliveries", [(1, 1, MONDAY, [measured([at(0, 0), at(50, 0)])])], session),
     )
-    far = f"transform(sequence(1, 20), n -> struct({X0} + 9e4 + hash(id, n) / 1e6 AS x, {Y0} + hash(n, id) / 1e6 AS y, 1D AS z))"
+    vertex = f"struct({X0} + 9e4 + hash(id, n) / 1e6 AS x, {Y0} + hash(n, id) / 1e6 AS y, 1D AS z)"
+    far = "id AS relcislo", f"transform(sequence(1, 20), n -> {vertex}) AS geom", "id AS mark"
 
     def bytes_read():
         return sum(counter.getBytesRead() for counter in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
@@ -91,7 +105,7 @@ def test_ten_times_the_routes_add_little_to_a_small_update(spark, odd, table, tm
     for size in (3_000, 30_000):
         database = Database(session, str(tmp_path / str(size)))
         database.copy_from(odd, "osm_data_index")
-        routes = session.range(1000, 1000 + size, numPartitions=1).selectExpr("id AS relcislo", f"{far} AS geom", "id AS mark")
+        routes = session.range(1000, 1000 + size, numPartitions=1).selectExpr(*far)
         database[LINES].replace(routes, "old")
         freshness.publish(database, update.MARKS, lambda: routes, "old")
         freshness.publish(database, TAGS, lambda: database.read(TAGS), "old")

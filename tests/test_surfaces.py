@@ -20,6 +20,8 @@ from trackbed.operators import triangulation
 from trackbed.operators.segmentation import best_sections
 from trackbed.plans.contours import Contours
 
+GRADES = st.lists(st.tuples(st.integers(1, 25), st.integers(-3, 3)), min_size=1, max_size=5)
+
 
 def with_limits(spark, **limits):
     session = spark.newSession()
@@ -43,7 +45,7 @@ def assert_delaunay(sites, triangles):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 25), st.integers(-3, 3)), min_size=1, max_size=5), st.sampled_from([0, 0.1, 1]))
+@given(GRADES, st.sampled_from([0, 0.1, 1]))
 def test_one_block_equals_exhaustive_search(grades, noise):
     z = np.cumsum([0, *(grade / 8 for length, grade in grades for _ in range(length))])
     x, z = np.arange(len(z), dtype=float), z + noise * np.random.default_rng(1).standard_normal(len(z))
@@ -56,8 +58,9 @@ def test_sections_longer_than_a_block_equal_exhaustive_search(spark, block_rows)
     random = np.random.default_rng(3)
     x = np.cumsum(random.uniform(5, 15, 150))
     shapes = [0.01 * x, np.abs(x - 700) / 200, 3 * np.sin(x / 90) + random.normal(0, 0.2, 150), x[:1], x[:26]]
-    rows = [(key, number, x[number].item(), z.item()) for key, shape in enumerate(shapes) for number, z in enumerate(shape)]
-    points = with_limits(spark, blockRows=block_rows).createDataFrame(rows, "key int, number bigint, x double, z double")
+    rows = [(key, n, x[n].item(), z.item()) for key, shape in enumerate(shapes) for n, z in enumerate(shape)]
+    session = with_limits(spark, blockRows=block_rows)
+    points = session.createDataFrame(rows, "key int, number bigint, x double, z double")
     wanted = [(key, *section) for key, z in enumerate(shapes) for section in best_division(x[: len(z)], z)]
     assert sorted_rows(best_sections(points.coalesce(1), ["key"], 1.0)) == wanted and wanted[0] == (0, 0, 149)
 
@@ -69,7 +72,7 @@ def test_roofs_and_noise_go_but_an_embankment_stays(tight, table, tmp_path):
         return ("low_noise", -30) if (col, row) == (12, 22) else ("ground", min(max(7 - abs(col - 32), 0), 4))
 
     cells = list(product(range(45), range(30)))
-    rows = [("A", seq, 5.0 * col, 5.0 * row, 300 + row / 10 + planted(col, row)[1]) for seq, (col, row) in enumerate(cells)]
+    rows = [("A", n, 5.0 * col, 5.0 * row, 300 + row / 10 + planted(col, row)[1]) for n, (col, row) in enumerate(cells)]
     database, points = Database(tight, str(tmp_path)), table("lidar_points", rows + rows[:9], tight)
     kinds = [planted(*cell)[0] for cell in cells]
     assert sorted_rows(layers.classify_ground(database, points, "one"), "seq", "kind") == list(enumerate(kinds))
@@ -120,7 +123,7 @@ def test_a_sheet_cut_into_parts_has_the_same_mesh_and_reproduces_a_plane(spark,
         "lake": [(900.0, 30.0), *(site for site in scattered if dist(site, (50, 50)) > 25)],
         "line": [(float(n), 2.0 * n) for n in range(40)],
     }
-    rows = [(name, seq, x, y, 300 + x / 7 - y / 3) for name, sites in sheets.items() for seq, (x, y) in enumerate(sites)]
+    rows = [(name, n, x, y, 300 + x / 7 - y / 3) for name, sites in sheets.items() for n, (x, y) in enumerate(sites)]
     session = with_limits(spark, meshSites=20, taskRows=200)
     database = Database(session, str(tmp_path))
     heights = rows_of(layers.mesh_terrain(database, table("lidar_points", rows, session), "one").toArrow())
@@ -134,4 +137,5 @@ def test_a_sheet_cut_into_parts_has_the_same_mesh_and_reproduces_a_plane(spark,
     assert known["lattice"] == 16 * 16 and known["lake"] > 1500 and not known["line"]
     corners = {name: (min(x for x, _ in sites), max(y for _, y in sites)) for name, sites in sheets.items()}
     for name, row, col, z in heights:
-        assert z is None or z == pytest.approx(300 + (corners[name][0] + 5 * col) / 7 - (corners[name][1] - 5 * row) / 3, 1e-12)
+        x, y = corners[name][0] + 5 * col, corners[name][1] - 5 * row
+        assert z is None or z == pytest.approx(300 + x / 7 - y / 3, 1e-12)

@@ -22,11 +22,12 @@ def test_crossings_on_a_lattice_are_exact_and_the_pieces_make_up_the_ways(spark,
     random = Random(5)
 
     def lattice(step):
-        return [[(14 + step * random.randrange(6), 50 + step * random.randrange(6)) for _ in range(4)] for _ in range(9)]
+        spots = [(14 + step * random.randrange(6), 50 + step * random.randrange(6)) for _ in range(36)]
+        return [spots[first : first + 4] for first in range(0, 36, 4)]
 
     on_diagonal = 16.0005, 16.0005
     lines = [*lattice(2**-12), *lattice(1e-4), None, [(15.0, 50.0)] * 2, [(16.0, 16.0), (16.001, 16.001)]]
-    lines += [[(on_diagonal[0], nextafter(on_diagonal[1], toward)), (16.0, 16.001 + toward / 1e5)] for toward in (0, 99)]
+    lines += [[(on_diagonal[0], nextafter(on_diagonal[1], to)), (16.0, 16.001 + to / 1e5)] for to in (0, 99)]
     lines += [[on_diagonal, (16.001, 16.0)]]
     ways = table("osm_ways", [(key, None, None, None, key, None, None, line) for key, line in enumerate(lines)])
     database = Database(spark, str(tmp_path), {"osm_ways": ways})

@@ -19,13 +19,17 @@ class Derivations:
     def __init__(self, tables: Tables, lines: DataFrame | None = None, index: Callable | None = None):
         self._tables, self._lines = tables, tables.read("processed_routes_line") if lines is None else lines
         self._index = index or once(lambda: speeds.way_index(tables.read("osm_ways")))
-        self.even, self.of = once(lambda: routes.even_lines(self._lines)), once(self._compute)
+        self.even, self._computed = once(lambda: routes.even_lines(self._lines)), once(self._compute)
+
+    def of(self, name: str, axes: str = "") -> DataFrame:
+        """The rows of a derived table. For the coarse terrain, ``axes`` may be 'flipped'."""
+        return self._computed(name, axes == "flipped")
 
     def only(self, keys: Keys) -> Derivations:
         """The same for some routes, without reading the lines of any other."""
         return Derivations(self._tables, keys.pick(self._lines), self._index)
 
-    def _compute(self, name: str) -> DataFrame:
+    def _compute(self, name: str, flip: bool) -> DataFrame:
         lines, other = self._lines, self._tables.read(SOURCES[name][1])
 
         def points() -> DataFrame:
@@ -48,6 +52,6 @@ class Derivations:
             case "even_route_lines_dmr":
                 return profiles.profile_lines(profiles.even_fine_profile(points(), other))
             case "route_lines_dtm":
-                return profiles.profile_lines(profiles.coarse_profile(lines, other))
+                return profiles.profile_lines(profiles.coarse_profile(lines, other, flip))
             case _:
-                return profiles.profile_lines(profiles.even_coarse_profile(self.even().points(), other))
+                return profiles.profile_lines(profiles.even_coarse_profile(self.even().points(), other, flip))

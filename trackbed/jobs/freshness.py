@@ -53,10 +53,16 @@ def is_current(database: Database, name: str) -> bool:
     return unseen is not None and all(rows is not None and rows.isEmpty() for rows in touched)
 
 
-def declare_current(database: Database, name: str, step: str) -> None:
+def options_of(database: Database, name: str) -> dict[str, str]:
+    """The options that a derived table was published with, which a refresh must keep to."""
+    return {key: value for key, value in _built_from(database, name).items() if key not in SOURCES[name]}
+
+
+def declare_current(database: Database, name: str, step: str, **options: str) -> None:
     """Record that the write of a derived table by ``step``, which is to follow, takes in all of its sources."""
     if not database.links(*SOURCES[name]):
-        _declare(database, name, step, {source: ["", *_steps(database, source)][-1] for source in SOURCES[name]})
+        latest = {source: ["", *_steps(database, source)][-1] for source in SOURCES[name]}
+        _declare(database, name, step, latest | options)
 
 
 def declare_following(database: Database, name: str, source: str, step: str) -> None:
@@ -71,10 +77,10 @@ def declare_following(database: Database, name: str, source: str, step: str) ->
         _declare(database, name, step, seen | {source: step} if follows else seen)
 
 
-def publish(database: Database, name: str, compute: Callable[[], DataFrame], step: str) -> DataFrame:
+def publish(database: Database, name: str, compute: Callable[[], DataFrame], step: str, **options: str) -> DataFrame:
     """``Database.publish`` for a derived table that is computed from its sources as they are now."""
     if not database[name].has(step):
-        declare_current(database, name, step)
+        declare_current(database, name, step, **options)
     return database.publish(name, compute, step)
 
 

@@ -16,7 +16,7 @@ from trackbed.runtime import stage
 
 
 def assemble_lines(database: Database, tracks: DataFrame, elements: DataFrame, run: str) -> DataFrame:
-    """Write each catalogued route's ``assembled_lines`` and their ``assembled_pieces``, and return how they came out."""
+    """Write the catalogued routes' ``assembled_lines`` and ``assembled_pieces``, and return how each came out."""
     assembly = cache(lambda: Assembly(tracks, elements, database.read("osm_data_index")))
     database.publish("assembled_pieces", lambda: assembly().pieces, run)
     database.publish("assembled_lines", lambda: assembly().lines(), run)

@@ -40,7 +40,8 @@ def snapshot_coarse_profiles(database: Database, run: str, even: bool = False, f
             return profiles.profile_lines(profiles.even_coarse_profile(routes.even_lines(lines).points(), tiles, flip))
         return profiles.profile_lines(profiles.coarse_profile(lines, tiles, flip))
 
-    return freshness.publish(database, "even_route_lines_dtm" if even else "route_lines_dtm", repair, run)
+    name = "even_route_lines_dtm" if even else "route_lines_dtm"
+    return freshness.publish(database, name, repair, run, **({"axes": "flipped"} if flip else {}))
 
 
 def refresh_fine_profiles(database: Database, run: str) -> None:

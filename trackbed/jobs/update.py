@@ -53,12 +53,13 @@ def refresh_derived(database: Database, run: str) -> None:
         if database[name].has(run) or unseen == {}:
             return
         touched = [touched_by(source, *steps) for source, steps in (unseen or {}).items()]
+        options = freshness.options_of(database, name)
         if unseen is None or any(keys is None for keys in touched):
-            freshness.publish(database, name, partial(everything.of, name), run)
+            freshness.publish(database, name, partial(everything.of, name, **options), run, **options)
             return
         affected, seen = stage_measured(union_all(touched).distinct())
-        fresh = everything.only(Keys(affected)).of(name) if seen.count else database.read(name).limit(0)
-        freshness.declare_current(database, name, run)
+        fresh = everything.only(Keys(affected)).of(name, **options) if seen.count else database.read(name).limit(0)
+        freshness.declare_current(database, name, run, **options)
         _replace_routes(database[name], fresh, affected, run)
 
     refresh(MARKS)

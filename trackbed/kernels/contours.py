@@ -107,17 +107,20 @@ def _fragments(
     local = low + share[:, None] * (high - low)
     steps = np.append(np.hypot(*np.diff(local, axis=0).T), 0)
     steps[lasts] = 0
-    least = np.minimum.reduceat((sides[:, 0] * span + sides[:, 1]) * len(sides) + np.arange(len(sides)), firsts) % len(sides)
+    ranks = (sides[:, 0] * span + sides[:, 1]) * len(sides) + np.arange(len(sides))
+    least = np.minimum.reduceat(ranks, firsts) % len(sides)
+    numbers, (xs, ys) = sides + 2 * origin, (spacing * (origin + local)).T
     on_edge = (sides % (span - 2) == 0).any(1)
     named = {"start": firsts, "end": lasts, "side": least}
     return pa.record_batch(
         {
             "level": levels,
-            **{f"{name}_{axis}": sides[at, n] + 2 * origin[n] for name, at in named.items() for n, axis in enumerate("ij")},
+            **{f"{name}_{axis}": numbers[at, n] for name, at in named.items() for n, axis in enumerate("ij")},
             "side_at": least - firsts,
             "n_segments": counts - 1,
             "length_m": spacing * np.add.reduceat(steps, firsts),
             "is_whole": ~(on_edge[firsts] | on_edge[lasts]),
-            **{name: lists_of(pa.array(spacing * (origin[n] + local[:, n])), counts) for n, name in enumerate(("xs", "ys"))},
+            "xs": lists_of(pa.array(xs), counts),
+            "ys": lists_of(pa.array(ys), counts),
         }
     )

@@ -17,7 +17,7 @@ def triangulate(xs: list[int], ys: list[int]) -> dict[tuple[int, int], int]:
     """For sites in order of x and then y, the third corner of the triangle on the left of each directed edge.
 
     Each site in turn is joined to the hull edges that it sees, and digs on through the triangles whose circle holds it.
-    The arithmetic is exact. A site on a circle counts as outside, which settles ties alike in every subset of the sites.
+    The arithmetic is exact. A site on a circle counts as outside, which settles ties alike in every subset of sites.
     """
     apex, lower, upper = {}, [], []
     for new, (x, y) in enumerate(zip(xs, ys)):
@@ -97,7 +97,9 @@ def _circles_inside(corners: np.ndarray, low: np.ndarray, high: np.ndarray) -> n
     return is_sound & ((low < centre - reach) & (centre + reach < high)).all(1)
 
 
-def _rows(sites: pa.Table, points: np.ndarray, triangles: np.ndarray, still_open: np.ndarray, fence: np.ndarray) -> pa.Table:
+def _rows(
+    sites: pa.Table, points: np.ndarray, triangles: np.ndarray, still_open: np.ndarray, fence: np.ndarray
+) -> pa.Table:
     def at(numbers: np.ndarray) -> pa.StructArray:
         return pa.StructArray.from_arrays(list(points[numbers.ravel()].T.copy()), ["x", "y", "z"])
 

@@ -18,7 +18,7 @@ def eroded(heights: np.ndarray, radius: int) -> np.ndarray:
 
 
 def block_opener(radii: Sequence[int]) -> Callable[[pa.Table], pa.Table]:
-    """The function that gives a block's own cells their ``levels`` after each opening. Its margin only lends heights."""
+    """The function that gives a block's own cells their ``levels`` after each opening. Its margin lends heights."""
 
     def open_block(cells: pa.Table) -> pa.Table:
         place = tuple(index - index.min() for index in (cells[name].to_numpy() for name in ("cx", "cy")))

@@ -103,11 +103,14 @@ def rooted(forest: DataFrame) -> DataFrame:
     steps = order_chains(_round_trip(arcs)).toDF("arc", "tree", "step").join(arcs, "arc")
     children = stage(
         steps.groupBy(*exprs("arc div 2 AS edge", "tree")).agg(
-            *exprs("min(step) + 1 AS entry", "max(step) + 1 AS exit", "min_by(head, step) AS node", "min_by(tail, step) AS parent")
+            *exprs("min(step) + 1 AS entry", "max(step) + 1 AS exit"),
+            *exprs("min_by(head, step) AS node", "min_by(tail, step) AS parent"),
         )
     )
     trees = Lookup.of(children, ["tree"], "min_by(parent, entry) AS root")
-    roots = trees.groups.selectExpr("0L AS entry", "2 * size + 1 AS exit", "root AS node", "tree", "size + 1 AS tree_nodes")
+    roots = trees.groups.selectExpr(
+        "0L AS entry", "2 * size + 1 AS exit", "root AS node", "tree", "size + 1 AS tree_nodes"
+    )
     sized = trees.join(children, salt="edge").selectExpr("* EXCEPT (size, root)", "size + 1 AS tree_nodes")
     return union_all([roots, sized], fill=True)
 
@@ -121,7 +124,8 @@ def _round_trip(arcs: DataFrame) -> DataFrame:
     lots = lots.selectExpr("*", "lead(arc) OVER (PARTITION BY tail, lot ORDER BY arc) AS within")
     around = "PARTITION BY tail ORDER BY lot"
     onward = lots.groupBy("tail", "lot").agg(F.expr("min(arc) AS first"))
-    onward = onward.selectExpr("tail", "lot", f"coalesce(lead(first) OVER ({around}), min(first) OVER ({around})) AS beyond")
+    beyond = f"coalesce(lead(first) OVER ({around}), min(first) OVER ({around}))"
+    onward = onward.selectExpr("tail", "lot", f"{beyond} AS beyond")
     return lots.join(onward, ["tail", "lot"]).selectExpr(
         "arc ^ 1 AS node", "coalesce(within, beyond) AS next", "1 AS weight", "tail AS place"
     )
@@ -142,7 +146,7 @@ def _range_extremes(ranges: DataFrame, values: DataFrame, longest: int) -> DataF
     )
     parts = (
         ranges.selectExpr("node", "tree", "entry", "exit", levels)
-        .selectExpr("node", "tree", "shift", "shiftright(entry - 1, shift) + 1 AS first", "shiftright(exit + 1, shift) - 1 AS last")
+        .selectExpr("*", "shiftright(entry - 1, shift) + 1 AS first", "shiftright(exit + 1, shift) - 1 AS last")
         .where("first <= last")
         .selectExpr("*", f"explode(array_distinct(array(first div {fan}, last div {fan}))) AS group")
     )

@@ -22,7 +22,7 @@ def order_chains(links: DataFrame) -> DataFrame:
     no link ends the chain. A closed chain starts at any of its nodes.
     """
     kind = dict(links.dtypes)
-    schema = f"node {kind['node']}, chain {kind['node']}, offset bigint, next {kind['node']}, weight bigint, place {kind['place']}"
+    schema = "node {node}, chain {node}, offset bigint, next {node}, weight bigint, place {place}".format(**kind)
     links, seen = stage_measured(links.selectExpr("node", "next", "bigint(weight) AS weight", "place"))
     passes, by_place = [], True
     while True:
@@ -45,7 +45,8 @@ def order_chains(links: DataFrame) -> DataFrame:
     ranks = passes.pop().select("node", "chain", "offset")
     for runs in reversed(passes):
         joined = runs.join(ranks.toDF("chain", "whole", "before"), "chain", "left")
-        ranks = stage(joined.selectExpr("node", "coalesce(whole, chain) AS chain", "offset + coalesce(before, 0) AS offset"))
+        within_whole = "coalesce(whole, chain) AS chain", "offset + coalesce(before, 0) AS offset"
+        ranks = stage(joined.selectExpr("node", *within_whole))
     return ranks
 
 

@@ -16,10 +16,10 @@ from trackbed.functions.sql import computed_once, exprs, listed
 from trackbed.kernels import exact
 from trackbed.operators.grid import CELL, cells_along
 from trackbed.operators.lookups import counted_join
-from trackbed.runtime import CELL_ROWS, broadcast_if_small, is_small, stage, stage_measured, union_all
+from trackbed.runtime import CELL_ROWS, broadcast_if_small, is_small, stage, stage_join_side, stage_measured, union_all
 
-# A crowded cell splits 8 by 8, as long as that spares at least half of the pairs.
-_SPLIT_BITS = 3
+# A crowded cell splits 8 by 8, a few times over, unless that multiplies its pairs by more than this.
+_SPLIT, _MOST_SPLITS, _SPLIT_PAIRS = 8, 4, 1.25
 
 # Pairs have the ends a, b and c, d. These are the corners of their four triangles.
 _TRIANGLES = ("abc", "abd", "cda", "cdb")
@@ -34,9 +34,9 @@ def meetings(segments: DataFrame, cell: float) -> DataFrame:
     with its middle ``x, y`` and its length ``shared``; 'touch' if they meet at an end of one; or else 'cross'.
     ``start`` and ``stop`` are the ends of what they share. Segments of no length are skipped.
     """
-    sizes = {axis: f"greatest(least(a{axis}, b{axis}), least(c{axis}, d{axis}))" for axis in "xy"}
+    lows = {axis: f"greatest(least(a{axis}, b{axis}), least(c{axis}, d{axis}))" for axis in "xy"}
     boxes_meet = " AND ".join(
-        f"{low} <= least(greatest(a{axis}, b{axis}), greatest(c{axis}, d{axis}))" for axis, low in sizes.items()
+        f"{low} <= least(greatest(a{axis}, b{axis}), greatest(c{axis}, d{axis}))" for axis, low in lows.items()
     )
     signs = [f"signum(areas[{first}]) * signum(areas[{first + 1}])" for first in (0, 2)]
     in_line = "areas[0] = 0 AND areas[1] = 0"
@@ -81,7 +81,8 @@ def cut_lines(segments: DataFrame, met: DataFrame) -> DataFrame:
     drawn = segments.where("ax <> bx OR ay <> by")
     own = drawn.selectExpr("*", "stack(2, ax, ay, bx, by) AS (x, y)", "false AS is_cut")
     marks = own.unionByName(drawn.join(cuts, ["line_id", "idx"]).selectExpr("*", "true AS is_cut"))
-    along = f"CASE WHEN x = ax AND y = ay THEN -1 WHEN x = bx AND y = by THEN double('inf') ELSE {past_segment_start('x', 'y')} END"
+    at_ends = "WHEN x = ax AND y = ay THEN double('-inf') WHEN x = bx AND y = by THEN double('inf')"
+    along = f"CASE {at_ends} ELSE {past_segment_start('x', 'y')} END"
     in_order = "PARTITION BY line_id ORDER BY idx, along, x, y"
     # A vertex comes with both its segments and with any cut there. Equal points in a row make one stop.
     stops = (
@@ -120,28 +121,31 @@ def _area(corners: str) -> tuple[str, str]:
 
 def _neighbours(segments: DataFrame, cell: float) -> DataFrame:
     """The pairs of segments that pass a common cell, once for each such cell."""
-    most, place, levels = CELL_ROWS.of(segments), ["level", *CELL], []
-    filed = stage(cells_along(segments, cell))
-    crowds, seen = _crowds(filed, most)
-    while seen.count:
-        hinted = broadcast_if_small(crowds, seen.count)
-        finer = cells_along(filed.join(hinted, CELL, "semi").drop(*CELL).distinct(), cell / 2**_SPLIT_BITS)
-        inside = F.expr(f"cx >> {_SPLIT_BITS} = parent_x AND cy >> {_SPLIT_BITS} = parent_y")
-        finer = stage(finer.join(hinted.selectExpr("cx AS parent_x", "cy AS parent_y"), inside, "semi"))
-        if 2 * (_crowds(finer, 1)[1].pairs or 0) > seen.pairs and cell < 2**-16:
+    filed, levels, has_crowds = stage(cells_along(segments, cell)), [], False
+    while len(levels) < _MOST_SPLITS:
+        crowds, seen = stage_measured(filed.groupBy(*CELL).count().where(f"count > {CELL_ROWS.of(filed)}"))
+        if not seen.count:
             break
-        levels.append(filed.join(hinted, CELL, "anti"))
-        filed, cell = finer, cell / 2**_SPLIT_BITS
-        crowds, seen = _crowds(filed, most)
-    entries = (
-        rows.selectExpr(f"{level} AS level", *CELL, f"struct(line_id, idx, {listed(SEGMENT)})")
-        for level, rows in enumerate([*levels, filed])
-    )
-    entries, counted = stage_measured(union_all(rows.toDF(*place, "one") for rows in entries))
-    is_light = is_small(entries, counted.count) and not seen.count
+        has_crowds, cell = True, cell / _SPLIT
+        kept, filed = _split(filed, broadcast_if_small(crowds, seen.count), cell)
+        levels.append(kept)
+    place, entry = ["level", *CELL], f"struct(line_id, idx, {listed(SEGMENT)}) AS one"
+    entries = union_all(rows.selectExpr(f"{n} AS level", *CELL, entry) for n, rows in enumerate([*levels, filed]))
+    is_light = not has_crowds and is_small(entries, entries.count())
     pairs = counted_join(entries, entries.toDF(*place, "other"), place, is_light, condition="one < other")
-    return pairs.selectExpr("one.*", "other.*").toDF("line_a", "idx_a", *SEGMENT, "line_b", "idx_b", "cx", "cy", "dx", "dy")
+    return pairs.select("one.*", "other.*").toDF("line_a", "idx_a", *SEGMENT, "line_b", "idx_b", "cx", "cy", "dx", "dy")
+
 
+def _split(filed: DataFrame, crowds: DataFrame, finer: float) -> tuple[DataFrame, DataFrame]:
+    """The entries that stay in their cells, and those of the crowded cells that are worth splitting, filed anew.
 
-def _crowds(filed: DataFrame, most: int):
-    return stage_measured(filed.groupBy(*CELL).count().where(f"count > {most}"), pairs="sum(double(count) * count)")
+    Copies of one line, or lines through one point, would only meet again in the parts. Their cells stay and are salted.
+    """
+    whole = ["whole_x", "whole_y"]
+    parts = cells_along(filed.join(crowds, CELL, "semi").drop(*CELL).distinct(), finer)
+    parts = parts.selectExpr("*", *(f"floor(c{axis} / {_SPLIT}) AS whole_{axis}" for axis in "xy"))
+    parts = stage(parts.join(crowds.toDF(*whole, "crowd"), whole))
+    sizes = parts.groupBy(*whole, "crowd", *CELL).count()
+    pairs = sizes.groupBy(*whole, "crowd").agg(F.expr("sum(pow(count, 2)) AS n"))
+    worthwhile = stage_join_side(pairs.where(f"n <= {_SPLIT_PAIRS} * pow(crowd, 2)").select(whole))
+    return filed.join(worthwhile.toDF(*CELL), CELL, "anti"), parts.join(worthwhile, whole, "semi").select(filed.columns)

@@ -21,6 +21,7 @@ from trackbed.kernels import segmentation as kernels
 from trackbed.runtime import BLOCK_ROWS, spread_by, stage, stage_measured
 
 _ARRAYS = ("x", "z", "drops", "slacks")
+_GUESS = "array_repeat(0D, size(points))"
 
 
 def best_sections(points: DataFrame, keys: Sequence[str], penalty: float) -> DataFrame:
@@ -34,7 +35,7 @@ def best_sections(points: DataFrame, keys: Sequence[str], penalty: float) -> Dat
     blocks, seen = stage_measured(
         points.groupBy(*keys, F.expr(f"number div {size} AS block"))
         .agg(*exprs("min(number) AS first", "sort_array(collect_list(struct(number, x, z))) AS points"))
-        .selectExpr(*block, "first", "points.x", "points.z", "array_repeat(0D, size(points)) AS drops", "drops AS slacks"),
+        .selectExpr(*block, "first", "points.x", "points.z", *(f"{_GUESS} AS {name}" for name in ("drops", "slacks"))),
         points="coalesce(sum(size(x)), 0)",
     )
     pending, tasks = blocks.selectExpr(*block, "1L AS reach"), seen.points // size
@@ -49,8 +50,9 @@ def best_sections(points: DataFrame, keys: Sequence[str], penalty: float) -> Dat
 
 def _solved(blocks: DataFrame, pending: DataFrame, block: list[str], penalty: float, tasks: int) -> DataFrame:
     """Solve the ``pending`` blocks, each with the ``reach`` blocks after it in view."""
-    viewers = pending.selectExpr(*block[:-1], "block AS viewer", "reach", "explode(sequence(block, block + reach)) AS block")
-    views = blocks.select(*block, "first", *_ARRAYS).join(viewers, block).drop("block").withColumnRenamed("viewer", "block")
+    in_view = "explode(sequence(block, block + reach)) AS block"
+    viewers = pending.selectExpr("* EXCEPT (block)", "block AS viewer", in_view)
+    views = blocks.select(*block, "first", *_ARRAYS).join(viewers, block).withColumn("block", F.col("viewer"))
     arguments = listed(f"flatten(parts.{name}) AS {name}" for name in _ARRAYS)
     solve = F.arrow_udf(kernels.solver(penalty), from_arrow_type(kernels.SOLUTION)).asNondeterministic()
     return (

@@ -59,7 +59,7 @@ def triangles(points: DataFrame) -> DataFrame:
 
 
 def heights_on_grids(mesh: DataFrame, grids: Lookup) -> DataFrame:
-    """Every cell ``sheet_id, grid_row, grid_col`` of the sheets' ``grids``, with the mesh's ``z`` at its centre or null.
+    """Every cell ``sheet_id, grid_row, grid_col`` of the ``grids``, with the mesh's ``z`` at its centre or null.
 
     A triangle is followed row by row, so a long thin one costs its length in cells and not the area of its box.
     """
@@ -67,12 +67,14 @@ def heights_on_grids(mesh: DataFrame, grids: Lookup) -> DataFrame:
     in_row = [_row_span(*edge, reach) for edge in _EDGES]
     west, east = (f"{pick}({listed(end for ends in in_row for end in ends)})" for pick in ("least", "greatest"))
     weights = [f"({p}.x - x) * ({q}.y - y) - ({p}.y - y) * ({q}.x - x) AS opposite_{p}{q}" for p, q in _EDGES]
-    blend = "a.z + try_divide(opposite_ca * (b.z - a.z) + opposite_ab * (c.z - a.z), opposite_ab + opposite_bc + opposite_ca)"
+    rise = "opposite_ca * (b.z - a.z) + opposite_ab * (c.z - a.z)"
+    blend = f"a.z + try_divide({rise}, opposite_ab + opposite_bc + opposite_ca)"
+    north, south = f"y0 - greatest(a.y, b.y, c.y) - {reach}", f"y0 - least(a.y, b.y, c.y) + {reach}"
     inside = "least(opposite_ab, opposite_bc, opposite_ca) >= 0 AND greatest(opposite_ab, opposite_bc, opposite_ca) > 0"
     beside = f"least({listed(_nearest_on(*edge) for edge in _EDGES)})"
     sampled = (
         grids.join(mesh, salt="a")
-        .selectExpr("*", f"{_centres(f'y0 - greatest(a.y, b.y, c.y) - {reach}', f'y0 - least(a.y, b.y, c.y) + {reach}')} AS grid_row")
+        .selectExpr("*", f"{_centres(north, south)} AS grid_row")
         .selectExpr("*", f"{centre_y('grid_row')} AS y")
         .selectExpr("*", computed_once(f"{west} - {reach} - x0 AS west", f"{east} + {reach} - x0 AS east"))
         .selectExpr("*", f"{_centres('west', 'east')} AS grid_col")
@@ -83,13 +85,15 @@ def heights_on_grids(mesh: DataFrame, grids: Lookup) -> DataFrame:
         .agg(F.expr("min(found).z AS z"))
     )
     rows = grids.groups.selectExpr("sheet_id", "width", "explode(sequence(0, height - 1)) AS grid_row")
-    cells = rows.repartition("sheet_id", "grid_row").selectExpr("* EXCEPT (width)", "explode(sequence(0, width - 1)) AS grid_col")
+    rows = rows.repartition("sheet_id", "grid_row")
+    cells = rows.selectExpr("* EXCEPT (width)", "explode(sequence(0, width - 1)) AS grid_col")
     return cells.join(sampled.hint("merge"), cells.columns, "left")
 
 
 def _in_parts(sites: DataFrame) -> DataFrame:
-    """Number the ``part`` of each site so that every four in a row, and every four of those, fill a box of their own."""
-    ranked = sum_in_order(sites, ["x", "y"], {"rank": "1"}, keys=["sheet_id"]).selectExpr("*", "shiftleft(1L, depth) AS strips")
+    """Number each site's ``part`` so that every four in a row, and every four of those, fill a box of their own."""
+    sites = sites.selectExpr("*", "shiftleft(1L, depth) AS strips")
+    ranked = sum_in_order(sites, ["x", "y"], {"rank": "1"}, keys=["sheet_id"])
     strips = ranked.selectExpr("* EXCEPT (rank)", "(rank - 1) * strips div size AS strip")
     ranked = sum_in_order(strips, ["y", "x"], {"rank": "1"}, keys=["sheet_id", "strip"])
     return ranked.selectExpr("*", "strip * strips + (rank - 1) * strips div (size div strips + 1) AS part")
@@ -104,7 +108,8 @@ def _centres(low: str, high: str) -> str:
 def _row_span(p: str, q: str, reach: str) -> list[str]:
     """The x at which an edge comes within ``reach`` of the row at y and at which it leaves; nulls if it never does."""
     meets = f"y BETWEEN least({p}.y, {q}.y) - {reach} AND greatest({p}.y, {q}.y) + {reach}"
-    shares = (f"coalesce(try_divide(y {sign} {reach} - {p}.y, {q}.y - {p}.y), {level})" for level, sign in enumerate("-+"))
+    rises = f"y - {reach} - {p}.y", f"y + {reach} - {p}.y"
+    shares = (f"coalesce(try_divide({rise}, {q}.y - {p}.y), {if_level})" for if_level, rise in enumerate(rises))
     return [f"IF({meets}, {p}.x + ({q}.x - {p}.x) * least(greatest({share}, 0), 1), NULL)" for share in shares]
 
 

@@ -112,7 +112,7 @@ def courses(relations: DataFrame) -> DataFrame:
         .groupBy("relcislo")
         .agg(F.expr(f"sort_array(collect_list(struct(way, {listed(SEGMENT)}, length))) AS ways"))
         .withColumn("course", per_row(covers.main_course, _COURSE, "ways"))
-        .selectExpr("relcislo", "inline(transform(course, step -> struct(ways[step.way].way, step.from_m, step.backwards)))")
+        .selectExpr("relcislo", "inline(transform(course, s -> struct(ways[s.way].way, s.from_m, s.backwards)))")
     )
     measures = (
         f"from_m + IF(backwards, length - ({along}), {along}) AS {name}"
@@ -185,7 +185,8 @@ def _axes(tracks: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"coalesce({distance(x, y, 'x', 'y')}, 0) AS step_m")
 
     placed = vertices(tracks, *_TRACK).drop("m").where(f"{finite('x')} AND {finite('y')}")
-    return sum_along(with_neighbours(placed, step, before=1, keys=_TRACK), {"along_m": "step_m"}, keys=_TRACK).drop("step_m")
+    stepped = with_neighbours(placed, step, before=1, keys=_TRACK)
+    return sum_along(stepped, {"along_m": "step_m"}, keys=_TRACK).drop("step_m")
 
 
 def _points_of(pieces: DataFrame, axes: DataFrame) -> DataFrame:
@@ -202,7 +203,8 @@ def _points_of(pieces: DataFrame, axes: DataFrame) -> DataFrame:
         axes.selectExpr("* EXCEPT (idx)", "idx AS source_idx", f"idx div {size} AS block")
         .join(blocks, [*_TRACK, "block"])
         .where("source_idx BETWEEN least(from_idx, to_idx) AND greatest(from_idx, to_idx)")
-        .selectExpr("relcislo", "first + abs(source_idx - from_idx) AS idx", "piece_no", "source_idx", "from_idx", *"xyz")
+        .selectExpr("*", "first + abs(source_idx - from_idx) AS idx")
+        .select("relcislo", "idx", "piece_no", "source_idx", "from_idx", *"xyz")
     )
     numbered = sum_along(with_neighbours(points, look_back, before=1).where("NOT repeats"), {"number": "1"})
     return numbered.selectExpr("relcislo", "number - 1 AS idx", "piece_no", *"xyz")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackbed.functions.raster import FOOTPRINT
-from trackbed.functions.sql import double, exprs
+from trackbed.functions.sql import double
 from trackbed.kernels import contours as kernels
 from trackbed.operators.chains import order_chains
 from trackbed.operators.grid import CELL, cells_of_boxes
@@ -84,7 +84,7 @@ class Contours:
         """
         return (
             self._contours.join(self._fragments.select("chain", "offset", "xs", "ys"), salt="offset")
-            .selectExpr("level_m", "least", "total", "closed", "offset", "posexplode(arrays_zip(xs, ys)) AS (at, point)")
+            .selectExpr("*", "posexplode(arrays_zip(xs, ys)) AS (at, point)")
             .where("at > 0 OR offset = 0 AND NOT closed")
             .selectExpr("*", "IF(closed, pmod(offset + at - least.at, total), offset + at) AS number")
             .selectExpr(

@@ -120,14 +120,16 @@ def weak_points(ways: DataFrame) -> DataFrame:
     ends = drawn.selectExpr("stack(2, ax, ay, bx, by) AS (x, y)").groupBy("x", "y").agg(F.expr("count(1) AS size"))
     nodes = stage(assign_ids(ends.selectExpr("*", f"{z_order('x', 'y')} AS place"), ["place", "x", "y"], "node"))
     for end in "ab":
-        numbers = Lookup(nodes.selectExpr(f"x AS {end}x", f"y AS {end}y", "size", f"node AS {end}"), [f"{end}x", f"{end}y"])
+        position = [f"{end}x", f"{end}y"]
+        numbers = Lookup(nodes.select("x", "y", "size", "node").toDF(*position, "size", end), position)
         drawn = numbers.join(drawn, salt="way_id, idx").drop("size", *numbers.keys)
     drawn = stage(drawn.selectExpr("*", "least(a, b) AS src", "greatest(a, b) AS dst"))
     edges = drawn.groupBy("src", "dst").agg(*exprs("count(1) AS size", "min(struct(way_id, idx)) AS first"))
     edges = stage(assign_ids(edges, ["src", "dst"], "edge"))
 
     edges = stage(edges.join(biconnected_blocks(edges.select("edge", "src", "dst")), "edge"))
-    named = Lookup.of(edges, ["block"], "min(first) AS name").join(edges.withColumnRenamed("size", "copies"), salt="edge")
+    names = Lookup.of(edges, ["block"], "min(first) AS name")
+    named = names.join(edges.withColumnRenamed("size", "copies"), salt="edge")
     facts = Lookup(named.selectExpr("src", "dst", "copies AS size", "name", "cut_off"), ["src", "dst"])
     found = facts.join(drawn, salt="way_id, idx").drop("size")
     joints = edges.selectExpr("explode(array(src, dst)) AS node", "size", "block").groupBy("node")

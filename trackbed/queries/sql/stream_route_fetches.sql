@@ -5,7 +5,7 @@ WITH responses AS (
     FROM (SELECT *, 1 AS download FROM osm_responses UNION ALL SELECT *, 2 FROM route_responses)
 ), elements AS (
     SELECT response_id, request, micros, late,
-           unnest(json_extract(CASE WHEN http_status = 200 AND json_valid(body) THEN body END, '$.elements[*]')) AS element
+           unnest(json_extract(if(http_status = 200 AND json_valid(body), body, NULL), '$.elements[*]')) AS element
     FROM responses
 ), listings AS (
     SELECT DISTINCT response_id, micros, late, ref::BIGINT AS relcislo
@@ -18,7 +18,7 @@ WITH responses AS (
 SELECT coalesce(l.relcislo, f.relcislo) AS relcislo,
        coalesce(l.response_id, -1) AS listing_id,
        coalesce(f.response_id, -1) AS fetch_id,
-       CASE WHEN f.micros IS NULL THEN 'unanswered' WHEN l.micros IS NULL THEN 'unrequested' ELSE 'matched' END AS status,
+       if(f.micros IS NULL, 'unanswered', if(l.micros IS NULL, 'unrequested', 'matched')) AS status,
        (f.micros - l.micros) // 1000000 AS wait_s,
        greatest(l.late, f.late) AS late
 FROM listings l

@@ -60,7 +60,7 @@ def stream_import_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_route_fetches(spark: SparkSession, folder: str) -> DataFrame:
-    """Each catalogue listing with the fetches of its route in the week after, and the listings and fetches left over."""
+    """Each catalogue listing with the fetches of its route in the week after, and those of both that are left over."""
 
     def download(name: str) -> DataFrame:
         return replay(InputTables(spark, folder), name, in_order=True).selectExpr("*", f"'{name}' AS download")

@@ -91,7 +91,8 @@ def route_conflation(spark: SparkSession, folder: str) -> DataFrame:
 def route_line_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """Write one 3D line per catalogued route from all overlapping track surveys, and say how each came out."""
     tracks = surveys.track_records(union_all(read(spark, folder, "source_files", "track_surveys")))
-    elements = read_elements(union_all(read(spark, folder, "osm_responses", "route_responses")).where("request = 'route'"))
+    responses = union_all(read(spark, folder, "osm_responses", "route_responses"))
+    elements = read_elements(responses.where("request = 'route'"))
     database = scratch(spark, folder, link=["osm_data_index"])
     return layers.assemble_lines(database, tracks.where("reason IS NULL"), elements, RUN)
 

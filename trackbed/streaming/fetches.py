@@ -40,13 +40,15 @@ def follow_fetches(database: Database, responses: DataFrame, every: str | None =
     """Keep ``route_fetches`` equal to the full outer join of all listings and fetches that have arrived.
 
     ``responses`` may name each row's ``download``; arrival order, and so lateness, holds within one download.
+    Response ids must differ across downloads.
     ``response_arrivals`` says of every response whether it was late. ``fetch_alerts`` gets a row when a listing's
     week has passed without a fetch, or a fetch has turned out to be unrequested.
     """
     if "download" not in responses.columns:
         responses = responses.withColumn("download", F.lit(""))
     wanted = responses.withColumn("body", F.expr(f"IF({' OR '.join(_SIDES.values())}, body, NULL)"))
-    arrivals = parse_responses(wanted).selectExpr("download", "response_id", "fetched_at", "request", f"{_ROUTES} AS routes")
+    parsed = parse_responses(wanted)
+    arrivals = parsed.selectExpr("download", "response_id", "fetched_at", "request", f"{_ROUTES} AS routes")
     results, events = database["route_fetches"], database["route_events"]
 
     def apply(batch: DataFrame, step: str) -> None:
@@ -61,7 +63,8 @@ def follow_fetches(database: Database, responses: DataFrame, every: str | None =
         touched = Keys(union_all(rows.select("relcislo") for rows in news))
         offered = touched.pick(results.read()).where("status = 'matched'").select(_PAIR).union(joined.dropna())
         rows = stage(_with_unmatched(offered, touched.pick(events.read())))
-        database["fetch_alerts"].append(rows.where("status <> 'matched'").join(joined.fillna(NONE), _PAIR, "semi"), step)
+        given_up = rows.where("status <> 'matched'").join(joined.fillna(NONE), _PAIR, "semi")
+        database["fetch_alerts"].append(given_up, step)
         results.upsert(rows, step)
 
     stream = arrivals.unionByName(join_in_time(arrivals), allowMissingColumns=True)
@@ -109,7 +112,8 @@ def _record(database: Database, arrived: DataFrame, step: str) -> None:
     latest = exprs("max(last_id) AS last_id", "max(newest) AS newest")
     with side_by_side(database.spark) as start:
         start(log.upsert, judged, step)
-        start(marks.replace, known.union(timed.select("download", "response_id", "time")).groupBy("download").agg(*latest), step)
+        reached = known.union(timed.select("download", "response_id", "time"))
+        start(marks.replace, reached.groupBy("download").agg(*latest), step)
         entries = judged.selectExpr("*", "explode(routes) AS relcislo", f"{straggles} AS straggles")
         database["route_events"].upsert(entries, step)
 
@@ -129,7 +133,10 @@ def _with_unmatched(pairs: DataFrame, events: DataFrame) -> DataFrame:
     )
     missed = (
         counted_join(others, stragglers, ["relcislo"], is_small(events, seen.count), condition=_ANSWERS).select(_PAIR)
-        for others, stragglers in ((fetches, listings.where("listing_straggles")), (listings, fetches.where("fetch_straggles")))
+        for others, stragglers in (
+            (fetches, listings.where("listing_straggles")),
+            (listings, fetches.where("fetch_straggles")),
+        )
     )
     return (
         union_all([pairs, *missed])

@@ -41,7 +41,8 @@ def replay(source: InputTables, table: str, batches: int = REPLAY_BATCHES, in_or
         else:
             sliced = stage(sliced.selectExpr("*", f"spark_partition_id() div {files // batches} AS batch"))
             for batch in range(batches):
-                sliced.where(f"batch = {batch}").drop("batch").repartition(files // batches).write.parquet(folder, "append")
+                arriving = sliced.where(f"batch = {batch}").drop("batch")
+                arriving.repartition(files // batches).write.parquet(folder, "append")
     return watch_folder(spark, folder, table, files // batches)
 
 

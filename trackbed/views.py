@@ -54,9 +54,7 @@ def register(tables: Tables, names: Collection[str] | None = None) -> None:
     }
     for name, offer in offers.items():
         if names is None or name in names:
-            table = _PROFILES.get(name, name)
-            is_stored = isinstance(tables, Database) and freshness.is_current(tables, table)
-            offer(name, tables.read(table) if is_stored else derivations.of(table))
+            offer(name, _stored_or_computed(tables, _PROFILES.get(name, name), derivations))
 
 
 def contents(tables: Tables) -> DataFrame:
@@ -104,6 +102,14 @@ def offer_way_runs(name: str, runs: DataFrame) -> DataFrame:
     return runs
 
 
+def _stored_or_computed(tables: Tables, name: str, derivations: Derivations) -> DataFrame:
+    if not isinstance(tables, Database):
+        return derivations.of(name)
+    if freshness.is_current(tables, name):
+        return tables.read(name)
+    return derivations.of(name, **freshness.options_of(tables, name))
+
+
 def _offer_shares(name: str, shares: DataFrame) -> None:
     shares.orderBy("relcislo", F.desc("tag_portion")).createOrReplaceTempView(name)
 
