@@ -13,7 +13,7 @@ from trackbed.llm import max_entropy
 from trackbed.llm.kernels import softmax
 from trackbed.llm.kernels.batches import unpack
 
-SMALL = max_entropy.Recipe(classes=4, columns=4, feature_rows=512, updates=2)
+SMALL = max_entropy.Recipe(width=4, feature_rows=1024, updates=2)
 
 
 def tokens(text):
@@ -50,8 +50,8 @@ def plain_score(text, lexicon, weights):
     for token, leaf, context in zip(tokens(text), own.leaves(lexicon), own.contexts().T, strict=True):
         chosen, column = divmod(leaf, 4)
         in_class = context + softmax._mixed(np.uint64([chosen + 1]))
-        by_class = [exp(weights[at, softmax._below(context, 512)].sum()) for at in range(4)]
-        by_column = [exp(weights[4 + at, softmax._below(in_class, 512)].sum()) for at in range(4)]
+        by_class = [exp(weights[softmax._below(context, 1024), at].sum()) for at in range(4)]
+        by_column = [exp(weights[softmax._below(in_class, 1024), at].sum()) for at in range(4)]
         classes = [sum(mass * by_class[at] for kind, _, mass in vocabulary if kind == at) for at in range(4)]
         rivals = sum(mass * by_column[at] for kind, at, mass in vocabulary if kind == chosen)
         total += log10(classes[chosen] / sum(classes) * (COUNTS[token] + 0.1) * by_column[column] / rivals)
@@ -68,7 +68,8 @@ def test_scores_equal_plain_counts_and_the_full_softmax(session, model):
     assert (own.n_tokens, own.n_words) == (COUNTS.total(), len(COUNTS))
     for row, text in zip(found, texts, strict=True):
         assert (row.n_tokens, row.n_known) == (len(tokens(text)), sum(token in COUNTS for token in tokens(text)))
-        assert row.base_score == pytest.approx(sum(log10((COUNTS[token] + 0.1) / whole) for token in tokens(text)), 1e-9)
+        base = sum(log10((COUNTS[token] + 0.1) / whole) for token in tokens(text))
+        assert row.base_score == pytest.approx(base, 1e-9)
         assert row.score == pytest.approx(plain_score(text, own.lexicon.value, own.weights), 1e-5)
 
 
@@ -83,11 +84,21 @@ def test_the_gradient_is_the_slope_of_the_log_likelihood(model):
         assert (higher - lower) * log(10) / 2e-3 == pytest.approx(gradient[at], abs=0.02)
 
 
+def test_counters_are_sent_off_before_they_overflow(model, monkeypatch):
+    monkeypatch.setattr(softmax, "UNITS_PER_TOKEN", 1 << 17)
+    texts = [pa.record_batch({"text": ["do " * 199_999]})]
+    sent = softmax.gradients(texts, 0, model.lexicon.value, model.weights)
+    parts = [unpack(part["counts"][0].as_py()) for part in sent]
+    observed, expected = np.sum(parts, (0, 2))
+    assert len(parts) > 1 and observed == 8 * 200_000 == pytest.approx(expected / 2**17, 1e-4)
+
+
 def test_held_out_text_is_likelier_than_by_counts_and_than_its_shuffle(spark, model):
     random = Random(999)
     text = " ".join(chant(random) for _ in range(5))
     shuffled = " ".join(random.sample(text.split(), len(text.split())))
-    kept, mixed = max_entropy.score_texts(documents(spark, [(1, text), (2, shuffled)]), model).orderBy("doc_id").collect()
+    docs = documents(spark, [(1, text), (2, shuffled)])
+    kept, mixed = max_entropy.score_texts(docs, model).orderBy("doc_id").collect()
     assert kept.base_score == pytest.approx(mixed.base_score)
     assert kept.score > 0.7 * kept.base_score and kept.score > 0.7 * mixed.score
 

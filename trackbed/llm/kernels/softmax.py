@@ -23,7 +23,9 @@ PSEUDO_COUNT = 0.1
 # Per feature, how far back its words lie: the bigram, the trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
+# So few tokens are multiplied at once that their chances stay in the processor's cache.
+BATCH_TOKENS = 2048
 # Gradients are summed in these fractions of a token, so that the order of adding cannot change the model.
 UNITS_PER_TOKEN = 1 << 10
 # Weights whose gradients travel together.
@@ -39,7 +41,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens:
-    """A block's tokens: ``codes`` into the ``hashes`` and ``families`` of its words, and the text that ``owns`` each."""
+    """A block's tokens: ``codes`` into the ``hashes`` and ``families`` of its words, and their texts as ``owners``."""
 
     def __init__(self, texts: pa.Array, n_families: int):
         words = Words(pc.ascii_lower(texts))
@@ -78,24 +80,26 @@ def _below(hashes: np.ndarray, bound: int) -> np.ndarray:
 
 
 def _choices(tokens: Tokens, leaves: np.ndarray, masses: np.ndarray, weights: np.ndarray) -> Iterator[SimpleNamespace]:
-    """The choice of each token's class and then of its column: the weights that it uses, its chances and its outcome.
+    """For a few tokens at a time, the choice of their class and then of their column.
 
-    All words of a leaf share its context weights, so the leaf's mass stands for them all in the normaliser.
+    A choice has the ``rows`` of weights that it uses, its ``chances`` and its ``outcomes``. All words of a leaf
+    share its context weights, so the leaf's mass stands for them all in the normaliser.
     """
-    n_classes, n_columns = masses.shape
-    classes, columns = np.divmod(leaves, n_columns)
     contexts, priors = tokens.contexts(), masses.astype(np.float32)
-    class_hashes = _mixed(np.arange(1, n_classes + 1, dtype=np.uint64))
-    for outputs, hashes, prior, outcomes in (
-        (slice(0, n_classes), contexts, priors.sum(1, keepdims=True), classes),
-        (slice(n_classes, None), contexts + class_hashes[classes], priors.T.take(classes, 1), columns),
-    ):
-        rows = _below(hashes, weights.shape[1])
-        chances = np.stack([output.take(rows).sum(0) for output in weights[outputs]])
-        np.exp(chances - chances.max(0), out=chances)
-        chances *= prior
-        chances /= sum(chances)
-        yield SimpleNamespace(outputs=outputs, rows=rows, chances=chances, outcomes=outcomes)
+    class_hashes = _mixed(np.arange(1, len(masses) + 1, dtype=np.uint64))
+    for start in range(0, len(leaves), BATCH_TOKENS):
+        batch = slice(start, start + BATCH_TOKENS)
+        classes, columns = np.divmod(leaves[batch], len(masses))
+        for hashes, prior, outcomes in (
+            (contexts[:, batch], priors.sum(1), classes),
+            (contexts[:, batch] + class_hashes[classes], priors.take(classes, 0), columns),
+        ):
+            rows = _below(hashes, len(weights))
+            chances = weights.take(rows, 0, mode="clip").sum(0)
+            np.exp(chances, out=chances)
+            chances *= prior
+            chances /= np.einsum("ij->i", chances)[:, None]
+            yield SimpleNamespace(batch=batch, rows=rows, chances=chances, outcomes=outcomes)
 
 
 def count_words(batches: Iterator[pa.RecordBatch], n_families: int) -> Iterator[pa.RecordBatch]:
@@ -110,18 +114,28 @@ def gradients(
     batches: Iterator[pa.RecordBatch], task: int, lexicon: SimpleNamespace, weights: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """How often each weight's feature was observed and expected in a task's texts. The gradient is the difference."""
-    observed, expected = counts = np.zeros((2, *weights.shape), np.int64)
+    counts, held, width = np.zeros((2, weights.size), np.uint32), 0, weights.shape[1]
+    # Two neighbouring counters are raised by one addition.
+    observed, expected = counts[0], counts[1].view(np.uint64)
     for block in by_bytes(batches, "text", BLOCK_BYTES):
         tokens = Tokens(block["text"], lexicon.n_families)
         for choice in _choices(tokens, tokens.leaves(lexicon), lexicon.masses, weights):
-            chosen = (choice.outputs.start + choice.outcomes) * weights.shape[1] + choice.rows
-            np.add.at(observed.ravel(), chosen.ravel(), 1)
-            for totals, chances in zip(expected[choice.outputs], choice.chances):
-                units = np.rint(UNITS_PER_TOKEN * chances).astype(np.int64)
-                for rows in choice.rows:
-                    np.add.at(totals, rows, units)
-    for number, start in enumerate(range(0, weights.size, SLICE_WEIGHTS)):
-        if (part := counts.reshape(2, -1)[:, start : start + SLICE_WEIGHTS]).any():
+            most = UNITS_PER_TOKEN * choice.rows.size
+            if held + most >= 1 << 32 and (held := int(counts.max())) >= 1 << 31:
+                yield from _gradient_slices(task, counts)
+                counts[:], held = 0, 0
+            held += most
+            np.add.at(observed, (choice.rows * width + choice.outcomes).ravel(), np.uint32(1))
+            units = np.rint(UNITS_PER_TOKEN * choice.chances).astype(np.int32).view(np.uint64).T.copy()
+            for firsts in choice.rows * (width // 2):
+                for pair, amounts in enumerate(units):
+                    np.add.at(expected[pair:], firsts, amounts)
+    yield from _gradient_slices(task, counts)
+
+
+def _gradient_slices(task: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for number, start in enumerate(range(0, counts.shape[1], SLICE_WEIGHTS)):
+        if (part := counts[:, start : start + SLICE_WEIGHTS]).any():
             yield _gradient_slice(number, task, part)
 
 
@@ -148,7 +162,7 @@ def score_blocks(
         leaves, listed = tokens.leaves(lexicon), look_up(lexicon.words, lexicon.counts, tokens.hashes, 0)
         shares, counts = 1 / lexicon.masses.ravel()[leaves], listed[tokens.codes]
         for choice in _choices(tokens, leaves, lexicon.masses, weights):
-            shares *= choice.chances[choice.outcomes, np.arange(len(leaves))]
+            shares[choice.batch] *= choice.chances[np.arange(len(choice.outcomes)), choice.outcomes]
         docs = {
             "doc_id": block["doc_id"],
             "n_tokens": tokens.sizes,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.functions.sql import double, exprs
-from trackbed.llm.corpus import texts
+from trackbed.llm.corpus import commonest, texts
 from trackbed.llm.kernels import softmax as kernels
 from trackbed.llm.kernels.batches import unpack
 from trackbed.llm.kernels.softmax import PSEUDO_COUNT
@@ -34,6 +34,9 @@ LISTED_WORDS = Limit("spark.trackbed.llm.listedWords", 1 << 19)
 GRADIENT_TOKENS = Limit("spark.trackbed.llm.gradientTokens", 4_000_000)
 GRADIENT_FAN_IN = Limit("spark.trackbed.llm.gradientFanIn", 512)
 
+# This keeps every softmax within single precision.
+MAX_WEIGHT = 8
+
 # Logarithms are rounded to these fractions, so that they add up alike in any order.
 _LOG_UNITS = 1 << 34
 
@@ -42,9 +45,9 @@ _LOG_UNITS = 1 << 34
 class Recipe:
     """The shape of a model and the course of its training."""
 
-    classes: int = 16
-    columns: int = 16
-    feature_rows: int = 1 << 17
+    # The number of classes, and of weight columns within each. It must be even.
+    width: int = 16
+    feature_rows: int = 1 << 18
     # Every text falls in one of so many batches by its hash, and each batch makes one update.
     updates: int = 5
     learning_rate: float = 0.5
@@ -54,7 +57,7 @@ class Recipe:
 
 @dataclass(frozen=True)
 class MaxEntropyModel:
-    """The ``counts`` of ``n_words`` different words among ``n_tokens``, their broadcast ``lexicon``, and the weights."""
+    """The ``counts`` of ``n_words`` different words among ``n_tokens``, the broadcast ``lexicon``, and the weights."""
 
     counts: DataFrame
     n_tokens: int
@@ -70,19 +73,19 @@ def train(docs: DataFrame, recipe: Recipe = Recipe()) -> MaxEntropyModel:
     so the model does not depend on how the rows are partitioned. A null or empty text is just an end, and repeated
     rows count each time. Equally common words are ranked by their hash. Without texts, every word is unseen.
     """
-    rows, n_families = texts(docs).select("text"), recipe.classes * recipe.columns // 2
+    rows, n_families = texts(docs).select("text"), recipe.width**2 // 2
     partial_counts = rows.mapInArrow(partial(kernels.count_words, n_families=n_families), kernels.WORD_COUNTS)
     counts = partial_counts.groupBy("word").agg(*exprs("min(family) AS family", "sum(n) AS n"))
     counts, seen = stage_measured(counts, tokens="coalesce(sum(n), 0)")
     lexicon = docs.sparkSession.sparkContext.broadcast(_lexicon(counts, n_families, recipe))
 
-    weights = np.zeros((recipe.classes + recipe.columns, recipe.feature_rows), np.float32)
+    weights = np.zeros((recipe.feature_rows, recipe.width), np.float32)
     for update in range(recipe.updates if seen.tokens else 0):
         batch = rows.where(f"pmod(xxhash64(text), {recipe.updates}) = {update}")
         tasks = ceil(seen.tokens / recipe.updates / GRADIENT_TOKENS.of(docs))
         observed, expected = _feature_counts(batch, tasks, lexicon, weights)
         curvature = (observed + expected) / 2 + recipe.damping
-        weights = weights + recipe.learning_rate * (observed - expected) / curvature
+        weights = np.clip(weights + recipe.learning_rate * (observed - expected) / curvature, -MAX_WEIGHT, MAX_WEIGHT)
     return MaxEntropyModel(counts, seen.tokens, seen.count, lexicon, weights)
 
 
@@ -131,13 +134,10 @@ def _log_total(model: MaxEntropyModel) -> float:
 
 def _lexicon(counts: DataFrame, n_families: int, recipe: Recipe) -> SimpleNamespace:
     """The listed words with their counts, those with leaves of their own, and the smoothed count of every leaf."""
-    n_own = recipe.classes * recipe.columns - n_families
-    commonest = counts.orderBy(F.desc("n"), "word").limit(n_own).toArrow()
-    own_words, own_families, own_counts = (column.to_numpy() for column in commonest.columns)
-    # N tokens have fewer than sqrt(2 N) different counts.
-    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    unlisted = spectrum["n"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > LISTED_WORDS.of(counts)]
-    listed = counts.where(f"n > {unlisted.max(initial=0)}").drop("family").toArrow().sort_by("word")
+    n_own = recipe.width**2 - n_families
+    leading = counts.orderBy(F.desc("n"), "word").limit(n_own).toArrow()
+    own_words, own_families, own_counts = (column.to_numpy() for column in leading.columns)
+    listed = commonest(counts, LISTED_WORDS.of(counts))
 
     families = counts.groupBy("family").agg(*exprs("sum(n)", "count(1)")).toArrow()
     family, tokens, words = (column.to_numpy() for column in families.columns)
@@ -150,7 +150,7 @@ def _lexicon(counts: DataFrame, n_families: int, recipe: Recipe) -> SimpleNamesp
         own_words=np.sort(own_words),
         own_leaves=np.argsort(own_words),
         n_families=n_families,
-        masses=masses.reshape(recipe.classes, recipe.columns),
+        masses=masses.reshape(recipe.width, recipe.width),
     )
 
 
@@ -167,6 +167,6 @@ def _feature_counts(batch: DataFrame, tasks: int, lexicon: Broadcast, weights: n
     counts, sums = np.zeros((2, weights.size), np.float32), slices.toArrow()
     current.destroy()
     for number, packed in zip(sums["slice"].to_pylist(), sums["counts"].to_pylist()):
-        counts[:, number * kernels.SLICE_WEIGHTS : (number + 1) * kernels.SLICE_WEIGHTS] = unpack(packed)
+        counts[:, number * kernels.SLICE_WEIGHTS : (number + 1) * kernels.SLICE_WEIGHTS] += unpack(packed)
     counts[1] /= kernels.UNITS_PER_TOKEN
     return counts.reshape(2, *weights.shape)
