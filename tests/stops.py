@@ -25,3 +25,9 @@ def stopped_before(table_name, step=None):
 
 def finished_writes(database):
     return {marker.parent: marker.stat().st_mtime_ns for marker in Path(database.folder).glob("*/*/_SUCCESS")}
+
+
+def written_by(table, step):
+    """The keys in the folder that a step wrote, deleted ones included."""
+    (folder,) = Path(table.path).glob(f"*.{step}")
+    return table.spark.read.parquet(str(folder)).select(*table.schema.key).distinct()

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import sorted_rows
+from tests.stops import written_by
 from trackbed import Database
 from trackbed.jobs import compaction
 
@@ -40,7 +41,7 @@ def test_writes_build_on_each_other_and_stay_readable(catalogue, routes):
     assert names(catalogue.read()) == {0: "c", 1: "a", 2: "b", 3: "b"}
     assert names(catalogue.read(before="two")) == {0: "a", 1: "a", 2: "a"}
     assert names(catalogue.rows_of("two")) == {2: "b", 3: "b"}
-    assert sorted_rows(catalogue.keys_of("two")) == [(0,), (2,), (3,)]
+    assert sorted_rows(written_by(catalogue, "two"), "relcislo") == [(0,), (2,), (3,)]
 
 
 def test_a_step_is_written_once_and_a_new_one_replaces_it(catalogue, routes):

@@ -12,7 +12,7 @@ from tests.brute.terrain import cut_into_tiles
 from tests.compare import assert_same_rows, sorted_rows
 from tests.formats import body, element, member
 from tests.odd_tables import MONDAY, at, degrees_at, measured
-from tests.stops import finished_writes, stopped_before
+from tests.stops import finished_writes, stopped_before, written_by
 from trackbed.jobs import (
     build,
     downloads,
@@ -101,7 +101,7 @@ def test_upserting_ways_again_changes_none(database, odd):
     database.copy_from(odd, "osm_ways")
     for run in ("first", "second"):
         osm_import.upsert_ways(database, odd.read("osm_responses"), odd.read("border_rings"), run)
-    assert database["osm_ways"].keys_of("second").isEmpty()
+    assert written_by(database["osm_ways"], "second").isEmpty()
 
 
 def test_a_way_change_reaches_far_routes_but_spares_those_on_other_track(table):
@@ -135,7 +135,7 @@ def test_stopped_line_refresh_ends_with_the_merged_lines(database, odd, expected
         run("first")
     run("first")
     run("second")
-    assert database[LINES].keys_of("second").isEmpty()
+    assert written_by(database[LINES], "second").isEmpty()
     lines = [(row["relcislo"], points(row["geom"])) for row in database.read(LINES).toArrow().to_pylist()]
     assert sorted(lines) == sorted((key, line) for key, (_, line) in expected.refreshed().items())
     refusals = set(reasons(database, "quarantined_deliveries", "delivery_id").values())
@@ -195,8 +195,8 @@ def test_profile_refresh_rewrites_only_newly_covered_routes(database, odd, expec
         terrain_load.append_terrain(database, odd.read("lidar_points"), run)
         snapshots.refresh_fine_profiles(database, run)
     refreshed = sorted({row[:1] for row in expected.route_profiles_refresh() if row[-1]})
-    assert refreshed and sorted_rows(database["route_lines_dmr"].keys_of("first")) == refreshed
-    assert database["route_lines_dmr"].keys_of("second").isEmpty()
+    assert refreshed and sorted_rows(written_by(database["route_lines_dmr"], "first")) == refreshed
+    assert written_by(database["route_lines_dmr"], "second").isEmpty()
 
 
 def test_manifest_text_keeps_repeats_and_is_reused_only_when_finished(database, odd, expected):
@@ -231,7 +231,7 @@ def test_stopped_update_resumes_and_spares_unaffected_routes(database, odd, expe
     done = finished_writes(database)
     run()
     assert len(finished_writes(database).items() - done.items()) == 1
-    assert all(database[name].keys_of("one").where("relcislo = 29").isEmpty() for name in update.DERIVED)
+    assert all(written_by(database[name], "one").where("relcislo = 29").isEmpty() for name in update.DERIVED)
     assert_same_rows(update.update_report(database, "one").toArrow(), expected.having(**start).database_update())
 
 

@@ -97,10 +97,6 @@ class Table:
         """The rows that ``step`` wrote."""
         return _live(self._scan([self._write_of(step)]))
 
-    def keys_of(self, step: str) -> DataFrame:
-        """The keys that ``step`` wrote or deleted."""
-        return self._scan([self._write_of(step)]).selectExpr(*self.schema.key).distinct()
-
     def replace(self, rows: DataFrame, step: str) -> None:
         """Make ``rows`` the whole table, unless ``step`` has written before."""
         self._write("snapshot", self._conform(rows), step)

@@ -13,7 +13,7 @@ from trackbed.operators.lines import vertices
 from trackbed.operators.lookups import Lookup
 from trackbed.operators.sequences import in_blocks, sum_in_order
 from trackbed.plans import profiles, publishing, routes, speeds, stations
-from trackbed.runtime import TASK_ROWS, run_together, stage
+from trackbed.runtime import TASK_ROWS, run_together, stage, stage_join_side
 
 _LINES = "processed_routes_line"
 _RANGE = ("first_route", "last_route")
@@ -45,15 +45,16 @@ def snapshot_coarse_profiles(database: Database, run: str, even: bool = False, f
 
 
 def refresh_fine_profiles(database: Database, run: str) -> None:
-    """Redo the stored profiles of only those routes that the tiles added by ``run`` newly cover."""
+    """Redo the stored profiles of just the ``redraped_routes``: those that the tiles of ``run`` newly cover."""
     snapshot, tiles = database["route_lines_dmr"], database["dmr_tiles"]
     if not snapshot.has(run):
         lines = database.read(_LINES)
         points, added = vertices(lines, "relcislo"), freshness.changes(database, "dmr_tiles", run)
-        covered = stage(profiles.routes_newly_covered(points, tiles.read(before=run), added))
+        find = partial(profiles.routes_newly_covered, points, tiles.read(before=run), added)
+        covered = stage_join_side(database.publish("redraped_routes", find, run))
         fresh = profiles.fine_profile(lines.join(covered, "relcislo", "semi"), tiles.read())
         freshness.declare_following(database, "route_lines_dmr", "dmr_tiles", run)
-        snapshot.upsert(profiles.profile_lines(fresh), run, deleting=covered)
+        snapshot.upsert(profiles.profile_lines(fresh), run, deleting=database.read("redraped_routes"))
 
 
 def snapshot_station_places(database: Database, run: str) -> None:

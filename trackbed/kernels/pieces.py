@@ -6,7 +6,7 @@ piece ``p`` and end ``2p + 1`` its finish.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import product
 from math import dist, floor
 
@@ -76,16 +76,11 @@ def snap_and_order(coordinates: list[float] | None, tolerance: float) -> dict:
     return after | {"status_before": before["status"], "targets": targets, "n_moved": n_moved}
 
 
-def count_connections(coordinates: list[float]) -> dict:
-    """Counts of loose ends, of junctions, and of separate groups of pieces."""
+def count_groups(coordinates: list[float]) -> int:
+    """How many separate groups the pieces form."""
     number: dict[Position, int] = {}
     nodes = np.array([number.setdefault(end, len(number)) for end in _positions(coordinates)], dtype=np.int64)
-    degrees = Counter(nodes.tolist()).values()
-    return {
-        "n_loose_ends": sum(degree == 1 for degree in degrees),
-        "n_junctions": sum(degree > 2 for degree in degrees),
-        "n_pieces": len(set(lowest_connected(len(number), nodes[::2], nodes[1::2]).tolist())),
-    }
+    return len(set(lowest_connected(len(number), nodes[::2], nodes[1::2]).tolist()))
 
 
 def _positions(coordinates: list[float]) -> list[Position]:

@@ -19,7 +19,6 @@ _ORDER = pa.struct({"status": pa.string(), "chain": pa.list_(pa.int32())})
 _SNAPPED_ORDER = pa.struct(
     [*_ORDER, ("status_before", pa.string()), ("targets", pa.list_(pa.float64())), ("n_moved", pa.int32())]
 )
-_CONNECTIONS = pa.struct(dict.fromkeys(("n_loose_ends", "n_junctions", "n_pieces"), pa.int32()))
 
 _SOUND_POINT = " AND ".join(finite(f"p.{axis}") for axis in "xyz")
 _SOUND = f"size(geom) > 0 AND forall(geom, piece -> size(piece) > 1 AND forall(piece, p -> {_SOUND_POINT}))"
@@ -62,5 +61,14 @@ def snap_and_merge_pieces(routes: DataFrame, tolerance: float) -> DataFrame:
 
 def count_connections(routes: DataFrame) -> DataFrame:
     """Add ``n_loose_ends``, ``n_junctions`` and ``n_pieces`` for the lines in ``geom``."""
-    counted = routes.withColumn("counts", per_row(kernels.count_connections, _CONNECTIONS, _ENDS))
-    return counted.selectExpr("* EXCEPT (counts)", "counts.*")
+    ends = "sort_array(flatten(transform(geom, piece -> array(piece[0], element_at(piece, -1))))) AS ends"
+    distinct = "size(filter(ends, (tip, i) -> NOT get(ends, i - 1) <=> tip AND {} <=> tip))"
+    return (
+        routes.selectExpr("*", ends)
+        .selectExpr(
+            *routes.columns,
+            f"{distinct.format('NOT get(ends, i + 1)')} AS n_loose_ends",
+            f"{distinct.format('get(ends, i + 2)')} AS n_junctions",
+        )
+        .withColumn("n_pieces", per_row(kernels.count_groups, pa.int32(), _ENDS))
+    )

@@ -63,8 +63,8 @@ def route_profiles_refresh(spark: SparkSession, folder: str) -> DataFrame:
     snapshots.snapshot_fine_profiles(database, SETUP)
     terrain_load.append_terrain(database, *read(spark, folder, "lidar_points"), RUN)
     snapshots.refresh_fine_profiles(database, RUN)
-    snapshot = database["route_lines_dmr"]
-    return flag_keys(profiles.profile_vertices(snapshot.read()), snapshot.keys_of(RUN), "refreshed")
+    stored = profiles.profile_vertices(database.read("route_lines_dmr"))
+    return flag_keys(stored, database.read("redraped_routes"), "refreshed")
 
 
 def route_gradients(spark: SparkSession, folder: str) -> DataFrame:

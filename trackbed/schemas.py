@@ -281,6 +281,7 @@ TABLES = {
     ),
     **{f"{name}_sources": _keyed("source", source="string", step="string") for name in SOURCES},
     "route_marks": _keyed("relcislo", relcislo="bigint", mark="bigint").sorted_by("mark"),
+    "redraped_routes": _keyed("relcislo", relcislo="bigint"),
     "moved_shares": _keyed(
         "relcislo",
         relcislo="bigint",
