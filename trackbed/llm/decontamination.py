@@ -30,8 +30,8 @@ REGION_WINDOWS = Limit("spark.trackbed.llm.regionWindows", 1024)
 BITS = 64
 # Votes are whole multiples of this fraction, so that what leaves a window cancels exactly.
 _VOTE_UNITS = 1 << 16
-# Thai, kana and Chinese characters, which are written without spaces. Each counts as a word.
-_UNSPACED = r"[ก-ฮ぀-ヿ㐀-鿿]"
+# Thai consonants, kana and Chinese characters, which are written without spaces. Each counts as a word.
+_UNSPACED = r"[\u0E01-\u0E2E\u3040-\u30FF\u3400-\u9FFF]"
 _WORDS = plain_words(f"regexp_replace({TEXT}, r'{_UNSPACED}', ' $0 ')")
 
 
