@@ -1,11 +1,12 @@
 -- Every pair of segments, with coordinates scaled to integers so that the signs are exact.
 -- That holds for coordinates from 1 to 512 degrees in size.
-WITH segments AS (
-    SELECT id, idx::INT - 1 AS idx, geom[idx] AS p, geom[idx + 1] AS q,
-           (p.x * 2 ** 52)::HUGEINT AS px, (p.y * 2 ** 52)::HUGEINT AS py,
-           (q.x * 2 ** 52)::HUGEINT AS qx, (q.y * 2 ** 52)::HUGEINT AS qy
+WITH drawn AS (
+    SELECT id, idx::INT - 1 AS idx, geom[idx] AS p, geom[idx + 1] AS q
     FROM (SELECT id, geom, unnest(range(1, len(geom))) AS idx FROM osm_ways)
-    WHERE p <> q
+), segments AS (
+    SELECT *, (p.x * 2 ** 52)::HUGEINT AS px, (p.y * 2 ** 52)::HUGEINT AS py,
+           (q.x * 2 ** 52)::HUGEINT AS qx, (q.y * 2 ** 52)::HUGEINT AS qy
+    FROM drawn WHERE p <> q
 ), pairs AS (
     SELECT a, b,
            (a.qx - a.px) * (b.py - a.py) - (a.qy - a.py) * (b.px - a.px) AS bp,
