@@ -11,6 +11,7 @@ from tests.odd_tables import MONDAY, X0, Y0, at, degrees_at, measured
 from trackbed import Database, views
 from trackbed.jobs import compaction, freshness, route_refresh, snapshots, update
 from trackbed.jobs.route_refresh import LINES, TAGS
+from trackbed.plans import reach
 from trackbed.plans.profiles import profile_vertices
 
 KEPT = (*update.DERIVED, "station_relation", "route_lines_dmr")
@@ -85,6 +86,17 @@ def test_a_refresh_keeps_to_the_swapped_axes_of_its_snapshot(database, odd):
     assert refreshed != sorted_rows(snapshots.snapshot_coarse_profiles(database, "plain"))
 
 
+def test_only_ways_that_can_be_the_nearest_are_indexed_for_a_few_routes(table):
+    norths = {1: 0, 2: 3000, 3: 80_000, 4: 1_200_000}
+    lines = {key: [degrees_at(-300, north), degrees_at(300, north)] for key, north in norths.items()}
+    ways = table("osm_ways", [(key, None, None, None, 80, None, None, line) for key, line in lines.items()])
+
+    def around(north):
+        return sorted_rows(reach.ways_around(ways, table(LINES, [(1, [at(0, north), at(20, north)])])), "id")
+
+    assert (around(0), around(40_000), len(around(600_000))) == ([(1,)], [(1,), (2,), (3,)], 4)
+
+
 def test_ten_times_the_routes_add_little_to_a_small_update(spark, odd, table, tmp_path):
     session, costs = spark.newSession(), []
     # Vectored reads pass by the file system's counters.

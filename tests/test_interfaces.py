@@ -1,12 +1,14 @@
 """The ways in: SQL views and functions, calls for one route, and the command line."""
 
 import re
+from itertools import product
 
 import pytest
 
 from tests.brute.base import grouped
 from tests.compare import assert_same_rows, plan_of, sorted_rows
 from tests.formats import save
+from tests.odd_tables import write_tables
 from trackbed import Database, InputTables, cli, views
 from trackbed.jobs import snapshots
 from trackbed.plans import speeds, terrain
@@ -136,3 +138,13 @@ def test_command_line_resumes_a_download_from_a_text_manifest(spark, database, t
         ["list-pending", str(tmp_path / "manifest.txt"), folder, "--database", database.folder, "--run", "1"], spark
     )
     assert sorted_rows(database.read("pending_addresses")) == [(addresses[2],), (addresses[3],)]
+
+
+def test_command_line_goes_from_ground_points_to_a_mesh_and_contours(spark, database, tmp_path):
+    cells = enumerate(product(range(30), repeat=2))
+    slope = [("A", seq, 5.0 * x, 5.0 * y, 300.1 + x / 5 + 9 * (x == y == 15)) for seq, (x, y) in cells]
+    folder = write_tables(tmp_path, {"lidar_points": slope})
+    for job in ("classify-ground", "mesh-terrain --ground", "build-terrain --ground", "publish-contours", "compact"):
+        cli.main([*job.split(), "--input", folder, "--database", database.folder, "--run", "one"], spark)
+    assert database.read("terrain_triangles").count() == 2 * 29 * 29 - 2
+    assert sorted_rows(database.read("contours"), "level_m", "n_segments") == [(302, 29), (304, 29)]

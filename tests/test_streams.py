@@ -8,9 +8,10 @@ import pytest
 from tests.compare import assert_same_rows, sorted_rows
 from tests.odd_tables import at
 from tests.stops import finished_writes, stopped_before
+from trackbed.jobs import compaction
 from trackbed.plans.terrain import tile_summaries
 from trackbed.streaming import osm, routes, terrain
-from trackbed.streaming.runner import watch_folder
+from trackbed.streaming.runner import replay, watch_folder
 
 
 @pytest.fixture
@@ -82,3 +83,10 @@ def test_terrain_stream_rewrites_only_touched_sheets(spark, database, table, tmp
 def test_progress_stream(endure, database, expected):
     endure(osm.follow_progress, "osm_responses", "import_progress")
     assert_same_rows(database.read("import_progress").toArrow(), expected.stream_import_progress())
+
+
+def test_a_stream_compacts_the_tables_that_it_writes(database, odd, expected, monkeypatch):
+    monkeypatch.setattr(compaction, "WRITES_PER_CHECK", 2)
+    osm.follow_progress(database, replay(odd, "osm_responses", in_order=True)).awaitTermination()
+    assert [write.kind for write in database["import_progress"].current_writes()] == ["snapshot"]
+    assert_same_rows(database.read("import_progress").toArrow(), expected.stream_import_progress())

@@ -26,8 +26,9 @@ class Derivations:
         return self._computed(name, axes == "flipped")
 
     def only(self, keys: Keys) -> Derivations:
-        """The same for some routes, without reading the lines of any other."""
-        return Derivations(self._tables, keys.pick(self._lines), self._index)
+        """The same for some routes, without reading the lines of any other or indexing the ways far from them."""
+        lines, ways = keys.pick(self._lines), self._tables.read("osm_ways")
+        return Derivations(self._tables, lines, once(lambda: speeds.way_index(reach.ways_around(ways, lines))))
 
     def _compute(self, name: str, flip: bool) -> DataFrame:
         lines, other = self._lines, self._tables.read(SOURCES[name][1])

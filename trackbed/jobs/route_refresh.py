@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from trackbed.database import Database
 from trackbed.jobs import freshness
 from trackbed.operators.keys import Keys, superseding
-from trackbed.plans import quality, speeds, surveys
+from trackbed.plans import quality, reach, speeds, surveys
 from trackbed.runtime import side_by_side, stage
 
 LINES = "processed_routes_line"
@@ -46,7 +46,8 @@ def refresh_tags(database: Database, run: str, tagger: speeds.Tagger | None = No
         return
     changed, fresh = freshness.changes(database, LINES, run), database.read(TAGS).limit(0)
     if not changed.isEmpty():
-        fresh = (tagger or speeds.tagger(database.read("osm_ways")))(Keys(changed).pick(database.read(LINES)))
+        lines = Keys(changed).pick(database.read(LINES))
+        fresh = (tagger or speeds.tagger(reach.ways_around(database.read("osm_ways"), lines)))(lines)
     freshness.declare_following(database, TAGS, LINES, run)
     database[TAGS].upsert(fresh, run, deleting=changed)
 

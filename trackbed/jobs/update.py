@@ -48,19 +48,26 @@ def refresh_derived(database: Database, run: str) -> None:
         marks = database.read(MARKS)
         return marks.select("relcislo").limit(0) if changed.isEmpty() else stage(_ROUTES_NEAR[source](marks, changed))
 
+    @once
+    def affected_by(*unseen: tuple[str, ...]) -> tuple[DataFrame, Derivations | None] | None:
+        touched = [touched_by(*steps) for steps in unseen]
+        if any(keys is None for keys in touched):
+            return None
+        keys, seen = stage_measured(union_all(touched).distinct())
+        return keys, everything.only(Keys(keys)) if seen.count else None
+
     def refresh(name: str) -> None:
         unseen = freshness.unseen_steps(database, name)
         if database[name].has(run) or unseen == {}:
             return
-        touched = [touched_by(source, *steps) for source, steps in (unseen or {}).items()]
         options = freshness.options_of(database, name)
-        if unseen is None or any(keys is None for keys in touched):
+        if not (affected := unseen and affected_by(*((source, *steps) for source, steps in unseen.items()))):
             freshness.publish(database, name, partial(everything.of, name, **options), run, **options)
             return
-        affected, seen = stage_measured(union_all(touched).distinct())
-        fresh = everything.only(Keys(affected)).of(name, **options) if seen.count else database.read(name).limit(0)
+        keys, derivations = affected
+        fresh = derivations.of(name, **options) if derivations else database.read(name).limit(0)
         freshness.declare_current(database, name, run, **options)
-        _replace_routes(database[name], fresh, affected, run)
+        _replace_routes(database[name], fresh, keys, run)
 
     refresh(MARKS)
     with side_by_side(database.spark) as start:

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackbed.functions.raster import FOOTPRINT
-from trackbed.functions.sql import double, exprs
-from trackbed.operators.grid import cells_along, cells_around, cells_of_boxes, with_cell
+from trackbed.functions.sql import double, exprs, listed
+from trackbed.operators.grid import CELL, cells_along, cells_around, cells_of_boxes, with_cell
 from trackbed.operators.keys import Keys
 from trackbed.operators.lines import segments
 from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.reproject import to_wgs84
+from trackbed.plans.routes import ends_in_degrees
 from trackbed.plans.stations import RADIUS_DEG
-from trackbed.runtime import stage, union_all
+from trackbed.runtime import stage, stage_join_side, stage_measured, union_all
 
 # Cell sizes in degrees. A point that is too far from any way for the coarsest is filed under EVERYWHERE.
 GRIDS = (2**-9, 2**-4, 2)
@@ -56,8 +57,39 @@ def near_tiles(marks: DataFrame, tiles: DataFrame) -> DataFrame:
     return _filed_under(marks, cells_of_boxes(boxes, GRIDS[0]).selectExpr(_mark(0)))
 
 
-def _mark(grid: int) -> str:
-    return f"{grid + 1}L * {1 << 56} + cx * {1 << 24} + cy AS mark"
+def ways_around(ways: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ways with a speed limit that can be the nearest to some position on the ``lines``. Ways aren't shuffled.
+
+    Where a way passes a position's own cell, the nearest one lies at most two cells off. Each cell of the lines takes
+    the finest grid in which that holds.
+    """
+    ways = ways.where("maxspeed IS NOT NULL")
+    track, course = segments(ways, "id"), ends_in_degrees(segments(lines))
+    filed = union_all(cells_along(track, size).selectExpr("id", _mark(grid)) for grid, size in enumerate(GRIDS))
+    scales = listed(f"{grid}, {int(size / GRIDS[0])}" for grid, size in enumerate(GRIDS))
+    own = stage(
+        cells_along(course, GRIDS[0])
+        .select(CELL)
+        .distinct()
+        .selectExpr("struct(*) AS cell", f"stack({len(GRIDS)}, {scales}) AS (grid, scale)")
+        .selectExpr("cell", "grid", *(f"floor(cell.{index} / scale) AS {index}" for index in CELL), _mark("grid"))
+    )
+    occupied = filed.join(stage_join_side(own.select("mark").distinct()), "mark", "semi").select("mark").distinct()
+    finest, seen = stage_measured(
+        own.join(stage_join_side(occupied.selectExpr("*", "true AS is_occupied")), "mark", "left")
+        .groupBy("cell")
+        .agg(*exprs("min(IF(is_occupied, struct(grid, cx, cy), NULL)) AS found")),
+        unbounded="count_if(found IS NULL)",
+    )
+    if seen.unbounded:
+        return ways
+    around = cells_of_boxes(finest.select("found.*").toDF("grid", "x", "y"), 1, "x - 2", "y - 2", "x + 2", "y + 2")
+    near = filed.join(stage_join_side(around.selectExpr(_mark("grid")).distinct()), "mark", "semi")
+    return Keys(near.select("id")).pick(ways)
+
+
+def _mark(grid: int | str) -> str:
+    return f"({grid} + 1L) * {1 << 56} + cx * {1 << 24} + cy AS mark"
 
 
 def _filed_under(marks: DataFrame, keys: DataFrame) -> DataFrame:
