@@ -1,5 +1,6 @@
 """The sharded language model against the textbook formulas."""
 
+import pickle
 from collections import Counter, defaultdict
 from math import exp, log
 
@@ -107,3 +108,8 @@ def test_no_shard_holds_all_bigrams_of_a_very_common_word(cramped):
     for shard, kind, content in blocks:
         held[shard, kind] += len(unpack(bytes(content))[0])
     assert max(held.values()) < 900 / 3
+
+
+def test_broadcasts_can_be_read_without_this_package(spark):
+    model = perplexity.train(documents(spark, [(1, "a few words")]))
+    assert b"trackbed" not in pickle.dumps([model.layout.value, model.smoothing.value])

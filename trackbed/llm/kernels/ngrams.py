@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 
 from trackbed.llm.kernels.batches import by_bytes, pack, run_bounds, unpack
 from trackbed.llm.kernels.words import Words, look_up
@@ -146,6 +146,11 @@ class Layout(NamedTuple):
         return counts.pick(self.side(counts.grams[0]) == 1)
 
 
+def layout_of(fields: Broadcast) -> Layout:
+    """Only a layout's fields are broadcast: unpickling its class would need this package on the executors."""
+    return Layout(**vars(fields.value))
+
+
 class Order:
     """One order of an interpolated model, from its sorted n-grams and their contexts, in small numbers."""
 

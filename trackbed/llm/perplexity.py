@@ -163,7 +163,7 @@ def _mean_surprisals(docs: DataFrame, model: LanguageModel) -> DataFrame:
         own = rows.where(f"pmod(key, {turns}) = {turn}")
         requests = salted(_with_layout(own, kernels.make_requests, layout, kernels.REQUEST_BLOCKS), "origin % salts")
         answers = requests.cogroup(salted(model.counts, "explode(sequence(0L, salts - 1))")).applyInArrow(
-            lambda asked, counts: kernels.answer_requests(layout.value, smoothing.value, asked, counts),
+            lambda asked, counts: kernels.answer_requests(kernels.layout_of(layout), smoothing.value, asked, counts),
             kernels.ANSWER_BLOCKS,
         )
         sums = answers.groupBy("origin").applyInArrow(kernels.add_answers, "key bigint, surprisal bigint, n bigint")
@@ -172,14 +172,15 @@ def _mean_surprisals(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return union_all([score(turn) for turn in range(turns)])
 
 
-def _layout(listed: pa.Table, seen: SimpleNamespace, shard_words: int) -> kernels.Layout:
+def _layout(listed: pa.Table, seen: SimpleNamespace, shard_words: int) -> SimpleNamespace:
     """Rank the listed words by frequency, and give each a square of shards that is large enough for it."""
     counts = listed["n"].to_numpy()
     order = np.argsort(-counts, kind="stable")
     frequencies = np.concatenate([[0, seen.texts], counts[order]])
     sides = np.ceil(np.sqrt(np.maximum(_PARTS_PER_SHARD * frequencies / shard_words, 1))).astype(np.int32)
     n_shards = max(-(-seen.tokens // shard_words), int(sides.max()) ** 2)
-    return kernels.Layout(listed["word"].to_numpy(), np.argsort(order) + kernels.FIRST_WORD, sides, n_shards)
+    ranks = np.argsort(order) + kernels.FIRST_WORD
+    return SimpleNamespace(hashes=listed["word"].to_numpy(), ranks=ranks, sides=sides, n_shards=n_shards)
 
 
 def _smoothing(counts: DataFrame, layout: Broadcast, n_words: int) -> SimpleNamespace:
@@ -205,19 +206,19 @@ def _smoothing(counts: DataFrame, layout: Broadcast, n_words: int) -> SimpleName
         # The end of a text and the unseen word have a share too.
         unseen=given / (n_words + 2),
         discounts=taken,
-        split=kernels.Counts(np.arange(n_ranks)[None], split).pick(split[0] > 0),
+        split=(np.flatnonzero(split[0])[None], split[:, split[0] > 0]),
     )
 
 
 def _with_layout(rows: DataFrame, kernel: Callable, layout: Broadcast, schema: str = kernels.COUNT_BLOCKS) -> DataFrame:
-    return rows.mapInArrow(lambda batches: kernel(layout.value, batches), schema)
+    return rows.mapInArrow(lambda batches: kernel(kernels.layout_of(layout), batches), schema)
 
 
 def _added(blocks: DataFrame, layout: Broadcast) -> DataFrame:
     """The sums of each shard's blocks."""
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernels.add_blocks(layout.value, key[0].as_py(), key[1].as_py(), batches)
+        return kernels.add_blocks(kernels.layout_of(layout), key[0].as_py(), key[1].as_py(), batches)
 
     shards = spread_by(blocks, ["shard"], layout.value.n_shards).groupBy("shard", "kind")
     return shards.applyInArrow(add, kernels.COUNT_BLOCKS)
