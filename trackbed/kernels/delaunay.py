@@ -12,38 +12,73 @@ _SITE = "struct<x: double, y: double, z: double>"
 # A finished triangle has the ``corners``. A site that is still open has its own, and the far ends of its ``seams``.
 PARTS = f"sheet_id string, part bigint, depth int, corners array<{_SITE}>, site {_SITE}, seams array<{_SITE}>"
 
+# The third corner of the imagined triangles outside the hull.
+_BEYOND = -1
+
 
 def triangulate(xs: list[int], ys: list[int]) -> dict[tuple[int, int], int]:
     """For sites in order of x and then y, the third corner of the triangle on the left of each directed edge.
 
-    Each site in turn is joined to the hull edges that it sees, and digs on through the triangles whose circle holds it.
-    The arithmetic is exact. A site on a circle counts as outside, which settles ties alike in every subset of sites.
+    Each site in turn replaces the triangles whose circle holds it (Bowyer and Watson, 1981). The arithmetic is exact.
+    Of four sites on one circle the last counts as outside, which settles ties alike in every subset of the sites.
     """
-    apex, lower, upper = {}, [], []
-    for new, (x, y) in enumerate(zip(xs, ys)):
-        facing = []
-        for hull, turn in ((lower, 1), (upper, -1)):
-            while len(hull) > 1:
-                a, b = hull[-2:][::turn]
-                if (xs[a] - x) * (ys[b] - y) >= (ys[a] - y) * (xs[b] - x):
-                    break
-                facing.append((a, b))
-                hull.pop()
-            hull.append(new)
-        rim = []
+
+    def turn(a: int, b: int, c: int) -> int:
+        return (xs[b] - xs[a]) * (ys[c] - ys[a]) - (ys[b] - ys[a]) * (xs[c] - xs[a])
+
+    def holds(a: int, b: int, c: int, site: int) -> bool:
+        if _BEYOND in (a, b, c):
+            a, b = (a, b) if c == _BEYOND else (b, c) if a == _BEYOND else (c, a)
+            return (turn(a, b, site) or (a < site) == (site < b)) > 0
+        x, y = xs[site], ys[site]
+        ax, ay, bx, by, cx, cy = xs[a] - x, ys[a] - y, xs[b] - x, ys[b] - y, xs[c] - x, ys[c] - y
+        lifted = (ax * ax + ay * ay) * (bx * cy - by * cx) + (bx * bx + by * by) * (cx * ay - cy * ax)
+        if inside := lifted + (cx * cx + cy * cy) * (ax * by - ay * bx):
+            return inside > 0
+        last = max(a, b, c)
+        return site < last and turn(*(site if corner == last else corner for corner in (a, b, c))) > 0
+
+    a, b = 0, len(xs) - 1
+    if (c := next((site for site in range(b) if turn(a, b, site)), None)) is None:
+        return {}
+    a, b = (a, b) if turn(a, b, c) > 0 else (b, a)
+    apex = {}
+    for p, q, r in ((a, b, c), (b, a, _BEYOND), (c, b, _BEYOND), (a, c, _BEYOND)):
+        apex[p, q], apex[q, r], apex[r, p] = r, p, q
+
+    for site in _insertion_order(ys, {a, b, c}):
+        # Walk towards the site until a triangle holds it, or it lies beyond an edge of the hull.
+        a, b = (a, b) if turn(a, b, site) >= 0 else (b, a)
+        while (c := apex[a, b]) != _BEYOND:
+            if turn(b, c, site) < 0:
+                a = c
+            elif turn(c, a, site) < 0:
+                b = c
+            else:
+                break
+        del apex[a, b], apex[b, c], apex[c, a]
+        facing, rim = [(b, a), (c, b), (a, c)], []
         while facing:
-            a, b = edge = facing.pop()
-            if (c := apex.get(edge)) is not None:
-                ax, ay, bx, by, cx, cy = xs[a] - x, ys[a] - y, xs[b] - x, ys[b] - y, xs[c] - x, ys[c] - y
-                lifted = (ax * ax + ay * ay) * (bx * cy - by * cx) + (bx * bx + by * by) * (cx * ay - cy * ax)
-                if lifted + (cx * cx + cy * cy) * (ax * by - ay * bx) > 0:
-                    del apex[edge], apex[b, c], apex[c, a]
-                    facing += (a, c), (c, b)
-                    continue
-            rim.append(edge)
-        for a, b in rim:
-            apex[b, a], apex[a, new], apex[new, b] = new, b, a
-    return apex
+            p, q = edge = facing.pop()
+            if holds(p, q, r := apex[edge], site):
+                del apex[edge], apex[q, r], apex[r, p]
+                facing += (p, r), (r, q)
+            else:
+                rim.append(edge)
+        for p, q in rim:
+            apex[q, p], apex[p, site], apex[site, q] = site, q, p
+            if p != _BEYOND != q:
+                a, b = q, p
+    return {edge: corner for edge, corner in apex.items() if corner != _BEYOND and _BEYOND not in edge}
+
+
+def _insertion_order(ys: list[int], placed: set[int]) -> list[int]:
+    """Ever denser random rounds, each up and down strips of the sites, which keeps walks and cavities small."""
+    numbers, heights = np.arange(len(ys)), np.argsort(sorted(range(len(ys)), key=ys.__getitem__))
+    rounds = np.random.default_rng(0).geometric(3 / 4, len(ys))
+    strips = numbers // np.sqrt(len(ys) * 4.0**rounds)
+    order = np.lexsort([np.where(strips % 2, -heights, heights), strips, -rounds])
+    return [site for site in order.tolist() if site not in placed]
 
 
 def mesh_part(sites: pa.Table) -> pa.Table:
