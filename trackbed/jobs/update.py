@@ -45,6 +45,8 @@ def refresh_derived(database: Database, run: str) -> None:
         changed = freshness.changes(database, source, *steps)
         if changed is None or source == LINES:
             return changed
+        if not freshness.is_current(database, MARKS):
+            return None
         marks = database.read(MARKS)
         return marks.select("relcislo").limit(0) if changed.isEmpty() else stage(_ROUTES_NEAR[source](marks, changed))
 
