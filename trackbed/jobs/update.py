@@ -45,8 +45,6 @@ def refresh_derived(database: Database, run: str) -> None:
         changed = freshness.changes(database, source, *steps)
         if changed is None or source == LINES:
             return changed
-        if not freshness.is_current(database, MARKS):
-            return None
         marks = database.read(MARKS)
         return marks.select("relcislo").limit(0) if changed.isEmpty() else stage(_ROUTES_NEAR[source](marks, changed))
 
@@ -58,8 +56,8 @@ def refresh_derived(database: Database, run: str) -> None:
         keys, seen = stage_measured(union_all(touched).distinct())
         return keys, everything.only(Keys(keys)) if seen.count else None
 
-    def refresh(name: str) -> None:
-        unseen = freshness.unseen_steps(database, name)
+    def refresh(name: str, by_marks: bool = True) -> None:
+        unseen = freshness.unseen_steps(database, name) if by_marks else None
         if database[name].has(run) or unseen == {}:
             return
         options = freshness.options_of(database, name)
@@ -72,10 +70,12 @@ def refresh_derived(database: Database, run: str) -> None:
         _replace_routes(database[name], fresh, keys, run)
 
     refresh(MARKS)
+    # A resumed run has written its marks already, and other jobs may have changed their sources since.
+    by_marks = freshness.is_current(database, MARKS)
     with side_by_side(database.spark) as start:
         for name in SOURCES:
             if name != MARKS and database[name].exists():
-                start(refresh, name)
+                start(refresh, name, by_marks)
 
 
 def update_database(
