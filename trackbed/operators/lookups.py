@@ -56,6 +56,16 @@ def counted_join(
     ``few`` is broadcast if the caller has counted that it ``is_small``. Otherwise just its rows that find
     a partner are shuffled, and each key is salted by the number of pairs that it makes.
     """
+    return join_in_shares(many, few, keys, is_small, how, condition).drop("_share")
+
+
+def join_in_shares(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], is_small: bool, how: str, condition: str
+) -> DataFrame:
+    """A ``counted_join`` that keeps its salt ``_share``, unless ``few`` is broadcast.
+
+    All pairs of a row of ``many`` have one salt, so grouping them by the keys and that takes no further shuffle.
+    """
     if is_small:
         few = few.hint("broadcast")
     else:
@@ -64,7 +74,7 @@ def counted_join(
     partners = {key: f"_partner{key}" for key in keys}
     equal = " AND ".join(f"{key} = {partner}" for key, partner in partners.items())
     joined = many.join(few.withColumnsRenamed(partners), F.expr(f"{equal} AND ({condition})"), how)
-    return joined.drop("_share", *partners.values())
+    return joined.drop(*partners.values())
 
 
 def _salted(many: DataFrame, few: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

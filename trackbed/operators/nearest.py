@@ -19,7 +19,7 @@ from trackbed.functions.geometry import SEGMENT, beside_segment, box_distance, n
 from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.grid import CELL, cells_along, with_cell
 from trackbed.operators.keys import Keys
-from trackbed.operators.lookups import counted_join
+from trackbed.operators.lookups import counted_join, join_in_shares
 from trackbed.operators.proximity import keep_within
 from trackbed.runtime import (
     BLOCK_ROWS,
@@ -78,9 +78,8 @@ class SegmentIndex:
 
         ``keys`` identify a point. The new columns are null only if there are no segments at all.
         """
-        pairs = self._beside(points, keys)
         unsettled = f"dist IS NULL OR dist > {double(self.reach - 2 * TIE)}"
-        matched, seen = stage_measured(self._pick(pairs, keys, points.columns), open=f"count_if({unsettled})")
+        matched, seen = stage_measured(self._nearest_beside(points, keys), open=f"count_if({unsettled})")
         if not seen.open or not self.filed.count:
             return matched
         searched = self._search(matched.where(unsettled).selectExpr(*points.columns), keys, seen.open)
@@ -108,18 +107,17 @@ class SegmentIndex:
         most = self.filed.count // self.cell_rows
         return broadcast_if_small(crowded.selectExpr("child_x AS cx", "child_y AS cy"), most)
 
-    def _beside(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Join each point to the segments of its cell that may be within reach; to nulls if the cell is crowded."""
+    def _nearest_beside(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each point's nearest of the segments in its cell that may be within reach; nulls if the cell is crowded."""
         # Where a segment's start is its nearest point, the segment before it is as near and comes first.
         wanted = f"{beside_segment('lon', 'lat', self.reach)} AND (seq = 0 OR {past_segment_start('lon', 'lat')} > 0)"
         located = with_cell(points, self.cell, "lon", "lat")
         entries, is_broadcast = self._entries_for(located)
         if self.has_crowds:
             entries = entries.join(self._crowded_cells(), CELL, "anti")
-        if is_broadcast:
-            # A broadcast join leaves each point's pairs together, so they needn't be shuffled to pick one.
-            located = located.repartition(*keys)
-        return counted_join(located, entries, CELL, is_broadcast, "left", wanted)
+        # Either join leaves each point's pairs together, so they needn't be shuffled to pick one.
+        located, group = (located.repartition(*keys), keys) if is_broadcast else (located, [*CELL, "_share", *keys])
+        return self._pick(join_in_shares(located, entries, CELL, is_broadcast, "left", wanted), group, points.columns)
 
     def _entries_for(self, cells: DataFrame) -> tuple[DataFrame, bool]:
         """Entries that include those of the ``cells``, and whether they are few enough to broadcast."""
@@ -132,13 +130,14 @@ class SegmentIndex:
         """Of each point's nearest segments, the first one of the lowest line."""
         window = f"PARTITION BY {listed(keys)} ORDER BY line_id, seq"
         least = f"min(dist) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        helpers = [key for key in keys if key not in columns]
         return (
-            pairs.selectExpr(*columns, "line_id", "seq", *self.attributes, *snap_to_segment("lon", "lat"))
+            pairs.selectExpr(*columns, *helpers, "line_id", "seq", *self.attributes, *snap_to_segment("lon", "lat"))
             .selectExpr("*", f"{least} AS _least")
             .where(f"dist IS NULL OR dist <= _least + {double(TIE)}")
             .selectExpr("*", f"row_number() OVER ({window}) AS _rank")
             .where("_rank = 1")
-            .drop("seq", "along", "_least", "_rank")
+            .drop(*helpers, "seq", "along", "_least", "_rank")
         )
 
     def _search(self, points: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

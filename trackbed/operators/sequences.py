@@ -112,6 +112,21 @@ def stretches(points: DataFrame, label: str, *summaries: str, keys: Sequence[str
     )
 
 
+def ranges_in_runs(points: DataFrame, starts: str, *labels: str, keys: Sequence[str] = ROUTE) -> DataFrame:
+    """The ``start_order`` and ``end_order`` of the ``labels`` in each run of a line. ``starts`` is 1 where one begins.
+
+    Points are reduced within their blocks, so only ranges are staged, and shuffled only if a line has several blocks.
+    """
+    numbered = _sum_in_blocks(in_blocks(points), keys, "idx", {"_run": starts}, {})
+    summaries = exprs("min(idx) AS start_order", "max(idx) AS end_order", f"sum({starts}) AS _starts")
+    ranges = numbered.groupBy(*keys, "_block", "_run", *labels).agg(*summaries)
+    ranges, seen = stage_measured(ranges, last_block="max(_block)")
+    if seen.last_block:
+        ends = exprs("min(start_order) AS start_order", "max(end_order) AS end_order")
+        ranges = _add_other_blocks(ranges, keys, {"_run": "_starts"}, {}).groupBy(*keys, "_run", *labels).agg(*ends)
+    return ranges.selectExpr(*keys, "start_order", "end_order", *labels)
+
+
 def _sum_in_blocks(rows: DataFrame, keys: Sequence[str], order: str, running: Sums, totals: Sums) -> DataFrame:
     window = f"PARTITION BY {listed([*keys, '_block'])} ORDER BY {order}"
     return rows.selectExpr(

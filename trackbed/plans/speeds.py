@@ -17,7 +17,7 @@ from trackbed.operators.lines import segments, vertices_with_steps
 from trackbed.operators.medians import exact_medians
 from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.reproject import to_wgs84
-from trackbed.operators.sequences import sum_along, with_neighbours
+from trackbed.operators.sequences import ranges_in_runs, sum_along, with_neighbours
 from trackbed.plans import routes
 from trackbed.runtime import run_together, stage, stage_join_side
 
@@ -81,12 +81,7 @@ def speeds_with_steps(lines: DataFrame, index: SegmentIndex) -> DataFrame:
 
 def way_runs(speeds: DataFrame) -> DataFrame:
     """The range of positions of each way within each run of one speed. Ranges in a run may overlap."""
-    return (
-        sum_along(speeds.where("way_id IS NOT NULL"), {"run_no": "new_run"})
-        .groupBy("relcislo", "run_no", "way_id", "maxspeed")
-        .agg(*exprs("min(idx) AS start_order", "max(idx) AS end_order"))
-        .selectExpr("relcislo", "start_order", "end_order", "way_id", "maxspeed")
-    )
+    return ranges_in_runs(speeds.where("way_id IS NOT NULL"), "new_run", "way_id", "maxspeed")
 
 
 def runs_along(points: DataFrame, index: SegmentIndex) -> DataFrame:
