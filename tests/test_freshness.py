@@ -8,6 +8,7 @@ from tests.brute.base import line_rows
 from tests.compare import assert_same_rows, plan_of, sorted_rows
 from tests.formats import body, element
 from tests.odd_tables import MONDAY, X0, Y0, at, degrees_at, measured
+from tests.stops import finished_writes
 from trackbed import Database, views
 from trackbed.jobs import compaction, freshness, route_refresh, snapshots, update
 from trackbed.jobs.route_refresh import LINES, TAGS
@@ -74,6 +75,44 @@ def test_a_later_write_to_a_stale_table_does_not_make_it_current(copied, odd):
     assert stale(copied) == {TAGS, update.RUNS}
 
 
+@pytest.fixture
+def moved(database, table):
+    """Route 1 has moved since its marks were made and has its shares again. Then the way under it is electrified."""
+
+    def way(electrified):
+        return table("osm_ways", [(1, electrified, None, None, 80, None, None, [degrees_at(0, 0), degrees_at(90, 0)])])
+
+    def lines(*places):
+        return table(LINES, [(key, [at(0, north), at(50, north)]) for key, north in places])
+
+    database["osm_ways"].replace(way("no"), "start")
+    database[LINES].replace(lines((1, 90_000), (2, 90_000)), "start")
+    freshness.publish(database, update.MARKS, lambda: database.read(update.MARKS), "start")
+    freshness.note_changes(database, LINES, lines((1, 0)), "moved")
+    database[LINES].upsert(lines((1, 0)), "moved")
+    # Route 2 has no marks and a made-up share, which shows whether it is left alone.
+    shares = [(1, "electrified", "no", False, 100.0), (2, "electrified", "stored", False, 100.0)]
+    columns = "relcislo", "tag_name", "tag_value", "defaulted", "tag_portion"
+    freshness.publish(database, TAGS, lambda: database.spark.createDataFrame(shares, columns), "moved")
+    freshness.note_changes(database, "osm_ways", way("rail"), "wired")
+    database["osm_ways"].upsert(way("rail"), "wired")
+    return database
+
+
+def test_a_changed_way_reaches_a_route_that_moved_there_after_its_marks_were_made(moved):
+    update.refresh_derived(moved, "refresh")
+    assert sorted_rows(moved.read(TAGS), "relcislo", "tag_value") == [(1, "rail"), (2, "stored")]
+    assert freshness.is_current(moved, TAGS) and freshness.is_current(moved, update.MARKS)
+
+
+def test_sql_on_a_stale_snapshot_derives_only_the_affected_routes_and_writes_nothing(moved):
+    writes = finished_writes(moved)
+    served = views.run_sql(moved, f"SELECT * FROM {TAGS}")
+    assert served.dtypes == moved.read(TAGS).dtypes
+    assert sorted_rows(served, "relcislo", "tag_value") == [(1, "rail"), (2, "stored")]
+    assert finished_writes(moved) == writes and not freshness.is_current(moved, TAGS)
+
+
 def test_a_refresh_keeps_to_the_swapped_axes_of_its_snapshot(database, odd):
     database.copy_from(odd, LINES)
     freshness.publish(database, update.MARKS, lambda: database.read(update.MARKS), "start")

@@ -9,19 +9,15 @@ from pyspark.sql import DataFrame
 from trackbed.database import Database, Table
 from trackbed.functions.sql import exprs
 from trackbed.jobs import freshness, osm_import, route_refresh, shapefile_import, terrain_load
+from trackbed.jobs.backlog import MARKS, Backlog
 from trackbed.jobs.derivations import Derivations
 from trackbed.jobs.route_refresh import LINES, TAGS
 from trackbed.operators.keys import Keys
-from trackbed.plans import reach
-from trackbed.runtime import once, side_by_side, stage, stage_measured, union_all
+from trackbed.runtime import side_by_side, stage, union_all
 from trackbed.schemas import SOURCES
 
 RUNS, PLACES, HEIGHTS = "even_route_line_ways", "even_station_relation", "even_route_lines_dmr"
 DERIVED = (TAGS, RUNS, PLACES, HEIGHTS)
-# The cells in which a change can matter to each route. It is derived and refreshed like the others, but first.
-MARKS = "route_marks"
-
-_ROUTES_NEAR = {"osm_ways": reach.near_ways, "all_stations": reach.near_stations, "dmr_tiles": reach.near_tiles}
 
 
 def derive_tables(database: Database, run: str) -> None:
@@ -40,42 +36,25 @@ def refresh_derived(database: Database, run: str) -> None:
     """
     everything = Derivations(database)
 
-    @once
-    def touched_by(source: str, *steps: str) -> DataFrame | None:
-        changed = freshness.changes(database, source, *steps)
-        if changed is None or source == LINES:
-            return changed
-        marks = database.read(MARKS)
-        return marks.select("relcislo").limit(0) if changed.isEmpty() else stage(_ROUTES_NEAR[source](marks, changed))
-
-    @once
-    def affected_by(*unseen: tuple[str, ...]) -> tuple[DataFrame, Derivations | None] | None:
-        touched = [touched_by(*steps) for steps in unseen]
-        if any(keys is None for keys in touched):
-            return None
-        keys, seen = stage_measured(union_all(touched).distinct())
-        return keys, everything.only(Keys(keys)) if seen.count else None
-
-    def refresh(name: str, by_marks: bool = True) -> None:
-        unseen = freshness.unseen_steps(database, name) if by_marks else None
-        if database[name].has(run) or unseen == {}:
+    def refresh(name: str, backlog: Backlog) -> None:
+        if database[name].has(run) or freshness.unseen_steps(database, name) == {}:
             return
         options = freshness.options_of(database, name)
-        if not (affected := unseen and affected_by(*((source, *steps) for source, steps in unseen.items()))):
+        if (affected := backlog.affected(name)) is None:
             freshness.publish(database, name, partial(everything.of, name, **options), run, **options)
             return
-        keys, derivations = affected
-        fresh = derivations.of(name, **options) if derivations else database.read(name).limit(0)
+        fresh = affected.derivations.of(name, **options) if affected.count else database.read(name).limit(0)
         freshness.declare_current(database, name, run, **options)
-        _replace_routes(database[name], fresh, keys, run)
+        _replace_routes(database[name], fresh, affected.keys, run)
 
-    refresh(MARKS)
-    # A resumed run has written its marks already, and other jobs may have changed their sources since.
-    by_marks = freshness.is_current(database, MARKS)
+    backlog = Backlog(database, everything)
+    if backlog.affected(MARKS) is None:
+        refresh(MARKS, backlog)
+        backlog = Backlog(database, everything)
     with side_by_side(database.spark) as start:
         for name in SOURCES:
-            if name != MARKS and database[name].exists():
-                start(refresh, name, by_marks)
+            if database[name].exists():
+                start(refresh, name, backlog)
 
 
 def update_database(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbed.database import Database, Tables
-from trackbed.jobs import freshness
+from trackbed.jobs.backlog import Backlog
 from trackbed.jobs.derivations import Derivations
 from trackbed.operators.lines import make_lines
 from trackbed.operators.resample import EvenLines
@@ -38,12 +38,13 @@ def run_sql(tables: Tables, statement: str) -> DataFrame:
 def register(tables: Tables, names: Collection[str] | None = None) -> None:
     """Offer the stored tables and what is derived from them, or only ``names``, as the tables are now.
 
-    A derived view reads the database's snapshot if that has taken in all changes of its sources; Spark then pushes
-    a call for one route into the scan. Otherwise the view is computed here, once and for all routes.
+    A derived view reads the database's snapshot, and Spark pushes a call for one route into that scan. Only the routes
+    that later changes can affect are computed here; all of them, if there is no snapshot or the changes are unknown.
     """
     for name in (*STORED_TABLES, *filter(tables.offers, RAW_TABLES)):
         tables.read(name).createOrReplaceTempView(name)
     derivations = Derivations(tables)
+    rows_of = Backlog(tables, derivations).current_rows if isinstance(tables, Database) else derivations.of
     if names is None or "even_processed_routes_line" in names:
         offer_even_lines("even_processed_routes_line", derivations.even())
     offers = {
@@ -54,7 +55,7 @@ def register(tables: Tables, names: Collection[str] | None = None) -> None:
     }
     for name, offer in offers.items():
         if names is None or name in names:
-            offer(name, _stored_or_computed(tables, _PROFILES.get(name, name), derivations))
+            offer(name, rows_of(_PROFILES.get(name, name)))
 
 
 def contents(tables: Tables) -> DataFrame:
@@ -102,14 +103,6 @@ def offer_way_runs(name: str, runs: DataFrame) -> DataFrame:
     return runs
 
 
-def _stored_or_computed(tables: Tables, name: str, derivations: Derivations) -> DataFrame:
-    if not isinstance(tables, Database):
-        return derivations.of(name)
-    if freshness.is_current(tables, name):
-        return tables.read(name)
-    return derivations.of(name, **freshness.options_of(tables, name))
-
-
 def _offer_shares(name: str, shares: DataFrame) -> None:
     shares.orderBy("relcislo", F.desc("tag_portion")).createOrReplaceTempView(name)
 
