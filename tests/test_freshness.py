@@ -53,11 +53,13 @@ def test_a_copy_serves_its_snapshots(copied):
 def test_an_empty_update_takes_in_what_other_jobs_changed(copied, odd, expected, nothing_new, monkeypatch):
     route_refresh.refresh_lines(copied, odd.read("route_deliveries"), "delivered")
     assert stale(copied) == set(KEPT)
+    served = profile_vertices(views.run_sql(copied, "SELECT * FROM even_processed_routes_line_dmr")).toArrow()
     update.update_database(copied, *nothing_new, "empty")
     assert not stale(copied)
 
     lines = line_rows({key: line for key, (_, line) in expected.refreshed().items()})
     now = expected.having(**{LINES: lines, "all_stations": copied.read("all_stations").toArrow().to_pylist()})
+    assert_same_rows(served, now.even_route_lines_dmr())
     assert_same_rows(copied.read(TAGS).toArrow(), now.route_tags())
     for name in KEPT[1:]:
         rows = profile_vertices(copied.read(name)) if "dmr" in name else copied.read(name)

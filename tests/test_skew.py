@@ -33,6 +33,15 @@ def test_nearest_line_at_every_scale_of_distance(tight):
     assert_same_rows(found.select("key", "line_id", "snap_x", "snap_y", "dist").toArrow(), wanted)
 
 
+def test_pairs_of_a_salted_join_are_not_shuffled_to_pick_the_nearest(tight):
+    track = tight.range(1).selectExpr("id AS line_id", "0 AS idx", "14D AS ax", "50D AS ay", "14.01D AS bx", "ay AS by")
+    points = tight.range(200).selectExpr("id AS key", "14 + id / 1e6 AS lon", "50D AS lat")
+    picked = SegmentIndex(track)._nearest_beside(points, ["key"])
+    above_the_join, _ = plan_of(picked).split("SortMergeJoin", 1)
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+    assert sorted_rows(picked, "key", "line_id") == [(key, 0) for key in range(200)]
+
+
 def test_crowd_is_linked_without_all_pairs(tight):
     places = np.random.default_rng(4).normal(0, 0.0004, (1500, 2))
     places[::3] = places[0]
