@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import WORD, Writer, bag, documents, with_odd_rows
 from trackbed.llm.kernels import periods
-from trackbed.llm.periodic_runs import collapse_runs, longest
+from trackbed.llm.periodic_runs import collapse_runs, cut_runs, longest
 
 PHRASES = st.lists(st.tuples(st.text("abc", min_size=1, max_size=7), st.integers(1, 30)), max_size=6)
 
@@ -88,6 +88,23 @@ def test_the_earliest_of_equally_long_runs_is_the_longest(spark):
     assert found.selectExpr(longest("runs")).collect() == [((6, 8, 2),), (None,)]
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.none() | st.text("aab \n\xa0", max_size=80), max_size=5))
+def test_cutting_leaves_the_collapsed_words_and_spares_texts_without_runs(texts):
+    for text, cut in zip(texts, periods.loop_cutter(2, 2)(pa.array(texts, pa.string())).to_pylist(), strict=True):
+        _, runs, collapsed = brute_force(text, 2, 2)
+        assert " ".join(WORD.findall(cut)) == collapsed if runs else cut == text
+
+
+def test_cutting_keeps_the_layout_and_all_columns(spark):
+    looped = "Title\n\n  go  on" + "\ngo on" * 4 + "\n\tend \n"
+    rows = [(1, looped, 7), (1, looped, 7), (None, " as  it\nwas ", 8), (3, None, None), (4, "", 9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, runs int")
+    wanted = [(1, "Title\n\n  go  on\n\tend \n", 7)] * 2 + rows[2:]
+    assert bag(map(tuple, cut_runs(docs).collect())) == bag(wanted)
+    assert cut_runs(docs.limit(0)).collect() == []
+
+
 def test_a_single_period_is_no_run(spark):
     with pytest.raises(ValueError, match="twice"):
         collapse_runs(documents(spark, []), min_repeats=1)

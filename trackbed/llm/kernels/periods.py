@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ BLOCK_BYTES = 1 << 21
 
 RUNS = "doc_id bigint, n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>, text string"
 
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = re.compile(r"\s*+\S+|\s+", re.ASCII)
+
 _SAMPLED_AFTER = np.isin(np.add.outer(np.arange(MODULUS), np.arange(MODULUS)) % MODULUS, COVER)
 # For two remainders, the fewest steps after which both are in the cover.
 _STEPS = (_SAMPLED_AFTER[:, None] & _SAMPLED_AFTER[None]).argmax(2)
@@ -145,3 +150,23 @@ def collapse(batches: Iterator[pa.RecordBatch], repeats: int, shortest: int) ->
                 "text": pc.binary_join(kept, pa.scalar(" ", words.distinct.type)),
             }
         )
+
+
+def loop_cutter(repeats: int, shortest: int) -> Callable:
+    """The function from texts to the same without their runs' later periods. Only texts with runs are spelled out."""
+
+    def cut(texts):
+        rows = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts.fill_null("")})
+        runs = [found for block in collapse([rows], repeats, shortest) for found in block["runs"].to_pylist()]
+        shortened = [_without_repeats(texts[at].as_py(), found) for at, found in enumerate(runs) if found]
+        return pc.replace_with_mask(texts, pa.array(map(bool, runs), pa.bool_()), pa.array(shortened, texts.type))
+
+    return cut
+
+
+def _without_repeats(text: str, runs: list[dict]) -> str:
+    words = _SPACED_WORD.findall(text)
+    stays = np.ones(len(words), bool)
+    for run in runs:
+        stays[run["start"] + run["period"] : run["start"] + run["length"]] = False
+    return "".join(compress(words, stays))

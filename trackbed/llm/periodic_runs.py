@@ -9,9 +9,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackbed.llm.corpus import texts
 from trackbed.llm.kernels import periods as kernels
+from trackbed.runtime import spread
 
 
 def collapse_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
@@ -25,12 +27,27 @@ def collapse_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) ->
     A null or wordless text has no runs and becomes empty. Texts of any length are searched whole. Null ids and
     repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
-    if min_repeats < 2:
-        raise ValueError("A run holds its period at least twice.")
+    _check(min_repeats)
     collapse = partial(kernels.collapse, repeats=min_repeats, shortest=min_words)
     return texts(docs).select("doc_id", "text").mapInArrow(collapse, kernels.RUNS)
 
 
+def cut_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
+    """The rows with all their columns, and a ``text`` that lacks the words which ``collapse_runs`` drops.
+
+    Each of those goes with the white space before it, and all other characters stay. So lines and indentation
+    survive, and a text without runs, also a null one, is unchanged. Repeated rows and null ids pass through.
+    """
+    _check(min_repeats)
+    cut = F.arrow_udf(kernels.loop_cutter(min_repeats, min_words), "string").asNondeterministic()
+    return spread(docs).withColumn("text", cut("text"))
+
+
 def longest(runs: str) -> str:
     """The longest of some runs, null if there are none. Of equally long ones, the first by start and period."""
     return f"array_min(transform({runs}, run -> struct(-run.length, run.start, run.period, run AS found))).found"
+
+
+def _check(min_repeats: int) -> None:
+    if min_repeats < 2:
+        raise ValueError("A run holds its period at least twice.")
