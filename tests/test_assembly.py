@@ -10,8 +10,11 @@ from tests.brute.base import points
 from tests.compare import sorted_rows
 from tests.formats import body, element, member
 from tests.odd_tables import MONDAY, at, degrees_at, measured
+from tests.stops import stopped_before
 from trackbed import Database
+from trackbed.jobs import freshness
 from trackbed.jobs.layers import assemble_lines
+from trackbed.jobs.route_refresh import LINES, adopt_assembled_lines
 from trackbed.kernels.covers import cheapest_cover, main_course
 from trackbed.sources.osm import read_elements
 
@@ -91,3 +94,24 @@ def test_overlapping_and_side_by_side_axes_give_one_line(tight, table, tmp_path)
     assert (lines[1][0], lines[1][-1]) == (at(0, 0), at(996, 0))
     assert all(0 < after[0] - before[0] <= 15 and after[2] == 300 for before, after in pairwise(lines[1]))
     assert lines[2] == [point[:3] for point in axes["is drawn beside the map"]]
+
+
+def test_only_routes_without_a_line_adopt_a_whole_and_sound_one(spark, database):
+    def lines(heights):
+        geom = "transform(heights, (z, at) -> struct(double(at) AS x, 0D AS y, double(z) AS z)) AS geom"
+        rows = spark.createDataFrame(list(heights.items()), "relcislo bigint, heights array<int>")
+        return rows.selectExpr("relcislo", geom)
+
+    sizes = (f"0 AS {name}" for name in list(database["assembly_report"].schema.columns)[2:])
+    report = spark.range(1, 8).selectExpr("id AS relcislo", "IF(id = 5, 'gap', 'whole') AS status", *sizes)
+    assembled = {**dict.fromkeys(range(1, 6), [400, 401]), 6: [400, 0], 7: [400, None]}
+    database[LINES].replace(lines({1: [300, 301], 2: [], 3: None}), "stored")
+    database["assembled_lines"].replace(lines(assembled), "assembled")
+    database["assembly_report"].replace(report, "assembled")
+
+    with stopped_before(LINES):
+        adopt_assembled_lines(database, "adopted")
+    adopt_assembled_lines(database, "adopted")
+    starts = database.read(LINES).selectExpr("relcislo", "geom[0].z AS z")
+    assert sorted_rows(starts, "relcislo", "z") == [(1, 300), (2, 400), (3, 400), (4, 400)]
+    assert sorted_rows(freshness.changes(database, LINES, "adopted"), "relcislo") == [(2,), (3,), (4,)]

@@ -156,6 +156,11 @@ class Jobs:
         report = layers.assemble_lines(self._database, tracks, read_elements(self._responses()), self._run)
         report.groupBy("status").count().show()
 
+    def adopt_lines(self) -> None:
+        """Give the routes without a line their whole assembled one, and its electrification shares."""
+        route_refresh.adopt_assembled_lines(self._database, self._run)
+        route_refresh.refresh_tags(self._database, self._run)
+
     def node_ways(self) -> None:
         """Write where ways cross, touch or overlap without a junction, and the ways cut at those places."""
         layers.node_ways(self._database, self._run)

@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from trackbed.database import Database
+from trackbed.functions.sql import finite
 from trackbed.jobs import freshness
 from trackbed.operators.keys import Keys, superseding
 from trackbed.plans import quality, reach, speeds, surveys
+from trackbed.plans.profiles import LOWEST_TRACK_M
 from trackbed.runtime import side_by_side, stage
 
 LINES = "processed_routes_line"
@@ -34,6 +36,22 @@ def refresh_lines(database: Database, deliveries: DataFrame, run: str) -> None:
         applied.upsert(newest, run)
 
 
+def adopt_assembled_lines(database: Database, run: str) -> None:
+    """Give the routes that have no line, or an empty one, their assembled line if it is whole and has sound heights.
+
+    A stored survey is never replaced, and any later delivery replaces an adopted line.
+    """
+    if database[LINES].has(run):
+        return
+    whole = database.read("assembly_report").where("status = 'whole'")
+    drawn = database.read(LINES).where("size(geom) > 0")
+    sound = f"size(geom) > 1 AND forall(geom.z, z -> {finite('z')} AND z >= {LOWEST_TRACK_M})"
+    offered = database.read("assembled_lines").where(sound).join(whole, "relcislo", "semi")
+    adopted = stage(offered.join(drawn, "relcislo", "anti"))
+    freshness.note_changes(database, LINES, adopted, run)
+    database[LINES].upsert(adopted, run)
+
+
 def rebuild_tags(database: Database, run: str, tagger: speeds.Tagger | None = None) -> None:
     """Compute the shares of all routes. Without a ``tagger``, the database's ways are indexed for it."""
     tag = tagger or partial(speeds.route_tags, ways=database.read("osm_ways"))
