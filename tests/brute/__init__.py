@@ -4,11 +4,12 @@ from tests.brute.files import Files
 from tests.brute.network import Network
 from tests.brute.osm import Osm
 from tests.brute.routes import Routes
+from tests.brute.running import Running
 from tests.brute.stations import Stations
 from tests.brute.surfaces import Surfaces
 from tests.brute.surveys import Surveys
 from tests.brute.terrain import Terrain
 
 
-class BruteForce(Routes, Stations, Terrain, Osm, Surveys, Files, Network, Surfaces):
+class BruteForce(Routes, Stations, Terrain, Osm, Surveys, Files, Network, Surfaces, Running):
     """Has a method per query, of the same name, that returns its rows as tuples."""

@@ -3,8 +3,8 @@
 from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations, pairwise
-from math import dist
+from itertools import combinations, islice, pairwise, takewhile
+from math import atan2, degrees, dist, sin
 
 from tests.brute.base import Base, components, grouped, points
 from tests.brute.osm import entries
@@ -30,6 +30,20 @@ def meeting(a, b, c, d):
     return None
 
 
+def clearance(ones, others, place):
+    """The row, if any, for the copies ``faulty, route, idx, start, stop`` of two segments that meet at a place."""
+    sides = min(ones), min(others)
+    u, v = (complex(*stop[:2]) - complex(*start[:2]) for *_, start, stop in sides)
+    angle = atan2(abs((u / v).imag), abs((u / v).real))
+    heights = [
+        None if faulty else a[2] + (b[2] - a[2]) * dist(a[:2], place) / dist(a[:2], b[:2]) for faulty, *_, a, b in sides
+    ]
+    room = None if None in heights else abs(heights[0] - heights[1])
+    kind = "unknown" if room is None else "level" if room < 1 else "tight" if room < 6 else "separated"
+    row = (*sides[0][1:3], *sides[1][1:3], len(ones), len(others), *place, degrees(angle), *heights, room, kind)
+    return [row] if sin(angle) >= 0.05 else []
+
+
 def cut_off_and_blocks(edges):
     """Per edge, the nodes that removing it cuts off, and its block: two edges at a node share one if they stay
     connected without that node."""
@@ -55,6 +69,22 @@ class Network(Base):
         pairs = combinations(self.way_segments(), 2)
         return [(*one[:2], *other[:2], *met) for one, other in pairs if (met := meeting(*one[2:], *other[2:]))]
 
+    def route_crossing_clearances(self):
+        drawn = [
+            (min(a[2], b[2]) < 50, key, idx, *sorted((a, b)))
+            for key, line in self.lines().items()
+            for idx, (a, b) in enumerate(pairwise(line))
+            if a[:2] != b[:2]
+        ]
+        copies = grouped(drawn, lambda segment: (segment[3][:2], segment[4][:2]))
+        eastward, rows = sorted(copies), []
+        for number, ends in enumerate(eastward):
+            for others in takewhile(lambda later: later[0] <= ends[1], islice(eastward, number + 1, None)):
+                if met := meeting(*ends, *others):
+                    sides = sorted((copies[ends], copies[others]), key=lambda side: min(side)[1:3])
+                    rows += clearance(*sides, met[1:3])
+        return rows
+
     def rail_network_weak_points(self):
         numbers = defaultdict(lambda: len(numbers))
         segments = [(way, idx, numbers[a], numbers[b]) for way, idx, a, b in self.way_segments()]

@@ -22,7 +22,9 @@ from trackbed.queries.catalog import QUERIES, sql_definitions
 APPROXIMATE = ["lidar_coverage_estimate", "lidar_height_quantiles"]
 MODELS = ["way_electrification_model", "way_maxspeed_model"]
 HEURISTIC = ["route_conflation", "route_line_assembly", "route_path_matching"]
-EXACT = [name for name in QUERIES if name not in APPROXIMATE + MODELS + HEURISTIC]
+# The sample has no row for these, so their own tests compare them with brute force on a larger one.
+RARE = ["route_crossing_clearances"]
+EXACT = [name for name in QUERIES if name not in APPROXIMATE + MODELS + HEURISTIC + RARE]
 
 COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 

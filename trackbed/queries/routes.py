@@ -9,7 +9,7 @@ from trackbed.jobs import snapshots
 from trackbed.operators.lines import vertices
 from trackbed.operators.reproject import to_laea, to_wgs84
 from trackbed.operators.simplify import simplify
-from trackbed.plans import publishing, routes
+from trackbed.plans import clearances, publishing, routes, running
 from trackbed.queries import LINES, RUN, read, scratch
 
 
@@ -66,3 +66,13 @@ def route_profile_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish position, height, speed limit, electrification and station for every 10 m of route."""
     database = scratch(spark, folder, link=[LINES, "osm_ways", "all_stations", "dmr_tiles"])
     return snapshots.export_route_profiles(database, RUN)
+
+
+def route_crossing_clearances(spark: SparkSession, folder: str) -> DataFrame:
+    """Where surveyed routes cross: at one level, on a bridge, or with too little room for either."""
+    return clearances.crossing_clearances(*read(spark, folder, LINES))
+
+
+def route_running_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed, time and energy of a stopping train every 10 m, as limits, gradients and its brakes allow."""
+    return running.fastest_runs(route_profile_export(spark, folder))
