@@ -16,6 +16,7 @@ from tests.stops import finished_writes, stopped_before, written_by
 from trackbed.jobs import (
     build,
     downloads,
+    freshness,
     models,
     osm_import,
     route_refresh,
@@ -45,6 +46,7 @@ def test_stopped_build_resumes_without_redoing_or_doubling(database, odd, expect
     run()
     assert len(finished_writes(database).items() - done.items()) == 1
     assert_same_rows(build.table_sizes(database).toArrow(), expected.database_build())
+    assert freshness.is_current(database, "route_marks") and not database.read("route_marks").isEmpty()
 
     assert set(reasons(database, "quarantined_responses", "response_id").values()) == {
         "http_error",

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from trackbed.database import Database
 from trackbed.functions.geometry import entry_count
 from trackbed.functions.sql import listed
-from trackbed.jobs import osm_import, shapefile_import, snapshots, terrain_load
+from trackbed.jobs import freshness, osm_import, shapefile_import, snapshots, terrain_load
+from trackbed.jobs.backlog import MARKS
+from trackbed.jobs.derivations import Derivations
 from trackbed.operators.keys import orphans, repeated_keys
 from trackbed.runtime import side_by_side, union_all
 
@@ -27,6 +31,9 @@ RESULTS = {
     "even_route_lines_dmr": ["relcislo"],
 }
 
+# With the marks, even the first change after a build costs only the routes near it.
+_DERIVED = ("station_relation", "even_station_relation", "route_lines_dmr", "even_route_lines_dmr", MARKS)
+
 
 class IntegrityError(Exception):
     """A table repeats a key, or names a route that the catalogue lacks."""
@@ -39,11 +46,11 @@ def build_database(database: Database, files: DataFrame, responses: DataFrame, b
         start(terrain_load.append_archives, database, files, run)
         osm_import.import_map(database, responses, border, run)
         shapefile_import.import_routes(database, files, run)
+    derivations = Derivations(database)
     with side_by_side(database.spark) as start:
-        start(snapshots.snapshot_station_places, database, run)
-        start(snapshots.snapshot_way_runs, database, run)
-        start(snapshots.snapshot_fine_profiles, database, run)
-        start(snapshots.snapshot_fine_profiles, database, run, even=True)
+        start(snapshots.snapshot_way_runs, database, run, derivations)
+        for name in _DERIVED:
+            start(freshness.publish, database, name, partial(derivations.of, name), run)
     check_integrity(database)
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from trackbed.database import Database
 from trackbed.jobs import freshness
+from trackbed.jobs.derivations import Derivations
 from trackbed.operators.lines import vertices
 from trackbed.operators.lookups import Lookup
 from trackbed.operators.sequences import in_blocks, sum_in_order
-from trackbed.plans import profiles, publishing, routes, speeds, stations
-from trackbed.runtime import TASK_ROWS, run_together, stage, stage_join_side
+from trackbed.plans import profiles, publishing, routes, stations
+from trackbed.runtime import TASK_ROWS, run_together, side_by_side, stage, stage_join_side
 
 _LINES = "processed_routes_line"
 _RANGE = ("first_route", "last_route")
@@ -72,21 +73,16 @@ def snapshot_station_places(database: Database, run: str) -> None:
     freshness.publish(database, "even_station_relation", place, run)
 
 
-def snapshot_way_runs(database: Database, run: str) -> None:
+def snapshot_way_runs(database: Database, run: str, derivations: Derivations | None = None) -> None:
     """Write the way runs of the stored and the even lines in ranges of routes, so that one route is quickly read."""
-    if database.finished(run, "route_line_ways", "even_route_line_ways"):
-        return
-    lines, index = database.read(_LINES), speeds.way_index(database.read("osm_ways"))
+    derivations = derivations or Derivations(database)
 
-    def write(name: str, points: DataFrame) -> None:
-        runs = stage(speeds.runs_along(points, index))
-        freshness.publish(database, name, lambda: runs.repartitionByRange("relcislo", "start_order"), run)
+    def arrange(name: str) -> DataFrame:
+        return stage(derivations.of(name)).repartitionByRange("relcislo", "start_order")
 
-    run_together(
-        database.spark,
-        lambda: write("route_line_ways", routes.vertices_in_degrees(lines)),
-        lambda: write("even_route_line_ways", routes.even_lines(lines).points().drop("z")),
-    )
+    with side_by_side(database.spark) as start:
+        for name in ("route_line_ways", "even_route_line_ways"):
+            start(freshness.publish, database, name, partial(arrange, name), run)
 
 
 def export_route_profiles(database: Database, run: str) -> DataFrame:
