@@ -6,16 +6,18 @@ from math import dist, hypot
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute.base import grouped
 from tests.brute.surfaces import best_division
-from tests.compare import rows_of, sorted_rows
+from tests.compare import plan_of, rows_of, sorted_rows
 from trackbed import Database
 from trackbed.jobs import layers
-from trackbed.kernels import delaunay, segmentation
+from trackbed.kernels import delaunay, flips, segmentation
+from trackbed.kernels.exact import whole_numbers
 from trackbed.operators import triangulation
 from trackbed.operators.segmentation import best_sections
 from trackbed.plans.contours import Contours
@@ -139,3 +141,35 @@ def test_a_sheet_cut_into_parts_has_the_same_mesh_and_reproduces_a_plane(spark,
     for name, row, col, z in heights:
         x, y = corners[name][0] + 5 * col, corners[name][1] - 5 * row
         assert z is None or z == pytest.approx(300 + x / 7 - y / 3, 1e-12)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.sets(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=40), st.sampled_from([1, 0.01]))
+def test_flipping_settles_ties_and_near_ties_as_insertion_does(sites, step):
+    points = np.array(sorted(sites)) * step - 835_988.5
+    apex = delaunay.triangulate(*whole_numbers(*points.T.tolist()))
+    mesh = delaunay.mesh_groups(points, np.zeros(len(points), int))
+    assert sorted(mesh.tolist()) == sorted([a, b, c] for (a, b), c in apex.items() if a < min(b, c))
+
+
+def test_sheets_have_one_mesh_however_they_are_batched_and_when_flipping_gives_up(monkeypatch):
+    x, y, z = np.random.default_rng(5).integers(1, 12, (3, 300)).astype(float)
+    points = pa.table({"sheet_id": np.repeat([*"ABCD"], [150, 1, 49, 100]), "seq": range(300), "x": x, "y": y, "z": z})
+
+    def mesh(batch_rows):
+        return sorted(rows_of(pa.Table.from_batches(delaunay.mesh_sheets(points.to_batches(batch_rows)))))
+
+    whole, last = mesh(300), {(sheet, x, y): z for sheet, _, x, y, z in rows_of(points) if sheet != "B"}
+    assert {(row[0], *row[at : at + 3]) for row in whole for at in (1, 4, 7)} == {(*key, z) for key, z in last.items()}
+    monkeypatch.setattr(delaunay, "_LOT_POINTS", 20)
+    assert mesh(7) == mesh(300) == whole
+    monkeypatch.setattr(flips, "_TESTS_PER_SITE", 0)
+    assert mesh(70) == whole
+
+
+def test_small_sheets_are_meshed_straight_from_one_shuffle_of_their_points(table):
+    square = [(0.0, 0.0), (9.0, 0.0), (9.0, 9.0), (0.0, 9.0), (4.0, 5.0)]
+    rows = [(sheet, n, x, y, 300.0) for sheet in "AB" for n, (x, y) in enumerate(square)]
+    mesh = triangulation.triangles(table("lidar_points", rows))
+    assert "parquet" in plan_of(mesh) and plan_of(mesh).count("hashpartitioning") == 1
+    assert sorted_rows(mesh.groupBy("sheet_id").count()) == [("A", 4), ("B", 4)]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def lists_of(values: pa.Array, lengths: Sequence[int]) -> pa.ListArray:
@@ -13,6 +14,32 @@ def lists_of(values: pa.Array, lengths: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def group_numbers(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Number the runs of rows with equal, non-null ``keys`` from 0."""
+    is_new = np.zeros(len(rows), bool)
+    for key in keys:
+        is_new[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False)
+    return np.cumsum(is_new)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut rows sorted by ``keys`` into lots of about ``size`` that split no group, each with its ``group_numbers``."""
+    held, unseen = [], 0
+    for piece in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+        held.append(piece)
+        if (unseen := unseen + len(piece)) >= size:
+            rows = pa.concat_batches(held)
+            groups = group_numbers(rows, keys)
+            if last := int(np.searchsorted(groups, groups[-1])):
+                yield rows[:last], groups[:last]
+            held, unseen = [rows[last:]], 0
+    if held:
+        rows = pa.concat_batches(held)
+        yield rows, group_numbers(rows, keys)
+
+
 def for_each(function: Callable, result: pa.DataType) -> Callable[[pa.Array], pa.Array]:
     """Lift a function of one value to Arrow batches."""
 

@@ -1,16 +1,28 @@
-"""The Delaunay triangles of one part of a sheet, and which of them no site outside that part can disturb."""
+"""The Delaunay triangles of small sheets, or of one part of a large one where no site outside it can disturb them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
-from trackbed.kernels.arrays import lists_of
+from trackbed.kernels.arrays import lists_of, whole_groups
 from trackbed.kernels.exact import whole_numbers
+from trackbed.kernels.flips import flipped_mesh, twins
 
 _SITE = "struct<x: double, y: double, z: double>"
-# A finished triangle has the ``corners``. A site that is still open has its own, and the far ends of its ``seams``.
-PARTS = f"sheet_id string, part bigint, depth int, corners array<{_SITE}>, site {_SITE}, seams array<{_SITE}>"
+_CORNERS = f"a {_SITE}, b {_SITE}, c {_SITE}"
+TRIANGLES = "sheet_id string, " + ", ".join(f"{corner}{axis} double" for corner in "abc" for axis in "xyz")
+# A row holds some ``finished`` triangles, or else a ``site`` that is still open and the far ends of its ``seams``.
+PARTS = (
+    f"sheet_id string, part bigint, depth int, finished array<struct<{_CORNERS}>>, site {_SITE}, seams array<{_SITE}>"
+)
+
+# Small sheets are meshed together, in lots whose arrays stay in the processor's cache.
+_LOT_POINTS = 16_384
+_TRIANGLES_PER_ROW = 256
 
 # The third corner of the imagined triangles outside the hull.
 _BEYOND = -1
@@ -81,6 +93,36 @@ def _insertion_order(ys: list[int], placed: set[int]) -> list[int]:
     return [site for site in order.tolist() if site not in placed]
 
 
+def mesh_groups(points: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The triangles of distinct sites in order of group, x and y, each anticlockwise from its first site.
+
+    Flipping is much the faster way, except on a few layouts where it is quadratic. Insertion gives the same mesh.
+    """
+    x, y = points[:, :2].T.copy()
+    if (mesh := flipped_mesh(x, y, groups)) is None:
+        corners = []
+        for first, end in pairwise(np.flatnonzero(np.diff(groups, prepend=-1, append=-1)).tolist()):
+            apex = triangulate(*whole_numbers(x[first:end].tolist(), y[first:end].tolist()))
+            corners += ((first + a, first + b, first + c) for (a, b), c in apex.items() if a < b and a < c)
+        mesh = np.array(corners, np.int64).reshape(-1, 3)
+    mesh = np.take_along_axis(mesh, np.array([[0, 1, 2], [1, 2, 0], [2, 0, 1]]).take(mesh.argmin(1), 0), 1)
+    return mesh.take(np.argsort(mesh[:, 0]), 0)
+
+
+def mesh_sheets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``TRIANGLES`` of whole sheets, whose points ``sheet_id, seq, x, y, z`` come one sheet after another."""
+    for rows, sheets in whole_groups(batches, ["sheet_id"], _LOT_POINTS):
+        x, y, z, seq = (rows[name].to_numpy(zero_copy_only=False) for name in ("x", "y", "z", "seq"))
+        order = np.lexsort([seq, y, x, sheets])
+        is_last = np.any([key[order[1:]] != key[order[:-1]] for key in (sheets, x, y)], 0)
+        sites = order[np.append(is_last, True)]
+        mesh = mesh_groups(np.stack([x[sites], y[sites]], 1), sheets[sites])
+        a, b, c = sites[mesh.T]
+        corners, axes = {"a": a, "b": b, "c": c}, {"x": x, "y": y, "z": z}
+        columns = {corner + axis: values[at] for corner, at in corners.items() for axis, values in axes.items()}
+        yield pa.record_batch({"sheet_id": rows["sheet_id"].take(a), **columns})
+
+
 def mesh_part(sites: pa.Table) -> pa.Table:
     """Triangulate the open sites of a part, leave out what is finished already, and finish what can be.
 
@@ -91,33 +133,32 @@ def mesh_part(sites: pa.Table) -> pa.Table:
     points = np.stack([field.to_numpy() for field in sites["site"].flatten()], 1)
     order = np.lexsort([points[:, 1], points[:, 0]])
     points, seams = points[order], sites["seams"].take(order).combine_chunks()
-    apex = triangulate(*whole_numbers(*points[:, :2].T.tolist()))
+    mesh = mesh_groups(points, np.zeros(len(points), np.int64))
+    start, end, twin = mesh.ravel(), np.roll(mesh, -1, 1).ravel(), twins(mesh)
     far_x, far_y, _ = (field.to_numpy() for field in seams.flatten().flatten())
     far = np.searchsorted(points[:, 0] + 1j * points[:, 1], far_x + 1j * far_y)
-    done = _fenced_in(apex, set(zip(seams.value_parent_indices().to_pylist(), far.tolist())))
-
-    fresh = [(a, b, c) for (a, b), c in apex.items() if a < b and a < c and (a, b) not in done]
-    triangles, depth = np.array(fresh, np.int64).reshape(-1, 3), sites["depth"][0].as_py()
-    if not depth:
-        return _rows(sites, points, triangles, np.empty(0, np.int64), np.empty((0, 2), np.int64))
-
-    is_final = _circles_inside(points[triangles, :2], points[:, :2].min(0), points[:, :2].max(0))
-    for a, b, c in triangles[is_final].tolist():
-        done.update(((a, b), (b, c), (c, a)))
-    fence = np.array(sorted((a, b) for a, b in done if (b, a) not in done), np.int64).reshape(-1, 2)
-    hull = [a for a, b in apex if (b, a) not in apex] or range(len(points))
-    return _rows(sites, points, triangles[is_final], np.union1d(triangles[~is_final], hull), fence)
-
-
-def _fenced_in(apex: dict[tuple[int, int], int], seams: set[tuple[int, int]]) -> set[tuple[int, int]]:
-    """The directed edges of all triangles that are reached from the left of a seam without crossing one."""
-    inside, pending = set(), list(seams)
-    while pending:
-        if (edge := pending.pop()) not in inside:
-            (a, b), c = edge, apex[edge]
-            inside.update((edge, (b, c), (c, a)))
-            pending += (other[::-1] for other in ((b, c), (c, a)) if other not in seams)
-    return inside
+    near = seams.value_parent_indices().to_numpy()
+    is_done = _fenced_in(twin, np.isin(start * len(points) + end, near * len(points) + far))
+    if not sites["depth"][0].as_py():
+        return _rows(sites, points, mesh[~is_done], np.empty(0, np.int64), np.empty((0, 2), np.int64))
+
+    is_final = ~is_done & _circles_inside(points[mesh, :2], points[:, :2].min(0), points[:, :2].max(0))
+    is_done |= is_final
+    is_seam = np.repeat(is_done, 3) & ((twin < 0) | ~is_done[twin // 3])
+    fence = np.unique(np.stack([start[is_seam], end[is_seam]], 1), axis=0)
+    hull = start[twin < 0] if len(mesh) else np.arange(len(points))
+    return _rows(sites, points, mesh[is_final], np.union1d(mesh[~is_done], hull), fence)
+
+
+def _fenced_in(twin: np.ndarray, is_seam: np.ndarray) -> np.ndarray:
+    """Whether each triangle is reached from the left of a seam without crossing one."""
+    neighbours = np.where(is_seam, -1, twin // 3).reshape(-1, 3)
+    is_inside, reached = np.zeros(len(neighbours), bool), np.flatnonzero(is_seam) // 3
+    while len(reached):
+        is_inside[reached] = True
+        reached = np.unique(neighbours[reached])
+        reached = reached[(reached >= 0) & ~is_inside[reached]]
+    return is_inside
 
 
 def _circles_inside(corners: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -135,12 +176,19 @@ def _circles_inside(corners: np.ndarray, low: np.ndarray, high: np.ndarray) -> n
 def _rows(
     sites: pa.Table, points: np.ndarray, triangles: np.ndarray, still_open: np.ndarray, fence: np.ndarray
 ) -> pa.Table:
-    def at(numbers: np.ndarray) -> pa.StructArray:
-        return pa.StructArray.from_arrays(list(points[numbers.ravel()].T.copy()), ["x", "y", "z"])
-
-    finished = pa.table({"corners": lists_of(at(triangles), np.full(len(triangles), 3))})
-    seams = lists_of(at(fence[:, 1]), np.bincount(fence[:, 0], minlength=len(points))[still_open])
-    rows = pa.concat_tables([finished, pa.table({"site": at(still_open), "seams": seams})], promote_options="default")
+    lengths = np.diff(np.arange(0, len(triangles), _TRIANGLES_PER_ROW), append=len(triangles))
+    finished = pa.table({"finished": lists_of(_triangles_at(points, triangles), lengths)})
+    seams = lists_of(_sites_at(points, fence[:, 1]), np.bincount(fence[:, 0], minlength=len(points))[still_open])
+    pending = pa.table({"site": _sites_at(points, still_open), "seams": seams})
+    rows = pa.concat_tables([finished, pending], promote_options="default")
     for name in ("depth", "part", "sheet_id"):
         rows = rows.add_column(0, name, pa.repeat(sites[name][0], len(rows)))
     return rows
+
+
+def _sites_at(points: np.ndarray, numbers: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([axis[numbers] for axis in points.T], ["x", "y", "z"])
+
+
+def _triangles_at(points: np.ndarray, mesh: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([_sites_at(points, corners) for corners in mesh.T], ["a", "b", "c"])

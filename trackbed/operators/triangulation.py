@@ -10,20 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackbed.functions.raster import centre_x, centre_y
-from trackbed.functions.sql import computed_once, double, exprs, listed
+from trackbed.functions.sql import exprs
 from trackbed.kernels import delaunay as kernels
+from trackbed.kernels import draping
 from trackbed.operators.lookups import Lookup
 from trackbed.operators.sequences import sum_in_order
-from trackbed.runtime import Limit, spread_by, stage, stage_measured, union_all
+from trackbed.runtime import TASK_ROWS, Limit, spread_by, stage, stage_measured, union_all
 
 # Sites that are triangulated together at first.
 PART_SITES = Limit("spark.trackbed.meshSites", 32_768)
 
-# A position this near to a triangle is on it.
-ON_MESH_M = 1e-6
-
-_EDGES = ("ab", "bc", "ca")
+_BLOCK = ("sheet_id", "block")
+_CELLS_PER_TASK = 2_000_000
 
 
 def triangles(points: DataFrame) -> DataFrame:
@@ -32,8 +30,43 @@ def triangles(points: DataFrame) -> DataFrame:
     The sites are the distinct positions of the points that have a height, each with that of its last point. Sites on
     one circle are split the same way however the sheet is cut up. A sheet whose sites lie on one line has no triangles.
     """
+    points, most = points.where("z <> 0").select("sheet_id", "seq", *"xyz"), PART_SITES.of(points)
+    sheets = Lookup(
+        points.groupBy("sheet_id").agg(F.expr("count(1) AS size")),
+        ["sheet_id"],
+        large=f"count_if(size > {most})",
+        small_points=f"coalesce(sum(IF(size <= {most}, size, 0)), 0)",
+    )
+    sized = sheets.join(points, salt="seq")
+    small = sized.where(f"size <= {most}").drop("size")
+    small = spread_by(small, ["sheet_id"], sheets.seen.small_points // TASK_ROWS.of(points))
+    mesh = small.sortWithinPartitions("sheet_id").mapInArrow(kernels.mesh_sheets, kernels.TRIANGLES)
+    mesh = mesh.selectExpr("sheet_id", *(f"struct({p}x AS x, {p}y AS y, {p}z AS z) AS {p}" for p in "abc"))
+    return mesh.unionByName(_triangles_by_parts(sized.where(f"size > {most}"))) if sheets.seen.large else mesh
+
+
+def heights_on_grids(mesh: DataFrame, grids: Lookup) -> DataFrame:
+    """Every cell ``sheet_id, grid_row, grid_col`` of the ``grids``, with the mesh's ``z`` at its centre or null.
+
+    A triangle is followed row by row, so a long thin one costs its length in cells and not the area of its box. The
+    heights cross the network once, packed by blocks of cells.
+    """
+    corners = (f"{corner}.{axis} AS {corner}{axis}" for corner in "abc" for axis in "xyz")
+    placed = grids.join(mesh, salt="a").selectExpr("sheet_id", *corners, "x0", "y0", "cell", "width", "height")
+    samples, size = placed.mapInArrow(draping.sample_triangles, draping.SAMPLES), draping.BLOCK_CELLS
+    blocks = (
+        grids.groups.selectExpr("sheet_id", "width", "bigint(width) * height AS cells")
+        .selectExpr("*", f"explode(sequence(0, (cells - 1) div {size})) AS block")
+        .selectExpr(*_BLOCK, "width", f"least(cells - block * {size}, {size}) AS size")
+    )
+    rows = spread_by(union_all([samples, blocks], fill=True), _BLOCK, grids.seen.cells // _CELLS_PER_TASK)
+    return rows.sortWithinPartitions(*_BLOCK).mapInArrow(draping.unpack_cells, draping.CELLS)
+
+
+def _triangles_by_parts(points: DataFrame) -> DataFrame:
+    """The ``triangles`` of sheets that have too many points for one task."""
     most = PART_SITES.of(points)
-    sites = stage(points.where("z <> 0").groupBy("sheet_id", "x", "y").agg(F.expr("max_by(z, seq) AS z")))
+    sites = stage(points.groupBy("sheet_id", "x", "y").agg(F.expr("max_by(z, seq) AS z")))
     depth = f"int(greatest(0, ceil(log(4, count(1) / {most})))) AS depth"
     sheets = Lookup(
         sites.groupBy("sheet_id").agg(*exprs("count(1) AS size", depth)),
@@ -52,42 +85,10 @@ def triangles(points: DataFrame) -> DataFrame:
     for _ in range(sheets.seen.deepest + 1):
         grouped = spread_by(still_open, ["sheet_id", "part"], count // (4 * most)).groupBy("sheet_id", "part")
         meshed, seen = stage_measured(grouped.applyInArrow(kernels.mesh_part, kernels.PARTS), open="count(site)")
-        finished.append(meshed.where("corners IS NOT NULL"))
+        finished.append(meshed.selectExpr("sheet_id", "inline(finished)"))
         pooled = "sheet_id", "part div 4 AS part", "depth - 1 AS depth", "site", "seams"
         still_open, count = meshed.where("site IS NOT NULL").selectExpr(*pooled), seen.open
-    return union_all(finished).selectExpr("sheet_id", *(f"corners[{at}] AS {name}" for at, name in enumerate("abc")))
-
-
-def heights_on_grids(mesh: DataFrame, grids: Lookup) -> DataFrame:
-    """Every cell ``sheet_id, grid_row, grid_col`` of the ``grids``, with the mesh's ``z`` at its centre or null.
-
-    A triangle is followed row by row, so a long thin one costs its length in cells and not the area of its box.
-    """
-    reach = double(2 * ON_MESH_M)
-    in_row = [_row_span(*edge, reach) for edge in _EDGES]
-    west, east = (f"{pick}({listed(end for ends in in_row for end in ends)})" for pick in ("least", "greatest"))
-    weights = [f"({p}.x - x) * ({q}.y - y) - ({p}.y - y) * ({q}.x - x) AS opposite_{p}{q}" for p, q in _EDGES]
-    rise = "opposite_ca * (b.z - a.z) + opposite_ab * (c.z - a.z)"
-    blend = f"a.z + try_divide({rise}, opposite_ab + opposite_bc + opposite_ca)"
-    north, south = f"y0 - greatest(a.y, b.y, c.y) - {reach}", f"y0 - least(a.y, b.y, c.y) + {reach}"
-    inside = "least(opposite_ab, opposite_bc, opposite_ca) >= 0 AND greatest(opposite_ab, opposite_bc, opposite_ca) > 0"
-    beside = f"least({listed(_nearest_on(*edge) for edge in _EDGES)})"
-    sampled = (
-        grids.join(mesh, salt="a")
-        .selectExpr("*", f"{_centres(north, south)} AS grid_row")
-        .selectExpr("*", f"{centre_y('grid_row')} AS y")
-        .selectExpr("*", computed_once(f"{west} - {reach} - x0 AS west", f"{east} + {reach} - x0 AS east"))
-        .selectExpr("*", f"{_centres('west', 'east')} AS grid_col")
-        .selectExpr("*", f"{centre_x('grid_col')} AS x", *weights)
-        .selectExpr("*", computed_once(f"IF({inside}, struct(0D AS dist, {blend} AS z), {beside}) AS found"))
-        .where(f"found.dist <= {double(ON_MESH_M)}")
-        .groupBy("sheet_id", "grid_row", "grid_col")
-        .agg(F.expr("min(found).z AS z"))
-    )
-    rows = grids.groups.selectExpr("sheet_id", "width", "explode(sequence(0, height - 1)) AS grid_row")
-    rows = rows.repartition("sheet_id", "grid_row")
-    cells = rows.selectExpr("* EXCEPT (width)", "explode(sequence(0, width - 1)) AS grid_col")
-    return cells.join(sampled.hint("merge"), cells.columns, "left")
+    return union_all(finished)
 
 
 def _in_parts(sites: DataFrame) -> DataFrame:
@@ -97,25 +98,3 @@ def _in_parts(sites: DataFrame) -> DataFrame:
     strips = ranked.selectExpr("* EXCEPT (rank)", "(rank - 1) * strips div size AS strip")
     ranked = sum_in_order(strips, ["y", "x"], {"rank": "1"}, keys=["sheet_id", "strip"])
     return ranked.selectExpr("*", "strip * strips + (rank - 1) * strips div (size div strips + 1) AS part")
-
-
-def _centres(low: str, high: str) -> str:
-    """A generator of the rows or columns whose centres lie between two distances from the grid's edge."""
-    first, last = f"int(ceil(({low}) / cell - 0.5D))", f"int(floor(({high}) / cell - 0.5D))"
-    return f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
-
-
-def _row_span(p: str, q: str, reach: str) -> list[str]:
-    """The x at which an edge comes within ``reach`` of the row at y and at which it leaves; nulls if it never does."""
-    meets = f"y BETWEEN least({p}.y, {q}.y) - {reach} AND greatest({p}.y, {q}.y) + {reach}"
-    rises = f"y - {reach} - {p}.y", f"y + {reach} - {p}.y"
-    shares = (f"coalesce(try_divide({rise}, {q}.y - {p}.y), {if_level})" for if_level, rise in enumerate(rises))
-    return [f"IF({meets}, {p}.x + ({q}.x - {p}.x) * least(greatest({share}, 0), 1), NULL)" for share in shares]
-
-
-def _nearest_on(p: str, q: str) -> str:
-    """The ``dist`` from x, y to an edge, and the edge's ``z`` at its nearest point."""
-    dx, dy = f"({q}.x - {p}.x)", f"({q}.y - {p}.y)"
-    share = f"least(greatest(((x - {p}.x) * {dx} + (y - {p}.y) * {dy}) / ({dx} * {dx} + {dy} * {dy}), 0), 1)"
-    dist = f"hypot({p}.x - x + {share} * {dx}, {p}.y - y + {share} * {dy})"
-    return f"struct({dist} AS dist, {p}.z + {share} * ({q}.z - {p}.z) AS z)"
