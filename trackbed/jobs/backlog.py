@@ -46,12 +46,13 @@ class Backlog:
         """The routes to derive again for a table. None if its sources, a step's changes or the marks are unknown."""
         if (unseen := freshness.unseen_steps(self._database, name)) is None:
             return None
-        causes = list(unseen.items())
+        causes = {source: set(steps) for source, steps in unseen.items()}
         if unseen.keys() - {LINES}:
             if self._unmarked is None:
                 return None
-            causes += [(source, steps) for source, steps in self._unmarked.items() if source in (LINES, *unseen)]
-        return self._affected_by(*sorted({(source, *steps) for source, steps in causes}))
+            for source in self._unmarked.keys() & {LINES, *unseen}:
+                causes.setdefault(source, set()).update(self._unmarked[source])
+        return self._affected_by(*sorted((source, *sorted(steps)) for source, steps in causes.items()))
 
     def current_rows(self, name: str) -> DataFrame:
         """The rows that a refresh would leave in a table, without writing any: stored ones, where they still hold."""

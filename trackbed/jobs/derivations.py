@@ -14,12 +14,13 @@ from trackbed.schemas import SOURCES
 
 
 class Derivations:
-    """Computes derived tables afresh. What several of them need, such as the index of ways, is made once."""
+    """Computes derived tables afresh. What several of them need, such as each point's way, is found once."""
 
     def __init__(self, tables: Tables, lines: DataFrame | None = None, index: Callable | None = None):
         self._tables, self._lines = tables, tables.read("processed_routes_line") if lines is None else lines
         self._index = index or once(lambda: speeds.way_index(tables.read("osm_ways")))
         self.even, self._computed = once(lambda: routes.even_lines(self._lines)), once(self._compute)
+        self._matched = once(lambda even: speeds.nearest_ways(self._points(even), self._index(), staged=True))
 
     def of(self, name: str, axes: str = "") -> DataFrame:
         """The rows of a derived table. For the coarse terrain, ``axes`` may be 'flipped'."""
@@ -30,28 +31,26 @@ class Derivations:
         lines, ways = keys.pick(self._lines), self._tables.read("osm_ways")
         return Derivations(self._tables, lines, once(lambda: speeds.way_index(reach.ways_around(ways, lines))))
 
-    def _compute(self, name: str, flip: bool) -> DataFrame:
-        lines, other = self._lines, self._tables.read(SOURCES[name][1])
-
-        def points() -> DataFrame:
-            return self.even().points().drop("z") if name.startswith("even_") else routes.vertices_in_degrees(lines)
+    def _points(self, even: bool) -> DataFrame:
+        return self.even().points().drop("z") if even else routes.vertices_in_degrees(self._lines)
 
+    def _compute(self, name: str, flip: bool) -> DataFrame:
+        lines, other, even = self._lines, self._tables.read(SOURCES[name][1]), name.startswith("even_")
         match name:
             case "route_marks":
-                even = self.even().points().selectExpr("relcislo", "-1 - idx AS idx", "lon", "lat")
-                return reach.route_marks(points().unionByName(even), self._index())
+                return reach.route_marks(self._matched(False).unionByName(self._matched(True)))
             case "route_line_ways" | "even_route_line_ways":
-                return speeds.runs_along(points(), self._index())
+                return speeds.way_runs(speeds.speeds_of(self._matched(even)))
             case "processed_routes_tags":
                 return speeds.electrification_shares(self.of("route_line_ways"), other)
             case "station_relation":
-                return stations.station_relation(points(), other)
+                return stations.station_relation(self._points(even), other)
             case "even_station_relation":
                 return stations.even_station_relation(self.of("station_relation"), self.even(), other)
             case "route_lines_dmr":
                 return profiles.profile_lines(profiles.fine_profile(lines, other))
             case "even_route_lines_dmr":
-                return profiles.profile_lines(profiles.even_fine_profile(points(), other))
+                return profiles.profile_lines(profiles.even_fine_profile(self._points(even), other))
             case "route_lines_dtm":
                 return profiles.profile_lines(profiles.coarse_profile(lines, other, flip))
             case _:

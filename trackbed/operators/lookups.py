@@ -49,18 +49,25 @@ class Lookup:
 
 
 def counted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], is_small: bool, how: str = "inner", condition: str = "true"
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    is_small: bool,
+    how: str = "inner",
+    condition: str = "true",
+    is_stored: bool = False,
 ) -> DataFrame:
     """Join on equal ``keys`` and a further ``condition``, with no task forming more than its share of the pairs.
 
     ``few`` is broadcast if the caller has counted that it ``is_small``. Otherwise just its rows that find
-    a partner are shuffled, and each key is salted by the number of pairs that it makes.
+    a partner are shuffled, and each key is salted by the number of pairs that it makes. If ``few`` ``is_stored``, in
+    a table or a checkpoint, it is read twice for that, which costs less than staging a copy of it.
     """
-    return join_in_shares(many, few, keys, is_small, how, condition).drop("_share")
+    return join_in_shares(many, few, keys, is_small, how, condition, is_stored).drop("_share")
 
 
 def join_in_shares(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], is_small: bool, how: str, condition: str
+    many: DataFrame, few: DataFrame, keys: Sequence[str], is_small: bool, how: str, condition: str, is_stored: bool
 ) -> DataFrame:
     """A ``counted_join`` that keeps its salt ``_share``, unless ``few`` is broadcast.
 
@@ -69,7 +76,7 @@ def join_in_shares(
     if is_small:
         few = few.hint("broadcast")
     else:
-        many, few = _salted(many, few, list(keys))
+        many, few = _salted(many, few, list(keys), is_stored)
         keys, few = [*keys, "_share"], few.hint("merge")
     partners = {key: f"_partner{key}" for key in keys}
     equal = " AND ".join(f"{key} = {partner}" for key, partner in partners.items())
@@ -77,10 +84,14 @@ def join_in_shares(
     return joined.drop(*partners.values())
 
 
-def _salted(many: DataFrame, few: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(many: DataFrame, few: DataFrame, keys: list[str], is_stored: bool) -> tuple[DataFrame, DataFrame]:
     """Add ``_share`` to both sides: a hot key's rows of ``many`` are dealt out, and those of ``few`` copied."""
-    wanted = stage(many.groupBy(*keys).count())
-    few = stage(Keys(wanted.select(*keys)).pick(few))
+    wanted, found = stage_measured(many.groupBy(*keys).count())
+    if not is_stored:
+        few = stage(Keys(wanted.select(*keys)).pick(few))
+    elif is_small(wanted, found.count):
+        # With more keys, picking the partners would take the very shuffle that it is meant to thin.
+        few = Keys(wanted.select(*keys)).pick(few)
     tasks = f"count * greatest(partners / {_PAIRS_PER_ROW}, 1) / {TASK_ROWS.of(many)}"
     sizes = wanted.join(few.groupBy(*keys).agg(F.expr("count(1) AS partners")), keys, "left")
     shares = f"IF(tasks > 1, least(count, ceil({_SHARES_PER_TASK} * tasks)), 1) AS _shares"

@@ -73,17 +73,18 @@ class SegmentIndex:
         """Keep the entries sorted by place as well. From now on, a search reads only those around its points."""
         self._by_district = stage_sorted(self.entries.selectExpr("*", _DISTRICT), "district")
 
-    def nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def nearest(self, points: DataFrame, keys: Sequence[str], staged: bool = False) -> DataFrame:
         """Add ``line_id``, its attributes, ``snap_x``, ``snap_y`` and ``dist`` to points ``lon, lat``.
 
         ``keys`` identify a point. The new columns are null only if there are no segments at all.
+        A ``staged`` result can be read again without repeating any of the search.
         """
         unsettled = f"dist IS NULL OR dist > {double(self.reach - 2 * TIE)}"
         matched, seen = stage_measured(self._nearest_beside(points, keys), open=f"count_if({unsettled})")
         if not seen.open or not self.filed.count:
             return matched
         searched = self._search(matched.where(unsettled).selectExpr(*points.columns), keys, seen.open)
-        return matched.where(f"NOT ({unsettled})").unionByName(searched)
+        return matched.where(f"NOT ({unsettled})").unionByName(stage(searched) if staged else searched)
 
     def within_reach(self, points: DataFrame) -> DataFrame:
         """Pair points with all segments within reach, and add their ``dist``. Crowded cells are salted."""
@@ -117,7 +118,8 @@ class SegmentIndex:
             entries = entries.join(self._crowded_cells(), CELL, "anti")
         # Either join leaves each point's pairs together, so they needn't be shuffled to pick one.
         located, group = (located.repartition(*keys), keys) if is_broadcast else (located, [*CELL, "_share", *keys])
-        return self._pick(join_in_shares(located, entries, CELL, is_broadcast, "left", wanted), group, points.columns)
+        pairs = join_in_shares(located, entries, CELL, is_broadcast, "left", wanted, is_stored=True)
+        return self._pick(pairs, group, points.columns)
 
     def _entries_for(self, cells: DataFrame) -> tuple[DataFrame, bool]:
         """Entries that include those of the ``cells``, and whether they are few enough to broadcast."""
@@ -177,7 +179,7 @@ class SegmentIndex:
         entries, is_broadcast = self._entries_for(frontier.selectExpr("node_x AS cx", "node_y AS cy"))
         entries = entries.withColumnsRenamed({"cx": "node_x", "cy": "node_y"})
         frontier = frontier if is_broadcast else stage(frontier)
-        candidates = counted_join(frontier, entries, ["node_x", "node_y"], is_broadcast)
+        candidates = counted_join(frontier, entries, ["node_x", "node_y"], is_broadcast, is_stored=True)
         return _possible_winners(candidates.drop("node_x", "node_y"), self.cell, self.pyramid.fullest).distinct()
 
     def _nodes(self) -> DataFrame:

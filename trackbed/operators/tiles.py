@@ -93,9 +93,8 @@ class Footprints:
         if not is_broadcast:
             points = stage(points)
         covered = points if is_broadcast else points.where("rid IS NOT NULL")
-        sampled = counted_join(covered, self.tiles.drop("sheet_id"), ["rid"], is_broadcast, "left").selectExpr(
-            *points.columns, f"IF(rid IS NULL, NULL, {height_at(*at)}) AS terrain_z"
-        )
+        joined = counted_join(covered, self.tiles.drop("sheet_id"), ["rid"], is_broadcast, "left", is_stored=True)
+        sampled = joined.selectExpr(*points.columns, f"IF(rid IS NULL, NULL, {height_at(*at)}) AS terrain_z")
         # Points in no tile pass by a shuffle, in which they would all meet in the partition of null.
         return sampled if is_broadcast else sampled.unionByName(points.where("rid IS NULL"), allowMissingColumns=True)
 

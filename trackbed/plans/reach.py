@@ -7,6 +7,8 @@ finest of a few grids whose cells are about as large as it. A ``mark`` is a grid
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from trackbed.functions.raster import FOOTPRINT
@@ -14,7 +16,6 @@ from trackbed.functions.sql import double, exprs, listed
 from trackbed.operators.grid import CELL, cells_along, cells_around, cells_of_boxes, with_cell
 from trackbed.operators.keys import Keys
 from trackbed.operators.lines import segments
-from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.reproject import to_wgs84
 from trackbed.plans.routes import ends_in_degrees
 from trackbed.plans.stations import RADIUS_DEG
@@ -25,16 +26,17 @@ GRIDS = (2**-9, 2**-4, 2)
 EVERYWHERE = -1
 
 
-def route_marks(points: DataFrame, index: SegmentIndex) -> DataFrame:
-    """The distinct ``relcislo, mark`` of route points ``relcislo, idx, lon, lat``."""
+def route_marks(matched: DataFrame) -> DataFrame:
+    """The distinct ``relcislo, mark`` of route points ``relcislo, lon, lat`` whose nearest way is ``dist`` away."""
     radius = f"greatest(coalesce(dist, double('inf')), {double(RADIUS_DEG)}) AS radius"
-    circles = stage(index.nearest(points, ["relcislo", "idx"]).selectExpr("relcislo", "lon", "lat", radius))
-    marks = [circles.where(f"radius > {GRIDS[-1]}").selectExpr("relcislo", f"{EVERYWHERE}L AS mark")]
-    for grid, (finer, size) in enumerate(zip((0, *GRIDS), GRIDS)):
-        reach = f"IF(radius <= {double(size)}, radius, {double(RADIUS_DEG)})"
-        cells = cells_around(circles.where(f"radius > {double(finer)}"), size, reach, "lon", "lat")
-        marks.append(cells.selectExpr("relcislo", _mark(grid)))
-    return union_all(marks).distinct()
+    steps = enumerate(pairwise(map(double, (0, *GRIDS))))
+    grids = listed(f"struct({n} AS grid, {finer} AS finer, {size} AS size)" for n, (finer, size) in steps)
+    # Lengths are in cells. The sizes are powers of two, so dividing by them is exact.
+    circle = "lon / size AS x", "lat / size AS y", f"IF(radius <= size, radius, {double(RADIUS_DEG)}) / size AS reach"
+    circles = matched.selectExpr("relcislo", "lon", "lat", radius).selectExpr("*", f"inline(array({grids}))")
+    cells = cells_around(circles.where("radius > finer").selectExpr("*", *circle), 1, "reach")
+    marks = f"explode(IF(radius > {GRIDS[-1]}, array(mark, {EVERYWHERE}L), array(mark))) AS mark"
+    return cells.selectExpr("*", _mark("grid")).selectExpr("relcislo", marks).distinct()
 
 
 def near_ways(marks: DataFrame, ways: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ def way_index(ways: DataFrame) -> SegmentIndex:
     return SegmentIndex(segments(ways.where("maxspeed IS NOT NULL"), "id AS line_id", "maxspeed"))
 
 
-def nearest_ways(points: DataFrame, index: SegmentIndex) -> DataFrame:
+def nearest_ways(points: DataFrame, index: SegmentIndex, staged: bool = False) -> DataFrame:
     """Add ``way_id, maxspeed, snap_lon, snap_lat, dist`` to route points; nulls if the index is empty."""
     renamed = {"line_id": "way_id", "snap_x": "snap_lon", "snap_y": "snap_lat"}
-    return index.nearest(points, ["relcislo", "idx"]).withColumnsRenamed(renamed)
+    return index.nearest(points, ["relcislo", "idx"], staged).withColumnsRenamed(renamed)
 
 
 def despike(matched: DataFrame) -> DataFrame:
@@ -70,8 +70,13 @@ def despike(matched: DataFrame) -> DataFrame:
 
 def speeds_along(points: DataFrame, index: SegmentIndex, *kept: str) -> DataFrame:
     """``relcislo, idx, way_id, maxspeed, new_run`` of each point after spike removal."""
-    matched = nearest_ways(points, index).selectExpr("relcislo", "idx", "way_id", "maxspeed", *kept)
-    return despike(matched).drop("is_spike", "nearest_way_id")
+    return speeds_of(nearest_ways(points, index), *kept)
+
+
+def speeds_of(matched: DataFrame, *kept: str) -> DataFrame:
+    """``speeds_along`` points that have their ``nearest_ways`` already."""
+    narrow = matched.selectExpr("relcislo", "idx", "way_id", "maxspeed", *kept)
+    return despike(narrow).drop("is_spike", "nearest_way_id")
 
 
 def speeds_with_steps(lines: DataFrame, index: SegmentIndex) -> DataFrame:
