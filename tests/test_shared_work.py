@@ -3,12 +3,17 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
+import pytest
+
 from tests.compare import plan_of, sorted_rows
-from tests.odd_tables import at, degrees_at
+from tests.formats import body, dbf, element, member, shp
+from tests.odd_tables import MONDAY, at, degrees_at, measured, write_tables
 from trackbed.jobs import update
 from trackbed.jobs.route_refresh import LINES, TAGS
 from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.tiles import sample_first_tile
+from trackbed.plans import speeds
+from trackbed.queries import surveys
 
 LINE = 1, [at(0, 0), at(300, 0)]
 WAY = 7, "no", None, None, 60, None, None, [degrees_at(0, 0), degrees_at(300, 0)]
@@ -36,3 +41,28 @@ def test_terrain_too_large_to_broadcast_goes_from_its_files_into_the_join(tight,
     sampled = sample_first_tile(tight.range(2, 5).selectExpr("id", "5D * id + 1 AS x", "-1D AS y"), tiles)
     assert "parquet" in plan_of(sampled)
     assert sorted_rows(sampled, "id", "terrain_z") == [(2, 302), (3, 303), (4, None)]
+
+
+@pytest.fixture
+def raw_inputs(tmp_path):
+    route = element("relation", 1, members=[member("way", 7, WAY[-1])], name="A route", ref="100")
+    answers = {
+        "catalogue": element("relation", 10, members=[member("relation", 1)]),
+        "route": route,
+        "ways": element("way", 7, WAY[-1], railway="rail", maxspeed="60"),
+    }
+    files = {"routes/a.shp": shp([[measured(LINE[1])]]), "routes/a.dbf": dbf({"relcislo": 18}, [[1]])}
+    border = [degrees_at(*corner) for corner in ((-900, -900), (2000, -900), (0, 2000), (-900, -900))]
+    tables = {
+        "osm_responses": [(n, MONDAY, request, 200, body(found)) for n, (request, found) in enumerate(answers.items())],
+        "source_files": [(path, MONDAY, content) for path, content in files.items()],
+        "border_rings": [(1, "outer", border)],
+    }
+    return write_tables(tmp_path, tables)
+
+
+def test_a_build_indexes_the_ways_once_and_matches_each_point_once(spark, raw_inputs):
+    with watching(speeds, "way_index") as indexes, watching(SegmentIndex, "nearest") as matches:
+        sizes = dict(sorted_rows(surveys.database_build(spark, raw_inputs), "table_name", "n_rows"))
+    assert sizes[LINES] == sizes[TAGS] == 1
+    assert (indexes.call_count, matches.call_count) == (1, 2)

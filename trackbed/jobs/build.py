@@ -12,8 +12,9 @@ from trackbed.functions.sql import listed
 from trackbed.jobs import freshness, osm_import, shapefile_import, snapshots, terrain_load
 from trackbed.jobs.backlog import MARKS
 from trackbed.jobs.derivations import Derivations
+from trackbed.jobs.route_refresh import TAGS
 from trackbed.operators.keys import orphans, repeated_keys
-from trackbed.runtime import side_by_side, union_all
+from trackbed.runtime import once, side_by_side, union_all
 
 # What a build makes, with the columns that are unique in each.
 RESULTS = {
@@ -41,16 +42,21 @@ class IntegrityError(Exception):
 
 def build_database(database: Database, files: DataFrame, responses: DataFrame, border: DataFrame, run: str) -> None:
     """Run every stage after those it reads from; independent ones run side by side."""
+    derivations = once(partial(Derivations, database))
+
+    def shares_of(lines: DataFrame) -> DataFrame:
+        """The way runs of all routes are stored below, so the shares need no match of their own."""
+        return derivations().of(TAGS).join(lines, "relcislo", "semi")
+
     with side_by_side(database.spark) as start:
         start(shapefile_import.import_tracks, database, files, run)
         start(terrain_load.append_archives, database, files, run)
         osm_import.import_map(database, responses, border, run)
-        shapefile_import.import_routes(database, files, run)
-    derivations = Derivations(database)
+        shapefile_import.import_routes(database, files, run, shares_of)
     with side_by_side(database.spark) as start:
-        start(snapshots.snapshot_way_runs, database, run, derivations)
+        start(snapshots.snapshot_way_runs, database, run, derivations())
         for name in _DERIVED:
-            start(freshness.publish, database, name, partial(derivations.of, name), run)
+            start(freshness.publish, database, name, partial(derivations().of, name), run)
     check_integrity(database)
 
 

@@ -9,7 +9,7 @@ from trackbed.jobs.freshness import note_changes
 from trackbed.jobs.route_refresh import refresh_tags
 from trackbed.operators.keys import greatest_of
 from trackbed.operators.sequences import assign_ids
-from trackbed.plans import surveys
+from trackbed.plans import speeds, surveys
 from trackbed.runtime import side_by_side, stage
 
 _RECORD = ["path", "record_no"]
@@ -35,10 +35,10 @@ def import_tracks(database: Database, files: DataFrame, run: str) -> None:
         database["map_routes"].append(tracks.join(ids, _RECORD), run)
 
 
-def import_routes(database: Database, files: DataFrame, run: str) -> None:
+def import_routes(database: Database, files: DataFrame, run: str, tagger: speeds.Tagger | None = None) -> None:
     """Append the pieces, merged line and electrification shares of every acceptable route.
 
-    The table ``route_records`` tells what became of each record.
+    The table ``route_records`` tells what became of each record. A ``tagger`` is called once the lines are stored.
     """
     if database.finished(run, *_ROUTE_TABLES):
         return
@@ -52,4 +52,4 @@ def import_routes(database: Database, files: DataFrame, run: str) -> None:
         start(database["quarantined_route_records"].upsert, refused, run)
         note_changes(database, "processed_routes_line", loaded, run)
         lines.append(loaded.selectExpr("relcislo", "line AS geom"), run)
-        refresh_tags(database, run)
+        refresh_tags(database, run, tagger)
