@@ -12,7 +12,7 @@ from trackbed.jobs import update
 from trackbed.jobs.route_refresh import LINES, TAGS
 from trackbed.operators.nearest import SegmentIndex
 from trackbed.operators.tiles import sample_first_tile
-from trackbed.plans import speeds
+from trackbed.plans import routes, speeds
 from trackbed.queries import surveys
 
 LINE = 1, [at(0, 0), at(300, 0)]
@@ -66,3 +66,10 @@ def test_a_build_indexes_the_ways_once_and_matches_each_point_once(spark, raw_in
         sizes = dict(sorted_rows(surveys.database_build(spark, raw_inputs), "table_name", "n_rows"))
     assert sizes[LINES] == sizes[TAGS] == 1
     assert (indexes.call_count, matches.call_count) == (1, 2)
+
+
+def test_all_snapshots_for_sql_rest_on_one_resampling(spark, raw_inputs):
+    with watching(routes, "even_lines") as resamplings:
+        points = dict(sorted_rows(surveys.database_sql_access(spark, raw_inputs), "object_name", "n_points"))
+    assert points["even_processed_routes_line_dtm"] == points["get_even_route_line_ways"] == 30
+    assert resamplings.call_count == 1

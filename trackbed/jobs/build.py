@@ -40,8 +40,13 @@ class IntegrityError(Exception):
     """A table repeats a key, or names a route that the catalogue lacks."""
 
 
-def build_database(database: Database, files: DataFrame, responses: DataFrame, border: DataFrame, run: str) -> None:
-    """Run every stage after those it reads from; independent ones run side by side."""
+def build_database(
+    database: Database, files: DataFrame, responses: DataFrame, border: DataFrame, run: str
+) -> Derivations:
+    """Run every stage after those it reads from; independent ones run side by side.
+
+    Returns what was worked out about the built lines, from which further snapshots can start.
+    """
     derivations = once(partial(Derivations, database))
 
     def shares_of(lines: DataFrame) -> DataFrame:
@@ -58,6 +63,7 @@ def build_database(database: Database, files: DataFrame, responses: DataFrame, b
         for name in _DERIVED:
             start(freshness.publish, database, name, partial(derivations().of, name), run)
     check_integrity(database)
+    return derivations()
 
 
 def check_integrity(database: Database) -> None:

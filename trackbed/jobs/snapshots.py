@@ -32,17 +32,13 @@ def snapshot_fine_profiles(database: Database, run: str, even: bool = False) ->
     return freshness.publish(database, "even_route_lines_dmr" if even else "route_lines_dmr", drape, run)
 
 
-def snapshot_coarse_profiles(database: Database, run: str, even: bool = False, flip: bool = False) -> DataFrame:
+def snapshot_coarse_profiles(
+    database: Database, run: str, even: bool = False, flip: bool = False, derivations: Derivations | None = None
+) -> DataFrame:
     """Write and return each route's line, stored or even, repaired from the coarse terrain."""
-
-    def repair() -> DataFrame:
-        lines, tiles = database.read(_LINES), database.read("dtm_tiles")
-        if even:
-            return profiles.profile_lines(profiles.even_coarse_profile(routes.even_lines(lines).points(), tiles, flip))
-        return profiles.profile_lines(profiles.coarse_profile(lines, tiles, flip))
-
-    name = "even_route_lines_dtm" if even else "route_lines_dtm"
-    return freshness.publish(database, name, repair, run, **({"axes": "flipped"} if flip else {}))
+    derivations = derivations or Derivations(database)
+    name, options = "even_route_lines_dtm" if even else "route_lines_dtm", {"axes": "flipped"} if flip else {}
+    return freshness.publish(database, name, partial(derivations.of, name, **options), run, **options)
 
 
 def refresh_fine_profiles(database: Database, run: str) -> None:

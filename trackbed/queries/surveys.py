@@ -37,10 +37,10 @@ def database_sql_access(spark: SparkSession, folder: str) -> DataFrame:
     database = scratch(spark, folder)
     with side_by_side(spark) as start:
         start(terrain_load.import_geotiffs, database, files, RUN)
-        build.build_database(database, files, responses, border, RUN)
+        built = build.build_database(database, files, responses, border, RUN)
     with side_by_side(spark) as start:
-        start(snapshots.snapshot_coarse_profiles, database, RUN)
-        start(snapshots.snapshot_coarse_profiles, database, RUN, even=True)
+        start(snapshots.snapshot_coarse_profiles, database, RUN, derivations=built)
+        start(snapshots.snapshot_coarse_profiles, database, RUN, even=True, derivations=built)
     return views.contents(Database(spark, database.folder))
 
 
