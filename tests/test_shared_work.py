@@ -73,3 +73,20 @@ def test_all_snapshots_for_sql_rest_on_one_resampling(spark, raw_inputs):
         points = dict(sorted_rows(surveys.database_sql_access(spark, raw_inputs), "object_name", "n_points"))
     assert points["even_processed_routes_line_dtm"] == points["get_even_route_line_ways"] == 30
     assert resamplings.call_count == 1
+
+
+def test_a_sorted_index_works_out_its_points_only_to_pick_entries_and_to_match(spark, table):
+    session, passes = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set("spark.trackbed.listedKeys", "0")
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(1)
+            yield batch
+
+    index = speeds.way_index(table("osm_ways", [WAY], session))
+    index.sort()
+    points = routes.vertices_in_degrees(table(LINES, [(1, [at(0, 0), at(300, 5000)])], session))
+    matched = speeds.nearest_ways(points.mapInArrow(counted, points.schema), index)
+    assert sorted_rows(matched, "idx", "way_id") == [(0, 7), (1, 7)]
+    assert passes.value == 2

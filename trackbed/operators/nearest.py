@@ -125,8 +125,9 @@ class SegmentIndex:
         """Entries that include those of the ``cells``, and whether they are few enough to broadcast."""
         if self._by_district is None:
             return self.entries, is_small(cells, self.filed.count)
-        entries, seen = stage_measured(Keys(cells.selectExpr(_DISTRICT)).pick(self._by_district).drop("district"))
-        return entries, is_small(cells, seen.count)
+        districts = Keys(stage(cells.selectExpr(_DISTRICT).distinct()))
+        entries = districts.pick(self._by_district).drop("district")
+        return entries, is_small(cells, self.filed.count) or is_small(cells, entries.count())
 
     def _pick(self, pairs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Of each point's nearest segments, the first one of the lowest line."""
@@ -176,9 +177,10 @@ class SegmentIndex:
                 .where(f"{box_distance('cx', 'cy')} <= bound + {slack}")
                 .selectExpr(*CELL, "child_x AS node_x", "child_y AS node_y")
             )
+        if self._by_district is not None or not is_small(wanted, self.filed.count):
+            frontier = stage(frontier)
         entries, is_broadcast = self._entries_for(frontier.selectExpr("node_x AS cx", "node_y AS cy"))
         entries = entries.withColumnsRenamed({"cx": "node_x", "cy": "node_y"})
-        frontier = frontier if is_broadcast else stage(frontier)
         candidates = counted_join(frontier, entries, ["node_x", "node_y"], is_broadcast, is_stored=True)
         return _possible_winners(candidates.drop("node_x", "node_y"), self.cell, self.pyramid.fullest).distinct()
 

@@ -136,14 +136,9 @@ def route_tags(lines: DataFrame, ways: DataFrame) -> DataFrame:
     return electrification_shares(route_line_ways(lines, ways), ways)
 
 
-def tagger(ways: DataFrame, for_few_routes: bool = False) -> Tagger:
-    """``route_tags`` for one set of lines after another, with the ways indexed only once.
-
-    ``for_few_routes`` sorts the index, which pays if each set then reads only its own part of it.
-    """
-    index = way_index(ways)
-    if for_few_routes:
-        index.sort()
+def tagger(ways: DataFrame, index: SegmentIndex | None = None) -> Tagger:
+    """``route_tags`` for one set of lines after another, all through one ``index`` of the ways."""
+    index = index or way_index(ways)
 
     def tag(lines: DataFrame) -> DataFrame:
         runs = stage(runs_along(routes.vertices_in_degrees(lines), index))

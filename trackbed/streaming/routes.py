@@ -13,9 +13,13 @@ from trackbed.streaming import runner
 
 def follow_deliveries(database: Database, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the lines of each batch, then their shares. Ways count as they were when the stream started."""
-    tagger = speeds.tagger(database.read("osm_ways"), for_few_routes=True)
+    ways = database.read("osm_ways")
+    index = speeds.way_index(ways)
+    tagger = speeds.tagger(ways, index)
     if not database[route_refresh.TAGS].exists():
         route_refresh.rebuild_tags(database, "routes-start", tagger)
+    # All routes together need the whole index. Only a batch gains by reading just its own part.
+    index.sort()
 
     def apply(batch: DataFrame, step: str) -> None:
         route_refresh.refresh_lines(database, batch, step)
